@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickertone.functions.numeric import as_column
+from tickertone.schemas import quoted
 
 
 def share(condition: Column) -> Column:
@@ -11,8 +12,8 @@ def share(condition: Column) -> Column:
     return F.avg(condition.cast("double"))
 
 
-def weighted_mean(value: Column | str, weight: Column | str) -> Column:
-    return F.try_divide(F.sum(as_column(value) * as_column(weight)), F.sum(weight))
+def weighted_mean(value: str, weight: str) -> Column:
+    return F.expr(f"try_divide(sum({quoted(value)} * {quoted(weight)}), sum({quoted(weight)}))")
 
 
 def growth(returns: Column | str) -> Column:

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickertone.schemas import quoted
+
 UP_THRESHOLD = 0.5
 SMALLEST_PROBABILITY = 1e-15
 
@@ -18,7 +20,8 @@ def as_column(column: Column | str) -> Column:
 
 def finite(value: Column | str) -> Column:
     """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    value = as_column(value)
+    if isinstance(value, str):
+        return F.expr(f"IF(abs({quoted(value)}) < double('Infinity'), {quoted(value)}, NULL)")
     return F.when(F.abs(value) < math.inf, value)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.concurrency import concurrently
 from tickertone.operators.features import features_from_days
 from tickertone.operators.prices import current_bars
 from tickertone.operators.sentiment import Scorer
@@ -29,8 +30,9 @@ class FeatureRefresh:
 
     def apply(self, news: DataFrame, bars: DataFrame, load: int) -> None:
         """Take in a load. Loads come in rising order; repeating one, also after a stop, changes nothing more."""
-        changed_days = self._sentiment.apply(news, load)
-        new_bars = self._bars.write(bars, load)
+        changed_days, new_bars = concurrently(
+            news.sparkSession, lambda: self._sentiment.apply(news, load), lambda: self._bars.write(bars, load)
+        )
         touched = changed_days.select("symbol").union(new_bars.select("symbol"))
 
         daily = self._sentiment.days.lookup(touched, before=load + 1)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.dates import utc_midnight
 from tickertone.functions.numeric import name_of_largest
-from tickertone.models.distillation import DistilledScorer
+from tickertone.models.distillation import learn_token_weights
+from tickertone.models.lexicon import WHOLE_TEXT, LexiconScorer
 from tickertone.operators.news import cleaned, once_each
 from tickertone.operators.outside_scores import current_scores
 from tickertone.operators.sentiment import Scorer, with_sentiment
 from tickertone.schemas import TONES, doubles
 from tickertone.sources.stored_tables import AppendTable
-from tickertone.sources.workspace import cached
 
 
 class ScoreStore:
@@ -35,8 +35,8 @@ class ScoreStore:
         return self.scores.read().join(uses, "headline", "left").fillna({"uses": 0})
 
 
-def distill(feed: DataFrame, outputs: DataFrame, teacher: str, test_from: date, scorer_path: str) -> DataFrame:
-    """Learn a scorer from the teacher's tones, save it, and score every headline of the feed with the saved copy.
+def distill(feed: DataFrame, outputs: DataFrame, teacher: str, test_from: date, weights_path: str) -> DataFrame:
+    """Learn token weights from the teacher's tones, save them, and score every headline with the saved copy.
 
     Headlines received from ``test_from`` on are held out, so that the result shows how well it imitates.
     """
@@ -47,10 +47,9 @@ def distill(feed: DataFrame, outputs: DataFrame, teacher: str, test_from: date,
         .otherwise("test")
     )
     headlines = once_each(feed, "headline", "received_at").join(tones, "headline_id", "left").withColumn("data_role", role)
-    with cached(cleaned(headlines.where(F.col("data_role") == "train")).select("headline", "teacher_tone")) as examples:
-        DistilledScorer.fit(examples, "headline", "teacher_tone").save(scorer_path)
-
-    return with_sentiment(cleaned(headlines), DistilledScorer.load(scorer_path)).select(
+    examples = cleaned(headlines.where(F.col("data_role") == "train"))
+    student = LexiconScorer(learn_token_weights(examples, "headline", "teacher_tone", weights_path), WHOLE_TEXT)
+    return with_sentiment(cleaned(headlines), student).select(
         "headline_id",
         "teacher_tone",
         "data_role",

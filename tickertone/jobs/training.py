@@ -2,17 +2,23 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.concurrency import concurrently
+from tickertone.functions.aggregates import share
+from tickertone.functions.numeric import log_loss
 from tickertone.jobs.inputs import read_features
 from tickertone.models.boosting import FINAL_SETTINGS, VALIDATION_SETTINGS, BoostingSettings
 from tickertone.models.fitting import Fit, fit_models
+from tickertone.models.mllib_baseline import fit_pipeline, with_pipeline_predictions
 from tickertone.models.per_symbol import fit_per_symbol, with_holdout, with_own_predictions
 from tickertone.models.store import load_model, save_model
+from tickertone.models.trees import with_predictions
 from tickertone.models.validation import choose_model, fold_fits, head_to_head, out_of_fold_predictions
 from tickertone.operators.folds import labelled, plan_folds, with_fold_facts
-from tickertone.operators.metrics import class_report
+from tickertone.operators.metrics import class_report, is_right
 from tickertone.schemas import FEATURES, doubles
 from tickertone.sources.csv_files import write_csv
 from tickertone.sources.tables import small_table, write_table
@@ -83,6 +89,22 @@ def promote_if_better(features: DataFrame, model_path: str, settings: BoostingSe
     return small_table(spark, [(fold.train_rows, fold.test_rows, *scores, promoted)], schema)
 
 
+def compare_with_mllib(features: DataFrame, pipeline_path: str, settings: BoostingSettings = VALIDATION_SETTINGS) -> DataFrame:
+    """Fit our learner and Spark ML's on the last fold, save the latter, and report both on its test dates."""
+    rows = labelled(features)
+    fold = plan_folds(rows)[-1]
+    past, latest = rows.where(fold.trains), rows.where(fold.tests)
+    (model,), _ = concurrently(
+        features.sparkSession,
+        lambda: fit_models(past, [Fit(settings)]),
+        lambda: fit_pipeline(past, settings).write().overwrite().save(pipeline_path),
+    )
+    ours = with_predictions(latest, model).withColumn("learner", F.lit("histogram"))
+    theirs = with_pipeline_predictions(latest, PipelineModel.load(pipeline_path)).withColumn("learner", F.lit("mllib"))
+    scores = [F.count("*").alias("test_rows"), share(is_right()).alias("accuracy"), F.avg(log_loss()).alias("log_loss")]
+    return ours.unionByName(theirs).groupBy("learner").agg(*scores)
+
+
 def train_per_symbol(features: DataFrame, model_path: str, settings: BoostingSettings = VALIDATION_SETTINGS) -> DataFrame:
     """Save a model per instrument and return its predictions for the last sixth of that instrument's dates."""
     rows = with_holdout(labelled(features))

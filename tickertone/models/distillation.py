@@ -1,58 +1,34 @@
-"""A cheap bag-of-words sentiment scorer that learns from a costly model's stored verdicts."""
+"""Learn token weights, and so a cheap sentiment scorer, from a costly model's stored verdicts."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.schemas import LOGITS, TONES
-
-
-class DistilledScorer:
-    """A fitted Spark ML pipeline that can stand wherever a sentiment scorer is expected."""
-
-    def __init__(self, pipeline: PipelineModel):
-        self._pipeline = pipeline
-
-    @classmethod
-    def fit(
-        cls, examples: DataFrame, text: str, tone: str, hash_buckets: int = 1 << 15, ridge: float = 1e-4
-    ) -> "DistilledScorer":
-        """Learn the ``tone`` column, one of pos, neg and neu, from the words of the ``text`` column.
-
-        Hashing the words fixes the model's size, however large the vocabulary is.
-        """
-        # Declaring the classes keeps all three in the model even if one has no example.
-        classes = {"ml_attr": {"type": "nominal", "vals": list(TONES)}}
-        label = (F.array_position(F.lit(list(TONES)), F.col(tone)) - 1).cast("double").alias("_class", metadata=classes)
-        stages = [
-            RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[\p{L}\p{N}]+", gaps=False),
-            HashingTF(inputCol="_words", outputCol="_counts", numFeatures=hash_buckets, binary=True),
-            LogisticRegression(
-                featuresCol="_counts",
-                labelCol="_class",
-                rawPredictionCol="_logits",
-                probabilityCol="",
-                predictionCol="",
-                family="multinomial",
-                regParam=ridge,
-                standardization=False,
-                maxIter=30,
-                tol=1e-4,
-            ),
-        ]
-        return cls(Pipeline(stages=stages).fit(examples.select(F.coalesce(text, F.lit("")).alias("_text"), label)))
-
-    @classmethod
-    def load(cls, path: str) -> "DistilledScorer":
-        return cls(PipelineModel.load(path))
-
-    def save(self, path: str) -> None:
-        self._pipeline.write().overwrite().save(path)
-
-    def with_logits(self, rows: DataFrame, text: str) -> DataFrame:
-        scored = self._pipeline.transform(rows.withColumn("_text", F.coalesce(text, F.lit(""))))
-        logits = [F.col("_logits")[index].alias(name) for index, name in enumerate(LOGITS)]
-        return scored.withColumn("_logits", vector_to_array("_logits")).select(*rows.columns, *logits)
+from tickertone.functions.numeric import total
+from tickertone.functions.text import ascii_words
+from tickertone.models.lexicon import WEIGHTS
+from tickertone.schemas import TONES
+from tickertone.sources.tables import write_table
+from tickertone.sources.workspace import cached
+
+
+def learn_token_weights(examples: DataFrame, text: str, tone: str, path: str, min_texts: int = 3) -> DataFrame:
+    """Fit naive Bayes to the ``tone`` column (pos, neg or neu), write it as token weights, and return those.
+
+    One aggregate counts the texts of each tone that hold a token; no iteration is needed and the vocabulary
+    stays on the cluster. Tokens in fewer than ``min_texts`` texts are noise and get no weight.
+    """
+    tokens = F.explode(F.array_distinct(F.transform(ascii_words(text), lambda word: F.lower(word))))
+    per_token = (
+        examples.select(tone, tokens.alias("token"))
+        .groupBy("token")
+        .agg(*[F.count_if(F.col(tone) == name).alias(name) for name in TONES])
+        .where(total([F.col(name) for name in TONES]) >= min_texts)
+    )
+    with cached(per_token) as counts:
+        # One extra text of each tone per token keeps the logarithms finite.
+        smoothed = [F.col(name) + 1 for name in TONES]
+        sums = counts.agg(*map(F.sum, smoothed)).first()
+        evidence = [F.log(count / F.lit(tone_sum).cast("double")) for count, tone_sum in zip(smoothed, sums)]
+        mean = total(evidence) / len(evidence)
+        weights = [(each - mean).alias(name) for each, name in zip(evidence, WEIGHTS)]
+        return write_table(counts.select("token", *weights), path)

@@ -6,7 +6,7 @@ rows, decide the next splits. Several fits, such as the folds of a validation, s
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -130,7 +130,7 @@ def _histograms(block: Block, newer: Sequence[Tree], growing: Sequence[Tree]) ->
     return block.add(newer).histograms(growing)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], features: Sequence[Sequence[str]], wanted) -> Iterator[tuple[int, Block]]:
+def _unpack(batches: Iterator[pa.RecordBatch], features: Sequence[Sequence[str]], wanted: Container[int]) -> Iterator[tuple[int, Block]]:
     for batch in batches:
         for index, no in enumerate(batch["fit"].to_pylist()):
             if no in wanted:
@@ -160,13 +160,13 @@ def _add_up(
         return _as_batches(_sum_by_fit((no, measures[no](block)) for no, block in _unpack(batches, features, measures)))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _as_batches(_sum_by_fit(_as_arrays(row for batch in batches for row in batch.to_pylist())))
+        return _as_batches(_sum_by_fit(_as_arrays(batches)))
 
     sums = blocks.mapInArrow(measure, _SUM_SCHEMA)
     while tasks > fan_in:
         tasks = math.ceil(tasks / fan_in)
         sums = sums.repartition(tasks).mapInArrow(merge, _SUM_SCHEMA)
-    return _sum_by_fit(_as_arrays(sums.collect()))
+    return _sum_by_fit(_as_arrays(sums.toArrow().to_batches()))
 
 
 def _sum_by_fit(parts: Iterator[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
@@ -180,5 +180,5 @@ def _as_batches(totals: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
     return (pa.record_batch({"fit": [no], "total": [total.tobytes()]}) for no, total in totals.items())
 
 
-def _as_arrays(rows) -> Iterator[tuple[int, np.ndarray]]:
-    return ((row["fit"], np.frombuffer(row["total"], complex)) for row in rows)
+def _as_arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    return ((row["fit"], np.frombuffer(row["total"], complex)) for batch in batches for row in batch.to_pylist())

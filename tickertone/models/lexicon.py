@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.text import ascii_words
 from tickertone.limits import TooManyRowsError
+from tickertone.models.inference import model_udf
 from tickertone.schemas import LOGITS, TOKEN_WEIGHTS, TONES, ddl, doubles, require_columns
 
 MAX_TOKENS = 512
 """The model's input length: like a transformer, it reads no further."""
 
+WHOLE_TEXT = 2**31 - 2
+"""An input length that no text reaches."""
+
 START_LOGITS = (0.0, 0.0, 1.0)
 WEIGHTS = tuple(f"{tone}_weight" for tone in TONES)
 
@@ -69,7 +73,7 @@ class LexiconScorer:
     def _shipped(self, rows: DataFrame, text: str) -> DataFrame:
         vocabulary, max_tokens = self._vocabulary, self.max_tokens
 
-        @F.arrow_udf(ddl({**doubles(LOGITS), "tokens_seen": "int"}))
+        @model_udf(ddl({**doubles(LOGITS), "tokens_seen": "int"}))
         def lexicon_logits(texts: pa.Array) -> pa.Array:
             logits, tokens_seen = _score_batch(texts, vocabulary, max_tokens)
             return pa.StructArray.from_arrays([*logits, tokens_seen], [*LOGITS, "tokens_seen"])

@@ -6,7 +6,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,7 +34,7 @@ def with_holdout(rows: DataFrame, parts: int = 6) -> DataFrame:
     Instruments with fewer dates than parts are left out.
     """
     per_date = rows.groupBy(*DAILY.columns).count()
-    whole_series = DAILY.backwards.rowsBetween(-(2**63), 2**63 - 1)
+    whole_series = DAILY.backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     held_out = F.row_number().over(DAILY.backwards) * parts <= F.count("*").over(whole_series)
     splits = (
         per_date.withColumn("held_out", held_out)

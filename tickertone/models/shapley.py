@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.models.inference import model_udf
 from tickertone.models.trees import ROOT, FeatureValues, Tree, TreeModel, feature_arrays, feature_columns, leaves
 from tickertone.schemas import require_columns
 
@@ -33,7 +34,7 @@ def with_contributions(rows: DataFrame, model: TreeModel) -> DataFrame:
     quadrature = np.polynomial.legendre.leggauss(len(model.features) // 2 + 1)
     tables = [[(path.children, _shapley_table(path, *quadrature)) for path in tree_paths] for tree_paths in paths]
 
-    @F.arrow_udf("array<double>")
+    @model_udf("array<double>")
     def shapley_values(*arrays: pa.Array) -> pa.Array:
         values = feature_arrays(model.features, arrays)
         totals = {name: np.zeros(len(arrays[0])) for name in model.features}

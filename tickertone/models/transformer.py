@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.models.inference import model_udf
 from tickertone.schemas import LOGITS, TONES, ddl, doubles
 from tickertone.sources.files import size_in_bytes
 
@@ -32,7 +33,7 @@ class BatchScorer:
     def with_logits(self, rows: DataFrame, text: str) -> DataFrame:
         load, batch_size = self._load, self._batch_size
 
-        @F.arrow_udf(ddl(doubles(LOGITS)))
+        @model_udf(ddl(doubles(LOGITS)))
         def model_logits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             classify = None
             for texts in batches:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.numeric import SMALLEST_PROBABILITY, UP_THRESHOLD, sigmoid, up_label
+from tickertone.models.inference import model_udf
 from tickertone.schemas import require_columns
 
 ROOT = 1
@@ -103,7 +104,7 @@ def feature_arrays(features: Iterable[str], arrays: Iterable[pa.Array]) -> dict[
 def up_probability(model: TreeModel) -> Column:
     """The model's probability of Up, from the columns named by its features."""
 
-    @F.arrow_udf("double")
+    @model_udf("double")
     def tree_margin(*arrays: pa.Array) -> pa.Array:
         return pa.array(model.margins(feature_arrays(model.features, arrays)))
 
@@ -114,7 +115,7 @@ def up_probability_by(key: str, models: Mapping[int, TreeModel]) -> Column:
     """The probability of Up from the model that each row's ``key`` column names."""
     features = sorted({name for model in models.values() for name in model.features})
 
-    @F.arrow_udf("double")
+    @model_udf("double")
     def tree_margin(*arrays: pa.Array) -> pa.Array:
         keys, values = arrays[0].to_numpy(zero_copy_only=False), feature_arrays(features, arrays[1:])
         margins = np.full(len(keys), np.nan)

@@ -10,7 +10,7 @@ from tickertone.functions.aggregates import growth, sample_std
 from tickertone.functions.numeric import finite, up_label
 from tickertone.operators.grids import one_row_per
 from tickertone.operators.series import DAILY, Series
-from tickertone.schemas import require_columns
+from tickertone.schemas import quoted, require_columns
 
 TRADING_DAYS_PER_YEAR = 252
 # Averages that differ by less than this are taken as equal, so that float noise on a flat price is no signal.
@@ -131,22 +131,26 @@ def trades(signals: DataFrame, series: Series) -> DataFrame:
 def top_k_portfolio(predictions: DataFrame, portfolio_keys: Sequence[str], size: int) -> DataFrame:
     """Hold the ``size`` most confident Up calls of each day equally, against holding every instrument equally."""
     portfolio = Series(tuple(portfolio_keys), "trade_date")
-    periods = with_next_return(predictions, portfolio.split_by("symbol"))
+    keyed = predictions.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in portfolio.columns))
+    periods = with_next_return(keyed, portfolio.split_by("symbol"))
     # Spark applies a limit on the rank before the shuffle too, so no task sees all instruments of a day.
     confidence = F.row_number().over(Window.partitionBy(*portfolio.columns).orderBy(F.desc("pred_prob"), "symbol"))
-    held = (
+    strategy = (
         periods.where(F.col("pred_label") == 1)
         .withColumn("place", confidence)
         .where(F.col("place") <= size)
         .groupBy(*portfolio.columns)
-        .agg(F.count("*").alias("held"), (1 + F.avg("return_next")).alias("strat_growth"))
+        .agg((1 + F.avg("return_next")).alias("strat_growth"))
     )
+    # Reading the same rows and columns as the ranking lets Spark run the shuffles behind ``periods`` once for both.
     market = periods.groupBy(*portfolio.columns).agg(
-        F.count("*").alias("candidates"), (1 + F.avg("return_next")).alias("market_growth")
+        F.count("pred_prob").alias("candidates"),
+        F.least(F.count_if(F.col("pred_label") == 1), F.lit(size)).alias("held"),
+        (1 + F.avg("return_next")).alias("market_growth"),
     )
     return (
-        market.join(held, portfolio.columns, "left")
-        .fillna({"held": 0, "strat_growth": 1.0})
+        market.join(strategy, portfolio.columns, "left")
+        .fillna({"strat_growth": 1.0})
         .select(
             *portfolio.columns,
             "candidates",

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.schemas import quoted
+
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Keep for each key the whole row that is highest in ``order``, which must not tie within a key.
@@ -12,9 +14,10 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     This is an aggregate, not a ranking window: each task passes on one row per key, so a key that was
     delivered a billion times costs the shuffle no more than any other.
     """
-    values = [name for name in rows.columns if name not in keys]
+    values = [quoted(name) for name in rows.columns if name not in keys]
+    ranking = ", ".join(map(quoted, order))
     if len(order) == 1:
         # One aggregate per column keeps fixed-width values in a hash aggregate and lets unused ones be pruned.
-        return rows.groupBy(*keys).agg(*[F.max_by(name, order[0]).alias(name) for name in values])
-    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("winner"))
+        return rows.groupBy(*keys).agg(*[F.expr(f"max_by({name}, {ranking}) AS {name}") for name in values])
+    winners = rows.groupBy(*keys).agg(F.expr(f"max_by(struct({', '.join(values)}), struct({ranking})) AS winner"))
     return winners.select(*keys, "winner.*")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.dates import month_start, utc_date
 from tickertone.functions.text import clean_headline
-from tickertone.schemas import SLOTS, require_columns
+from tickertone.schemas import SLOTS, quoted, require_columns
 
 # 2**14 registers give a standard error below 1%.
 _SKETCH_BITS = 14
@@ -17,7 +17,7 @@ def to_headlines(news: DataFrame, drop_empty: bool = False, slots: Sequence[str]
     """One row per slot with ``slot``, from 1, and the cleaned ``headline``. Other columns are kept."""
     require_columns(news, slots, "wide news")
     others = [name for name in news.columns if name not in slots]
-    cells = news.select(*others, F.posexplode(F.array(*slots)).alias("index", "cell"))
+    cells = news.selectExpr("*", f"posexplode(array({', '.join(map(quoted, slots))})) AS (index, cell)")
     if drop_empty:
         cells = cells.where(F.isnotnull("cell") & (clean_headline("cell") != ""))
     return cells.select(*others, (F.col("index") + 1).alias("slot"), clean_headline("cell").alias("headline"))
@@ -30,9 +30,9 @@ def to_counted_headlines(news: DataFrame, slots: Sequence[str] = SLOTS) -> DataF
     """
     require_columns(news, slots, "wide news")
     others = [name for name in news.columns if name not in slots]
-    null_slots = F.expr(" + ".join(f"int({slot} IS NULL)" for slot in slots)).alias("null_slots")
-    cells = news.select(*others, null_slots, F.array(*slots, F.lit(None)).alias("cells")).select(
-        *others, "null_slots", F.posexplode_outer("cells").alias("index", "cell")
+    null_slots = " + ".join(f"int({quoted(slot)} IS NULL)" for slot in slots)
+    cells = news.selectExpr("*", f"{null_slots} AS null_slots").selectExpr(
+        "*", f"posexplode(array({', '.join(map(quoted, slots))}, NULL)) AS (index, cell)"
     )
     count = F.when(F.col("index") == len(slots), F.col("null_slots")).otherwise(F.isnotnull("cell").cast("int"))
     return cells.where(count > 0).select(

@@ -21,14 +21,10 @@ def file_headlines(files: DataFrame) -> DataFrame:
         .withColumn("label", F.when(label == "0", 0).when(label == "1", 1))
     )
     slot_positions = F.slice("positions", _FIRST_SLOT + 1, len(SLOTS))
-    return accepted.select("*", F.posexplode(slot_positions).alias("index", "position")).select(
-        "file_id",
-        "record_no",
-        (F.col("index") + 1).alias("slot"),
-        "symbol",
-        "news_date",
-        "label",
-        clean_headline(unquote(F.get("cells", "position"))).alias("headline"),
+    return (
+        accepted.select("*", F.posexplode(slot_positions).alias("index", "position"))
+        .withColumns({"slot": F.col("index") + 1, "cell": unquote(F.get("cells", "position"))})
+        .select("file_id", "record_no", "slot", "symbol", "news_date", "label", clean_headline("cell").alias("headline"))
     )
 
 

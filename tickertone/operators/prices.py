@@ -42,6 +42,19 @@ def news_spans(news: DataFrame) -> DataFrame:
     return news.groupBy("symbol").agg(F.min("news_date").alias("news_start"), F.max("news_date").alias("news_end"))
 
 
+def download_requests(news: DataFrame) -> DataFrame:
+    """The range of prices to ask a vendor for per instrument, as ISO dates. Vendors exclude the end date."""
+    return (
+        news_spans(news)
+        .where(F.isnotnull("news_start"))
+        .select(
+            "symbol",
+            F.date_format("news_start", "yyyy-MM-dd").alias("start_date"),
+            F.date_format(F.date_add("news_end", 1), "yyyy-MM-dd").alias("end_date"),
+        )
+    )
+
+
 def within_news_span(bars: DataFrame, news: DataFrame) -> DataFrame:
     """The bars from their instrument's ``news_start`` to its ``news_end``, both included and added."""
     spanned = bars.join(news_spans(news), "symbol")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.aggregates import pearson, sample_std
 from tickertone.functions.dates import month_start
-from tickertone.functions.numeric import finite, total
+from tickertone.functions.numeric import finite
 from tickertone.limits import collect_bounded
 from tickertone.operators.calendar import distinct_dates
 from tickertone.operators.running_totals import with_running_totals
-from tickertone.schemas import FEATURES, require_columns
+from tickertone.schemas import FEATURES, quoted, require_columns
 
 SKETCH_ACCURACY = 10_000
 """Quantile sketches are off by at most the inverse of this in relative rank."""
@@ -23,7 +23,7 @@ DRIFT_BINS = 10
 def feature_values(rows: DataFrame, features: Sequence[str], *keep: Column | str) -> DataFrame:
     """One row per input row and ``feature`` with its ``value``, null where it is missing."""
     require_columns(rows, features, "feature table")
-    kept = rows.select(*keep, *[finite(F.col(name).cast("double")).alias(name) for name in features])
+    kept = rows.select(*keep, *[finite(name).cast("double").alias(name) for name in features])
     return kept.unpivot(kept.columns[: len(keep)], list(features), "feature", "value")
 
 
@@ -49,7 +49,7 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = sorted(columns)
     firsts, seconds = zip(*itertools.combinations(range(len(names)), 2))
     column_pairs = F.arrays_zip(F.lit(list(firsts)).alias("a"), F.lit(list(seconds)).alias("b"))
-    values = F.array(*[finite(F.col(name).cast("double")) for name in names])
+    values = F.array(*[finite(name).cast("double") for name in names])
     x, y = F.get("values", "a"), F.get("values", "b")
     return (
         rows.select(values.alias("values"))
@@ -92,14 +92,10 @@ def exact_bin_edges(rows: DataFrame, bins: int, features: Sequence[str] = FEATUR
     ranks = [min(max(edge / bins + side * margin, 0.0), 1.0) for edge in range(1, bins) for side in (-1, 1)]
     brackets = values.groupBy("feature").agg(F.percentile_approx("value", ranks, SKETCH_ACCURACY).alias("bounds"))
 
-    # Moving a value up to the start of the next bracket changes no value of a rank inside the brackets.
-    value, bounds = F.col("value"), F.col("bounds")
-    moved = [F.when(value <= bounds[upper], F.greatest(value, bounds[upper - 1])) for upper in range(1, len(ranks), 2)]
-    counts = (
-        values.join(F.broadcast(brackets), "feature")
-        .groupBy("feature", F.coalesce(*moved, F.lit(float("inf"))).alias("value"))
-        .count()
-    )
+    moved = {name: _moved_into_brackets(name, bounds) for name, bounds in collect_bounded(brackets, len(features), "features")}
+    if not moved:
+        return {}
+    counts = feature_values(rows.withColumns(moved), list(moved)).where(F.isnotnull("value")).groupBy("feature", "value").count()
     ranked = with_running_totals(counts, ["feature"], ["value"], {"values": F.col("count")})
     rank = F.expr(f"(edge_no * values_total + {bins - 1}) DIV {bins}")
     edges = (
@@ -111,6 +107,13 @@ def exact_bin_edges(rows: DataFrame, bins: int, features: Sequence[str] = FEATUR
     return dict(collect_bounded(edges, len(features), "features"))
 
 
+def _moved_into_brackets(feature: str, bounds: Sequence[float]) -> Column:
+    """The value, moved up to the next bracket or down to the last one. That changes no rank inside a bracket."""
+    value = quoted(feature)
+    branches = [f"WHEN {value} <= {high!r}D THEN greatest({value}, {low!r}D)" for low, high in zip(bounds[::2], bounds[1::2])]
+    return F.when(finite(feature).isNotNull(), F.expr(f"CASE {' '.join(branches)} ELSE {bounds[-1]!r}D END"))
+
+
 def monthly_drift(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Population stability index of each feature and later month against the first half of the dates."""
     dates = distinct_dates(rows)
@@ -141,5 +144,5 @@ def _bin_number(feature: str, edges: Mapping[str, list[float]]) -> Column:
     """The number of edges below the value; null for a missing value or a feature without edges."""
     if feature not in edges:
         return F.lit(None).cast("int")
-    below = total([(F.col(feature) > edge).cast("int") for edge in edges[feature]])
-    return F.when(finite(feature).isNotNull(), below)
+    below = " + ".join(f"int({quoted(feature)} > {edge!r}D)" for edge in edges[feature])
+    return F.when(finite(feature).isNotNull(), F.expr(below))

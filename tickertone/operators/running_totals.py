@@ -21,22 +21,21 @@ def with_running_totals(
     ranged = rows.repartitionByRange(*groups, *order).withColumn("_piece", F.spark_partition_id())
     pieces = materialize(ranged, "running-totals")
 
+    # A struct compares equal to itself even if it holds nulls, so the join keeps groups with a null key.
+    part = F.struct(*groups, "_piece").alias("_part")
     whole_group = Window.partitionBy(*groups)
     earlier_pieces = whole_group.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         pieces.groupBy(*groups, "_piece")
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .select(
-            *groups,
-            "_piece",
+            part,
             *[F.coalesce(F.sum(name).over(earlier_pieces), F.lit(0)).alias(f"{name}_so_far") for name in amounts],
             *[F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts],
         )
     )
-    in_piece = (
-        Window.partitionBy(*groups, "_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_part = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {
-        f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(amount).over(in_piece) for name, amount in amounts.items()
+        f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(amount).over(in_part) for name, amount in amounts.items()
     }
-    return pieces.join(offsets, [*groups, "_piece"]).withColumns(totals).drop("_piece")
+    return pieces.select("*", part).join(offsets, "_part").withColumns(totals).drop("_piece", "_part")

@@ -124,12 +124,12 @@ def strongest_headlines(feed: DataFrame, scorer: Scorer, places: int = 3) -> Dat
     margin = F.col("pos_logit") - F.col("neg_logit")
     side = F.when(margin > 0, "pos").otherwise("neg")
     ranking = Window.partitionBy("symbol", "month_start", "side").orderBy(F.desc(F.abs("margin")), "headline_id")
-    # Zero margins rank last, so they can go after the ranking. Filtering first would score every text twice.
     return (
         scorer.with_logits(headlines, "headline")
+        .where(margin != 0)
         .withColumns({"margin": margin, "side": side})
         .withColumn("place", F.row_number().over(ranking))
-        .where((F.col("place") <= places) & (F.col("margin") != 0))
+        .where(F.col("place") <= places)
         .select("symbol", "month_start", "side", "place", "headline_id", "headline", "margin")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertone.jobs.ingest import flatten_downloads, split_price_bars
 from tickertone.jobs.price_store import PriceStore
-from tickertone.operators.prices import bars_between, monthly_return_quantiles, trading_day_gaps, within_news_span
+from tickertone.operators import prices
 from tickertone.plans.inputs import daily_bars
 from tickertone.schemas import OHLCV
 from tickertone.sources.tables import read_table
@@ -16,15 +16,20 @@ from tickertone.sources.workspace import new_folder
 
 def price_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current bars of all instruments from 3 April 2023 up to but not including 1 December 2023."""
-    return bars_between(read_table(spark, data_dir, "price_bars"), date(2023, 4, 3), date(2023, 12, 1))
+    return prices.bars_between(read_table(spark, data_dir, "price_bars"), date(2023, 4, 3), date(2023, 12, 1))
 
 
 def prices_for_news_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's current bars from its first to its last news date."""
-    spanned = within_news_span(daily_bars(spark, data_dir), read_table(spark, data_dir, "news_days"))
+    spanned = prices.within_news_span(daily_bars(spark, data_dir), read_table(spark, data_dir, "news_days"))
     return spanned.select("symbol", "trade_date", "news_start", "news_end", *OHLCV)
 
 
+def price_download_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date range to fetch for each instrument so that prices cover all its news, end excluded."""
+    return prices.download_requests(read_table(spark, data_dir, "news_days"))
+
+
 def normalize_price_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor responses as plain daily bars; those that lack a required field are quarantined."""
     bars = flatten_downloads(read_table(spark, data_dir, "price_downloads"), new_folder(spark, "rejected-downloads"))
@@ -48,9 +53,9 @@ def validate_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in price histories, which row-based indicators would skip unnoticed, as date ranges to fetch again."""
-    return trading_day_gaps(read_table(spark, data_dir, "price_bars"))
+    return prices.trading_day_gaps(read_table(spark, data_dir, "price_bars"))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median and tails of all instruments' daily returns, month by month."""
-    return monthly_return_quantiles(daily_bars(spark, data_dir), percents=(1, 5, 50, 95, 99))
+    return prices.monthly_return_quantiles(daily_bars(spark, data_dir), percents=(1, 5, 50, 95, 99))

@@ -31,6 +31,10 @@ BARS_IN_NEWS_SPAN = f"""
         USING (symbol)
     WHERE trade_date BETWEEN news_start AND news_end"""
 
+DOWNLOAD_REQUESTS = """
+    SELECT symbol, min(news_date)::VARCHAR AS start_date, (max(news_date) + 1)::VARCHAR AS end_date
+    FROM news_days WHERE news_date IS NOT NULL GROUP BY ALL"""
+
 DOWNLOADED_BARS = f"""
     SELECT download_id, trade_date, symbol, {_FINITE_PRICES}, try_cast(trunc(volume) AS BIGINT) AS volume
     FROM (

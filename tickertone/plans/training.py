@@ -98,6 +98,11 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_direction_weights(labelled(_feature_rows(spark, data_dir)))
 
 
+def mllib_tree_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Our boosted trees beside a saved and reloaded Spark ML pipeline, on the latest dates."""
+    return training.compare_with_mllib(_feature_rows(spark, data_dir), new_folder(spark, "mllib-pipeline"))
+
+
 def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feature_rows").select("row_id", *DAILY.columns, "label", *FEATURES)
 

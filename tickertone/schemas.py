@@ -113,5 +113,15 @@ def require_columns(present: DataFrame | Iterable[str], required: Iterable[str],
         raise MissingColumnsError(source, missing)
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL. Wide selections are written in SQL, which costs far fewer calls into the JVM."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(schema: Schema) -> str:
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in schema.items())
+
+
+def conform(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Exactly the declared columns, bound by name, in their declared order and types."""
+    return rows.selectExpr(*[f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in schema.items()])

@@ -1,5 +1,6 @@
 """CSV files with a header, as jobs hand tables to each other and to people."""
 
+import operator
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -7,13 +8,13 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from tickertone.functions.aggregates import first_known
 from tickertone.functions.csv_text import csv_header
 from tickertone.functions.numeric import finite
-from tickertone.functions.text import MISSING_MARKS
+from tickertone.functions.text import is_missing
 from tickertone.limits import collect_bounded
-from tickertone.schemas import SLOTS, MissingColumnsError, Schema, require_columns
+from tickertone.schemas import SLOTS, MissingColumnsError, Schema, conform, ddl, quoted, require_columns
 from tickertone.sources.files import escape_glob
 
 # Headings that vendor files and single-instrument exports use for our columns.
@@ -54,42 +55,47 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Null and non-finite numbers become empty cells; every other value comes back exactly.
     """
-    numbers = {name: finite(_exact(name)) for name, data_type in rows.dtypes if data_type in ("double", "float")}
+    numbers = {name: finite(name) for name, data_type in rows.dtypes if data_type in ("double", "float")}
     rows.withColumns(numbers).write.csv(path, mode="overwrite", **_TIME_FORMATS, **_DIALECT)
     # Each task wrote a file of its own, so reading files unsplit is as parallel as writing them was.
-    text = rows.sparkSession.read.csv(path, _as_text(rows.columns), multiLine=True, nullValue=_UNUSED_NULL_MARK, **_DIALECT)
-    return text.select(*[_exact(field.name).cast(field.dataType) for field in rows.schema])
+    return conform(_read_cells(rows.sparkSession, path, rows.columns, multi_line=True), dict(rows.dtypes))
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, required: Sequence[str]) -> DataFrame:
     """Read a CSV file or folder, binding columns by the header of each file.
 
     Spark's own reader applies one header to all files by position, which would swap columns silently.
-    Declared columns come first, with their declared types; any others follow as text.
+    Declared columns come first, with their declared types; any others follow as text. In a file whose lines
+    end in CRLF, Spark reads a quoted CRLF as LF.
     """
-    layouts = _layouts(spark, path, required)
-    declared_name = {alias: name for name in schema for alias in HEADER_ALIASES.get(name, ())}
+    lines = spark.read.text(path)
+    file_count = len(lines.inputFiles())
+    # Every sound header holds this heading, which spares other lines a closer look unless a file is unsound.
+    layouts = _layouts(lines, file_count, (required[-1], *HEADER_ALIASES.get(required[-1], ())))
+    if sum(len(layout.files) for layout in layouts) < file_count:
+        layouts = _layouts(lines, file_count, [""])
+    if not layouts:
+        raise MissingColumnsError(path, list(required))
+
     parts = []
     for header, multi_line, files in layouts:
-        names = [heading if declared_name.get(heading, heading) in header else declared_name[heading] for heading in header]
+        aliases = {alias: name for name in schema if name not in header for alias in HEADER_ALIASES.get(name, ())}
+        names = [aliases.get(heading, heading) for heading in header]
         require_columns(names, required, files[0])
         paths = path if len(layouts) == 1 else [escape_glob(unquote(file)) for file in files]
-        parts.append(spark.read.csv(paths, _as_text(names), multiLine=multi_line, nullValue=_UNUSED_NULL_MARK, **_DIALECT))
+        parts.append(_read_cells(spark, paths, names, multi_line))
     text = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     typed = [_typed(name, data_type) for name, data_type in schema.items() if name in text.columns]
-    return text.select(*typed, *[_exact(name) for name in text.columns if name not in schema])
+    return text.select(*typed, *[quoted(name) for name in text.columns if name not in schema])
 
 
-def _layouts(spark: SparkSession, path: str, required: Sequence[str]) -> list[_Layout]:
-    """Group the files by layout in one scan of their lines that parses nothing but headers.
+def _layouts(lines: DataFrame, file_count: int, header_marks: Sequence[str]) -> list[_Layout]:
+    """Group files by layout in one scan of their lines. A header is the first line that holds one of the marks.
 
     Only files that do hold a quoted line break have to be read unsplit.
     """
-    lines = spark.read.text(path)
     line = F.col("value")
-    # A header that lacks this heading is rejected anyway, so other lines need no closer look.
-    headings = (required[-1], *HEADER_ALIASES.get(required[-1], ()))
-    may_be_header = (F.col("_metadata.file_block_start") == 0) & F.greatest(F.lit(False), *map(line.contains, headings))
+    may_be_header = (F.col("_metadata.file_block_start") == 0) & reduce(operator.or_, map(line.contains, header_marks))
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     marked = lines.select(
         F.col("_metadata.file_path").alias("file"),
@@ -97,38 +103,28 @@ def _layouts(spark: SparkSession, path: str, required: Sequence[str]) -> list[_L
         F.when(may_be_header, line).alias("header"),
         (line.contains('"') & (quotes % 2 == 1)).alias("multi_line"),
     )
-    per_file = (
+    layouts = (
         marked.where(F.isnotnull("header") | F.col("multi_line"))
         .groupBy("file")
-        .agg(
-            csv_header(F.min_by("header", F.when(F.isnotnull("header"), F.col("line_no")))).alias("header"),
-            F.bool_or("multi_line").alias("multi_line"),
-        )
+        .agg(csv_header(first_known("header", "line_no")).alias("header"), F.bool_or("multi_line").alias("multi_line"))
         .where(F.isnotnull("header"))
+        .groupBy("header", "multi_line")
+        .agg(F.array_sort(F.collect_list("file")))
     )
-    grouped = per_file.groupBy("header", "multi_line").agg(F.array_sort(F.collect_list("file")))
-    file_count = len(lines.inputFiles())
-    layouts = [_Layout(*row) for row in collect_bounded(grouped, file_count, "CSV layouts")]
-    if not layouts or sum(len(layout.files) for layout in layouts) < file_count:
-        raise MissingColumnsError(f"a file in {path}", [required[-1]])
-    return sorted(layouts, key=lambda layout: layout.files[0])
+    return sorted((_Layout(*row) for row in collect_bounded(layouts, file_count, "layouts")), key=lambda each: each.files)
 
 
-def _as_text(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name or f"_c{position}", StringType()) for position, name in enumerate(names)])
+def _read_cells(spark: SparkSession, paths: str | list[str], names: Sequence[str], multi_line: bool) -> DataFrame:
+    cells = ddl({name or f"_c{position}": "string" for position, name in enumerate(names)})
+    return spark.read.csv(paths, cells, multiLine=multi_line, nullValue=_UNUSED_NULL_MARK, **_DIALECT)
 
 
 def _typed(name: str, data_type: str) -> Column:
-    cell = F.col(name)
+    cell = quoted(name)
     if data_type == "string":
-        return cell
-    value = cell.cast(data_type)
+        return F.expr(cell)
+    value = f"CAST({cell} AS {data_type})"
     if data_type in ("int", "bigint"):
         # Data frame libraries write whole numbers as 1.0 once their column has a gap.
-        value = F.when(cell.contains("."), cell.cast("double").cast(data_type)).otherwise(value)
-    return F.when(~cell.isin("", *MISSING_MARKS), value).alias(name)
-
-
-def _exact(name: str) -> Column:
-    """A column whose name may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+        value = f"IF(contains({cell}, '.'), CAST(double({cell}) AS {data_type}), {value})"
+    return F.when(~is_missing(name), F.expr(value)).alias(name)

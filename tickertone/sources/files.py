@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 

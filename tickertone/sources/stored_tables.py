@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators.latest import latest_rows
-from tickertone.schemas import Schema, ddl
+from tickertone.schemas import Schema, conform, ddl
 from tickertone.sources.tables import small_table
 from tickertone.sources.versions import VERSION, next_version, version_path, whole_versions, write_version
 
@@ -42,7 +42,7 @@ class AppendTable:
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored."""
         if version not in whole_versions(self.spark, self._batches):
-            rows = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self._stored_schema.items()])
+            rows = conform(rows, self._stored_schema)
             write_version(rows.sortWithinPartitions(self.time) if self.time else rows, self._batches, version)
         return self._scan(self._batches, [version]).drop(VERSION)
 
@@ -52,7 +52,8 @@ class AppendTable:
     def history(self, before: int | None = None) -> DataFrame:
         """Every row written by the batches before ``before``, or by all, with its batch's version."""
         snapshots, batches = self._versions(before)
-        return self._scan(self._snapshots, snapshots).unionByName(self._scan(self._batches, batches))
+        later = self._scan(self._batches, batches)
+        return later.unionByName(self._scan(self._snapshots, snapshots)) if snapshots else later
 
     def overlapping(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The history within the time span of ``rows``; all of it if they have no time column."""

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.schemas import TABLES, Schema, ddl, require_columns
+from tickertone.schemas import TABLES, Schema, ddl, quoted, require_columns
 from tickertone.sources.csv_files import read_csv
 from tickertone.sources.files import size_in_bytes
 
@@ -23,14 +23,19 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the declared tables from a folder that holds ``<name>.parquet``."""
     schema = TABLES[name]
-    return read_parquet(spark, table_path(data_dir, name), schema, list(schema)).select(*schema)
+    return read_parquet(spark, table_path(data_dir, name), schema, list(schema)).selectExpr(*schema)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema, required: Sequence[str]) -> DataFrame:
     """Read Parquet, check the required columns and give declared columns their declared types."""
     rows = spark.read.parquet(path)
     require_columns(rows, required, path)
-    casts = {name: F.col(name).cast(schema[name]) for name, found in rows.dtypes if schema.get(name, found) != found}
+    # Nested columns are left alone: their fields are read by name, whereas a cast would bind them by position.
+    casts = {
+        name: F.col(name).cast(schema[name])
+        for name, found in rows.dtypes
+        if schema.get(name, found) != found and "struct<" not in found
+    }
     return rows.withColumns(casts) if casts else rows
 
 
@@ -50,8 +55,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -
     """A DataFrame of a few local rows. Going through Arrow lets Spark plan it without Python tasks."""
     columns = list(zip(*rows))
     if not columns:
-        nulls = [F.lit(None).cast(data_type).alias(name) for name, data_type in schema.items()]
-        return spark.range(1).select(*nulls).limit(0)
+        nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {quoted(name)}" for name, data_type in schema.items())
+        return spark.sql(f"SELECT {nulls} WHERE false")
     return spark.createDataFrame(pa.table(dict(zip(schema, columns))), ddl(schema))
 
 

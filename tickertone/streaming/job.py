@@ -2,12 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickertone.concurrency import concurrently
 from tickertone.schemas import TABLES, ddl
 from tickertone.sources.workspace import scratch_folder
 
@@ -54,14 +56,15 @@ def replay(job: StreamJob, tables: Mapping[str, DataFrame], arrival: str, delive
 
     The job stops after each delivery and resumes from its checkpoint, as it would on a schedule.
     """
-    order = F.col(arrival).cast("double")
+    spark, leading = job.spark, next(iter(tables.values()))
     shares = [number / deliveries for number in range(deliveries)]
-    starts = next(iter(tables.values())).agg(F.percentile_approx(order, shares, 100)).first()[0] or [0.0]
-    bounds = [float("-inf"), *starts[1:], float("inf")]
-    with scratch_folder(job.spark) as landing:
+    starts = leading.agg(F.percentile_approx(F.col(arrival).cast("bigint"), shares, 100)).first()[0] or []
+    # Cuts of the column's own type reach the scan, so each delivery reads little more than its own rows.
+    reached = [F.col(arrival) >= F.lit(start).cast(leading.schema[arrival].dataType) for start in starts[1:]]
+    with scratch_folder(spark) as landing:
         folders = {name: f"{landing}/{name}" for name in tables}
-        for start, end in zip(bounds, bounds[1:]):
-            for name, rows in tables.items():
-                rows.where((order >= start) & (order < end)).write.parquet(folders[name], mode="append")
-            job.catch_up(landing_stream(job.spark, folders))
+        for this_cut, next_cut in pairwise([F.lit(True), *reached, F.lit(False)]):
+            writers = {name: rows.where(this_cut & ~next_cut).write.mode("append") for name, rows in tables.items()}
+            concurrently(spark, *[partial(writer.parquet, folders[name]) for name, writer in writers.items()])
+            job.catch_up(landing_stream(spark, folders))
     return job.result()

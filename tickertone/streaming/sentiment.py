@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.concurrency import concurrently
 from tickertone.functions.dates import period_number, shifted
 from tickertone.operators.news import attributed, cleaned, once_each
 from tickertone.operators.sentiment import Scorer, mean_scores, pool_days, pooled_scores, sentiment_by_day, with_sentiment
@@ -80,16 +81,23 @@ class SlidingSentiment(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> DataFrame:
         headlines = attributed(self._scoring.apply(batch, version))
-        self.too_late.write(headlines.where("is_late"), version)
+        changed, _ = concurrently(
+            self.spark,
+            lambda: self._merge(headlines.where(~F.col("is_late")), version),
+            lambda: self.too_late.write(headlines.where("is_late"), version),
+        )
+        return changed
+
+    def result(self) -> DataFrame:
+        return self.windows.read()
+
+    def _merge(self, headlines: DataFrame, version: int) -> DataFrame:
         keys = self.windows.keys
-        windowed = headlines.where(~F.col("is_late")).withColumn("window_start", self._window["start"])
+        windowed = headlines.withColumn("window_start", self._window["start"])
         earlier = self.windows.lookup(windowed.select(*keys), version).drop(VISIBLE)
         parts = windowed.groupBy(*keys).agg(*mean_scores()).unionByName(earlier)
         return self.windows.write(parts.groupBy(*keys).agg(*pooled_scores()), version)
 
-    def result(self) -> DataFrame:
-        return self.windows.read()
-
 
 class NewsBursts(StreamJob):
     """Keeps the runs of at least ``min_headlines`` timely headlines with no pause longer than ``pause``.

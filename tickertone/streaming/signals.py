@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.concurrency import concurrently
+from tickertone.functions.dates import week_start
 from tickertone.models.trees import TreeModel, with_predictions
 from tickertone.operators.latest import latest_rows
 from tickertone.operators.metrics import is_right
-from tickertone.functions.dates import week_start
 from tickertone.operators.sentiment import Scorer
 from tickertone.operators.series import DAILY, DAILY_BY_MODEL
 from tickertone.schemas import PREDICTION, SCORED_ROWS, SYMBOL_DAY
@@ -83,8 +84,11 @@ class LiveSignals(StreamJob):
         self._model = model
 
     def apply(self, batch: DataFrame, version: int) -> DataFrame:
-        changed_days = self._sentiment.apply(batch.where(F.isnotnull("row_id")), version)
-        changed_bars = self._indicators.apply(batch.where(F.isnotnull("bar_id")), version)
+        changed_days, changed_bars = concurrently(
+            self.spark,
+            lambda: self._sentiment.apply(batch.where(F.isnotnull("row_id")), version),
+            lambda: self._indicators.apply(batch.where(F.isnotnull("bar_id")), version),
+        )
         touched = changed_bars.select(*DAILY.columns).union(changed_days.select("symbol", "news_date"))
 
         days = self._sentiment.days.lookup(touched.toDF("symbol", "news_date"), before=version + 1)
