@@ -11,7 +11,9 @@ from tickertone.sources.tables import read_table
 pytest.register_assert_rewrite("tests.comparison")
 
 # Every example is a Spark job, so each one holds many cases and there are few examples.
-settings.register_profile("spark", max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 

@@ -16,14 +16,17 @@ import pyarrow.parquet as pq
 from tickertone.schemas import FEATURES, OHLCV, SLOTS, TABLES, TONES
 
 HOT_SYMBOL = "^QZMX"
-SYMBOLS = ["AAA", "aaa", " AAA ", "", "NA", 'a,"b"\\', "two\nlines", "cr\r\nlf", "#é", "\U0001f4c8", "Ａ"]
+SYMBOLS = ["AAA", "aaa", " AAA ", "", "NA", 'a,"b"\\', "two\nlines", "cr\r\nlf", "#é", "\U0001f4c8", "\uff21"]
 WORDS = ["gain", "loss", "flat", "oil", "q3", "b", "k", "na"]
 ODD_TEXTS = [
-    None, "", " ", "NA", " NA ", "nan", "#N/A N/A", 'b"', "b'", "b''", "b'gain\"", "B'gain'", "b' loss '", "b'b\"oil\"'",
-    "　b'gain'\x1f", "\x85loss\xa0", "​gain", "GAIN İoil K", "gain\r\nloss", 'a "quoted", gain\\', "~gain ",
-    "b'\U0001f4c8 gain'", "gain_loss-q3", "flat " * 512, "oil " * 511 + "gain loss", "gain " * 600, "loss " * 513,
+    *(None, "", " ", "NA", " NA ", "nan", "#N/A N/A"),
+    *('b"', "b'", "b''", "b'gain\"", "B'gain'", "b' loss '", "b'b\"oil\"'"),
+    *("\u3000b'gain'\x1f", "\x85loss\xa0", "\u200bgain", "GAIN \u0130oil K"),
+    *("gain\r\nloss", 'a "quoted", gain\\', "~gain ", "b'\U0001f4c8 gain'", "gain_loss-q3"),
+    *("flat " * 512, "oil " * 511 + "gain loss", "gain " * 600, "loss " * 513),
 ]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0]
+ODD_DATES = ["", "2023-02-30", "2023-2-3", " 2023-02-03", "2023-02-03\n", "2023-02-03T00", "0000-01-01", "2024-02-29"]
 DAYS = [day for offset in range(150) if (day := date(2023, 8, 1) + timedelta(offset)).weekday() < 5]
 
 _ARROW_TYPES = {
@@ -43,8 +46,8 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
     for name, schema in TABLES.items():
         rows = getattr(maker, name)()
         maker.shuffle(rows)
-        columns = {column: pa.array([row[column] for row in rows], _ARROW_TYPES.get(kind)) for column, kind in schema.items()}
-        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+        columns = [pa.array([row[column] for row in rows], _ARROW_TYPES.get(kind)) for column, kind in schema.items()]
+        pq.write_table(pa.table(columns, list(schema)), folder / f"{name}.parquet")
 
 
 class _Maker(random.Random):
@@ -90,27 +93,30 @@ class _Maker(random.Random):
             cells = {slot: self.text() if slot in filled else None for slot in SLOTS}
             news_date = self.sometimes(0.05, [None, day + timedelta(1)], day)
             symbol = self.sometimes(0.01, ["UNPRICED"], symbol)
-            rows.append(dict(symbol=symbol, news_date=news_date, label=self.label(), received_at=self.arrival(day), **cells))
-        return self.numbered("row_id", [*self.sample(rows, len(rows) * 2 // 3), {**rows[0], "symbol": "UNDATED", "news_date": None}])
+            heading = dict(symbol=symbol, news_date=news_date, label=self.label(), received_at=self.arrival(day))
+            rows.append(heading | cells)
+        never_dated = {**rows[0], "symbol": "UNDATED", "news_date": None}
+        return self.numbered("row_id", [*self.sample(rows, len(rows) * 2 // 3), never_dated])
 
     def news_files(self):
-        texts = ["", "﻿", "\r\n\n", *(self.csv_text() for _ in range(40))]
+        texts = ["", "\ufeff", "\r\n\n", *(self.csv_text() for _ in range(40))]
         rows = [dict(symbol=self.symbol(), csv_text=text, received_at=self.moment(DAYS[0])) for text in texts]
         return self.numbered("file_id", rows)
 
     def csv_text(self):
-        header = ["Date", "Label", *map(str.capitalize, SLOTS), *self.sample(["Note", "date", 'a,"b"', ""], self.randrange(3))]
+        extras = self.sample(["Note", "date", 'a,"b"', ""], self.randrange(3))
+        header = ["Date", "Label", *map(str.capitalize, SLOTS), *extras]
         header = self.sometimes(0.5, [self.sample(header, len(header) - self.sometimes(0.3, [1, 2], 0))], header)
         out = io.StringIO()
         quoting = self.sometimes(0.3, [csv.QUOTE_ALL], csv.QUOTE_MINIMAL)
         writer = csv.writer(out, lineterminator=self.choice(["\n", "\r\n"]), quoting=quoting)
         writer.writerows([[]] * self.randrange(2) + [header])
-        bad_dates = ["", "2023-02-30", "2023-2-3", " 2023-02-03", "2023-02-03\n", "2023-02-03T00", "0000-01-01", "2024-02-29"]
         for _ in range(self.randrange(8)):
-            known = {"Date": self.sometimes(0.3, bad_dates, self.choice(DAYS)), "Label": self.choice([0, 1, 1.0, " 1", ""])}
+            day = self.sometimes(0.3, ODD_DATES, self.choice(DAYS))
+            known = {"Date": day, "Label": self.choice([0, 1, 1.0, " 1", ""])}
             cells = [known.get(name, self.text()) for name in header]
             writer.writerow(self.sometimes(0.3, [[], [""], [" "], cells[:9], [*cells, ""]], cells))
-        return self.choice(["", "﻿"]) + self.choice([out.getvalue(), out.getvalue().rstrip("\r\n")])
+        return self.choice(["", "\ufeff"]) + self.choice([out.getvalue(), out.getvalue().rstrip("\r\n")])
 
     def headline_feed(self):
         rows = []
@@ -155,6 +161,7 @@ class _Maker(random.Random):
         for _ in range(60):
             names = ["Open", "High", "Low", "Close", "Volume", *self.sample(["Adj Close", "Close", "open", None], 2)]
             names = self.sample(names, self.sometimes(0.2, [5], 7))
+            headings = [dict(field_name=name, ticker="T") for name in names]
             start = self.randrange(10)
             bars = [
                 dict(
@@ -168,7 +175,7 @@ class _Maker(random.Random):
                     symbol=self.symbol(),
                     start_date=DAYS[start],
                     end_date=DAYS[start + 8],
-                    headings=self.sometimes(0.1, [None, [], [None]], [dict(field_name=name, ticker="T") for name in names]),
+                    headings=self.sometimes(0.1, [None, [], [None]], headings),
                     bars=self.sometimes(0.1, [None, []], [*bars, None, dict(trade_date=DAYS[9], cells=None)]),
                     received_at=datetime.combine(self.choice(DAYS[8:11]), time(12), timezone.utc),
                 )
@@ -178,7 +185,8 @@ class _Maker(random.Random):
     def intraday_bars(self):
         days = [*DAYS[:3], *DAYS[30:33], *DAYS[63:73:2], DAYS[-1]]
         rows = [
-            dict(symbol=self.symbol(), bar_time=self.moment(self.choice(days)), **self.ohlcv(self.uniform(90, 110), 0.02))
+            dict(symbol=self.symbol(), bar_time=self.moment(self.choice(days)))
+            | self.ohlcv(self.uniform(90, 110), 0.02)
             for _ in range(1500)
         ]
         return self.numbered("bar_id", rows)
@@ -215,10 +223,12 @@ class _Maker(random.Random):
         return [dict(zip(TABLES["token_weights"], (word, *each))) for word, each in weights.items()]
 
     def saved_trees(self):
-        return [*self.subtree(1, 1, 0), *(node for tree_no in (2, 3, 5, 8, 9, 10) for node in self.subtree(tree_no, 1, 4))]
+        depths = {1: 0, **dict.fromkeys((2, 3, 5, 8, 9, 10), 4)}
+        return [node for tree_no, depth in depths.items() for node in self.subtree(tree_no, 1, depth)]
 
     def subtree(self, tree_no, node_no, depth):
-        node = dict(tree_no=tree_no, node_no=node_no, split_value=self.randrange(8) / 8, missing_left=self.random() < 0.5)
+        split = dict(split_value=self.randrange(8) / 8, missing_left=self.random() < 0.5)
+        node = dict(tree_no=tree_no, node_no=node_no, **split)
         if depth == 0 or self.random() < 0.1:
             return [dict(node, feature="leaf", leaf_value=self.randint(-2, 2) / 4, cover=self.randint(1, 99))]
         left, right = (self.subtree(tree_no, 2 * node_no + side, depth - 1) for side in (0, 1))

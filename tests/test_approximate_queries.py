@@ -5,7 +5,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tickertone.plans import evaluation, news, prices, sentiment, studies
-from tickertone.plans.evaluation_sql import JUDGED
+from tickertone.plans.evaluation_sql import LABELLED
 from tickertone.plans.features_sql import FINITE_FEATURE_ROWS
 from tickertone.plans.indicators_sql import ONE_STEP_CHANGES
 from tickertone.plans.news_sql import HEADLINES
@@ -45,7 +45,8 @@ def test_distinct_headlines(spark, data_dir):
         SELECT coalesce(month, 'all') AS period_name, count(*) AS headlines, count(DISTINCT headline) AS texts
         FROM (SELECT strftime(news_date, '%Y-%m') AS month, headline FROM ({HEADLINES}))
         WHERE month IS NOT NULL AND headline <> '' GROUP BY ROLLUP (month)"""
-    found = news.approx_distinct_headlines(spark, data_dir).toPandas().merge(run_sql(sql, data_dir).to_pandas(), "outer")
+    estimates = news.approx_distinct_headlines(spark, data_dir).toPandas()
+    found = estimates.merge(run_sql(sql, data_dir).to_pandas(), "outer")
     assert (found.headline_count == found.headlines).all()
     assert (abs(found.distinct_estimate - found.texts) <= np.maximum(2, 0.05 * found.texts)).all()
 
@@ -56,7 +57,8 @@ def test_sampled_sentiment(spark, data_dir):
         FROM ({ATTRIBUTED_FEED}) GROUP BY ALL"""
     estimates = sentiment.sampled_sentiment_estimate(spark, data_dir).toArrow()
     assert_same_rows(sentiment.sampled_sentiment_estimate(spark, data_dir), estimates)
-    found, exact = (each.to_pandas().set_index(["symbol", "news_year"]).sort_index() for each in (estimates, run_sql(sql, data_dir)))
+    found = estimates.to_pandas().set_index(["symbol", "news_year"]).sort_index()
+    exact = run_sql(sql, data_dir).to_pandas().set_index(["symbol", "news_year"]).sort_index()
     assert found.headline_count.to_dict() == exact.headline_count.to_dict()
     assert (found.sample_count == found.headline_count.clip(upper=400)).all() and found.headline_count.max() > 400
     errors = (found - exact)[list(SENTIMENT_FEATURES)].abs().max(axis=1)
@@ -64,10 +66,13 @@ def test_sampled_sentiment(spark, data_dir):
 
 
 def test_bootstrap_interval(spark, data_dir):
-    sql = f"SELECT model_name, trade_date, count(*) AS n, count(*) FILTER (pred_label = label) AS hits FROM ({JUDGED}) GROUP BY ALL"
+    sql = f"""
+        SELECT model_name, trade_date, count(*) AS n, count(*) FILTER (pred_label = label) AS hits
+        FROM ({LABELLED}) GROUP BY ALL"""
     intervals = evaluation.bootstrap_accuracy_interval(spark, data_dir).toArrow()
     assert_same_rows(evaluation.bootstrap_accuracy_interval(spark, data_dir), intervals, tolerance=0)
-    found, models = intervals.to_pandas().set_index("model_name"), run_sql(sql, data_dir).to_pandas().groupby("model_name")
+    found = intervals.to_pandas().set_index("model_name")
+    models = run_sql(sql, data_dir).to_pandas().groupby("model_name")
     assert len(found) == len(models)
     for name, days in models:
         accuracy = days.hits.sum() / days.n.sum()

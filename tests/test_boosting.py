@@ -177,6 +177,7 @@ def test_contributions_equal_shapley_values_over_all_subsets(spark, odd, odd_dir
     for row in rows.collect():
         values = {known: sum(worth(tree, row, known) for tree in model.trees.values()) for known in subsets}
         for name in FEATURES:
-            gains = [(values[each | {name}] - values[each]) / math.comb(8, len(each)) for each in subsets if name not in each]
+            without = [each for each in subsets if name not in each]
+            gains = [(values[each | {name}] - values[each]) / math.comb(8, len(each)) for each in without]
             assert found[row.row_id, name].contribution == pytest.approx(sum(gains) / 9, abs=1e-12)
             assert found[row.row_id, name].base_margin == pytest.approx(values[frozenset()], abs=1e-12)

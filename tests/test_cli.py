@@ -23,7 +23,8 @@ def test_the_whole_chain_on_one_instrument(spark, odd_dir, tmp_path, capsys):
     days = pd.bdate_range("2020-01-01", periods=120)
     closes = 100 + generator.normal(size=121).cumsum()
     labels = (np.diff(closes) > 0).astype(int)
-    headlines = {f"Top{slot}": np.where(labels, 'b"Gain, at last"', "b'A loss'") if slot < 9 else "NA" for slot in range(1, 26)}
+    telling = np.where(labels, 'b"Gain, at last"', "b'A loss'")
+    headlines = {f"Top{slot}": telling if slot < 9 else "NA" for slot in range(1, 26)}
     bars = {"Open": closes[:-1], "High": closes[:-1] + 1, "Low": closes[:-1] - 1, "Close": closes[:-1], "Volume": 7}
     news, prices, features, model, scored, curves = (
         tmp_path / name for name in ("news.csv", "prices.csv", "features", "model", "scored", "curves")

@@ -1,5 +1,6 @@
 """CSV hand-overs. The file contents are made up for these tests."""
 
+import codecs
 import gzip
 import math
 from datetime import date
@@ -17,7 +18,7 @@ from tickertone.sources.tables import small_table
 MEANS = ["row_id", "neu_avg", "neg_avg"]
 MIXED = {"text": "string", "number": "double", "whole": "bigint", "row_id": "bigint"}
 mixed_rows = st.tuples(
-    st.none() | st.text(' ,"\\\r\n\t#aé📈\'') | st.just("NA"),
+    st.none() | st.text(' ,"\\\r\n\t#aé\U0001f4c8\'') | st.just("NA"),
     st.none() | st.floats(allow_nan=False, allow_infinity=False),
     st.none() | st.integers(-(2**63), 2**63 - 1),
 )
@@ -42,9 +43,18 @@ def test_non_finite_numbers_are_written_as_empty_cells(spark, tmp_path):
     assert [file.read_text() for file in tmp_path.glob("*.csv")] == ["a,b,c\n1,,2023-01-02\n2,,\n"]
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_only_earlier_output_is_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_each_file_binds_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("row_id,neu_avg,neg_avg\n1,0.1,0.2\n")
-    (tmp_path / "b [copy] 100%.csv").write_bytes("﻿neg_avg,a.note,neu_avg,row_id\r\n0.2,\"x\r\ny\",0.1,2\r\n".encode())
+    reordered = b'neg_avg,a.note,neu_avg,row_id\r\n0.2,"x\r\ny",0.1,2\r\n'
+    (tmp_path / "b [copy] 100%.csv").write_bytes(codecs.BOM_UTF8 + reordered)
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b'"row_id","neg_avg","neu_avg"\n3.0,0.2,0.1\n'))
     found = read_csv(spark, str(tmp_path), FEATURE_ROWS, MEANS)
     assert found.columns == [*MEANS, "a.note"]

@@ -1,4 +1,4 @@
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -18,12 +18,13 @@ from tickertone.sources.tables import small_table
 FIRST_DAY = date(1969, 12, 1)
 
 
+def bar(number, close):
+    high, low = (None, None) if close is None else (close + 1 + number % 3, close - 1 - number % 2)
+    return FIRST_DAY + timedelta(number), close, high, low, close, 1000 + 10 * number
+
+
 def daily(spark, **closes_by_symbol):
-    rows = [
-        (symbol, FIRST_DAY + timedelta(i), close, close and close + 1 + i % 3, close and close - 1 - i % 2, close, 1000 + 10 * i)
-        for symbol, closes in closes_by_symbol.items()
-        for i, close in enumerate(closes)
-    ]
+    rows = [(symbol, *bar(*each)) for symbol, closes in closes_by_symbol.items() for each in enumerate(closes)]
     return small_table(spark, rows[::-1], {**SYMBOL_DAY, **BAR_VALUES})
 
 
@@ -99,10 +100,8 @@ def test_slicing_a_series_changes_nothing(spark, parts, slice_seconds):
 
 
 def test_a_long_series_is_spread_over_tasks(spark):
-    start = int(datetime(2020, 1, 1, tzinfo=timezone.utc).timestamp())
     values = {name: (F.col("id") % 7).cast(kind) for name, kind in BAR_VALUES.items()}
-    bars = spark.range(200_000).withColumns(
-        {"symbol": F.concat(F.lit("hot"), F.col("id") < 0), "bar_time": F.timestamp_seconds(start + 600 * F.col("id")), **values}
-    )
+    keys = {"symbol": F.lit("hot"), "bar_time": F.timestamp_seconds(600 * F.col("id"))}
+    bars = spark.range(200_000).withColumns(keys | values)
     sizes = with_sliced_indicators(bars).groupBy(F.spark_partition_id()).count().collect()
     assert max(size["count"] for size in sizes) < 200_000 * 0.7

@@ -1,5 +1,6 @@
 """The building blocks that stand in for plain joins and windows where keys may be hot."""
 
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
@@ -8,9 +9,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tickertone.operators.asof import asof_join
+from tickertone.operators.asof import Search, asof_join
 from tickertone.operators.features import join_one_to_one
 from tickertone.operators.running_totals import with_running_totals
+from tickertone.operators.skew import join_per_key
 from tickertone.sources.tables import small_table
 
 
@@ -23,29 +25,49 @@ def test_one_to_one_keeps_the_days_on_both_sides(spark):
     assert sorted(joined.collect()) == [(2, None, None), (3, 3, 3)]
 
 
-@pytest.mark.parametrize("news, prices, side", [((1, 2), (2, 4, 4), "right"), ((4, 4, 2), (2,), "left"), ((4, 4), (), "left")])
+@pytest.mark.parametrize(
+    "news, prices, side", [((1, 2), (2, 4, 4), "right"), ((4, 4, 2), (2,), "left"), ((4, 4), (), "left")]
+)
 def test_one_to_one_fails_on_a_repeat_that_has_no_match(spark, news, prices, side):
     with pytest.raises(PySparkException, match=f"the {side} side repeats the key 4"):
         join_one_to_one(days(spark, "news", *news), days(spark, "price", *prices), ["day"]).count()
 
 
-@pytest.mark.parametrize("forward", [False, True])
-@pytest.mark.parametrize("allow_equal, bucket_seconds", [(False, 4), (True, 9), (True, 50)])
-def test_asof_join_equals_a_search_of_all_pairs(spark, forward, allow_equal, bucket_seconds):
+@pytest.mark.parametrize("bucket_seconds, task_rows", [(4, 1000), (9, 1000), (50, 20)])
+def test_asof_join_equals_a_search_of_all_pairs(spark, bucket_seconds, task_rows):
     generator = np.random.default_rng(bucket_seconds)
     events = [(key, second) for key in "abc" for second in range(-60, 60)] + [("a", None), ("a", 0)]
     quotes = [(key, int(second)) for key in "ab" for second in generator.choice(range(-60, 60), 12, replace=False)]
+    variants = [(False, False, 0), (False, True, -2), (True, False, 0), (True, True, 3)]
 
-    def nearest(key, at):
-        reachable = range(0 if allow_equal else 1, 10) if at is not None else []
-        candidates = [at + distance if forward else at - distance for distance in reachable]
+    def nearest(key, at, forward, allow_equal, offset):
+        distances = range(0 if allow_equal else 1, 10) if at is not None else []
+        candidates = [at + offset + (distance if forward else -distance) for distance in distances]
         return next((second for second in candidates if (key, second) in quotes), None)
 
-    left, right = (small_table(spark, rows, {"key": "string", "second": "int"}) for rows in (events, quotes))
-    time = F.timestamp_seconds("second")
-    reach, bucket = timedelta(seconds=9), timedelta(seconds=bucket_seconds)
-    found = asof_join(left, right, ["key"], time, time, {"match": "second"}, reach, forward, allow_equal, bucket)
-    assert sorted(map(tuple, found.collect()), key=str) == sorted([(*event, nearest(*event)) for event in events], key=str)
+    left, right = (
+        small_table(spark, rows, {"key": "string", "second": "int"}).withColumn("time", F.timestamp_seconds("second"))
+        for rows in (events, quotes)
+    )
+    searches = [
+        Search({f"match_{number}": "second"}, timedelta(seconds=9), forward, allow_equal, timedelta(seconds=offset))
+        for number, (forward, allow_equal, offset) in enumerate(variants)
+    ]
+    found = asof_join(left, right, ["key"], "time", "time", searches, timedelta(seconds=bucket_seconds), task_rows)
+    expected = [(*event, *(nearest(*event, *variant) for variant in variants)) for event in events]
+    assert Counter(map(tuple, found.drop("time").collect())) == Counter(expected)
+
+
+def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
+    rows = session.range(0, 100_000, numPartitions=16).withColumn("key", F.expr("IF(id % 10 = 0, id % 1000, -1)"))
+    joined = join_per_key(rows, rows.groupBy("key").agg(F.max("id").alias("last")), ["key"])
+    hot = joined.withColumn("task", F.spark_partition_id()).toPandas().query("key == -1")
+    assert set(hot["last"]) == {99_999} and len(hot) == 90_000
+    assert hot.task.value_counts().max() < 30_000
 
 
 @pytest.mark.parametrize("groups", [["group"], []])

@@ -5,7 +5,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tickertone.plans import evaluation, scoring, sentiment, training
-from tickertone.plans.evaluation_sql import JUDGED
+from tickertone.plans.evaluation_sql import LABELLED
 from tickertone.plans.features_sql import FEATURE_TABLE, FINITE_FEATURE_ROWS
 from tickertone.plans.scoring_sql import SCORED_ROWS
 from tickertone.plans.sentiment_sql import OUTSIDE_SCORES
@@ -144,7 +144,7 @@ def test_the_linear_baseline_has_no_gradient_left(spark, data_dir):
 
 def test_calibration_has_no_gradient_left(spark, data_dir):
     found = evaluation.calibrate_probabilities(spark, data_dir).toPandas().set_index("model_name")
-    models = run_sql(JUDGED, data_dir).to_pandas().groupby("model_name")
+    models = run_sql(LABELLED, data_dir).to_pandas().groupby("model_name")
     assert found.row_count.to_dict() == models.size().to_dict()
     for name, rows in models:
         fit, before = found.loc[name], rows.pred_prob.clip(0.001, 0.999)

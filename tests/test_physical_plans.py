@@ -43,7 +43,8 @@ def test_models_run_once_per_row(spark, odd, odd_dir, scorer, plan):
 
 
 def test_all_indicators_share_one_sort_after_deliveries_are_settled(spark, odd_dir, plan):
-    steps = re.findall(r"(Exchange|Sort|HashAggregate|SortAggregate)\b", plan(indicators.technical_indicators(spark, odd_dir)))
+    text = plan(indicators.technical_indicators(spark, odd_dir))
+    steps = re.findall(r"(Exchange|Sort|HashAggregate|SortAggregate)\b", text)
     assert steps == ["Sort", "Exchange", "HashAggregate", "Exchange", "HashAggregate"]
 
 

@@ -29,7 +29,7 @@ CLEANED = {
     " $1 \\2 ": "$1 \\2",
     " NA ": "NA",
     "b'NA'": "NA",
-    "​x﻿": "​x﻿",
+    "\u200bx\ufeff": "\u200bx\ufeff",
     None: "",
     **dict.fromkeys(MISSING_MARKS, ""),
 }
@@ -50,7 +50,10 @@ def test_every_kind_of_outer_white_space_goes(spark):
     assert set(evaluate(spark, texts, clean_headline("text"))) == {"a b"}
 
 
-@given(st.lists(st.tuples(st.text("b'\" \n\xa0xé📈"), st.sampled_from("'\""), st.text(WHITE_SPACE)), min_size=50))
+inner_texts = st.text("b'\" \n\xa0xé\N{CHART WITH UPWARDS TREND}")
+
+
+@given(st.lists(st.tuples(inner_texts, st.sampled_from("'\""), st.text(WHITE_SPACE)), min_size=50))
 def test_cleaning_undoes_wrapping_and_padding(spark, cases):
     texts = [f"{padding}b{quote}{inner}{quote}{padding[1:]}" for inner, quote, padding in cases]
     assert evaluate(spark, texts, clean_headline("text")) == [inner for inner, _, _ in cases]
@@ -66,7 +69,7 @@ def test_very_long_texts_need_no_stack(spark):
 records = st.lists(st.lists(st.text('ab ,"\\\r\né'), min_size=2, max_size=4), min_size=1, max_size=4)
 
 
-@given(st.lists(records, min_size=15, max_size=25), st.sampled_from(["\n", "\r\n"]), st.sampled_from(["", "﻿"]))
+@given(st.lists(records, min_size=15, max_size=25), st.sampled_from(["\n", "\r\n"]), st.sampled_from(["", "\ufeff"]))
 def test_csv_text_gives_back_what_a_csv_writer_wrote(spark, files, line_end, byte_order_mark):
     texts = []
     for rows in files:

@@ -7,16 +7,18 @@ from tickertone.jobs.inputs import read_bars, read_news
 from tickertone.jobs.training import validate_and_train
 from tickertone.operators.features import feature_table
 from tickertone.operators.sentiment import Scorer
+from tickertone.operators.series import DAILY
 from tickertone.sources.csv_files import write_csv
+from tickertone.sources.tables import spread
 from tickertone.sources.workspace import cached
 
 
 def build_features(
     spark: SparkSession, news_path: str, price_path: str, scorer: Scorer, feature_path: str, symbol: str | None = None
 ) -> DataFrame:
-    """Write the feature table as CSV, replacing earlier output, and return it as written."""
-    features = feature_table(read_news(spark, news_path, symbol), read_bars(spark, price_path, symbol), scorer)
-    return write_csv(features, feature_path)
+    """Write the feature table as CSV, each file in date order, replacing earlier output. Returns it as written."""
+    news, bars = spread(read_news(spark, news_path, symbol), "row_id"), read_bars(spark, price_path, symbol)
+    return write_csv(feature_table(news, bars, scorer).sortWithinPartitions(*DAILY.columns), feature_path)
 
 
 def build_and_train(
@@ -33,18 +35,10 @@ def build_and_train(
         feature_count = features.count()
         report = validate_and_train(features, model_path)
 
-    def support_of(class_name: str):
-        return F.max(F.when(F.col("class_name") == class_name, F.col("support")))
-
-    return report.groupBy("fold", "test_start", "test_end", "train_rows", "accuracy").agg(
-        support_of("macro").alias("test_rows"), support_of("up").alias("test_up")
-    ).select(
-        "fold",
-        F.lit(feature_count).cast("bigint").alias("feature_count"),
-        "test_start",
-        "test_end",
-        "train_rows",
-        "test_rows",
-        "test_up",
-        "accuracy",
+    totals = report.where(F.col("class_name") == "macro").select("fold", F.col("support").alias("test_rows"))
+    return (
+        report.where(F.col("class_name") == "up")
+        .join(totals, "fold")
+        .withColumns({"feature_count": F.lit(feature_count).cast("bigint"), "test_up": F.col("support")})
+        .select("fold", "feature_count", "test_start", "test_end", "train_rows", "test_rows", "test_up", "accuracy")
     )

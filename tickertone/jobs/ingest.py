@@ -10,9 +10,16 @@ from tickertone.sources.stored_tables import AppendTable
 from tickertone.sources.tables import write_table
 from tickertone.sources.workspace import cached
 
-_RECORD = {"file_id": "bigint", "record_no": "int"}
-FILE_HEADLINES = {**_RECORD, "slot": "int", "symbol": "string", "news_date": "date", "label": "int", "headline": "string"}
-FILE_REJECTS = {**_RECORD, "symbol": "string", "reason": "string", "detail": "string"}
+FILE_HEADLINES = {
+    "file_id": "bigint",
+    "record_no": "int",
+    "slot": "int",
+    "symbol": "string",
+    "news_date": "date",
+    "label": "int",
+    "headline": "string",
+}
+FILE_REJECTS = {"file_id": "bigint", "record_no": "int", "symbol": "string", "reason": "string", "detail": "string"}
 
 
 class NewsFileIngest:

@@ -27,18 +27,23 @@ def read_features(spark: SparkSession, path: str, required: Sequence[str]) -> Da
 
 
 def read_predictions(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    return _numbered(read_files(spark, path, PREDICTION_ROWS, [*keys, "trade_date", "day_return", "pred_label"]), "row_id")
+    rows = read_files(spark, path, PREDICTION_ROWS, [*keys, "trade_date", "day_return", "pred_label"])
+    return _numbered(rows, "row_id")
 
 
 def read_lexicon(spark: SparkSession, path: str) -> LexiconScorer:
     return LexiconScorer(read_files(spark, path, TOKEN_WEIGHTS, list(TOKEN_WEIGHTS)))
 
 
-def _of_instruments(spark: SparkSession, path: str, schema: Schema, required: Sequence[str], symbol: str | None) -> DataFrame:
+def _of_instruments(
+    spark: SparkSession, path: str, schema: Schema, required: Sequence[str], symbol: str | None
+) -> DataFrame:
     if symbol is None:
         return read_files(spark, path, schema, ["symbol", *required])
     rows = read_files(spark, path, schema, required)
-    return rows.where(F.col("symbol") == symbol) if "symbol" in rows.columns else rows.withColumn("symbol", F.lit(symbol))
+    if "symbol" in rows.columns:
+        return rows.where(F.col("symbol") == symbol)
+    return rows.withColumn("symbol", F.lit(symbol))
 
 
 def _numbered(rows: DataFrame, load_number: str) -> DataFrame:

@@ -40,16 +40,18 @@ def distill(feed: DataFrame, outputs: DataFrame, teacher: str, test_from: date,
 
     Headlines received from ``test_from`` on are held out, so that the result shows how well it imitates.
     """
-    tones = current_scores(outputs.where(F.col("scorer") == teacher)).select("headline_id", F.col("tone").alias("teacher_tone"))
+    scores = current_scores(outputs.where(F.col("scorer") == teacher))
+    tones = scores.select("headline_id", F.col("tone").alias("teacher_tone"))
     role = (
         F.when(F.isnull("teacher_tone"), "unlabelled")
         .when(F.col("received_at") < utc_midnight(test_from), "train")
         .otherwise("test")
     )
-    headlines = once_each(feed, "headline", "received_at").join(tones, "headline_id", "left").withColumn("data_role", role)
-    examples = cleaned(headlines.where(F.col("data_role") == "train"))
+    headlines = once_each(feed, "headline", "received_at").join(tones, "headline_id", "left")
+    headlines = cleaned(headlines).withColumn("data_role", role)
+    examples = headlines.where(F.col("data_role") == "train")
     student = LexiconScorer(learn_token_weights(examples, "headline", "teacher_tone", weights_path), WHOLE_TEXT)
-    return with_sentiment(cleaned(headlines), student).select(
+    return with_sentiment(headlines, student).select(
         "headline_id",
         "teacher_tone",
         "data_role",

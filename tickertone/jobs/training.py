@@ -58,7 +58,9 @@ def refit(features: DataFrame, model_path: str, settings: BoostingSettings = FIN
     save_model(features.sparkSession, model, model_path)
 
 
-def write_out_of_fold(features: DataFrame, output_path: str, settings: BoostingSettings = VALIDATION_SETTINGS) -> DataFrame:
+def write_out_of_fold(
+    features: DataFrame, output_path: str, settings: BoostingSettings = VALIDATION_SETTINGS
+) -> DataFrame:
     """Write every tested row with the prediction of a model that learned from earlier dates only."""
     rows = labelled(features)
     folds = plan_folds(rows)
@@ -89,15 +91,17 @@ def promote_if_better(features: DataFrame, model_path: str, settings: BoostingSe
     return small_table(spark, [(fold.train_rows, fold.test_rows, *scores, promoted)], schema)
 
 
-def compare_with_mllib(features: DataFrame, pipeline_path: str, settings: BoostingSettings = VALIDATION_SETTINGS) -> DataFrame:
-    """Fit our learner and Spark ML's on the last fold, save the latter, and report both on its test dates."""
+def compare_with_mllib(
+    features: DataFrame, pipeline_path: str, settings: BoostingSettings = VALIDATION_SETTINGS
+) -> DataFrame:
+    """Fit our learner and Spark ML's on the last fold, save the latter to a new path, and test both."""
     rows = labelled(features)
     fold = plan_folds(rows)[-1]
     past, latest = rows.where(fold.trains), rows.where(fold.tests)
     (model,), _ = concurrently(
         features.sparkSession,
         lambda: fit_models(past, [Fit(settings)]),
-        lambda: fit_pipeline(past, settings).write().overwrite().save(pipeline_path),
+        lambda: fit_pipeline(past, settings).save(pipeline_path),
     )
     ours = with_predictions(latest, model).withColumn("learner", F.lit("histogram"))
     theirs = with_pipeline_predictions(latest, PipelineModel.load(pipeline_path)).withColumn("learner", F.lit("mllib"))
@@ -105,7 +109,9 @@ def compare_with_mllib(features: DataFrame, pipeline_path: str, settings: Boosti
     return ours.unionByName(theirs).groupBy("learner").agg(*scores)
 
 
-def train_per_symbol(features: DataFrame, model_path: str, settings: BoostingSettings = VALIDATION_SETTINGS) -> DataFrame:
+def train_per_symbol(
+    features: DataFrame, model_path: str, settings: BoostingSettings = VALIDATION_SETTINGS
+) -> DataFrame:
     """Save a model per instrument and return its predictions for the last sixth of that instrument's dates."""
     rows = with_holdout(labelled(features))
     fit_per_symbol(rows.where(~F.col("is_test")), model_path, settings)

@@ -1,0 +1,115 @@
+"""Training rows as a DataFrame of blocks: tens of thousands of rows each, at one byte per value.
+
+Boosting reads its rows a hundred times. Packed like this they are an eighth of their size and reach NumPy
+without being converted row by row. Every block belongs to one fit, named by its number.
+"""
+
+import math
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tickertone.models.boosting import Block, Edges, to_bins
+from tickertone.models.trees import Tree, feature_arrays
+
+_BLOCK_SCHEMA = "fit bigint, bins binary, labels binary"
+_SUM_SCHEMA = "fit bigint, total binary"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def membership_column(fit: int) -> str:
+    return f"in_fit_{fit}"
+
+
+def pack(rows: DataFrame, edges: Sequence[Edges], block_rows: int) -> DataFrame:
+    """Bin each row into a block of every fit whose membership column holds for it, by that fit's edges."""
+
+    def to_block(fit: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table, features = pa.Table.from_batches(parts), list(edges[fit])
+        bins = to_bins(feature_arrays(features, table.select(features).columns), edges[fit])
+        return _record(fit, bins=bins, labels=table["label"].to_numpy().astype(np.uint8))
+
+    def pack_partition(batches: Batches) -> Batches:
+        waiting: dict[int, list[pa.RecordBatch]] = {}
+        for batch in batches:
+            for fit in range(len(edges)):
+                members = batch.filter(batch[membership_column(fit)])
+                if members.num_rows:
+                    waiting.setdefault(fit, []).append(members)
+                    if sum(map(len, waiting[fit])) >= block_rows:
+                        yield to_block(fit, waiting.pop(fit))
+        for fit, parts in waiting.items():
+            yield to_block(fit, parts)
+
+    return rows.mapInArrow(pack_partition, _BLOCK_SCHEMA)
+
+
+@dataclass(frozen=True)
+class BlockTable:
+    """Packed blocks in about ``tasks`` partitions, with the feature names of each fit."""
+
+    blocks: DataFrame
+    features: Sequence[Sequence[str]]
+    tasks: int
+    fan_in: int
+
+    def with_margins(self, trees: Mapping[int, Sequence[Tree]]) -> "BlockTable":
+        """The blocks of the listed fits, each with the log odds that its fit's trees give."""
+        features = self.features
+
+        def apply_trees(batches: Batches) -> Batches:
+            for fit, block in _unpack(batches, features, trees):
+                yield _record(fit, bins=block.bins, labels=block.labels, margins=block.add(trees[fit]).margins)
+
+        return replace(self, blocks=self.blocks.mapInArrow(apply_trees, f"{_BLOCK_SCHEMA}, margins binary"))
+
+    def add_up(self, measures: Mapping[int, Callable[[Block], np.ndarray]]) -> dict[int, np.ndarray]:
+        """For each listed fit, the sum of its measure over its blocks, as a flat complex array.
+
+        Partial sums are merged in a tree of shuffles until no more than about ``fan_in`` per fit are left.
+        """
+        features = self.features
+
+        def measure(batches: Batches) -> Batches:
+            totals = _sum_by_fit((fit, measures[fit](block)) for fit, block in _unpack(batches, features, measures))
+            return (_record(fit, total=total) for fit, total in totals.items())
+
+        def merge(batches: Batches) -> Batches:
+            return (_record(fit, total=total) for fit, total in _merged(batches).items())
+
+        sums, tasks = self.blocks.mapInArrow(measure, _SUM_SCHEMA), self.tasks
+        while tasks > self.fan_in:
+            tasks = math.ceil(tasks / self.fan_in)
+            sums = sums.repartition(tasks).mapInArrow(merge, _SUM_SCHEMA)
+        return _merged(sums.toArrow().to_batches())
+
+
+def _record(fit: int, **arrays: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"fit": [fit], **{name: [array.tobytes()] for name, array in arrays.items()}})
+
+
+def _unpack(batches: Batches, features: Sequence[Sequence[str]], wanted: Container[int]) -> Iterator[tuple[int, Block]]:
+    for batch in batches:
+        for index, fit in enumerate(batch["fit"].to_pylist()):
+            if fit in wanted:
+                stored = {name: batch[name][index].as_buffer() for name in batch.column_names[1:]}
+                labels = np.frombuffer(stored["labels"], np.uint8)
+                bins = np.frombuffer(stored["bins"], np.uint8).reshape(-1, len(labels))
+                margins = np.frombuffer(stored["margins"]) if "margins" in stored else None
+                yield fit, Block(features[fit], bins, labels, margins)
+
+
+def _sum_by_fit(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    totals: dict[int, np.ndarray] = {}
+    for fit, part in parts:
+        totals[fit] = totals.get(fit, 0j) + part
+    return totals
+
+
+def _merged(sums: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    rows = (row for batch in sums for row in batch.to_pylist())
+    return _sum_by_fit((row["fit"], np.frombuffer(row["total"], complex)) for row in rows)

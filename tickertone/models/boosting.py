@@ -9,7 +9,7 @@ few trees are unfinished, but a tree's lowest splits and its leaf values always
 """
 
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -62,14 +62,19 @@ VALIDATION_SETTINGS = BoostingSettings(trees=50)
 
 def to_bins(values: FeatureValues, edges: Edges) -> np.ndarray:
     """Bin numbers with one row per feature of ``edges``."""
-    bins = [np.where(np.isnan(values[name]), MISSING_BIN, cuts.searchsorted(values[name], "right")) for name, cuts in edges.items()]
+    bins = [
+        np.where(np.isnan(values[name]), MISSING_BIN, starts.searchsorted(values[name], "right"))
+        for name, starts in edges.items()
+    ]
     return np.array(bins, np.uint8)
 
 
 class Block:
     """Binned training rows with the log odds that the trees added so far give them."""
 
-    def __init__(self, features: Sequence[str], bins: np.ndarray, labels: np.ndarray, margins: np.ndarray | None = None):
+    def __init__(
+        self, features: Sequence[str], bins: np.ndarray, labels: np.ndarray, margins: np.ndarray | None = None
+    ):
         self.bins, self.labels = bins, labels
         self.margins = np.zeros(len(labels)) if margins is None else margins
         self._values = dict(zip(features, _BIN_AS_VALUE.take(bins)))
@@ -122,39 +127,44 @@ class Booster:
 
     def model(self, leaf_counts: np.ndarray) -> TreeModel:
         """The finished trees with values in place of bin numbers, given the training rows in their leaves."""
-        counts, trees = iter(leaf_counts), {}
-        starts = {name: [*cuts.tolist(), sys.float_info.max] for name, cuts in self._edges.items()}
-        for tree_no, grown in enumerate(self.finished, 1):
-            tree = {number: grown[number]._replace(cover=int(next(counts))) for number in leaves(grown)}
-            for number, node in sorted(grown.items(), reverse=True):
-                if node.feature != LEAF:
-                    cover = tree[2 * number].cover + tree[2 * number + 1].cover
-                    tree[number] = node._replace(split_value=starts[node.feature][int(node.split_value) - 1], cover=cover)
-            trees[tree_no] = dict(sorted(tree.items()))
+        counts = map(int, leaf_counts)
+        trees = {tree_no: self._on_values(tree, counts) for tree_no, tree in enumerate(self.finished, 1)}
         return TreeModel(self.features, trees, asdict(self._settings))
 
-    def _best_splits(self, histograms: np.ndarray) -> list[tuple[Node, ...]]:
+    def _on_values(self, binned: Tree, leaf_counts: Iterator[int]) -> Tree:
+        tree = {number: binned[number]._replace(cover=next(leaf_counts)) for number in leaves(binned)}
+        for number, node in sorted(binned.items(), reverse=True):
+            if node.feature != LEAF:
+                # A split after the last bin parts the missing values from all others.
+                starts = [*self._edges[node.feature].tolist(), sys.float_info.max]
+                cover = tree[2 * number].cover + tree[2 * number + 1].cover
+                tree[number] = node._replace(split_value=starts[int(node.split_value) - 1], cover=cover)
+        return dict(sorted(tree.items()))
+
+    def _best_splits(self, histograms: np.ndarray) -> Iterator[tuple[Node, ...]]:
         """For each leaf, its best split with two new leaves, or just the leaf if no split gains anything."""
-        settings = self._settings
         order = self._random.permutation(len(self.features))
         below = histograms[:, order, :VALUE_BINS].cumsum(axis=2)
-        left = np.stack([below + histograms[:, order, MISSING_BIN:], below], axis=2)
+        missing = histograms[:, order, MISSING_BIN:]
+        # Every candidate split at once, by leaf, feature, side of the missing values and last bin on the left.
+        left = np.stack([below + missing, below], axis=2)
         whole = histograms[:, 0].sum(axis=1)
         right = whole[:, None, None, None] - left
-
-        def score(sums: np.ndarray) -> np.ndarray:
-            return sums.real**2 / (sums.imag + settings.l2)
-
-        def leaf(sums: complex) -> Node:
-            return Node(leaf_value=float(-settings.learning_rate * sums.real / (sums.imag + settings.l2)))
-
-        allowed = np.minimum(left.imag, right.imag) >= settings.min_child_weight
-        scores = ((score(left) + score(right)) * allowed).reshape(len(whole), -1)
-        gains = scores.max(axis=1) - score(whole)
-        splits = []
-        for index, best in enumerate(zip(*np.unravel_index(scores.argmax(axis=1), left.shape[1:]))):
-            feature, missing_right, last_left_bin = map(int, best)
-            split = Node(self.features[order[feature]], last_left_bin + 1.0, not missing_right)
-            worthwhile = gains[index] > _SMALLEST_GAIN
-            splits.append((split, leaf(left[index][best]), leaf(right[index][best])) if worthwhile else (leaf(whole[index]),))
-        return splits
+        allowed = np.minimum(left.imag, right.imag) >= self._settings.min_child_weight
+        scores = (self._score(left) + self._score(right)) * allowed
+
+        for leaf, candidates in enumerate(scores):
+            best = np.unravel_index(candidates.argmax(), candidates.shape)
+            if candidates[best] - self._score(whole[leaf]) > _SMALLEST_GAIN:
+                feature, missing_right, last_left_bin = map(int, best)
+                split = Node(self.features[order[feature]], last_left_bin + 1.0, not missing_right)
+                yield split, self._leaf(left[leaf][best]), self._leaf(right[leaf][best])
+            else:
+                yield (self._leaf(whole[leaf]),)
+
+    def _score(self, sums: np.ndarray) -> np.ndarray:
+        """Twice the loss that a full Newton step would save on rows with these sums."""
+        return sums.real**2 / (sums.imag + self._settings.l2)
+
+    def _leaf(self, sums: complex) -> Node:
+        return Node(leaf_value=float(-self._settings.learning_rate * sums.real / (sums.imag + self._settings.l2)))

@@ -8,7 +8,7 @@ from tickertone.functions.text import ascii_words
 from tickertone.models.lexicon import WEIGHTS
 from tickertone.schemas import TONES
 from tickertone.sources.tables import write_table
-from tickertone.sources.workspace import cached
+from tickertone.sources.workspace import staged
 
 
 def learn_token_weights(examples: DataFrame, text: str, tone: str, path: str, min_texts: int = 3) -> DataFrame:
@@ -24,7 +24,7 @@ def learn_token_weights(examples: DataFrame, text: str, tone: str, path: str, mi
         .agg(*[F.count_if(F.col(tone) == name).alias(name) for name in TONES])
         .where(total([F.col(name) for name in TONES]) >= min_texts)
     )
-    with cached(per_token) as counts:
+    with staged(per_token) as counts:
         # One extra text of each tone per token keeps the logarithms finite.
         smoothed = [F.col(name) + 1 for name in TONES]
         sums = counts.agg(*map(F.sum, smoothed)).first()

@@ -1,30 +1,31 @@
 """Fit boosted trees on a DataFrame of any size.
 
-Rows are binned once and packed into blocks that stay spread over the executors. In each pass every task sums
-histograms over its blocks, Spark adds them up, and the totals, whose size does not depend on the number of
-rows, decide the next splits. Several fits, such as the folds of a validation, share the same passes.
+Rows are binned once and stay spread over the executors. In each pass every task sums histograms over its rows,
+Spark adds them up, and the totals, whose size does not depend on the number of rows, decide the next splits.
+Several fits, such as the folds of a validation, share the same passes.
+
+Spark ML's own boosted trees reject missing values, take four jobs per tree and cannot share them between
+fits; ``models.mllib_baseline`` keeps them at hand for comparison.
 """
 
 import math
-from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.numeric import finite
-from tickertone.models.boosting import VALUE_BINS, Block, Booster, BoostingSettings, Edges, to_bins
-from tickertone.models.trees import Tree, TreeModel, feature_arrays, feature_columns
+from tickertone.limits import collect_bounded
+from tickertone.models.blocks import BlockTable, membership_column, pack
+from tickertone.models.boosting import VALUE_BINS, Block, Booster, BoostingSettings, Edges
+from tickertone.models.trees import Tree, TreeModel, feature_columns
 from tickertone.operators.profiling import equal_shares
 from tickertone.schemas import FEATURES, require_columns
-from tickertone.sources.tables import write_table
-from tickertone.sources.workspace import cached, scratch_folder
+from tickertone.sources.workspace import cached, staged
 
-_BLOCK_SCHEMA = "fit bigint, bins binary, labels binary"
-_SUM_SCHEMA = "fit bigint, total binary"
 _EDGE_ACCURACY = 1000
 
 
@@ -36,6 +37,10 @@ class Fit:
     features: Sequence[str] = FEATURES
     where: Column | None = None
 
+    @property
+    def membership(self) -> Column:
+        return F.lit(True) if self.where is None else self.where
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -46,7 +51,7 @@ class Layout:
     most_task_rows: int = 1 << 23
     # No task, and not the application either, adds up many more partial sums than this.
     fan_in: int = 32
-    # Cached margins are rebuilt this often; in between, tasks apply the newer trees on the fly.
+    # Cached log odds are rebuilt this often; in between, tasks apply the newer trees on the fly.
     passes_per_cache: int = 18
 
 
@@ -54,131 +59,58 @@ def fit_models(labelled: DataFrame, fits: Sequence[Fit], layout: Layout = Layout
     """Fit one model per entry of ``fits`` on rows labelled 0 or 1. Each sees its own rows alone, also for its bins."""
     features = sorted({name for fit in fits for name in fit.features})
     require_columns(labelled, ["label", *features], "training rows")
-    members = [(F.lit(True) if fit.where is None else fit.where).alias(f"in_{no}") for no, fit in enumerate(fits)]
-    rows = labelled.select(*feature_columns(features), "label", *members)
+    memberships = [fit.membership.alias(membership_column(number)) for number, fit in enumerate(fits)]
+    rows = labelled.select(*feature_columns(features), "label", *memberships)
     edges, row_count = _bin_edges(rows, fits, features)
+    boosters = [Booster(own_edges, fit.settings) for own_edges, fit in zip(edges, fits)]
 
-    spark = labelled.sparkSession
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / layout.fewest_task_rows))
+    cores = labelled.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, math.ceil(row_count / layout.fewest_task_rows))
     tasks = max(2, busy_cores, math.ceil(row_count / layout.most_task_rows))
-    pack = partial(_pack, features=features, edges=edges, block_rows=layout.block_rows)
-    with scratch_folder(spark) as folder:
-        # Written blocks cut the lineage: after losing an executor only its share is read again.
-        blocks = write_table(rows.repartition(tasks).mapInArrow(pack, _BLOCK_SCHEMA), f"{folder}/blocks")
-        return _boost(blocks, tasks, [Booster(each, fit.settings) for each, fit in zip(edges, fits)], layout)
+    # Written blocks cut the lineage: after losing an executor only its share is read again.
+    with staged(pack(rows.repartition(tasks), edges, layout.block_rows)) as blocks:
+        table = BlockTable(blocks, [booster.features for booster in boosters], tasks, layout.fan_in)
+        while any(booster.growing for booster in boosters):
+            _run_passes(table, boosters, layout.passes_per_cache)
+        counters = [partial(Block.leaf_counts, trees=booster.finished) for booster in boosters]
+        leaf_counts = table.add_up(dict(enumerate(counters)))
+    return [booster.model(leaf_counts[number].real) for number, booster in enumerate(boosters)]
 
 
 def _bin_edges(rows: DataFrame, fits: Sequence[Fit], features: Sequence[str]) -> tuple[list[Edges], int]:
     """Each fit's bin edges from quantile sketches, and the number of training rows of all fits together."""
-    sketches = [F.percentile_approx(finite(name), equal_shares(VALUE_BINS), _EDGE_ACCURACY).alias(name) for name in features]
-    memberships = F.posexplode(F.array(*[f"in_{no}" for no in range(len(fits))])).alias("fit", "member")
-    per_fit = rows.select(*features, memberships).where("member").groupBy("fit").agg(F.count("*").alias("rows"), *sketches)
-    summaries = {summary["fit"]: summary for summary in per_fit.collect()}
+    shares = equal_shares(VALUE_BINS)
+    sketches = [F.percentile_approx(finite(name), shares, _EDGE_ACCURACY).alias(name) for name in features]
+    memberships = F.array(*map(membership_column, range(len(fits))))
+    per_fit = (
+        rows.select(*features, F.posexplode(memberships).alias("_fit", "_is_member"))
+        .where("_is_member")
+        .groupBy("_fit")
+        .agg(F.count("*").alias("_rows"), *sketches)
+    )
+    summaries = sorted(collect_bounded(per_fit, len(fits), "fits"))
     if len(summaries) < len(fits):
         raise ValueError("there are no labelled rows to learn from")
-    edges = [{name: np.unique(summaries[no][name] or []) for name in fit.features} for no, fit in enumerate(fits)]
-    return edges, sum(summary["rows"] for summary in summaries.values())
-
-
-def _pack(
-    batches: Iterator[pa.RecordBatch], features: Sequence[str], edges: Sequence[Edges], block_rows: int
-) -> Iterator[pa.RecordBatch]:
-    """Turn rows into blocks of one byte per value, a row going into a block of every fit that uses it."""
-    waiting: dict[int, list[pa.RecordBatch]] = {}
-
-    def block_of(no: int) -> pa.RecordBatch:
-        table = pa.Table.from_batches(waiting.pop(no))
-        bins = to_bins(feature_arrays(features, table.columns), edges[no])
-        labels = table["label"].to_numpy().astype(np.uint8)
-        return pa.record_batch({"fit": [no], "bins": [bins.tobytes()], "labels": [labels.tobytes()]})
-
-    for batch in batches:
-        for no in range(len(edges)):
-            chosen = batch.filter(batch[f"in_{no}"])
-            if chosen.num_rows:
-                waiting.setdefault(no, []).append(chosen)
-                if sum(map(len, waiting[no])) >= block_rows:
-                    yield block_of(no)
-    yield from map(block_of, list(waiting))
-
-
-def _boost(stored: DataFrame, tasks: int, boosters: Sequence[Booster], layout: Layout) -> list[TreeModel]:
-    features = [booster.features for booster in boosters]
-    add_up = partial(_add_up, features=features, tasks=tasks, fan_in=layout.fan_in)
-
-    def unfinished() -> dict[int, Booster]:
-        return {no: booster for no, booster in enumerate(boosters) if booster.growing}
-
-    while applied := {no: list(booster.finished) for no, booster in unfinished().items()}:
-        with_margins = partial(_with_margins, features=features, trees=applied)
-        with cached(stored.mapInArrow(with_margins, f"{_BLOCK_SCHEMA}, margins binary")) as blocks:
-            for _ in range(layout.passes_per_cache):
-                measures = {
-                    no: partial(_histograms, newer=booster.finished[len(applied[no]) :], growing=booster.growing)
-                    for no, booster in unfinished().items()
-                }
-                if not measures:
-                    break
-                for no, histograms in add_up(blocks, measures).items():
-                    boosters[no].advance(histograms)
-
-    counts = add_up(stored, {no: partial(Block.leaf_counts, trees=each.finished) for no, each in enumerate(boosters)})
-    return [booster.model(counts[no].real) for no, booster in enumerate(boosters)]
+    edges = [{name: np.unique(summary[name] or []) for name in fit.features} for fit, summary in zip(fits, summaries)]
+    return edges, sum(summary["_rows"] for summary in summaries)
+
+
+def _run_passes(stored: BlockTable, boosters: Sequence[Booster], passes: int) -> None:
+    """Cache the log odds of the trees so far, and advance the unfinished fits up to ``passes`` times on them."""
+    applied = {number: list(booster.finished) for number, booster in enumerate(boosters) if booster.growing}
+    table = stored.with_margins(applied)
+    with cached(table.blocks):
+        for _ in range(passes):
+            measures = {
+                number: partial(_histograms, newer=booster.finished[len(applied[number]) :], growing=booster.growing)
+                for number, booster in enumerate(boosters)
+                if booster.growing
+            }
+            if not measures:
+                return
+            for number, histograms in table.add_up(measures).items():
+                boosters[number].advance(histograms)
 
 
 def _histograms(block: Block, newer: Sequence[Tree], growing: Sequence[Tree]) -> np.ndarray:
     return block.add(newer).histograms(growing)
-
-
-def _unpack(batches: Iterator[pa.RecordBatch], features: Sequence[Sequence[str]], wanted: Container[int]) -> Iterator[tuple[int, Block]]:
-    for batch in batches:
-        for index, no in enumerate(batch["fit"].to_pylist()):
-            if no in wanted:
-                bins, labels, *margins = (column[index].as_buffer() for column in batch.columns[1:])
-                bins = np.frombuffer(bins, np.uint8).reshape(len(features[no]), -1)
-                yield no, Block(features[no], bins, np.frombuffer(labels, np.uint8), *map(np.frombuffer, margins))
-
-
-def _with_margins(
-    batches: Iterator[pa.RecordBatch], features: Sequence[Sequence[str]], trees: Mapping[int, Sequence[Tree]]
-) -> Iterator[pa.RecordBatch]:
-    for no, block in _unpack(batches, features, trees):
-        parts = {"bins": block.bins, "labels": block.labels, "margins": block.add(trees[no]).margins}
-        yield pa.record_batch({"fit": [no], **{name: [part.tobytes()] for name, part in parts.items()}})
-
-
-def _add_up(
-    blocks: DataFrame,
-    measures: Mapping[int, Callable[[Block], np.ndarray]],
-    features: Sequence[Sequence[str]],
-    tasks: int,
-    fan_in: int,
-) -> dict[int, np.ndarray]:
-    """Per fit, the sum of its measure over its blocks. Many tasks' partial sums are merged in a tree of shuffles."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _as_batches(_sum_by_fit((no, measures[no](block)) for no, block in _unpack(batches, features, measures)))
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _as_batches(_sum_by_fit(_as_arrays(batches)))
-
-    sums = blocks.mapInArrow(measure, _SUM_SCHEMA)
-    while tasks > fan_in:
-        tasks = math.ceil(tasks / fan_in)
-        sums = sums.repartition(tasks).mapInArrow(merge, _SUM_SCHEMA)
-    return _sum_by_fit(_as_arrays(sums.toArrow().to_batches()))
-
-
-def _sum_by_fit(parts: Iterator[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
-    totals: dict[int, np.ndarray] = {}
-    for no, part in parts:
-        totals[no] = totals.get(no, 0j) + part
-    return totals
-
-
-def _as_batches(totals: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    return (pa.record_batch({"fit": [no], "total": [total.tobytes()]}) for no, total in totals.items())
-
-
-def _as_arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    return ((row["fit"], np.frombuffer(row["total"], complex)) for batch in batches for row in batch.to_pylist())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.text import ascii_words
 from tickertone.limits import TooManyRowsError
 from tickertone.models.inference import model_udf
+from tickertone.operators.skew import join_per_key
 from tickertone.schemas import LOGITS, TOKEN_WEIGHTS, TONES, ddl, doubles, require_columns
 
 MAX_TOKENS = 512
@@ -97,7 +98,7 @@ class LexiconScorer:
             .groupBy("_text_key")
             .agg(F.struct(*logits, F.count("word").cast("int").alias("tokens_seen")).alias("_scores"))
         )
-        return keyed.join(scores, "_text_key").select(*rows.columns, "_scores")
+        return join_per_key(keyed, scores, ["_text_key"]).select(*rows.columns, "_scores")
 
 
 def _score_batch(texts: pa.Array, vocabulary: pa.Table, max_tokens: int) -> tuple[np.ndarray, np.ndarray]:

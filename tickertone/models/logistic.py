@@ -18,7 +18,7 @@ from tickertone.functions.numeric import finite
 from tickertone.limits import collect_bounded
 from tickertone.schemas import FEATURES, require_columns
 from tickertone.sources.tables import small_table
-from tickertone.sources.workspace import cached
+from tickertone.sources.workspace import staged
 
 MOST_GROUPS = 100_000
 """Each group's coefficients are broadcast in every pass."""
@@ -53,7 +53,7 @@ def fit_logistic(
     solutions: dict[str, Solution] = {}
     trials: dict[str, np.ndarray] = {}
 
-    with cached(rows.select(group, "label", *terms)) as data:
+    with staged(rows.select(group, "label", *terms)) as data:
         weighted = data.withColumn("coefficients", F.lit([float(value) for value in start]))
         for _ in range(_MOST_PASSES):
             totals = collect_bounded(_with_fit(weighted, terms).groupBy(group).agg(*sums), MOST_GROUPS, "groups")
@@ -126,4 +126,5 @@ def _newton_sums(terms: Sequence[str]) -> list[Column]:
     pairs = itertools.combinations_with_replacement(inputs, 2)
     curvature = ", ".join(f"sum(fitted * (1 - fitted) * {a} * {b})" for a, b in pairs)
     loss = "sum(greatest(margin, 0) - label * margin + log1p(exp(-abs(margin))))"
-    return [F.count("*"), F.expr(loss), F.expr(f"array({gradient}) AS gradient"), F.expr(f"array({curvature}) AS curvature")]
+    sums = ("count(*)", loss, f"array({gradient}) AS gradient", f"array({curvature}) AS curvature")
+    return [F.expr(each) for each in sums]

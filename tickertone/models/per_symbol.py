@@ -17,6 +17,7 @@ from tickertone.models.fitting import Fit, fit_models
 from tickertone.models.store import description, read_nodes, save_nodes
 from tickertone.models.trees import FeatureValues, TreeModel, feature_arrays, feature_columns, with_calls
 from tickertone.operators.series import DAILY
+from tickertone.operators.skew import SALT, Salting, join_per_key
 from tickertone.schemas import FEATURES, TREE_NODES, ddl, require_columns
 from tickertone.sources.tables import small_table
 from tickertone.sources.workspace import materialize
@@ -45,7 +46,8 @@ def with_holdout(rows: DataFrame, parts: int = 6) -> DataFrame:
         )
         .where(F.isnotnull("test_start"))
     )
-    return rows.join(splits, "symbol").withColumn("is_test", F.col("trade_date") >= F.col("test_start")).drop("test_start")
+    marked = join_per_key(rows, splits, ["symbol"]).withColumn("is_test", F.col("trade_date") >= F.col("test_start"))
+    return marked.drop("test_start")
 
 
 def fit_per_symbol(
@@ -63,7 +65,7 @@ def fit_per_symbol(
     require_columns(labelled, ["symbol", "label", *features], "training rows")
     spark = labelled.sparkSession
     rows = labelled.select(*feature_columns(features), "symbol", "label")
-    large = _large_symbols(rows, task_rows)
+    large = sorted(symbol for (symbol,) in Salting(rows, ["symbol"], task_rows).hot_keys)
     node_schema = to_arrow_schema(StructType.fromDDL(ddl(_SYMBOL_NODES)))
 
     def fit_one(group: pa.Table) -> pa.Table:
@@ -71,12 +73,12 @@ def fit_per_symbol(
         nodes = model.node_rows()
         return pa.table([pa.repeat(group["symbol"][0], len(nodes)), *zip(*nodes)], schema=node_schema)
 
-    small = rows.where(~F.col("symbol").isin(list(large))) if large else rows
+    small = rows.where(~F.col("symbol").isin(large)) if large else rows
     # Fitting costs far more than its bytes suggest, so keep adaptive execution from merging the partitions.
     tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     tables = [small.repartition(tasks, "symbol").groupBy("symbol").applyInArrow(fit_one, ddl(_SYMBOL_NODES))]
     for start in range(0, len(large), _FITS_AT_ONCE):
-        symbols = list(large)[start : start + _FITS_AT_ONCE]
+        symbols = large[start : start + _FITS_AT_ONCE]
         fits = [Fit(settings, features, F.col("symbol") == symbol) for symbol in symbols]
         models = fit_models(rows.where(F.col("symbol").isin(symbols)), fits)
         nodes = [(symbol, *node) for symbol, model in zip(symbols, models) for node in model.node_rows()]
@@ -92,30 +94,21 @@ def with_own_predictions(rows: DataFrame, path: str, task_rows: int = TASK_ROWS)
     """
     nodes = read_nodes(rows.sparkSession, path)
     features, _ = description(nodes)
-    require_columns(rows, ["row_id", "symbol", *features], "feature table")
-    large = _large_symbols(rows, task_rows)
-    salts = F.lit(1)
-    if large:
-        salts_by_symbol = F.map_from_arrays(F.lit(list(large)), F.lit([size // task_rows + 1 for size in large.values()]))
-        salts = F.coalesce(F.try_element_at(salts_by_symbol, "symbol"), salts)
+    require_columns(rows, ["symbol", *features], "feature table")
 
     def score(group: pa.Table, own_nodes: pa.Table) -> pa.Table:
         margins = pa.nulls(group.num_rows, pa.float64())
         if group.num_rows and own_nodes.num_rows:
-            model = TreeModel.from_node_rows(features, zip(*(own_nodes[name].to_numpy().tolist() for name in TREE_NODES)))
-            margins = pa.array(model.margins(feature_arrays(features, group.select(features).columns)))
+            node_rows = zip(*(own_nodes[name].to_numpy().tolist() for name in TREE_NODES))
+            values = feature_arrays(features, group.select(features).columns)
+            margins = pa.array(TreeModel.from_node_rows(features, node_rows).margins(values))
         return group.append_column("_margin", margins)
 
-    salted = rows.withColumn("_salt", F.pmod(F.hash("row_id"), salts))
-    copies = nodes.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    schema = StructType(list(salted.schema)).add("_margin", "double")
-    scored = salted.groupBy("symbol", "_salt").cogroup(copies.groupBy("symbol", "_salt")).applyInArrow(score, schema)
-    return with_calls(scored, sigmoid(F.col("_margin"))).drop("_salt", "_margin")
-
-
-def _large_symbols(rows: DataFrame, task_rows: int) -> dict[str, int]:
-    """The sizes of the instruments that exceed a task, of which there is at most one per ``task_rows`` rows."""
-    return dict(sorted(rows.groupBy("symbol").count().where(F.col("count") > task_rows).collect()))
+    salting = Salting(rows, ["symbol"], task_rows)
+    dealt, copies = salting.deal(rows), salting.copy(nodes)
+    schema = StructType(list(dealt.schema)).add("_margin", "double")
+    scored = dealt.groupBy("symbol", SALT).cogroup(copies.groupBy("symbol", SALT)).applyInArrow(score, schema)
+    return with_calls(scored, sigmoid(F.col("_margin"))).drop(SALT, "_margin")
 
 
 def _fit_in_task(values: FeatureValues, labels: np.ndarray, settings: BoostingSettings) -> TreeModel:

@@ -5,7 +5,6 @@ weight is then a product with one factor per feature on its path, so its Shapley
 of those features agree with the row. They are tabulated once per leaf, and rows just look them up.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +26,7 @@ class _Path(NamedTuple):
 
 
 def with_contributions(rows: DataFrame, model: TreeModel) -> DataFrame:
-    """One row per input row and ``feature``. A row's ``contribution`` values and ``base_margin`` sum to its log odds."""
+    """One row per input row and ``feature``. Its contributions and ``base_margin`` sum to a row's log odds."""
     require_columns(rows, model.features, "feature table")
     paths = [[_path(tree, leaf) for leaf in leaves(tree)] for tree in model.trees.values()]
     base_margin = float(sum(path.leaf_value * path.shares.prod() for tree_paths in paths for path in tree_paths))

@@ -64,7 +64,8 @@ def onnx_scorer(
     The files are broadcast after a check of their size; for a larger model, install it on the executors and
     give ``BatchScorer`` a function that loads it from there.
     """
-    files = spark.sparkContext.broadcast([_read(spark, f"{model_dir}/{name}") for name in ("model.onnx", "tokenizer.json")])
+    contents = [_read(spark, f"{model_dir}/{name}") for name in ("model.onnx", "tokenizer.json")]
+    files = spark.sparkContext.broadcast(contents)
     threads = int(spark.sparkContext.getConf().get("spark.task.cpus", "1"))
     columns = [list(output_order).index(tone) for tone in TONES]
 

@@ -1,4 +1,4 @@
-"""Experiments that judge direction models on dates they have not seen. Inputs hold labelled rows only."""
+"""Experiments that test direction models on dates they have not seen. Inputs hold labelled rows only."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -105,7 +105,9 @@ def compare_feature_sets(
     )
 
 
-def with_shuffled_features(rows: DataFrame, row_count: int, features: Sequence[str] = FEATURES, seed: int = 42) -> DataFrame:
+def with_shuffled_features(
+    rows: DataFrame, row_count: int, features: Sequence[str] = FEATURES, seed: int = 42
+) -> DataFrame:
     """Add the struct ``shuffled``: the features of a random other row, each row giving its own exactly once.
 
     Rows are dealt at random into groups and pass their values along a random cycle within each, so any row

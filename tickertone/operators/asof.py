@@ -1,63 +1,93 @@
-"""As-of join: give each row the nearest earlier or later row of another table."""
+"""As-of join: give each row the nearest earlier or later row of another table.
+
+Both sides are merged in time order and the match is carried along, so no candidate pairs are formed. The merge
+runs per key and bucket of time, which spreads a hot key over many tasks, and a crowded bucket is salted.
+Each bucket's outermost right row is copied into the buckets that the tolerance lets it reach.
+"""
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.functions.dates import DAY, MICROSECOND
+from tickertone.functions.dates import DAY, MICROSECOND, period_number, shifted
+from tickertone.operators.skew import SALT, Salting
+
+TASK_ROWS = 1_000_000
+
+
+@dataclass(frozen=True)
+class Search:
+    """Look back, or ``forward``, from ``offset`` after a row's time, at most ``tolerance`` far.
+
+    ``values`` maps each new column to a column of the right table.
+    """
+
+    values: Mapping[str, str]
+    tolerance: timedelta
+    forward: bool = False
+    allow_equal: bool = True
+    offset: timedelta = timedelta(0)
+
+    @property
+    def direction(self) -> int:
+        """The way in time that a right row is carried to reach the rows that find it."""
+        return -1 if self.forward else 1
 
 
 def asof_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    left_time: Column,
-    right_time: Column,
-    values: Mapping[str, str],
-    tolerance: timedelta,
-    forward: bool = False,
-    allow_equal: bool = True,
+    left_time: str,
+    right_time: str,
+    searches: Sequence[Search],
     bucket: timedelta = DAY,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
-    """Add to ``left`` the columns of its nearest ``right`` row within the tolerance, or nulls.
+    """Add to ``left`` the values that each search finds, or nulls. ``right`` has one row per key and time."""
+    groups = [*keys, "_bucket"]
+    placed = _placed(left, F.col(left_time), bucket)
+    salting = Salting(placed, groups, task_rows)
+    result = salting.deal(placed)
+    for search in searches:
+        offers = _offers(_placed(right, shifted(right_time, -search.offset), bucket), groups, search, bucket)
+        result = _merge(result, salting.copy(offers), [*groups, SALT], search)
+    return result.drop("_micros", "_bucket", SALT)
 
-    ``values`` maps each new column to a column of ``right``, which must have one row per key and time.
-    Both sides are merged in time order and the match is carried along, so no candidate pairs are formed.
-    The merge runs per key and bucket of time, which spreads a hot key over many tasks; each bucket's last
-    right row is copied into the buckets that the tolerance lets it reach.
-    """
-    direction = -1 if forward else 1
-    position, bucket_no = F.col("_position"), F.col("_bucket")
-
-    def placed(rows: DataFrame, time: Column) -> DataFrame:
-        positioned = rows.withColumn("_position", F.unix_micros(time) * direction)
-        return positioned.withColumn("_bucket", F.floor(position / (bucket // MICROSECOND)))
-
-    renamed = [F.col(source).alias(name) for name, source in values.items()]
-    offers = placed(right, right_time).select(*keys, bucket_no, position, *renamed)
-    reaching_on = (
-        offers.groupBy(*keys, bucket_no)
-        .agg(*[F.max_by(name, position).alias(name) for name in ("_position", *values)])
-        .withColumn("_bucket", F.explode(F.sequence(bucket_no + 1, bucket_no + max(1, math.ceil(tolerance / bucket)))))
-    )
-    offered = offers.unionByName(reaching_on).select(
-        *keys, bucket_no, position, F.struct(position, *values).alias("_offer")
+
+def _placed(rows: DataFrame, time: Column, bucket: timedelta) -> DataFrame:
+    return rows.withColumns({"_micros": F.unix_micros(time), "_bucket": period_number(time, bucket)})
+
+
+def _offers(right: DataFrame, groups: Sequence[str], search: Search, bucket: timedelta) -> DataFrame:
+    """The right rows that each bucket needs, as the struct ``_offer``."""
+    carried = ["_micros", *search.values]
+    own = right.select(*groups, "_micros", *[F.col(source).alias(name) for name, source in search.values.items()])
+    reach = max(1, math.ceil(search.tolerance / bucket))
+    first, last = F.col("_bucket") + search.direction, F.col("_bucket") + search.direction * reach
+    passed_on = (
+        own.groupBy(*groups)
+        .agg(*[F.max_by(name, F.col("_micros") * search.direction).alias(name) for name in carried])
+        .withColumn("_bucket", F.explode(F.sequence(first, last)))
     )
+    return own.unionByName(passed_on).select(*groups, "_micros", F.struct(*carried).alias("_offer"))
+
 
+def _merge(left: DataFrame, offers: DataFrame, groups: Sequence[str], search: Search) -> DataFrame:
     is_left = F.isnull("_offer")
     so_far = (
-        Window.partitionBy(*keys, bucket_no)
-        .orderBy(position, is_left if allow_equal else ~is_left)
+        Window.partitionBy(*groups)
+        .orderBy(F.col("_micros") * search.direction, is_left if search.allow_equal else ~is_left)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    matched = (
-        placed(left, left_time)
-        .unionByName(offered, allowMissingColumns=True)
+    in_reach = F.abs(F.col("_micros") - F.col("_match._micros")) <= search.tolerance // MICROSECOND
+    return (
+        left.unionByName(offers, allowMissingColumns=True)
         .withColumn("_match", F.last("_offer", ignorenulls=True).over(so_far))
         .where(is_left)
+        .select(*left.columns, *[F.when(in_reach, F.col(f"_match.{name}")).alias(name) for name in search.values])
     )
-    in_reach = position - F.col("_match._position") <= tolerance // MICROSECOND
-    return matched.select(*left.columns, *[F.when(in_reach, F.col(f"_match.{name}")).alias(name) for name in values])

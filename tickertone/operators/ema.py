@@ -5,7 +5,7 @@ A window cannot read its own previous output. Windows therefore work out each ro
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickertone.operators.series import Series
+from tickertone.schemas import quoted
 
 IDLE_BARS = "idle_bars"
 """Rows since the last known close. With the average itself, it is all the state needed to resume."""
@@ -36,18 +37,20 @@ def ema_step(value: Column, gap: Column, span: int) -> Step:
     return Step(faded / (faded + alpha), value * (alpha / (faded + alpha)))
 
 
-def run_steps(rows: DataFrame, series: Series, steps: Mapping[str, Step]) -> DataFrame:
-    """Add one column per recurrence. The first step of each series must start afresh.
+def run_steps(rows: DataFrame, series: Series, steps: Mapping[str, Step], drop: Sequence[str] = ()) -> DataFrame:
+    """Add or replace one column per recurrence, and ``drop`` columns that only the steps needed.
 
-    ``rows`` must come from a window over ``series``, which leaves every series within one partition.
-    Only one Arrow batch and one level per recurrence are in memory at a time.
+    ``rows`` must come from a window over ``series``, which leaves every series within one partition, and the
+    first step of each series must start afresh. Only one Arrow batch is in memory at a time.
     """
-    names, width = list(steps), len(rows.columns)
+    names = list(steps)
+    kept = [field for field in rows.schema if field.name not in (*names, *drop)]
+    kept_names = [field.name for field in kept]
 
     def apply_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = dict.fromkeys(names, math.nan)
         for batch in batches:
-            result = batch.select(range(width))
+            result = batch.select(kept_names)
             for name in names:
                 keeps, adds = (batch[f"_{part}_{name}"].to_numpy(False).tolist() for part in ("keep", "add"))
                 level = carried[name]
@@ -56,9 +59,9 @@ def run_steps(rows: DataFrame, series: Series, steps: Mapping[str, Step]) -> Dat
                 result = result.append_column(name, pa.array(levels, pa.float64(), from_pandas=True))
             yield result
 
-    parts = {f"_{part}_{name}": value for name, step in steps.items() for part, value in step._asdict().items()}
-    schema = StructType([*rows.schema, *[StructField(name, DoubleType()) for name in names]])
-    return rows.withColumns(parts).sortWithinPartitions(*series.columns).mapInArrow(apply_steps, schema)
+    parts = [value.alias(f"_{part}_{name}") for name, step in steps.items() for part, value in step._asdict().items()]
+    ordered = rows.select(*map(quoted, kept_names), *parts).sortWithinPartitions(*series.columns)
+    return ordered.mapInArrow(apply_steps, StructType([*kept, *[StructField(name, DoubleType()) for name in names]]))
 
 
 def with_ema(bars: DataFrame, series: Series, spans: Mapping[str, int], resume: bool = False) -> DataFrame:
@@ -68,28 +71,23 @@ def with_ema(bars: DataFrame, series: Series, spans: Mapping[str, int], resume:
     With ``resume``, the columns exist already: rows whose ``idle_bars`` is set were computed earlier, and the
     rest of their series continues from them.
     """
+    if not resume:
+        bars = bars.withColumns(dict.fromkeys([*spans, IDLE_BARS], F.lit(None).cast("int")))
     close, position, last_seen = F.col("close_price"), F.col("_position"), F.col("_last_seen")
-    settled = F.isnotnull(IDLE_BARS) if resume else F.lit(False)
-    seen = F.when(close.isNotNull(), position)
-    if resume:
-        has_level = F.isnotnull(next(iter(spans)))
-        seen = F.when(settled, F.when(has_level, position - F.col(IDLE_BARS))).otherwise(seen)
+    settled = F.isnotnull(IDLE_BARS)
+    # Where the newest close is that this row knows of: its own, or the one that its earlier state rests on.
+    seen = F.when(F.isnotnull(next(iter(spans))), position - F.col(IDLE_BARS)).when(close.isNotNull(), position)
+    holds = close.isNull() & last_seen.isNotNull()
 
     steps = {}
     for name, span in spans.items():
         keep, add = ema_step(close, position - last_seen, span)
-        holds = close.isNull() & last_seen.isNotNull()
-        earlier_level = F.col(f"_settled_{name}") if resume else None
         steps[name] = Step(
-            F.when(F.col("_settled"), 0.0).when(holds, 1.0).otherwise(keep),
-            F.when(F.col("_settled"), earlier_level).when(holds, 0.0).otherwise(add),
+            F.when(settled, 0.0).when(holds, 1.0).otherwise(keep),
+            F.when(settled, F.col(name)).when(holds, 0.0).otherwise(add),
         )
-
-    earlier_names = {name: f"_settled_{name}" for name in spans}
-    prepared = (
-        bars.withColumn("_position", F.row_number().over(series.window).cast("bigint"))
-        .withColumns({"_settled": settled, "_last_seen": F.max(seen).over(series.earlier)})
-        .withColumn(IDLE_BARS, position - F.coalesce(seen, last_seen, position))
-        .withColumnsRenamed(earlier_names)
-    )
-    return run_steps(prepared, series, steps).drop("_position", "_settled", "_last_seen", *earlier_names.values())
+    located = bars.withColumn("_position", F.row_number().over(series.window).cast("bigint"))
+    located = located.withColumn("_last_seen", F.max(seen).over(series.earlier))
+    idle = located.withColumn("_idle", position - F.coalesce(seen, last_seen, position))
+    averaged = run_steps(idle, series, steps, drop=["_position", "_last_seen", IDLE_BARS])
+    return averaged.withColumnRenamed("_idle", IDLE_BARS)

@@ -54,7 +54,9 @@ def plan_folds(rows: DataFrame, fold_count: int = FOLD_COUNT) -> list[Fold]:
 
 def with_fold_roles(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """One row per input row and fold that uses it, with ``fold`` and ``fold_role``."""
-    roles = [{"fold": fold.number, "fold_role": F.when(fold.trains, "train").when(fold.tests, "test")} for fold in folds]
+    roles = [
+        {"fold": fold.number, "fold_role": F.when(fold.trains, "train").when(fold.tests, "test")} for fold in folds
+    ]
     return rows.select("*", one_row_per(roles)).where(F.isnotnull("fold_role"))
 
 

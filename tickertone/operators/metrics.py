@@ -159,11 +159,13 @@ def paired_outcomes(predictions: DataFrame, case_keys: Sequence[str]) -> DataFra
     models are paired up only within the few distinct patterns.
     """
     outcome = F.struct("model_name", is_right().alias("right"))
-    patterns = (
-        predictions.groupBy(*case_keys).agg(F.sort_array(F.collect_list(outcome)).alias("pattern")).groupBy("pattern")
+    cases = predictions.groupBy(*case_keys).agg(F.sort_array(F.collect_list(outcome)).alias("pattern"))
+    pairs = (
+        cases.groupBy("pattern")
+        .count()
+        .select("*", F.posexplode("pattern").alias("index", "a"))
+        .withColumn("b", F.explode(F.slice("pattern", F.col("index") + 2, F.size("pattern"))))
     )
-    later_models = F.slice("pattern", F.col("index") + 2, F.size("pattern"))
-    pairs = patterns.count().select("*", F.posexplode("pattern").alias("index", "a")).withColumn("b", F.explode(later_models))
 
     a, b = F.col("a.right"), F.col("b.right")
     cells = {"both_right": a & b, "only_a_right": a & ~b, "only_b_right": ~a & b, "both_wrong": ~a & ~b}

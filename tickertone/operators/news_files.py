@@ -24,7 +24,8 @@ def file_headlines(files: DataFrame) -> DataFrame:
     return (
         accepted.select("*", F.posexplode(slot_positions).alias("index", "position"))
         .withColumns({"slot": F.col("index") + 1, "cell": unquote(F.get("cells", "position"))})
-        .select("file_id", "record_no", "slot", "symbol", "news_date", "label", clean_headline("cell").alias("headline"))
+        .withColumn("headline", clean_headline("cell"))
+        .select("file_id", "record_no", "slot", "symbol", "news_date", "label", "headline")
     )
 
 
@@ -80,7 +81,9 @@ def _records(files: DataFrame) -> DataFrame:
     # A one-element explode keeps Catalyst from copying the split into every later filter.
     split = records.select("*", F.explode(F.array(csv_cells(F.col("record")))).alias("cells"))
     verdict = (
-        F.when(F.size("cells") > F.col("width"), "too_long").when(F.isnull("news_date"), "bad_date").otherwise("accepted")
+        F.when(F.size("cells") > F.col("width"), "too_long")
+        .when(F.isnull("news_date"), "bad_date")
+        .otherwise("accepted")
     )
     return split.withColumn("news_date", strict_date(unquote(_cell(_DATE)))).withColumn(
         "verdict", F.when(F.col("record_no") > 0, verdict)

@@ -13,6 +13,7 @@ from tickertone.operators.calendar import distinct_dates
 from tickertone.operators.indicators import simple_return
 from tickertone.operators.latest import latest_rows
 from tickertone.operators.series import DAILY, Series
+from tickertone.operators.skew import join_per_key
 from tickertone.schemas import OHLCV, PRICES, require_columns
 from tickertone.sources.tables import small_table
 
@@ -124,11 +125,8 @@ def with_faults(deliveries: DataFrame) -> DataFrame:
         .where(F.col("deliveries") > 1)
     )
     reasons = F.array_compact(F.array(*[F.when(holds, reason) for reason, holds in faults.items()]))
-    return (
-        with_finite_prices(deliveries)
-        .join(repeated, DAILY.columns, "left")
-        .select(*deliveries.columns, reasons.alias("reasons"))
-    )
+    compared = join_per_key(with_finite_prices(deliveries), repeated, DAILY.columns, "left")
+    return compared.select(*deliveries.columns, reasons.alias("reasons"))
 
 
 def trading_day_gaps(deliveries: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import itertools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.aggregates import pearson, sample_std
@@ -27,6 +27,10 @@ def feature_values(rows: DataFrame, features: Sequence[str], *keep: Column | str
     return kept.unpivot(kept.columns[: len(keep)], list(features), "feature", "value")
 
 
+def known_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return feature_values(rows, features).where(F.isnotnull("value"))
+
+
 def profile_by_class(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Missing values, range, mean and spread of each feature among Down, Up and unlabelled rows."""
     class_name = F.when(F.col("label") == 0, "down").when(F.col("label") == 1, "up").otherwise("unlabelled")
@@ -64,8 +68,7 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approximate_bin_edges(rows: DataFrame, bins: int, features: Sequence[str] = FEATURES) -> DataFrame:
     """Cut points that split each feature into about equally filled bins."""
     sketched = (
-        feature_values(rows, features)
-        .where(F.isnotnull("value"))
+        known_values(rows, features)
         .groupBy("feature")
         .agg(
             F.count("*").alias("value_count"),
@@ -88,14 +91,14 @@ def exact_bin_edges(rows: DataFrame, bins: int, features: Sequence[str] = FEATUR
     so only the few inside the brackets are sorted.
     """
     margin = 10 / SKETCH_ACCURACY
-    values = feature_values(rows, features).where(F.isnotnull("value"))
     ranks = [min(max(edge / bins + side * margin, 0.0), 1.0) for edge in range(1, bins) for side in (-1, 1)]
-    brackets = values.groupBy("feature").agg(F.percentile_approx("value", ranks, SKETCH_ACCURACY).alias("bounds"))
-
-    moved = {name: _moved_into_brackets(name, bounds) for name, bounds in collect_bounded(brackets, len(features), "features")}
-    if not moved:
+    sketched = known_values(rows, features).groupBy("feature").agg(F.percentile_approx("value", ranks, SKETCH_ACCURACY))
+    brackets = dict(collect_bounded(sketched, len(features), "features"))
+    if not brackets:
         return {}
-    counts = feature_values(rows.withColumns(moved), list(moved)).where(F.isnotnull("value")).groupBy("feature", "value").count()
+
+    moved = rows.withColumns({name: _moved_into_brackets(name, bounds) for name, bounds in brackets.items()})
+    counts = known_values(moved, list(brackets)).groupBy("feature", "value").count()
     ranked = with_running_totals(counts, ["feature"], ["value"], {"values": F.col("count")})
     rank = F.expr(f"(edge_no * values_total + {bins - 1}) DIV {bins}")
     edges = (
@@ -110,7 +113,8 @@ def exact_bin_edges(rows: DataFrame, bins: int, features: Sequence[str] = FEATUR
 def _moved_into_brackets(feature: str, bounds: Sequence[float]) -> Column:
     """The value, moved up to the next bracket or down to the last one. That changes no rank inside a bracket."""
     value = quoted(feature)
-    branches = [f"WHEN {value} <= {high!r}D THEN greatest({value}, {low!r}D)" for low, high in zip(bounds[::2], bounds[1::2])]
+    brackets = zip(bounds[::2], bounds[1::2])
+    branches = [f"WHEN {value} <= {high!r}D THEN greatest({value}, {low!r}D)" for low, high in brackets]
     return F.when(finite(feature).isNotNull(), F.expr(f"CASE {' '.join(branches)} ELSE {bounds[-1]!r}D END"))
 
 
@@ -120,6 +124,7 @@ def monthly_drift(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
     in_baseline = F.col("trade_date") < F.lit(dates[len(dates) // 2] if dates else None).cast("date")
     edges = exact_bin_edges(rows.where(in_baseline), DRIFT_BINS, features)
 
+    # The baseline is counted like one more month, whose start is null.
     month = F.when(~in_baseline, month_start("trade_date")).alias("month_start")
     bin_counts = [F.count_if(F.col("bin_no") == bin_no) for bin_no in range(DRIFT_BINS)]
     # Half a value in every bin keeps the logarithm finite when a bin is empty.
@@ -131,12 +136,13 @@ def monthly_drift(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
         .groupBy("feature", "month_start")
         .agg(F.count("*").alias("value_count"), shares.alias("shares"))
     )
-    baseline = F.expr("first(shares) OVER (PARTITION BY feature ORDER BY month_start NULLS FIRST)")
+    baseline = F.first("shares").over(Window.partitionBy("feature").orderBy(F.asc_nulls_first("month_start")))
     terms = F.zip_with("shares", "baseline", lambda now, then: (now - then) * F.log(now / then))
     return (
         histograms.withColumn("baseline", baseline)
         .where(F.isnotnull("month_start"))
-        .select("feature", "month_start", "value_count", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("psi"))
+        .withColumn("psi", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b))
+        .select("feature", "month_start", "value_count", "psi")
     )
 
 

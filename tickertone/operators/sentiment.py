@@ -143,7 +143,8 @@ def sampled_yearly_sentiment(feed: DataFrame, scorer: Scorer, sample_size: int =
     group = ["symbol", "news_year"]
     dated = attributed(feed).withColumn("news_year", F.year(utc_date("published_at")))
     counts = once_each(dated, *group).groupBy(*group).agg(F.count("*").alias("headline_count"))
-    draw = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("headline_id", F.lit(seed)), "headline_id"))
+    at_random = Window.partitionBy(*group).orderBy(F.xxhash64("headline_id", F.lit(seed)), "headline_id")
+    draw = F.row_number().over(at_random)
     sample = once_each(dated, *group, "headline").withColumn("draw", draw).where(F.col("draw") <= sample_size)
     means = with_sentiment(cleaned(sample), scorer).groupBy(*group).agg(*mean_scores())
     return counts.join(means.withColumnRenamed("headline_count", "sample_count"), group)

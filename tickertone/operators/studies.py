@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.aggregates import pearson, share
-from tickertone.functions.dates import shifted
 from tickertone.functions.numeric import finite
-from tickertone.operators.asof import asof_join
+from tickertone.operators.asof import Search, asof_join
 from tickertone.operators.backtest import with_next_return
 from tickertone.operators.indicators import simple_return
 from tickertone.operators.running_totals import with_running_totals
@@ -18,7 +17,7 @@ from tickertone.operators.series import DAILY
 def lead_lag_correlations(daily: DataFrame, bars: DataFrame, reach: int = 5, min_pairs: int = 10) -> DataFrame:
     """Per instrument, the correlation of net sentiment with the return from ``reach`` bars before to as many after."""
     nearby = [F.lead("day_return", offset).over(DAILY.window) for offset in range(-reach, reach + 1)]
-    returns = bars.withColumn("day_return", simple_return(DAILY)).select(*DAILY.columns, F.array(nearby).alias("nearby"))
+    returns = bars.withColumn("day_return", simple_return(DAILY)).withColumn("nearby", F.array(nearby))
     net = daily.select(
         "symbol", F.col("news_date").alias("trade_date"), (F.col("pos_avg") - F.col("neg_avg")).alias("net")
     )
@@ -62,12 +61,10 @@ def with_price_reaction(
 
     Neither price may be more than ``reach`` from publication; the default bridges a long weekend.
     """
+    searches = [
+        Search({"before_time": "bar_time", "before_price": "close_price"}, reach, allow_equal=False),
+        Search({"after_time": "bar_time", "after_price": "close_price"}, reach - horizon, forward=True, offset=horizon),
+    ]
     priced = bars.where(F.col("close_price") > 0)
-    published, traded = F.col("published_at"), F.col("bar_time")
-    before = {"before_time": "bar_time", "before_price": "close_price"}
-    after = {"after_time": "bar_time", "after_price": "close_price"}
-    matched = asof_join(headlines, priced, ["symbol"], published, traded, before, reach, allow_equal=False)
-    matched = asof_join(
-        matched, priced, ["symbol"], shifted(published, horizon), traded, after, reach - horizon, forward=True
-    )
+    matched = asof_join(headlines, priced, ["symbol"], "published_at", "bar_time", searches)
     return matched.withColumn("reaction", F.try_divide("after_price", "before_price") - 1)

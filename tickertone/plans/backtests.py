@@ -33,7 +33,9 @@ def score_and_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_threshold_cost_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final capital for entry thresholds of 50, 55 and 60% and costs of 0, 5 and 20 basis points per switch."""
     predictions = current_predictions(spark, data_dir)
-    return backtest.threshold_cost_grid(predictions, DAILY_BY_MODEL, threshold_percents=(50, 55, 60), costs_bps=(0, 5, 20))
+    return backtest.threshold_cost_grid(
+        predictions, DAILY_BY_MODEL, threshold_percents=(50, 55, 60), costs_bps=(0, 5, 20)
+    )
 
 
 def backtest_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:

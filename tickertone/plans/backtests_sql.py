@@ -44,7 +44,8 @@ THRESHOLD_COST_GRID = f"""
             lag(held, 1, 0) OVER (PARTITION BY model_name, symbol, threshold_pct, cost_bps ORDER BY trade_date)
                 AS held_before
         FROM (
-            SELECT *, unnest([0, 5, 20]) AS cost_bps FROM (SELECT *, unnest([50, 55, 60]) AS threshold_pct FROM ({_PERIODS}))
+            SELECT *, unnest([0, 5, 20]) AS cost_bps
+            FROM (SELECT *, unnest([50, 55, 60]) AS threshold_pct FROM ({_PERIODS}))
         )
     )
     GROUP BY 1, 2, 3, 4"""

@@ -1,4 +1,4 @@
-"""Queries that judge the archived predictions of outside models."""
+"""Queries that evaluate the archived predictions of outside models."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,48 +13,48 @@ PER_MODEL = ("model_name",)
 
 def prediction_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's accuracy and its precision, recall and F1 per class, with macro and weighted means."""
-    return metrics.class_report(_judged(spark, data_dir), PER_MODEL).drop("predicted_down", "predicted_up")
+    return metrics.class_report(_with_outcome(spark, data_dir), PER_MODEL).drop("predicted_down", "predicted_up")
 
 
 def prediction_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full confusion matrix for every model and instrument."""
-    return metrics.confusion_counts(_judged(spark, data_dir), [*PER_MODEL, "symbol"])
+    return metrics.confusion_counts(_with_outcome(spark, data_dir), [*PER_MODEL, "symbol"])
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model's errors change with the threshold for Up, to choose one other than 0.5."""
-    return metrics.errors_by_threshold(_judged(spark, data_dir), PER_MODEL)
+    return metrics.errors_by_threshold(_with_outcome(spark, data_dir), PER_MODEL)
 
 
 def probability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's log loss, Brier score and exact area under the ROC curve."""
-    return metrics.probability_scores(_judged(spark, data_dir), PER_MODEL)
+    return metrics.probability_scores(_with_outcome(spark, data_dir), PER_MODEL)
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted probabilities against how often the market really rose, in ten bins per model."""
-    return metrics.calibration_bins(_judged(spark, data_dir), PER_MODEL)
+    return metrics.calibration_bins(_with_outcome(spark, data_dir), PER_MODEL)
 
 
 def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correction that turns each model's over- or underconfident probabilities into honest ones."""
-    return calibration_corrections(_judged(spark, data_dir))
+    return calibration_corrections(_with_outcome(spark, data_dir))
 
 
 def accuracy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's accuracy by instrument and year with all subtotals, beside that of always predicting Up."""
-    return metrics.accuracy_subtotals(_judged(spark, data_dir), PER_MODEL)
+    return metrics.accuracy_subtotals(_with_outcome(spark, data_dir), PER_MODEL)
 
 
 def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two models compared on the days that both predicted, to see whether one is really better."""
-    return metrics.paired_outcomes(_judged(spark, data_dir), DAILY.columns)
+    return metrics.paired_outcomes(_with_outcome(spark, data_dir), DAILY.columns)
 
 
 def bootstrap_accuracy_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval for each model's accuracy from resampling whole days, to tell skill from luck."""
-    return metrics.bootstrap_accuracy(_judged(spark, data_dir), PER_MODEL)
+    return metrics.bootstrap_accuracy(_with_outcome(spark, data_dir), PER_MODEL)
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(current_predictions(spark, data_dir))

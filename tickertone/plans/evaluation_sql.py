@@ -3,7 +3,7 @@
 CURRENT_PREDICTIONS = """
     SELECT * FROM prediction_rows QUALIFY row_id = max(row_id) OVER (PARTITION BY model_name, symbol, trade_date)"""
 
-JUDGED = f"SELECT * FROM ({CURRENT_PREDICTIONS}) WHERE label IN (0, 1)"
+LABELLED = f"SELECT * FROM ({CURRENT_PREDICTIONS}) WHERE label IN (0, 1)"
 
 
 def class_report(predictions: str) -> str:
@@ -30,12 +30,12 @@ def class_report(predictions: str) -> str:
     GROUP BY ALL"""
 
 
-CLASS_REPORT = f"SELECT * EXCLUDE (predicted_down, predicted_up) FROM ({class_report(JUDGED)})"
+CLASS_REPORT = f"SELECT * EXCLUDE (predicted_down, predicted_up) FROM ({class_report(LABELLED)})"
 
 CONFUSION_COUNTS = f"""
     SELECT model_name, symbol, truth AS label, call AS pred_label,
         count(*) FILTER (days.label = truth AND days.pred_label = call) AS row_count
-    FROM (SELECT *, unnest([0, 0, 1, 1]) AS truth, unnest([0, 1, 0, 1]) AS call FROM ({JUDGED})) AS days
+    FROM (SELECT *, unnest([0, 0, 1, 1]) AS truth, unnest([0, 1, 0, 1]) AS call FROM ({LABELLED})) AS days
     GROUP BY model_name, symbol, truth, call"""
 
 ERRORS_BY_THRESHOLD = f"""
@@ -46,7 +46,7 @@ ERRORS_BY_THRESHOLD = f"""
         coalesce(true_up / nullif(true_up + false_down, 0), 0) AS recall, (true_up + true_down) / count(*) AS accuracy
     FROM (
         SELECT *, pred_prob >= threshold_pct::DOUBLE / 100 AS up
-        FROM (SELECT *, unnest(range(101))::INT AS threshold_pct FROM ({JUDGED}))
+        FROM (SELECT *, unnest(range(101))::INT AS threshold_pct FROM ({LABELLED}))
     )
     GROUP BY model_name, threshold_pct"""
 
@@ -58,14 +58,14 @@ PROBABILITY_SCORES = f"""
         (sum(middle_rank * label) - up_count * (up_count + 1) / 2) / nullif(up_count * (row_count - up_count), 0) AS auc
     FROM (
         SELECT *, (rank() OVER by_probability + count(*) OVER by_probability) / 2 AS middle_rank
-        FROM ({JUDGED}) WINDOW by_probability AS (PARTITION BY model_name ORDER BY pred_prob)
+        FROM ({LABELLED}) WINDOW by_probability AS (PARTITION BY model_name ORDER BY pred_prob)
     )
     GROUP BY model_name"""
 
 CALIBRATION_BINS = f"""
     SELECT model_name, bin_no, count(*) FILTER (own_bin = bin_no) AS row_count,
         avg(pred_prob) FILTER (own_bin = bin_no) AS mean_prob, avg(label) FILTER (own_bin = bin_no) AS up_share
-    FROM (SELECT *, least(floor(10 * pred_prob), 9) AS own_bin, unnest(range(10))::INT AS bin_no FROM ({JUDGED}))
+    FROM (SELECT *, least(floor(10 * pred_prob), 9) AS own_bin, unnest(range(10))::INT AS bin_no FROM ({LABELLED}))
     GROUP BY ALL"""
 
 ACCURACY_SUBTOTALS = f"""
@@ -74,11 +74,11 @@ ACCURACY_SUBTOTALS = f"""
             WHEN trade_year IS NULL THEN 'symbol' ELSE 'symbol_year' END AS grain,
         symbol, trade_year, count(*) AS row_count, count(*) FILTER (pred_label = label) AS right_count,
         right_count / row_count AS accuracy, avg(label) AS always_up_accuracy
-    FROM (SELECT *, year(trade_date)::INT AS trade_year FROM ({JUDGED}))
+    FROM (SELECT *, year(trade_date)::INT AS trade_year FROM ({LABELLED}))
     GROUP BY model_name, CUBE (symbol, trade_year)"""
 
 PAIRED_OUTCOMES = f"""
-    WITH outcomes AS MATERIALIZED (SELECT *, pred_label = label AS hit FROM ({JUDGED}))
+    WITH outcomes AS MATERIALIZED (SELECT *, pred_label = label AS hit FROM ({LABELLED}))
     SELECT a.model_name AS model_a, b.model_name AS model_b,
         count(*) FILTER (a.hit AND b.hit) AS both_right, count(*) FILTER (a.hit AND NOT b.hit) AS only_a_right,
         count(*) FILTER (b.hit AND NOT a.hit) AS only_b_right, count(*) FILTER (NOT a.hit AND NOT b.hit) AS both_wrong,

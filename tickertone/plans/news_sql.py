@@ -67,7 +67,8 @@ FILE_REPORT = f"""
         CASE WHEN file_ok THEN coalesce(good_count, 0) END AS accepted
     FROM ({_PARSED_FILES}) LEFT JOIN (
         SELECT file_id, count(*) FILTER (verdict = 'too_long') AS long_count,
-            count(*) FILTER (verdict = 'bad_date') AS undated_count, count(*) FILTER (verdict = 'accepted') AS good_count
+            count(*) FILTER (verdict = 'bad_date') AS undated_count,
+            count(*) FILTER (verdict = 'accepted') AS good_count
         FROM ({_FILE_RECORDS}) GROUP BY ALL
     ) USING (file_id)"""
 

@@ -39,11 +39,14 @@ DOWNLOADED_BARS = f"""
     SELECT download_id, trade_date, symbol, {_FINITE_PRICES}, try_cast(trunc(volume) AS BIGINT) AS volume
     FROM (
         SELECT download_id, bar.trade_date, symbol, place,
-            bar.cells[list_position(fields, 'Open')] AS open_price, bar.cells[list_position(fields, 'High')] AS high_price,
-            bar.cells[list_position(fields, 'Low')] AS low_price, bar.cells[list_position(fields, 'Close')] AS close_price,
+            bar.cells[list_position(fields, 'Open')] AS open_price,
+            bar.cells[list_position(fields, 'High')] AS high_price,
+            bar.cells[list_position(fields, 'Low')] AS low_price,
+            bar.cells[list_position(fields, 'Close')] AS close_price,
             bar.cells[list_position(fields, 'Volume')] AS volume
         FROM (
-            SELECT download_id, symbol, start_date, end_date, list_transform(headings, lambda h: h.field_name) AS fields,
+            SELECT download_id, symbol, start_date, end_date,
+                list_transform(headings, lambda h: h.field_name) AS fields,
                 unnest(bars) AS bar, generate_subscripts(bars, 1) AS place
             FROM price_downloads
         )

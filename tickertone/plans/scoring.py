@@ -33,4 +33,5 @@ def loss_by_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction's log odds split among the features by their exact Shapley values."""
     rows = spread(read_table(spark, data_dir, "feature_rows"), "row_id")
-    return with_contributions(rows, saved_model(spark, data_dir)).select("row_id", "feature", "contribution", "base_margin")
+    explained = with_contributions(rows, saved_model(spark, data_dir))
+    return explained.select("row_id", "feature", "contribution", "base_margin")

@@ -24,8 +24,8 @@ def _walk(rows: str, key: str) -> str:
 def with_predictions(rows: str, key: str) -> str:
     """A query's rows, which ``key`` tells apart, with the saved model's predictions."""
     return f"""{_walk(rows, key)}
-    SELECT inputs.*, 1 / (1 + exp(-margin)) AS pred_prob, (pred_prob >= 0.5)::INT AS pred_label
-    FROM inputs JOIN (SELECT {key}, sum(leaf_value) AS margin FROM leaves GROUP BY ALL) USING ({key})"""
+    SELECT inputs.*, 1 / (1 + exp(-coalesce(margin, 0))) AS pred_prob, (pred_prob >= 0.5)::INT AS pred_label
+    FROM inputs LEFT JOIN (SELECT {key}, sum(leaf_value) AS margin FROM leaves GROUP BY ALL) USING ({key})"""
 
 
 SCORED_ROWS = with_predictions(FINITE_FEATURE_ROWS, "row_id")

@@ -46,6 +46,7 @@ def sentiment_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each headline's sentiment beside its instrument's price just before publication and an hour after."""
-    headlines = once_each(attributed(read_table(spark, data_dir, "headline_feed")), "symbol", "published_at", "headline")
+    feed = attributed(read_table(spark, data_dir, "headline_feed"))
+    headlines = once_each(feed, "symbol", "published_at", "headline")
     scored = with_sentiment(cleaned(headlines), lexicon(spark, data_dir)).drop("headline", "neu")
     return studies.with_price_reaction(scored, second_bars(spark, data_dir))

@@ -28,7 +28,8 @@ FEATURE_CORRELATIONS = f"""
 
 FEATURE_DRIFT = f"""
     WITH cells AS MATERIALIZED (
-        SELECT feature, value, CASE WHEN day_no > days // 2 THEN date_trunc('month', trade_date)::DATE END AS month_start
+        SELECT feature, value,
+            CASE WHEN day_no > days // 2 THEN date_trunc('month', trade_date)::DATE END AS month_start
         FROM ({_values(*FEATURES)})
         JOIN (
             SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS day_no, count(*) OVER () AS days
@@ -66,8 +67,8 @@ LEAD_LAG_CORRELATIONS = f"""
     GROUP BY ALL HAVING count(*) >= 10"""
 
 QUINTILE_RETURNS = f"""
-    SELECT year(trade_date)::INT AS trade_year, (5 * (place - 1) // members + 1)::INT AS quintile, count(*) AS row_count,
-        avg(return_next) AS mean_return_next, avg((return_next > 0)::INT) AS up_share
+    SELECT year(trade_date)::INT AS trade_year, (5 * (place - 1) // members + 1)::INT AS quintile,
+        count(*) AS row_count, avg(return_next) AS mean_return_next, avg((return_next > 0)::INT) AS up_share
     FROM (
         SELECT *, row_number() OVER (PARTITION BY trade_date ORDER BY pos_avg - neg_avg, symbol) AS place,
             count(*) OVER (PARTITION BY trade_date) AS members

@@ -25,7 +25,8 @@ def build_features_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, price_path = new_folder(spark, "main-run"), table_path(data_dir, "price_bars")
     with scratch_folder(spark) as exports:
         news_path = export_csv(spark, data_dir, "news_days", exports)
-        return build_and_train(spark, news_path, price_path, lexicon(spark, data_dir), f"{folder}/features", f"{folder}/model")
+        scorer = lexicon(spark, data_dir)
+        return build_and_train(spark, news_path, price_path, scorer, f"{folder}/features", f"{folder}/model")
 
 
 def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:

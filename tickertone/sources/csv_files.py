@@ -15,7 +15,7 @@ from tickertone.functions.numeric import finite
 from tickertone.functions.text import is_missing
 from tickertone.limits import collect_bounded
 from tickertone.schemas import SLOTS, MissingColumnsError, Schema, conform, ddl, quoted, require_columns
-from tickertone.sources.files import escape_glob
+from tickertone.sources.files import escape_glob, require_replaceable
 
 # Headings that vendor files and single-instrument exports use for our columns.
 HEADER_ALIASES = {
@@ -55,6 +55,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Null and non-finite numbers become empty cells; every other value comes back exactly.
     """
+    require_replaceable(rows.sparkSession, path)
     numbers = {name: finite(name) for name, data_type in rows.dtypes if data_type in ("double", "float")}
     rows.withColumns(numbers).write.csv(path, mode="overwrite", **_TIME_FORMATS, **_DIALECT)
     # Each task wrote a file of its own, so reading files unsplit is as parallel as writing them was.
@@ -111,7 +112,8 @@ def _layouts(lines: DataFrame, file_count: int, header_marks: Sequence[str]) ->
         .groupBy("header", "multi_line")
         .agg(F.array_sort(F.collect_list("file")))
     )
-    return sorted((_Layout(*row) for row in collect_bounded(layouts, file_count, "layouts")), key=lambda each: each.files)
+    found = [_Layout(*row) for row in collect_bounded(layouts, file_count, "layouts")]
+    return sorted(found, key=lambda layout: layout.files)
 
 
 def _read_cells(spark: SparkSession, paths: str | list[str], names: Sequence[str], multi_line: bool) -> DataFrame:

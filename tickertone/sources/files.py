@@ -24,3 +24,19 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, hadoop_path = locate(spark, path)
     return file_system.getFileStatus(hadoop_path).getLen()
+
+
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, which is the most tasks that can share its scan."""
+    _, hadoop_path = locate(spark, path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), hadoop_path).getBlocks().size()
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless the path is unused or holds nothing but earlier output, so that a mistyped one loses no data."""
+    file_system, hadoop_path = locate(spark, path)
+    if file_system.exists(hadoop_path):
+        _, output_files = locate(spark, f"{escape_glob(path)}/{{part-*,_*}}")
+        if len(file_system.listStatus(hadoop_path)) > len(file_system.globStatus(output_files) or []):
+            raise FileExistsError(f"{path} holds something other than earlier output and will not be replaced")

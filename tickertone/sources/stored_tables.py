@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators.latest import latest_rows
+from tickertone.operators.skew import join_per_key
 from tickertone.schemas import Schema, conform, ddl
 from tickertone.sources.tables import small_table
 from tickertone.sources.versions import VERSION, next_version, version_path, whole_versions, write_version
@@ -64,7 +65,7 @@ class AppendTable:
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows that agree with a row of ``wanted`` in all its columns."""
-        return self.resolve(self.overlapping(wanted, before).join(wanted.distinct(), wanted.columns, "left_semi"))
+        return join_per_key(self.overlapping(wanted, before), wanted.distinct(), wanted.columns, "semi").drop(VERSION)
 
     def resolve(self, history: DataFrame) -> DataFrame:
         """Reduce a part of the history to the rows that count."""
@@ -114,6 +115,9 @@ class KeyedTable(AppendTable):
         newer = rows.join(stored, self.keys, "left").where(F.isnull("_stored") | (F.col(order) > F.col("_stored")))
         return self.write(newer, version)
 
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        return self.resolve(self.overlapping(wanted, before).join(wanted.distinct(), wanted.columns, "semi"))
+
     def read(self) -> DataFrame:
         return self.resolve(self.history()).where(VISIBLE).select(*self.schema)
 

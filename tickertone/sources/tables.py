@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from tickertone.schemas import TABLES, Schema, ddl, quoted, require_columns
 from tickertone.sources.csv_files import read_csv
-from tickertone.sources.files import size_in_bytes
+from tickertone.sources.files import require_replaceable, row_group_count, size_in_bytes
 
 _SMALLEST_SHARE_BYTES = 256 << 10
-_SPLIT_BYTES = 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,6 +46,7 @@ def read_files(spark: SparkSession, path: str, schema: Schema, required: Sequenc
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet, replacing earlier output, and return the written table."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -61,17 +61,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -
 
 
 def spread(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Deal a scan of a few small files out to all cores ahead of costly per-row work.
+    """Deal rows out to all cores ahead of costly per-row work, if their Parquet files would leave most idle.
 
-    Such files may hold a single row group each and would keep one task busy. Larger inputs are not shuffled.
+    That happens only with a handful of row groups in all, so no large input is ever shuffled for this.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) >= cores:
+    files = [unquote(file) for file in rows.inputFiles()]
+    if len(files) >= cores or not all(file.endswith(".parquet") for file in files):
         return rows
-    size = sum(size_in_bytes(spark, unquote(file)) for file in files)
-    shares = min(cores, math.ceil(size / _SMALLEST_SHARE_BYTES))
-    if shares <= max(len(files), size / _SPLIT_BYTES):
-        return rows
-    return rows.repartition(shares, unique_column)
+    shares = min(cores, math.ceil(sum(size_in_bytes(spark, file) for file in files) / _SMALLEST_SHARE_BYTES))
+    busy_tasks = sum(row_group_count(spark, file) for file in files)
+    return rows.repartition(shares, unique_column) if shares >= 2 * busy_tasks > 0 else rows

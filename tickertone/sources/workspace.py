@@ -44,9 +44,14 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder and read them back, which fixes their content and cuts their lineage."""
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for costly rows that are read many times inside the block and never after it."""
+    with scratch_folder(rows.sparkSession) as folder:
+        yield _written(rows, f"{folder}/rows")
 
 
 @contextmanager
@@ -57,3 +62,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -46,7 +46,8 @@ class StreamJob(ABC):
 def landing_stream(spark: SparkSession, folders: Mapping[str, str], **options) -> DataFrame:
     """Stream the Parquet files that land in a folder per declared table. Several tables give their union."""
     streams = [
-        spark.readStream.schema(ddl(TABLES[table])).options(**options).parquet(folder) for table, folder in folders.items()
+        spark.readStream.schema(ddl(TABLES[table])).options(**options).parquet(folder)
+        for table, folder in folders.items()
     ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
 

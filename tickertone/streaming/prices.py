@@ -12,6 +12,7 @@ from tickertone.schemas import BAR_VALUES, INDICATORS, INTRADAY_BARS, OHLCV, SYM
 from tickertone.sources.stored_tables import VISIBLE, AppendTable, KeyedTable
 from tickertone.streaming.job import StreamJob
 
+DATED_DELIVERIES = {**INTRADAY_BARS, "trade_date": "date"}
 DAILY_BARS = {**SYMBOL_DAY, "bar_count": "bigint", **BAR_VALUES}
 INDICATOR_STATE = {"bar_id": "bigint", **SYMBOL_DAY, **BAR_VALUES, **doubles(INDICATORS), IDLE_BARS: "bigint"}
 
@@ -24,7 +25,7 @@ class DailyBars(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._deliveries = AppendTable(spark, f"{folder}/deliveries", {**INTRADAY_BARS, "trade_date": "date"}, "trade_date")
+        self._deliveries = AppendTable(spark, f"{folder}/deliveries", DATED_DELIVERIES, "trade_date")
         self.days = KeyedTable(spark, f"{folder}/daily_bars", DAILY_BARS, DAILY.columns, "trade_date")
 
     def apply(self, batch: DataFrame, version: int) -> DataFrame:

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tickertone.concurrency import concurrently
 from tickertone.functions.dates import period_number, shifted
 from tickertone.operators.news import attributed, cleaned, once_each
-from tickertone.operators.sentiment import Scorer, mean_scores, pool_days, pooled_scores, sentiment_by_day, with_sentiment
+from tickertone.operators.sentiment import (
+    Scorer,
+    mean_scores,
+    pool_days,
+    pooled_scores,
+    sentiment_by_day,
+    with_sentiment,
+)
 from tickertone.operators.series import NEWS, Series
 from tickertone.schemas import SENTIMENT_FEATURES, TONES, doubles
 from tickertone.sources.stored_tables import VISIBLE, AppendTable, KeyedTable, time_span
@@ -59,9 +66,10 @@ class HeadlineScoring(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> DataFrame:
         # A repeat carries the time of its first arrival, so only that span of the table can hold it.
         seen = self.headlines.overlapping(batch, version)
-        unseen = once_each(batch, "symbol", "published_at", "received_at", "headline").join(seen, "headline_id", "left_anti")
+        delivered = once_each(batch, "symbol", "published_at", "received_at", "headline")
+        scored = with_sentiment(cleaned(delivered.join(seen, "headline_id", "left_anti")), self._scorer)
         is_late = F.col("received_at") > shifted("published_at", self._late_after)
-        return self.headlines.write(with_sentiment(cleaned(unseen), self._scorer).withColumn("is_late", is_late), version)
+        return self.headlines.write(scored.withColumn("is_late", is_late), version)
 
     def result(self) -> DataFrame:
         return self.headlines.read().drop("received_at")
@@ -74,7 +82,8 @@ class SlidingSentiment(StreamJob):
         self, spark: SparkSession, folder: str, scorer: Scorer, length: str = "24 hours", slide: str = "6 hours"
     ):
         super().__init__(spark, folder)
-        self.windows = KeyedTable(spark, f"{folder}/windows", SENTIMENT_WINDOWS, ["symbol", "window_start"], "window_start")
+        keys = ["symbol", "window_start"]
+        self.windows = KeyedTable(spark, f"{folder}/windows", SENTIMENT_WINDOWS, keys, "window_start")
         self.too_late = AppendTable(spark, f"{folder}/too_late", SCORED_HEADLINES)
         self._scoring = HeadlineScoring(spark, folder, scorer)
         self._window = F.window("published_at", length, slide)
@@ -146,8 +155,9 @@ class NewsBursts(StreamJob):
     def _runs_near(self, headlines: DataFrame, version: int) -> DataFrame:
         """The stored runs that the headlines could touch. Runs only grow, so no older version outlasts the filter."""
         first, last = time_span(headlines, "published_at")
-        near = (F.col("burst_end") >= shifted(first, -self._pause)) & (F.col("burst_start") <= shifted(last, self._pause))
-        history = self.bursts.history(version).where(near).join(headlines.select("symbol").distinct(), "symbol", "left_semi")
+        earliest, latest = shifted(first, -self._pause), shifted(last, self._pause)
+        near = self.bursts.history(version).where((F.col("burst_end") >= earliest) & (F.col("burst_start") <= latest))
+        history = near.join(headlines.select("symbol").distinct(), "symbol", "semi")
         return self.bursts.resolve(history).where(F.col("headline_count") > 0)
 
     def _with_run_start(self, pieces: DataFrame) -> DataFrame:

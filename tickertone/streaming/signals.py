@@ -109,7 +109,8 @@ class ModelMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._current = KeyedTable(spark, f"{folder}/predictions", CURRENT_PREDICTIONS, DAILY_BY_MODEL.columns, "trade_date")
+        keys = DAILY_BY_MODEL.columns
+        self._current = KeyedTable(spark, f"{folder}/predictions", CURRENT_PREDICTIONS, keys, "trade_date")
         self.weeks = KeyedTable(spark, f"{folder}/weeks", WEEKLY_TALLIES, ["model_name", "week_start"])
 
     def apply(self, batch: DataFrame, version: int) -> DataFrame:
