@@ -17,8 +17,11 @@ def escape_glob(path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern."""
-    file_system, hadoop_path = locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
+    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
+
+
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    return len(_glob(spark, folder, pattern))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -36,7 +39,11 @@ def row_group_count(spark: SparkSession, path: str) -> int:
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Fail unless the path is unused or holds nothing but earlier output, so that a mistyped one loses no data."""
     file_system, hadoop_path = locate(spark, path)
-    if file_system.exists(hadoop_path):
-        _, output_files = locate(spark, f"{escape_glob(path)}/{{part-*,_*}}")
-        if len(file_system.listStatus(hadoop_path)) > len(file_system.globStatus(output_files) or []):
-            raise FileExistsError(f"{path} holds something other than earlier output and will not be replaced")
+    entries = len(file_system.listStatus(hadoop_path)) if file_system.exists(hadoop_path) else 0
+    if entries and entries > count_matches(spark, path, "{part-*,_*}"):
+        raise FileExistsError(f"{path} holds something other than earlier output and will not be replaced")
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    file_system, hadoop_path = locate(spark, f"{escape_glob(folder)}/{pattern}")
+    return file_system.globStatus(hadoop_path) or []

@@ -1,16 +1,18 @@
 """How a streaming job is fed and resumed."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import partial, reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.concurrency import concurrently
 from tickertone.schemas import TABLES, ddl
+from tickertone.sources.files import count_matches
 from tickertone.sources.workspace import scratch_folder
 
 
@@ -43,29 +45,47 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
 
-def landing_stream(spark: SparkSession, folders: Mapping[str, str], **options) -> DataFrame:
+def landing_stream(
+    spark: SparkSession, folders: Mapping[str, str], files_per_batch: Mapping[str, int] | None = None
+) -> DataFrame:
     """Stream the Parquet files that land in a folder per declared table. Several tables give their union."""
-    streams = [
-        spark.readStream.schema(ddl(TABLES[table])).options(**options).parquet(folder)
-        for table, folder in folders.items()
-    ]
+    streams = []
+    for table, folder in folders.items():
+        reader = spark.readStream.schema(ddl(TABLES[table]))
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch[table])
+        streams.append(reader.parquet(folder))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
 
 
 def replay(job: StreamJob, tables: Mapping[str, DataFrame], arrival: str, deliveries: int = 3) -> DataFrame:
     """Run archived tables through a new job as deliveries of similar size in ``arrival`` order; return its result.
 
-    The job stops after each delivery and resumes from its checkpoint, as it would on a schedule.
+    The job stops after the first delivery, then resumes from its checkpoint and works off the rest in batches.
     """
-    spark, leading = job.spark, next(iter(tables.values()))
-    shares = [number / deliveries for number in range(deliveries)]
-    starts = leading.agg(F.percentile_approx(F.col(arrival).cast("bigint"), shares, 100)).first()[0] or []
-    # Cuts of the column's own type reach the scan, so each delivery reads little more than its own rows.
-    reached = [F.col(arrival) >= F.lit(start).cast(leading.schema[arrival].dataType) for start in starts[1:]]
+    spark = job.spark
+    first, *later = _delivery_filters(next(iter(tables.values())), arrival, deliveries)
     with scratch_folder(spark) as landing:
         folders = {name: f"{landing}/{name}" for name in tables}
-        for this_cut, next_cut in pairwise([F.lit(True), *reached, F.lit(False)]):
-            writers = {name: rows.where(this_cut & ~next_cut).write.mode("append") for name, rows in tables.items()}
-            concurrently(spark, *[partial(writer.parquet, folders[name]) for name, writer in writers.items()])
-            job.catch_up(landing_stream(spark, folders))
+
+        def deliver(*filters: Column) -> dict[str, int]:
+            """Land one delivery per filter, and return how many files each table has so far."""
+            for chosen in filters:
+                writers = {name: rows.where(chosen).write.mode("append") for name, rows in tables.items()}
+                concurrently(spark, *[partial(writer.parquet, folders[name]) for name, writer in writers.items()])
+            return {name: count_matches(spark, folder, "part-*") for name, folder in folders.items()}
+
+        done = deliver(first)
+        job.catch_up(landing_stream(spark, folders))
+        if later:
+            batch_files = {name: math.ceil((files - done[name]) / len(later)) for name, files in deliver(*later).items()}
+            job.catch_up(landing_stream(spark, folders, batch_files))
     return job.result()
+
+
+def _delivery_filters(rows: DataFrame, arrival: str, deliveries: int) -> list[Column]:
+    """Conditions that cut ``arrival`` at its quantiles. They reach the scan, so each reads little but its own rows."""
+    shares = [number / deliveries for number in range(deliveries)]
+    starts = rows.agg(F.percentile_approx(F.col(arrival).cast("bigint"), shares, 100)).first()[0] or []
+    reached = [F.col(arrival) >= F.lit(start).cast(rows.schema[arrival].dataType) for start in starts[1:]]
+    return [this_cut & ~next_cut for this_cut, next_cut in pairwise([F.lit(True), *reached, F.lit(False)])]
