@@ -1,5 +1,7 @@
 """Queries that learn: their counts against SQL, their optima against NumPy, their skill on held-out dates."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
@@ -12,6 +14,18 @@ from tickertone.plans.sentiment_sql import OUTSIDE_SCORES
 from tickertone.plans.training_sql import FOLD_ROLES
 from tickertone.schemas import FEATURES, TONES
 
+BOOSTING_QUERIES = [
+    training.build_features_and_train,
+    training.train_direction_model,
+    training.retrain_and_rescore,
+    training.walk_forward_predictions,
+    training.walk_forward_backtest,
+    training.tune_direction_model,
+    training.promote_retrained_model,
+    training.sentiment_ablation,
+    training.permutation_importance,
+    training.mllib_tree_baseline,
+]
 FOLD_FACTS = f"""
     SELECT fold, min(trade_date) FILTER (fold_role = 'test') AS test_start, max(trade_date) AS test_end,
         count(*) FILTER (fold_role = 'train') AS train_rows, count(*) FILTER (fold_role = 'test') AS test_rows
@@ -19,6 +33,15 @@ FOLD_FACTS = f"""
 FACT_COLUMNS = ["fold", "test_start", "test_end", "train_rows", "test_rows"]
 
 
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir):
+    """Gives the result of a boosting query on the sample tables. They are all started side by side."""
+    pool = ThreadPoolExecutor(4)
+    running = {query: pool.submit(query, spark, sample_dir) for query in BOOSTING_QUERIES}
+    yield lambda query: running[query].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="module")
 def last_fold(sample_dir):
     return run_sql(f"{FOLD_FACTS} HAVING fold = 5", sample_dir).to_pandas().iloc[0]
@@ -32,8 +55,8 @@ def accuracy(predictions):
     return (known.pred_label == known.label).mean()
 
 
-def test_main_run(spark, sample_dir):
-    summary = training.build_features_and_train(spark, sample_dir)
+def test_main_run(trained, sample_dir):
+    summary = trained(training.build_features_and_train)
     facts = run_sql(f"WITH feature_rows AS (SELECT *, 0 AS row_id FROM ({FEATURE_TABLE})) {FOLD_FACTS}", sample_dir)
     assert_same_rows(summary.select(FACT_COLUMNS), facts)
     found = summary.toPandas()
@@ -41,8 +64,8 @@ def test_main_run(spark, sample_dir):
     assert np.average(found.accuracy, weights=found.test_rows) >= 0.56
 
 
-def test_training_job(spark, sample_dir):
-    report = training.train_direction_model(spark, sample_dir)
+def test_training_job(trained, sample_dir):
+    report = trained(training.train_direction_model)
     weighted = report.where("class_name = 'weighted'").withColumnRenamed("support", "test_rows")
     assert report.count() == 20
     assert_same_rows(weighted.select(FACT_COLUMNS), run_sql(FOLD_FACTS, sample_dir))
@@ -51,15 +74,15 @@ def test_training_job(spark, sample_dir):
     assert np.average(found.accuracy, weights=found.test_rows) >= 0.62
 
 
-def test_retraining_scores_every_row(spark, sample_dir):
-    scored = training.retrain_and_rescore(spark, sample_dir)
+def test_retraining_scores_every_row(trained, sample_dir):
+    scored = trained(training.retrain_and_rescore)
     every_row = run_sql("SELECT row_id, symbol, trade_date, label FROM feature_rows", sample_dir)
     assert_same_rows(scored.select(every_row.column_names), every_row)
     assert accuracy(scored.toPandas()) >= 0.68
 
 
-def test_out_of_fold_predictions_and_their_backtest(spark, sample_dir):
-    predictions = training.walk_forward_predictions(spark, sample_dir)
+def test_out_of_fold_predictions_and_their_backtest(trained, sample_dir):
+    predictions = trained(training.walk_forward_predictions)
     tested = run_sql(f"SELECT row_id, fold FROM ({FOLD_ROLES}) WHERE fold_role = 'test'", sample_dir)
     assert_same_rows(predictions.select("row_id", "fold"), tested)
     days = predictions.toPandas()
@@ -69,20 +92,20 @@ def test_out_of_fold_predictions_and_their_backtest(spark, sample_dir):
     days = days.merge(returns).sort_values(["symbol", "trade_date", "row_id"])
     days = days.drop_duplicates(["symbol", "trade_date"], keep="last")
     days = days.assign(earned=days.groupby("symbol").day_return.shift(-1)).dropna(subset="earned")
-    curves = training.walk_forward_backtest(spark, sample_dir).toPandas().sort_values(["symbol", "trade_date"])
+    curves = trained(training.walk_forward_backtest).toPandas().sort_values(["symbol", "trade_date"])
     np.testing.assert_allclose(curves.bh_cum, (1 + days.earned).groupby(days.symbol).cumprod())
     np.testing.assert_allclose(curves.strat_cum, (1 + days.pred_label * days.earned).groupby(days.symbol).cumprod())
 
 
-def test_tuning(spark, sample_dir):
-    report = training.tune_direction_model(spark, sample_dir).toPandas().sort_values("log_loss")
+def test_tuning(trained, sample_dir):
+    report = trained(training.tune_direction_model).toPandas().sort_values("log_loss")
     assert list(report.is_best) == [True, False, False, False]
     assert set(report.test_rows) == {sum(run_sql(FOLD_FACTS, sample_dir)["test_rows"].to_pylist())}
     assert report.accuracy.iloc[0] >= 0.64 and report.log_loss.iloc[0] < 0.69
 
 
-def test_promotion(spark, sample_dir, last_fold):
-    (verdict,) = training.promote_retrained_model(spark, sample_dir).collect()
+def test_promotion(trained, sample_dir, last_fold):
+    (verdict,) = trained(training.promote_retrained_model).collect()
     saved = run_sql(f"FROM ({SCORED_ROWS}) WHERE trade_date >= '{last_fold.test_start}'", sample_dir).to_pandas()
     assert (verdict.train_rows, verdict.test_rows) == (last_fold.train_rows, last_fold.test_rows)
     assert verdict.saved_accuracy == pytest.approx(accuracy(saved))
@@ -90,22 +113,22 @@ def test_promotion(spark, sample_dir, last_fold):
     assert verdict.promoted == (verdict.new_log_loss < verdict.saved_log_loss)
 
 
-def test_news_adds_to_the_indicators(spark, sample_dir, last_fold):
-    report = training.sentiment_ablation(spark, sample_dir).toPandas().set_index("feature_set")
+def test_news_adds_to_the_indicators(trained, last_fold):
+    report = trained(training.sentiment_ablation).toPandas().set_index("feature_set")
     assert set(zip(report.train_rows, report.test_rows)) == {(last_fold.train_rows, last_fold.test_rows)}
     assert report.accuracy["both"] > report.accuracy["technical"]
     assert report.accuracy["both"] >= report.majority_accuracy["both"] + 0.08
 
 
-def test_the_features_with_a_signal_matter_most(spark, sample_dir):
-    report = training.permutation_importance(spark, sample_dir).toPandas().sort_values("place")
+def test_the_features_with_a_signal_matter_most(trained):
+    report = trained(training.permutation_importance).toPandas().sort_values("place")
     assert list(report.place) == list(range(1, 10))
     assert report.importance.is_monotonic_decreasing and report.base_loss.nunique() == 1
     assert set(report.feature[:3]) == {"pos_avg", "neg_avg", "day_return"}
 
 
-def test_our_trees_keep_up_with_spark_ml(spark, sample_dir):
-    report = training.mllib_tree_baseline(spark, sample_dir).toPandas().set_index("learner")
+def test_our_trees_keep_up_with_spark_ml(trained):
+    report = trained(training.mllib_tree_baseline).toPandas().set_index("learner")
     assert report.accuracy["mllib"] >= 0.62
     assert report.log_loss["histogram"] <= report.log_loss["mllib"] + 0.02
 

@@ -1,5 +1,7 @@
 """Every query with a fixed result against its SQL, on the sample tables and on the odd ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
@@ -103,8 +105,19 @@ QUERIES_WITH_SQL = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, sample_dir, odd_dir, request):
+    """The selected queries, started side by side: on tables this small each one mostly waits for Spark to plan."""
+    folders = {"sample_dir": sample_dir, "odd_dir": odd_dir}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    runs = [(params["query"], folders[params["data_dir"]]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {run: pool.submit(lambda query, folder: query(spark, folder).toArrow(), *run) for run in runs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query, sql", QUERIES_WITH_SQL, ids=[query.__name__ for query, _ in QUERIES_WITH_SQL])
-def test_query_equals_its_sql(spark, data_dir, query, sql):
+def test_query_equals_its_sql(results, data_dir, query, sql):
     expected = run_sql(sql, data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(results[query, data_dir].result(), expected)

@@ -13,7 +13,6 @@ from tickertone.operators.calendar import distinct_dates
 from tickertone.operators.indicators import simple_return
 from tickertone.operators.latest import latest_rows
 from tickertone.operators.series import DAILY, Series
-from tickertone.operators.skew import join_per_key
 from tickertone.schemas import OHLCV, PRICES, require_columns
 from tickertone.sources.tables import small_table
 
@@ -112,20 +111,17 @@ def with_faults(deliveries: DataFrame) -> DataFrame:
     require_columns(deliveries, ["bar_id", *DAILY.columns, *OHLCV], "price bars")
     opening, high, low, close = map(F.col, PRICES)
     faults = {
-        "superseded": F.col("bar_id") < F.col("last_bar_id"),
+        "superseded": F.isnull("winner_id"),
         "missing_value": F.greatest(*map(F.isnull, OHLCV)),
         "non_positive_price": F.least(*PRICES) <= 0,
         "high_below_low": high < low,
         "outside_range": (F.greatest(opening, close) > high) | (F.least(opening, close) < low),
         "negative_volume": F.col("volume") < 0,
     }
-    repeated = (
-        deliveries.groupBy(*DAILY.columns)
-        .agg(F.max("bar_id").alias("last_bar_id"), F.count("*").alias("deliveries"))
-        .where(F.col("deliveries") > 1)
-    )
+    # Joining on the unique bar_id rather than on the day leaves no hot key, however often a day was delivered.
+    winners = deliveries.groupBy(*DAILY.columns).agg(F.max("bar_id").alias("winner_id")).select("winner_id")
     reasons = F.array_compact(F.array(*[F.when(holds, reason) for reason, holds in faults.items()]))
-    compared = join_per_key(with_finite_prices(deliveries), repeated, DAILY.columns, "left")
+    compared = with_finite_prices(deliveries).join(winners, F.col("bar_id") == F.col("winner_id"), "left")
     return compared.select(*deliveries.columns, reasons.alias("reasons"))
 
 

@@ -13,6 +13,7 @@ from tickertone.limits import collect_bounded
 from tickertone.operators.calendar import distinct_dates
 from tickertone.operators.running_totals import with_running_totals
 from tickertone.schemas import FEATURES, quoted, require_columns
+from tickertone.sources.tables import small_table
 
 SKETCH_ACCURACY = 10_000
 """Quantile sketches are off by at most the inverse of this in relative rank."""
@@ -126,15 +127,15 @@ def monthly_drift(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
 
     # The baseline is counted like one more month, whose start is null.
     month = F.when(~in_baseline, month_start("trade_date")).alias("month_start")
-    bin_counts = [F.count_if(F.col("bin_no") == bin_no) for bin_no in range(DRIFT_BINS)]
+    bin_counts = [F.sum(F.when(F.col("bin_no") == number, F.col("count")).otherwise(0)) for number in range(DRIFT_BINS)]
     # Half a value in every bin keeps the logarithm finite when a bin is empty.
-    shares = F.array(*[(count + 0.5) / (F.count("*") + DRIFT_BINS / 2) for count in bin_counts])
+    shares = F.array(*[(count + 0.5) / (F.sum("count") + DRIFT_BINS / 2) for count in bin_counts])
     histograms = (
-        rows.select(month, *[_bin_number(name, edges).alias(name) for name in features])
-        .unpivot("month_start", list(features), "feature", "bin_no")
-        .where(F.isnotnull("bin_no"))
+        _with_bin_number(feature_values(rows, features, month), edges, DRIFT_BINS)
+        .groupBy("feature", "month_start", "bin_no")
+        .count()
         .groupBy("feature", "month_start")
-        .agg(F.count("*").alias("value_count"), shares.alias("shares"))
+        .agg(F.sum("count").alias("value_count"), shares.alias("shares"))
     )
     baseline = F.first("shares").over(Window.partitionBy("feature").orderBy(F.asc_nulls_first("month_start")))
     terms = F.zip_with("shares", "baseline", lambda now, then: (now - then) * F.log(now / then))
@@ -146,9 +147,9 @@ def monthly_drift(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
     )
 
 
-def _bin_number(feature: str, edges: Mapping[str, list[float]]) -> Column:
-    """The number of edges below the value; null for a missing value or a feature without edges."""
-    if feature not in edges:
-        return F.lit(None).cast("int")
-    below = " + ".join(f"int({quoted(feature)} > {edge!r}D)" for edge in edges[feature])
-    return F.when(finite(feature).isNotNull(), F.expr(below))
+def _with_bin_number(values: DataFrame, edges: Mapping[str, list[float]], bins: int) -> DataFrame:
+    """The known values of the features that have edges, with the number of edges below each as ``bin_no``."""
+    per_feature = small_table(values.sparkSession, edges.items(), {"feature": "string", "edges": "array<double>"})
+    below = " + ".join(f"int(edges[{index}] < value)" for index in range(bins - 1))
+    binnable = values.where(F.isnotnull("value")).join(F.broadcast(per_feature), "feature")
+    return binnable.withColumn("bin_no", F.expr(below))

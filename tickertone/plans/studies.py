@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import profiling, studies
 from tickertone.operators.latest import latest_rows
-from tickertone.operators.news import attributed, cleaned, once_each
+from tickertone.operators.news import attributed, cleaned
 from tickertone.operators.sentiment import with_sentiment
 from tickertone.operators.series import DAILY
 from tickertone.plans.inputs import daily_bars, lexicon, second_bars
@@ -46,7 +46,8 @@ def sentiment_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each headline's sentiment beside its instrument's price just before publication and an hour after."""
-    feed = attributed(read_table(spark, data_dir, "headline_feed"))
-    headlines = once_each(feed, "symbol", "published_at", "headline")
-    scored = with_sentiment(cleaned(headlines), lexicon(spark, data_dir)).drop("headline", "neu")
+    keys = ["headline_id", "symbol", "published_at"]
+    feed = spread(attributed(read_table(spark, data_dir, "headline_feed")), "headline_id")
+    # Scoring before repeats are dropped keeps the texts out of every shuffle that follows.
+    scored = with_sentiment(cleaned(feed), lexicon(spark, data_dir)).select(*keys, "pos", "neg").dropDuplicates(keys)
     return studies.with_price_reaction(scored, second_bars(spark, data_dir))

@@ -38,7 +38,7 @@ class AppendTable:
         self._snapshots = f"{path}/snapshots"
 
     def next_version(self) -> int:
-        return next_version(self.spark, self._batches)
+        return max(next_version(self.spark, folder) for folder in (self._batches, self._snapshots))
 
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored."""

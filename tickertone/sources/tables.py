@@ -72,4 +72,4 @@ def spread(rows: DataFrame, unique_column: str) -> DataFrame:
         return rows
     shares = min(cores, math.ceil(sum(size_in_bytes(spark, file) for file in files) / _SMALLEST_SHARE_BYTES))
     busy_tasks = sum(row_group_count(spark, file) for file in files)
-    return rows.repartition(shares, unique_column) if shares >= 2 * busy_tasks > 0 else rows
+    return rows.repartition(shares, unique_column) if shares > 2 * busy_tasks > 0 else rows

@@ -78,7 +78,8 @@ def replay(job: StreamJob, tables: Mapping[str, DataFrame], arrival: str, delive
         done = deliver(first)
         job.catch_up(landing_stream(spark, folders))
         if later:
-            batch_files = {name: math.ceil((files - done[name]) / len(later)) for name, files in deliver(*later).items()}
+            landed = deliver(*later)
+            batch_files = {name: math.ceil((landed[name] - done[name]) / len(later)) for name in tables}
             job.catch_up(landing_stream(spark, folders, batch_files))
     return job.result()
 

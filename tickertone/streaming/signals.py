@@ -9,7 +9,7 @@ from tickertone.models.trees import TreeModel, with_predictions
 from tickertone.operators.latest import latest_rows
 from tickertone.operators.metrics import is_right
 from tickertone.operators.sentiment import Scorer
-from tickertone.operators.series import DAILY, DAILY_BY_MODEL
+from tickertone.operators.series import DAILY, DAILY_BY_MODEL, NEWS
 from tickertone.schemas import PREDICTION, SCORED_ROWS, SYMBOL_DAY
 from tickertone.sources.stored_tables import VISIBLE, AppendTable, KeyedTable
 from tickertone.streaming.job import StreamJob
@@ -89,10 +89,13 @@ class LiveSignals(StreamJob):
             lambda: self._sentiment.apply(batch.where(F.isnotnull("row_id")), version),
             lambda: self._indicators.apply(batch.where(F.isnotnull("bar_id")), version),
         )
-        touched = changed_bars.select(*DAILY.columns).union(changed_days.select("symbol", "news_date"))
+        touched = changed_bars.select(*DAILY.columns).union(changed_days.select(*NEWS.columns))
 
-        days = self._sentiment.days.lookup(touched.toDF("symbol", "news_date"), before=version + 1)
-        bars = self._indicators.bars.lookup(touched, before=version + 1)
+        days = self._sentiment.days.lookup(touched.toDF(*NEWS.columns), before=version + 1)
+        # The changed bars are at hand, so only the days with changed news need their bar looked up.
+        table, news_keys = self._indicators.bars, changed_days.select(*NEWS.columns).toDF(*DAILY.columns)
+        earlier = table.lookup(news_keys, before=version).withColumn("is_new", F.lit(False))
+        bars = latest_rows(changed_bars.withColumn("is_new", F.lit(True)).unionByName(earlier), table.keys, "is_new")
         features = bars.join(days.drop(VISIBLE).withColumnRenamed("news_date", "trade_date"), DAILY.columns)
         settled = features.withColumns({name: F.round(name, FEATURE_DECIMALS) for name in self._model.features})
         return self.signals.write(with_predictions(settled, self._model), version)
