@@ -151,8 +151,8 @@ def test_each_text_is_scored_once(spark, odd, odd_dir, scorer, stops, tmp_path):
 
 
 def test_every_bar_is_either_clean_or_quarantined(spark, odd, tmp_path):
-    quarantine = split_price_bars(odd("price_bars"), str(tmp_path / "clean"), str(tmp_path / "quarantine"))
-    clean = spark.read.parquet(str(tmp_path / "clean"))
+    quarantine = split_price_bars(odd("price_bars"), str(tmp_path))
+    clean = spark.read.parquet(str(tmp_path / "status=clean"))
     assert_same_rows(clean.select("bar_id").union(quarantine.select("bar_id")), odd("price_bars").select("bar_id"))
 
 

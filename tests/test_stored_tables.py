@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tickertone.limits import TooManyRowsError, collect_bounded
-from tickertone.sources.stored_tables import VISIBLE, KeyedTable
+from tickertone.sources.stored_tables import VISIBLE, AppendTable, KeyedTable
 from tickertone.sources.tables import small_table
 from tickertone.sources.workspace import materialize, new_folder, scratch_folder, shared_folder
 
@@ -40,6 +40,16 @@ def test_lookup_sees_deleted_keys_and_earlier_states(spark, table):
     assert table.lookup(wanted.limit(0)).isEmpty()
 
 
+def test_a_lookup_reads_only_the_days_it_asks_for(spark, tmp_path, capsys):
+    events = spark.range(1000).selectExpr("timestamp_seconds(id * 43200) AS at")
+    table = AppendTable(spark, str(tmp_path), {"at": "timestamp"}, "at")
+    table.write(events, 0)
+    found = table.overlapping(events.where("unix_seconds(at) IN (86400, 400 * 86400)"))
+    found.explain("formatted")
+    assert "PushedFilters: [In(day_no, [1,400])]" in capsys.readouterr().out
+    assert found.count() == 4
+
+
 def test_a_stored_batch_is_not_written_again(table):
     write(table, 1, ("a", MONDAY, 99, True))
     assert sorted(table.read().collect()) == MERGED

@@ -10,7 +10,6 @@ from tickertone.operators.sentiment import Scorer
 from tickertone.operators.series import DAILY
 from tickertone.sources.csv_files import write_csv
 from tickertone.sources.tables import spread
-from tickertone.sources.workspace import cached
 
 
 def build_features(
@@ -31,14 +30,12 @@ def build_and_train(
     symbol: str | None = None,
 ) -> DataFrame:
     """The main run: write the feature table, validate and train on it, and return one summary row per fold."""
-    with cached(build_features(spark, news_path, price_path, scorer, feature_path, symbol)) as features:
-        feature_count = features.count()
-        report = validate_and_train(features, model_path)
-
+    features = build_features(spark, news_path, price_path, scorer, feature_path, symbol)
+    report = validate_and_train(features, model_path)
     totals = report.where(F.col("class_name") == "macro").select("fold", F.col("support").alias("test_rows"))
     return (
         report.where(F.col("class_name") == "up")
         .join(totals, "fold")
-        .withColumns({"feature_count": F.lit(feature_count).cast("bigint"), "test_up": F.col("support")})
+        .withColumns({"feature_count": F.lit(features.count()).cast("bigint"), "test_up": F.col("support")})
         .select("fold", "feature_count", "test_start", "test_end", "train_rows", "test_rows", "test_up", "accuracy")
     )

@@ -8,7 +8,6 @@ from tickertone.operators.outside_scores import current_scores, malformed_output
 from tickertone.operators.prices import download_bars, rejected_downloads, with_faults
 from tickertone.sources.stored_tables import AppendTable
 from tickertone.sources.tables import write_table
-from tickertone.sources.workspace import cached
 
 FILE_HEADLINES = {
     "file_id": "bigint",
@@ -43,12 +42,11 @@ def flatten_downloads(downloads: DataFrame, quarantine_path: str) -> DataFrame:
     return bars
 
 
-def split_price_bars(deliveries: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write sound bars to one table and the others, with all their reasons, to the returned quarantine."""
-    with cached(with_faults(deliveries)) as checked:
-        is_sound = F.size("reasons") == 0
-        write_table(checked.where(is_sound).drop("reasons"), clean_path)
-        return write_table(checked.where(~is_sound), quarantine_path)
+def split_price_bars(deliveries: DataFrame, folder: str) -> DataFrame:
+    """Write sound bars to ``status=clean`` and the others to ``status=quarantine`` in one pass; return the latter."""
+    status = F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
+    written = write_table(with_faults(deliveries).withColumn("status", status), folder, partition_by=["status"])
+    return written.where(F.col("status") == "quarantine").drop("status")
 
 
 def convert_model_outputs(outputs: DataFrame, quarantine_path: str) -> DataFrame:

@@ -22,7 +22,7 @@ from tickertone.limits import collect_bounded
 from tickertone.models.blocks import BlockTable, membership_column, pack
 from tickertone.models.boosting import VALUE_BINS, Block, Booster, BoostingSettings, Edges
 from tickertone.models.trees import Tree, TreeModel, feature_columns
-from tickertone.operators.profiling import equal_shares
+from tickertone.operators.profiling import equal_shares, for_sketching
 from tickertone.schemas import FEATURES, require_columns
 from tickertone.sources.workspace import cached, staged
 
@@ -83,7 +83,8 @@ def _bin_edges(rows: DataFrame, fits: Sequence[Fit], features: Sequence[str]) ->
     sketches = [F.percentile_approx(finite(name), shares, _EDGE_ACCURACY).alias(name) for name in features]
     memberships = F.array(*map(membership_column, range(len(fits))))
     per_fit = (
-        rows.select(*features, F.posexplode(memberships).alias("_fit", "_is_member"))
+        for_sketching(rows)
+        .select(*features, F.posexplode(memberships).alias("_fit", "_is_member"))
         .where("_is_member")
         .groupBy("_fit")
         .agg(F.count("*").alias("_rows"), *sketches)

@@ -7,7 +7,6 @@ the minimum to full precision. A quasi-Newton solver needs many times that on th
 import itertools
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,20 +23,37 @@ MOST_GROUPS = 100_000
 """Each group's coefficients are broadcast in every pass."""
 
 _MOST_PASSES = 100
-_TOLERANCE = 1e-9
+# Both are shares of the objective, so they hold for any number of rows.
+_SUMMING_NOISE = 1e-9
+_NEGLIGIBLE_GAIN = 1e-20
 # Probabilities are kept this far from 0 and 1 before their log odds are taken.
 _PROBABILITY_MARGIN = 0.001
 
 
-@dataclass
 class Solution:
-    """``coefficients`` end with the intercept. Losses are sums without the penalty."""
-
-    coefficients: np.ndarray
-    row_count: int
-    start_loss: float
-    loss: float = math.inf
-    objective: float = math.inf
+    """One group's search. ``coefficients`` end with the intercept; losses are sums without the penalty."""
+
+    def __init__(self, start: Sequence[float], penalties: Sequence[float], row_count: int, start_loss: float):
+        self.coefficients = np.array(start, float)
+        self.row_count = row_count
+        self.start_loss = self.loss = start_loss
+        self.converged = False
+        self._ridge = np.diag(np.array(penalties, float))
+        self._best, self._best_objective = self.coefficients, math.inf
+
+    def advance(self, loss: float, gradient: Sequence[float], curvature: Sequence[float]) -> None:
+        """Take a Newton step from the sums at the present coefficients, or go half way back if they overshot."""
+        objective = loss + self.coefficients @ self._ridge @ self.coefficients / 2
+        if objective > self._best_objective * (1 + _SUMMING_NOISE):
+            self.coefficients = (self.coefficients + self._best) / 2
+            return
+        self._best, self._best_objective, self.loss = self.coefficients, objective, loss
+        hessian, upper = np.zeros_like(self._ridge), np.triu_indices_from(self._ridge)
+        hessian[upper] = hessian.T[upper] = curvature
+        slope = gradient + self._ridge @ self.coefficients
+        step = np.linalg.solve(hessian + self._ridge, slope)
+        self.coefficients = self.coefficients - step
+        self.converged = slope @ step <= objective * _NEGLIGIBLE_GAIN
 
 
 def fit_logistic(
@@ -47,34 +63,19 @@ def fit_logistic(
 
     ``penalties`` and ``start`` have one entry per term and a last one for the intercept.
     """
-    ridge = np.diag(penalties).astype(float)
-    upper = np.triu_indices(len(ridge))
     sums = _newton_sums(terms)
     solutions: dict[str, Solution] = {}
-    trials: dict[str, np.ndarray] = {}
-
     with staged(rows.select(group, "label", *terms)) as data:
         weighted = data.withColumn("coefficients", F.lit([float(value) for value in start]))
         for _ in range(_MOST_PASSES):
             totals = collect_bounded(_with_fit(weighted, terms).groupBy(group).agg(*sums), MOST_GROUPS, "groups")
             for name, row_count, loss, gradient, curvature in totals:
-                trial = trials.pop(name, np.array(start, float))
-                best = solutions.setdefault(name, Solution(trial, row_count, loss))
-                objective = loss + trial @ ridge @ trial / 2
-                if objective > best.objective * (1 + _TOLERANCE):
-                    trials[name] = (trial + best.coefficients) / 2
-                    continue
-                hessian = np.zeros_like(ridge)
-                hessian[upper] = hessian.T[upper] = curvature
-                step = np.linalg.solve(hessian + ridge, gradient + ridge @ trial)
-                best.coefficients, best.loss, best.objective = trial, loss, objective
-                if np.abs(step).max() > _TOLERANCE:
-                    trials[name] = trial - step
-                else:
-                    best.coefficients = trial - step
-            if not trials:
+                if name not in solutions:
+                    solutions[name] = Solution(start, penalties, row_count, loss)
+                solutions[name].advance(loss, gradient, curvature)
+            pending = [(name, each.coefficients.tolist()) for name, each in solutions.items() if not each.converged]
+            if not pending:
                 return solutions
-            pending = [(name, trial.tolist()) for name, trial in trials.items()]
             table = small_table(rows.sparkSession, pending, {group: "string", "coefficients": "array<double>"})
             weighted = data.join(F.broadcast(table), group)
     raise ArithmeticError(f"logistic regression did not converge in {_MOST_PASSES} passes")

@@ -20,6 +20,8 @@ SKETCH_ACCURACY = 10_000
 
 DRIFT_BINS = 10
 
+_SKETCH_TASKS = 4096
+
 
 def feature_values(rows: DataFrame, features: Sequence[str], *keep: Column | str) -> DataFrame:
     """One row per input row and ``feature`` with its ``value``, null where it is missing."""
@@ -28,6 +30,11 @@ def feature_values(rows: DataFrame, features: Sequence[str], *keep: Column | str
     return kept.unpivot(kept.columns[: len(keep)], list(features), "feature", "value")
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Limit the number of tasks, without a shuffle: a group's sketches, one per task, are merged by a single task."""
+    return rows.coalesce(max(_SKETCH_TASKS, rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def known_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return feature_values(rows, features).where(F.isnotnull("value"))
 
@@ -69,7 +76,7 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approximate_bin_edges(rows: DataFrame, bins: int, features: Sequence[str] = FEATURES) -> DataFrame:
     """Cut points that split each feature into about equally filled bins."""
     sketched = (
-        known_values(rows, features)
+        known_values(for_sketching(rows), features)
         .groupBy("feature")
         .agg(
             F.count("*").alias("value_count"),
@@ -93,12 +100,13 @@ def exact_bin_edges(rows: DataFrame, bins: int, features: Sequence[str] = FEATUR
     """
     margin = 10 / SKETCH_ACCURACY
     ranks = [min(max(edge / bins + side * margin, 0.0), 1.0) for edge in range(1, bins) for side in (-1, 1)]
-    sketched = known_values(rows, features).groupBy("feature").agg(F.percentile_approx("value", ranks, SKETCH_ACCURACY))
+    bounds = F.percentile_approx("value", ranks, SKETCH_ACCURACY)
+    sketched = known_values(for_sketching(rows), features).groupBy("feature").agg(bounds)
     brackets = dict(collect_bounded(sketched, len(features), "features"))
     if not brackets:
         return {}
 
-    moved = rows.withColumns({name: _moved_into_brackets(name, bounds) for name, bounds in brackets.items()})
+    moved = rows.withColumns({name: _moved_into_brackets(name, own) for name, own in brackets.items()})
     counts = known_values(moved, list(brackets)).groupBy("feature", "value").count()
     ranked = with_running_totals(counts, ["feature"], ["value"], {"values": F.col("count")})
     rank = F.expr(f"(edge_no * values_total + {bins - 1}) DIV {bins}")

@@ -46,8 +46,7 @@ def upsert_price_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split delivered bars into a clean table and a quarantine; one row per quarantined bar and reason."""
-    folder = new_folder(spark, "checked-bars")
-    quarantine = split_price_bars(read_table(spark, data_dir, "price_bars"), f"{folder}/clean", f"{folder}/quarantine")
+    quarantine = split_price_bars(read_table(spark, data_dir, "price_bars"), new_folder(spark, "checked-bars"))
     return quarantine.select("bar_id", F.explode("reasons").alias("reason"), "symbol", "trade_date")
 
 

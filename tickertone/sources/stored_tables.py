@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.functions.dates import utc_date
+from tickertone.limits import CALENDAR_DAYS, collect_bounded
 from tickertone.operators.latest import latest_rows
 from tickertone.operators.skew import join_per_key
 from tickertone.schemas import Schema, conform, ddl
@@ -17,17 +19,22 @@ from tickertone.sources.versions import VERSION, next_version, version_path, who
 
 VISIBLE = "visible"
 
+DAY_NO = "day_no"
+"""The UTC day of a row's time, from 1970. Spark's default Parquet timestamps have no statistics to skip files by."""
 
-def time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
-    """The extremes of a date or timestamp column as literals, which a filter can pass on to a scan."""
-    is_date = dict(rows.dtypes)[time] == "date"
-    number, restore = (F.unix_date, F.date_from_unix_date) if is_date else (F.unix_micros, F.timestamp_micros)
-    first, last = rows.agg(F.min(number(time)), F.max(number(time))).first()
-    return restore(F.lit(first)), restore(F.lit(last))
+
+def day_number(rows: DataFrame, time: str) -> Column:
+    return F.unix_date(time if dict(rows.dtypes)[time] == "date" else utc_date(time))
+
+
+def days_covered(rows: DataFrame, time: str) -> list[int]:
+    """The day numbers of a date or timestamp column, in order."""
+    days = rows.select(day_number(rows, time).alias(DAY_NO)).dropna().distinct()
+    return sorted(day for (day,) in collect_bounded(days, CALENDAR_DAYS, "days"))
 
 
 class AppendTable:
-    """Rows are only ever added. Files are sorted by ``time``, so that lookups skip what lies outside their span."""
+    """Rows are only ever added. Files are sorted by the day of ``time``, so that lookups skip the other days."""
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, time: str | None = None):
         self.spark = spark
@@ -43,25 +50,30 @@ class AppendTable:
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored."""
         if version not in whole_versions(self.spark, self._batches):
-            rows = conform(rows, self._stored_schema)
-            write_version(rows.sortWithinPartitions(self.time) if self.time else rows, self._batches, version)
-        return self._scan(self._batches, [version]).drop(VERSION)
+            rows = self._with_day(conform(rows, self._stored_schema))
+            write_version(rows.sortWithinPartitions(DAY_NO) if self.time else rows, self._batches, version)
+        return self._scan(self._batches, [version]).drop(VERSION, DAY_NO)
 
     def read(self) -> DataFrame:
         return self.history().drop(VERSION)
 
-    def history(self, before: int | None = None) -> DataFrame:
-        """Every row written by the batches before ``before``, or by all, with its batch's version."""
+    def history(self, before: int | None = None, days: Column | None = None) -> DataFrame:
+        """Every row written by the batches before ``before``, or by all, with its batch's version.
+
+        ``days`` is a condition on ``DAY_NO`` that limits what is read.
+        """
         snapshots, batches = self._versions(before)
-        later = self._scan(self._batches, batches)
-        return later.unionByName(self._scan(self._snapshots, snapshots)) if snapshots else later
+        rows = self._scan(self._batches, batches)
+        if snapshots:
+            rows = rows.unionByName(self._scan(self._snapshots, snapshots))
+        return (rows if days is None else rows.where(days)).drop(DAY_NO)
 
     def overlapping(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The history within the time span of ``rows``; all of it if they have no time column."""
-        history = self.history(before)
-        if self.time in rows.columns and any(self._versions(before)):
-            return history.where(F.col(self.time).between(*time_span(rows, self.time)))
-        return history
+        """The history on the days that ``rows`` cover; all of it if they have no time column."""
+        if self.time not in rows.columns or not any(self._versions(before)):
+            return self.history(before)
+        days = ", ".join(map(str, days_covered(rows, self.time)))
+        return self.history(before, F.expr(f"{DAY_NO} IN ({days})") if days else F.lit(False))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows that agree with a row of ``wanted`` in all its columns."""
@@ -75,8 +87,13 @@ class AppendTable:
         """Rewrite all batches so far as one snapshot, which later reads use in their place."""
         _, batches = self._versions(None)
         if batches:
-            rows = self.resolve(self.history(batches[-1] + 1))
-            write_version(rows.orderBy(self.time) if self.time else rows, self._snapshots, batches[-1])
+            rows = self._with_day(self.resolve(self.history(batches[-1] + 1)))
+            if self.time:
+                rows = rows.orderBy(DAY_NO, F.hash(*self.schema))
+            write_version(rows, self._snapshots, batches[-1])
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(DAY_NO, day_number(rows, self.time)) if self.time else rows
 
     def _versions(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the batches after it."""
@@ -87,7 +104,7 @@ class AppendTable:
         return snapshots[-1:], [version for version in batches if not snapshots or version > snapshots[-1]]
 
     def _scan(self, folder: str, versions: Sequence[int]) -> DataFrame:
-        schema = {**self._stored_schema, VERSION: "bigint"}
+        schema = {**self._stored_schema, DAY_NO: "int", VERSION: "bigint"}
         if not versions:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(ddl(schema)).option("basePath", folder)

@@ -44,10 +44,10 @@ def read_files(spark: SparkSession, path: str, schema: Schema, required: Sequenc
     return reader(spark, path, schema, required)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write Parquet, replacing earlier output, and return the written table."""
     require_replaceable(rows.sparkSession, path)
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

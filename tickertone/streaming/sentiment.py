@@ -18,7 +18,7 @@ from tickertone.operators.sentiment import (
 )
 from tickertone.operators.series import NEWS, Series
 from tickertone.schemas import SENTIMENT_FEATURES, TONES, doubles
-from tickertone.sources.stored_tables import VISIBLE, AppendTable, KeyedTable, time_span
+from tickertone.sources.stored_tables import DAY_NO, VISIBLE, AppendTable, KeyedTable, days_covered
 from tickertone.streaming.job import StreamJob
 
 LATE_AFTER = timedelta(hours=2)
@@ -64,7 +64,7 @@ class HeadlineScoring(StreamJob):
         self._late_after = late_after
 
     def apply(self, batch: DataFrame, version: int) -> DataFrame:
-        # A repeat carries the time of its first arrival, so only that span of the table can hold it.
+        # A repeat carries the time of its first arrival, so only that day of the table can hold it.
         seen = self.headlines.overlapping(batch, version)
         delivered = once_each(batch, "symbol", "published_at", "received_at", "headline")
         scored = with_sentiment(cleaned(delivered.join(seen, "headline_id", "left_anti")), self._scorer)
@@ -153,11 +153,10 @@ class NewsBursts(StreamJob):
         return self.bursts.read()
 
     def _runs_near(self, headlines: DataFrame, version: int) -> DataFrame:
-        """The stored runs that the headlines could touch. Runs only grow, so no older version outlasts the filter."""
-        first, last = time_span(headlines, "published_at")
-        earliest, latest = shifted(first, -self._pause), shifted(last, self._pause)
-        near = self.bursts.history(version).where((F.col("burst_end") >= earliest) & (F.col("burst_start") <= latest))
-        history = near.join(headlines.select("symbol").distinct(), "symbol", "semi")
+        """The stored runs that end late enough to be touched. A run's end only ever moves later."""
+        days = days_covered(headlines.withColumn("reach", shifted("published_at", -self._pause)), "reach")
+        recent = self.bursts.history(version, F.col(DAY_NO) >= days[0] if days else F.lit(False))
+        history = recent.join(headlines.select("symbol").distinct(), "symbol", "semi")
         return self.bursts.resolve(history).where(F.col("headline_count") > 0)
 
     def _with_run_start(self, pieces: DataFrame) -> DataFrame:
