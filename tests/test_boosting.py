@@ -114,7 +114,7 @@ def test_a_saved_model_replaces_the_last_and_scores_alike(spark, rows, model, tm
     reordered = with_predictions(rows.select(*reversed(FEATURES), "row_id"), loaded).select("row_id", "pred_prob")
     assert_same_rows(reordered, with_predictions(rows, model).select("row_id", "pred_prob"), tolerance=0)
 
-    (tmp_path / "new" / "model" / "version=2" / "_SUCCESS").unlink()
+    next(tmp_path.glob("new/model/version=2/*/_SUCCESS")).unlink()
     assert load_model(spark, path) == model.first_trees(1)
 
 

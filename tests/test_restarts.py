@@ -16,7 +16,7 @@ from tickertone.operators.features import feature_table
 from tickertone.plans import indicators_sql, news_sql, prices_sql, sentiment_sql, streams_sql
 from tickertone.plans.inputs import saved_model
 from tickertone.sources import stored_tables
-from tickertone.sources.versions import version_path, write_version
+from tickertone.sources.versions import write_version
 from tickertone.streaming.job import landing_stream
 from tickertone.streaming.prices import DailyBars, LiveIndicators
 from tickertone.streaming.sentiment import DailySentiment, HeadlineScoring, NewsBursts, SlidingSentiment
@@ -45,11 +45,12 @@ def stops(monkeypatch):
     stopped = set()
 
     def write_or_stop(rows, folder, version):
-        write_version(rows, folder, version)
+        path = write_version(rows, folder, version)
         if version == 1 and folder not in stopped:
             stopped.add(folder)
-            Path(version_path(folder, version), "_SUCCESS").unlink()
+            Path(path, "_SUCCESS").unlink()
             raise Stopped
+        return path
 
     monkeypatch.setattr(stored_tables, "write_version", write_or_stop)
     return stopped

@@ -57,7 +57,7 @@ def test_a_stored_batch_is_not_written_again(table):
 
 def test_a_half_written_batch_is_unseen_and_then_replaced(table, tmp_path):
     write(table, 2, ("x", MONDAY, 6, True))
-    (tmp_path / "batches" / "version=2" / "_SUCCESS").unlink()
+    next(tmp_path.glob("batches/version=2/*/_SUCCESS")).unlink()
     assert sorted(table.read().collect()) == MERGED
     write(table, table.next_version(), ("y", MONDAY, 7, True))
     assert sorted(table.read().collect()) == [*MERGED, ("y", MONDAY, 7)]

@@ -22,7 +22,7 @@ from tickertone.operators.metrics import class_report, is_right
 from tickertone.schemas import FEATURES, doubles
 from tickertone.sources.csv_files import write_csv
 from tickertone.sources.tables import small_table, write_table
-from tickertone.sources.workspace import cached
+from tickertone.sources.workspace import cached, materialize
 
 TRAINING_COLUMNS = ("trade_date", "label", *FEATURES)
 REPORT_FOLDER = "validation_report"
@@ -113,6 +113,6 @@ def train_per_symbol(
     features: DataFrame, model_path: str, settings: BoostingSettings = VALIDATION_SETTINGS
 ) -> DataFrame:
     """Save a model per instrument and return its predictions for the last sixth of that instrument's dates."""
-    rows = with_holdout(labelled(features))
+    rows = materialize(with_holdout(labelled(features)), "holdout")
     fit_per_symbol(rows.where(~F.col("is_test")), model_path, settings)
     return with_own_predictions(rows.where("is_test").drop("is_test"), model_path)

@@ -13,7 +13,7 @@ from tickertone.limits import collect_bounded
 from tickertone.models.trees import LEAF, TreeModel
 from tickertone.schemas import FEATURES, TREE_NODES
 from tickertone.sources.tables import read_parquet, small_table
-from tickertone.sources.versions import next_version, version_path, whole_versions, write_version
+from tickertone.sources.versions import next_version, whole_versions, write_version
 
 LARGEST_MODEL_NODES = 500_000
 """A model travels to every task. This allows 16,000 trees of depth 4."""
@@ -48,7 +48,7 @@ def save_nodes(nodes: DataFrame, features: Sequence[str], settings: Mapping[str,
 def read_nodes(spark: SparkSession, path: str) -> DataFrame:
     """The newest saved node table, or the path itself if it is a plain table of nodes from elsewhere."""
     versions = whole_versions(spark, path)
-    return read_parquet(spark, version_path(path, versions[-1]) if versions else path, TREE_NODES, list(TREE_NODES))
+    return read_parquet(spark, versions[max(versions)] if versions else path, TREE_NODES, list(TREE_NODES))
 
 
 def description(nodes: DataFrame) -> tuple[Sequence[str], Mapping[str, object]]:

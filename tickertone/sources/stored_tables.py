@@ -4,7 +4,8 @@ A batch writes only its own rows, into its own folder, so its cost follows the b
 A batch that is already there is not written again, and a half-written one is never read.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tickertone.operators.latest import latest_rows
 from tickertone.operators.skew import join_per_key
 from tickertone.schemas import Schema, conform, ddl
 from tickertone.sources.tables import small_table
-from tickertone.sources.versions import VERSION, next_version, version_path, whole_versions, write_version
+from tickertone.sources.versions import ATTEMPT, VERSION, next_version, whole_versions, write_version
 
 VISIBLE = "visible"
 
@@ -49,10 +50,11 @@ class AppendTable:
 
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored."""
-        if version not in whole_versions(self.spark, self._batches):
+        path = whole_versions(self.spark, self._batches).get(version)
+        if path is None:
             rows = self._with_day(conform(rows, self._stored_schema))
-            write_version(rows.sortWithinPartitions(DAY_NO) if self.time else rows, self._batches, version)
-        return self._scan(self._batches, [version]).drop(VERSION, DAY_NO)
+            path = write_version(rows.sortWithinPartitions(DAY_NO) if self.time else rows, self._batches, version)
+        return self._scan(self._batches, {version: path}).drop(VERSION, DAY_NO)
 
     def read(self) -> DataFrame:
         return self.history().drop(VERSION)
@@ -87,28 +89,28 @@ class AppendTable:
         """Rewrite all batches so far as one snapshot, which later reads use in their place."""
         _, batches = self._versions(None)
         if batches:
-            rows = self._with_day(self.resolve(self.history(batches[-1] + 1)))
+            rows = self._with_day(self.resolve(self.history(max(batches) + 1)))
             if self.time:
                 rows = rows.orderBy(DAY_NO, F.hash(*self.schema))
-            write_version(rows, self._snapshots, batches[-1])
+            write_version(rows, self._snapshots, max(batches))
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(DAY_NO, day_number(rows, self.time)) if self.time else rows
 
-    def _versions(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the batches after it."""
-        snapshots, batches = (
-            [version for version in whole_versions(self.spark, folder) if before is None or version < before]
-            for folder in (self._snapshots, self._batches)
-        )
-        return snapshots[-1:], [version for version in batches if not snapshots or version > snapshots[-1]]
+    def _versions(self, before: int | None) -> tuple[dict[int, str], dict[int, str]]:
+        """The paths by version of the newest snapshot, if there is one, and of the batches after it."""
+        end = math.inf if before is None else before
+        snapshots, batches = whole_versions(self.spark, self._snapshots), whole_versions(self.spark, self._batches)
+        newest = max((version for version in snapshots if version < end), default=-1)
+        later = {version: path for version, path in batches.items() if newest < version < end}
+        return {newest: snapshots[newest]} if newest in snapshots else {}, later
 
-    def _scan(self, folder: str, versions: Sequence[int]) -> DataFrame:
+    def _scan(self, folder: str, paths: Mapping[int, str]) -> DataFrame:
         schema = {**self._stored_schema, DAY_NO: "int", VERSION: "bigint"}
-        if not versions:
+        if not paths:
             return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(ddl(schema)).option("basePath", folder)
-        return reader.parquet(*[version_path(folder, version) for version in versions])
+        reader = self.spark.read.schema(ddl({**schema, ATTEMPT: "string"})).option("basePath", folder)
+        return reader.parquet(*paths.values()).drop(ATTEMPT)
 
 
 class KeyedTable(AppendTable):

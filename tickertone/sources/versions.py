@@ -1,29 +1,33 @@
-"""Numbered Parquet folders that readers see only once they are whole."""
+"""Numbered Parquet folders that readers see only once they are whole.
+
+Every attempt to write a version gets a new folder, and Spark's success marker, which comes last, makes it count.
+So nothing is ever overwritten or removed, and tasks left over from a stopped attempt cannot spoil the next.
+"""
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.sources.files import find
 
 VERSION = "version"
+ATTEMPT = "attempt"
+_MARKER = "/_SUCCESS"
 
 
-def version_path(folder: str, version: int) -> str:
-    return f"{folder}/{VERSION}={version}"
-
-
-def whole_versions(spark: SparkSession, folder: str) -> list[int]:
-    """The versions whose write has finished, oldest first."""
-    markers = find(spark, folder, f"{VERSION}=*/_SUCCESS")
-    return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+def whole_versions(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The path of each version whose write has finished, oldest first."""
+    paths = [marker.removesuffix(_MARKER) for marker in find(spark, folder, f"{VERSION}=*/{ATTEMPT}=*{_MARKER}")]
+    return dict(sorted((int(re.search(rf"=(\d+)/{ATTEMPT}=\w+$", path)[1]), path) for path in paths))
 
 
 def next_version(spark: SparkSession, folder: str) -> int:
     return max(whole_versions(spark, folder), default=0) + 1
 
 
-def write_version(rows: DataFrame, folder: str, version: int) -> None:
-    """Write one version over whatever a stopped attempt left of it. Spark adds the marker last."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(version_path(folder, version), mode="overwrite")
+def write_version(rows: DataFrame, folder: str, version: int) -> str:
+    """Write one version and return its path. A folder must have only one writer at a time."""
+    path = f"{folder}/{VERSION}={version}/{ATTEMPT}={uuid.uuid4().hex}"
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    return path
