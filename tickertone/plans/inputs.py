@@ -9,8 +9,9 @@ from tickertone.models.trees import TreeModel
 from tickertone.operators.latest import latest_rows
 from tickertone.operators.prices import current_bars
 from tickertone.operators.series import DAILY_BY_MODEL, INTRADAY
+from tickertone.schemas import TABLES
 from tickertone.sources.csv_files import write_csv
-from tickertone.sources.tables import read_table, spread, table_path
+from tickertone.sources.tables import read_parquet, read_table, spread, table_path
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> LexiconScorer:
@@ -40,7 +41,8 @@ def current_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, data_dir: str, name: str, folder: str) -> str:
-    """Export a table unchanged for a job that takes CSV files, and return their path."""
+    """Export a table unchanged for a job that takes CSV files, and return their path. The job checks the columns."""
     path = f"{folder}/{name}.csv"
-    write_csv(spread(read_table(spark, data_dir, name), "row_id"), path)
+    rows = read_parquet(spark, table_path(data_dir, name), TABLES[name], ["row_id"])
+    write_csv(spread(rows, "row_id"), path)
     return path
