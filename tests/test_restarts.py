@@ -13,6 +13,8 @@ from tickertone.jobs.ingest import NewsFileIngest, convert_model_outputs, split_
 from tickertone.jobs.price_store import PriceStore
 from tickertone.jobs.score_store import ScoreStore
 from tickertone.operators.features import feature_table
+from tickertone.operators.indicators import complete_indicators
+from tickertone.operators.prices import current_bars
 from tickertone.plans import indicators_sql, news_sql, prices_sql, sentiment_sql, streams_sql
 from tickertone.plans.inputs import saved_model
 from tickertone.sources import stored_tables
@@ -98,6 +100,15 @@ def test_a_new_day_restates_no_history(spark, odd, tmp_path):
     assert changed.count() == changed.where(is_last_day).count() > 0
 
 
+def test_a_dormant_instrument_continues_from_its_old_bars(spark, odd, tmp_path):
+    bars = odd("price_bars").where("trade_date NOT BETWEEN '2023-09-15' AND '2023-12-15'")
+    job, is_old = LiveIndicators(spark, str(tmp_path)), F.col("trade_date") < "2023-09-15"
+    job.apply(bars.where(is_old), 0)
+    assert job.apply(bars.limit(0), 1).isEmpty()
+    assert not job.apply(bars.where(~is_old), 2).where("visible").isEmpty()
+    assert_same_rows(job.result(), complete_indicators(current_bars(bars)), tolerance=0)
+
+
 def test_refreshed_rows_disappear_and_come_back(spark, odd, scorer, stops, tmp_path):
     news, bars = odd("news_days"), odd("price_bars")
     one_day = bars.where("trade_date = '2023-10-02'")

@@ -8,6 +8,7 @@ one before: n trees of depth d take n + d - 1 passes instead of n * d. Upper spl
 few trees are unfinished, but a tree's lowest splits and its leaf values always see all earlier trees.
 """
 
+import math
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -35,6 +36,8 @@ _BIN_AS_VALUE = np.array([*range(VALUE_BINS), np.nan], np.float32)
 # Derivatives are multiples of 2**-16, so their sums are exact and do not depend on partitioning or retries.
 _GRID = 2.0**16
 _SMALLEST_GAIN = 1e-6
+# Sums by this many combinations of leaves still fit the processor's cache.
+_MOST_CELLS = 64
 
 Edges = Mapping[str, np.ndarray]
 """Per feature, the increasing values at which a new bin starts; fewer than ``VALUE_BINS``."""
@@ -89,19 +92,39 @@ class Block:
         derivatives = np.empty(len(self.labels), complex)
         derivatives.real = np.rint((probability - self.labels) * _GRID) / _GRID
         derivatives.imag = np.rint(probability * (1 - probability) * _GRID) / _GRID
-        sums = np.zeros((len(self.bins), sum(len(leaves(tree)) for tree in trees) * BINS), complex)
-        first_leaf = 0
-        for tree in trees:
-            offsets = (leaf_positions(tree, self._values) + first_leaf) * BINS
-            for feature_sums, feature_bins in zip(sums, self.bins):
-                np.add.at(feature_sums, offsets + feature_bins, derivatives)
-            first_leaf += len(leaves(tree))
-        return sums.reshape(len(self.bins), -1, BINS).swapaxes(0, 1)
+        groups = _summed_together(trees, most_cells=min(_MOST_CELLS, len(self.labels) // BINS))
+        return np.concatenate([sums for group in groups for sums in self._sums_by_leaf(group, derivatives)])
 
     def leaf_counts(self, trees: Sequence[Tree]) -> np.ndarray:
         counts = [np.bincount(leaf_positions(tree, self._values), minlength=len(leaves(tree))) for tree in trees]
         return np.concatenate(counts)
 
+    def _sums_by_leaf(self, trees: Sequence[Tree], derivatives: np.ndarray) -> Iterator[np.ndarray]:
+        """Each tree's histograms. Rows are summed once, by their combination of leaves, instead of once per tree."""
+        sizes = [len(leaves(tree)) for tree in trees]
+        cells = 0
+        for tree, size in zip(trees, sizes):
+            cells = cells * size + leaf_positions(tree, self._values)
+        offsets = cells * BINS
+        sums = np.zeros((len(self.bins), math.prod(sizes) * BINS), complex)
+        for feature_sums, feature_bins in zip(sums, self.bins):
+            np.add.at(feature_sums, offsets + feature_bins, derivatives)
+        for size in sizes:
+            by_leaf = sums.reshape(len(self.bins), size, -1, BINS)
+            yield by_leaf.sum(axis=2).swapaxes(0, 1)
+            sums = by_leaf.sum(axis=1)
+
+
+def _summed_together(trees: Sequence[Tree], most_cells: int) -> list[list[Tree]]:
+    """Runs of trees whose leaves have at most ``most_cells`` combinations."""
+    groups: list[list[Tree]] = []
+    for tree in trees:
+        if groups and math.prod(len(leaves(each)) for each in (*groups[-1], tree)) <= most_cells:
+            groups[-1].append(tree)
+        else:
+            groups.append([tree])
+    return groups
+
 
 class Booster:
     """The trees of one fit. While ``growing`` has any, pass their histograms under ``finished`` to ``advance``."""

@@ -48,6 +48,10 @@ class AppendTable:
     def next_version(self) -> int:
         return max(next_version(self.spark, folder) for folder in (self._batches, self._snapshots))
 
+    def is_new(self, before: int | None = None) -> bool:
+        """Whether no batch has been stored yet, or none before ``before``."""
+        return not any(self._versions(before))
+
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored."""
         path = whole_versions(self.spark, self._batches).get(version)
@@ -72,7 +76,7 @@ class AppendTable:
 
     def overlapping(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The history on the days that ``rows`` cover; all of it if they have no time column."""
-        if self.time not in rows.columns or not any(self._versions(before)):
+        if self.time not in rows.columns or self.is_new(before):
             return self.history(before)
         days = ", ".join(map(str, days_covered(rows, self.time)))
         return self.history(before, F.expr(f"{DAY_NO} IN ({days})") if days else F.lit(False))

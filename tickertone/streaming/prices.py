@@ -9,13 +9,17 @@ from tickertone.operators.indicators import STANDARD, with_indicators
 from tickertone.operators.prices import current_bars, resample
 from tickertone.operators.series import DAILY, INTRADAY
 from tickertone.schemas import BAR_VALUES, INDICATORS, INTRADAY_BARS, OHLCV, SYMBOL_DAY, doubles
-from tickertone.sources.stored_tables import VISIBLE, AppendTable, KeyedTable
+from tickertone.sources.stored_tables import DAY_NO, VISIBLE, AppendTable, KeyedTable, days_covered
 from tickertone.streaming.job import StreamJob
 
 DATED_DELIVERIES = {**INTRADAY_BARS, "trade_date": "date"}
 DAILY_BARS = {**SYMBOL_DAY, "bar_count": "bigint", **BAR_VALUES}
 INDICATOR_STATE = {"bar_id": "bigint", **SYMBOL_DAY, **BAR_VALUES, **doubles(INDICATORS), IDLE_BARS: "bigint"}
 
+# Calendar days that hold an actively traded instrument's look-back, holidays included.
+_RECENT_DAYS = 2 * STANDARD.look_back
+_MOST_LISTED_SYMBOLS = 1000
+
 
 class DailyBars(StreamJob):
     """Keeps one bar per instrument and UTC day from a stream of ``intraday_bars``.
@@ -52,7 +56,7 @@ class LiveIndicators(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> DataFrame:
         delivery = ["bar_id", *DAILY.columns, *OHLCV]
         starts = batch.groupBy("symbol").agg(F.min("trade_date").alias("restate_from"))
-        history = self.bars.history(version).join(starts, "symbol")
+        history = self._history_in_reach(starts, version).join(starts, "symbol")
         stands = F.col("trade_date") < F.col("restate_from")
 
         recent = history.where(stands).withColumn("bars_back", F.dense_rank().over(DAILY.backwards))
@@ -63,3 +67,18 @@ class LiveIndicators(StreamJob):
 
     def result(self) -> DataFrame:
         return self.bars.read().drop("bar_id", IDLE_BARS)
+
+    def _history_in_reach(self, starts: DataFrame, version: int) -> DataFrame:
+        """Recent days of all instruments, and older ones only of the few that are new or have been dormant."""
+        days = [] if self.bars.is_new(version) else days_covered(starts, "restate_from")
+        if not days:
+            return self.bars.history(version, F.lit(False))
+        is_recent = F.col(DAY_NO) >= days[0] - _RECENT_DAYS
+        recent, older = self.bars.history(version, is_recent), self.bars.history(version, ~is_recent)
+
+        bars_before = F.count_distinct(F.when(F.col("trade_date") < F.col("restate_from"), F.col("trade_date")))
+        counted = starts.join(recent, "symbol", "left").groupBy("symbol").agg(bars_before.alias("bars_before"))
+        lacking = counted.where(F.col("bars_before") < STANDARD.look_back).take(_MOST_LISTED_SYMBOLS + 1)
+        if len(lacking) <= _MOST_LISTED_SYMBOLS:
+            older = older.where(F.col("symbol").isin([row.symbol for row in lacking]))
+        return recent.unionByName(older)
