@@ -125,6 +125,20 @@ def test_refreshed_rows_disappear_and_come_back(spark, odd, scorer, stops, tmp_p
     assert_same_rows(refresh.features.read(), first)
 
 
+def test_late_news_lets_earlier_bars_in_and_a_new_day_rewrites_nothing_else(spark, odd, scorer, tmp_path):
+    news, bars = odd("news_days"), odd("price_bars")
+    is_early, is_last_day = F.col("news_date") < "2023-10-10", F.col("trade_date") == "2023-12-28"
+    refresh = FeatureRefresh(spark, str(tmp_path), scorer)
+    refresh.apply(news.where(~is_early), bars.where(~is_last_day), 1)
+    expected = feature_table(news.where(~is_early), bars.where(~is_last_day), scorer)
+    assert_same_rows(refresh.features.read().drop("first_load"), expected)
+
+    refresh.apply(news.where(is_early), bars.limit(0), 2)
+    written = refresh.apply(news.limit(0), bars.where(is_last_day), 3)
+    assert written.count() == written.where(is_last_day).count() > 0
+    assert_same_rows(refresh.features.read().drop("first_load"), feature_table(news, bars, scorer))
+
+
 def test_merging_downloads_again_changes_nothing(spark, odd, odd_dir, stops, tmp_path):
     store = PriceStore(spark, str(tmp_path))
     store.initialize(odd("price_bars"))

@@ -4,50 +4,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.concurrency import concurrently
-from tickertone.operators.features import features_from_days
-from tickertone.operators.prices import current_bars
+from tickertone.operators.prices import news_spans
 from tickertone.operators.sentiment import Scorer
 from tickertone.operators.series import DAILY
+from tickertone.operators.skew import join_per_key
 from tickertone.schemas import BAR_VALUES, FEATURE_TABLE, SYMBOL_DAY
-from tickertone.sources.stored_tables import VISIBLE, AppendTable, KeyedTable
-from tickertone.streaming.sentiment import DailySentiment
+from tickertone.sources.stored_tables import DAY_NO, VISIBLE, AppendTable, KeyedTable, days_covered
+from tickertone.sources.workspace import staged
+from tickertone.streaming.features import FeatureChanges
 
-_VALUES = [name for name in FEATURE_TABLE if name not in SYMBOL_DAY]
+DELIVERIES = {"bar_id": "bigint", **SYMBOL_DAY, **BAR_VALUES}
+NEWS_STARTS = {"symbol": "string", "news_start": "date", "former_start": "date"}
+STORED_FEATURES = {**FEATURE_TABLE, "first_load": "int"}
 
 
 class FeatureRefresh:
     """After each load the table equals a full build over all rows so far, with the ``first_load`` of each key.
 
-    News is scored once, in the load that brings it, and kept as daily means. Indicators are computed again
-    for the instruments that a load touches, since late news can move the start of their price span.
-    Only rows that differ are written.
+    The work follows the load, not the table: news is scored only in the load that brings it, and indicators are
+    restated only from the earliest bar that changed. A price series starts on its instrument's first news date,
+    so earlier bars are held back, and late news that moves that date lets them in as if they had just come.
     """
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
-        self._sentiment = DailySentiment(spark, folder, scorer)
-        self._bars = AppendTable(spark, f"{folder}/bars", {"bar_id": "bigint", **SYMBOL_DAY, **BAR_VALUES})
-        self.features = KeyedTable(spark, f"{folder}/features", {**FEATURE_TABLE, "first_load": "int"}, DAILY.columns)
-
-    def apply(self, news: DataFrame, bars: DataFrame, load: int) -> None:
-        """Take in a load. Loads come in rising order; repeating one, also after a stop, changes nothing more."""
-        changed_days, new_bars = concurrently(
-            news.sparkSession, lambda: self._sentiment.apply(news, load), lambda: self._bars.write(bars, load)
-        )
-        touched = changed_days.select("symbol").union(new_bars.select("symbol"))
-
-        daily = self._sentiment.days.lookup(touched, before=load + 1)
-        fresh = features_from_days(daily, current_bars(self._bars.lookup(touched, before=load + 1)), daily)
-        stored = self.features.lookup(touched, before=load)
-        compared = fresh.select(*DAILY.columns, F.struct(*_VALUES).alias("fresh")).join(
-            stored.select(*DAILY.columns, F.when(F.col(VISIBLE), F.struct(*_VALUES)).alias("stored"), "first_load"),
-            DAILY.columns,
-            "full",
-        )
+        self.features = KeyedTable(spark, f"{folder}/features", STORED_FEATURES, DAILY.columns, "trade_date")
+        self._deliveries = AppendTable(spark, f"{folder}/deliveries", DELIVERIES, "trade_date")
+        self._starts = KeyedTable(spark, f"{folder}/news_starts", NEWS_STARTS, ["symbol"])
+        self._changes = FeatureChanges(spark, folder, scorer)
+
+    def apply(self, news: DataFrame, bars: DataFrame, load: int) -> DataFrame:
+        """Take in a load and return the rows that it wrote.
+
+        Loads come in rising order; repeating one, also after a stop, changes nothing more.
+        """
+        with staged(self._admitted_bars(news, bars, load)) as admitted:
+            changed = self._changes.apply(news, admitted, load)
         # A deleted key keeps its first load, in case it comes back.
-        changes = compared.where(~F.col("fresh").eqNullSafe(F.col("stored"))).select(
-            *DAILY.columns,
-            "fresh.*",
-            F.coalesce("first_load", F.lit(load)).alias("first_load"),
-            F.isnotnull("fresh").alias(VISIBLE),
+        with staged(changed) as rows:
+            earlier = self.features.lookup(rows.select(*DAILY.columns), load).select(*DAILY.columns, "first_load")
+            first_load = F.coalesce("first_load", F.when(F.col(VISIBLE), load))
+            dated = rows.join(earlier, DAILY.columns, "left").withColumn("first_load", first_load)
+            return self.features.write(dated.where(F.isnotnull("first_load")), load)
+
+    def _admitted_bars(self, news: DataFrame, bars: DataFrame, load: int) -> DataFrame:
+        """The load's bars from their instrument's first news date on, and the held-back ones that it now covers."""
+        delivered, moved = concurrently(
+            news.sparkSession, lambda: self._deliveries.write(bars, load), lambda: self._move_starts(news, load)
+        )
+        starts = self._starts.lookup(delivered.select("symbol"), before=load + 1)
+        days = days_covered(moved, "news_start")
+        held_back = self._deliveries.history(load, F.col(DAY_NO) >= days[0] if days else F.lit(False))
+        was_too_early = F.isnull("former_start") | (F.col("trade_date") < F.col("former_start"))
+        candidates = join_per_key(delivered, starts, ["symbol"]).unionByName(
+            held_back.join(moved, "symbol").where(was_too_early), allowMissingColumns=True
         )
-        self.features.write(changes, load)
+        return candidates.where(F.col("trade_date") >= F.col("news_start")).select(*DELIVERIES)
+
+    def _move_starts(self, news: DataFrame, load: int) -> DataFrame:
+        """Store and return the first news dates that the load sets or moves back."""
+        former = self._starts.lookup(news.select("symbol"), load).selectExpr("symbol", "news_start AS former_start")
+        compared = news_spans(news).where(F.isnotnull("news_start")).join(former, "symbol", "left")
+        moves = F.isnull("former_start") | (F.col("news_start") < F.col("former_start"))
+        return self._starts.write(compared.where(moves), load)

@@ -33,20 +33,16 @@ def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return paired.where(matched == 1).select(*keys, *values)
 
 
-def features_from_days(daily: DataFrame, bars: DataFrame, news_dates: DataFrame) -> DataFrame:
-    """Join daily sentiment with indicators that are computed on the bars within the span of ``news_dates``."""
-    technicals = complete_indicators(within_news_span(bars, news_dates).select(*bars.columns))
-    sentiment = daily.select("symbol", F.col("news_date").alias("trade_date"), "label", *SENTIMENT_FEATURES)
-    return join_one_to_one(sentiment, technicals, DAILY.columns).select(*FEATURE_TABLE)
-
-
 def feature_table(news: DataFrame, deliveries: DataFrame, scorer: Scorer) -> DataFrame:
     """From raw wide news and delivered daily bars to one row per instrument and day that has both.
 
     Prices start on an instrument's first news date, so its first 19 bars are lost to the warm-up. News on a
     day without a complete bar is dropped, not moved.
     """
-    return features_from_days(sentiment_by_day(news, scorer), current_bars(deliveries), news)
+    daily, bars = sentiment_by_day(news, scorer), current_bars(deliveries)
+    technicals = complete_indicators(within_news_span(bars, news).select(*bars.columns))
+    sentiment = daily.select("symbol", F.col("news_date").alias("trade_date"), "label", *SENTIMENT_FEATURES)
+    return join_one_to_one(sentiment, technicals, DAILY.columns).select(*FEATURE_TABLE)
 
 
 def market_feature_table(news: DataFrame, deliveries: DataFrame, scorer: Scorer, market_symbol: str) -> DataFrame:

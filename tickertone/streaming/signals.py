@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.concurrency import concurrently
 from tickertone.functions.dates import week_start
 from tickertone.models.trees import TreeModel, with_predictions
 from tickertone.operators.latest import latest_rows
 from tickertone.operators.metrics import is_right
 from tickertone.operators.sentiment import Scorer
-from tickertone.operators.series import DAILY, DAILY_BY_MODEL, NEWS
+from tickertone.operators.series import DAILY, DAILY_BY_MODEL
 from tickertone.schemas import PREDICTION, SCORED_ROWS, SYMBOL_DAY
 from tickertone.sources.stored_tables import VISIBLE, AppendTable, KeyedTable
+from tickertone.streaming.features import FeatureChanges
 from tickertone.streaming.job import StreamJob
-from tickertone.streaming.prices import LiveIndicators
-from tickertone.streaming.sentiment import DailySentiment
 
 # Sums differ in their last bits with the order of arrival; that must not decide on which side of a split a row falls.
 FEATURE_DECIMALS = 8
@@ -79,24 +77,11 @@ class LiveSignals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer, model: TreeModel):
         super().__init__(spark, folder)
         self.signals = KeyedTable(spark, f"{folder}/signals", SIGNALS, DAILY.columns, "trade_date")
-        self._sentiment = DailySentiment(spark, folder, scorer)
-        self._indicators = LiveIndicators(spark, folder)
+        self._changes = FeatureChanges(spark, folder, scorer)
         self._model = model
 
     def apply(self, batch: DataFrame, version: int) -> DataFrame:
-        changed_days, changed_bars = concurrently(
-            self.spark,
-            lambda: self._sentiment.apply(batch.where(F.isnotnull("row_id")), version),
-            lambda: self._indicators.apply(batch.where(F.isnotnull("bar_id")), version),
-        )
-        touched = changed_bars.select(*DAILY.columns).union(changed_days.select(*NEWS.columns))
-
-        days = self._sentiment.days.lookup(touched.toDF(*NEWS.columns), before=version + 1)
-        # The changed bars are at hand, so only the days with changed news need their bar looked up.
-        table, news_keys = self._indicators.bars, changed_days.select(*NEWS.columns).toDF(*DAILY.columns)
-        earlier = table.lookup(news_keys, before=version).withColumn("is_new", F.lit(False))
-        bars = latest_rows(changed_bars.withColumn("is_new", F.lit(True)).unionByName(earlier), table.keys, "is_new")
-        features = bars.join(days.drop(VISIBLE).withColumnRenamed("news_date", "trade_date"), DAILY.columns)
+        features = self._changes.apply(batch.where(F.isnotnull("row_id")), batch.where(F.isnotnull("bar_id")), version)
         settled = features.withColumns({name: F.round(name, FEATURE_DECIMALS) for name in self._model.features})
         return self.signals.write(with_predictions(settled, self._model), version)
 
