@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +54,14 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, f"{folder}/rows")
 
 
+class Relay(ExitStack):
+    """Stages a series of tables, each made from the one before, and keeps only the latest until the block ends."""
+
+    def pass_on(self, rows: DataFrame) -> DataFrame:
+        with self.pop_all():
+            return self.enter_context(staged(rows))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the actions inside the block. Lost blocks are computed again."""
