@@ -1,7 +1,7 @@
 """The main text of web pages, by wrappers induced from the other pages of their host."""
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,14 +17,15 @@ from tickertone.schemas import require_columns
 from tickertone.sources.workspace import materialize
 
 
-def main_texts(pages: DataFrame, cohort_pages: int = 64, cohort_chars: int = 16 << 20) -> DataFrame:
+def main_texts(pages: DataFrame, cohort_pages: int = 64, cohort_chars: int = 8 << 20) -> DataFrame:
     """Per row of pages (``page_id``, ``url``, ``html``): ``page_id``, ``url`` and the article as ``text``.
 
     The pages of a host are dealt by hash into cohorts of about ``cohort_pages``, so a host of any size is spread
     over the cluster with one shuffle. Every page is parsed once and takes part in the wrapper of its cohort; a
-    cohort with more than ``cohort_chars`` of HTML is split. Constant text is template. Of the varying slots, those
-    that the markup calls furniture, lists of links and those outside the article's element are left out too, since
-    menus, adverts and comments also vary. Blocks are joined by one line break.
+    cohort with more than ``cohort_chars`` of HTML is taken in parts, each aligned with the part before it. Constant
+    text is template. Of the varying slots, those that the markup calls furniture, lists of links and those outside
+    the article's element are left out too, since menus, adverts and comments also vary. Blocks are joined by one
+    line break.
 
     Null HTML, and a page without an article, give empty text. Pages without a host count as one host. A host with
     fewer than three different pages has no constant text and relies on the other rules. Repeated rows each get
@@ -46,27 +47,29 @@ def main_texts(pages: DataFrame, cohort_pages: int = 64, cohort_chars: int = 16
     layout = to_arrow_schema(schema)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cohort in _cohorts(batches, cohort_chars):
-            page_ids, urls, sources = zip(*cohort)
-            parsed = [parse_page(html) for html in sources]
-            wrapper = Wrapper(parsed)
-            texts = ["\n".join(wrapper.article(page)) for page in parsed]
-            yield pa.record_batch([list(page_ids), list(urls), texts], schema=layout)
+        for _, cohort in groupby(chain.from_iterable(map(_rows, batches)), key=lambda row: row[0]):
+            parsed = []
+            for part in _parts(cohort, cohort_chars):
+                _, page_ids, urls, sources = zip(*part)
+                earlier, parsed = parsed, [parse_page(html) for html in sources]
+                wrapper = Wrapper(earlier + parsed)
+                texts = ["\n".join(wrapper.article(page)) for page in parsed]
+                yield pa.record_batch([list(page_ids), list(urls), texts], schema=layout)
 
     return dealt.selectExpr("cohort", "page_id", "make_valid_utf8(url) AS url", "html").mapInArrow(extract, schema)
 
 
-def _cohorts(batches: Iterator[pa.RecordBatch], most_chars: int) -> Iterator[list[tuple]]:
-    def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-        sources = (html for block in blocks(batch["html"]) for html in as_strings(block))
-        return zip(*(batch[name].to_pylist() for name in ("cohort", "page_id", "url")), sources)
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    sources = chain.from_iterable(map(as_strings, blocks(batch["html"])))
+    return zip(*(batch[name].to_pylist() for name in ("cohort", "page_id", "url")), sources)
 
-    for _, members in groupby((row for batch in batches for row in rows(batch)), key=lambda row: row[0]):
-        cohort, chars = [], 0
-        for _, page_id, url, html in members:
-            if cohort and chars + len(html) > most_chars:
-                yield cohort
-                cohort, chars = [], 0
-            cohort.append((page_id, url, html))
-            chars += len(html)
-        yield cohort
+
+def _parts(rows: Iterator[tuple], most_chars: int) -> Iterator[list[tuple]]:
+    part, chars = [], 0
+    for row in rows:
+        if part and chars + len(row[-1]) > most_chars:
+            yield part
+            part, chars = [], 0
+        part.append(row)
+        chars += len(row[-1])
+    yield part

@@ -19,8 +19,15 @@ _LINE_BREAKS = frozenset(("br", "hr"))
 _UNSEEN = frozenset(
     "script style title template noscript svg math iframe object canvas audio video button select textarea".split()
 )
-_CELLS, _TERMS = frozenset(("td", "th")), frozenset(("dt", "dd"))
-_ENDS_OPEN = {"li": {"li"}, "tr": _CELLS | {"tr"}} | {tag: tags for tags in (_CELLS, _TERMS, HEADINGS) for tag in tags}
+# Elements whose start ends an open one of their kind, unless one of the enclosing elements was opened inside that.
+_SIBLINGS_WITHIN = {
+    ("li",): ("ul", "ol", "menu"),
+    ("dt", "dd"): ("dl",),
+    ("td", "th"): ("table",),
+    ("tr",): ("table",),
+    tuple(HEADINGS): (),
+}
+_ENDS_OPEN = {tag: (kind, enclosing) for kind, enclosing in _SIBLINGS_WITHIN.items() for tag in kind}
 
 # Elements, roles and words in classes and ids by which pages mark what surrounds their article.
 _FURNITURE_TAGS = frozenset("nav aside footer form menu dialog".split())
@@ -102,8 +109,7 @@ class _TreeBuilder(HTMLParser):
         unseen = tag in _UNSEEN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         if tag not in _INLINE and tag not in _UNSEEN:
             self.end_block()
-            while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS_OPEN.get(tag, ()):
-                self._close_innermost()
+            self._close_implied(tag)
         parent = self._open[-1][1]
         if unseen or parent is None:
             self._enter(tag, None)
@@ -144,6 +150,15 @@ class _TreeBuilder(HTMLParser):
         self._open.append((tag, node))
         self._open_counts[tag] += 1
 
+    def _close_implied(self, tag: str) -> None:
+        if self._open[-1][0] == "p":
+            self._close_innermost()
+        if tag in _ENDS_OPEN:
+            kind, enclosing = _ENDS_OPEN[tag]
+            nearest = next((name for name, _ in self._open[:-_DEEPEST:-1] if name in kind or name in enclosing), None)
+            if nearest in kind:
+                self.handle_endtag(nearest)
+
     def _close_innermost(self) -> str:
         self.end_block()
         tag, _ = self._open.pop()
