@@ -10,10 +10,9 @@ import string
 from collections.abc import Callable
 
 from tickertone.llm.pii_patterns import Span
-from tickertone.llm.pii_tagger import LABELS, NAME_CUES
+from tickertone.llm.pii_tagger import INTRODUCTIONS, LABELS, TITLES
 
 # In these templates, {name}, {phone} and {secret} are annotated. In the layouts, # stands for a digit.
-_INTRODUCTIONS = ("my name is {name}", "ich heiße {name}", "je m'appelle {name}", "me llamo {name}", "Name: {name}")
 _PHONE_CUES = ("call {phone}", "phone: {phone}", "Tel. {phone}", "fax {phone}", "mobile {phone}")
 _PHONE_LAYOUTS = ("(###) ###-####", "###-###-####", "###.###.####")
 _SECRET_NAMES = ("token", "password", "secret", "api_key", "access_key")
@@ -30,7 +29,7 @@ def planted(passage: str, seed: int) -> tuple[str, list[Span]]:
     draw = random.Random(seed)
     parts: list[Part] = [("{other}", word) for word in passage.split(" ")]
     makers: list[Callable[[random.Random], list[Part]]] = [
-        draw.choice((_titled_person, _titled_person, _introduced_person, _mailed_person, _phone, _secret)),
+        draw.choice((_announced_person, _announced_person, _mailed_person, _phone, _secret)),
         draw.choice((_other_names, _other_numbers, _other_code)),
     ]
     for part in (part for make in makers for part in make(draw)):
@@ -57,22 +56,17 @@ def _number(draw: random.Random, layout: str) -> str:
 
 def _code(draw: random.Random) -> str:
     alphabet = draw.choice(("0123456789abcdef", string.ascii_letters + string.digits))
-    return "".join(draw.choices(alphabet, k=draw.randint(20, 48)))
+    halves = ("".join(draw.choices(alphabet, k=draw.randint(10, 24))) for _ in range(2))
+    return draw.choice(string.digits).join(halves)
 
 
 def _bare_mentions(draw: random.Random, names: list[str]) -> list[Part]:
     return [("{name}", draw.choice([*names, " ".join(names)])) for _ in range(draw.randint(0, 4))]
 
 
-def _titled_person(draw: random.Random) -> list[Part]:
-    names, title = [_proper_noun(draw) for _ in range(draw.randint(1, 2))], draw.choice(NAME_CUES)
-    stop = "." if len(title) <= 4 and title not in ("Dear", "Herr", "Frau", "Miss") and draw.random() < 0.7 else ""
-    return [(f"{title}{stop} {{name}}", " ".join(names)), *_bare_mentions(draw, names)]
-
-
-def _introduced_person(draw: random.Random) -> list[Part]:
-    name = _proper_noun(draw)
-    return [(draw.choice(_INTRODUCTIONS), name), *_bare_mentions(draw, [name])[:2]]
+def _announced_person(draw: random.Random) -> list[Part]:
+    names, cue = [_proper_noun(draw) for _ in range(draw.randint(1, 2))], draw.choice(TITLES + INTRODUCTIONS)
+    return [(cue + draw.choice((" {name}", ". {name}")), " ".join(names)), *_bare_mentions(draw, names)]
 
 
 def _mailed_person(draw: random.Random) -> list[Part]:

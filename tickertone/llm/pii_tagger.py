@@ -15,18 +15,21 @@ from tickertone.llm.words import Words, combine
 
 LABELS = ("other", "name", "phone", "secret")
 
-# Titles and greetings that announce a name, in English, German, French and Spanish.
-NAME_CUES = (
+# Titles, greetings and two-word phrases that announce a name, in English, German, French and Spanish.
+TITLES = (
     *("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Dear"),
     *("Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sra"),
 )
+INTRODUCTIONS = ("name is", "ich heiße", "m'appelle", "me llamo")
 
 _LOWER, _UPPER, _DIGIT = 1, 2, 4
 _SIMILAR_LETTERS = 6
 _EDGE_KINDS = _NEIGHBOURS, _PLAIN_MENTIONS, _ANNOUNCED_MENTIONS, _MATCHED_MENTIONS = range(4)
 _TABLES_SHAPE = len(_EDGE_KINDS), len(LABELS), len(LABELS)
-_PENALTY = 0.05
-_STEPS, _RATE = 40, 0.25
+# Rarer features would be fitted to the chance company of a few entities.
+_LEAST_EXAMPLES = 8
+_PENALTY = 0.1
+_STEPS, _RATE = 50, 0.4
 
 
 class _Graph:
@@ -41,9 +44,11 @@ class _Graph:
         lengths, initial = words.ends - words.starts, classes[words.starts]
         mixture = np.bitwise_or.reduceat(classes, words.starts)
         size = np.where(mixture & _DIGIT, np.minimum(lengths, 20), np.digitize(lengths, (2, 32)))
-        shapes = size << 6 | initial << 3 | mixture
+        shapes = size << 6 | np.where(mixture & _DIGIT, _DIGIT | (mixture > _DIGIT), initial << 3 | mixture)
 
-        is_cue = np.isin(words.hashes, Words(NAME_CUES).hashes)
+        phrases = combine(*Words(INTRODUCTIONS).hashes.reshape(-1, 2).T)
+        is_cue = np.isin(words.hashes, Words(TITLES).hashes)
+        is_cue |= np.isin(combine(words.previous(words.hashes), words.hashes), phrases)
         announced = words.previous(is_cue) & (initial == _UPPER)
         self.features = self._features(shapes, is_cue, announced)
         announced |= words.previous(announced) & (initial == _UPPER) & (words.starts - words.previous(words.ends) == 1)
@@ -57,14 +62,13 @@ class _Graph:
         gap_start = np.maximum(words.previous(words.ends), words.text_starts[words.text_no])
         gap_end = np.minimum(np.append(words.starts, words.text_starts[-1])[1:], words.text_starts[words.text_no + 1] - 1)
         gap_before, gap_after = words.hash_between(gap_start, words.starts), words.hash_between(words.ends, gap_end)
-        word_before = words.previous(words.hashes)
         entered, left = combine(shapes, gap_before), combine(shapes, gap_after)
         observations = (
             (words.hashes,),
             (shapes, self.matched),
-            (entered, word_before),
-            (shapes, word_before, words.previous(word_before)),
-            (entered, words.previous(is_cue + 2 * announced), words.previous(shapes)),
+            (shapes, words.previous(words.hashes * ~is_cue)),
+            (entered, words.previous(is_cue + 2 * announced)),
+            (entered, words.previous(shapes)),
             (left, words.following(shapes), self.matched),
         )
         return [combine(kind, *parts) for kind, parts in enumerate(observations)]
@@ -120,7 +124,7 @@ class PiiTagger:
         graph = _Graph(texts)
         labels = _marked(graph.words, spans, LABELS)
         truth = np.eye(len(LABELS))[labels].T
-        space = FeatureSpace(graph.features, graph.words.text_no, min_examples=3)
+        space = FeatureSpace(graph.features, graph.words.text_no, _LEAST_EXAMPLES)
         numbers = space.numbers(graph.features)
         seen_pairs = np.array([truth[:, tails] @ truth[:, heads].T for tails, heads in graph.edges])
 
@@ -133,7 +137,8 @@ class PiiTagger:
             excess = beliefs.marginals() - truth
             pairs = (np.array([beliefs.pair_totals(kind) for kind in _EDGE_KINDS]) - seen_pairs) * learnable
             pairs[1:] = pairs[1:] + pairs[1:].transpose(0, 2, 1)
-            per_feature = np.stack([space.totals(numbers, row) for row in excess], axis=1)
+            # Scores are relative to "other", so that evidence for one kind says nothing for the rest.
+            per_feature = np.stack([np.zeros(len(space)), *(space.totals(numbers, row) for row in excess[1:])], axis=1)
             slopes = np.concatenate([pairs.ravel(), excess.sum(axis=1), per_feature.ravel()])
             return slopes + _PENALTY * (parameters - prior)
 
