@@ -17,6 +17,8 @@ from tickertone.sources.workspace import staged
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _EVIDENCE = pa.struct({"toxic_words": pa.float64(), "peak": pa.float64(), "n_words": pa.int64(), "spans": _SPANS})
 
+# Marginals below this are left out of a document's sum, or length alone would make it toxic.
+_NEGLIGIBLE_MARGINAL = 0.02
 _FAMILY_HASHES = 4
 _MOST_TELLING_FORMS = 100_000
 _LEAST_LOG_LIKELIHOOD_RATIO = 9.0
@@ -116,7 +118,8 @@ def _evidence(tagger: LinearChain, text: Column) -> Column:
         words = Words(as_strings(texts))
         marginals, peaks = tagger.marginals(words), np.zeros(len(texts))
         np.maximum.at(peaks, words.text_no, marginals)
-        totals = np.bincount(words.text_no, marginals, len(texts)).astype(np.float64)
+        counted = marginals * (marginals >= _NEGLIGIBLE_MARGINAL)
+        totals = np.bincount(words.text_no, counted, len(texts)).astype(np.float64)
         return pa.StructArray.from_arrays([totals, peaks, words.counts, _spans(words, marginals > 0.5)], type=_EVIDENCE)
 
     return map_blocks(text.cast("string"), tag, _EVIDENCE, "tag_toxic_spans")
@@ -151,7 +154,7 @@ def _family_leaders(sample: DataFrame) -> DataFrame:
 
 def _weak_spans(sample: DataFrame) -> Column:
     """Spans of the words in ``text`` that have a form which tells toxic documents from clean ones."""
-    telling = pd.Index(_telling_forms(sample).toArrow()["form"].to_numpy().view(np.uint64))
+    telling = pd.Index(_telling_forms(sample).view(np.uint64))
 
     def label(texts: pa.Array) -> pa.Array:
         words = Words(as_strings(texts))
@@ -160,7 +163,7 @@ def _weak_spans(sample: DataFrame) -> Column:
     return map_blocks("text", label, _SPANS, "label_toxic_words")
 
 
-def _telling_forms(sample: DataFrame) -> DataFrame:
+def _telling_forms(sample: DataFrame) -> np.ndarray:
     def forms(texts: pa.Array) -> pa.Array:
         words = Words(as_strings(texts))
         per_text = np.split(np.stack(word_forms(words), axis=1).view(np.int64), words.bounds[1:-1])
@@ -180,4 +183,5 @@ def _telling_forms(sample: DataFrame) -> DataFrame:
     )
     lifted = in_toxic / toxic_share >= _LEAST_LIFT * in_clean / (1 - toxic_share)
     telling = counts.where(lifted & (log_likelihood_ratio >= _LEAST_LOG_LIKELIHOOD_RATIO))
-    return telling.orderBy(log_likelihood_ratio.desc(), "form").limit(_MOST_TELLING_FORMS).select("form")
+    strongest = telling.orderBy(log_likelihood_ratio.desc(), "form").limit(_MOST_TELLING_FORMS)
+    return strongest.toArrow()["form"].to_numpy()
