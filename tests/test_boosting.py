@@ -7,14 +7,16 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tickertone.jobs import training
-from tickertone.models.boosting import BoostingSettings
-from tickertone.models.fitting import Fit, Layout, fit_models
+from tickertone.models.boosting import BoostingSettings, to_model
+from tickertone.models.fitting import Fit, fit_classifier, fit_models, fitted_trees, plan_bins
 from tickertone.models.per_symbol import fit_per_symbol, with_own_predictions
 from tickertone.models.shapley import with_contributions
+from tickertone.models.small_fits import fit_arrays
 from tickertone.models.store import load_model, save_model
 from tickertone.models.trees import LEAF, ROOT, Node, TreeModel, with_predictions
 from tickertone.models.validation import head_to_head, with_shuffled_features
@@ -24,6 +26,7 @@ from tickertone.schemas import FEATURES, SYMBOL_DAY, doubles
 from tickertone.sources.tables import small_table
 
 FEW_TREES = BoostingSettings(trees=6, depth=3)
+DEEP_TREES = BoostingSettings(trees=5, depth=4)
 
 
 def planted(spark, count, seed):
@@ -38,6 +41,26 @@ def planted(spark, count, seed):
     return small_table(spark, [(*key, *row) for key, row in zip(keys, zip(*values.values()))], schema)
 
 
+def continuous(spark, count, seed):
+    """Noisy rows of one instrument in which every value is different, and a tenth of two features is missing."""
+    generator = np.random.default_rng(seed)
+    values = generator.normal(size=(count, len(FEATURES)))
+    labels = values[:, 0] * values[:, 3] + np.sin(2 * values[:, 2]) + generator.normal(size=count) > 0
+    values[:, 2:4][generator.random((count, 2)) < 0.1] = np.nan
+    schema = {"row_id": "bigint", "symbol": "string", "label": "int", **doubles(FEATURES)}
+    return small_table(spark, [(no, "A", int(labels[no]), *values[no]) for no in range(count)], schema)
+
+
+@pytest.fixture(scope="module")
+def noisy(spark):
+    return continuous(spark, 3000, seed=3)
+
+
+@pytest.fixture(scope="module")
+def unseen(spark):
+    return continuous(spark, 3000, seed=4)
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     return planted(spark, 900, seed=1)
@@ -54,33 +77,55 @@ def test_a_planted_rule_is_learned_with_its_missing_values(spark, model):
     assert all(max(tree) < 2**4 and tree[ROOT].cover == 900 for tree in model.trees.values())
 
 
-def test_stumps_equal_a_search_of_every_split(rows):
-    table = rows.toPandas()
-    margins, expected = np.zeros(len(table)), []
-    for _ in range(4):
-        probability = 1 / (1 + np.exp(-margins))
-        slope, curvature = probability - table.label.to_numpy(), probability * (1 - probability)
-        candidates = []
-        for name, cut, missing_left in itertools.product(FEATURES, range(1, 21), (True, False)):
-            left = np.where(np.isfinite(table[name]), table[name] < cut, missing_left)
-            steps = [-slope[side].sum() / (curvature[side].sum() + 1) for side in (left, ~left)]
-            gain = -steps[0] * slope[left].sum() - steps[1] * slope[~left].sum()
-            candidates.append((gain, name, 0.3 * np.where(left, *steps)))
-        _, name, outputs = max(candidates, key=lambda candidate: candidate[0])
-        margins += outputs
-        expected.append(name)
+def test_deep_trees_equal_a_search_of_every_split_one_tree_at_a_time(noisy):
+    table, settings = noisy.toPandas(), replace(DEEP_TREES, bins=32)
+    splits = [
+        np.where(table[name].isna(), missing_left, table[name] < edge)
+        for name in FEATURES
+        for edge in (*np.nanquantile(table[name], np.arange(1, 32) / 32, method="inverted_cdf"), np.inf)
+        for missing_left in (False, True)
+    ]
 
-    (stumps,) = fit_models(rows, [Fit(BoostingSettings(trees=4, depth=1))])
-    assert [tree[ROOT].feature for tree in stumps.trees.values()] == expected
-    found = with_predictions(rows, stumps).toPandas().set_index("row_id").pred_prob[table.row_id]
-    np.testing.assert_allclose(found, 1 / (1 + np.exp(-margins)), atol=1e-4)
+    def outputs(members, targets, depth):
+        parts = [(members & left, members & ~left) for left in splits if depth]
+        parts = [sides for sides in parts if min(map(np.sum, sides)) >= settings.min_leaf_rows]
+        if not parts:
+            return members * targets[members].mean()
+        best = min(parts, key=lambda sides: sum(side.sum() * targets[side].var() for side in sides))
+        return sum(outputs(side, targets, depth - 1) for side in best)
 
+    labels, everyone = table.label.to_numpy(), np.ones(len(table), bool)
+    margins = 2 * outputs(everyone, 2.0 * labels - 1, 4)
+    for _ in range(settings.trees - 1):
+        margins += 0.3 * outputs(everyone, 4 * (labels - 1 / (1 + np.exp(-margins))), 4)
 
-def test_trees_depend_neither_on_the_layout_nor_on_other_fits(rows, model):
-    scattered = Layout(block_rows=50, most_task_rows=300, fan_in=2, passes_per_cache=3)
-    fits = [Fit(FEW_TREES, ["neg_avg"], F.col("symbol") == "B"), Fit(replace(FEW_TREES, trees=8))]
-    _, longer = fit_models(rows.repartition(5), fits, scattered)
-    assert longer.first_trees(6) == model
+    values = {name: table[name].to_numpy() for name in FEATURES}
+    for fitted in fit_arrays(values, labels, settings), fit_models(noisy, [Fit(settings)])[0]:
+        np.testing.assert_allclose(fitted.margins(values), margins, atol=1e-9)
+
+
+def test_exported_trees_score_as_spark_ml_does(spark, noisy, unseen):
+    ((binning, row_count),) = plan_bins(noisy, [Fit(DEEP_TREES)])
+    classifier = fit_classifier(noisy, row_count, binning, DEEP_TREES)
+    binned = unseen.withColumn("bins", array_to_vector(binning.as_column()))
+    expected = classifier.transform(binned).select("row_id", vector_to_array("probability")[1].alias("pred_prob"))
+    exported = to_model(fitted_trees(spark, classifier), binning, DEEP_TREES)
+    assert_same_rows(with_predictions(unseen, exported).select("row_id", "pred_prob"), expected, tolerance=1e-12)
+    assert noisy.select(binning.as_column()[0]).distinct().count() == 256
+
+
+def test_trees_depend_neither_on_the_partitions_nor_on_other_fits(spark):
+    rows = continuous(spark, 20_000, seed=5)
+    (alone,) = fit_models(rows.repartition(4), [Fit(DEEP_TREES)])
+    fits = [Fit(FEW_TREES, ["neg_avg"], F.col("row_id") < 500), Fit(replace(DEEP_TREES, trees=7))]
+    assert fit_models(rows.repartition(8), fits)[1].first_trees(5) == alone
+
+
+@pytest.mark.parametrize("condition", ["row_id = 0", "row_id < 3", "label = 1"])
+def test_a_few_rows_or_one_class_give_a_model_too(rows, condition):
+    chosen = rows.where(condition)
+    (fitted,) = fit_models(chosen, [Fit(replace(FEW_TREES, trees=2))])
+    assert head_to_head(chosen, {"own": fitted}).first().own_accuracy > 0.5
 
 
 def test_no_rows_is_an_error(rows):
@@ -139,7 +184,10 @@ def test_a_symbol_too_large_for_a_task_gets_the_same_model(spark, rows, tmp_path
     fit_per_symbol(rows, in_tasks, FEW_TREES)
     fit_per_symbol(rows, spread, FEW_TREES, task_rows=400)
     own = load_model(spark, spread, "A")
-    assert own == load_model(spark, in_tasks, "A")
+    # A split between missing and known values has a mirror image that is just as good, so sides are not compared.
+    for one, other in zip(own.trees.values(), load_model(spark, in_tasks, "A").trees.values(), strict=True):
+        nodes = [sorted((node.cover, node.feature, node.leaf_value) for node in tree.values()) for tree in (one, other)]
+        assert nodes[0] == [pytest.approx(node, abs=1e-12) for node in nodes[1]]
     assert own.trees[1][ROOT].cover == 600
 
     with_unknown = rows.replace("B", "unknown", "symbol")
@@ -150,11 +198,26 @@ def test_a_symbol_too_large_for_a_task_gets_the_same_model(spark, rows, tmp_path
         load_model(spark, spread, "unknown")
 
 
-def test_shuffling_is_a_permutation_across_groups(spark):
+def test_both_routes_per_symbol_give_one_model_on_continuous_values(spark, noisy, unseen, tmp_path):
+    models = []
+    for task_rows in (10_000, 100):
+        fit_per_symbol(noisy, f"{tmp_path}/{task_rows}", replace(DEEP_TREES, trees=10), task_rows=task_rows)
+        models.append(load_model(spark, f"{tmp_path}/{task_rows}", "A"))
+    assert_same_rows(*[with_predictions(unseen, each) for each in models], tolerance=1e-12)
+
+
+def test_shuffling_is_one_permutation_of_all_rows(spark):
     rows = spark.range(25_000).selectExpr("id AS row_id", "id AS x")
-    pairs = with_shuffled_features(rows, 25_000, ["x"]).select("x", F.col("shuffled.x").alias("other")).toPandas()
+    pairs = with_shuffled_features(rows, ["x"]).select("x", F.col("shuffled.x").alias("other")).toPandas()
     assert sorted(pairs.other) == list(range(25_000))
     assert abs(pairs.x.corr(pairs.other)) < 0.03
+    successor, cycles = dict(zip(pairs.x, pairs.other)), []
+    while successor:
+        before, row = len(successor), next(iter(successor))
+        while row in successor:
+            row = successor.pop(row)
+        cycles.append(before - len(successor))
+    assert max(cycles) > 10_000 and 3 < len(cycles) < 25
 
 
 def test_contributions_equal_shapley_values_over_all_subsets(spark, odd, odd_dir):

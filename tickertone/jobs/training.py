@@ -22,7 +22,7 @@ from tickertone.operators.metrics import class_report, is_right
 from tickertone.schemas import FEATURES, doubles
 from tickertone.sources.csv_files import write_csv
 from tickertone.sources.tables import small_table, write_table
-from tickertone.sources.workspace import cached, materialize
+from tickertone.sources.workspace import cached, materialize, staged
 
 TRAINING_COLUMNS = ("trade_date", "label", *FEATURES)
 REPORT_FOLDER = "validation_report"
@@ -94,7 +94,7 @@ def promote_if_better(features: DataFrame, model_path: str, settings: BoostingSe
 def compare_with_mllib(
     features: DataFrame, pipeline_path: str, settings: BoostingSettings = VALIDATION_SETTINGS
 ) -> DataFrame:
-    """Fit our learner and Spark ML's on the last fold, save the latter to a new path, and test both."""
+    """Fit the binned model and a plain pipeline on the last fold, save the latter to a new path, and test both."""
     rows = labelled(features)
     fold = plan_folds(rows)[-1]
     past, latest = rows.where(fold.trains), rows.where(fold.tests)
@@ -103,7 +103,7 @@ def compare_with_mllib(
         lambda: fit_models(past, [Fit(settings)]),
         lambda: fit_pipeline(past, settings).save(pipeline_path),
     )
-    ours = with_predictions(latest, model).withColumn("learner", F.lit("histogram"))
+    ours = with_predictions(latest, model).withColumn("learner", F.lit("binned"))
     theirs = with_pipeline_predictions(latest, PipelineModel.load(pipeline_path)).withColumn("learner", F.lit("mllib"))
     scores = [F.count("*").alias("test_rows"), share(is_right()).alias("accuracy"), F.avg(log_loss()).alias("log_loss")]
     return ours.unionByName(theirs).groupBy("learner").agg(*scores)
@@ -113,6 +113,6 @@ def train_per_symbol(
     features: DataFrame, model_path: str, settings: BoostingSettings = VALIDATION_SETTINGS
 ) -> DataFrame:
     """Save a model per instrument and return its predictions for the last sixth of that instrument's dates."""
-    rows = materialize(with_holdout(labelled(features)), "holdout")
-    fit_per_symbol(rows.where(~F.col("is_test")), model_path, settings)
-    return with_own_predictions(rows.where("is_test").drop("is_test"), model_path)
+    with staged(with_holdout(labelled(features))) as rows:
+        fit_per_symbol(rows.where(~F.col("is_test")), model_path, settings)
+        return materialize(with_own_predictions(rows.where("is_test").drop("is_test"), model_path), "held-out")

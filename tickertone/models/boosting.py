@@ -1,193 +1,57 @@
-"""The arithmetic of gradient boosting on log loss: what a task sums up, and what the sums decide.
+"""The settings of gradient boosting on log loss (Friedman, 2001), and its trees as a direction model."""
 
-Splits and leaf values use first and second derivatives (Friedman, Hastie and Tibshirani, 2000; Chen and
-Guestrin, 2016), and each split learns where missing values go. ``models.fitting`` runs this on Spark.
-
-A pass over the data is the unit of cost there, so consecutive trees grow at once, each one level behind the
-one before: n trees of depth d take n + d - 1 passes instead of n * d. Upper splits are chosen while the last
-few trees are unfinished, but a tree's lowest splits and its leaf values always see all earlier trees.
-"""
-
-import math
-import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
-import numpy as np
-
-from tickertone.models.trees import (
-    LEAF,
-    ROOT,
-    FeatureValues,
-    Node,
-    Tree,
-    TreeModel,
-    leaf_positions,
-    leaves,
-    logistic,
-    tree_output,
-)
+from tickertone.models.binning import Binning
+from tickertone.models.trees import Node, TreeModel
 
-VALUE_BINS = 63
-MISSING_BIN = VALUE_BINS
-BINS = VALUE_BINS + 1
-_BIN_AS_VALUE = np.array([*range(VALUE_BINS), np.nan], np.float32)
-
-# Derivatives are multiples of 2**-16, so their sums are exact and do not depend on partitioning or retries.
-_GRID = 2.0**16
-_SMALLEST_GAIN = 1e-6
-# Sums by this many combinations of leaves still fit the processor's cache.
-_MOST_CELLS = 64
-
-Edges = Mapping[str, np.ndarray]
-"""Per feature, the increasing values at which a new bin starts; fewer than ``VALUE_BINS``."""
+SMALLEST_GAIN = 1e-12
+"""A split that lowers the variance by less is rounding noise."""
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """``min_child_weight`` is the least sum of second derivatives in a leaf. ``seed`` settles ties between features."""
+    """``learning_rate`` is the share of a Newton step that a tree takes where the probability is one half."""
 
     trees: int = 100
     depth: int = 4
     learning_rate: float = 0.3
-    l2: float = 1.0
-    min_child_weight: float = 1.0
+    bins: int = 256
+    min_leaf_rows: int = 4
     seed: int = 42
 
     def __post_init__(self):
-        if min(self.trees, self.depth, self.learning_rate, self.l2, self.min_child_weight) <= 0:
-            raise ValueError(f"boosting settings must be positive: {self}")
+        if min(self.trees, self.depth, self.learning_rate, self.bins - 1, self.min_leaf_rows) <= 0:
+            raise ValueError(f"boosting needs positive settings and two bins at least: {self}")
+
+    def step_size(self, tree_no: int) -> float:
+        """A tree's weight as Spark ML counts it, in halves of the log odds. The first is not shrunk."""
+        return 1.0 if tree_no == 1 else self.learning_rate / 2
 
 
 FINAL_SETTINGS = BoostingSettings()
 VALIDATION_SETTINGS = BoostingSettings(trees=50)
 
 
-def to_bins(values: FeatureValues, edges: Edges) -> np.ndarray:
-    """Bin numbers with one row per feature of ``edges``."""
-    bins = [
-        np.where(np.isnan(values[name]), MISSING_BIN, starts.searchsorted(values[name], "right"))
-        for name, starts in edges.items()
-    ]
-    return np.array(bins, np.uint8)
-
-
-class Block:
-    """Binned training rows with the log odds that the trees added so far give them."""
-
-    def __init__(
-        self, features: Sequence[str], bins: np.ndarray, labels: np.ndarray, margins: np.ndarray | None = None
-    ):
-        self.bins, self.labels = bins, labels
-        self.margins = np.zeros(len(labels)) if margins is None else margins
-        self._values = dict(zip(features, _BIN_AS_VALUE.take(bins)))
-
-    def add(self, trees: Sequence[Tree]) -> "Block":
-        self.margins = sum((tree_output(tree, self._values) for tree in trees), self.margins)
-        return self
-
-    def histograms(self, trees: Sequence[Tree]) -> np.ndarray:
-        """Sums by leaf, feature and bin: first derivatives in the real part, second ones in the imaginary part."""
-        probability = logistic(self.margins)
-        derivatives = np.empty(len(self.labels), complex)
-        derivatives.real = np.rint((probability - self.labels) * _GRID) / _GRID
-        derivatives.imag = np.rint(probability * (1 - probability) * _GRID) / _GRID
-        groups = _summed_together(trees, most_cells=min(_MOST_CELLS, len(self.labels) // BINS))
-        return np.concatenate([sums for group in groups for sums in self._sums_by_leaf(group, derivatives)])
-
-    def leaf_counts(self, trees: Sequence[Tree]) -> np.ndarray:
-        counts = [np.bincount(leaf_positions(tree, self._values), minlength=len(leaves(tree))) for tree in trees]
-        return np.concatenate(counts)
-
-    def _sums_by_leaf(self, trees: Sequence[Tree], derivatives: np.ndarray) -> Iterator[np.ndarray]:
-        """Each tree's histograms. Rows are summed once, by their combination of leaves, instead of once per tree."""
-        sizes = [len(leaves(tree)) for tree in trees]
-        cells = 0
-        for tree, size in zip(trees, sizes):
-            cells = cells * size + leaf_positions(tree, self._values)
-        offsets = cells * BINS
-        sums = np.zeros((len(self.bins), math.prod(sizes) * BINS), complex)
-        for feature_sums, feature_bins in zip(sums, self.bins):
-            np.add.at(feature_sums, offsets + feature_bins, derivatives)
-        for size in sizes:
-            by_leaf = sums.reshape(len(self.bins), size, -1, BINS)
-            yield by_leaf.sum(axis=2).swapaxes(0, 1)
-            sums = by_leaf.sum(axis=1)
-
-
-def _summed_together(trees: Sequence[Tree], most_cells: int) -> list[list[Tree]]:
-    """Runs of trees whose leaves have at most ``most_cells`` combinations."""
-    groups: list[list[Tree]] = []
-    for tree in trees:
-        if groups and math.prod(len(leaves(each)) for each in (*groups[-1], tree)) <= most_cells:
-            groups[-1].append(tree)
-        else:
-            groups.append([tree])
-    return groups
-
-
-class Booster:
-    """The trees of one fit. While ``growing`` has any, pass their histograms under ``finished`` to ``advance``."""
-
-    def __init__(self, edges: Edges, settings: BoostingSettings):
-        self.features = tuple(edges)
-        self.finished: list[Tree] = []
-        self.growing: list[Tree] = [{ROOT: Node()}]
-        self._edges, self._settings = edges, settings
-        self._random = np.random.default_rng(settings.seed)
-        self._passes = 0
-
-    def advance(self, histograms: np.ndarray) -> None:
-        """Give every growing tree one more level, finish the oldest and start the next."""
-        places = [(tree, number) for tree in self.growing for number in leaves(tree)]
-        for (tree, number), nodes in zip(places, self._best_splits(histograms.reshape(len(places), -1, BINS))):
-            tree.update(zip((number, 2 * number, 2 * number + 1), nodes))
-        self._passes += 1
-        if self._passes >= self._settings.depth:
-            self.finished.append(self.growing.pop(0))
-        if self._passes < self._settings.trees:
-            self.growing.append({ROOT: Node()})
-
-    def model(self, leaf_counts: np.ndarray) -> TreeModel:
-        """The finished trees with values in place of bin numbers, given the training rows in their leaves."""
-        counts = map(int, leaf_counts)
-        trees = {tree_no: self._on_values(tree, counts) for tree_no, tree in enumerate(self.finished, 1)}
-        return TreeModel(self.features, trees, asdict(self._settings))
-
-    def _on_values(self, binned: Tree, leaf_counts: Iterator[int]) -> Tree:
-        tree = {number: binned[number]._replace(cover=next(leaf_counts)) for number in leaves(binned)}
-        for number, node in sorted(binned.items(), reverse=True):
-            if node.feature != LEAF:
-                # A split after the last bin parts the missing values from all others.
-                starts = [*self._edges[node.feature].tolist(), sys.float_info.max]
-                cover = tree[2 * number].cover + tree[2 * number + 1].cover
-                tree[number] = node._replace(split_value=starts[int(node.split_value) - 1], cover=cover)
-        return dict(sorted(tree.items()))
-
-    def _best_splits(self, histograms: np.ndarray) -> Iterator[tuple[Node, ...]]:
-        """For each leaf, its best split with two new leaves, or just the leaf if no split gains anything."""
-        order = self._random.permutation(len(self.features))
-        below = histograms[:, order, :VALUE_BINS].cumsum(axis=2)
-        missing = histograms[:, order, MISSING_BIN:]
-        # Every candidate split at once, by leaf, feature, side of the missing values and last bin on the left.
-        left = np.stack([below + missing, below], axis=2)
-        whole = histograms[:, 0].sum(axis=1)
-        right = whole[:, None, None, None] - left
-        allowed = np.minimum(left.imag, right.imag) >= self._settings.min_child_weight
-        scores = (self._score(left) + self._score(right)) * allowed
-
-        for leaf, candidates in enumerate(scores):
-            best = np.unravel_index(candidates.argmax(), candidates.shape)
-            if candidates[best] - self._score(whole[leaf]) > _SMALLEST_GAIN:
-                feature, missing_right, last_left_bin = map(int, best)
-                split = Node(self.features[order[feature]], last_left_bin + 1.0, not missing_right)
-                yield split, self._leaf(left[leaf][best]), self._leaf(right[leaf][best])
-            else:
-                yield (self._leaf(whole[leaf]),)
-
-    def _score(self, sums: np.ndarray) -> np.ndarray:
-        """Twice the loss that a full Newton step would save on rows with these sums."""
-        return sums.real**2 / (sums.imag + self._settings.l2)
-
-    def _leaf(self, sums: complex) -> Node:
-        return Node(leaf_value=float(-self._settings.learning_rate * sums.real / (sums.imag + self._settings.l2)))
+class FittedNode(NamedTuple):
+    """A node of a regression tree on bin numbers: its rows, their mean target, and its split unless it is a leaf."""
+
+    rows: int
+    mean: float
+    column: int = -1
+    threshold: float | None = None
+
+
+def to_model(fitted: Iterable[Mapping[int, FittedNode]], binning: Binning, settings: BoostingSettings) -> TreeModel:
+    """Regression trees on bin numbers, their nodes numbered as in ``trees.Tree``, as trees on the features."""
+
+    def converted(tree_no: int, tree: Mapping[int, FittedNode], number: int) -> Node:
+        rows, mean, column, threshold = tree[number]
+        if threshold is None:
+            return Node(leaf_value=2 * settings.step_size(tree_no) * mean, cover=rows)
+        return binning.split(column, threshold, tree[2 * number].rows, tree[2 * number + 1].rows)
+
+    trees = {no: {number: converted(no, tree, number) for number in sorted(tree)} for no, tree in enumerate(fitted, 1)}
+    return TreeModel(binning.features, trees, asdict(settings))

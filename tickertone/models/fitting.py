@@ -1,32 +1,32 @@
-"""Fit boosted trees on a DataFrame of any size.
+"""Fit boosted trees on a DataFrame of any size, with Spark ML.
 
-Rows are binned once and stay spread over the executors. In each pass every task sums histograms over its rows,
-Spark adds them up, and the totals, whose size does not depend on the number of rows, decide the next splits.
-Several fits, such as the folds of a validation, share the same passes.
-
-Spark ML's own boosted trees reject missing values, take four jobs per tree and cannot share them between
-fits; ``models.mllib_baseline`` keeps them at hand for comparison.
+Each fit bins its own rows at exact ranks and hands them to ``GBTClassifier``, which keeps them on the executors
+and checkpoints into the shared folder. Its trees are then read into the node table that all scoring uses.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.concurrency import concurrently
 from tickertone.functions.numeric import finite
-from tickertone.limits import collect_bounded
-from tickertone.models.blocks import BlockTable, membership_column, pack
-from tickertone.models.boosting import VALUE_BINS, Block, Booster, BoostingSettings, Edges
-from tickertone.models.trees import Tree, TreeModel, feature_columns
-from tickertone.operators.profiling import equal_shares, for_sketching
+from tickertone.models.binning import Binning, exact_edges
+from tickertone.models.boosting import SMALLEST_GAIN, BoostingSettings, FittedNode, to_model
+from tickertone.models.trees import ROOT, TreeModel
 from tickertone.schemas import FEATURES, require_columns
-from tickertone.sources.workspace import cached, staged
+from tickertone.sources.workspace import scratch_folder
 
-_EDGE_ACCURACY = 1000
+# Spark ML looks for thresholds in a sample of maxBins squared rows. The largest value whose square is an int makes it
+# see every bin; it sizes its histograms by the bins that it finds.
+_MAX_BINS_FOR_NO_SAMPLING = 46_340
+_TASK_ROWS_AT_SCALE = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -42,76 +42,68 @@ class Fit:
         return F.lit(True) if self.where is None else self.where
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How the work is spread. None of this changes the trees."""
+def fit_models(labelled: DataFrame, fits: Sequence[Fit]) -> list[TreeModel]:
+    """Fit one model per entry of ``fits`` on rows labelled 0 or 1. Each sees its own rows alone, also for its bins."""
+    spark = labelled.sparkSession
 
-    block_rows: int = 1 << 15
-    fewest_task_rows: int = 1 << 15
-    most_task_rows: int = 1 << 23
-    # No task, and not the application either, adds up many more partial sums than this.
-    fan_in: int = 32
-    # Cached log odds are rebuilt this often; in between, tasks apply the newer trees on the fly.
-    passes_per_cache: int = 18
+    def fit_one(fit: Fit, binning: Binning, row_count: int) -> TreeModel:
+        classifier = fit_classifier(labelled.where(fit.membership), row_count, binning, fit.settings)
+        return to_model(fitted_trees(spark, classifier), binning, fit.settings)
 
+    return concurrently(spark, *[partial(fit_one, fit, *plan) for fit, plan in zip(fits, plan_bins(labelled, fits))])
 
-def fit_models(labelled: DataFrame, fits: Sequence[Fit], layout: Layout = Layout()) -> list[TreeModel]:
-    """Fit one model per entry of ``fits`` on rows labelled 0 or 1. Each sees its own rows alone, also for its bins."""
+
+def plan_bins(labelled: DataFrame, fits: Sequence[Fit]) -> list[tuple[Binning, int]]:
+    """The binning and the number of rows of each fit."""
     features = sorted({name for fit in fits for name in fit.features})
     require_columns(labelled, ["label", *features], "training rows")
-    memberships = [fit.membership.alias(membership_column(number)) for number, fit in enumerate(fits)]
-    rows = labelled.select(*feature_columns(features), "label", *memberships)
-    edges, row_count = _bin_edges(rows, fits, features)
-    boosters = [Booster(own_edges, fit.settings) for own_edges, fit in zip(edges, fits)]
-
-    cores = labelled.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(row_count / layout.fewest_task_rows))
-    tasks = max(2, busy_cores, math.ceil(row_count / layout.most_task_rows))
-    # Written blocks cut the lineage: after losing an executor only its share is read again.
-    with staged(pack(rows.repartition(tasks), edges, layout.block_rows)) as blocks:
-        table = BlockTable(blocks, [booster.features for booster in boosters], tasks, layout.fan_in)
-        while any(booster.growing for booster in boosters):
-            _run_passes(table, boosters, layout.passes_per_cache)
-        counters = [partial(Block.leaf_counts, trees=booster.finished) for booster in boosters]
-        leaf_counts = table.add_up(dict(enumerate(counters)))
-    return [booster.model(leaf_counts[number].real) for number, booster in enumerate(boosters)]
-
-
-def _bin_edges(rows: DataFrame, fits: Sequence[Fit], features: Sequence[str]) -> tuple[list[Edges], int]:
-    """Each fit's bin edges from quantile sketches, and the number of training rows of all fits together."""
-    shares = equal_shares(VALUE_BINS)
-    sketches = [F.percentile_approx(finite(name), shares, _EDGE_ACCURACY).alias(name) for name in features]
-    memberships = F.array(*map(membership_column, range(len(fits))))
-    per_fit = (
-        for_sketching(rows)
-        .select(*features, F.posexplode(memberships).alias("_fit", "_is_member"))
-        .where("_is_member")
-        .groupBy("_fit")
-        .agg(F.count("*").alias("_rows"), *sketches)
-    )
-    summaries = sorted(collect_bounded(per_fit, len(fits), "fits"))
-    if len(summaries) < len(fits):
+    members = labelled.select(*features, F.posexplode(F.array(*[fit.membership for fit in fits])).alias("_fit", "_in"))
+    known = [F.count(finite(name)).alias(name) for name in features]
+    counts = sorted(members.where("_in").groupBy("_fit").agg(F.count("*").alias("_rows"), *known).collect())
+    if len(counts) < len(fits):
         raise ValueError("there are no labelled rows to learn from")
-    edges = [{name: np.unique(summary[name] or []) for name in fit.features} for fit, summary in zip(fits, summaries)]
-    return edges, sum(summary["_rows"] for summary in summaries)
-
-
-def _run_passes(stored: BlockTable, boosters: Sequence[Booster], passes: int) -> None:
-    """Cache the log odds of the trees so far, and advance the unfinished fits up to ``passes`` times on them."""
-    applied = {number: list(booster.finished) for number, booster in enumerate(boosters) if booster.growing}
-    table = stored.with_margins(applied)
-    with cached(table.blocks):
-        for _ in range(passes):
-            measures = {
-                number: partial(_histograms, newer=booster.finished[len(applied[number]) :], growing=booster.growing)
-                for number, booster in enumerate(boosters)
-                if booster.growing
-            }
-            if not measures:
-                return
-            for number, histograms in table.add_up(measures).items():
-                boosters[number].advance(histograms)
-
-
-def _histograms(block: Block, newer: Sequence[Tree], growing: Sequence[Tree]) -> np.ndarray:
-    return block.add(newer).histograms(growing)
+
+    plans, subsets = [], [(fit.membership, fit.settings.bins) for fit in fits]
+    for fit, counted, edges in zip(fits, counts, exact_edges(labelled, features, subsets)):
+        has_missing = [name for name in fit.features if counted[name] < counted["_rows"]]
+        plans.append((Binning({name: edges[name] for name in fit.features}, has_missing), counted["_rows"]))
+    return plans
+
+
+def fit_classifier(
+    rows: DataFrame, row_count: int, binning: Binning, settings: BoostingSettings
+) -> GBTClassificationModel:
+    """Spark ML's model over a vector column ``bins``.
+
+    Rows are dealt out and ordered by their values, into a number of tasks that only their count decides, so
+    neither the input's partitions nor the number of cores changes even the rounding of a task's sums.
+    """
+    tasks = math.ceil(max(math.sqrt(row_count) / 128, row_count / _TASK_ROWS_AT_SCALE))
+    binned = rows.select("label", binning.as_column().alias("bins"), F.hash(*binning.features).alias("share"))
+    dealt = binned.repartition(tasks, "share").sortWithinPartitions("share", "bins", "label")
+    classifier = GBTClassifier(
+        featuresCol="bins",
+        maxIter=settings.trees,
+        maxDepth=settings.depth,
+        stepSize=settings.step_size(tree_no=2),
+        maxBins=_MAX_BINS_FOR_NO_SAMPLING,
+        minInstancesPerNode=settings.min_leaf_rows,
+        minInfoGain=SMALLEST_GAIN,
+        seed=settings.seed,
+    )
+    return classifier.fit(dealt.select("label", array_to_vector(F.col("bins")).alias("bins")))
+
+
+def fitted_trees(spark: SparkSession, classifier: GBTClassificationModel) -> list[dict[int, FittedNode]]:
+    """The trees of a model, read from its saved form, where parents come before their children."""
+    with scratch_folder(spark) as folder:
+        classifier.save(f"{folder}/model")
+        saved = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*").collect()
+    trees, numbers = defaultdict(dict), defaultdict(lambda: ROOT)
+    for node in sorted(saved, key=lambda node: (node.treeID, node.id)):
+        number, split = numbers[node.treeID, node.id], ()
+        if node.leftChild >= 0:
+            numbers[node.treeID, node.leftChild], numbers[node.treeID, node.rightChild] = 2 * number, 2 * number + 1
+            split = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]
+        trees[node.treeID][number] = FittedNode(node.rawCount, node.prediction, *split)
+    return list(trees.values())

@@ -1,4 +1,7 @@
-"""Spark ML's own boosted trees, as a yardstick for ours and for teams that serve ``PipelineModel`` files."""
+"""Boosted trees as a plain Spark ML pipeline, for teams that serve ``PipelineModel`` files.
+
+Unlike ``models.fitting``, it takes its thresholds from a sample and always sorts missing values lowest.
+"""
 
 import sys
 from collections.abc import Sequence
@@ -9,7 +12,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from tickertone.models.boosting import BINS, BoostingSettings
+from tickertone.models.boosting import BoostingSettings
 from tickertone.models.trees import with_calls
 from tickertone.schemas import FEATURES, PREDICTION, require_columns
 
@@ -24,9 +27,9 @@ def fit_pipeline(labelled: DataFrame, settings: BoostingSettings, features: Sequ
         featuresCol="_features",
         maxIter=settings.trees,
         maxDepth=settings.depth,
-        # Its leaves hold halves of the log odds.
-        stepSize=settings.learning_rate / 2,
-        maxBins=BINS,
+        stepSize=settings.step_size(tree_no=2),
+        maxBins=settings.bins,
+        minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
     )
     stages = [

@@ -1,10 +1,10 @@
 """One direction model per instrument."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import asdict
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,20 +12,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickertone.functions.numeric import sigmoid
-from tickertone.models.boosting import VALIDATION_SETTINGS, VALUE_BINS, Block, Booster, BoostingSettings, to_bins
+from tickertone.models.boosting import VALIDATION_SETTINGS, BoostingSettings
 from tickertone.models.fitting import Fit, fit_models
+from tickertone.models.small_fits import fit_arrays
 from tickertone.models.store import description, read_nodes, save_nodes
-from tickertone.models.trees import FeatureValues, TreeModel, feature_arrays, feature_columns, with_calls
+from tickertone.models.trees import TreeModel, feature_arrays, feature_columns, with_calls
 from tickertone.operators.series import DAILY
 from tickertone.operators.skew import SALT, Salting, join_per_key
 from tickertone.schemas import FEATURES, TREE_NODES, ddl, require_columns
 from tickertone.sources.tables import small_table
-from tickertone.sources.workspace import materialize
+from tickertone.sources.workspace import staged
 
 TASK_ROWS = 250_000
 """The most rows of one instrument, about 20 MB, that a single task takes on."""
 
-_FITS_AT_ONCE = 64
+_FITS_AT_ONCE = 16
 _SYMBOL_NODES = {"symbol": "string", **TREE_NODES}
 
 
@@ -60,7 +61,7 @@ def fit_per_symbol(
     """Fit a model on each instrument's own rows and save them all, for ``load_model(spark, path, symbol)``.
 
     Instruments are fitted side by side, each within a task. One with more than ``task_rows`` rows is spread
-    over the cluster instead, by the same learner.
+    over the cluster instead, where Spark ML takes the same steps on the same bins.
     """
     require_columns(labelled, ["symbol", "label", *features], "training rows")
     spark = labelled.sparkSession
@@ -69,7 +70,7 @@ def fit_per_symbol(
     node_schema = to_arrow_schema(StructType.fromDDL(ddl(_SYMBOL_NODES)))
 
     def fit_one(group: pa.Table) -> pa.Table:
-        model = _fit_in_task(feature_arrays(features, group.columns), group["label"].to_numpy(), settings)
+        model = fit_arrays(feature_arrays(features, group.columns), group["label"].to_numpy(), settings)
         nodes = model.node_rows()
         return pa.table([pa.repeat(group["symbol"][0], len(nodes)), *zip(*nodes)], schema=node_schema)
 
@@ -77,13 +78,14 @@ def fit_per_symbol(
     # Fitting costs far more than its bytes suggest, so keep adaptive execution from merging the partitions.
     tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     tables = [small.repartition(tasks, "symbol").groupBy("symbol").applyInArrow(fit_one, ddl(_SYMBOL_NODES))]
-    for start in range(0, len(large), _FITS_AT_ONCE):
-        symbols = large[start : start + _FITS_AT_ONCE]
-        fits = [Fit(settings, features, F.col("symbol") == symbol) for symbol in symbols]
-        models = fit_models(rows.where(F.col("symbol").isin(symbols)), fits)
-        nodes = [(symbol, *node) for symbol, model in zip(symbols, models) for node in model.node_rows()]
-        tables.append(materialize(small_table(spark, nodes, _SYMBOL_NODES), "large-symbol-models"))
-    save_nodes(reduce(DataFrame.unionByName, tables), features, asdict(settings), path)
+    with ExitStack() as written:
+        for start in range(0, len(large), _FITS_AT_ONCE):
+            symbols = large[start : start + _FITS_AT_ONCE]
+            with staged(rows.where(F.col("symbol").isin(symbols))) as own_rows:
+                models = fit_models(own_rows, [Fit(settings, features, F.col("symbol") == each) for each in symbols])
+            nodes = [(symbol, *node) for symbol, model in zip(symbols, models) for node in model.node_rows()]
+            tables.append(written.enter_context(staged(small_table(spark, nodes, _SYMBOL_NODES))))
+        save_nodes(reduce(DataFrame.unionByName, tables), features, asdict(settings), path)
 
 
 def with_own_predictions(rows: DataFrame, path: str, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -109,17 +111,3 @@ def with_own_predictions(rows: DataFrame, path: str, task_rows: int = TASK_ROWS)
     schema = StructType(list(dealt.schema)).add("_margin", "double")
     scored = dealt.groupBy("symbol", SALT).cogroup(copies.groupBy("symbol", SALT)).applyInArrow(score, schema)
     return with_calls(scored, sigmoid(F.col("_margin"))).drop(SALT, "_margin")
-
-
-def _fit_in_task(values: FeatureValues, labels: np.ndarray, settings: BoostingSettings) -> TreeModel:
-    edges = {}
-    for name, column in values.items():
-        known = np.sort(column[~np.isnan(column)])
-        ranks = -(-np.arange(1, VALUE_BINS) * len(known) // VALUE_BINS)
-        edges[name] = np.unique(known[ranks - 1]) if len(known) else known
-    block, booster = Block(list(edges), to_bins(values, edges), labels), Booster(edges, settings)
-    while booster.growing:
-        applied = len(booster.finished)
-        booster.advance(block.histograms(booster.growing))
-        block.add(booster.finished[applied:])
-    return booster.model(block.leaf_counts(booster.finished))

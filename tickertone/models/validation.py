@@ -1,6 +1,5 @@
 """Experiments that test direction models on dates they have not seen. Inputs hold labelled rows only."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
@@ -15,10 +14,10 @@ from tickertone.models.trees import TreeModel, up_probability, up_probability_by
 from tickertone.operators.folds import Fold, tested_rows
 from tickertone.operators.grids import one_row_per
 from tickertone.operators.metrics import is_up
+from tickertone.operators.running_totals import with_running_totals
 from tickertone.schemas import FEATURES
 from tickertone.sources.tables import small_table
 
-_SHUFFLE_GROUP_ROWS = 10_000
 _CANDIDATE_REPORT = {
     "max_depth": "int",
     "tree_count": "int",
@@ -48,13 +47,13 @@ def choose_model(
     """Validate every depth and tree count; return the report and the best candidate fitted on all rows.
 
     The lowest log loss wins, then fewer trees, then less depth. A model with fewer trees is the start of one
-    with more, so each depth is fitted once per fold, and the refits ride along in the same passes.
+    with more, so each depth is fitted once per fold.
     """
     per_depth = [replace(FINAL_SETTINGS, depth=depth, trees=max(tree_counts)) for depth in depths]
-    fitted = iter(fit_models(rows, [fit for each in per_depth for fit in (Fit(each), *fold_fits(folds, each))]))
-    refits, candidates = {}, []
+    fitted = iter(fit_models(rows, [fit for each in per_depth for fit in fold_fits(folds, each)]))
+    candidates = []
     for depth in depths:
-        refits[depth], fold_models = next(fitted), [next(fitted) for _ in folds]
+        fold_models = [next(fitted) for _ in folds]
         for count in tree_counts:
             probability = _out_of_fold_probability(folds, [model.first_trees(count) for model in fold_models])
             candidates.append({"max_depth": depth, "tree_count": count, "pred_prob": probability})
@@ -68,7 +67,8 @@ def choose_model(
     )
     best = min(scores, key=lambda score: (score.log_loss, score.tree_count, score.max_depth))
     report = small_table(rows.sparkSession, [(*score, score is best) for score in sorted(scores)], _CANDIDATE_REPORT)
-    return report, refits[best.max_depth].first_trees(best.tree_count)
+    (refitted,) = fit_models(rows, [Fit(replace(FINAL_SETTINGS, depth=best.max_depth, trees=best.tree_count))])
+    return report, refitted
 
 
 def head_to_head(rows: DataFrame, models: Mapping[str, TreeModel]) -> DataFrame:
@@ -105,28 +105,28 @@ def compare_feature_sets(
     )
 
 
-def with_shuffled_features(
-    rows: DataFrame, row_count: int, features: Sequence[str] = FEATURES, seed: int = 42
-) -> DataFrame:
-    """Add the struct ``shuffled``: the features of a random other row, each row giving its own exactly once.
+def with_shuffled_features(rows: DataFrame, features: Sequence[str] = FEATURES, seed: int = 42) -> DataFrame:
+    """Add the struct ``shuffled``: the features of the rows after one uniform permutation of all of them.
 
-    Rows are dealt at random into groups and pass their values along a random cycle within each, so any row
-    can get any other's values without a sort of the whole table.
+    The rows are ranked in two random orders, and each takes the values of the row with its rank in the other.
     """
-    group = F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(math.ceil(row_count / _SHUFFLE_GROUP_ROWS)))
-    cycle = Window.partitionBy(group).orderBy(F.xxhash64("row_id", F.lit(seed + 1)), "row_id")
-    values = F.struct(*features)
-    return rows.withColumn("shuffled", F.coalesce(F.lead(values).over(cycle), F.first(values).over(cycle)))
+
+    def ranked(some: DataFrame, order_seed: int) -> DataFrame:
+        drawn = some.withColumn("_draw", F.xxhash64(F.lit(order_seed), "row_id"))
+        return with_running_totals(drawn, [], ["_draw", "row_id"], {"_rows": F.lit(1)}).drop("_draw", "_rows_total")
+
+    givers = ranked(rows.select("row_id", F.struct(*features).alias("shuffled")), seed + 1).drop("row_id")
+    return ranked(rows, seed).join(givers, "_rows_so_far").drop("_rows_so_far")
 
 
-def shuffle_importance(rows: DataFrame, row_count: int, model: TreeModel, seed: int = 42) -> DataFrame:
+def shuffle_importance(rows: DataFrame, model: TreeModel, seed: int = 42) -> DataFrame:
     """Per feature, how much the mean log loss grows when that feature alone is permuted among the rows."""
     variants = [
         {"feature": chosen, **{name: F.col(f"shuffled.{name}" if name == chosen else name) for name in model.features}}
         for chosen in (None, *model.features)
     ]
     losses = (
-        with_shuffled_features(rows, row_count, model.features, seed)
+        with_shuffled_features(rows, model.features, seed)
         .select("label", one_row_per(variants))
         .withColumn("pred_prob", up_probability(model))
         .groupBy("feature")

@@ -1,6 +1,7 @@
 """Exact running totals and ranks within groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,17 +10,21 @@ from tickertone.sources.workspace import materialize
 
 
 def with_running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    amounts: Mapping[str, Column],
+    store: Callable[[DataFrame], DataFrame] = partial(materialize, purpose="running-totals"),
 ) -> DataFrame:
     """For each named amount add ``<name>_so_far``, this row included, and ``<name>_total`` over its group.
 
     A plain window would sort each group in one task. Here Spark's range partitioner cuts the sorted table
     into pieces of similar size, each piece is summed alone, and the sums of its group's earlier pieces are
     added. The pieces are written down first, because their borders come from a sample and could move on a retry.
-    ``order`` must not tie within a group.
+    ``store`` does that writing. ``order`` must not tie within a group.
     """
     ranged = rows.repartitionByRange(*groups, *order).withColumn("_piece", F.spark_partition_id())
-    pieces = materialize(ranged, "running-totals")
+    pieces = store(ranged)
 
     # A struct compares equal to itself even if it holds nulls, so the join keeps groups with a null key.
     part = F.struct(*groups, "_piece").alias("_part")

@@ -85,7 +85,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled(_feature_rows(spark, data_dir))
     fold = plan_folds(rows)[-1]
     (model,) = fit_models(rows.where(fold.trains), [Fit(VALIDATION_SETTINGS)])
-    return shuffle_importance(rows.where(fold.tests), fold.test_rows, model)
+    return shuffle_importance(rows.where(fold.tests), model)
 
 
 def per_symbol_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mllib_tree_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Our boosted trees beside a saved and reloaded Spark ML pipeline, on the latest dates."""
+    """What exact bins and learned sides for missing values gain over a plain, saved and reloaded Spark ML pipeline."""
     return training.compare_with_mllib(_feature_rows(spark, data_dir), new_folder(spark, "mllib-pipeline"))
 
 
