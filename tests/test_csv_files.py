@@ -10,10 +10,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows
+from tickertone.jobs.backtesting import backtest_file_totals
 from tickertone.jobs.inputs import read_news
 from tickertone.schemas import FEATURE_ROWS, NEWS_DAYS, MissingColumnsError
-from tickertone.sources.csv_files import read_csv, write_csv
-from tickertone.sources.tables import small_table
+from tickertone.sources.csv_files import MULTI_LINE_SETTING, read_csv, write_csv
+from tickertone.sources.tables import small_table, write_table
 
 MEANS = ["row_id", "neu_avg", "neg_avg"]
 MIXED = {"text": "string", "number": "double", "whole": "bigint", "row_id": "bigint"}
@@ -80,3 +81,79 @@ def test_an_empty_table_keeps_its_header(spark, tmp_path):
     write_csv(small_table(spark, [], FEATURE_ROWS), str(tmp_path))
     found = read_csv(spark, str(tmp_path), FEATURE_ROWS, list(FEATURE_ROWS))
     assert (found.dtypes, found.count()) == (list(FEATURE_ROWS.items()), 0)
+
+
+@pytest.fixture(params=["true", "false"])
+def multi_line(request, spark):
+    """Runs a test with files read whole, and with files split between tasks."""
+    spark.conf.set(MULTI_LINE_SETTING, request.param)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    yield
+    spark.conf.unset(MULTI_LINE_SETTING)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize(
+    "record, complaint",
+    [
+        ("0.7,12,0.1", "label must be int, not 0.7"),
+        ("1,many,0.1", "volume must be bigint, not many"),
+        ("1,1,234,0.1", "a record has more cells"),
+        ("1,1,234,", "a record has more cells"),
+    ],
+)
+def test_a_value_is_never_silently_changed(spark, multi_line, tmp_path, record, complaint):
+    (tmp_path / "bad.csv").write_text(f"label,volume,day_return\n1,12,0.1\n{record}\n0,13,0.2\n")
+    with pytest.raises(Exception, match=f"bad.csv: {complaint}"):
+        read_csv(spark, str(tmp_path), FEATURE_ROWS, ["label"]).select("label", "volume").collect()
+
+
+def test_short_records_blank_lines_and_empty_files_are_accepted(spark, multi_line, tmp_path):
+    (tmp_path / "a.csv").write_text('\nlabel,note,volume\n\n1.00,"a,b,c"\n0\n')
+    (tmp_path / "empty.csv").touch()
+    assert read_csv(spark, str(tmp_path), FEATURE_ROWS, ["label"]).collect() == [(1, None, "a,b,c"), (0, None, None)]
+
+
+def test_headers_are_found_without_a_scan(spark, tmp_path):
+    write_csv(spark.range(100).toDF("row_id"), f"{tmp_path}/rows")
+    (tmp_path / "rows" / "other.csv").write_text("label,row_id\n1,100\n")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "headers")
+    rows = read_csv(spark, f"{tmp_path}/rows", FEATURE_ROWS, ["row_id"]).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("headers")) == 1
+    assert sorted(row.row_id for row in rows) == list(range(101))
+
+
+@pytest.mark.parametrize("larger", ["a.csv", "b.csv"])
+def test_the_last_row_of_the_last_file_wins_whatever_their_sizes(spark, multi_line, tmp_path, larger):
+    for name, last_call in (("a.csv", 0), ("b.csv", 1)):
+        padding = "A,2023-01-02,0,0\n" * (1000 if name == larger else 1)
+        rows = f"{padding}A,2023-01-02,0,{last_call}\nA,2023-01-03,0.5,0\n"
+        (tmp_path / name).write_text(f"symbol,trade_date,day_return,pred_label\n{rows}")
+    assert backtest_file_totals(spark, str(tmp_path)).first().strat_final == 1.5
+
+
+def test_a_file_of_one_instrument_needs_no_symbol_for_a_backtest(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("date,Return,pred_label\n2023-01-02,0,1\n2023-01-03,0.5,0\n")
+    assert backtest_file_totals(spark, str(tmp_path / "a.csv")).first().strat_final == 1.5
+
+
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_a_failed_write_leaves_the_earlier_output_and_a_good_one_sets_it_aside(spark, tmp_path, write):
+    earlier = write(spark.range(3), f"{tmp_path}/out")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write(spark.range(9).selectExpr("1 / (id - 8) AS id").coalesce(1), f"{tmp_path}/out")
+    assert earlier.count() == 3 and [path.name for path in tmp_path.iterdir()] == ["out"]
+
+    earlier_files = sorted(path.name for path in tmp_path.glob("out/part-*"))
+    assert write(spark.range(5), f"{tmp_path}/out").count() == 5
+    assert sorted(path.name for path in tmp_path.glob("_replaced/out-*/part-*")) == earlier_files
+
+
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_an_output_that_holds_the_input_is_refused(spark, tmp_path, write):
+    write_csv(spark.range(3).toDF("row_id"), f"{tmp_path}/some rows")
+    rows = read_csv(spark, f"{tmp_path}/some rows", FEATURE_ROWS, ["row_id"])
+    with pytest.raises(FileExistsError, match="holds input"):
+        write(rows.distinct(), f"file:{tmp_path}/./some rows/")
+    assert rows.count() == 3

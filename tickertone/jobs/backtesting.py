@@ -1,4 +1,4 @@
-"""Jobs that backtest a prediction file. ``keys`` name a series; a file of one instrument needs none."""
+"""Jobs that backtest a prediction file. ``keys`` name a series: by default ``symbol``, if the file has it."""
 
 from collections.abc import Sequence
 
@@ -10,17 +10,20 @@ from tickertone.operators.latest import latest_rows
 from tickertone.operators.series import Series
 
 
-def backtest_file(spark: SparkSession, prediction_path: str, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+def backtest_file(spark: SparkSession, prediction_path: str, keys: Sequence[str] | None = None) -> DataFrame:
     """Daily equity curves of the long-or-flat strategy and of buy-and-hold."""
     return equity_curves(*_signals(spark, prediction_path, keys)).drop("row_id", "day_return")
 
 
-def backtest_file_totals(spark: SparkSession, prediction_path: str, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+def backtest_file_totals(spark: SparkSession, prediction_path: str, keys: Sequence[str] | None = None) -> DataFrame:
     """Final capital of the strategy and of buy-and-hold."""
     return final_values(*_signals(spark, prediction_path, keys))
 
 
-def _signals(spark: SparkSession, path: str, keys: Sequence[str]) -> tuple[DataFrame, Series]:
+def _signals(spark: SparkSession, path: str, keys: Sequence[str] | None) -> tuple[DataFrame, Series]:
+    rows = read_predictions(spark, path, keys or ())
+    if keys is None:
+        keys = ["symbol"] if "symbol" in rows.columns else []
     series = Series(tuple(keys), "trade_date")
-    rows = read_predictions(spark, path, keys).select("row_id", *series.columns, "day_return", "pred_label")
+    rows = rows.select("row_id", *series.columns, "day_return", "pred_label")
     return latest_rows(rows, series.columns, "row_id"), series

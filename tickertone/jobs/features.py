@@ -13,11 +13,21 @@ from tickertone.sources.tables import spread
 
 
 def build_features(
-    spark: SparkSession, news_path: str, price_path: str, scorer: Scorer, feature_path: str, symbol: str | None = None
+    spark: SparkSession,
+    news_path: str,
+    price_path: str,
+    scorer: Scorer,
+    feature_path: str,
+    symbol: str | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
-    """Write the feature table as CSV, each file in date order, replacing earlier output. Returns it as written."""
+    """Write the feature table as CSV, replacing earlier output, and return it as written.
+
+    Each file is ordered by symbol and date. With ``in_order``, which costs a shuffle, so are the files by name.
+    """
     news, bars = spread(read_news(spark, news_path, symbol), "row_id"), read_bars(spark, price_path, symbol)
-    return write_csv(feature_table(news, bars, scorer).sortWithinPartitions(*DAILY.columns), feature_path)
+    features = feature_table(news, bars, scorer)
+    return write_csv((features.orderBy if in_order else features.sortWithinPartitions)(*DAILY.columns), feature_path)
 
 
 def build_and_train(
@@ -28,9 +38,10 @@ def build_and_train(
     feature_path: str,
     model_path: str,
     symbol: str | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
     """The main run: write the feature table, validate and train on it, and return one summary row per fold."""
-    features = build_features(spark, news_path, price_path, scorer, feature_path, symbol)
+    features = build_features(spark, news_path, price_path, scorer, feature_path, symbol, in_order)
     report = validate_and_train(features, model_path)
     totals = report.where(F.col("class_name") == "macro").select("fold", F.col("support").alias("test_rows"))
     return (

@@ -1,7 +1,7 @@
-"""The input files of jobs: Parquet if the path ends in ``.parquet``, else CSV with a header.
+"""The input files of jobs: Parquet if they end in ``.parquet``, else CSV with a header.
 
-Files of a single instrument need no ``symbol`` column if the symbol is passed in, and files without load
-numbers are numbered in the order of their rows.
+Files of a single instrument need no ``symbol`` column if the symbol is passed in. Where load numbers are
+absent, rows count as loaded in the order of their files' paths, and then in their order within the file.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.models.lexicon import LexiconScorer
+from tickertone.models.lexicon import MAX_TOKENS, LexiconScorer
 from tickertone.schemas import FEATURE_ROWS, NEWS_DAYS, OHLCV, PREDICTION_ROWS, PRICE_BARS, SLOTS, TOKEN_WEIGHTS, Schema
 from tickertone.sources.tables import read_files
 
@@ -26,13 +26,15 @@ def read_features(spark: SparkSession, path: str, required: Sequence[str]) -> Da
     return read_files(spark, path, FEATURE_ROWS, required)
 
 
-def read_predictions(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+def read_predictions(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
     rows = read_files(spark, path, PREDICTION_ROWS, [*keys, "trade_date", "day_return", "pred_label"])
     return _numbered(rows, "row_id")
 
 
 def read_lexicon(spark: SparkSession, path: str) -> LexiconScorer:
-    return LexiconScorer(read_files(spark, path, TOKEN_WEIGHTS, list(TOKEN_WEIGHTS)))
+    """The scorer of a table of token weights, with the input length that was saved with it, if any."""
+    weights = read_files(spark, path, TOKEN_WEIGHTS, list(TOKEN_WEIGHTS))
+    return LexiconScorer(weights, weights.schema["token"].metadata.get("max_tokens", MAX_TOKENS))
 
 
 def _of_instruments(
@@ -47,4 +49,5 @@ def _of_instruments(
 
 
 def _numbered(rows: DataFrame, load_number: str) -> DataFrame:
-    return rows if load_number in rows.columns else rows.withColumn(load_number, F.monotonically_increasing_id())
+    position = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+    return rows if load_number in rows.columns else rows.withColumn(load_number, position)

@@ -1,21 +1,25 @@
 """CSV files with a header, as jobs hand tables to each other and to people."""
 
-import operator
+import csv
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.functions.aggregates import first_known
-from tickertone.functions.csv_text import csv_header
+from tickertone.functions.csv_text import csv_cells
 from tickertone.functions.numeric import finite
 from tickertone.functions.text import is_missing
-from tickertone.limits import collect_bounded
 from tickertone.schemas import SLOTS, MissingColumnsError, Schema, conform, ddl, quoted, require_columns
-from tickertone.sources.files import escape_glob, require_replaceable
+from tickertone.sources.files import escape_glob, first_record
+from tickertone.sources.outputs import replacing
+
+MULTI_LINE_SETTING = "spark.tickertone.csv.multiLine"
+"""Set this to false if no cell holds a line break. Several tasks can then share one large file."""
 
 # Headings that vendor files and single-instrument exports use for our columns.
 HEADER_ALIASES = {
@@ -40,14 +44,10 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _TIME_FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # With a null mark that no file holds, an empty cell is read as null and a quoted one as the empty string.
 _UNUSED_NULL_MARK = "\x00null\x00"
-
-
-class _Layout(NamedTuple):
-    """Files that can be read together: same header, and all with or all without quoted line breaks."""
-
-    header: list[str]
-    multi_line: bool
-    files: list[str]
+_UNEVEN_RECORD = "_uneven_record"
+# The number that differs between the files of one Spark write, all of which have the same header.
+_TASK_NUMBER = re.compile(r"(?<=/part-)\d+(?=-[0-9a-f-]{36}[.-]c\d+\.csv[^/]*$)")
+_HEADER_READERS = 32
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -55,78 +55,74 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Null and non-finite numbers become empty cells; every other value comes back exactly.
     """
-    require_replaceable(rows.sparkSession, path)
     numbers = {name: finite(name) for name, data_type in rows.dtypes if data_type in ("double", "float")}
-    rows.withColumns(numbers).write.csv(path, mode="overwrite", **_TIME_FORMATS, **_DIALECT)
+    with replacing(path, rows) as draft:
+        rows.withColumns(numbers).write.csv(draft, **_TIME_FORMATS, **_DIALECT)
     # Each task wrote a file of its own, so reading files unsplit is as parallel as writing them was.
     return conform(_read_cells(rows.sparkSession, path, rows.columns, multi_line=True), dict(rows.dtypes))
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, required: Sequence[str]) -> DataFrame:
-    """Read a CSV file or folder, binding columns by the header of each file.
+    """Read a CSV file or folder in one pass, binding columns by the header of each file.
 
     Spark's own reader applies one header to all files by position, which would swap columns silently.
-    Declared columns come first, with their declared types; any others follow as text. In a file whose lines
-    end in CRLF, Spark reads a quoted CRLF as LF.
+    Declared columns come first, with their declared types; any others follow as text. Absent trailing cells are
+    null. A record with too many cells, or a cell that its type cannot hold exactly, fails the job with the file's
+    name. In a file whose lines end in CRLF, Spark reads a quoted CRLF as LF.
     """
-    lines = spark.read.text(path)
-    file_count = len(lines.inputFiles())
-    # Every sound header holds this heading, which spares other lines a closer look unless a file is unsound.
-    layouts = _layouts(lines, file_count, (required[-1], *HEADER_ALIASES.get(required[-1], ())))
-    if sum(len(layout.files) for layout in layouts) < file_count:
-        layouts = _layouts(lines, file_count, [""])
+    layouts = _files_by_header(spark, path)
     if not layouts:
         raise MissingColumnsError(path, list(required))
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false"
 
     parts = []
-    for header, multi_line, files in layouts:
+    for header, files in layouts.items():
         aliases = {alias: name for name in schema if name not in header for alias in HEADER_ALIASES.get(name, ())}
-        names = [aliases.get(heading, heading) for heading in header]
+        names = [aliases.get(heading, heading) or f"_c{position}" for position, heading in enumerate(header)]
         require_columns(names, required, files[0])
-        paths = path if len(layouts) == 1 else [escape_glob(unquote(file)) for file in files]
-        parts.append(_read_cells(spark, paths, names, multi_line))
-    text = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    typed = [_typed(name, data_type) for name, data_type in schema.items() if name in text.columns]
-    return text.select(*typed, *[quoted(name) for name in text.columns if name not in schema])
+        paths = path if len(layouts) == 1 else list(map(escape_glob, files))
+        parts.append(_typed(_read_cells(spark, paths, [*names, _UNEVEN_RECORD], multi_line), names, schema))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    declared_first = dict.fromkeys([*(name for name in schema if name in rows.columns), *rows.columns])
+    return rows.selectExpr(*map(quoted, declared_first))
 
 
-def _layouts(lines: DataFrame, file_count: int, header_marks: Sequence[str]) -> list[_Layout]:
-    """Group files by layout in one scan of their lines. A header is the first line that holds one of the marks.
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Reads the first record of each file, or of one file of each Spark write. Empty files are left out."""
+    written_together = defaultdict(list)
+    for file in sorted(map(unquote, spark.read.text(path).inputFiles())):
+        written_together[_TASK_NUMBER.sub("", file)].append(file)
 
-    Only files that do hold a quoted line break have to be read unsplit.
-    """
-    line = F.col("value")
-    may_be_header = (F.col("_metadata.file_block_start") == 0) & reduce(operator.or_, map(line.contains, header_marks))
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    marked = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.when(may_be_header, line).alias("header"),
-        (line.contains('"') & (quotes % 2 == 1)).alias("multi_line"),
-    )
-    layouts = (
-        marked.where(F.isnotnull("header") | F.col("multi_line"))
-        .groupBy("file")
-        .agg(csv_header(first_known("header", "line_no")).alias("header"), F.bool_or("multi_line").alias("multi_line"))
-        .where(F.isnotnull("header"))
-        .groupBy("header", "multi_line")
-        .agg(F.array_sort(F.collect_list("file")))
-    )
-    found = [_Layout(*row) for row in collect_bounded(layouts, file_count, "layouts")]
-    return sorted(found, key=lambda layout: layout.files)
+    layouts = defaultdict(list)
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        records = pool.map(lambda files: first_record(spark, files[0]), written_together.values())
+        for record, files in zip(records, written_together.values()):
+            if record.strip():
+                layouts[tuple(next(csv.reader([record])))] += files
+    return layouts
 
 
 def _read_cells(spark: SparkSession, paths: str | list[str], names: Sequence[str], multi_line: bool) -> DataFrame:
-    cells = ddl({name or f"_c{position}": "string" for position, name in enumerate(names)})
-    return spark.read.csv(paths, cells, multiLine=multi_line, nullValue=_UNUSED_NULL_MARK, **_DIALECT)
+    options = {"multiLine": multi_line, "nullValue": _UNUSED_NULL_MARK, "columnNameOfCorruptRecord": _UNEVEN_RECORD}
+    # A parser that skips unused columns does not count a record's cells.
+    reader = spark.read.option("columnPruning", False)
+    return reader.csv(paths, ddl(dict.fromkeys(names, "string")), **options, **_DIALECT)
+
 
+def _typed(cells: DataFrame, names: Sequence[str], schema: Schema) -> DataFrame:
+    def complaint(fault: str, evidence: str) -> Column:
+        return F.raise_error(F.concat("_metadata.file_path", F.lit(f": {fault}"), evidence))
 
-def _typed(name: str, data_type: str) -> Column:
-    cell = quoted(name)
-    if data_type == "string":
-        return F.expr(cell)
-    value = f"CAST({cell} AS {data_type})"
-    if data_type in ("int", "bigint"):
+    columns = []
+    for name in names:
+        cell, data_type = quoted(name), schema.get(name, "string")
         # Data frame libraries write whole numbers as 1.0 once their column has a gap.
-        value = f"IF(contains({cell}, '.'), CAST(double({cell}) AS {data_type}), {value})"
-    return F.when(~is_missing(name), F.expr(value)).alias(name)
+        whole = f"IF(contains({cell}, '.'), regexp_replace({cell}, '[.]0* *$', ''), {cell})"
+        value = f"try_cast({whole if data_type in ('int', 'bigint') else cell} AS {data_type})"
+        checked = F.coalesce(F.expr(value), complaint(f"{name} must be {data_type}, not ", cell))
+        columns.append(F.col(cell) if data_type == "string" else F.when(~is_missing(name), checked).alias(name))
+
+    fills_every_column = F.isnotnull(quoted(names[-1])) | (F.size(csv_cells(F.col(_UNEVEN_RECORD))) > len(names))
+    too_long = complaint("a record has more cells than the header: ", _UNEVEN_RECORD)
+    is_sound = F.when(F.isnotnull(_UNEVEN_RECORD) & fills_every_column, too_long).otherwise(True)
+    return cells.where(is_sound).select(columns)

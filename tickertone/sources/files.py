@@ -1,6 +1,7 @@
 """File system calls through Hadoop, so that they reach whatever storage Spark itself can read."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -36,12 +37,26 @@ def row_group_count(spark: SparkSession, path: str) -> int:
     return reader.readFooter(spark._jsc.hadoopConfiguration(), hadoop_path).getBlocks().size()
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail unless the path is unused or holds nothing but earlier output, so that a mistyped one loses no data."""
+def first_record(spark: SparkSession, path: str) -> str:
+    """The first CSV record of a file, which may be compressed; empty if it has none. The rest is not read."""
     file_system, hadoop_path = locate(spark, path)
-    entries = len(file_system.listStatus(hadoop_path)) if file_system.exists(hadoop_path) else 0
-    if entries and entries > count_matches(spark, path, "{part-*,_*}"):
-        raise FileExistsError(f"{path} holds something other than earlier output and will not be replaced")
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec, stream = codecs(spark._jsc.hadoopConfiguration()).getCodec(hadoop_path), file_system.open(hadoop_path)
+    stream = codec.createInputStream(stream) if codec else stream
+    text = getattr(spark._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
+    with closing(getattr(spark._jvm, "java.io.BufferedReader")(text)) as lines:
+        record = ""
+        while (not record.strip() or record.count('"') % 2) and (line := lines.readLine()) is not None:
+            record = f"{record}\n{line}" if record.strip() else line.removeprefix("\N{BYTE ORDER MARK}")
+        return record
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to an unused path, whose parents are made as needed."""
+    file_system, target_path = locate(spark, target)
+    file_system.mkdirs(file_system.makeQualified(target_path).getParent())
+    if not file_system.rename(locate(spark, source)[1], target_path):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str):

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tickertone.schemas import TABLES, Schema, ddl, quoted, require_columns
 from tickertone.sources.csv_files import read_csv
-from tickertone.sources.files import require_replaceable, row_group_count, size_in_bytes
+from tickertone.sources.files import count_matches, row_group_count, size_in_bytes
+from tickertone.sources.outputs import replacing
 
 _SMALLEST_SHARE_BYTES = 256 << 10
 
@@ -39,15 +40,15 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema, required: Seque
 
 
 def read_files(spark: SparkSession, path: str, schema: Schema, required: Sequence[str]) -> DataFrame:
-    """Read a path that ends in ``.parquet`` as Parquet and any other as CSV."""
-    reader = read_parquet if path.rstrip("/").endswith(".parquet") else read_csv
-    return reader(spark, path, schema, required)
+    """Read a path as Parquet if it or the files in it end in ``.parquet``, and else as CSV."""
+    is_parquet = path.rstrip("/").endswith(".parquet") or count_matches(spark, path, "*.parquet")
+    return (read_parquet if is_parquet else read_csv)(spark, path, schema, required)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write Parquet, replacing earlier output, and return the written table."""
-    require_replaceable(rows.sparkSession, path)
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    with replacing(path, rows) as draft:
+        rows.write.parquet(draft, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
