@@ -1,11 +1,15 @@
 """Queries that learn: their counts against SQL, their optima against NumPy, their skill on held-out dates."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
+from tickertone.jobs.inputs import read_lexicon
+from tickertone.operators.news import cleaned
+from tickertone.operators.sentiment import with_sentiment
 from tickertone.plans import evaluation, scoring, sentiment, training
 from tickertone.plans.evaluation_sql import LABELLED
 from tickertone.plans.features_sql import FEATURE_TABLE, FINITE_FEATURE_ROWS
@@ -13,6 +17,7 @@ from tickertone.plans.scoring_sql import SCORED_ROWS
 from tickertone.plans.sentiment_sql import OUTSIDE_SCORES
 from tickertone.plans.training_sql import FOLD_ROLES
 from tickertone.schemas import FEATURES, TONES
+from tickertone.sources.tables import read_table
 
 BOOSTING_QUERIES = [
     training.build_features_and_train,
@@ -127,10 +132,10 @@ def test_the_features_with_a_signal_matter_most(trained):
     assert set(report.feature[:3]) == {"pos_avg", "neg_avg", "day_return"}
 
 
-def test_our_trees_keep_up_with_spark_ml(trained):
+def test_binned_trees_keep_up_with_a_plain_pipeline(trained):
     report = trained(training.mllib_tree_baseline).toPandas().set_index("learner")
     assert report.accuracy["mllib"] >= 0.62
-    assert report.log_loss["histogram"] <= report.log_loss["mllib"] + 0.02
+    assert report.log_loss["binned"] <= report.log_loss["mllib"] + 0.02
 
 
 def test_models_per_symbol(spark, data_dir, sample_dir):
@@ -191,3 +196,16 @@ def test_the_distilled_scorer(spark, data_dir, sample_dir):
     assert (found[list(TONES)].idxmax(axis=1) == found.pred_tone).all()
     held_out = found[found.data_role == "test"]
     assert (held_out.pred_tone == held_out.teacher_tone).mean() >= (0.85 if data_dir == sample_dir else 0)
+
+
+def test_a_later_run_can_load_the_distilled_scorer(spark, sample_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("distilled-scorer-*"))
+    scored = sentiment.distill_sentiment_scorer(spark, sample_dir).select("headline_id", *TONES)
+    (path,) = set(shared.glob("distilled-scorer-*")) - before
+
+    loaded = read_lexicon(spark, str(path))
+    headlines = cleaned(read_table(spark, sample_dir, "headline_feed").select("headline_id", "headline").distinct())
+    assert_same_rows(with_sentiment(headlines, loaded).select(scored.columns), scored)
+    long_text = spark.range(1).selectExpr("repeat('word ', 600) AS headline")
+    assert loaded.with_logits(long_text, "headline").first().tokens_used == 600

@@ -69,3 +69,4 @@ def test_learned_weights_are_smoothed_log_shares(spark, tmp_path):
     evidence = np.log(counts / counts.sum(axis=0))
     assert [row.token for row in found] == ["down", "firm", "up"]
     np.testing.assert_allclose([row[1:] for row in found], evidence - evidence.mean(axis=1, keepdims=True))
+    assert learn_token_weights(examples, "text", "tone", str(tmp_path)).count() == 4

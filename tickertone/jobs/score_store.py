@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.dates import utc_midnight
 from tickertone.functions.numeric import name_of_largest
+from tickertone.jobs.inputs import read_lexicon
 from tickertone.models.distillation import learn_token_weights
-from tickertone.models.lexicon import WHOLE_TEXT, LexiconScorer
 from tickertone.operators.news import cleaned, once_each
 from tickertone.operators.outside_scores import current_scores
 from tickertone.operators.sentiment import Scorer, with_sentiment
@@ -50,8 +50,8 @@ def distill(feed: DataFrame, outputs: DataFrame, teacher: str, test_from: date,
     headlines = once_each(feed, "headline", "received_at").join(tones, "headline_id", "left")
     headlines = cleaned(headlines).withColumn("data_role", role)
     examples = headlines.where(F.col("data_role") == "train")
-    student = LexiconScorer(learn_token_weights(examples, "headline", "teacher_tone", weights_path), WHOLE_TEXT)
-    return with_sentiment(headlines, student).select(
+    learn_token_weights(examples, "headline", "teacher_tone", weights_path)
+    return with_sentiment(headlines, read_lexicon(feed.sparkSession, weights_path)).select(
         "headline_id",
         "teacher_tone",
         "data_role",

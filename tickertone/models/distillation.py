@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.numeric import total
 from tickertone.functions.text import ascii_words
-from tickertone.models.lexicon import WEIGHTS
+from tickertone.models.lexicon import WEIGHTS, WHOLE_TEXT
 from tickertone.schemas import TONES
 from tickertone.sources.tables import write_table
 from tickertone.sources.workspace import staged
 
 
-def learn_token_weights(examples: DataFrame, text: str, tone: str, path: str, min_texts: int = 3) -> DataFrame:
+def learn_token_weights(examples: DataFrame, text: str, tone: str, path: str, min_texts: int = 1) -> DataFrame:
     """Fit naive Bayes to the ``tone`` column (pos, neg or neu), write it as token weights, and return those.
 
     One aggregate counts the texts of each tone that hold a token; no iteration is needed and the vocabulary
-    stays on the cluster. Tokens in fewer than ``min_texts`` texts are noise and get no weight.
+    stays on the cluster. Every token gets a weight, unless ``min_texts`` is raised to prune rare ones. The table
+    records that it was learned from whole texts, so that ``read_lexicon`` scores whole texts with it.
     """
     tokens = F.explode(F.array_distinct(F.transform(ascii_words(text), lambda word: F.lower(word))))
     per_token = (
@@ -31,4 +32,4 @@ def learn_token_weights(examples: DataFrame, text: str, tone: str, path: str, mi
         evidence = [F.log(count / F.lit(tone_sum).cast("double")) for count, tone_sum in zip(smoothed, sums)]
         mean = total(evidence) / len(evidence)
         weights = [(each - mean).alias(name) for each, name in zip(evidence, WEIGHTS)]
-        return write_table(counts.select("token", *weights), path)
+        return write_table(counts.select("token", *weights).withMetadata("token", {"max_tokens": WHOLE_TEXT}), path)
