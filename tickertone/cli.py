@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.jobs import backtesting, features, scoring, training
 from tickertone.jobs.inputs import read_lexicon
-from tickertone.models.transformer import onnx_scorer
+from tickertone.models.transformer import BATCH_SIZE, onnx_scorer
+from tickertone.operators.sentiment import Scorer
+from tickertone.schemas import TONES
 from tickertone.session import session_builder
 from tickertone.sources.csv_files import write_csv
 
@@ -23,11 +25,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the job and return what is worth showing of it."""
     if args.job in ("features", "run"):
-        scorer = onnx_scorer(spark, args.onnx_model) if args.onnx_model else read_lexicon(spark, args.token_weights)
-        build = (spark, args.news, args.prices, scorer, args.features)
+        build = (spark, args.news, args.prices, _scorer(spark, args), args.features)
         if args.job == "features":
-            return features.build_features(*build, args.symbol)
-        return features.build_and_train(*build, args.model, args.symbol).orderBy("fold")
+            return features.build_features(*build, args.symbol, args.in_order)
+        return features.build_and_train(*build, args.model, args.symbol, args.in_order).orderBy("fold")
     if args.job == "train":
         return training.train_from_file(spark, args.features, args.model).orderBy("fold", "class_name")
     if args.job == "score":
@@ -39,6 +40,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return backtesting.backtest_file_totals(spark, args.predictions, args.keys)
 
 
+def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
+    if args.onnx_model:
+        return onnx_scorer(spark, args.onnx_model, args.label_order, args.batch_size)
+    return read_lexicon(spark, args.token_weights)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickertone", description=__doc__)
     jobs = parser.add_subparsers(dest="job", required=True)
@@ -57,12 +64,15 @@ def _parser() -> argparse.ArgumentParser:
         scorers = command.add_mutually_exclusive_group(required=True)
         scorers.add_argument("--token-weights", metavar="PATH", help="table of token weights that scores the headlines")
         scorers.add_argument("--onnx-model", metavar="PATH", help="folder with model.onnx and tokenizer.json instead")
+        command.add_argument("--label-order", nargs=3, choices=TONES, default=TONES, help="the ONNX model's outputs")
+        command.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="texts per call of the ONNX model")
+        command.add_argument("--in-order", action="store_true", help="order the rows across the feature files too")
         command.add_argument("--symbol", help="the instrument, if the files have no symbol column")
 
     job("train", "validate walk-forward, refit and save", features="labelled features", model="model folder to write")
     job("score", "predict every row", model="saved model", features="features", output="prediction folder to write")
     job("evaluate", "classification report and confusion matrix", model="saved model", features="labelled features")
     backtest = job("backtest", "final capital of long-or-flat and of buy-and-hold", predictions="predictions")
-    backtest.add_argument("--keys", nargs="*", default=["symbol"], help="columns that name a series (default: symbol)")
+    backtest.add_argument("--keys", nargs="*", help="columns that name a series (default: symbol, if there is one)")
     backtest.add_argument("--curves", metavar="PATH", help="also write the daily equity curves here")
     return parser

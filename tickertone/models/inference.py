@@ -2,9 +2,13 @@
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickertone.schemas import TONES
+
 
 def model_udf(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
     """Decorator for an Arrow function that runs once per row, however often its result is used.
@@ -14,3 +18,9 @@ def model_udf(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
     It also stops later filters from moving below it, so filter before scoring.
     """
     return lambda function: F.arrow_udf(function, return_type).asNondeterministic()
+
+
+def tone_probabilities(logits: np.ndarray) -> pa.StructArray:
+    """The softmax of logits that have one row per tone."""
+    powers = np.exp(logits - logits.max(axis=0))
+    return pa.StructArray.from_arrays(list(powers / powers.sum(axis=0)), TONES)

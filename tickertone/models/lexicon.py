@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.text import ascii_words
 from tickertone.limits import TooManyRowsError
-from tickertone.models.inference import model_udf
+from tickertone.models.inference import model_udf, tone_probabilities
 from tickertone.operators.skew import join_per_key
 from tickertone.schemas import LOGITS, TOKEN_WEIGHTS, TONES, ddl, doubles, require_columns
 
@@ -58,16 +58,17 @@ class LexiconScorer:
         return scored.withColumns(results).drop("_scores")
 
     def register(self, name: str) -> None:
-        """Make ``name(text)`` return a struct of ``pos``, ``neg`` and ``neu`` in Spark SQL."""
+        """Make ``name(text)`` return a struct of ``pos``, ``neg`` and ``neu`` in Spark SQL.
+
+        A function cannot join, so the vocabulary must travel: raise ``shipped_tokens`` for a larger one.
+        """
         vocabulary, max_tokens = self._vocabulary, self.max_tokens
         if vocabulary is None:
             raise TooManyRowsError("tokens in a SQL function", self._shipped_tokens)
 
         @F.arrow_udf(ddl(doubles(TONES)))
         def sentiment(texts: pa.Array) -> pa.Array:
-            logits, _ = _score_batch(texts, vocabulary, max_tokens)
-            powers = np.exp(logits - logits.max(axis=0))
-            return pa.StructArray.from_arrays(list(powers / powers.sum(axis=0)), TONES)
+            return tone_probabilities(_score_batch(texts, vocabulary, max_tokens)[0])
 
         self._weights.sparkSession.udf.register(name, sentiment)
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.models.inference import model_udf
+from tickertone.models.inference import model_udf, tone_probabilities
 from tickertone.schemas import LOGITS, TONES, ddl, doubles
 from tickertone.sources.files import size_in_bytes
 
@@ -31,25 +31,37 @@ class BatchScorer:
         self._batch_size = batch_size
 
     def with_logits(self, rows: DataFrame, text: str) -> DataFrame:
-        load, batch_size = self._load, self._batch_size
-
         @model_udf(ddl(doubles(LOGITS)))
         def model_logits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            classify = None
-            for texts in batches:
-                classify = classify or load()
-                encoded = texts.fill_null("").dictionary_encode()
-                distinct = encoded.dictionary.to_pylist()
-                by_length = np.argsort([len(each) for each in distinct], kind="stable")
-                logits = np.empty((len(distinct), len(LOGITS)))
-                for start in range(0, len(distinct), batch_size):
-                    chosen = by_length[start : start + batch_size]
-                    logits[chosen] = classify([distinct[index] for index in chosen])
-                yield pa.StructArray.from_arrays(list(logits[encoded.indices.to_numpy()].T), LOGITS)
+            for logits in self._logits(batches):
+                yield pa.StructArray.from_arrays(list(logits), LOGITS)
 
         scored = rows.withColumn("_logits", model_logits(text))
         return scored.withColumns({name: F.col(f"_logits.{name}") for name in LOGITS}).drop("_logits")
 
+    def register(self, name: str) -> None:
+        """Make ``name(text)`` return a struct of ``pos``, ``neg`` and ``neu`` in the active session's SQL."""
+
+        @F.arrow_udf(ddl(doubles(TONES)))
+        def sentiment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return map(tone_probabilities, self._logits(batches))
+
+        SparkSession.active().udf.register(name, sentiment)
+
+    def _logits(self, batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+        """Per Arrow batch, the logits with one row per tone."""
+        classify = None
+        for texts in batches:
+            classify = classify or self._load()
+            encoded = texts.fill_null("").dictionary_encode()
+            distinct = encoded.dictionary.to_pylist()
+            by_length = np.argsort([len(each) for each in distinct], kind="stable")
+            logits = np.empty((len(distinct), len(LOGITS)))
+            for start in range(0, len(distinct), self._batch_size):
+                chosen = by_length[start : start + self._batch_size]
+                logits[chosen] = classify([distinct[index] for index in chosen])
+            yield logits[encoded.indices.to_numpy()].T
+
 
 def onnx_scorer(
     spark: SparkSession,
@@ -64,6 +76,8 @@ def onnx_scorer(
     The files are broadcast after a check of their size; for a larger model, install it on the executors and
     give ``BatchScorer`` a function that loads it from there.
     """
+    if sorted(output_order) != sorted(TONES) or batch_size < 1:
+        raise ValueError(f"the outputs must be {', '.join(TONES)} in some order, and the batch size positive")
     contents = [_read(spark, f"{model_dir}/{name}") for name in ("model.onnx", "tokenizer.json")]
     files = spark.sparkContext.broadcast(contents)
     threads = int(spark.sparkContext.getConf().get("spark.task.cpus", "1"))
