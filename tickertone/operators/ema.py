@@ -1,17 +1,14 @@
 """Recursive exponential moving averages over the whole history of each series.
 
 A window cannot read its own previous output. Windows therefore work out each row's step of the recurrence
-``level = keep * level + add``, and a short Arrow function runs along the sorted partition to apply the steps.
+``level = keep * level + add``, and a fold over each series' rows applies the steps one after the other.
 """
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickertone.operators.series import Series
 from tickertone.schemas import quoted
@@ -19,6 +16,9 @@ from tickertone.schemas import quoted
 IDLE_BARS = "idle_bars"
 """Rows since the last known close. With the average itself, it is all the state needed to resume."""
 
+_BLOCK_ROWS = 32
+_BLOCK_LEVELS = 3
+
 
 class Step(NamedTuple):
     """``level = keep * level + add``. A ``keep`` of 0 starts afresh, with no level if ``add`` is null."""
@@ -40,28 +40,38 @@ def ema_step(value: Column, gap: Column, span: int) -> Step:
 def run_steps(rows: DataFrame, series: Series, steps: Mapping[str, Step], drop: Sequence[str] = ()) -> DataFrame:
     """Add or replace one column per recurrence, and ``drop`` columns that only the steps needed.
 
-    ``rows`` must come from a window over ``series``, which leaves every series within one partition, and the
-    first step of each series must start afresh. Only one Arrow batch is in memory at a time.
+    The first step of each series must start afresh. A series is held as one array, so it must be bounded, by the
+    calendar or by slicing. After a window over ``series`` this needs no shuffle, and filters on its keys pass it.
     """
-    names = list(steps)
-    kept = [field for field in rows.schema if field.name not in (*names, *drop)]
-    kept_names = [field.name for field in kept]
-
-    def apply_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = dict.fromkeys(names, math.nan)
-        for batch in batches:
-            result = batch.select(kept_names)
-            for name in names:
-                keeps, adds = (batch[f"_{part}_{name}"].to_numpy(False).tolist() for part in ("keep", "add"))
-                level = carried[name]
-                levels = [level := keep * level + add if keep else add for keep, add in zip(keeps, adds)]
-                carried[name] = level
-                result = result.append_column(name, pa.array(levels, pa.float64(), from_pandas=True))
-            yield result
-
+    kept = [name for name in rows.columns if name not in (*steps, *drop)]
+    values = [quoted(name) for name in kept if name not in series.keys]
     parts = [value.alias(f"_{part}_{name}") for name, step in steps.items() for part, value in step._asdict().items()]
-    ordered = rows.select(*map(quoted, kept_names), *parts).sortWithinPartitions(*series.columns)
-    return ordered.mapInArrow(apply_steps, StructType([*kept, *[StructField(name, DoubleType()) for name in names]]))
+
+    def by_time(one: Column, other: Column) -> Column:
+        return F.when(one[series.time] < other[series.time], -1).otherwise(1)
+
+    packed = rows.select(*series.keys, F.struct(*values, *parts).alias("_row"))
+    whole = packed.groupBy(*series.keys).agg(F.array_sort(F.collect_list("_row"), by_time).alias("_rows"))
+    levels = ", ".join(_levels(name, "0", "size(_rows)", "double(NULL)", _BLOCK_LEVELS) for name in steps)
+    unpacked = whole.selectExpr(*series.keys, f"inline(arrays_zip(_rows, {levels})) AS (_row, {', '.join(steps)})")
+    return unpacked.selectExpr(*[name if name in series.keys else f"_row.{quoted(name)}" for name in kept], *steps)
+
+
+def _levels(name: str, start: str, end: str, level: str, depth: int) -> str:
+    """SQL for the levels of the rows from ``start`` to before ``end``, which continue from ``level``.
+
+    Appending to an array copies it, so the rows are folded in blocks, and those in larger blocks. Each block starts
+    from the last level of the one before, which leaves the arithmetic exactly that of a plain loop.
+    """
+    if depth == 0:
+        keep, add = f"_rows[{start}]._keep_{name}", f"_rows[{start}]._add_{name}"
+        return f"array(IF({keep} = 0, {add}, {keep} * {level} + {add}))"
+    first, done, width = f"first_{depth}", f"done_{depth}", _BLOCK_ROWS ** (depth - 1)
+    block = _levels(name, first, f"least({first} + {width}, size(_rows))", f"element_at({done}, -1)", depth - 1)
+    return (
+        f"aggregate(IF({start} < {end}, sequence({start}, {end} - 1, {width}), array()), array({level}),"
+        f" ({done}, {first}) -> concat({done}, {block}), {done} -> slice({done}, 2, size({done}) - 1))"
+    )
 
 
 def with_ema(bars: DataFrame, series: Series, spans: Mapping[str, int], resume: bool = False) -> DataFrame:

@@ -66,7 +66,8 @@ def with_indicators(
     """Add return, EMA, SMA, RSI, ATR and lagged volume to one bar per time. No row or column is dropped.
 
     To continue series rather than start them, pass as ``lead_in`` the ``periods.look_back`` bars before each,
-    with the EMA and ``idle_bars`` that the last of them had. The result then carries ``idle_bars`` too.
+    with the EMA and ``idle_bars`` that the last of them had. The result then carries ``idle_bars`` too, and
+    ``reach``, the time of the earliest bar in each bar's windows.
     """
     require_columns(bars, [*series.columns, *OHLCV], "price bars")
     _, ema, sma, rsi, atr, _ = periods.columns
@@ -79,9 +80,11 @@ def with_indicators(
             atr: full_mean("true_range", series, periods.atr),
         }
     )
+    if resume:
+        framed = framed.withColumn("reach", F.min(series.time).over(series.trailing(periods.look_back + 1)))
     averaged = with_ema(framed.drop("close_change", "gain", "loss", "true_range"), series, {ema: periods.ema}, resume)
     if resume:
-        return averaged.where("_own").select(*bars.columns, *periods.columns, IDLE_BARS)
+        return averaged.where("_own").select(*bars.columns, *periods.columns, IDLE_BARS, "reach")
     return averaged.select(*bars.columns, *periods.columns)
 
 

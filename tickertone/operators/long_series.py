@@ -16,8 +16,8 @@ from tickertone.operators.indicators import STANDARD, Periods, with_indicators
 from tickertone.operators.series import INTRADAY, Series
 from tickertone.schemas import OHLCV, require_columns
 
-SLICE_LENGTH = timedelta(days=28)
-"""At most 2.4 million one-second bars, even on a venue that never closes."""
+SLICE_LENGTH = timedelta(days=2)
+"""At most 172,800 one-second bars, some 30 MB, even on a venue that never closes."""
 
 
 def with_sliced_indicators(
@@ -28,7 +28,7 @@ def with_sliced_indicators(
     sliced = bars.withColumn("slice", period_number(series.time, slice_length))
     per_slice = series.split_by("slice")
     lead_in = _lead_in(_summaries(sliced, per_slice, periods), Series(series.keys, "slice"), periods)
-    return with_indicators(sliced, per_slice, periods, lead_in).drop("slice", IDLE_BARS)
+    return with_indicators(sliced, per_slice, periods, lead_in).drop("slice", IDLE_BARS, "reach")
 
 
 def _summaries(sliced: DataFrame, per_slice: Series, periods: Periods) -> DataFrame:
