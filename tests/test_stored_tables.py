@@ -71,6 +71,17 @@ def test_a_snapshot_stands_in_for_the_batches_before_it(table):
     assert table.history(before=1).count() == 3
 
 
+def test_an_old_table_lists_and_reads_no_more_than_a_young_one(table, tmp_path):
+    table.batches_per_snapshot = 3
+    for version in range(2, 14):
+        write(table, version, ("c", MONDAY, version, True))
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3 + 1
+        assert len(list(tmp_path.glob("*/version=*"))) <= 2 * 3 + 2
+    write(table, 1, ("a", MONDAY, 99, True))
+    assert sorted(table.read().collect()) == [*MERGED[:2], ("c", MONDAY, 13)]
+    assert table.next_version() == 14
+
+
 def test_working_files_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert new_folder(spark, "x") != new_folder(spark, "x")

@@ -1,7 +1,8 @@
 """Parquet tables that grow by numbered batches, for jobs that must survive a stop.
 
 A batch writes only its own rows, into its own folder, so its cost follows the batch and not the table.
-A batch that is already there is not written again, and a half-written one is never read.
+A batch that is already there is not written again, and a half-written one is never read. Every so many batches are
+folded into a snapshot and later retired, so the number of folders to list and to read does not grow with age.
 """
 
 import math
@@ -16,10 +17,15 @@ from tickertone.operators.latest import latest_rows
 from tickertone.operators.skew import join_per_key
 from tickertone.schemas import Schema, conform, ddl
 from tickertone.sources.tables import small_table
-from tickertone.sources.versions import ATTEMPT, VERSION, next_version, whole_versions, write_version
+from tickertone.sources.versions import ATTEMPT, VERSION, next_version, retire_versions, whole_versions, write_version
 
 VISIBLE = "visible"
 
+COMPACTION_SETTING = "spark.tickertone.store.batchesPerSnapshot"
+"""How many batches a table gathers before it compacts itself."""
+
+_BATCHES_PER_SNAPSHOT = 32
+
 DAY_NO = "day_no"
 """The UTC day of a row's time, from 1970. Spark's default Parquet timestamps have no statistics to skip files by."""
 
@@ -41,6 +47,7 @@ class AppendTable:
         self.spark = spark
         self.schema = schema
         self.time = time
+        self.batches_per_snapshot = int(spark.conf.get(COMPACTION_SETTING, str(_BATCHES_PER_SNAPSHOT)))
         self._stored_schema = schema
         self._batches = f"{path}/batches"
         self._snapshots = f"{path}/snapshots"
@@ -53,9 +60,14 @@ class AppendTable:
         return not any(self._versions(before))
 
     def write(self, rows: DataFrame, version: int) -> DataFrame:
-        """Store a batch unless it is there already, and return it as stored."""
+        """Store a batch unless it was stored before, and return it as stored, or no rows if it has been retired."""
         path = whole_versions(self.spark, self._batches).get(version)
         if path is None:
+            snapshots, batches = self._versions(None)
+            if any(version <= covered for covered in snapshots):
+                return self._scan(self._batches, {}).drop(VERSION, DAY_NO)
+            if len(batches) >= self.batches_per_snapshot:
+                self.compact()
             rows = self._with_day(conform(rows, self._stored_schema))
             path = write_version(rows.sortWithinPartitions(DAY_NO) if self.time else rows, self._batches, version)
         return self._scan(self._batches, {version: path}).drop(VERSION, DAY_NO)
@@ -90,13 +102,19 @@ class AppendTable:
         return history.drop(VERSION)
 
     def compact(self) -> None:
-        """Rewrite all batches so far as one snapshot, which later reads use in their place."""
-        _, batches = self._versions(None)
+        """Rewrite all batches so far as one snapshot, which later reads use in their place.
+
+        What the previous snapshot covered is retired only now, so a query that was planned since then still runs.
+        """
+        snapshots, batches = self._versions(None)
         if batches:
             rows = self._with_day(self.resolve(self.history(max(batches) + 1)))
             if self.time:
                 rows = rows.orderBy(DAY_NO, F.hash(*self.schema))
             write_version(rows, self._snapshots, max(batches))
+            for previous in snapshots:
+                retire_versions(self.spark, self._batches, before=previous + 1)
+                retire_versions(self.spark, self._snapshots, before=previous)
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(DAY_NO, day_number(rows, self.time)) if self.time else rows

@@ -1,7 +1,7 @@
 """Numbered Parquet folders that readers see only once they are whole.
 
 Every attempt to write a version gets a new folder, and Spark's success marker, which comes last, makes it count.
-So nothing is ever overwritten or removed, and tasks left over from a stopped attempt cannot spoil the next.
+So nothing is ever overwritten, and tasks left over from a stopped attempt cannot spoil the next.
 """
 
 import re
@@ -9,10 +9,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.sources.files import find
+from tickertone.sources.files import find, move
 
 VERSION = "version"
 ATTEMPT = "attempt"
+RETIRED = "_retired"
 _MARKER = "/_SUCCESS"
 
 
@@ -31,3 +32,11 @@ def write_version(rows: DataFrame, folder: str, version: int) -> str:
     path = f"{folder}/{VERSION}={version}/{ATTEMPT}={uuid.uuid4().hex}"
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
     return path
+
+
+def retire_versions(spark: SparkSession, folder: str, before: int) -> None:
+    """Move the earlier versions to ``RETIRED``, where nothing lists or reads them; expire them there as you like."""
+    for path in find(spark, folder, f"{VERSION}=*"):
+        version = int(path.rpartition("=")[2])
+        if version < before:
+            move(spark, path, f"{folder}/{RETIRED}/{version}-{uuid.uuid4().hex}")

@@ -1,5 +1,8 @@
 """Bars and indicators from streams of prices."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,17 +11,22 @@ from tickertone.operators.ema import IDLE_BARS
 from tickertone.operators.indicators import STANDARD, with_indicators
 from tickertone.operators.prices import current_bars, resample
 from tickertone.operators.series import DAILY, INTRADAY
-from tickertone.schemas import BAR_VALUES, INDICATORS, INTRADAY_BARS, OHLCV, SYMBOL_DAY, doubles
+from tickertone.schemas import BAR_VALUES, INDICATORS, INTRADAY_BARS, OHLCV, SYMBOL_DAY, ddl, doubles
 from tickertone.sources.stored_tables import DAY_NO, VISIBLE, AppendTable, KeyedTable, days_covered
+from tickertone.sources.tables import small_table
+from tickertone.sources.workspace import staged
 from tickertone.streaming.job import StreamJob
 
 DATED_DELIVERIES = {**INTRADAY_BARS, "trade_date": "date"}
 DAILY_BARS = {**SYMBOL_DAY, "bar_count": "bigint", **BAR_VALUES}
-INDICATOR_STATE = {"bar_id": "bigint", **SYMBOL_DAY, **BAR_VALUES, **doubles(INDICATORS), IDLE_BARS: "bigint"}
+# No bar before a bar's ``reach`` has a part in its windows.
+_RESUMING = {IDLE_BARS: "bigint", "reach": "date"}
+INDICATOR_STATE = {"bar_id": "bigint", **SYMBOL_DAY, **BAR_VALUES, **doubles(INDICATORS), **_RESUMING}
+_LEAD_IN_BAR = {"trade_date": "date", **BAR_VALUES, "ema_10": "double", IDLE_BARS: "bigint"}
+TAILS = {"symbol": "string", "tail": f"array<struct<{ddl(_LEAD_IN_BAR)}>>"}
 
-# Calendar days that hold an actively traded instrument's look-back, holidays included.
-_RECENT_DAYS = 2 * STANDARD.look_back
-_MOST_LISTED_SYMBOLS = 1000
+# Nearly every tail changes in every batch, so earlier batches of them are soon dead weight.
+_TAIL_BATCHES_PER_SNAPSHOT = 4
 
 
 class DailyBars(StreamJob):
@@ -45,40 +53,52 @@ class DailyBars(StreamJob):
 class LiveIndicators(StreamJob):
     """Keeps the bars that have all six indicators, from a stream of ``price_bars``.
 
-    Every bar is stored with its EMA state, incomplete ones unseen. A batch restates each instrument from the
-    earliest date that it touches, continuing from the bars just before, and leaves older rows alone.
+    Each instrument's last 19 bars are kept with their EMA state as its tail, so new days, however long after the
+    last, read no stored bar. A late or corrected bar restates its instrument from that date on; only the days from
+    the reach of such bars onwards are read, and older rows are left alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.bars = KeyedTable(spark, f"{folder}/indicators", INDICATOR_STATE, DAILY.columns, "trade_date")
+        self._tails = KeyedTable(spark, f"{folder}/tails", TAILS, ["symbol"])
+        self._tails.batches_per_snapshot = min(self._tails.batches_per_snapshot, _TAIL_BATCHES_PER_SNAPSHOT)
 
     def apply(self, batch: DataFrame, version: int) -> DataFrame:
         delivery = ["bar_id", *DAILY.columns, *OHLCV]
-        starts = batch.groupBy("symbol").agg(F.min("trade_date").alias("restate_from"))
-        history = self._history_in_reach(starts, version).join(starts, "symbol")
-        stands = F.col("trade_date") < F.col("restate_from")
+        with self._earlier_bars(batch, version) as earlier:
+            lead_in = earlier.where("stands").select("symbol", *_LEAD_IN_BAR)
+            deliveries = earlier.where("NOT stands").select(*delivery).union(batch.select(*delivery))
+            restated = with_indicators(current_bars(deliveries, keep=["bar_id"]), lead_in=lead_in)
+            written = self.bars.write(restated.withColumn(VISIBLE, STANDARD.complete), version)
 
-        recent = history.where(stands).withColumn("bars_back", F.dense_rank().over(DAILY.backwards))
-        lead_in = self.bars.resolve(recent.where(F.col("bars_back") <= STANDARD.look_back))
-        bars = current_bars(history.where(~stands).select(*delivery).union(batch.select(*delivery)), keep=["bar_id"])
-        restated = with_indicators(bars, lead_in=lead_in.select(*DAILY.columns, *OHLCV, "ema_10", IDLE_BARS))
-        return self.bars.write(restated.withColumn(VISIBLE, STANDARD.complete), version)
+            newest_first = F.sort_array(F.collect_list(F.struct(*_LEAD_IN_BAR)), asc=False)
+            known = lead_in.union(written.select(*lead_in.columns)).groupBy("symbol")
+            self._tails.write(known.agg(F.slice(newest_first, 1, STANDARD.look_back).alias("tail")), version)
+        return written
 
     def result(self) -> DataFrame:
-        return self.bars.read().drop("bar_id", IDLE_BARS)
-
-    def _history_in_reach(self, starts: DataFrame, version: int) -> DataFrame:
-        """Recent days of all instruments, and older ones only of the few that are new or have been dormant."""
-        days = [] if self.bars.is_new(version) else days_covered(starts, "restate_from")
-        if not days:
-            return self.bars.history(version, F.lit(False))
-        is_recent = F.col(DAY_NO) >= days[0] - _RECENT_DAYS
-        recent, older = self.bars.history(version, is_recent), self.bars.history(version, ~is_recent)
-
-        bars_before = F.count_distinct(F.when(F.col("trade_date") < F.col("restate_from"), F.col("trade_date")))
-        counted = starts.join(recent, "symbol", "left").groupBy("symbol").agg(bars_before.alias("bars_before"))
-        lacking = counted.where(F.col("bars_before") < STANDARD.look_back).take(_MOST_LISTED_SYMBOLS + 1)
-        if len(lacking) <= _MOST_LISTED_SYMBOLS:
-            older = older.where(F.col("symbol").isin([row.symbol for row in lacking]))
-        return recent.unionByName(older)
+        return self.bars.read().drop("bar_id", *_RESUMING)
+
+    @contextmanager
+    def _earlier_bars(self, batch: DataFrame, version: int) -> Iterator[DataFrame]:
+        """The stored bars that the batch needs. Each either ``stands`` as lead-in or has to be restated."""
+        if self._tails.is_new(version):
+            yield small_table(self.spark, [], {**INDICATOR_STATE, "stands": "boolean"})
+            return
+        starts = batch.groupBy("symbol").agg(F.min("trade_date").alias("restate_from"))
+        is_late = F.col("restate_from") <= F.col("tail")[0]["trade_date"]
+        with staged(starts.join(self._tails.lookup(starts.select("symbol"), version), "symbol")) as known:
+            continued = known.where(~is_late).select("symbol", F.inline("tail"), F.lit(True).alias("stands"))
+            with staged(self._bars_in_reach(known.where(is_late).select("symbol", "restate_from"), version)) as reread:
+                yield reread.unionByName(continued, allowMissingColumns=True)
+
+    def _bars_in_reach(self, late: DataFrame, version: int) -> DataFrame:
+        def history_from(starts: DataFrame, start: str) -> DataFrame:
+            days = days_covered(starts, start)
+            history = self.bars.history(version, F.col(DAY_NO) >= days[0] if days else F.lit(False))
+            return history.join(starts, "symbol").where(F.col("trade_date") >= F.col(start))
+
+        reaches = history_from(late, "restate_from").groupBy(*late.columns).agg(F.min("reach").alias("since"))
+        bars = self.bars.resolve(history_from(reaches, "since"))
+        return bars.select("symbol", "bar_id", *_LEAD_IN_BAR, F.expr("trade_date < restate_from AS stands"))

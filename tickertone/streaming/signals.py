@@ -99,7 +99,7 @@ class ModelMonitor(StreamJob):
         super().__init__(spark, folder)
         keys = DAILY_BY_MODEL.columns
         self._current = KeyedTable(spark, f"{folder}/predictions", CURRENT_PREDICTIONS, keys, "trade_date")
-        self.weeks = KeyedTable(spark, f"{folder}/weeks", WEEKLY_TALLIES, ["model_name", "week_start"])
+        self.weeks = KeyedTable(spark, f"{folder}/weeks", WEEKLY_TALLIES, ["model_name", "week_start"], "week_start")
 
     def apply(self, batch: DataFrame, version: int) -> DataFrame:
         keys = self._current.keys
