@@ -7,7 +7,7 @@ import pytest
 from tickertone.models.trees import with_predictions
 from tickertone.operators.metrics import class_report
 from tickertone.operators.news import cleaned, to_headlines
-from tickertone.operators.news_files import file_headlines
+from tickertone.operators.news_files import parse_files, parsed_headlines
 from tickertone.operators.sentiment import sentiment_by_day, with_sentiment
 from tickertone.plans import backtests, evaluation, indicators, prices, sentiment, studies
 from tickertone.plans.inputs import saved_model
@@ -25,7 +25,7 @@ def plan(capsys):
 
 def test_reshaping_and_scoring_need_no_shuffle(spark, odd, odd_dir, scorer, plan):
     assert not re.search("Exchange|Python|Arrow", plan(to_headlines(odd("news_days"))))
-    assert not re.search("Exchange|Python|Arrow", plan(file_headlines(odd("news_files"))))
+    assert not re.search("Exchange|Python|Arrow", plan(parsed_headlines(parse_files(odd("news_files")))))
     assert "Exchange" not in plan(with_sentiment(odd("headline_feed"), scorer))
     assert "Exchange" not in plan(with_predictions(odd("feature_rows"), saved_model(spark, odd_dir)))
 
@@ -44,8 +44,14 @@ def test_models_run_once_per_row(spark, odd, odd_dir, scorer, plan):
 
 def test_all_indicators_share_one_sort_after_deliveries_are_settled(spark, odd_dir, plan):
     text = plan(indicators.technical_indicators(spark, odd_dir))
-    steps = re.findall(r"(Exchange|Sort|HashAggregate|SortAggregate)\b", text)
-    assert steps == ["Sort", "Exchange", "HashAggregate", "Exchange", "HashAggregate"]
+    steps = re.findall(r"\b(Exchange|Sort|\w+Aggregate|\w*(?:Python|Arrow)\w*)\b", text)
+    assert steps == [*["ObjectHashAggregate"] * 2, "Sort", "Exchange", "HashAggregate", "Exchange", "HashAggregate"]
+
+
+def test_the_ema_lets_filters_and_partitions_pass(spark, odd_dir, plan):
+    one_symbol = indicators.technical_indicators(spark, odd_dir).where("symbol = 'A'")
+    assert "EqualTo(symbol,A)" in plan(one_symbol, "formatted")
+    assert plan(backtests.crossover_backtest(spark, odd_dir)).count("Exchange") == 2
 
 
 def test_filters_and_columns_reach_the_scan(spark, odd_dir, plan):

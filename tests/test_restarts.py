@@ -18,6 +18,7 @@ from tickertone.operators.prices import current_bars
 from tickertone.plans import indicators_sql, news_sql, prices_sql, sentiment_sql, streams_sql
 from tickertone.plans.inputs import saved_model
 from tickertone.sources import stored_tables
+from tickertone.sources.stored_tables import COMPACTION_SETTING
 from tickertone.sources.versions import write_version
 from tickertone.streaming.job import landing_stream
 from tickertone.streaming.prices import DailyBars, LiveIndicators
@@ -42,8 +43,11 @@ class Stopped(Exception):
 
 
 @pytest.fixture
-def stops(monkeypatch):
-    """Stops each table's first write of version 1 after its files are there, but before its marker is."""
+def stops(spark, monkeypatch):
+    """Stops each table's first write of version 1 after its files are there, but before its marker is.
+
+    Tables compact after two batches, so the snapshot of that version is stopped too.
+    """
     stopped = set()
 
     def write_or_stop(rows, folder, version):
@@ -55,17 +59,22 @@ def stops(monkeypatch):
         return path
 
     monkeypatch.setattr(stored_tables, "write_version", write_or_stop)
-    return stopped
+    spark.conf.set(COMPACTION_SETTING, "2")
+    yield stopped
+    spark.conf.unset(COMPACTION_SETTING)
 
 
 def until_done(stops, attempt):
-    """Start ``attempt`` again after every planned stop. The last start must succeed by itself."""
-    known = None
-    while known != len(stops):
+    """Start ``attempt`` again after every planned stop, until it succeeds twice in a row. No other failure passes."""
+    while True:
         known = len(stops)
-        with suppress(Stopped, StreamingQueryException):
+        try:
+            attempt()
             attempt()
-    attempt()
+            return
+        except (Stopped, StreamingQueryException):
+            if len(stops) == known:
+                raise
 
 
 @pytest.mark.parametrize("job_type, needs, tables, sql", STREAM_JOBS, ids=[job[0].__name__ for job in STREAM_JOBS])
@@ -93,9 +102,12 @@ def test_late_headlines_are_set_aside_once(spark, odd, odd_dir, scorer, tmp_path
     assert_same_rows(job.too_late.read().select("headline_id"), run_sql(late, odd_dir))
 
 
-def test_a_new_day_restates_no_history(spark, odd, tmp_path):
+def test_a_new_day_neither_reads_nor_restates_stored_bars(spark, odd, tmp_path):
     job, is_last_day = LiveIndicators(spark, str(tmp_path)), F.col("trade_date") == "2023-12-28"
     job.apply(odd("price_bars").where(~is_last_day), 0)
+    for file in tmp_path.glob("indicators/**/*.parquet"):
+        # Corrupted on purpose, so that any read would fail.
+        file.write_bytes(b"unreadable")
     changed = job.apply(odd("price_bars").where(is_last_day), 1)
     assert changed.count() == changed.where(is_last_day).count() > 0
 
@@ -164,6 +176,13 @@ def test_ingesting_files_again_adds_no_row_twice(spark, odd, odd_dir, stops, tmp
     assert dict(ingest.quarantine.read().groupBy("reason").count().collect()) == expected
 
 
+def test_a_rerun_parses_no_file(spark, odd, tmp_path):
+    ingest, files = NewsFileIngest(spark, str(tmp_path)), odd("news_files")
+    ingest.run(files)
+    ingest.run(files.withColumn("csv_text", F.concat(F.raise_error("parsed again"), "csv_text")))
+    assert ingest.ledger.read().count() == files.count()
+
+
 def test_each_text_is_scored_once(spark, odd, odd_dir, scorer, stops, tmp_path):
     feed, store = odd("headline_feed"), ScoreStore(spark, str(tmp_path), scorer)
     early = feed.where("received_at < TIMESTAMP '2023-10-01T00:00:00Z'")

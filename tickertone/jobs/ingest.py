@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.operators.news_files import file_headlines, file_rejects
+from tickertone.concurrency import concurrently
+from tickertone.operators.news_files import PARSED_RECORDS, parse_files, parsed_headlines
 from tickertone.operators.outside_scores import current_scores, malformed_outputs
 from tickertone.operators.prices import download_bars, rejected_downloads, with_faults
+from tickertone.schemas import ddl
 from tickertone.sources.stored_tables import AppendTable
 from tickertone.sources.tables import write_table
+from tickertone.sources.versions import retire_versions, whole_versions, write_version
 
 FILE_HEADLINES = {
     "file_id": "bigint",
@@ -22,17 +25,36 @@ FILE_REJECTS = {"file_id": "bigint", "record_no": "int", "symbol": "string", "re
 
 
 class NewsFileIngest:
-    """Keeps a table of the clean headlines of delivered CSV files, and a quarantine of what was rejected."""
+    """Keeps a table of the clean headlines of delivered CSV files, and a quarantine of what was rejected.
+
+    Each file is parsed once. A run stores what it has parsed, fills both tables from that, and last enters the
+    files in a ledger. After a stop, the next run finishes the stored work before it looks at its own files.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.headlines = AppendTable(spark, f"{folder}/headlines", FILE_HEADLINES)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", FILE_REJECTS)
+        self.ledger = AppendTable(spark, f"{folder}/ledger", {"file_id": "bigint"})
+        self._spark, self._parsed = spark, f"{folder}/parsed"
 
     def run(self, files: DataFrame) -> None:
-        """Add to each table the files that it does not hold yet, so that a rerun adds no row twice."""
-        for table, parse in ((self.quarantine, file_rejects), (self.headlines, file_headlines)):
-            unseen = files.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
-            table.write(parse(unseen), table.next_version())
+        """Take in the files that the ledger does not hold, so that a rerun parses nothing and adds no row twice."""
+        self._finish_parsed()
+        unseen = files.join(self.ledger.read(), "file_id", "left_anti")
+        write_version(parse_files(unseen), self._parsed, self.ledger.next_version())
+        self._finish_parsed()
+
+    def _finish_parsed(self) -> None:
+        version = self.ledger.next_version()
+        if path := whole_versions(self._spark, self._parsed).get(version):
+            parsed = self._spark.read.schema(ddl(PARSED_RECORDS)).parquet(path)
+            concurrently(
+                self._spark,
+                lambda: self.headlines.write(parsed_headlines(parsed), version),
+                lambda: self.quarantine.write(parsed.where(F.isnotnull("reason")), version),
+            )
+            self.ledger.write(parsed.where(F.isnull("record_no")), version)
+            retire_versions(self._spark, self._parsed, before=version + 1)
 
 
 def flatten_downloads(downloads: DataFrame, quarantine_path: str) -> DataFrame:

@@ -11,38 +11,50 @@ from tickertone.schemas import SLOTS, require_columns
 REQUIRED_HEADINGS = ("Date", "Label", *(slot.capitalize() for slot in SLOTS))
 _DATE, _LABEL, _FIRST_SLOT = 0, 1, 2
 
+PARSED_RECORDS = {
+    "file_id": "bigint",
+    "symbol": "string",
+    "record_no": "int",
+    "news_date": "date",
+    "label": "int",
+    "slots": "array<string>",
+    "reason": "string",
+    "detail": "string",
+}
 
-def file_headlines(files: DataFrame) -> DataFrame:
-    """One cleaned headline per slot of every accepted record of every accepted file."""
-    label = unquote(_cell(_LABEL))
-    accepted = (
-        _records(_with_header(files).where("file_ok"))
-        .where(F.col("verdict") == "accepted")
-        .withColumn("label", F.when(label == "0", 0).when(label == "1", 1))
-    )
-    slot_positions = F.slice("positions", _FIRST_SLOT + 1, len(SLOTS))
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """A row for every file, which has no ``record_no``, and for each record of an accepted file.
+
+    An accepted record has the raw cells of its ``slots``. What is rejected has a ``reason`` and a ``detail``: the
+    text of a record, or the columns that a file lacks.
+    """
+    is_record, label = F.isnotnull("verdict"), unquote(_cell(_LABEL))
+    slots = F.transform(F.slice("positions", _FIRST_SLOT + 1, len(SLOTS)), lambda position: F.get("cells", position))
+    reason = F.when(~F.col("file_ok"), "missing_columns").otherwise(F.nullif("verdict", F.lit("accepted")))
+    detail = F.when(is_record, F.col("record")).otherwise(F.col("missing_columns"))
+    records = _records(_with_header(files)).where(F.col("file_ok") | (F.coalesce("record_no", F.lit(0)) == 0))
+    return records.withColumns(
+        {
+            "record_no": F.when(is_record, F.col("record_no")),
+            "label": F.when(F.col("file_ok"), F.when(label == "0", 0).when(label == "1", 1)),
+            "slots": F.when(F.col("verdict") == "accepted", slots),
+            "reason": reason,
+            "detail": F.when(reason.isNotNull(), detail),
+        }
+    ).select(*PARSED_RECORDS)
+
+
+def parsed_headlines(parsed: DataFrame) -> DataFrame:
+    """One cleaned headline per slot of every accepted record."""
     return (
-        accepted.select("*", F.posexplode(slot_positions).alias("index", "position"))
-        .withColumns({"slot": F.col("index") + 1, "cell": unquote(F.get("cells", "position"))})
+        parsed.select("*", F.posexplode("slots").alias("index", "cell"))
+        .withColumns({"slot": F.col("index") + 1, "cell": unquote(F.col("cell"))})
         .withColumn("headline", clean_headline("cell"))
         .select("file_id", "record_no", "slot", "symbol", "news_date", "label", "headline")
     )
 
 
-def file_rejects(files: DataFrame) -> DataFrame:
-    """Rejected records with their text, and rejected files, which have no ``record_no``, with what they lack."""
-    checked = _with_header(files)
-    bad_records = (
-        _records(checked.where("file_ok"))
-        .where(F.col("verdict") != "accepted")
-        .select("file_id", "symbol", "record_no", F.col("verdict").alias("reason"), F.col("record").alias("detail"))
-    )
-    bad_files = checked.where(~F.col("file_ok")).select(
-        "file_id", "symbol", F.lit("missing_columns").alias("reason"), F.col("missing_columns").alias("detail")
-    )
-    return bad_records.unionByName(bad_files, allowMissingColumns=True)
-
-
 def file_report(files: DataFrame) -> DataFrame:
     """Per file: whether it can be loaded, the columns it lacks, and its records by verdict if it can."""
     verdicts = [
