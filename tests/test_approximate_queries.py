@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
+from tickertone.operators import profiling
 from tickertone.plans import evaluation, news, prices, sentiment, studies
 from tickertone.plans.evaluation_sql import LABELLED
 from tickertone.plans.features_sql import FINITE_FEATURE_ROWS
@@ -30,6 +31,14 @@ def test_feature_bins(spark, data_dir):
         assert_near_ranks(edges.edge, edges.edge_no / 256, values)
 
 
+def test_sketches_of_unlike_groups_of_tasks_merge_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "_SKETCHES_PER_MERGE", 3)
+    rows = spark.range(0, 200_000, numPartitions=7).selectExpr("double(id) AS x")
+    edges = profiling.approximate_bin_edges(rows, 256, ["x"]).toPandas().sort_values("edge_no")
+    assert set(edges.value_count) == {200_000}
+    assert_near_ranks(edges.edge, edges.edge_no / 256, np.arange(200_000))
+
+
 def test_return_quantiles(spark, data_dir):
     sql = f"SELECT date_trunc('month', trade_date)::DATE AS month, day_return FROM ({ONE_STEP_CHANGES})"
     months = run_sql(sql, data_dir).to_pandas().dropna().groupby("month").day_return

@@ -1,4 +1,4 @@
-"""Ridge-penalised logistic regression by Newton's method, for many groups at once.
+"""Ridge-penalised logistic regression by Newton's method.
 
 With a handful of terms, one aggregate gives the gradient and the whole Hessian, and about six passes reach
 the minimum to full precision. A quasi-Newton solver needs many times that on these nearly collinear features.
@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.aggregates import varies
 from tickertone.functions.numeric import finite
-from tickertone.limits import collect_bounded
+from tickertone.operators.skew import join_per_key
 from tickertone.schemas import FEATURES, require_columns
 from tickertone.sources.tables import small_table
-from tickertone.sources.workspace import staged
-
-MOST_GROUPS = 100_000
-"""Each group's coefficients are broadcast in every pass."""
+from tickertone.sources.workspace import Relay, materialize, staged
 
 _MOST_PASSES = 100
 # Both are shares of the objective, so they hold for any number of rows.
@@ -30,54 +27,29 @@ _NEGLIGIBLE_GAIN = 1e-20
 _PROBABILITY_MARGIN = 0.001
 
 
-class Solution:
-    """One group's search. ``coefficients`` end with the intercept; losses are sums without the penalty."""
-
-    def __init__(self, start: Sequence[float], penalties: Sequence[float], row_count: int, start_loss: float):
-        self.coefficients = np.array(start, float)
-        self.row_count = row_count
-        self.start_loss = self.loss = start_loss
-        self.converged = False
-        self._ridge = np.diag(np.array(penalties, float))
-        self._best, self._best_objective = self.coefficients, math.inf
-
-    def advance(self, loss: float, gradient: Sequence[float], curvature: Sequence[float]) -> None:
-        """Take a Newton step from the sums at the present coefficients, or go half way back if they overshot."""
-        objective = loss + self.coefficients @ self._ridge @ self.coefficients / 2
-        if objective > self._best_objective * (1 + _SUMMING_NOISE):
-            self.coefficients = (self.coefficients + self._best) / 2
-            return
-        self._best, self._best_objective, self.loss = self.coefficients, objective, loss
-        hessian, upper = np.zeros_like(self._ridge), np.triu_indices_from(self._ridge)
-        hessian[upper] = hessian.T[upper] = curvature
-        slope = gradient + self._ridge @ self.coefficients
-        step = np.linalg.solve(hessian + self._ridge, slope)
-        self.coefficients = self.coefficients - step
-        self.converged = slope @ step <= objective * _NEGLIGIBLE_GAIN
-
-
-def fit_logistic(
-    rows: DataFrame, group: str, terms: Sequence[str], penalties: Sequence[float], start: Sequence[float]
-) -> dict[str, Solution]:
-    """Per value of the text column ``group``, minimise summed log loss plus half the penalised squared coefficients.
-
-    ``penalties`` and ``start`` have one entry per term and a last one for the intercept.
+def fit_logistic(rows: DataFrame, terms: Sequence[str], penalties: Sequence[float]) -> tuple[np.ndarray, int]:
+    """The coefficients that minimise summed log loss plus half their penalised squares, and the number of rows.
+
+    Coefficients and ``penalties`` have one entry per term and a last one for the intercept. A step that overshoots
+    is taken half way back.
     """
-    sums = _newton_sums(terms)
-    solutions: dict[str, Solution] = {}
-    with staged(rows.select(group, "label", *terms)) as data:
-        weighted = data.withColumn("coefficients", F.lit([float(value) for value in start]))
+    sums, ridge = _newton_sums(terms), np.diag(np.array(penalties, float))
+    coefficients = best = np.zeros(len(penalties))
+    best_objective = math.inf
+    with staged(rows.select("label", *terms)) as data:
         for _ in range(_MOST_PASSES):
-            totals = collect_bounded(_with_fit(weighted, terms).groupBy(group).agg(*sums), MOST_GROUPS, "groups")
-            for name, row_count, loss, gradient, curvature in totals:
-                if name not in solutions:
-                    solutions[name] = Solution(start, penalties, row_count, loss)
-                solutions[name].advance(loss, gradient, curvature)
-            pending = [(name, each.coefficients.tolist()) for name, each in solutions.items() if not each.converged]
-            if not pending:
-                return solutions
-            table = small_table(rows.sparkSession, pending, {group: "string", "coefficients": "array<double>"})
-            weighted = data.join(F.broadcast(table), group)
+            totals = _with_fit(data.withColumn("coefficients", F.lit(coefficients.tolist())), terms).agg(*sums).first()
+            objective = totals.loss + coefficients @ ridge @ coefficients / 2
+            if objective > best_objective * (1 + _SUMMING_NOISE):
+                coefficients = (coefficients + best) / 2
+                continue
+            hessian, upper = np.zeros_like(ridge), np.triu_indices_from(ridge)
+            hessian[upper] = hessian.T[upper] = totals.curvature
+            slope = totals.gradient + ridge @ coefficients
+            step = np.linalg.solve(hessian + ridge, slope)
+            best, best_objective, coefficients = coefficients, objective, coefficients - step
+            if slope @ step <= objective * _NEGLIGIBLE_GAIN:
+                return coefficients, totals.row_count
     raise ArithmeticError(f"logistic regression did not converge in {_MOST_PASSES} passes")
 
 
@@ -95,24 +67,56 @@ def linear_direction_weights(labelled: DataFrame, features: Sequence[str] = FEAT
         return small_table(labelled.sparkSession, [], schema)
 
     standard = {name: (F.col(name) - mean) / std if std else F.lit(0.0) for name, (mean, std) in zip(features, scales)}
-    rows = complete.withColumns({**standard, "pool": F.lit("all")})
-    fit = fit_logistic(rows, "pool", features, [1] * len(features) + [0], [0] * (len(features) + 1))["all"]
-    terms = zip([*features, "intercept"], fit.coefficients.tolist(), itertools.repeat(fit.row_count))
+    coefficients, row_count = fit_logistic(complete.withColumns(standard), features, [1] * len(features) + [0])
+    terms = zip([*features, "intercept"], coefficients.tolist(), itertools.repeat(row_count))
     return small_table(labelled.sparkSession, terms, schema)
 
 
 def calibration_corrections(predictions: DataFrame, group: str = "model_name") -> DataFrame:
-    """Per model, the slope and intercept on its log odds that make its probabilities honest (Platt, 1999)."""
+    """Per model, the slope and intercept on its log odds that make its probabilities honest (Platt, 1999).
+
+    The searches of all models advance together and their state is a table, so there may be any number of them.
+    """
     probability = F.least(F.greatest("pred_prob", F.lit(_PROBABILITY_MARGIN)), F.lit(1 - _PROBABILITY_MARGIN))
-    rows = predictions.withColumn("log_odds", F.log(probability / (1 - probability)))
-    # Starting from no correction makes the first pass measure the loss before.
-    solutions = fit_logistic(rows, group, ["log_odds"], penalties=[1, 1], start=[1, 0])
-    results = [
-        (name, fit.row_count, *fit.coefficients.tolist(), fit.start_loss / fit.row_count, fit.loss / fit.row_count)
-        for name, fit in solutions.items()
-    ]
-    measures = dict.fromkeys(["slope", "intercept", "log_loss_before", "log_loss_after"], "double")
-    return small_table(predictions.sparkSession, results, {group: "string", "row_count": "bigint", **measures})
+    rows = predictions.select(group, "label", F.log(probability / (1 - probability)).alias("log_odds"))
+
+    def measured(weighted: DataFrame) -> DataFrame:
+        return _with_fit(weighted, ["log_odds"]).groupBy(group).agg(*_newton_sums(["log_odds"]))
+
+    with staged(rows) as data, Relay() as relay:
+        # Starting from no correction makes the first pass measure the loss before.
+        unchanged, loss = F.lit([1.0, 0.0]), F.col("loss")
+        start = {"coefficients": unchanged, "best": unchanged, "best_objective": F.lit(math.inf)}
+        first_sums = measured(data.withColumn("coefficients", unchanged))
+        searches = first_sums.withColumns({**start, "rows": F.col("row_count"), "start_loss": loss, "best_loss": loss})
+        searches = relay.pass_on(_advanced(searches, group))
+        for _ in range(_MOST_PASSES):
+            pending = searches.where(~F.col("converged"))
+            if pending.isEmpty():
+                line = "coefficients[0] AS slope", "coefficients[1] AS intercept"
+                losses = "start_loss / rows AS log_loss_before", "best_loss / rows AS log_loss_after"
+                return materialize(searches.selectExpr(group, "rows AS row_count", *line, *losses), "calibration")
+            sums = measured(join_per_key(data, pending.select(group, "coefficients"), [group]))
+            advanced = _advanced(join_per_key(pending, sums, [group]), group)
+            searches = relay.pass_on(advanced.unionByName(searches.where("converged")))
+    raise ArithmeticError(f"calibration did not converge in {_MOST_PASSES} passes")
+
+
+def _advanced(searches: DataFrame, group: str) -> DataFrame:
+    """The step of ``fit_logistic`` for two coefficients with penalty 1, solved by Cramer's rule in each row."""
+    now, best, gradient, curvature = map(F.col, ("coefficients", "best", "gradient", "curvature"))
+    objective = F.col("loss") + (now[0] ** 2 + now[1] ** 2) / 2
+    slope = gradient[0] + now[0], gradient[1] + now[1]
+    a, b, c = curvature[0] + 1, curvature[1], curvature[2] + 1
+    step = (c * slope[0] - b * slope[1]) / (a * c - b * b), (a * slope[1] - b * slope[0]) / (a * c - b * b)
+    improved = objective <= F.col("best_objective") * (1 + _SUMMING_NOISE)
+    onwards = [F.when(improved, now[n] - step[n]).otherwise((now[n] + best[n]) / 2) for n in (0, 1)]
+    records = {"best": now, "best_objective": objective, "best_loss": F.col("loss")}
+    return searches.select(
+        *[group, "rows", "start_loss", F.array(*onwards).alias("coefficients")],
+        *[F.when(improved, value).otherwise(F.col(name)).alias(name) for name, value in records.items()],
+        (improved & (slope[0] * step[0] + slope[1] * step[1] <= objective * _NEGLIGIBLE_GAIN)).alias("converged"),
+    )
 
 
 def _with_fit(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
@@ -127,5 +131,5 @@ def _newton_sums(terms: Sequence[str]) -> list[Column]:
     pairs = itertools.combinations_with_replacement(inputs, 2)
     curvature = ", ".join(f"sum(fitted * (1 - fitted) * {a} * {b})" for a, b in pairs)
     loss = "sum(greatest(margin, 0) - label * margin + log1p(exp(-abs(margin))))"
-    sums = ("count(*)", loss, f"array({gradient}) AS gradient", f"array({curvature}) AS curvature")
-    return [F.expr(each) for each in sums]
+    sums = {"row_count": "count(*)", "loss": loss, "gradient": f"array({gradient})", "curvature": f"array({curvature})"}
+    return [F.expr(each).alias(name) for name, each in sums.items()]

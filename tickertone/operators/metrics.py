@@ -194,10 +194,13 @@ def bootstrap_accuracy(
         (F.sum("right") / F.sum("rows")).alias("accuracy"),
         F.sort_array(F.collect_list(F.struct("trade_date", "rows", "right"))).alias("days"),
     )
+    # Drawing costs far more than its bytes suggest, so keep adaptive execution from merging the partitions.
+    tasks = predictions.sparkSession.sparkContext.defaultParallelism
     described = [*groups, "row_count", "date_count", "accuracy"]
     drawn = F.get("days", F.pmod(F.xxhash64(F.lit(seed), "resample", "draw"), "date_count").cast("int"))
     accuracies = (
         totals.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        .repartition(tasks, *groups, "resample")
         .withColumn("draw", F.explode(F.sequence(F.lit(1), "date_count")))
         .groupBy(*described, "resample")
         .agg((F.sum(drawn["right"]) / F.sum(drawn["rows"])).alias("resampled"))

@@ -20,7 +20,8 @@ SKETCH_ACCURACY = 10_000
 
 DRIFT_BINS = 10
 
-_SKETCH_TASKS = 4096
+_SKETCHES_PER_MERGE = 1024
+_GRID_STEPS = 4096
 
 
 def feature_values(rows: DataFrame, features: Sequence[str], *keep: Column | str) -> DataFrame:
@@ -30,11 +31,6 @@ def feature_values(rows: DataFrame, features: Sequence[str], *keep: Column | str
     return kept.unpivot(kept.columns[: len(keep)], list(features), "feature", "value")
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Limit the number of tasks, without a shuffle: a group's sketches, one per task, are merged by a single task."""
-    return rows.coalesce(max(_SKETCH_TASKS, rows.sparkSession.sparkContext.defaultParallelism))
-
-
 def known_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return feature_values(rows, features).where(F.isnotnull("value"))
 
@@ -75,21 +71,41 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approximate_bin_edges(rows: DataFrame, bins: int, features: Sequence[str] = FEATURES) -> DataFrame:
     """Cut points that split each feature into about equally filled bins."""
-    sketched = (
-        known_values(for_sketching(rows), features)
-        .groupBy("feature")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("value", equal_shares(bins), SKETCH_ACCURACY).alias("edges"),
-        )
-    )
-    edges = sketched.select("feature", "value_count", F.posexplode("edges").alias("index", "edge"))
+    sketched = _sketched_quantiles(rows, features, [edge / bins for edge in range(1, bins)])
+    edges = sketched.select("feature", "value_count", F.posexplode("quantiles").alias("index", "edge"))
     return edges.select("feature", (F.col("index") + 1).alias("edge_no"), "value_count", "edge")
 
 
-def equal_shares(bins: int) -> Column:
-    """The array of the relative ranks between ``bins`` equally filled bins."""
-    return F.expr(f"array({', '.join(f'{edge / bins!r}D' for edge in range(1, bins))})")
+def _sketched_quantiles(rows: DataFrame, features: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """Per ``feature``, its ``value_count`` and ``quantiles``: values within 0.0005 of each relative rank.
+
+    Sketches are merged in two levels, so that no task takes in one from every task of the scan. Those of a group of
+    tasks give a grid of equally spaced values, and the grids, weighted by their rows, give the grid of the whole.
+    """
+    ranks = F.expr(f"array({', '.join(f'{step / _GRID_STEPS!r}D' for step in range(_GRID_STEPS + 1))})")
+    points = (
+        known_values(rows, features)
+        .withColumn("task_group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("feature", "task_group")
+        .agg(F.count("*").alias("rows"), F.percentile_approx("value", ranks, SKETCH_ACCURACY).alias("grid"))
+        .select("feature", "rows", F.posexplode("grid").alias("step", "value"))
+        .withColumn("weight", F.when(F.col("step") > 0, F.col("rows")).otherwise(0))
+    )
+    rising = Window.partitionBy("feature").orderBy("value", "step", "rows")
+    counted = points.withColumns(
+        {
+            "before": F.sum("weight").over(rising.rowsBetween(Window.unboundedPreceding, -1)),
+            "value_count": F.sum(F.col("rows") - F.col("weight")).over(Window.partitionBy("feature")),
+        }
+    )
+    steps_passed = F.expr("int(coalesce((before + weight) DIV value_count - before DIV value_count, 1))")
+    wanted = ", ".join(f"grid[{round(share * _GRID_STEPS)}]" for share in shares)
+    return (
+        counted.where(steps_passed > 0)
+        .groupBy("feature", "value_count")
+        .agg(F.sort_array(F.flatten(F.collect_list(F.array_repeat("value", steps_passed)))).alias("grid"))
+        .selectExpr("feature", "value_count", f"array({wanted}) AS quantiles")
+    )
 
 
 def exact_bin_edges(rows: DataFrame, bins: int, features: Sequence[str] = FEATURES) -> dict[str, list[float]]:
@@ -100,8 +116,7 @@ def exact_bin_edges(rows: DataFrame, bins: int, features: Sequence[str] = FEATUR
     """
     margin = 10 / SKETCH_ACCURACY
     ranks = [min(max(edge / bins + side * margin, 0.0), 1.0) for edge in range(1, bins) for side in (-1, 1)]
-    bounds = F.percentile_approx("value", ranks, SKETCH_ACCURACY)
-    sketched = known_values(for_sketching(rows), features).groupBy("feature").agg(bounds)
+    sketched = _sketched_quantiles(rows, features, ranks).drop("value_count")
     brackets = dict(collect_bounded(sketched, len(features), "features"))
     if not brackets:
         return {}
