@@ -25,8 +25,8 @@ def tokenizer_path(name):
 
 def awkward_texts():
     draw = random.Random(11)
-    parts = [*" \t\n\x1c\x85\xa0\u2003\u3000\u200b\u0301", *"aAé1'.<|ßİΣ漢\0\N{GRINNING FACE}", " ", "  ", "'s", "'LL"]
-    parts += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "the", "ing", "aaaa"]
+    parts = [*" \t\n\x1c\x85\xa0\u2003\u3000\u200b\u0301", *"aAé1'.<|ßİΣ漢\0\N{GRINNING FACE}", " ", "  "]
+    parts += ["'s", "'LL", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "the", "ing", "aaaa"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(2000)]
     codes = [*range(0xD800), *range(0xE000, 0x20000)]
     texts += ["".join(map(chr, draw.sample(codes, 40))) for _ in range(300)]
@@ -64,7 +64,8 @@ def test_only_words_whose_guess_fails_are_merged(monkeypatch):
 
 @pytest.mark.parametrize("name", FILES)
 def test_encoding_and_decoding_equal_the_library(spark, name):
-    codec, library, texts = BytePairCodec(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name)), awkward_texts()
+    codec, library = BytePairCodec(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
+    texts = awkward_texts()
     encoded = documents(spark, enumerate(texts)).select("doc_id", codec.encode(F.col("text")).alias("ids"))
     rows = sorted(encoded.withColumn("decoded", codec.decode(F.col("ids"))).collect())
     for text, (_, ids, decoded) in zip(texts, rows, strict=True):
@@ -73,7 +74,7 @@ def test_encoding_and_decoding_equal_the_library(spark, name):
         assert name != "byte_bpe_50k.json" or decoded == (text or "")
 
     odd_ids = spark.createDataFrame([(None,), ([],), ([600, None, -1, 10**6, 700],)], "ids array<int>")
-    assert [text for (text,) in odd_ids.select(codec.decode(F.col("ids"))).collect()] == ["", "", library.decode([600, 700])]
+    assert odd_ids.select(codec.decode(F.col("ids"))).collect() == [("",), ("",), (library.decode([600, 700]),)]
 
 
 def test_unsupported_tokenizers_are_refused(tmp_path):

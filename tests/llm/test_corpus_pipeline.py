@@ -16,7 +16,8 @@ def write_corpus(spark, folder, rows, toxic_ids):
     labels = [(doc_id, int(doc_id in toxic_ids)) for doc_id, _ in rows]
     documents(spark, rows).withColumn("n_chars", F.length("text")).write.parquet(f"{folder}/documents.parquet")
     small_table(spark, labels, {"doc_id": "bigint", "toxic": "int"}).write.parquet(f"{folder}/labels.parquet")
-    small_table(spark, [(1, ITEM)], {"item_id": "bigint", "text": "string"}).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = small_table(spark, [(1, ITEM)], {"item_id": "bigint", "text": "string"})
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -56,8 +56,9 @@ def test_matches_equal_brute_force(spark, error_rate, index_bytes):
 def test_odd_rows_and_formatting(spark):
     item = "What is the capital of the little country?"
     items = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "?!"), (None, "北京是中国的首都")])
-    rows = [(1, "É: WHAT is\nthe capital -- of the tiny country"), (2, None), (3, ""), (None, "我想北京是中国的首都吧")]
-    rows += [(4, "what is the capital"), (5, "of the little country"), *[(6, "what is the capital " * 50_000 + item)] * 2]
+    rows = [(1, "É: WHAT is\nthe capital -- of the tiny country"), (2, None), (3, "")]
+    rows += [(None, "我想北京是中国的首都吧"), (4, "what is the capital"), (5, "of the little country")]
+    rows += [(6, "what is the capital " * 50_000 + item)] * 2
     docs = documents(spark, rows).coalesce(1)
     found = [(doc_id, list(map(tuple, matches))) for doc_id, matches in benchmark_matches(docs, items).collect()]
     far = (6, [(1, 0, 1_000_000, 1_000_041)])

@@ -106,7 +106,7 @@ def test_any_markup_gives_text(soups):
 @pytest.mark.parametrize("options", [{}, {"cohort_pages": 20}, {"cohort_chars": 100_000}])
 def test_hosts_are_kept_apart_and_a_large_one_is_split(spark, options):
     sites = [(layout, seed) for layout in LAYOUTS for seed in range(1, 120 if layout == "unmarked" else 6)]
-    rows = [(no, f"http://{layout}.example/{seed}", *site_page(layout, seed)) for no, (layout, seed) in enumerate(sites)]
+    rows = [(no, f"http://{site}.example/{seed}", *site_page(site, seed)) for no, (site, seed) in enumerate(sites)]
     found = main_texts(pages(spark, [row[:3] for row in rows]), **options).collect()
     assert sorted(found) == [(no, url, article) for no, url, _, article in rows]
 

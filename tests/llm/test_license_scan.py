@@ -76,6 +76,7 @@ def test_query_equals_brute_force_on_the_sample(spark, sample_dir):
     for row in rows:
         n_words, places = plain_mentions(texts[row.doc_id])
         starts, labels = [no for _, no in places], sorted({label for label, _ in places})
-        assert row[1:6] == (n_words, len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert row[1:5] == (n_words, len(places), min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(labels)
         assert set(labels) <= set(row.labels.split(",")) and 0 <= row.score <= 1
         assert ("cc-by-nc" in row.labels) == ("CC BY-NC 4.0" in texts[row.doc_id])

@@ -16,10 +16,13 @@ from tickertone.llm.pii import fit_on_planted_examples, masked, pii_spans
 from tickertone.llm.pii_patterns import pattern_spans
 from tickertone.llm.skip_chain import Beliefs, Edges
 
+FRAGMENTS = [*"@.+- (_aé019", "b.c", "a@b.c", "1.2", "0255", "256", "4111 1111", "4111111111111111"]
+
 
 @pytest.fixture(scope="module")
 def tagger(spark):
-    return fit_on_planted_examples(documents(spark, [(None, None), *((no, prose(no).capitalize()) for no in range(900))]))
+    rows = [(no, prose(no).capitalize()) for no in range(900)]
+    return fit_on_planted_examples(documents(spark, [(None, None), *rows]))
 
 
 def added(tagger, text):
@@ -44,7 +47,7 @@ def plain_spans(text):
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from([*"@.+- (_aé019", "b.c", "a@b.c", "1.2", "0255", "256", "4111 1111", "4111111111111111"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_patterns_equal_plain_regular_expressions(parts):
     assert pattern_spans(["".join(parts)]) == [plain_spans("".join(parts))]
 
@@ -76,7 +79,8 @@ def test_one_title_reaches_all_bare_mentions_in_its_document_only(tagger, mentio
 def test_similar_mentions_and_matched_spans_also_share_their_evidence(tagger):
     gap = f" {prose(2, 20)} "
     assert ("name", "Okonwicks") in added(tagger, gap.join(["", "Frau Okonwick", "Okonwicks", ""]))
-    assert added(tagger, gap.join(["", "tamsin.brevik@mail.example", "Tamsin Brevik", ""])) == [("name", "Tamsin Brevik")]
+    mailed = gap.join(["", "tamsin.brevik@mail.example", "Tamsin Brevik", ""])
+    assert added(tagger, mailed) == [("name", "Tamsin Brevik")]
     assert added(tagger, gap.join(["", "+1 (202) 555-0143", "555-0143", ""])) == [("phone", "555-0143")]
 
 
@@ -121,6 +125,7 @@ def test_query_keeps_the_pattern_spans_and_leaves_clean_sample_documents_alone(s
         expected = plain_spans(texts[row.doc_id])
         entries = [":".join(map(str, span)) for span in expected]
         assert row.base_sha256 == hashlib.sha256(",".join(entries).encode()).hexdigest()
-        assert list(row[1:5]) == [sum(span[0] == kind for span in expected) for kind in ("email", "ip", "card", "phone")]
+        kinds = [kind for kind, _, _ in expected]
+        assert list(row[1:5]) == [kinds.count(kind) for kind in ("email", "ip", "card", "phone")]
         assert set(entries) <= set(row.spans.split(","))
         assert bool(row.spans) == bool(expected or 'token = "' in texts[row.doc_id])

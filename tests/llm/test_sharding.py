@@ -17,7 +17,8 @@ def assert_even_and_gapless(rows, shards):
     counts = Counter(row.shard for row in rows)
     sizes = [counts[shard] for shard in range(shards)]
     assert max(sizes) - min(sizes) <= 1
-    assert sorted((row.shard, row.slot) for row in rows) == [(no, slot) for no in range(shards) for slot in range(sizes[no])]
+    places = [(shard, slot) for shard in range(shards) for slot in range(sizes[shard])]
+    assert sorted((row.shard, row.slot) for row in rows) == places
 
 
 def order(rows, **options):
@@ -42,7 +43,8 @@ def test_a_bucket_is_permuted_and_not_merely_sorted_by_hash(spark):
 def test_odd_rows_survive_and_files_are_in_slot_order(spark, tmp_path):
     rows = [(None, None), (None, "a"), (1, ""), (1, "b"), *[(2, "same")] * 40, (3, "long " * 400_000)]
     docs = documents(spark, rows)
-    written = write_shards(docs.withColumns({"shard": F.lit("old"), "SLOT": F.lit(-1)}), f"{tmp_path}/out", 4, 1, 500_000)
+    sharded_before = docs.withColumns({"shard": F.lit("old"), "SLOT": F.lit(-1)})
+    written = write_shards(sharded_before, f"{tmp_path}/out", 4, seed=1, bucket_bytes=500_000)
     assert written.columns == [*docs.columns, "shard", "slot"]
     assert as_bag(written.drop("shard", "slot")) == as_bag(docs)
     assert_even_and_gapless(written.collect(), 4)

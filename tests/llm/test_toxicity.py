@@ -36,7 +36,8 @@ def model(spark):
     texts = [insulting(no) if no % 8 == 0 else prose(no) for no in range(400)]
     texts += [f"{insulting(0)} harmless bystander {no}" for no in range(200)]
     marks = [(no, int(no % 8 == 0 or no >= 400)) for no in range(600)]
-    odd_texts, odd_marks = [(None, "x"), (700, None), (701, ""), (1, prose(1))], [(None, 1), (2, None), (8, 0), (999, 1)]
+    odd_texts = [(None, "x"), (700, None), (701, ""), (1, prose(1))]
+    odd_marks = [(None, 1), (2, None), (8, 0), (999, 1)]
     docs = documents(spark, [*enumerate(texts), *odd_texts])
     return fit_toxicity(docs, labels(spark, [*marks, *odd_marks, (700, 0), (701, 0)]), max_per_class=300)
 

@@ -22,7 +22,9 @@ _SHARED_BYTES = 32 << 20
 
 _SPACE = ord(" ")
 # The last two UTF-8 bytes of every white space character beyond ASCII, as one number.
-_WIDE_SPACE_TAILS = [int.from_bytes(chr(code).encode()[-2:], "big") for code in range(128, 0x3001) if chr(code).isspace()]
+_WIDE_SPACE_TAILS = [
+    int.from_bytes(char.encode()[-2:], "big") for char in map(chr, range(128, 0x3001)) if char.isspace()
+]
 _PROBE_CHUNKS = ("It's", "  12.5%", " \n (so", " they'd", " say)", " ")
 
 

@@ -78,7 +78,8 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.93, tile_rows: int
     found = materialize(_tile_links(nodes, threshold, tile_rows), "vector-links")
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    groups = with_component_ids(nodes, found.selectExpr("node AS source", "root AS target")).join(degrees, "node", "left")
+    edges = found.selectExpr("node AS source", "root AS target")
+    groups = with_component_ids(nodes, edges).join(degrees, "node", "left")
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     compared = join_per_key(rows.where(usable), groups, ["label", "embedding"])
     alone = rows.where(~usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")

@@ -60,7 +60,8 @@ class _Graph:
     def _features(self, shapes: np.ndarray, is_cue: np.ndarray, announced: np.ndarray) -> list[np.ndarray]:
         words = self.words
         gap_start = np.maximum(words.previous(words.ends), words.text_starts[words.text_no])
-        gap_end = np.minimum(np.append(words.starts, words.text_starts[-1])[1:], words.text_starts[words.text_no + 1] - 1)
+        next_start = np.append(words.starts, words.text_starts[-1])[1:]
+        gap_end = np.minimum(next_start, words.text_starts[words.text_no + 1] - 1)
         gap_before, gap_after = words.hash_between(gap_start, words.starts), words.hash_between(words.ends, gap_end)
         entered, left = combine(shapes, gap_before), combine(shapes, gap_after)
         observations = (

@@ -163,8 +163,9 @@ def tokenized(docs: DataFrame, keep_ids: bool, tokenizer_dir: str | None = None)
             ids, decoded = trip.flatten()
             counts, values = ids.value_lengths().cast(pa.int64()), ids.flatten().to_numpy().astype("<u4")
             id_bytes = (values[start:end] for start, end in pairwise(offsets_of(counts.to_numpy())))
-            columns = {"n_tokens": counts, "ids_sha256": _sha256(id_bytes), "decoded_sha256": _sha256(as_bytes(decoded))}
-            yield pa.record_batch(columns | ({"token_ids": ids} if keep_ids else {})).to_struct_array()
+            hashes = {"ids_sha256": _sha256(id_bytes), "decoded_sha256": _sha256(as_bytes(decoded))}
+            columns = {"n_tokens": counts, **hashes} | ({"token_ids": ids} if keep_ids else {})
+            yield pa.record_batch(columns).to_struct_array()
 
     return docs.select("doc_id", digests(codec.round_trip(F.col("text"))).alias("tokens")).select("doc_id", "tokens.*")
 

@@ -90,7 +90,8 @@ def fit_toxicity(
                 tagged = sample.select("doc_id", "toxic", _evidence(tagger, F.col("text")).alias("found"))
                 rows = sorted(tagged.select("doc_id", "toxic", F.array(*_signals(F.col("found")))).collect())
     stands_for = {toxic: max(1.0, size / max_per_class) for toxic, size in class_sizes.items()}
-    return ToxicityModel(tagger, _logistic_weights([(stands_for[toxic], toxic, *signals) for _, toxic, signals in rows]))
+    weighted_rows = [(stands_for[toxic], toxic, *signals) for _, toxic, signals in rows]
+    return ToxicityModel(tagger, _logistic_weights(weighted_rows))
 
 
 def _signals(evidence: Column) -> list[Column]:
