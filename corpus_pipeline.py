@@ -5,6 +5,8 @@ tables, and works on all that the stage before it kept. All but the last return
 extra ones included. An empty table gives an empty table, and texts of any length are processed whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tickertone.llm.pii import fit_on_planted_examples, masked
 from tickertone.llm.simhash import without_near_duplicates
 from tickertone.llm.tables import read_corpus_table
 from tickertone.llm.toxicity import without_toxic
+from tickertone.session import session_builder
+from tickertone.sources.tables import write_table
 from tickertone.sources.workspace import Relay, materialize
 
 
@@ -69,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = relay.pass_on(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), "corpus-tokens")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder to write the tokens to, as Parquet")
+    args = parser.parse_args()
+    write_table(run(session_builder("corpus pipeline").getOrCreate(), args.tables), args.output)
