@@ -77,6 +77,18 @@ def test_wrapper_leaves_exactly_the_article(layout):
     assert extracted(sources) == list(articles)
 
 
+@pytest.mark.parametrize("layout", ['<div class="a">{0}</div><div class="b">{1}</div>', "<div>{0}{1}</div>"])
+def test_unmarked_comments_go_even_if_longer_than_the_article_but_sections_stay(layout):
+    def items(form, seed, words):
+        texts = [(prose(seed + no, 2), prose(-seed - no, words)) for no in range(3)]
+        return "".join(form.format(*pair) for pair in texts), "\n".join(text for pair in texts for text in pair)
+
+    sections = [items('<div class="s"><h2>{}</h2><p>{}</p></div>', 10 * seed, 30) for seed in range(5)]
+    comments = [items('<div class="c"><span>{}</span><p>{}</p></div>', 100 + 10 * seed, 90) for seed in range(5)]
+    sources = [layout.format(section[0], comment[0]) for section, comment in zip(sections, comments)]
+    assert extracted(sources) == [article for _, article in sections]
+
+
 def test_constant_text_is_known_only_from_the_other_pages():
     assert "Thanks for reading us." in extracted([site_page("unmarked", 3)[0]])[0]
 

@@ -23,9 +23,9 @@ def main_texts(pages: DataFrame, cohort_pages: int = 64, cohort_chars: int = 8 <
     The pages of a host are dealt by hash into cohorts of about ``cohort_pages``, so a host of any size is spread
     over the cluster with one shuffle. Every page is parsed once and takes part in the wrapper of its cohort; a
     cohort with more than ``cohort_chars`` of HTML is taken in parts, each aligned with the part before it. Constant
-    text is template. Of the varying slots, those that the markup calls furniture, lists of links and those outside
-    the article's element are left out too, since menus, adverts and comments also vary. Blocks are joined by one
-    line break.
+    text is template. Of the varying slots, those that the markup calls furniture, lists of links or of comments,
+    and those outside the article's element are left out too, since menus and adverts also vary. Blocks are joined
+    by one line break.
 
     Null HTML, and a page without an article, give empty text. Pages without a host count as one host. A host with
     fewer than three different pages has no constant text and relies on the other rules. Repeated rows each get

@@ -1,7 +1,7 @@
 """Wrapper induction: what the pages of one site have in common, and where their articles stand."""
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from tickertone.llm.page_tree import HEADINGS, RUNNING_TEXT, Block, Node, Page
 
@@ -9,6 +9,7 @@ _LEAST_WITNESSES = 3
 _CONSTANT_SHARE = 0.9
 _LINK_LIST_SHARE = 0.8
 _SIZEABLE_SHARE = 0.25
+_BYLINE_CHARS = 60
 
 Alignment = list[tuple[int, int, "Alignment"]]
 """Matched children of two nodes, by their positions, each with the alignment of its own children."""
@@ -68,10 +69,12 @@ class Wrapper:
             self._chars[slot] += len(block.text)
             self._link_chars[slot] += block.link_chars
             self._varying_chars[slot] += 0 if self._is_constant(block) else len(block.text) - block.link_chars
+        self._comment_slots = {inner for slot in root.walk() for item in self._comments(slot) for inner in item.walk()}
 
     def article(self, page: Page) -> list[str]:
         """The text blocks of the article of one of the pages, in page order."""
         blocks = [block for block in self._candidates[page.root] if not self._lists_links(block.node)]
+        blocks = [block for block in blocks if self._slot_of[block.node] not in self._comment_slots] or blocks
         weights = {block.node: self._mean_varying_chars(block.node) + 1 for block in blocks}
         inside = {node for part in _Outline(page.root, weights).article(page.root) for node in part.walk()}
         blocks = [block for block in blocks if block.node in inside]
@@ -92,6 +95,18 @@ class Wrapper:
             place = slot.children.index(child_slot, place) + 1
             self._absorb(child_slot, child, below)
 
+    def _comments(self, slot: Node) -> Iterator[Node]:
+        """Children that repeat one structure of a short byline and some text, without a heading of an article."""
+        alike = defaultdict(list)
+        for child in slot.children:
+            alike[tuple(inner.label for inner in child.walk())].append(child)
+        for first, *others in alike.values():
+            fields = [inner for inner in first.walk() if self._chars[inner]]
+            if others and first.tag in ("div", "article") and len(fields) > 1:
+                has_byline = self._chars[fields[0]] <= _BYLINE_CHARS * self._pages_filling[fields[0]]
+                if has_byline and not any(field.tag in ("h1", "h2", "h3") for field in fields):
+                    yield from (first, *others)
+
     def _is_constant(self, block: Block) -> bool:
         slot = self._slot_of[block.node]
         needed = max(_LEAST_WITNESSES, _CONSTANT_SHARE * self._pages_filling[slot])
