@@ -30,6 +30,8 @@ def awkward_texts():
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(2000)]
     codes = [*range(0xD800), *range(0xE000, 0x20000)]
     texts += ["".join(map(chr, draw.sample(codes, 40))) for _ in range(300)]
+    letters = [*map(chr, range(0x530)), *" a" * 200]
+    texts += ["".join(draw.choices(letters, k=200)) for _ in range(300)]
     return [*texts, None, "", " ", "a" * 30_001, "".join(draw.choices("abcde", k=60_000)), prose(1, 150_000), None]
 
 
@@ -47,7 +49,7 @@ def test_random_merge_tables_encode_and_verify_like_the_library(seed):
     def expected(word):
         return [token.id for token in library.tokenize(word)]
 
-    words = tokens + ["".join(draw.choices(tokens, k=draw.randint(1, 5))) for _ in range(400)]
+    words = tokens + ["".join(draw.choices(tokens, k=draw.choice((1, 2, 3, 5, 30)))) for _ in range(400)]
     assert table.encode(words).to_pylist() == list(map(expected, words))
     pairs = list(product([number for token, number in vocabulary.items() if expected(token) == [number]], repeat=2))
     verdicts = [expected(tokens[left] + tokens[right]) == [left, right] for left, right in pairs]
@@ -56,8 +58,8 @@ def test_random_merge_tables_encode_and_verify_like_the_library(seed):
 
 def test_only_words_whose_guess_fails_are_merged(monkeypatch):
     table = MergeTable({"a": 0, "b": 1, "c": 2, "bc": 3, "ab": 4}, [("b", "c"), ("a", "b")], "abc", "")
-    merged, replay = [], table._merged
-    monkeypatch.setattr(table, "_merged", lambda symbols: merged.append(list(symbols)) or replay(symbols))
+    merged, replay = [], table._merged_in_step
+    monkeypatch.setattr(table, "_merged_in_step", lambda *words: merged.append(words[0].tolist()) or replay(*words))
     assert table.encode(["abab", "abc", "bca"]).to_pylist() == [[4, 4], [0, 3], [3, 0]]
     assert merged == [[0, 1, 2]]
 

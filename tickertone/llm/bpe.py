@@ -16,23 +16,17 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tickertone.llm.batches import as_strings, blocks, map_blocks, offsets_of
 from tickertone.llm.merge_table import MergeTable
+from tickertone.llm.word_splitter import WordSplitter
 
 _SHARED_BYTES = 32 << 20
 """Within this much text, each distinct chunk and word is encoded once."""
 
-_SPACE = ord(" ")
-# The last two UTF-8 bytes of every white space character beyond ASCII, as one number.
-_WIDE_SPACE_TAILS = [
-    int.from_bytes(char.encode()[-2:], "big") for char in map(chr, range(128, 0x3001)) if char.isspace()
-]
-_PROBE_CHUNKS = ("It's", "  12.5%", " \n (so", " they'd", " say)", " ")
-
 
 class BytePairCodec:
     """Encodes and decodes with a byte-level BPE vocabulary in the format of ``tokenizer.json``.
 
-    The file is read where the application starts and travels with the tasks. Its own normaliser and splitting rule
-    turn text into words; ``MergeTable`` turns words into tokens. No special tokens are added, those in the text are
+    The file is read where the application starts and travels with the tasks. ``WordSplitter`` turns text into
+    words, and ``MergeTable`` turns words into tokens. No special tokens are added, those in the text are
     recognised, and nothing is truncated or padded. A null text or list is treated as an empty one. A task's memory
     is bounded by a fixed amount plus a multiple of its longest text. A file that needs more is refused.
     """
@@ -45,11 +39,9 @@ class BytePairCodec:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         alphabet, word_end = "".join(ByteLevel.alphabet()), model.get("end_of_word_suffix") or ""
         self._table = MergeTable(model["vocab"], merges, alphabet, word_end)
-        self._normalizer, self._splitter, self._decoder = parts.normalizer, parts.pre_tokenizer, parts.decoder
-        if self._words("".join(_PROBE_CHUNKS)) != [word for chunk in _PROBE_CHUNKS for word in self._words(chunk)]:
-            raise ValueError("the tokenizer must end a word at a space")
 
         special = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        self._splitter, self._decoder = WordSplitter(parts, special), parts.decoder
         self._special_numbers = {content: number for number, content in enumerate(special)}
         self._special_ids = pa.array([[token_id] for token_id in special.values()], pa.list_(pa.int32()))
         longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
@@ -82,7 +74,7 @@ class BytePairCodec:
 
     def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
         for texts in (block for batch in batches for block in blocks(batch, _SHARED_BYTES)):
-            chunk_numbers, distinct_chunks = _chunks(texts)
+            chunk_numbers, distinct_chunks = self._splitter.chunks(texts)
             chunk_ids = self._encode_chunks(distinct_chunks)
             for some_texts in blocks(chunk_numbers, 1 << 17):
                 yield _substituted(some_texts, chunk_ids)
@@ -95,7 +87,7 @@ class BytePairCodec:
                 if place % 2:
                     numbers.append(self._special_numbers[part])
                     continue
-                for word in self._words(part):
+                for word in self._splitter.words(part):
                     numbers.append(word_numbers.setdefault(word, first_word + len(word_numbers)))
             bounds.append(len(numbers))
         words = pa.array(word_numbers.keys(), pa.large_string())
@@ -104,10 +96,6 @@ class BytePairCodec:
         chunk_words = pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(numbers))
         return _substituted(chunk_words, pa.concat_arrays([self._special_ids, *word_ids]))
 
-    def _words(self, text: str) -> list[str]:
-        text = text if self._normalizer is None else self._normalizer.normalize_str(text)
-        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
-
     def _decoded(self, ids: pa.ListArray) -> pa.Array:
         values = ids.flatten().fill_null(-1).to_numpy()
         spellings = self._spellings.take(pa.array(values, mask=(values < 0) | (values >= len(self._spellings))))
@@ -133,26 +121,6 @@ def _require_plain_bpe(settings: dict) -> None:
         raise ValueError(f"the tokenizer uses options that are not supported: {', '.join(sorted(set(options)))}")
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
-    """Each text as numbers of distinct chunks, and those chunks. A chunk ends at a space after visible text."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
-
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[2:-1] = (data[2:] == _SPACE) & (data[1:-1] > _SPACE)
-    after_wide = np.flatnonzero(is_cut[1:] & (data > 127)) + 1
-    tails = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
-    is_cut[after_wide[np.isin(tails, _WIDE_SPACE_TAILS)]] = False
-    is_cut[bounds] = True
-
-    cuts = np.flatnonzero(is_cut)
-    chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    chunks = chunks.dictionary_encode()
-    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), chunks.indices), chunks.dictionary
-
-
 def _substituted(lists: pa.ListArray, replacements: pa.ListArray) -> pa.ListArray:
     """Each list with every element n replaced by all elements of the nth replacement."""
     taken = replacements.take(lists.flatten())

@@ -16,6 +16,8 @@ import pyarrow as pa
 from tickertone.llm.batches import offsets_of
 
 _NONE = -1
+# Merging in step takes time in the square of a word's length, so longer words are merged alone, with a heap.
+_LONGEST_IN_STEP = 48
 
 
 class MergeTable:
@@ -36,7 +38,7 @@ class MergeTable:
             raise ValueError("each token must be made by one merge, after the merges that make its parts")
         self._pairs = pd.Index(lefts * self._size + rights)
         self._rank_of = dict(zip(self._pairs.tolist(), ranks.tolist()))
-        self._made = made.tolist()
+        self._made = made
 
         spellings = {symbol: (symbol,) for symbol in np.unique(self._symbols).tolist()}
         for left, right, token in triples:
@@ -61,10 +63,11 @@ class MergeTable:
         wrong = inner[~self.compatible(tokens[starts[inner]], tokens[starts[inner + 1]])]
 
         failed = np.unique(word_no[starts[wrong]])
-        spelled, repaired = symbols.tolist(), []
-        for start, end in zip(bounds[failed].tolist(), bounds[failed + 1].tolist()):
-            repaired += self._merged(spelled[start:end])
-        tokens[np.isin(word_no, failed)] = repaired
+        is_long = np.diff(bounds)[failed] > _LONGEST_IN_STEP
+        places = np.flatnonzero(np.isin(word_no, failed[~is_long]))
+        tokens[places] = self._merged_in_step(symbols[places], word_no[places])
+        for word in (slice(*bounds[number : number + 2]) for number in failed[is_long]):
+            tokens[word] = self._merged_alone(symbols[word].tolist())
         return pa.ListArray.from_arrays(offsets_of(tokens != _NONE)[bounds], tokens[tokens != _NONE].astype(np.int32))
 
     def compatible(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
@@ -122,8 +125,24 @@ class MergeTable:
             starts = reach[starts[reach[starts] < word_end[starts]]]
         return tokens
 
-    def _merged(self, tokens: list[int]) -> list[int]:
-        """Replay the merges on one word, lowest rank first. Each token is left at the place of its first symbol."""
+    def _merged_in_step(self, tokens: np.ndarray, word_no: np.ndarray) -> np.ndarray:
+        """Replay the merges on many words: in each step, each makes its leftmost merge of the lowest rank.
+
+        Every token is left at the place of its first symbol.
+        """
+        places = np.arange(len(tokens))
+        while len(places):
+            values, words = tokens[places], word_no[places]
+            ranks = self._pairs.get_indexer(values[:-1] * self._size + values[1:])
+            pairs = np.flatnonzero((ranks != _NONE) & (words[:-1] == words[1:]))
+            firsts = np.flatnonzero(np.diff(words[pairs], prepend=-1))
+            ranks, best = np.divmod(np.minimum.reduceat(ranks[pairs] * len(places) + pairs, firsts), len(places))
+            tokens[places[best]], tokens[places[best + 1]] = self._made[ranks], _NONE
+            places = places[np.isin(words, words[best], kind="table") & (tokens[places] != _NONE)]
+        return tokens
+
+    def _merged_alone(self, tokens: list[int]) -> list[int]:
+        """The same for one long word."""
         size, rank_of, end = self._size, self._rank_of.get, len(tokens)
         ranks = [rank_of(left * size + right) for left, right in pairwise(tokens)] + [None]
         queue = [(rank, place) for place, rank in enumerate(ranks) if rank is not None]
@@ -134,7 +153,7 @@ class MergeTable:
             if ranks[place] != rank:
                 continue
             absorbed = after[place]
-            tokens[place], tokens[absorbed] = self._made[rank], _NONE
+            tokens[place], tokens[absorbed] = int(self._made[rank]), _NONE
             ranks[place] = ranks[absorbed] = None
             after[place] = after[absorbed]
             before[after[place]] = place
