@@ -1,9 +1,23 @@
-"""What the sequence taggers share: a dictionary of hashed features and an optimiser."""
+"""What the sequence taggers share: bounded samples, a dictionary of hashed features and an optimiser."""
 
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_OVERSAMPLING = 8
+
+
+def bounded_sample(rows: DataFrame, draw: Column, row_count: int, limit: int) -> DataFrame:
+    """At most ``limit`` distinct rows: those with the lowest values of the 64-bit hash ``draw``.
+
+    Rows whose hash is far too high for a table of ``row_count`` rows are dropped where they are read. Without that,
+    every task would send its own ``limit`` best rows to the one that chooses.
+    """
+    share = _OVERSAMPLING * limit / max(row_count, 1)
+    return rows.where(draw / F.lit(2.0**64) + 0.5 <= share).distinct().orderBy(draw).limit(limit)
 
 
 class FeatureSpace:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.batches import as_strings, blocks
-from tickertone.llm.learning import FeatureSpace, minimise
+from tickertone.llm.learning import FeatureSpace, bounded_sample, minimise
 from tickertone.llm.words import Words, combine
 from tickertone.schemas import require_columns
 from tickertone.sources.workspace import staged
@@ -58,8 +58,8 @@ class LinearChain:
         passages = examples.select("text", "spans").mapInArrow(_passages, "text string, tags array<boolean>")
         with staged(passages) as passages:
             has_span = F.array_contains("tags", True)
-            kinds = [passages.where(kind).distinct() for kind in (has_span, ~has_span)]
-            chosen = [kind.orderBy(F.xxhash64("text", "tags")).limit(max_passages) for kind in kinds]
+            kinds = passages.where(has_span), passages.where(~has_span)
+            chosen = [bounded_sample(kind, F.xxhash64("text", "tags"), kind.count(), max_passages) for kind in kinds]
             sample = chosen[0].union(chosen[1]).toArrow().sort_by("text")
         tags = sample["tags"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
         return cls.fit_words(Words(sample["text"].to_pylist()), tags)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.batches import as_strings, map_blocks
+from tickertone.llm.learning import bounded_sample
 from tickertone.llm.pii_examples import planted
 from tickertone.llm.pii_patterns import PATTERN_KINDS, Span
 from tickertone.llm.pii_tagger import LABELS, PiiTagger
@@ -65,7 +66,7 @@ def fit_on_planted_examples(docs: DataFrame, max_examples: int = 2_000) -> PiiTa
     texts = docs.selectExpr("CAST(text AS string)").where("text != ''").withColumn("draw", F.xxhash64("text"))
     start = F.pmod("draw", F.greatest(F.length("text") - _PASSAGE_CHARS + 1, F.lit(1))) + 1
     passages = texts.select("draw", F.substring("text", start.cast("int"), _PASSAGE_CHARS).alias("passage"))
-    fetched = as_strings(passages.orderBy("draw").limit(max_examples).toArrow()["passage"])
+    fetched = as_strings(bounded_sample(passages, F.col("draw"), docs.count(), max_examples).toArrow()["passage"])
     carriers = islice(cycle(dict.fromkeys(fetched) or [""]), max_examples)
     texts, spans = zip(*(planted(passage, seed) for seed, passage in enumerate(carriers)))
     return PiiTagger.fit(list(texts), spans)

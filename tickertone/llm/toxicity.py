@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.batches import as_strings, map_blocks
+from tickertone.llm.learning import bounded_sample
 from tickertone.llm.linear_chain import LinearChain, word_forms
 from tickertone.llm.words import Words, combine
 from tickertone.schemas import require_columns
@@ -77,9 +78,12 @@ def fit_toxicity(
     labels = labels.agg(F.bool_or("toxic").alias("toxic")).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
 
     with staged(labels) as labels:
-        class_sizes = dict(labels.groupBy("toxic").count().collect())
-        classes = [labels.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id")) for toxic in (False, True)]
-        chosen = F.broadcast(classes[0].limit(max_per_class).union(classes[1].limit(max_per_class)))
+        sizes = dict(labels.groupBy("toxic").count().collect())
+        clean, toxic = (
+            bounded_sample(labels.where(labels.toxic == mark), F.xxhash64("doc_id"), sizes.get(mark, 0), max_per_class)
+            for mark in (False, True)
+        )
+        chosen = F.broadcast(clean.union(toxic))
         texts = docs.select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id")
         texts = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
 
@@ -89,8 +93,8 @@ def fit_toxicity(
                 tagger = tagger or LinearChain.fit(sample.withColumn("spans", _weak_spans(sample)))
                 tagged = sample.select("doc_id", "toxic", _evidence(tagger, F.col("text")).alias("found"))
                 rows = sorted(tagged.select("doc_id", "toxic", F.array(*_signals(F.col("found")))).collect())
-    stands_for = {toxic: max(1.0, size / max_per_class) for toxic, size in class_sizes.items()}
-    weighted_rows = [(stands_for[toxic], toxic, *signals) for _, toxic, signals in rows]
+    stands_for = {mark: max(1.0, size / max_per_class) for mark, size in sizes.items()}
+    weighted_rows = [(stands_for[mark], mark, *signals) for _, mark, signals in rows]
     return ToxicityModel(tagger, _logistic_weights(weighted_rows))
 
 
