@@ -1,7 +1,7 @@
 """From raw documents to training tokens: detoxify, deduplicate, decontaminate, mask and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` and ``benchmark``
-tables, and works on all that the stage before it kept. All but the last return the columns that they were given,
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the labelled documents and the
+benchmark, and works on all that the stage before it kept. All but the last return the columns that they were given,
 extra ones included. An empty table gives an empty table, and texts of any length are processed whole.
 """
 
@@ -23,7 +23,7 @@ from tickertone.sources.workspace import Relay, materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.3 or more. Null and empty texts stay, and repeated rows share one fate."""
-    return without_toxic(docs, queries.toxicity_model(docs, sf_dir), queries.TOXIC_FROM)
+    return without_toxic(docs, queries.toxicity_model(spark, sf_dir), queries.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

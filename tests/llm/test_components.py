@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import as_bag, smallest_reachable
-from tickertone.llm.components import Forest, connected_components
+from tickertone.llm.components import connected_components
+from tickertone.llm.forest import Forest
 from tickertone.llm.repeats import hashed_records
 from tickertone.sources.tables import small_table
 

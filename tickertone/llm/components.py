@@ -1,6 +1,5 @@
 """Connected components of a graph that is too large for any one machine."""
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,17 +49,3 @@ def _contracted(edges: DataFrame) -> DataFrame:
         F.coalesce("above_low", "low"),
         ~to_parent | F.col("above_low").isNotNull(),
     )
-
-
-class Forest:
-    """Union-find over the rows of one task, which lets it send one edge per row in place of every linked pair."""
-
-    def __init__(self, size: int):
-        self.roots = np.arange(size)
-
-    def link(self, some: np.ndarray, others: np.ndarray) -> None:
-        while (apart := self.roots[some] != self.roots[others]).any():
-            some, others = self.roots[some[apart]], self.roots[others[apart]]
-            np.minimum.at(self.roots, np.maximum(some, others), np.minimum(some, others))
-            while not np.array_equal(higher := self.roots[self.roots], self.roots):
-                self.roots = higher

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.components import Forest, with_component_ids
+from tickertone.llm.components import with_component_ids
+from tickertone.llm.forest import Forest
 from tickertone.operators.skew import join_per_key
 from tickertone.schemas import require_columns
 from tickertone.sources.workspace import materialize

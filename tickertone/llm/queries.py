@@ -23,7 +23,6 @@ from tickertone.llm.tables import read_corpus_table
 from tickertone.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_scores
 from tickertone.llm.url_filter import ALLOW, BLOCK, RULES, judge_urls
 from tickertone.llm.urls import declared_links
-from tickertone.sources.tables import small_table
 from tickertone.sources.workspace import new_folder
 
 URL_RULES = (
@@ -47,7 +46,8 @@ def url_verdicts(spark: SparkSession, data_dir: str, redirects: DataFrame | None
     links = declared_links(pages)
     if redirects is not None:
         links = links.unionByName(redirects.select("source", "target"))
-    return judge_urls(pages, small_table(spark, URL_RULES, RULES), links)
+    rules = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
+    return judge_urls(pages, spark.range(1).select(F.inline(rules)).toDF(*RULES), links)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and offending spans. The labels of a quarter are held out for checking."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return toxicity_scores(docs, toxicity_model(docs, data_dir)).select(
+    return toxicity_scores(docs, toxicity_model(spark, data_dir)).select(
         "doc_id",
         _is_held_out().alias("held_out"),
         "score",
@@ -74,9 +74,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """The model fitted on those labels of the documents that are not held out."""
-    return fit_toxicity(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~_is_held_out()))
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model fitted on the folder's labelled documents that are not held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return fit_toxicity(docs, labels.where(~_is_held_out()))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

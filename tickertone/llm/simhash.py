@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tickertone.llm.batches import as_bytes, blocks, map_blocks, offsets_of
-from tickertone.llm.components import Forest, with_component_ids
+from tickertone.llm.components import with_component_ids
+from tickertone.llm.forest import Forest
 from tickertone.llm.golay import fuzzy_keys
 from tickertone.operators.skew import join_per_key
 from tickertone.schemas import require_columns
