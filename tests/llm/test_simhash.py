@@ -87,3 +87,11 @@ def test_query_equals_brute_force_on_the_sample(spark, sample_dir):
     ids, texts = zip(*sorted(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect()))
     expected = [(doc_id, f"{bits:016x}", ids[group]) for doc_id, bits, group in zip(ids, *plain_groups(texts, 2))]
     assert sorted(queries.near_duplicate_documents(spark, sample_dir).collect()) == expected
+
+
+def test_dropping_duplicates_shuffles_the_texts_once(spark, sample_dir, capsys):
+    kept = without_near_duplicates(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept.explain("formatted")
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:record|text)#", capsys.readouterr().out)) == 1

@@ -66,10 +66,12 @@ def without_near_duplicates(
     """
     _, groups = _fingerprint_groups(docs, shingle_words, max_distance, bucket_limit)
     leaders = groups.where(F.col("first_id") == F.col("leader")).select(F.col("leader").alias("identity"))
-    rows = docs.select(F.struct("*").alias("record"), _identity(F.xxhash64("text")).alias("identity"))
+    # With exactly the leaders' type, nullability included, the join needs no cast and reuses the window's shuffle.
+    identity = _identity(F.xxhash64("text")).cast(leaders.schema["identity"].dataType)
+    rows = docs.select(F.struct("*").alias("record"), identity.alias("identity"))
     among_equals = Window.partitionBy("identity").orderBy(F.xxhash64(F.to_json(F.col("record").dropFields("text"))))
     distinct = rows.withColumn("place", F.row_number().over(among_equals)).where("place = 1")
-    return distinct.join(leaders, "identity", "left_semi").select("record.*")
+    return distinct.join(leaders, "identity").select("record.*")
 
 
 def _identity(text_hash: Column) -> Column:
