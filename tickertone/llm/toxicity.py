@@ -90,7 +90,7 @@ def fit_toxicity(
         with staged(texts.withColumn("families", _family_hashes(F.col("text")))) as sample:
             with staged(_family_leaders(sample)) as leaders:
                 sample = sample.join(F.broadcast(leaders), "doc_id", "left_semi")
-                tagger = tagger or LinearChain.fit(sample.withColumn("spans", _weak_spans(sample)))
+                tagger = tagger or _fit_on_derived_spans(sample)
                 tagged = sample.select("doc_id", "toxic", _evidence(tagger, F.col("text")).alias("found"))
                 rows = sorted(tagged.select("doc_id", "toxic", F.array(*_signals(F.col("found")))).collect())
     stands_for = {mark: max(1.0, size / max_per_class) for mark, size in sizes.items()}
@@ -157,15 +157,17 @@ def _family_leaders(sample: DataFrame) -> DataFrame:
     return firsts.groupBy("doc_id").count().where(F.col("count") == _FAMILY_HASHES).select("doc_id")
 
 
-def _weak_spans(sample: DataFrame) -> Column:
-    """Spans of the words in ``text`` that have a form which tells toxic documents from clean ones."""
+def _fit_on_derived_spans(sample: DataFrame) -> LinearChain:
+    """Label the words that have a form which tells toxic documents from clean ones, and learn from those."""
     telling = pd.Index(_telling_forms(sample).view(np.uint64))
 
     def label(texts: pa.Array) -> pa.Array:
         words = Words(as_strings(texts))
         return _spans(words, np.any([telling.get_indexer(form) >= 0 for form in word_forms(words)], axis=0))
 
-    return map_blocks("text", label, _SPANS, "label_toxic_words")
+    # Written down, so that labelling and cutting passages do not need two Python workers per task.
+    with staged(sample.select("text", map_blocks("text", label, _SPANS, "label_words").alias("spans"))) as examples:
+        return LinearChain.fit(examples)
 
 
 def _telling_forms(sample: DataFrame) -> np.ndarray:
