@@ -80,7 +80,8 @@ def fit_classifier(
     """
     tasks = math.ceil(max(math.sqrt(row_count) / 128, row_count / _TASK_ROWS_AT_SCALE))
     binned = rows.select("label", binning.as_column().alias("bins"), F.hash(*binning.features).alias("share"))
-    dealt = binned.repartition(tasks, "share").sortWithinPartitions("share", "bins", "label")
+    # Without the checkpoint, each of the hundreds of jobs of a fit would ship the whole plan behind the rows.
+    dealt = binned.repartition(tasks, "share").sortWithinPartitions("share", "bins", "label").checkpoint()
     classifier = GBTClassifier(
         featuresCol="bins",
         maxIter=settings.trees,

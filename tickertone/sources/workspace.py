@@ -18,6 +18,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
