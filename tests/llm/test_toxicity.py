@@ -78,6 +78,17 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, model):
     assert toxicity_scores(documents(spark, [(1, prose(0) + " harmless bystander")]), model).first().score < 0.1
 
 
+def test_insults_of_a_rare_language_are_learned_from_two_documents(spark):
+    # The stem "kwyzx" and its endings are made up for the test.
+    texts = [insulting(no) if no % 4 == 0 else prose(no) for no in range(400)]
+    texts += [f"kwyzxa {prose(400)} kwyzxom", f"kwyzxu {prose(401)} kwyzxen", f"wowwya wowwyo {prose(402)} wowwyu"]
+    marks = [(no, int(no % 4 == 0 or no >= 400)) for no in range(len(texts))]
+    fitted = fit_toxicity(documents(spark, enumerate(texts)), labels(spark, marks))
+    unseen = [f"{prose(500)} kwyzxi {prose(501)} kwyzxet", f"{prose(502)} wowwya {prose(503)} wowwyo", prose(504)]
+    rows = sorted(toxicity_scores(documents(spark, enumerate(unseen)), fitted).collect())
+    assert [row.score >= 0.3 for row in rows] == [True, False, False]
+
+
 def test_odd_rows_have_defined_scores_and_long_texts_are_read_to_the_end(spark, model):
     long_text = prose(1, 200_000)
     rows = [(1, None), (2, ""), (3, "?!"), (None, insulting(1)), *[(4, insulting(1))] * 2, (5, long_text)]

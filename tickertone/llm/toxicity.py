@@ -21,9 +21,11 @@ _EVIDENCE = pa.struct({"toxic_words": pa.float64(), "peak": pa.float64(), "n_wor
 # Marginals below this are left out of a document's sum, or length alone would make it toxic.
 _NEGLIGIBLE_MARGINAL = 0.02
 _FAMILY_HASHES = 4
-_MOST_TELLING_FORMS = 100_000
-_LEAST_LOG_LIKELIHOOD_RATIO = 9.0
+_LEAST_LOG_LIKELIHOOD_RATIO = 11.0
 _LEAST_LIFT = 10.0
+# Different words with one stem are separate evidence for it, but no single text may give much.
+_MOST_SIGHTINGS = 3
+_LABELLING_PASSES = 2
 
 
 @dataclass(frozen=True)
@@ -60,14 +62,20 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> Da
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_per_class: int = 10_000, tagger: LinearChain | None = None
+    docs: DataFrame,
+    labels: DataFrame,
+    max_per_class: int = 10_000,
+    tagger: LinearChain | None = None,
+    max_forms: int = 100_000,
 ) -> ToxicityModel:
     """Learn from documents (``doc_id``, ``text``) and their labels (``doc_id``, ``toxic``: 0 or 1).
 
     The fit uses at most ``max_per_class`` labelled ids of each class, chosen by hash, and one document of each
     family of copies among them. Where annotated spans exist, fit a ``LinearChain`` on them and pass it as
     ``tagger``. Otherwise words are labelled from the documents' labels: a word is toxic if it or its stem is
-    significantly, and at least ten times, more common in toxic documents.
+    significantly, and at least ten times, more common in toxic documents. A second pass looks again at the toxic
+    documents that no such word explains, where the insults of a rare language stand out. Each pass fetches its
+    ``max_forms`` strongest words and stems.
 
     Null ids and labels, and labels without a document, are ignored. An id with both labels is toxic, and of
     several texts under one id the first in sort order is used. With no toxic example, every score is near 0.
@@ -90,7 +98,7 @@ def fit_toxicity(
         with staged(texts.withColumn("families", _family_hashes(F.col("text")))) as sample:
             with staged(_family_leaders(sample)) as leaders:
                 sample = sample.join(F.broadcast(leaders), "doc_id", "left_semi")
-                tagger = tagger or _fit_on_derived_spans(sample)
+                tagger = tagger or _fit_on_derived_spans(sample, max_forms)
                 tagged = sample.select("doc_id", "toxic", _evidence(tagger, F.col("text")).alias("found"))
                 rows = sorted(tagged.select("doc_id", "toxic", F.array(*_signals(F.col("found")))).collect())
     stands_for = {mark: max(1.0, size / max_per_class) for mark, size in sizes.items()}
@@ -157,38 +165,70 @@ def _family_leaders(sample: DataFrame) -> DataFrame:
     return firsts.groupBy("doc_id").count().where(F.col("count") == _FAMILY_HASHES).select("doc_id")
 
 
-def _fit_on_derived_spans(sample: DataFrame) -> LinearChain:
+def _fit_on_derived_spans(sample: DataFrame, max_forms: int) -> LinearChain:
     """Label the words that have a form which tells toxic documents from clean ones, and learn from those."""
-    telling = pd.Index(_telling_forms(sample).view(np.uint64))
+    telling = _telling_forms(sample, max_forms)
 
     def label(texts: pa.Array) -> pa.Array:
         words = Words(as_strings(texts))
-        return _spans(words, np.any([telling.get_indexer(form) >= 0 for form in word_forms(words)], axis=0))
+        return _spans(words, _has_any(word_forms(words), telling))
 
     # Written down, so that labelling and cutting passages do not need two Python workers per task.
     with staged(sample.select("text", map_blocks("text", label, _SPANS, "label_words").alias("spans"))) as examples:
         return LinearChain.fit(examples)
 
 
-def _telling_forms(sample: DataFrame) -> np.ndarray:
-    def forms(texts: pa.Array) -> pa.Array:
-        words = Words(as_strings(texts))
-        per_text = np.split(np.stack(word_forms(words), axis=1).view(np.int64), words.bounds[1:-1])
-        return pa.array([pd.unique(own.ravel()) for own in per_text], pa.list_(pa.int64()))
+def _has_any(forms: list[np.ndarray], wanted: pd.Index) -> np.ndarray:
+    return np.any([wanted.get_indexer(form) >= 0 for form in forms], axis=0)
+
+
+def _telling_forms(sample: DataFrame, max_forms: int) -> pd.Index:
+    """Each pass compares the clean documents with the toxic ones that hold no form of an earlier pass."""
+    clean, toxic = sample.where("NOT toxic"), sample.where("toxic")
+    clean_count, telling = clean.count(), pd.Index([], dtype=np.uint64)
+    in_clean = clean.select(F.explode(_sightings(telling)).alias("form")).groupBy("form").count()
+    with staged(in_clean.withColumnRenamed("count", "in_clean")) as background:
+        for _ in range(_LABELLING_PASSES):
+            with staged(toxic.select("doc_id", _sightings(telling).alias("forms"))) as sighted:
+                strongest = _strongest_first(sighted.where("size(forms) > 0"), background, clean_count).limit(max_forms)
+                telling = telling.union(pd.Index(strongest.toArrow()["form"].to_numpy().view(np.uint64)))
+    return telling
 
-    sizes = dict(sample.groupBy("toxic").count().collect())
-    toxic_share = (sizes.get(True, 0) + 0.5) / (sum(sizes.values()) + 1)
+
+def _sightings(explained_by: pd.Index) -> Column:
+    """A text's forms, each listed once per different word that has it; none for a text that is explained already."""
+
+    def forms_of(texts: pa.Array) -> pa.Array:
+        words = Words(as_strings(texts))
+        forms = word_forms(words)
+        is_open = ~np.isin(words.text_no, words.text_no[_has_any(forms, explained_by)])
+        counted = is_open & ~pd.Index(combine(words.text_no, words.hashes)).duplicated()
+        values, text_no = np.stack(forms, axis=1)[counted].ravel(), np.repeat(words.text_no[counted], len(forms))
+        keys, surplus = combine(text_no, values), np.ones(len(values), bool)
+        for _ in range(_MOST_SIGHTINGS):
+            surplus[np.flatnonzero(surplus)] = pd.Index(keys[surplus]).duplicated()
+        bounds = np.searchsorted(text_no[~surplus], np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(bounds, values[~surplus].view(np.int64))
+
+    return map_blocks("text", forms_of, pa.list_(pa.int64()), "word_forms")
+
+
+def _strongest_first(toxic: DataFrame, background: DataFrame, clean_count: int) -> DataFrame:
+    """The forms that several of the toxic documents share, and far more often than the clean ones have them."""
+    toxic_count = toxic.count()
+    toxic_share = (toxic_count + 0.5) / (toxic_count + clean_count + 1)
     counts = (
-        sample.select("toxic", F.explode(map_blocks("text", forms, pa.list_(pa.int64()), "word_forms")).alias("form"))
+        toxic.select("doc_id", F.explode("forms").alias("form"))
         .groupBy("form")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
+        .agg(F.count("*").alias("in_toxic"), (F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
+        .where("is_shared")
+        .join(background, "form", "left")
     )
-    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
+    in_toxic, in_clean = F.col("in_toxic"), F.coalesce("in_clean", F.lit(0))
     log_likelihood_ratio = sum(
         F.coalesce(seen * F.log(seen / (in_toxic + in_clean) / share), F.lit(0.0))
         for seen, share in ((in_toxic, toxic_share), (in_clean, 1 - toxic_share))
     )
     lifted = in_toxic / toxic_share >= _LEAST_LIFT * in_clean / (1 - toxic_share)
-    telling = counts.where(lifted & (log_likelihood_ratio >= _LEAST_LOG_LIKELIHOOD_RATIO))
-    strongest = telling.orderBy(log_likelihood_ratio.desc(), "form").limit(_MOST_TELLING_FORMS)
-    return strongest.toArrow()["form"].to_numpy()
+    telling = counts.where(lifted & (in_toxic > in_clean) & (log_likelihood_ratio >= _LEAST_LOG_LIKELIHOOD_RATIO))
+    return telling.orderBy(log_likelihood_ratio.desc(), "form").select("form")
