@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import as_bag, smallest_reachable, with_clashing_columns
-from tickertone.llm import queries
-from tickertone.llm.embedding_dedup import cosine_ceilings, embedding_groups, quantise
+from tickertone.llm import queries, queries_sql
+from tickertone.llm.embedding_dedup import cosine_ceilings, embedding_groups, quantise, tile_count
 from tickertone.sources.tables import small_table
 
 
@@ -40,6 +42,19 @@ def test_links_equal_brute_force_around_the_threshold(spark, tile_rows):
     assert sorted(found.collect()) == brute_force(values, labels)
 
 
+def test_tiles_of_several_product_blocks_lose_no_link(spark):
+    draw = np.random.default_rng(9)
+    values = draw.normal(size=(400, 16))[draw.integers(0, 400, 2300)] + 0.27 * draw.normal(size=(2300, 16))
+    rows = vectors(spark, [(no, value, 1) for no, value in enumerate(values.tolist())])
+    assert sorted(embedding_groups(rows, tile_values=1200 * 16).collect()) == brute_force(values, np.ones(2300))
+
+
+def test_tiles_grow_once_all_tasks_have_work_and_until_memory_is_full(spark):
+    shapes = [(10, 64), (40_000, 64), (1_000_000, 64), (10_000_000, 64), (4096, 4096)]
+    counts = [tile_count(F.lit(size).cast("long"), F.lit(dimension), 4096, 1 << 22, 200) for size, dimension in shapes]
+    assert spark.range(1).select(F.array(*counts)).first()[0] == [1, 10, 20, 153, 4]
+
+
 def test_full_precision_decides_pairs_that_int8_cannot_tell_apart(spark):
     rows = [(0, [1.0, 0.0], 1), (1, [1.0, 0.0], 2)]
     rows += [(1 + label, [x, (1 - x**2) ** 0.5], label) for label, x in ((1, 0.93 + 1e-12), (2, 0.93 - 1e-12))]
@@ -62,4 +77,6 @@ def test_empty_table(spark):
 def test_query_equals_brute_force_on_the_sample(spark, sample_dir):
     table = spark.read.parquet(f"{sample_dir}/embeddings.parquet").select("vec_id", "embedding", "label")
     _, values, labels = zip(*sorted(table.collect()))
-    assert sorted(queries.near_duplicate_vectors(spark, sample_dir).collect()) == brute_force(np.array(values), labels)
+    found = queries.near_duplicate_vectors(spark, sample_dir)
+    assert sorted(found.collect()) == brute_force(np.array(values), labels)
+    assert_same_rows(found, run_sql(queries_sql.NEAR_DUPLICATE_VECTORS, sample_dir))

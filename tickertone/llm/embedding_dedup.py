@@ -1,10 +1,12 @@
 """Near-duplicate vectors by cosine, screened with int8 products whose error is bounded."""
 
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.components import with_component_ids
@@ -14,7 +16,8 @@ from tickertone.schemas import require_columns
 from tickertone.sources.workspace import materialize
 
 _LEVELS = 127
-_CELLS_AT_ONCE = 1 << 20
+_ROWS_AT_ONCE = 512
+_VALUES_AT_ONCE = 1 << 20
 # Far above what the single-precision arithmetic of the bound itself can lose.
 _ROUNDING_MARGIN = 1e-5
 
@@ -50,23 +53,36 @@ def cosine_ceilings(left: Quantised, right: Quantised) -> np.ndarray:
     return ceilings
 
 
-def embedding_groups(vectors: DataFrame, threshold: float = 0.93, tile_rows: int = 4096) -> DataFrame:
+def tile_count(vectors: Column, dimension: Column, tile_rows: int, tile_values: int, tasks: int) -> Column:
+    """Into how many tiles to cut a label, which is also how often each of its vectors is shuffled.
+
+    Tiles have about ``tile_rows`` vectors until their pairs give all ``tasks`` work. From there on they grow
+    instead, until they hold ``tile_values`` numbers.
+    """
+    for_parallelism = F.least(F.ceil(vectors / tile_rows), F.lit(math.ceil(math.sqrt(2 * tasks))))
+    return F.greatest(for_parallelism, F.ceil(vectors * dimension / tile_values))
+
+
+def embedding_groups(
+    vectors: DataFrame, threshold: float = 0.93, tile_rows: int = 4096, tile_values: int = 1 << 22
+) -> DataFrame:
     """Link vectors (``vec_id``, ``embedding``, ``label``) of one label whose cosine is at least ``threshold``.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id reachable) and ``kept``, true where the two ids are equal. No link is missed: only pairs that the
     error bound rules out skip the test in double precision.
 
-    Equal vectors are merged first and count by weight. A label is cut into tiles of about ``tile_rows`` vectors,
-    and each pair of tiles is compared on its own and returns one row per vector, so neither a large label nor a
-    large group of copies gathers anywhere. The arithmetic grows with the square of a label's distinct vectors.
+    Equal vectors are merged first and count by weight. A label is cut into tiles as ``tile_count`` says, and each
+    pair of tiles is compared on its own and returns one row per vector, so neither a large label nor a large group
+    of copies gathers anywhere. A task needs about 80 bytes for each of ``tile_values``. The arithmetic grows with
+    the square of a label's distinct vectors.
 
     A null label, and a vector that is null, empty, zero or holds a null or non-finite number, link with nothing;
     nor do vectors of different lengths. Repeated rows link with each other. A null id is never the smallest.
     """
     require_columns(vectors, ["vec_id", "embedding", "label"], "embeddings")
-    if threshold > 1 or tile_rows < 1:
-        raise ValueError("the threshold must be at most 1, and a tile needs a row at least")
+    if threshold > 1 or min(tile_rows, tile_values) < 1:
+        raise ValueError("the threshold must be at most 1, and the sizes of a tile positive")
     number_type = "float" if dict(vectors.dtypes)["embedding"] == "array<float>" else "double"
     rows = vectors.select("vec_id", "label", F.col("embedding").cast(f"array<{number_type}>"))
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
@@ -76,7 +92,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.93, tile_rows: int
     distinct = rows.where(usable).groupBy("label", "embedding")
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
-    found = materialize(_tile_links(nodes, threshold, tile_rows), "vector-links")
+    found = materialize(_tile_links(nodes, threshold, tile_rows, tile_values), "vector-links")
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     edges = found.selectExpr("node AS source", "root AS target")
@@ -88,11 +104,13 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.93, tile_rows: int
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _tile_links(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+def _tile_links(nodes: DataFrame, threshold: float, tile_rows: int, tile_values: int) -> DataFrame:
     """Per pair of tiles and vector with links there: their weight, and one vector that it is connected to."""
-    family = ["label", "dimension"]
+    spark, family = nodes.sparkSession, ["label", "dimension"]
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     nodes = nodes.withColumn("dimension", F.size("embedding"))
-    tile_counts = nodes.groupBy(*family).agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    cut_into = tile_count(F.count("*"), F.col("dimension"), tile_rows, tile_values, tasks)
+    tile_counts = nodes.groupBy(*family).agg(cut_into.alias("tiles"))
     dealt = (
         join_per_key(nodes, tile_counts, family)
         .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
@@ -122,17 +140,27 @@ def _compare_tiles(tiles: pa.Table, threshold: float) -> pa.Table:
     low, high = tiles["low"][0].as_py(), tiles["high"][0].as_py()
     left_size = int(np.sum(tiles["tile"].to_numpy() == low))
     forest, links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-    strip_rows, pairs_at_once = max(1, _CELLS_AT_ONCE // len(nodes)), max(1, _CELLS_AT_ONCE // values.shape[1])
-    for top in range(0, left_size, strip_rows):
-        strip, rest = slice(top, min(top + strip_rows, left_size)), slice(top if low == high else left_size, None)
-        possible = np.argwhere(cosine_ceilings(quantised.rows(strip), quantised.rows(rest)) >= threshold)
-        possible += strip.start, rest.start
-        possible = possible[possible[:, 0] < possible[:, 1]]
-        for start in range(0, len(possible), pairs_at_once):
-            one, other = possible[start : start + pairs_at_once].T
-            linked = np.einsum("ij,ij->i", values[one], values[other]) / (lengths[one] * lengths[other]) >= threshold
-            one, other = one[linked], other[linked]
-            np.add.at(links, one, copies[other])
-            np.add.at(links, other, copies[one])
-            forest.link(one, other)
+    for one, other in _possible_pairs(quantised, left_size, 0 if low == high else left_size, threshold):
+        linked = np.einsum("ij,ij->i", values[one], values[other]) / (lengths[one] * lengths[other]) >= threshold
+        one, other = one[linked], other[linked]
+        np.add.at(links, one, copies[other])
+        np.add.at(links, other, copies[one])
+        forest.link(one, other)
     return pa.table({"node": nodes, "links": links, "root": nodes[forest.roots]}).filter(links > 0)
+
+
+def _possible_pairs(
+    quantised: Quantised, left_end: int, right_start: int, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions of bounded size, the pairs of a left row and a later right row that the bound cannot rule out."""
+    row_count, dimension = quantised.codes.shape
+    portion = max(1, _VALUES_AT_ONCE // dimension)
+    for top in range(0, left_end, _ROWS_AT_ONCE):
+        left = quantised.rows(slice(top, min(top + _ROWS_AT_ONCE, left_end)))
+        for side in range(max(top, right_start), row_count, _ROWS_AT_ONCE):
+            ceilings = cosine_ceilings(left, quantised.rows(slice(side, side + _ROWS_AT_ONCE)))
+            down, across = np.divmod(np.flatnonzero(ceilings >= threshold), ceilings.shape[1])
+            in_order = top + down < side + across
+            one, other = top + down[in_order], side + across[in_order]
+            for start in range(0, len(one), portion):
+                yield one[start : start + portion], other[start : start + portion]
