@@ -1,12 +1,13 @@
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from tickertone.llm import queries
-from tickertone.llm.decontamination import benchmark_matches, myers_distances, without_contaminated
+from tickertone.llm import decontamination, queries
+from tickertone.llm.decontamination import PieceIndex, benchmark_matches, myers_distances, without_contaminated
 from tickertone.sources.tables import small_table
 
 
@@ -53,6 +54,35 @@ def test_matches_equal_brute_force(spark, error_rate, index_bytes):
             assert table_distances(items[item_id], texts[doc_id][start:end].split(), anchored=True)[-1] == distance
 
 
+@settings(max_examples=500)
+@given(
+    st.lists(st.text("abc", max_size=14), max_size=4),
+    st.lists(st.text("abcd", max_size=25), min_size=1, max_size=4),
+    st.sampled_from([0.0, 0.2, 0.34, 0.5]),
+)
+def test_screening_by_word_pairs_loses_no_match(items, texts, error_rate):
+    index = PieceIndex(list(range(len(items))), pa.array(map(" ".join, items), pa.string()), error_rate)
+    for text, matches in zip(texts, index.search(pa.array(map(" ".join, texts), pa.string())).to_pylist()):
+        least = [min(table_distances(item, text), default=len(item)) for item in items]
+        expected = [(no, least[no]) for no, item in enumerate(items) if item and least[no] <= error_rate * len(item)]
+        assert sorted((match["item_id"], match["distance"]) for match in matches) == expected
+
+
+def test_a_stock_phrase_of_all_items_costs_no_edit_distances(monkeypatch):
+    patterns = []
+
+    def recording(pattern, text, anchored=False):
+        patterns.append(pattern)
+        return myers_distances(pattern, text, anchored)
+
+    monkeypatch.setattr(decontamination, "myers_distances", recording)
+    items = [f"which of the following is true {prose(no, 20)}" for no in range(2000)]
+    texts = [f"{prose(no)} which of the following is true {prose(2 * no)}" for no in range(5001, 5050)] + [items[7]]
+    found = PieceIndex(list(range(len(items))), pa.array(items), 0.2).search(pa.array(texts))
+    assert found.value_lengths().to_pylist() == [0] * 49 + [1] and found[-1][0]["item_id"].as_py() == 7
+    assert len(patterns) == 2
+
+
 def test_odd_rows_and_formatting(spark):
     item = "What is the capital of the little country?"
     items = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "?!"), (None, "北京是中国的首都")])

@@ -1,7 +1,8 @@
 """Finding benchmark items in documents, also where some of their words were changed.
 
 An item may differ from a passage by a budget of k word edits. Cut into k + 1 pieces, it keeps at least one piece
-intact, so only the surroundings of exact piece hits need the edit distance.
+intact, so only the surroundings of exact piece hits need the edit distance. A stock phrase may be a piece of
+thousands of items and occur all over a corpus, so hits are first screened by a count that loses no match.
 """
 
 import math
@@ -21,6 +22,7 @@ from tickertone.schemas import require_columns
 from tickertone.sources.workspace import materialize
 
 _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "start": pa.int64(), "end": pa.int64()}))
+_PLACES_AT_ONCE = 1 << 16
 
 
 def benchmark_matches(
@@ -79,11 +81,13 @@ class PieceIndex:
             counts += words.counts.tolist()
         self._item_ids = item_ids
         self._words, self._bounds = np.concatenate(hashes), offsets_of(counts)
-        self._budgets = [int(round(error_rate * count, 9)) for count in counts]
+        self._budgets = np.array([int(round(error_rate * count, 9)) for count in counts], np.int64)
+        item_of_word = np.repeat(np.arange(len(counts)), np.diff(self._bounds))
+        self._word_pairs = pd.Index(np.unique(combine(item_of_word[:-1], self._words[:-1], self._words[1:])))
 
         cuts = (
             (item, start, end)
-            for item, (count, budget) in enumerate(zip(counts, self._budgets))
+            for item, (count, budget) in enumerate(zip(counts, self._budgets.tolist()))
             if count
             for start, end in pairwise(count * piece // (budget + 1) for piece in range(budget + 2))
         )
@@ -114,14 +118,42 @@ class PieceIndex:
         return pa.array(matches, _MATCHES)
 
     def _alignments(self, words: Words, stream: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """Per text and item with exact piece hits: the words at which each hit would have the item start."""
-        hash_between, alignments = RangeHashes(stream), defaultdict(set)
+        """Per text and item with promising piece hits: the words at which each hit would have the item start."""
+        alignments = defaultdict(set)
+        for hits in self._piece_hits(words, stream):
+            _, items, starts = hits.T
+            for text_no, item, start in hits[self._keeps_enough_pairs(items, starts, stream)].tolist():
+                alignments[text_no, item].add(start)
+        return alignments
+
+    def _piece_hits(self, words: Words, stream: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of text, item and start, in portions of bounded size however many items share a piece."""
+        hash_between = RangeHashes(stream)
         for length in self._piece_lengths:
             keys = self._keys.get_indexer(hash_between(slice(None, -length), slice(length, None)))
-            for hit in np.flatnonzero(keys >= 0).tolist():
-                for item, offset in self._pieces[slice(*self._key_bounds[keys[hit] : keys[hit] + 2])].tolist():
-                    alignments[words.text_no[hit], item].add(hit - offset)
-        return alignments
+            places = np.flatnonzero(keys >= 0)
+            for hit, piece in _unrolled(self._key_bounds[keys[places]], self._key_bounds[keys[places] + 1]):
+                items, offsets = self._pieces[piece].T
+                hits = words.text_no[places[hit]], items, places[hit] - offsets
+                yield np.stack(hits, axis=1)[~pd.Index(combine(*hits)).duplicated()]
+
+    def _keeps_enough_pairs(self, items: np.ndarray, starts: np.ndarray, stream: np.ndarray) -> np.ndarray:
+        """An edit breaks at most two of an item's pairs of neighbouring words, so a match keeps all the others."""
+        pairs, budgets = self._bounds[items + 1] - self._bounds[items] - 1, self._budgets[items]
+        kept = np.zeros(len(items), np.int64)
+        for hit, place in _unrolled(*np.clip([starts - budgets, starts + pairs + budgets], 0, len(stream) - 1)):
+            is_pair = self._word_pairs.get_indexer(combine(items[hit], stream[place], stream[place + 1])) >= 0
+            np.add.at(kept, hit[is_pair], 1)
+        return kept >= pairs - 2 * budgets
+
+
+def _unrolled(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All members of some ranges in portions of bounded size: the number of each one's range, and the member."""
+    bounds = offsets_of(ends - starts)
+    for first in range(0, bounds[-1], _PLACES_AT_ONCE):
+        places = np.arange(first, min(first + _PLACES_AT_ONCE, bounds[-1]))
+        range_no = np.searchsorted(bounds, places, "right") - 1
+        yield range_no, starts[range_no] + places - bounds[range_no]
 
 
 def _merged_windows(starts: Sequence[int], length: int, budget: int) -> list[list[int]]:
