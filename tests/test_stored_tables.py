@@ -50,6 +50,22 @@ def test_a_lookup_reads_only_the_days_it_asks_for(spark, tmp_path, capsys):
     assert found.count() == 4
 
 
+def test_one_old_start_does_not_read_the_old_days_of_other_series(spark, setting, tmp_path):
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("parquet.page.row.count.limit", "500")
+    columns = "string(id % 20000) AS key", "date_from_unix_date(id DIV 20000) AS day", "int(id) AS value"
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key", "day"], "day")
+    table.write(spark.range(20 * 20_000, numPartitions=2).selectExpr(*columns), 0)
+
+    starts = spark.range(100).selectExpr("string(id) AS key", "date_from_unix_date(IF(id = 77, 0, 19)) AS start")
+    found = table.history_since(starts, "start").select("value")
+    expected = [day * 20_000 + 77 for day in range(19)] + [19 * 20_000 + key for key in range(100)]
+    assert sorted(value for (value,) in found.collect()) == expected
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 20_000 <= scan.metrics().apply("numOutputRows").value() <= 2 * 20_000
+    assert table.history_since(starts.limit(0), "start").isEmpty()
+
+
 def test_a_stored_batch_is_not_written_again(table):
     write(table, 1, ("a", MONDAY, 99, True))
     assert sorted(table.read().collect()) == MERGED

@@ -9,7 +9,7 @@ from tickertone.operators.sentiment import Scorer
 from tickertone.operators.series import DAILY
 from tickertone.operators.skew import join_per_key
 from tickertone.schemas import BAR_VALUES, FEATURE_TABLE, SYMBOL_DAY
-from tickertone.sources.stored_tables import DAY_NO, VISIBLE, AppendTable, KeyedTable, days_covered
+from tickertone.sources.stored_tables import VISIBLE, AppendTable, KeyedTable
 from tickertone.sources.workspace import staged
 from tickertone.streaming.features import FeatureChanges
 
@@ -28,7 +28,7 @@ class FeatureRefresh:
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
         self.features = KeyedTable(spark, f"{folder}/features", STORED_FEATURES, DAILY.columns, "trade_date")
-        self._deliveries = AppendTable(spark, f"{folder}/deliveries", DELIVERIES, "trade_date")
+        self._deliveries = AppendTable(spark, f"{folder}/deliveries", DELIVERIES, "trade_date", ["symbol"])
         self._starts = KeyedTable(spark, f"{folder}/news_starts", NEWS_STARTS, ["symbol"])
         self._changes = FeatureChanges(spark, folder, scorer)
 
@@ -52,11 +52,10 @@ class FeatureRefresh:
             news.sparkSession, lambda: self._deliveries.write(bars, load), lambda: self._move_starts(news, load)
         )
         starts = self._starts.lookup(delivered.select("symbol"), before=load + 1)
-        days = days_covered(moved, "news_start")
-        held_back = self._deliveries.history(load, F.col(DAY_NO) >= days[0] if days else F.lit(False))
+        held_back = self._deliveries.history_since(moved, "news_start", load)
         was_too_early = F.isnull("former_start") | (F.col("trade_date") < F.col("former_start"))
         candidates = join_per_key(delivered, starts, ["symbol"]).unionByName(
-            held_back.join(moved, "symbol").where(was_too_early), allowMissingColumns=True
+            held_back.where(was_too_early), allowMissingColumns=True
         )
         return candidates.where(F.col("trade_date") >= F.col("news_start")).select(*DELIVERIES)
 

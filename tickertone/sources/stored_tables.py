@@ -7,6 +7,8 @@ folded into a snapshot and later retired, so the number of folders to list and t
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ COMPACTION_SETTING = "spark.tickertone.store.batchesPerSnapshot"
 """How many batches a table gathers before it compacts itself."""
 
 _BATCHES_PER_SNAPSHOT = 32
+_NAMED_SERIES = 32
 
 DAY_NO = "day_no"
 """The UTC day of a row's time, from 1970. Spark's default Parquet timestamps have no statistics to skip files by."""
@@ -41,12 +44,15 @@ def days_covered(rows: DataFrame, time: str) -> list[int]:
 
 
 class AppendTable:
-    """Rows are only ever added. Files are sorted by the day of ``time``, so that lookups skip the other days."""
+    """Rows are only ever added. Files are sorted by the day of ``time``, then by ``keys``, so reads skip the rest."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, time: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, time: str | None = None, keys: Sequence[str] = ()
+    ):
         self.spark = spark
         self.schema = schema
         self.time = time
+        self.keys = list(keys)
         self.batches_per_snapshot = int(spark.conf.get(COMPACTION_SETTING, str(_BATCHES_PER_SNAPSHOT)))
         self._stored_schema = schema
         self._batches = f"{path}/batches"
@@ -69,7 +75,9 @@ class AppendTable:
             if len(batches) >= self.batches_per_snapshot:
                 self.compact()
             rows = self._with_day(conform(rows, self._stored_schema))
-            path = write_version(rows.sortWithinPartitions(DAY_NO) if self.time else rows, self._batches, version)
+            if self.time:
+                rows = rows.sortWithinPartitions(DAY_NO, *self.keys)
+            path = write_version(rows, self._batches, version)
         return self._scan(self._batches, {version: path}).drop(VERSION, DAY_NO)
 
     def read(self) -> DataFrame:
@@ -93,6 +101,20 @@ class AppendTable:
         days = ", ".join(map(str, days_covered(rows, self.time)))
         return self.history(before, F.expr(f"{DAY_NO} IN ({days})") if days else F.lit(False))
 
+    def history_since(self, starts: DataFrame, start: str, before: int | None = None) -> DataFrame:
+        """The history of some series, each from its own ``start`` on and joined to its one row of ``starts``.
+
+        The first key names a series. Those that reach back furthest are named in the scan's filter, so a few very
+        old starts do not make it read the old days of all other series.
+        """
+        series, day = self.keys[0], F.col(DAY_NO)
+        first_days = starts.select(series, day_number(starts, start).alias(DAY_NO)).dropna()
+        oldest = first_days.orderBy(DAY_NO, series).take(_NAMED_SERIES + 1)
+        wanted = [(F.col(series) == name) & (day >= first) for name, first in oldest[:_NAMED_SERIES]]
+        wanted += [day >= first for _, first in oldest[_NAMED_SERIES:]]
+        history = self.history(before, reduce(or_, wanted, F.lit(False)))
+        return history.join(starts, series).where(F.col(self.time) >= F.col(start))
+
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows that agree with a row of ``wanted`` in all its columns."""
         return join_per_key(self.overlapping(wanted, before), wanted.distinct(), wanted.columns, "semi").drop(VERSION)
@@ -110,7 +132,7 @@ class AppendTable:
         if batches:
             rows = self._with_day(self.resolve(self.history(max(batches) + 1)))
             if self.time:
-                rows = rows.orderBy(DAY_NO, F.hash(*self.schema))
+                rows = rows.orderBy(DAY_NO, *self.keys, F.hash(*self.schema))
             write_version(rows, self._snapshots, max(batches))
             for previous in snapshots:
                 retire_versions(self.spark, self._batches, before=previous + 1)
@@ -143,8 +165,7 @@ class KeyedTable(AppendTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], time: str | None = None):
-        super().__init__(spark, path, schema, time)
-        self.keys = list(keys)
+        super().__init__(spark, path, schema, time, keys)
         self._stored_schema = {**schema, VISIBLE: "boolean"}
 
     def write(self, rows: DataFrame, version: int) -> DataFrame:

@@ -12,7 +12,7 @@ from tickertone.operators.indicators import STANDARD, with_indicators
 from tickertone.operators.prices import current_bars, resample
 from tickertone.operators.series import DAILY, INTRADAY
 from tickertone.schemas import BAR_VALUES, INDICATORS, INTRADAY_BARS, OHLCV, SYMBOL_DAY, ddl, doubles
-from tickertone.sources.stored_tables import DAY_NO, VISIBLE, AppendTable, KeyedTable, days_covered
+from tickertone.sources.stored_tables import VISIBLE, AppendTable, KeyedTable
 from tickertone.sources.tables import small_table
 from tickertone.sources.workspace import staged
 from tickertone.streaming.job import StreamJob
@@ -94,11 +94,7 @@ class LiveIndicators(StreamJob):
                 yield reread.unionByName(continued, allowMissingColumns=True)
 
     def _bars_in_reach(self, late: DataFrame, version: int) -> DataFrame:
-        def history_from(starts: DataFrame, start: str) -> DataFrame:
-            days = days_covered(starts, start)
-            history = self.bars.history(version, F.col(DAY_NO) >= days[0] if days else F.lit(False))
-            return history.join(starts, "symbol").where(F.col("trade_date") >= F.col(start))
-
-        reaches = history_from(late, "restate_from").groupBy(*late.columns).agg(F.min("reach").alias("since"))
-        bars = self.bars.resolve(history_from(reaches, "since"))
+        restated = self.bars.history_since(late, "restate_from", version)
+        reaches = restated.groupBy(*late.columns).agg(F.min("reach").alias("since"))
+        bars = self.bars.resolve(self.bars.history_since(reaches, "since", version))
         return bars.select("symbol", "bar_id", *_LEAD_IN_BAR, F.expr("trade_date < restate_from AS stands"))
