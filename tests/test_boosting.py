@@ -206,6 +206,15 @@ def test_both_routes_per_symbol_give_one_model_on_continuous_values(spark, noisy
     assert_same_rows(*[with_predictions(unseen, each) for each in models], tolerance=1e-12)
 
 
+def test_per_symbol_models_do_not_depend_on_arrow_string_width(noisy, setting, tmp_path):
+    scored = []
+    for large_types in ("false", "true"):
+        setting("spark.sql.execution.arrow.useLargeVarTypes", large_types)
+        fit_per_symbol(noisy, f"{tmp_path}/{large_types}", FEW_TREES)
+        scored.append(with_own_predictions(noisy, f"{tmp_path}/{large_types}").select("pred_prob").toArrow())
+    assert_same_rows(*scored, tolerance=0)
+
+
 def test_shuffling_is_one_permutation_of_all_rows(spark):
     rows = spark.range(25_000).selectExpr("id AS row_id", "id AS x")
     pairs = with_shuffled_features(rows, ["x"]).select("x", F.col("shuffled.x").alias("other")).toPandas()

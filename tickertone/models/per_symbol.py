@@ -97,6 +97,10 @@ def with_own_predictions(rows: DataFrame, path: str, task_rows: int = TASK_ROWS)
     nodes = read_nodes(rows.sparkSession, path)
     features, _ = description(nodes)
     require_columns(rows, ["symbol", *features], "feature table")
+    salting = Salting(rows, ["symbol"], task_rows)
+    dealt, copies = salting.deal(rows), salting.copy(nodes)
+    schema = StructType(list(dealt.schema)).add("_margin", "double")
+    layout = to_arrow_schema(schema)
 
     def score(group: pa.Table, own_nodes: pa.Table) -> pa.Table:
         margins = pa.nulls(group.num_rows, pa.float64())
@@ -104,10 +108,8 @@ def with_own_predictions(rows: DataFrame, path: str, task_rows: int = TASK_ROWS)
             node_rows = zip(*(own_nodes[name].to_numpy().tolist() for name in TREE_NODES))
             values = feature_arrays(features, group.select(features).columns)
             margins = pa.array(TreeModel.from_node_rows(features, node_rows).margins(values))
-        return group.append_column("_margin", margins)
+        # Spark may send strings with wide offsets, but takes back only narrow ones.
+        return group.append_column("_margin", margins).cast(layout)
 
-    salting = Salting(rows, ["symbol"], task_rows)
-    dealt, copies = salting.deal(rows), salting.copy(nodes)
-    schema = StructType(list(dealt.schema)).add("_margin", "double")
     scored = dealt.groupBy("symbol", SALT).cogroup(copies.groupBy("symbol", SALT)).applyInArrow(score, schema)
     return with_calls(scored, sigmoid(F.col("_margin"))).drop(SALT, "_margin")
