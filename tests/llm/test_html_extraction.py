@@ -123,6 +123,29 @@ def test_hosts_are_kept_apart_and_a_large_one_is_split(spark, options):
     assert sorted(found) == [(no, url, article) for no, url, _, article in rows]
 
 
+@pytest.mark.parametrize("options", [{}, {"cohort_pages": 2}, {"cohort_pages": 1000}, {"cohort_chars": 1}])
+def test_three_pages_of_a_rare_layout_show_its_template_on_a_large_host(spark, options):
+    site = [site_page("marked" if seed % 200 else "unmarked", seed) for seed in range(1, 601)]
+    rows = [(no, f"http://large.example/{no}", source) for no, (source, _) in enumerate(site)]
+    found = main_texts(pages(spark, rows), **options).collect()
+    assert [row.text for row in sorted(found)] == [article for _, article in site]
+
+
+def test_a_host_in_many_partitions_gives_the_texts_of_one_wrapper_over_all_its_pages(spark):
+    def discussed(seed):
+        parts = [(prose(seed + no, 2), prose(-seed - no, 30)) for no in range(3)]
+        sections = "".join(f'<div class="s"><h2>{head}</h2><p>{text}</p></div>' for head, text in parts)
+        comments = "".join(f'<div class="k"><span>{head}</span><p>{text * 4}</p></div>' for head, text in parts)
+        return f'<div class="x">{sections}</div><div class="y">{comments}</div>'
+
+    sources = [site_page(layout, seed)[0] for layout in LAYOUTS for seed in range(1, 12)]
+    sources += [f"<div><h4>Today</h4></div>{site_page('title apart', seed)[0]}" for seed in range(20, 24)]
+    sources += [*map(discussed, range(0, 50, 10)), *[sources[12]] * 100]
+    rows = [(no, f"http://mixed.example/{no}", source) for no, source in enumerate(sources)]
+    found = main_texts(pages(spark, rows).repartition(7), cohort_pages=3).collect()
+    assert [row.text for row in sorted(found)] == extracted(sources)
+
+
 def test_odd_rows(spark):
     long_article = [prose(no, 20) for no in range(20_000)]
     rows = [

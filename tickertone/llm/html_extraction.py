@@ -1,75 +1,177 @@
 """The main text of web pages, by wrappers induced from the other pages of their host."""
 
-from collections.abc import Iterator
-from itertools import chain, groupby
+import json
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tickertone.llm import wrappers
 from tickertone.llm.batches import as_strings, blocks
-from tickertone.llm.page_tree import parse_page
-from tickertone.llm.repeats import hashed_records
+from tickertone.llm.page_tree import Block, Page, parse_page
 from tickertone.llm.urls import host_of
-from tickertone.llm.wrappers import Wrapper
 from tickertone.schemas import require_columns
-from tickertone.sources.workspace import materialize
+from tickertone.sources.workspace import materialize, staged
+
+_PARSED = """shape string, shape_hash bigint, content_hash bigint, text string, node_nos array<int>,
+    link_chars array<int>,
+    sightings array<struct<node_no: int, text_hash: bigint, fills: int, chars: int, link_chars: int>>"""
+_ALIGNED = "host bigint, shape_hash bigint, fields array<int>, headings array<int>, slots array<int>"
+_ALIGNED_PER_BATCH = 256
 
 
 def main_texts(pages: DataFrame, cohort_pages: int = 64, cohort_chars: int = 8 << 20) -> DataFrame:
     """Per row of pages (``page_id``, ``url``, ``html``): ``page_id``, ``url`` and the article as ``text``.
 
-    The pages of a host are dealt by hash into cohorts of about ``cohort_pages``, so a host of any size is spread
-    over the cluster with one shuffle. Every page is parsed once and takes part in the wrapper of its cohort; a
-    cohort with more than ``cohort_chars`` of HTML is taken in parts, each aligned with the part before it. Constant
-    text is template. Of the varying slots, those that the markup calls furniture, lists of links or of comments,
-    and those outside the article's element are left out too, since menus and adverts also vary. Blocks are joined
-    by one line break.
+    Every page is parsed once, where it is read, and kept in the shared folder. The distinct tree shapes of a host
+    are aligned to one template, and the texts of its slots are counted over all pages of the host. Constant text is
+    template. Of the varying slots, those that the markup calls furniture, lists of links or of comments, and those
+    outside the article's element are left out too, since menus and adverts also vary. Blocks are joined by one line
+    break. A task works on a cohort of at most ``cohort_pages`` pages and ``cohort_chars`` of UTF-8 at a time, or on
+    one longer page; no result depends on either.
 
     Null HTML, and a page without an article, give empty text. Pages without a host count as one host. A host with
     fewer than three different pages has no constant text and relies on the other rules. Repeated rows each get
     their row and are no evidence of a template.
     """
     require_columns(pages, ["page_id", "url", "html"], "pages")
-    pages = pages.selectExpr("page_id", "CAST(url AS string)", "CAST(html AS string)")
-    sizes = pages.groupBy(host_of("url").alias("host")).agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
-    large_hosts = materialize(sizes.where("cohorts > 1"), "large-hosts")
-    dealt = (
-        hashed_records(pages, ["page_id", "url"], seed=0)
-        .select("record.*", "row_hash", host_of("record.url").alias("host"))
-        .join(large_hosts, "host", "left")
-        .withColumn("cohort", F.xxhash64("host", F.pmod("row_hash", "cohorts")))
-        .repartition("cohort")
-        .sortWithinPartitions("cohort", "row_hash")
+    pages = pages.selectExpr("page_id", "CAST(url AS string)", "CAST(html AS string)").select(
+        "page_id", F.make_valid_utf8("url").alias("url"), F.xxhash64(host_of("url")).alias("host"), "html"
+    )
+
+    def per_page(rows: DataFrame, kept: list[str], read: list[str], compute: Callable, added: str) -> DataFrame:
+        schema = StructType([*rows.select(kept).schema, *StructType.fromDDL(added)])
+        layout = to_arrow_schema(schema)
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cohort in _cohorts(batches, read[0], cohort_pages, cohort_chars):
+                results = map(compute, *(as_strings(cohort[name]) for name in read))
+                yield _batch([*(cohort[name].to_pylist() for name in kept), *zip(*results)], layout)
+
+        return rows.select(*kept, *read).mapInArrow(apply, schema)
+
+    parsed = materialize(per_page(pages, ["page_id", "url", "host"], ["html"], _parse, _PARSED), "parsed-pages")
+    with staged(_aligned(parsed)) as aligned:
+        shapes = aligned.where("shape_hash IS NOT NULL").select("host", "shape_hash", "slots")
+        with staged(_slot_totals(parsed, shapes)) as totals:
+            comments = _comment_slots(aligned.where("shape_hash IS NULL"), totals)
+            facts = materialize(_facts_by_shape(shapes, totals, comments), "slot-facts")
+    informed = parsed.join(facts, ["host", "shape_hash"], "left").withColumn(
+        "details", F.to_json(F.struct("node_nos", "link_chars", "facts"), {"ignoreNullFields": "true"})
     )
-    schema = pages.withColumnRenamed("html", "text").schema
+    return per_page(informed, ["page_id", "url"], ["text", "shape", "details"], _extract, "text string")
+
+
+def _parse(html: str) -> tuple:
+    page = wrappers.without_furniture(parse_page(html))
+    shape, text = wrappers.shape_of(page.root), "\n".join(block.text for block in page.blocks)
+    numbers = {node: node_no for node_no, node in enumerate(page.root.walk())}
+    places = [numbers[block.node] for block in page.blocks], [block.link_chars for block in page.blocks]
+    return shape, wrappers.text_hash(shape), wrappers.text_hash(text), text, *places, wrappers.sightings(page)
+
+
+def _extract(text: str, shape: str, details: str) -> tuple[str]:
+    root, known = wrappers.tree_of(shape), json.loads(details)
+    nodes, facts = list(root.walk()), defaultdict(wrappers.SlotFacts)
+    for slot in known.get("facts", ()):
+        node, constant = nodes[slot.pop("node_no")], set(slot.pop("constant", ()))
+        facts[node] = wrappers.SlotFacts(**slot, constant=constant)
+    holders = (nodes[node_no] for node_no in known["node_nos"])
+    page = Page(root, list(map(Block, holders, text.split("\n"), known["link_chars"])))
+    return ("\n".join(wrappers.article_of(page, facts)),)
+
+
+def _aligned(parsed: DataFrame) -> DataFrame:
+    """Per shape of a host, the ``slots`` of its nodes; and, without a ``shape_hash``, the repeats of its template.
+
+    Only distinct shapes, without text, go to the task of a host. The fullest come first and lay out the template.
+    """
+    schema = StructType.fromDDL(_ALIGNED)
     layout = to_arrow_schema(schema)
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, cohort in groupby(chain.from_iterable(map(_rows, batches)), key=lambda row: row[0]):
-            parsed = []
-            for part in _parts(cohort, cohort_chars):
-                _, page_ids, urls, sources = zip(*part)
-                earlier, parsed = parsed, [parse_page(html) for html in sources]
-                wrapper = Wrapper(earlier + parsed)
-                texts = ["\n".join(wrapper.article(page)) for page in parsed]
-                yield pa.record_batch([list(page_ids), list(urls), texts], schema=layout)
-
-    return dealt.selectExpr("cohort", "page_id", "make_valid_utf8(url) AS url", "html").mapInArrow(extract, schema)
-
-
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    sources = chain.from_iterable(map(as_strings, blocks(batch["html"])))
-    return zip(*(batch[name].to_pylist() for name in ("cohort", "page_id", "url")), sources)
-
-
-def _parts(rows: Iterator[tuple], most_chars: int) -> Iterator[list[tuple]]:
-    part, chars = [], 0
-    for row in rows:
-        if part and chars + len(row[-1]) > most_chars:
-            yield part
-            part, chars = [], 0
-        part.append(row)
-        chars += len(row[-1])
-    yield part
+    def aligned_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        shapes = (row for batch in batches for row in batch.to_pylist())
+        for host, own in groupby(shapes, key=lambda row: row["host"]):
+            template = wrappers.Template()
+            for row in own:
+                yield host, row["shape_hash"], None, None, template.align(wrappers.tree_of(row["shape"]))
+            yield from ((host, None, *repeat) for repeat in template.repeats())
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = aligned_rows(batches)
+        while part := list(islice(rows, _ALIGNED_PER_BATCH)):
+            yield _batch(zip(*part), layout)
+
+    distinct = parsed.select("host", "shape_hash", "shape").distinct().repartition("host")
+    return distinct.sortWithinPartitions("host", -F.length("shape"), "shape").mapInArrow(align, schema)
+
+
+def _slot_totals(parsed: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Per slot of a host that holds text, its sizes and constant texts. Copies of a page are one witness."""
+    seen = (
+        parsed.groupBy("host", "content_hash")
+        .agg(F.min(F.struct("shape_hash", "sightings")).alias("witness"))
+        .select("host", "witness.*")
+        .join(shapes, ["host", "shape_hash"])
+        .select("host", "slots", F.inline("sightings"))
+        .withColumn("slot", F.get("slots", "node_no"))
+    )
+    sizes = seen.groupBy("host", "slot").agg(
+        F.sum("fills").alias("pages"), F.sum("chars").alias("chars"), F.sum("link_chars").alias("link_chars")
+    )
+    constants = (
+        seen.groupBy("host", "slot", "text_hash")
+        .agg(F.count("*").alias("witnesses"), F.expr("sum(chars - link_chars)").alias("plain_chars"))
+        .where(F.col("witnesses") >= wrappers.LEAST_WITNESSES)
+        .join(sizes, ["host", "slot"])
+        .where(F.col("witnesses") >= wrappers.CONSTANT_SHARE * F.col("pages"))
+        .groupBy("host", "slot")
+        .agg(F.collect_list("text_hash").alias("constant"), F.sum("plain_chars").alias("constant_chars"))
+    )
+    varying_chars = F.expr("chars - link_chars - coalesce(constant_chars, 0)")
+    return sizes.join(constants, ["host", "slot"], "left").withColumn("varying_chars", varying_chars)
+
+
+def _comment_slots(repeats: DataFrame, totals: DataFrame) -> DataFrame:
+    """The slots of the repeats that have a short byline, more text, and no heading of an article."""
+    repeats = repeats.withColumn("item", F.col("fields")[0])
+    is_short = F.col("chars") <= wrappers.BYLINE_CHARS * F.col("pages")
+    comments = (
+        repeats.select("host", "item", "headings", F.posexplode("fields").alias("place", "slot"))
+        .withColumn("is_heading", F.array_contains("headings", F.col("slot")))
+        .join(totals, ["host", "slot"])
+        .groupBy("host", "item")
+        .agg(((F.count("*") > 1) & F.min_by(is_short, "place") & ~F.bool_or("is_heading")).alias("in_comments"))
+        .where("in_comments")
+    )
+    slots = repeats.join(comments, ["host", "item"]).select("host", F.explode("slots").alias("slot"), "in_comments")
+    return slots.distinct()
+
+
+def _facts_by_shape(shapes: DataFrame, totals: DataFrame, comments: DataFrame) -> DataFrame:
+    return (
+        shapes.select("host", "shape_hash", F.posexplode("slots").alias("node_no", "slot"))
+        .join(totals, ["host", "slot"], "left")
+        .join(comments, ["host", "slot"], "left")
+        .where("pages IS NOT NULL OR in_comments")
+        .groupBy("host", "shape_hash")
+        .agg(F.collect_list(F.struct("node_no", *wrappers.SlotFacts._fields)).alias("facts"))
+    )
+
+
+def _cohorts(batches: Iterator[pa.RecordBatch], text: str, most_rows: int, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), most_rows):
+            rest = batch.slice(start, most_rows)
+            for block in blocks(rest[text], most_bytes):
+                yield rest.slice(0, len(block))
+                rest = rest.slice(len(block))
+
+
+def _batch(columns: Iterable[Iterable], layout: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(values, kind) for values, kind in zip(columns, layout.types)], schema=layout)

@@ -1,15 +1,20 @@
 """Wrapper induction: what the pages of one site have in common, and where their articles stand."""
 
+import json
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from itertools import count
+from typing import NamedTuple
+
+from xxhash import xxh3_64_intdigest
 
 from tickertone.llm.page_tree import HEADINGS, RUNNING_TEXT, Block, Node, Page
 
-_LEAST_WITNESSES = 3
-_CONSTANT_SHARE = 0.9
+LEAST_WITNESSES = 3
+CONSTANT_SHARE = 0.9
+BYLINE_CHARS = 60
 _LINK_LIST_SHARE = 0.8
 _SIZEABLE_SHARE = 0.25
-_BYLINE_CHARS = 60
 
 Alignment = list[tuple[int, int, "Alignment"]]
 """Matched children of two nodes, by their positions, each with the alignment of its own children."""
@@ -42,91 +47,195 @@ def simple_tree_matching(one: Node, other: Node) -> tuple[int, Alignment]:
     return sizes[-1][-1] + 1, pairs[::-1]
 
 
+def shape_of(root: Node) -> str:
+    """A tree without its text, in ASCII. Pages of one shape are aligned once, and all alike."""
+    return json.dumps([(*node.label, len(node.children)) for node in root.walk()], separators=(",", ":"))
+
+
+def tree_of(shape: str) -> Node:
+    entries = iter(json.loads(shape))
+
+    def next_node() -> Node:
+        *label, children = next(entries)
+        node = Node(*label)
+        node.children = [next_node() for _ in range(children)]
+        return node
+
+    return next_node()
+
+
+def text_hash(text: str) -> int:
+    return xxh3_64_intdigest(text.encode()) - (1 << 63)
+
+
+class Sighting(NamedTuple):
+    """One text at one node of a page, with its repeats added up. ``fills`` is 1 for the node's first text only."""
+
+    node_no: int
+    text_hash: int
+    fills: int
+    chars: int
+    link_chars: int
+
+
+def sightings(page: Page) -> list[Sighting]:
+    by_node = defaultdict(dict)
+    for node, text, link_chars in page.blocks:
+        chars, earlier_links = by_node[node].get(text, (0, 0))
+        by_node[node][text] = chars + len(text), earlier_links + link_chars
+    return [
+        Sighting(node_no, text_hash(text), int(place == 0), *sizes)
+        for node_no, node in enumerate(page.root.walk())
+        for place, (text, sizes) in enumerate(by_node[node].items())
+    ]
+
+
+class SlotFacts(NamedTuple):
+    """What all the different pages of a site show in one slot. ``constant`` holds the hashes of its template texts."""
+
+    pages: int = 0
+    chars: int = 0
+    link_chars: int = 0
+    varying_chars: int = 0
+    constant: Collection[int] = ()
+    in_comments: bool = False
+
+
+class Repeat(NamedTuple):
+    """Siblings of one structure: the slots of the first in order, its article headings, and the slots of all."""
+
+    fields: list[int]
+    headings: list[int]
+    slots: list[int]
+
+
+class _Slot:
+    def __init__(self, label: tuple, number: int, rank: tuple[int, ...]):
+        self.label, self.number, self.rank = label, number, rank
+        self.by_label: dict[tuple, list[_Slot]] = {}
+
+
+class Template:
+    """The union of some trees. Its nodes are numbered *slots*, and every node of every tree is aligned to one."""
+
+    def __init__(self):
+        self._numbers = count()
+        self._root = _Slot(Node("body").label, next(self._numbers), ())
+
+    def align(self, root: Node) -> list[int]:
+        """Add a tree, and give the slots of its nodes in the order of ``walk``."""
+        slot_of = {}
+        known = self._tree(self._root, slot_of, [root])
+        self._absorb(self._root, known.children, root, simple_tree_matching(known, root)[1], slot_of)
+        return [slot_of[node].number for node in root.walk()]
+
+    def repeats(self) -> Iterator[Repeat]:
+        """The siblings that may be a list of comments, as far as structure tells."""
+        slot_of = {}
+        for parent in self._tree(self._root, slot_of).walk():
+            alike = defaultdict(list)
+            for child in parent.children:
+                if child.tag in ("div", "article"):
+                    alike[tuple(inner.label for inner in child.walk())].append(child)
+            for items in alike.values():
+                if len(items) > 1:
+                    yield Repeat(
+                        [slot_of[inner].number for inner in items[0].walk()],
+                        [slot_of[inner].number for inner in items[0].walk() if inner.tag in ("h1", "h2", "h3")],
+                        [slot_of[inner].number for item in items for inner in item.walk()],
+                    )
+
+    def _tree(self, slot: _Slot, slot_of: dict[Node, _Slot], partners: list[Node] | None = None) -> Node:
+        """A slot as a tree. Given partners, it omits the slots that nothing below them could match."""
+        below = defaultdict(list) if partners else dict.fromkeys(slot.by_label)
+        for child in (child for partner in partners or () for child in partner.children):
+            below[child.label].append(child)
+        slots = sorted((each for label in below for each in slot.by_label.get(label, ())), key=lambda each: each.rank)
+        node = Node(*slot.label)
+        node.children = [self._tree(each, slot_of, below[each.label]) for each in slots]
+        slot_of[node] = slot
+        return node
+
+    def _absorb(
+        self, slot: _Slot, known: list[Node], node: Node, alignment: Alignment, slot_of: dict[Node, _Slot]
+    ) -> None:
+        """Align a node's children to the slot's; each that has no match gets a new slot at its place."""
+        slot_of[node] = slot
+        matched = {theirs: (slot_of[known[mine]], known[mine].children, below) for mine, theirs, below in alignment}
+        rank = ()
+        for position, child in enumerate(node.children):
+            if position not in matched:
+                number = next(self._numbers)
+                # This rank sorts straight after that of the sibling before, so no other slot has to move.
+                matched[position] = _Slot(child.label, number, (*rank, -number)), [], []
+                slot.by_label.setdefault(child.label, []).append(matched[position][0])
+            child_slot, known_below, below = matched[position]
+            rank = child_slot.rank
+            self._absorb(child_slot, known_below, child, below, slot_of)
+
+
 class Wrapper:
-    """The union of some pages' trees. Its nodes are *slots*, and every node of every page is aligned to one.
+    """The template and slot facts of pages that fit in memory. ``main_texts`` finds the same for any number.
 
     A text is constant if nine in ten of the pages that fill its slot have it there, and at least three different
-    pages do. Constant text is template. The other text varies, and marks the way to the article.
+    pages do. Constant text is template. The other text varies, and marks the way to the article. Comments are
+    siblings that repeat one structure of a short byline and some text, without a heading of an article.
     """
 
     def __init__(self, pages: Sequence[Page]):
-        self._slot_of: dict[Node, Node] = {}
-        root = Node("body")
-        for page in pages:
-            self._absorb(root, page.root, simple_tree_matching(root, page.root)[1])
+        template = Template()
+        shapes = sorted({shape_of(page.root) for page in pages}, key=lambda shape: (-len(shape), shape))
+        self._slots = {shape: template.align(tree_of(shape)) for shape in shapes}
 
-        self._candidates = {page.root: _outside_furniture(page) for page in pages}
         # Copies of a page are one witness, or they would make its article look constant.
-        witnesses = {tuple(block.text for block in blocks): blocks for blocks in self._candidates.values()}
-        self._pages_filling, self._pages_with_text = Counter(), Counter()
-        for blocks in witnesses.values():
-            self._pages_filling.update({self._slot_of[block.node] for block in blocks})
-            self._pages_with_text.update({(self._slot_of[block.node], block.text) for block in blocks})
-
-        self._chars, self._link_chars, self._varying_chars = Counter(), Counter(), Counter()
-        for block in (block for blocks in witnesses.values() for block in blocks):
-            slot = self._slot_of[block.node]
-            self._chars[slot] += len(block.text)
-            self._link_chars[slot] += block.link_chars
-            self._varying_chars[slot] += 0 if self._is_constant(block) else len(block.text) - block.link_chars
-        self._comment_slots = {inner for slot in root.walk() for item in self._comments(slot) for inner in item.walk()}
+        copies, seen = defaultdict(list), defaultdict(list)
+        for page in map(without_furniture, pages):
+            copies[tuple(block.text for block in page.blocks)].append((shape_of(page.root), sightings(page)))
+        for alike in copies.values():
+            shape, found = min(alike, key=lambda copy: (text_hash(copy[0]), copy[1]))
+            for sighting in found:
+                seen[self._slots[shape][sighting.node_no]].append(sighting)
+
+        self._facts = defaultdict(SlotFacts, {slot: _added_up(found) for slot, found in seen.items()})
+        for repeat in template.repeats():
+            fields = [self._facts[slot] for slot in repeat.fields if slot in seen]
+            has_byline = len(fields) > 1 and fields[0].chars <= BYLINE_CHARS * fields[0].pages
+            if has_byline and not any(slot in seen for slot in repeat.headings):
+                self._facts.update({slot: self._facts[slot]._replace(in_comments=True) for slot in repeat.slots})
 
     def article(self, page: Page) -> list[str]:
         """The text blocks of the article of one of the pages, in page order."""
-        blocks = [block for block in self._candidates[page.root] if not self._lists_links(block.node)]
-        blocks = [block for block in blocks if self._slot_of[block.node] not in self._comment_slots] or blocks
-        weights = {block.node: self._mean_varying_chars(block.node) + 1 for block in blocks}
-        inside = {node for part in _Outline(page.root, weights).article(page.root) for node in part.walk()}
-        blocks = [block for block in blocks if block.node in inside]
-        content = [block for block in blocks if not self._is_constant(block)]
-        # Where most of the article is constant, the pages are versions of one article and not of one template.
-        return [block.text for block in (content if 2 * _size(content) >= _size(blocks) else blocks)]
-
-    def _absorb(self, slot: Node, node: Node, alignment: Alignment) -> None:
-        """Align a node's children to the slot's; each that has no match gets a new slot at its place."""
-        self._slot_of[node] = slot
-        matched = {theirs: (slot.children[mine], below) for mine, theirs, below in alignment}
-        place = 0
-        for position, child in enumerate(node.children):
-            if position not in matched:
-                matched[position] = Node(*child.label), []
-                slot.children.insert(place, matched[position][0])
-            child_slot, below = matched[position]
-            place = slot.children.index(child_slot, place) + 1
-            self._absorb(child_slot, child, below)
-
-    def _comments(self, slot: Node) -> Iterator[Node]:
-        """Children that repeat one structure of a short byline and some text, without a heading of an article."""
-        alike = defaultdict(list)
-        for child in slot.children:
-            alike[tuple(inner.label for inner in child.walk())].append(child)
-        for first, *others in alike.values():
-            fields = [inner for inner in first.walk() if self._chars[inner]]
-            if others and first.tag in ("div", "article") and len(fields) > 1:
-                has_byline = self._chars[fields[0]] <= _BYLINE_CHARS * self._pages_filling[fields[0]]
-                if has_byline and not any(field.tag in ("h1", "h2", "h3") for field in fields):
-                    yield from (first, *others)
-
-    def _is_constant(self, block: Block) -> bool:
-        slot = self._slot_of[block.node]
-        needed = max(_LEAST_WITNESSES, _CONSTANT_SHARE * self._pages_filling[slot])
-        return self._pages_with_text[slot, block.text] >= needed
-
-    def _lists_links(self, node: Node) -> bool:
-        slot = self._slot_of[node]
-        return node.tag != "h1" and self._link_chars[slot] > _LINK_LIST_SHARE * self._chars[slot]
-
-    def _mean_varying_chars(self, node: Node) -> float:
-        slot = self._slot_of[node]
-        return self._varying_chars[slot] / max(1, self._pages_filling[slot])
+        slots = zip(page.root.walk(), self._slots[shape_of(page.root)])
+        return article_of(without_furniture(page), {node: self._facts[slot] for node, slot in slots})
+
+
+def article_of(page: Page, facts: Mapping[Node, SlotFacts]) -> list[str]:
+    """The text blocks of the article of a page without furniture, given the facts of its nodes' slots."""
+    link_lists = {node for node, slot in facts.items() if slot.link_chars > _LINK_LIST_SHARE * slot.chars}
+    blocks = [block for block in page.blocks if block.node.tag == "h1" or block.node not in link_lists]
+    blocks = [block for block in blocks if not facts[block.node].in_comments] or blocks
+    weights = {node: facts[node].varying_chars / max(1, facts[node].pages) + 1 for node, _, _ in blocks}
+    inside = {node for part in _Outline(page.root, weights).article(page.root) for node in part.walk()}
+    blocks = [block for block in blocks if block.node in inside]
+    content = [block for block in blocks if text_hash(block.text) not in facts[block.node].constant]
+    # Where most of the article is constant, the pages are versions of one article and not of one template.
+    return [block.text for block in (content if 2 * _size(content) >= _size(blocks) else blocks)]
+
+
+def _added_up(found: Sequence[Sighting]) -> SlotFacts:
+    _, hashes, fills, chars, link_chars = zip(*found)
+    needed = max(LEAST_WITNESSES, CONSTANT_SHARE * sum(fills))
+    constant = {text for text, witnesses in Counter(hashes).items() if witnesses >= needed}
+    varying_chars = sum(each.chars - each.link_chars for each in found if each.text_hash not in constant)
+    return SlotFacts(sum(fills), sum(chars), sum(link_chars), varying_chars, constant)
 
 
 def _size(blocks: Sequence[Block]) -> int:
     return sum(len(block.text) for block in blocks)
 
 
-def _outside_furniture(page: Page) -> list[Block]:
-    """The blocks outside marked furniture. A mark is ignored on an element that wraps the article itself."""
+def without_furniture(page: Page) -> Page:
+    """The page without the blocks in marked furniture. A mark is ignored on an element that wraps the article itself."""
     own_chars = defaultdict(int)
     for block in page.blocks:
         own_chars[block.node] += len(block.text) - block.link_chars
@@ -137,7 +246,7 @@ def _outside_furniture(page: Page) -> list[Block]:
         if not node.furniture or "main" in tags or ("h1" in tags and ("article" in tags or holds_most and "p" in tags)):
             kept.add(node)
             pending += node.children
-    return [block for block in page.blocks if block.node in kept]
+    return Page(page.root, [block for block in page.blocks if block.node in kept])
 
 
 class _Outline:
