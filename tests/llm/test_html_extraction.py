@@ -89,6 +89,30 @@ def test_unmarked_comments_go_even_if_longer_than_the_article_but_sections_stay(
     assert extracted(sources) == [article for _, article in sections]
 
 
+@pytest.mark.parametrize("longest", ["intro", "usage", "faq"])
+@pytest.mark.parametrize(("outer", "inner"), [("main", "section"), ("main", "div"), ("div", "section")])
+def test_parts_with_different_names_all_stay_without_an_article_element(outer, inner, longest):
+    def page(seed):
+        names = ("intro", "usage", "faq")
+        texts = [prose(10 * seed + no, 90 if name == longest else 20) for no, name in enumerate(names)]
+        parts = [f'<{inner} id="{name}"><p>{text}</p></{inner}>' for name, text in zip(names, texts)]
+        replies = "".join(f"<div><b>{prose(seed + no, 2)}</b><p>{prose(-seed - no, 30)}</p></div>" for no in range(3))
+        source = f"""<{outer}><h1>{prose(seed, 5)}</h1>{parts[0]}<aside>{prose(-seed, 9)}</aside>{parts[1]}
+            <{inner} id="a"><a href="/">{prose(-seed, 4)}</a></{inner}><{inner} id="b"><p>{LEGAL}</p></{inner}>
+            {parts[2]}<{inner} id="c">{replies}</{inner}></{outer}><div class="d">{prose(-seed, 12)}</div>"""
+        return source, "\n".join([prose(seed, 5), *texts])
+
+    sources, articles = zip(*map(page, range(1, 7)))
+    assert extracted(sources) == list(articles)
+
+
+@pytest.mark.parametrize("bound", ["article", "main"])
+def test_an_article_or_main_element_keeps_out_the_sections_beside_it(bound):
+    layout = f'<section id="a"><{bound}><p>{{}}</p></{bound}></section><section id="b"><p>{{}}</p></section>'
+    sources = [layout.format(prose(seed), prose(100 + seed, 12)) for seed in range(5)]
+    assert extracted(sources) == [prose(seed) for seed in range(5)]
+
+
 def test_constant_text_is_known_only_from_the_other_pages():
     assert "Thanks for reading us." in extracted([site_page("unmarked", 3)[0]])[0]
 

@@ -31,9 +31,10 @@ def main_texts(pages: DataFrame, cohort_pages: int = 64, cohort_chars: int = 8 <
     Every page is parsed once, where it is read, and kept in the shared folder. The distinct tree shapes of a host
     are aligned to one template, and the texts of its slots are counted over all pages of the host. Constant text is
     template. Of the varying slots, those that the markup calls furniture, lists of links or of comments, and those
-    outside the article's element are left out too, since menus and adverts also vary. Blocks are joined by one line
-    break. A task works on a cohort of at most ``cohort_pages`` pages and ``cohort_chars`` of UTF-8 at a time, or on
-    one longer page; no result depends on either.
+    outside the article's element are left out too, since menus and adverts also vary. Without an ``article``
+    element, the article takes in all of its ``main`` and its sibling sections. Blocks are joined by one line break.
+    A task works on a cohort of at most ``cohort_pages`` pages and ``cohort_chars`` of UTF-8 at a time, or on one
+    longer page; no result depends on either.
 
     Null HTML, and a page without an article, give empty text. Pages without a host count as one host. A host with
     fewer than three different pages has no constant text and relies on the other rules. Repeated rows each get

@@ -215,11 +215,18 @@ def article_of(page: Page, facts: Mapping[Node, SlotFacts]) -> list[str]:
     blocks = [block for block in page.blocks if block.node.tag == "h1" or block.node not in link_lists]
     blocks = [block for block in blocks if not facts[block.node].in_comments] or blocks
     weights = {node: facts[node].varying_chars / max(1, facts[node].pages) + 1 for node, _, _ in blocks}
-    inside = {node for part in _Outline(page.root, weights).article(page.root) for node in part.walk()}
+    outline = _Outline(page.root, weights)
+    parts = outline.article(page.root)
+    inside = {node for part in (*parts, *outline.further_parts(page.root, parts)) for node in part.walk()}
     blocks = [block for block in blocks if block.node in inside]
     content = [block for block in blocks if text_hash(block.text) not in facts[block.node].constant]
     # Where most of the article is constant, the pages are versions of one article and not of one template.
-    return [block.text for block in (content if 2 * _size(content) >= _size(blocks) else blocks)]
+    # That must hold for its core too, or a long notice beside a short article would pass for one.
+    if 2 * _size(content, inside) < _size(blocks, inside):
+        core = {node for part in outline.article(page.root, with_lead=False) for node in part.walk()}
+        if 2 * _size(content, core) < _size(blocks, core):
+            content = blocks
+    return [block.text for block in content]
 
 
 def _added_up(found: Sequence[Sighting]) -> SlotFacts:
@@ -230,8 +237,8 @@ def _added_up(found: Sequence[Sighting]) -> SlotFacts:
     return SlotFacts(sum(fills), sum(chars), sum(link_chars), varying_chars, constant)
 
 
-def _size(blocks: Sequence[Block]) -> int:
-    return sum(len(block.text) for block in blocks)
+def _size(blocks: Sequence[Block], nodes: Collection[Node]) -> int:
+    return sum(len(block.text) for block in blocks if block.node in nodes)
 
 
 def without_furniture(page: Page) -> Page:
@@ -262,7 +269,7 @@ class _Outline:
             own_tag = {node.tag} if self.weight[node] > 1 else set()
             self.tags[node] = own_tag.union(*(self.tags[child] for child in node.children))
 
-    def article(self, node: Node) -> list[Node]:
+    def article(self, node: Node, with_lead: bool = True) -> list[Node]:
         """Follow the varying text down from a node, until the next step would cut the article apart."""
         children = [child for child in node.children if self.weight[child]]
         sizeable = _SIZEABLE_SHARE * self.weight[node]
@@ -281,8 +288,26 @@ class _Outline:
         is_section = best.name or best.tag in ("section", "article")
         sections = [child for child in containers if child is best or is_section and child.label == best.label]
         first, last = children.index(sections[0]), children.index(sections[-1])
-        parts = self.article(best) if first == last else children[first : last + 1]
+        parts = self.article(best, with_lead) if first == last else children[first : last + 1]
         headlines = [place for place in range(first) if "h1" in self.tags[children[place]]]
-        if headlines and "h1" not in self.tags[best]:
+        if with_lead and headlines and "h1" not in self.tags[best]:
             parts += children[headlines[-1] : first] + [child for child in children[last:] if child.tag in RUNNING_TEXT]
         return parts
+
+    def further_parts(self, root: Node, parts: list[Node]) -> Iterator[Node]:
+        """Where no ``article`` element bounds the parts, the text goes on through their ``main`` and sections."""
+        for part in parts:
+            sizeable = _SIZEABLE_SHARE * self.weight[part]
+            if any(node.tag == "article" and self.weight[node] >= sizeable for node in part.walk()):
+                return
+        holders = set(parts)
+        for node in reversed(list(root.walk())):
+            held = holders.intersection(node.children)
+            if held and node.tag == "main":
+                yield node
+            elif held:
+                holders.add(node)
+                if any(child.tag == "section" and "main" not in self.tags[child] for child in held):
+                    places = [place for place, child in enumerate(node.children) if child.tag == "section"]
+                    filled = [place for place in places if self.weight[node.children[place]]]
+                    yield from node.children[filled[0] : filled[-1] + 1]
