@@ -68,11 +68,12 @@ def test_beliefs_equal_enumeration_on_a_chain_and_come_close_with_loops(skips, e
     assert np.abs(beliefs.pair_totals(0) - pairs / total).max() < 5 * error
 
 
+@pytest.mark.parametrize("surname", ["Okonwick", "Li", "Ng"])
 @pytest.mark.parametrize("mentions", [1, 3, 200])
-def test_one_title_reaches_all_bare_mentions_in_its_document_only(tagger, mentions):
-    bare = " ".join(f"{prose(no, 30)} Okonwick" for no in range(mentions)) + " " + prose(0, 5)
-    introduced = f"{bare} Dr. Okonwick {prose(1, 5)}"
-    assert added(tagger, introduced) == [("name", "Okonwick")] * (mentions + 1)
+def test_one_title_reaches_all_bare_mentions_in_its_document_only(tagger, mentions, surname):
+    bare = " ".join(f"{prose(no, 30)} {surname}" for no in range(mentions)) + " " + prose(0, 5)
+    introduced = f"{bare} Dr. {surname} {prose(1, 5)}"
+    assert added(tagger, introduced) == [("name", surname)] * (mentions + 1)
     assert [len(spans) for _, spans in tagger.find([bare, introduced, bare])] == [0, mentions + 1, 0]
 
 
@@ -84,6 +85,12 @@ def test_similar_mentions_and_matched_spans_also_share_their_evidence(tagger):
     assert added(tagger, gap.join(["", "+1 (202) 555-0143", "555-0143", ""])) == [("phone", "555-0143")]
 
 
+def test_short_words_of_a_matched_span_reach_names_but_not_small_numbers(tagger):
+    gap = f" {prose(2, 20)} "
+    assert added(tagger, gap.join(["", "li.wu@mail.example", "Li Wu", ""])) == [("name", "Li Wu")]
+    assert added(tagger, gap.join(["", "+1 (202) 555-0143", "10.0.0.1", "1", "10", ""])) == []
+
+
 def test_model_adds_secrets_and_local_numbers_and_spares_look_alikes(tagger):
     code = "9f2c41d07be35a68c0d19e44f7a2b3c8"
     assert added(tagger, f'{prose(3, 9)} password = "{code}" {prose(4, 9)}') == [("secret", code)]

@@ -54,7 +54,11 @@ class _Graph:
         announced |= words.previous(announced) & (initial == _UPPER) & (words.starts - words.previous(words.ends) == 1)
 
         heads = np.flatnonzero(~words.opens_text)
-        notable = ((initial == _UPPER) | (mixture >= _DIGIT) | (self.matched > 0)) & (lengths >= 3) & ~is_cue
+        notable = ((initial == _UPPER) | (mixture >= _DIGIT) | (self.matched > 0)) & ~is_cue
+        # Short words recur by chance, so they are joined only if their text somewhere announces or matches them.
+        short = np.flatnonzero(notable & (lengths < 3))
+        in_text = combine(words.text_no[short], words.hashes[short])
+        notable[short] = np.isin(in_text, in_text[announced[short] | (self.matched[short] > 0)])
         self.edges = [Edges(heads - 1, heads), *self._skip_edges(np.flatnonzero(notable), mixture, announced)]
 
     def _features(self, shapes: np.ndarray, is_cue: np.ndarray, announced: np.ndarray) -> list[np.ndarray]:
