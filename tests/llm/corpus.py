@@ -13,7 +13,8 @@ from tickertone.sources.tables import small_table
 CLASHING_NAMES = (
     "record row_hash count node component component_id fingerprint identity place leader key bucket rows position"
     " host path rule verdict cohort toxic found score spans families matches findings tokens tile copies n_links"
-    " _key source target dimension with.dot"
+    " _key source target dimension with.dot n_chars runs best start length period cluster distance point apex code"
+    " coded lane floor rank query_id"
 ).split()
 
 

@@ -30,6 +30,26 @@ def offsets_of(sizes) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def unrolled(starts: np.ndarray, ends: np.ndarray, portion: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All members of some ranges in portions of bounded size: the number of each one's range, and the member."""
+    bounds = offsets_of(ends - starts)
+    shifts = starts - bounds[:-1]
+    for first in range(0, bounds[-1], portion):
+        last = min(first + portion, bounds[-1])
+        low, high = np.searchsorted(bounds, [first, last - 1], "right") - 1
+        range_no = np.repeat(np.arange(low, high + 1), np.diff(bounds[low : high + 2].clip(first, last)))
+        yield range_no, shifts[range_no] + np.arange(first, last)
+
+
+def as_matrix(vectors: pa.Array, dtype) -> np.ndarray:
+    """One row per list. The lists must be equally long, without nulls, and at least one."""
+    return vectors.flatten().to_numpy().astype(dtype, copy=False).reshape(len(vectors), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """UTF-8 of each text; null is empty."""
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]

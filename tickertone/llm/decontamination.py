@@ -16,13 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.batches import as_strings, blocks, map_blocks, offsets_of
+from tickertone.llm.batches import as_strings, blocks, map_blocks, offsets_of, unrolled
 from tickertone.llm.words import RangeHashes, Words, combine
 from tickertone.schemas import require_columns
 from tickertone.sources.workspace import materialize
 
 _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "start": pa.int64(), "end": pa.int64()}))
-_PLACES_AT_ONCE = 1 << 16
 
 
 def benchmark_matches(
@@ -132,7 +131,7 @@ class PieceIndex:
         for length in self._piece_lengths:
             keys = self._keys.get_indexer(hash_between(slice(None, -length), slice(length, None)))
             places = np.flatnonzero(keys >= 0)
-            for hit, piece in _unrolled(self._key_bounds[keys[places]], self._key_bounds[keys[places] + 1]):
+            for hit, piece in unrolled(self._key_bounds[keys[places]], self._key_bounds[keys[places] + 1]):
                 items, offsets = self._pieces[piece].T
                 hits = words.text_no[places[hit]], items, places[hit] - offsets
                 yield np.stack(hits, axis=1)[~pd.Index(combine(*hits)).duplicated()]
@@ -141,21 +140,12 @@ class PieceIndex:
         """An edit breaks at most two of an item's pairs of neighbouring words, so a match keeps all the others."""
         pairs, budgets = self._bounds[items + 1] - self._bounds[items] - 1, self._budgets[items]
         kept = np.zeros(len(items), np.int64)
-        for hit, place in _unrolled(*np.clip([starts - budgets, starts + pairs + budgets], 0, len(stream) - 1)):
+        for hit, place in unrolled(*np.clip([starts - budgets, starts + pairs + budgets], 0, len(stream) - 1)):
             is_pair = self._word_pairs.get_indexer(combine(items[hit], stream[place], stream[place + 1])) >= 0
             np.add.at(kept, hit[is_pair], 1)
         return kept >= pairs - 2 * budgets
 
 
-def _unrolled(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All members of some ranges in portions of bounded size: the number of each one's range, and the member."""
-    bounds = offsets_of(ends - starts)
-    for first in range(0, bounds[-1], _PLACES_AT_ONCE):
-        places = np.arange(first, min(first + _PLACES_AT_ONCE, bounds[-1]))
-        range_no = np.searchsorted(bounds, places, "right") - 1
-        yield range_no, starts[range_no] + places - bounds[range_no]
-
-
 def _merged_windows(starts: Sequence[int], length: int, budget: int) -> list[list[int]]:
     """Merging overlaps means that a repetitive text is read once per item, however many hits it has."""
     windows = []

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from tickertone.llm import sharding
 from tickertone.llm.batches import as_bytes, offsets_of
 from tickertone.llm.bpe import BytePairCodec
+from tickertone.llm.clustering import cluster_vectors
 from tickertone.llm.decontamination import benchmark_matches
 from tickertone.llm.embedding_dedup import embedding_groups
 from tickertone.llm.html_extraction import main_texts
 from tickertone.llm.license_scan import scan_licenses
+from tickertone.llm.neighbours import NeighbourIndex
+from tickertone.llm.periodic_runs import periodic_runs, strongest_run
 from tickertone.llm.pii import fit_on_planted_examples, pii_spans
 from tickertone.llm.pii_patterns import PATTERN_KINDS
 from tickertone.llm.simhash import simhash_groups
@@ -38,6 +41,8 @@ TOXIC_FROM = 0.3
 BENCHMARK_ERROR_RATE = 0.2
 SHARDS = 16
 TOKENIZER_FILE = "word_bpe_49k.json"
+QUERY_EVERY, NEIGHBOURS = 20, 20
+CLUSTERS, DIMENSION = 40, 64
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, redirects: DataFrame | None = None) -> DataFrame:
@@ -171,6 +176,46 @@ def tokenized(docs: DataFrame, keep_ids: bool, tokenizer_dir: str | None = None)
     return docs.select("doc_id", digests(codec.round_trip(F.col("text"))).alias("tokens")).select("doc_id", "tokens.*")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, its 20 nearest among all the others, by inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return NeighbourIndex(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def document_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``run_digests`` of every document."""
+    return run_digests(read_corpus_table(spark, data_dir, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per row: the number of periodic runs, the strongest, and digests of all runs and of the collapsed text."""
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    return periodic_runs(docs).withColumn("best", strongest_run(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster among 40, with its squared distance, the inertias and a digest of its centroid."""
+    assignments, clusters = cluster_vectors(read_corpus_table(spark, data_dir, "embeddings"), CLUSTERS, DIMENSION)
+    # One row per cluster, which bounds both this window and the broadcast.
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.expr("sum(inertia) OVER ()").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    joined = assignments.join(F.broadcast(described), "cluster")
+    return joined.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256", "compared")
+
+
 def _sha256(buffers) -> pa.Array:
     return pa.array([hashlib.sha256(buffer).hexdigest() for buffer in buffers], pa.string())
 
