@@ -59,7 +59,7 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path):
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b'"row_id","neg_avg","neu_avg"\n3.0,0.2,0.1\n'))
     found = read_csv(spark, str(tmp_path), FEATURE_ROWS, MEANS)
     assert found.columns == [*MEANS, "a.note"]
-    assert sorted(found.collect()) == [(1, 0.1, 0.2, None), (2, 0.1, 0.2, "x\ny"), (3, 0.1, 0.2, None)]
+    assert sorted(found.collect()) == [(1, 0.1, 0.2, None), (2, 0.1, 0.2, "x\r\ny"), (3, 0.1, 0.2, None)]
 
 
 @pytest.mark.parametrize("header, missing", [("row_id,neg_avg", ["neu_avg"]), ("row_id,x", ["neu_avg", "neg_avg"])])

@@ -3,23 +3,27 @@
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickertone.functions.csv_text import csv_cells
 from tickertone.functions.numeric import finite
 from tickertone.functions.text import is_missing
-from tickertone.schemas import SLOTS, MissingColumnsError, Schema, conform, ddl, quoted, require_columns
-from tickertone.sources.files import escape_glob, first_record
-from tickertone.sources.outputs import replacing
+from tickertone.schemas import FEATURE_TABLE, SLOTS, MissingColumnsError, Schema, conform, ddl, quoted, require_columns
+from tickertone.sources.csv_ranges import find_records
+from tickertone.sources.files import count_matches, escape_glob, find, first_record, is_compressed, move, size_in_bytes
+from tickertone.sources.outputs import current_output, replacing
+from tickertone.sources.splits import share_bytes
 
 MULTI_LINE_SETTING = "spark.tickertone.csv.multiLine"
-"""Set this to false if no cell holds a line break. Several tasks can then share one large file."""
+"""Set this to false if no cell holds a line break. Sharing a large file between tasks then takes one pass less."""
 
 # Headings that vendor files and single-instrument exports use for our columns.
 HEADER_ALIASES = {
@@ -40,89 +44,212 @@ HEADER_ALIASES = {
     "volume_lag1": ("Volume_lag1",),
 }
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+SINGLE_INSTRUMENT_HEADINGS = {
+    name: headings[-1] for name, headings in HEADER_ALIASES.items() if name in FEATURE_TABLE and name != "label"
+}
+"""How a feature file without a symbol column is headed."""
+
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _TIME_FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_FILE, _NUMBER, _UNEVEN_RECORD = "_file", "_number", "_uneven_record"
 # With a null mark that no file holds, an empty cell is read as null and a quoted one as the empty string.
-_UNUSED_NULL_MARK = "\x00null\x00"
-_UNEVEN_RECORD = "_uneven_record"
-# The number that differs between the files of one Spark write, all of which have the same header.
-_TASK_NUMBER = re.compile(r"(?<=/part-)\d+(?=-[0-9a-f-]{36}[.-]c\d+\.csv[^/]*$)")
+_PARSING = {**_DIALECT, "nullValue": "\x00null\x00", "columnNameOfCorruptRecord": _UNEVEN_RECORD}
+# The numbers that differ between the files of one Spark write, all of which have the same header.
+_PART_NAME = re.compile(r"/part-(\d+)(-[0-9a-f-]{36}[.-]c)(\d+)(\.csv[^/]*)$")
+_OVERLONG_NUMBERS = f"{{part-{'[0-9]' * 6}*,part-*-c{'[0-9]' * 4}.csv*}}"
 _HEADER_READERS = 32
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
+class _Layout(NamedTuple):
+    """Files with one header and line end. ``headings`` maps our name for each column to the header's."""
+
+    headings: dict[str, str]
+    line_end: str
+    files: list[str]
+
+
+def write_csv(rows: DataFrame, path: str, headings: Mapping[str, str] | None = None) -> DataFrame:
     """Write a folder of CSV files, replacing earlier output, and return the written table.
 
-    Null and non-finite numbers become empty cells; every other value comes back exactly.
+    Null and non-finite numbers become empty cells; every other value comes back exactly. Sorted rows keep their order
+    across the files, taken by name. ``headings`` renames columns in the files only.
     """
+    with replacing(path, rows, as_csv=True) as draft:
+        write_csv_parts(rows.withColumnsRenamed(dict(headings or {})), draft)
+    return read_csv_parts(rows.sparkSession, current_output(rows.sparkSession, path), rows.schema)
+
+
+def write_csv_parts(rows: DataFrame, folder: str) -> None:
+    """Write the files of ``write_csv`` into a new folder."""
     numbers = {name: finite(name) for name, data_type in rows.dtypes if data_type in ("double", "float")}
-    with replacing(path, rows) as draft:
-        rows.withColumns(numbers).write.csv(draft, **_TIME_FORMATS, **_DIALECT)
-    # Each task wrote a file of its own, so reading files unsplit is as parallel as writing them was.
-    return conform(_read_cells(rows.sparkSession, path, rows.columns, multi_line=True), dict(rows.dtypes))
+    rows.withColumns(numbers).write.options(**_TIME_FORMATS, **_DIALECT).csv(folder, header=True)
+    widen_part_numbers(rows.sparkSession, folder)
+
 
+def widen_part_numbers(spark: SparkSession, folder: str) -> None:
+    """Spark pads the numbers in file names to five and three digits; beyond that, they would sort out of order."""
+    if count_matches(spark, folder, _OVERLONG_NUMBERS):
+        for file in find(spark, folder, "part-*"):
+            move(spark, file, _PART_NAME.sub(lambda name: "/part-{:0>10}{}{:0>7}{}".format(*name.groups()), file))
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, required: Sequence[str]) -> DataFrame:
-    """Read a CSV file or folder in one pass, binding columns by the header of each file.
+
+def read_csv_parts(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read what ``write_csv_parts`` wrote. Each task wrote its own files, so reading them whole is as parallel."""
+    types = {each.name: each.dataType.simpleString() for each in schema}
+    return conform(_read_cells(spark, folder, schema.names, multiLine=True, lineSep="\n"), types)
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: Schema, required: Sequence[str], load_number: str | None = None
+) -> DataFrame:
+    """Read a CSV file or folder, binding columns by the header of each file.
 
     Spark's own reader applies one header to all files by position, which would swap columns silently.
     Declared columns come first, with their declared types; any others follow as text. Absent trailing cells are
     null. A record with too many cells, or a cell that its type cannot hold exactly, fails the job with the file's
-    name. In a file whose lines end in CRLF, Spark reads a quoted CRLF as LF.
+    name. The ``large_files`` are shared between tasks, which changes no row.
+
+    If no file has the column ``load_number``, it is added as a value that orders the rows by file and then by record.
     """
-    layouts = _files_by_header(spark, path)
-    if not layouts:
-        raise MissingColumnsError(path, list(required))
+    path = current_output(spark, path)
+    layouts = _layouts(spark, path, schema, required)
     multi_line = spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false"
+    large, range_bytes = large_files(spark, [file for layout in layouts for file in layout.files if multi_line])
+    is_numbered = load_number is None or any(load_number in layout.headings for layout in layouts)
+
+    def typed(cells: DataFrame, layout: _Layout, split: Column, number: Column) -> DataFrame:
+        place = F.struct(_FILE, split.cast("bigint").alias("split"), number.alias("number"))
+        return _typed(cells, layout.headings, schema, [] if is_numbered else [place.alias(load_number)])
 
     parts = []
-    for header, files in layouts.items():
-        aliases = {alias: name for name in schema if name not in header for alias in HEADER_ALIASES.get(name, ())}
-        names = [aliases.get(heading, heading) or f"_c{position}" for position, heading in enumerate(header)]
-        require_columns(names, required, files[0])
-        paths = path if len(layouts) == 1 else list(map(escape_glob, files))
-        parts.append(_typed(_read_cells(spark, paths, [*names, _UNEVEN_RECORD], multi_line), names, schema))
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    declared_first = dict.fromkeys([*(name for name in schema if name in rows.columns), *rows.columns])
-    return rows.selectExpr(*map(quoted, declared_first))
+    for layout in layouts:
+        if whole := [escape_glob(file) for file in layout.files if file not in large]:
+            lines = {"multiLine": True, "lineSep": layout.line_end} if multi_line else {}
+            paths = path if len(layouts) == 1 and not large else whole
+            cells = _read_cells(spark, paths, [*layout.headings, _UNEVEN_RECORD], **lines)
+            cells = cells.withColumn(_FILE, F.col("_metadata.file_path"))
+            parts.append(typed(cells, layout, F.col("_metadata.file_block_start"), F.monotonically_increasing_id()))
+        if shared := [file for file in layout.files if file in large]:
+            cells = _parse_cells(find_records(spark, shared, layout.line_end, range_bytes).records, layout)
+            parts.append(typed(cells, layout, F.lit(0), F.col(_NUMBER)))
+    return _declared_first(parts, schema)
+
+
+def read_numbered_csv(spark: SparkSession, path: str, schema: Schema, required: Sequence[str]) -> DataFrame:
+    """Like ``read_csv``, with each record's place when the files are read by name and from top to bottom.
+
+    ``record_no`` counts from 1 without gaps, and ``file_no`` counts the files that hold records. Headers and empty
+    lines do not count. Columns of the files that have those two names are replaced.
+    """
+    layouts = _layouts(spark, current_output(spark, path), schema, required)
+    range_bytes = large_files(spark, [file for layout in layouts for file in layout.files])[1]
+    found = [find_records(spark, layout.files, layout.line_end, range_bytes) for layout in layouts]
+    parts = [
+        _typed(_parse_cells(records, layout), layout.headings, schema, [F.col(_FILE), F.col(_NUMBER)])
+        for layout, (records, _) in zip(layouts, found)
+    ]
+    # One short row per file, which is less than Spark itself holds to plan the scan.
+    by_name = Window.orderBy("file")
+    filled = reduce(DataFrame.union, [counts for _, counts in found]).where("records > 0")
+    files = filled.select(
+        F.col("file").alias(_FILE),
+        F.row_number().over(by_name).alias("_file_no"),
+        (F.sum("records").over(by_name) - F.col("records")).alias("_before"),
+    )
+    rows = _declared_first(parts, schema).join(F.broadcast(files), _FILE)
+    places = {"record_no": F.col("_before") + F.col(_NUMBER), "file_no": F.col("_file_no")}
+    return rows.withColumns(places).drop(*files.columns, _NUMBER)
+
+
+def headings_of(rows: DataFrame) -> dict[str, str]:
+    """For the columns that ``read_csv`` found under another heading, that heading."""
+    return {each.name: each.metadata["heading"] for each in rows.schema if "heading" in each.metadata}
+
+
+def large_files(spark: SparkSession, files: Sequence[str]) -> tuple[dict[str, int], int]:
+    """The sizes of the files that would keep one task busy for over twice its share, and that share in bytes.
+
+    Compressed files cannot be shared. Nor are those of a Spark write with a file for every core, or even measured.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    measured = [file for together in _written_together(files) if len(together) < max(2, cores) for file in together]
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        sizes = dict(zip(measured, pool.map(lambda file: size_in_bytes(spark, file), measured)))
+    share = share_bytes(spark, sum(sizes.values()) if len(measured) == len(files) else None)
+    return {file: size for file, size in sizes.items() if size > 2 * share and not is_compressed(spark, file)}, share
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Reads the first record of each file, or of one file of each Spark write. Empty files are left out."""
-    written_together = defaultdict(list)
-    for file in sorted(map(unquote, spark.read.text(path).inputFiles())):
-        written_together[_TASK_NUMBER.sub("", file)].append(file)
+def _written_together(files: Sequence[str]) -> list[list[str]]:
+    writes = defaultdict(list)
+    for file in files:
+        writes[_PART_NAME.sub(r"/\2\4", file)].append(file)
+    return list(writes.values())
+
 
-    layouts = defaultdict(list)
+def _layouts(spark: SparkSession, path: str, schema: Schema, required: Sequence[str]) -> list[_Layout]:
+    """Reads the first record of each file, or of one file of each Spark write. Empty files are left out."""
+    writes, by_header = _written_together(sorted(map(unquote, spark.read.text(path).inputFiles()))), defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        records = pool.map(lambda files: first_record(spark, files[0]), written_together.values())
-        for record, files in zip(records, written_together.values()):
+        for (record, line_end), files in zip(pool.map(lambda files: first_record(spark, files[0]), writes), writes):
             if record.strip():
-                layouts[tuple(next(csv.reader([record])))] += files
+                by_header[tuple(next(csv.reader([record]))), line_end] += files
+    if not by_header:
+        raise MissingColumnsError(path, list(required))
+
+    layouts = []
+    for (header, line_end), files in by_header.items():
+        aliases = {alias: name for name in schema if name not in header for alias in HEADER_ALIASES.get(name, ())}
+        headings = {}
+        for position, heading in enumerate(header):
+            name = aliases.get(heading, heading)
+            headings[name if name and name not in headings else f"_c{position}"] = heading
+        require_columns(headings, required, files[0])
+        layouts.append(_Layout(headings, line_end, files))
     return layouts
 
 
-def _read_cells(spark: SparkSession, paths: str | list[str], names: Sequence[str], multi_line: bool) -> DataFrame:
-    options = {"multiLine": multi_line, "nullValue": _UNUSED_NULL_MARK, "columnNameOfCorruptRecord": _UNEVEN_RECORD}
+def _read_cells(spark: SparkSession, paths: str | list[str], names: Sequence[str], **options) -> DataFrame:
     # A parser that skips unused columns does not count a record's cells.
-    reader = spark.read.option("columnPruning", False)
-    return reader.csv(paths, ddl(dict.fromkeys(names, "string")), **options, **_DIALECT)
+    reader = spark.read.options(columnPruning=False, **options, **_PARSING)
+    return reader.csv(paths, ddl(dict.fromkeys(names, "string")), header=True)
+
+
+def _parse_cells(records: DataFrame, layout: _Layout) -> DataFrame:
+    """Spark's parser on single records. There it takes U+FFFF for a line end, so that is escaped meanwhile."""
+    names = [*layout.headings, _UNEVEN_RECORD]
+    escaped = "IF(_escaped, replace(replace(record, '\ufffe', '\ufffe0'), '\uffff', '\ufffe1'), record)"
+    restored = "IF(_escaped, replace(replace({0}, '\ufffe1', '\uffff'), '\ufffe0', '\ufffe'), {0}) AS {0}"
+    cells = F.from_csv(F.expr(escaped), ddl(dict.fromkeys(names, "string")), _PARSING)
+    return (
+        records.withColumn("_escaped", F.col("record").contains("\uffff"))
+        # A one-element generator keeps Catalyst from copying the parser into every later filter.
+        .select(F.col("file").alias(_FILE), F.col("record_no").alias(_NUMBER), "_escaped", F.inline(F.array(cells)))
+        .selectExpr(_FILE, _NUMBER, *[restored.format(quoted(name)) for name in names])
+    )
+
+
+def _declared_first(parts: Sequence[DataFrame], schema: Schema) -> DataFrame:
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    names = dict.fromkeys([*(name for name in schema if name in rows.columns), *rows.columns])
+    return rows.selectExpr(*map(quoted, names))
 
 
-def _typed(cells: DataFrame, names: Sequence[str], schema: Schema) -> DataFrame:
+def _typed(cells: DataFrame, headings: Mapping[str, str], schema: Schema, added: Sequence[Column]) -> DataFrame:
     def complaint(fault: str, evidence: str) -> Column:
-        return F.raise_error(F.concat("_metadata.file_path", F.lit(f": {fault}"), evidence))
+        return F.raise_error(F.concat(_FILE, F.lit(f": {fault}"), evidence))
 
-    columns = []
-    for name in names:
+    columns, names = [], list(headings)
+    for name, heading in headings.items():
         cell, data_type = quoted(name), schema.get(name, "string")
         # Data frame libraries write whole numbers as 1.0 once their column has a gap.
         whole = f"IF(contains({cell}, '.'), regexp_replace({cell}, '[.]0* *$', ''), {cell})"
         value = f"try_cast({whole if data_type in ('int', 'bigint') else cell} AS {data_type})"
         checked = F.coalesce(F.expr(value), complaint(f"{name} must be {data_type}, not ", cell))
-        columns.append(F.col(cell) if data_type == "string" else F.when(~is_missing(name), checked).alias(name))
+        column = F.col(cell) if data_type == "string" else F.when(~is_missing(name), checked)
+        is_renamed = name in schema and name != heading
+        columns.append(column.alias(name, metadata={"heading": heading} if is_renamed else None))
 
     fills_every_column = F.isnotnull(quoted(names[-1])) | (F.size(csv_cells(F.col(_UNEVEN_RECORD))) > len(names))
     too_long = complaint("a record has more cells than the header: ", _UNEVEN_RECORD)
     is_sound = F.when(F.isnotnull(_UNEVEN_RECORD) & fills_every_column, too_long).otherwise(True)
-    return cells.where(is_sound).select(columns)
+    return cells.where(is_sound).select(*columns, *added)

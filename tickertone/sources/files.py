@@ -1,10 +1,15 @@
 """File system calls through Hadoop, so that they reach whatever storage Spark itself can read."""
 
+import os
 import re
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_FIRST_READ_BYTES = 4096
+_FIRST_RECORD = re.compile(r'(?:\s*[\r\n])?([^"\r\n]*(?:"[^"]*"?[^"\r\n]*)*)(\r\n?|\n)?')
+
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
@@ -12,6 +17,22 @@ def locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, with that system's scheme."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.isDirectory(hadoop_path)
+
+
 def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
@@ -30,6 +51,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(hadoop_path).getLen()
 
 
+def content_summary(spark: SparkSession, folder: str) -> dict[str, int]:
+    file_system, hadoop_path = locate(spark, folder)
+    summary = file_system.getContentSummary(hadoop_path)
+    return {"files": summary.getFileCount(), "bytes": summary.getLength()}
+
+
 def row_group_count(spark: SparkSession, path: str) -> int:
     """The number of row groups in a Parquet file, which is the most tasks that can share its scan."""
     _, hadoop_path = locate(spark, path)
@@ -37,18 +64,51 @@ def row_group_count(spark: SparkSession, path: str) -> int:
     return reader.readFooter(spark._jsc.hadoopConfiguration(), hadoop_path).getBlocks().size()
 
 
-def first_record(spark: SparkSession, path: str) -> str:
-    """The first CSV record of a file, which may be compressed; empty if it has none. The rest is not read."""
+def is_compressed(spark: SparkSession, path: str) -> bool:
+    return _codec(spark, path) is not None
+
+
+def first_record(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The first CSV record of a file, which may be compressed, and its line end. The rest is not read."""
     file_system, hadoop_path = locate(spark, path)
-    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-    codec, stream = codecs(spark._jsc.hadoopConfiguration()).getCodec(hadoop_path), file_system.open(hadoop_path)
-    stream = codec.createInputStream(stream) if codec else stream
-    text = getattr(spark._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-    with closing(getattr(spark._jvm, "java.io.BufferedReader")(text)) as lines:
-        record = ""
-        while (not record.strip() or record.count('"') % 2) and (line := lines.readLine()) is not None:
-            record = f"{record}\n{line}" if record.strip() else line.removeprefix("\N{BYTE ORDER MARK}")
-        return record
+    codec, stream, head = _codec(spark, path), file_system.open(hadoop_path), b""
+    with closing(codec.createInputStream(stream) if codec else stream) as content:
+        while True:
+            head += (more := content.readNBytes(len(head) or _FIRST_READ_BYTES))
+            text = head.decode("utf-8-sig", errors="replace")
+            found = _FIRST_RECORD.match(text)
+            if found.end() < len(text) or not more:
+                return found[1], found[2] or "\n"
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as content:
+        return content.readAllBytes().decode()
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole, unless the path is taken, and tell whether it did.
+
+    Of several callers at once, only one succeeds on local disks, on HDFS and wherever else a rename refuses a taken
+    name in one step. Object stores that rename by copying allow one caller at a time.
+    """
+    file_system, target = locate(spark, path)
+    made_here = locate(spark, f"{path}.{uuid.uuid4().hex}.pending")[1]
+    try:
+        with closing(file_system.create(made_here)) as stream:
+            stream.write(text.encode())
+        if file_system.getUri().getScheme() == "file":
+            # A local rename would replace the target, whereas a link refuses it.
+            os.link(made_here.toUri().getPath(), target.toUri().getPath())
+        elif file_system.exists(target) or not file_system.rename(made_here, target):
+            raise (FileExistsError if file_system.exists(target) else OSError)(f"could not create {path}")
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        file_system.delete(made_here, False)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -59,6 +119,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def _codec(spark: SparkSession, path: str):
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    return codecs(spark._jsc.hadoopConfiguration()).getCodec(locate(spark, path)[1])
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str):
     file_system, hadoop_path = locate(spark, f"{escape_glob(folder)}/{pattern}")
     return file_system.globStatus(hadoop_path) or []

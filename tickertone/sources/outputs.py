@@ -1,46 +1,118 @@
-"""Replacing a job's earlier output without ever losing it."""
+"""Replacing a job's earlier output so that readers always find a whole one.
+
+At a release store, the output becomes a new release by its manifest, and scans that are under way go on undisturbed.
+Any other path is a plain folder that every tool can read, and is swapped by renames.
+"""
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.sources.files import count_matches, locate, move
+from tickertone.sources.files import count_matches, exists, locate, move, qualified
+from tickertone.sources.manifests import ReleaseLog
 
 REPLACED = "_replaced"
 """The folder beside an output that takes its earlier versions. Nothing reads it; expire its entries as you like."""
 
+ONLY_TABLE = "rows"
+"""The name of a job's output within a release."""
+
 
 @contextmanager
-def replacing(path: str, rows: DataFrame) -> Iterator[str]:
-    """Give the block a new folder beside ``path`` to write ``rows`` to, and put it in place once the block succeeds.
+def replacing(path: str, rows: DataFrame, as_csv: bool) -> Iterator[str]:
+    """Give the block a new folder to write ``rows`` to, and make it the output at ``path`` once the block succeeds.
 
-    Until then earlier output stays readable, and then it is moved to ``REPLACED``. The path is refused if it holds
-    anything but earlier output, so that a mistyped one displaces nothing, or any file that the rows are read from.
+    Until then earlier output stays readable. A plain folder is then moved to ``REPLACED``. It is refused if it holds
+    anything but earlier output, so that a mistyped path displaces nothing, or any file that the rows are read from.
     """
+    spark = rows.sparkSession
+    log = ReleaseLog(spark, path)
+    if log.exists():
+        if log.numbers() and list(log.manifest(log.current())["tables"]) != [ONLY_TABLE]:
+            raise FileExistsError(f"{path} holds releases of other tables and will not be replaced")
+        draft = log.new_draft()
+        yield f"{draft}/{ONLY_TABLE}"
+        log.commit(draft, {ONLY_TABLE: {"csv": as_csv, "schema": rows.schema.jsonValue()}})
+        return
+
+    _require_replaceable(path, rows)
+    parent, name = _parent_and_name(spark, path)
+    draft = f"{parent}/_draft-{_stamped(name)}"
+    try:
+        yield draft
+        _swap_in(spark, draft, path)
+    finally:
+        file_system, made_here = locate(spark, draft)
+        file_system.delete(made_here, True)
+
+
+def current_output(spark: SparkSession, path: str) -> str:
+    """Where the output that ``path`` stands for lies now. For anything else, that is the path itself."""
+    parent, name = _parent_and_name(spark, path)
+    log, table = (ReleaseLog(spark, path), None) if exists(spark, path) else (ReleaseLog(spark, parent), name)
+    if log.exists():
+        return log.folder(log.manifest(log.current()), table)
+    return _outgoing(spark, path) if table and exists(spark, _outgoing(spark, path)) else path
+
+
+def require_apart(spark: SparkSession, output_path: str, *input_paths: str) -> None:
+    """Refuse an output that is, holds or lies within one of a job's inputs."""
+    output = _folder_prefix(spark, output_path)
+    for path in input_paths:
+        place = _folder_prefix(spark, path)
+        if place.startswith(output) or output.startswith(place):
+            raise FileExistsError(f"{output_path} overlaps the input {path} and will not be written")
+
+
+def _require_replaceable(path: str, rows: DataFrame) -> None:
     spark = rows.sparkSession
     file_system, target = locate(spark, path)
-    target = file_system.makeQualified(target)
+    if ReleaseLog(spark, _parent_and_name(spark, path)[0]).exists():
+        raise FileExistsError(f"{path} lies in a release store, whose tables are only replaced together")
     if file_system.exists(target):
         if len(file_system.listStatus(target)) > count_matches(spark, path, "{part-*,_*,*=*}"):
             raise FileExistsError(f"{path} holds something other than earlier output and will not be replaced")
-        inside = _place(target.toUri().toString()).rstrip("/") + "/"
+        inside = _folder_prefix(spark, path)
         if any(_place(file).startswith(inside) for file in rows.inputFiles()):
             raise FileExistsError(f"{path} holds input of this job and will not be replaced")
 
-    parent = target.getParent().toString()
-    name = f"{target.getName()}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    draft = f"{parent}/_draft-{name}"
+
+def _swap_in(spark: SparkSession, draft: str, path: str) -> None:
+    """While the path is absent, the earlier output waits under a name that readers and the next run know."""
+    (parent, name), outgoing = _parent_and_name(spark, path), _outgoing(spark, path)
+
+    def settle() -> None:
+        if exists(spark, outgoing):
+            move(spark, outgoing, f"{parent}/{REPLACED}/{_stamped(name)}" if exists(spark, path) else path)
+
+    settle()
     try:
-        yield draft
-        if file_system.exists(target):
-            move(spark, path, f"{parent}/{REPLACED}/{name}")
+        if exists(spark, path):
+            move(spark, path, outgoing)
         move(spark, draft, path)
     finally:
-        file_system.delete(locate(spark, draft)[1], True)
+        settle()
+
+
+def _outgoing(spark: SparkSession, path: str) -> str:
+    return "{}/_outgoing/{}".format(*_parent_and_name(spark, path))
+
+
+def _stamped(name: str) -> str:
+    return f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def _parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
+    parent, _, name = qualified(spark, path).rpartition("/")
+    return f"{parent}/.", name
+
+
+def _folder_prefix(spark: SparkSession, path: str) -> str:
+    return _place(quote(qualified(spark, path), safe=":/@")).rstrip("/") + "/"
 
 
 def _place(uri: str) -> str:

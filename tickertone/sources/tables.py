@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.schemas import TABLES, Schema, ddl, quoted, require_columns
-from tickertone.sources.csv_files import read_csv
+from tickertone.sources.csv_files import large_files, read_csv
 from tickertone.sources.files import count_matches, row_group_count, size_in_bytes
-from tickertone.sources.outputs import replacing
-
-_SMALLEST_SHARE_BYTES = 256 << 10
+from tickertone.sources.outputs import current_output, replacing
+from tickertone.sources.splits import SMALLEST_SHARE_BYTES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema, required: Sequence[str]) -> DataFrame:
     """Read Parquet, check the required columns and give declared columns their declared types."""
-    rows = spark.read.parquet(path)
+    rows = spark.read.parquet(current_output(spark, path))
     require_columns(rows, required, path)
     # Nested columns are left alone: their fields are read by name, whereas a cast would bind them by position.
     casts = {
@@ -39,17 +38,26 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema, required: Seque
     return rows.withColumns(casts) if casts else rows
 
 
-def read_files(spark: SparkSession, path: str, schema: Schema, required: Sequence[str]) -> DataFrame:
-    """Read a path as Parquet if it or the files in it end in ``.parquet``, and else as CSV."""
-    is_parquet = path.rstrip("/").endswith(".parquet") or count_matches(spark, path, "*.parquet")
-    return (read_parquet if is_parquet else read_csv)(spark, path, schema, required)
+def read_files(
+    spark: SparkSession, path: str, schema: Schema, required: Sequence[str], load_number: str | None = None
+) -> DataFrame:
+    """Read a path as Parquet if it or the files in it end in ``.parquet``, and else as CSV.
+
+    If no file has the column ``load_number``, it is added as a value that orders the rows by file and then by place.
+    """
+    path = current_output(spark, path)
+    if not path.rstrip("/").endswith(".parquet") and not count_matches(spark, path, "*.parquet"):
+        return read_csv(spark, path, schema, required, load_number)
+    rows = read_parquet(spark, path, schema, required)
+    place = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+    return rows if load_number in (None, *rows.columns) else rows.withColumn(load_number, place)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write Parquet, replacing earlier output, and return the written table."""
-    with replacing(path, rows) as draft:
+    with replacing(path, rows, as_csv=False) as draft:
         rows.write.parquet(draft, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(current_output(rows.sparkSession, path))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
@@ -62,15 +70,19 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -
 
 
 def spread(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Deal rows out to all cores ahead of costly per-row work, if their Parquet files would leave most idle.
+    """Deal rows out to all cores ahead of costly per-row work, if the scan of their files would leave most idle.
 
-    That happens only with a handful of row groups in all, so no large input is ever shuffled for this.
+    That happens only with a handful of Parquet row groups or compressed CSV files in all.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = [unquote(file) for file in rows.inputFiles()]
-    if len(files) >= cores or not all(file.endswith(".parquet") for file in files):
+    if len(files) >= cores:
         return rows
-    shares = min(cores, math.ceil(sum(size_in_bytes(spark, file) for file in files) / _SMALLEST_SHARE_BYTES))
-    busy_tasks = sum(row_group_count(spark, file) for file in files)
+    shares = min(cores, math.ceil(sum(size_in_bytes(spark, file) for file in files) / SMALLEST_SHARE_BYTES))
+    large, range_bytes = large_files(spark, [file for file in files if not file.endswith(".parquet")])
+    busy_tasks = sum(
+        row_group_count(spark, file) if file.endswith(".parquet") else math.ceil(large.get(file, 1) / range_bytes)
+        for file in files
+    )
     return rows.repartition(shares, unique_column) if shares > 2 * busy_tasks > 0 else rows

@@ -14,6 +14,7 @@ from tickertone.sources.files import find, move
 VERSION = "version"
 ATTEMPT = "attempt"
 RETIRED = "_retired"
+MARKED_ON_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _MARKER = "/_SUCCESS"
 
 
@@ -27,10 +28,15 @@ def next_version(spark: SparkSession, folder: str) -> int:
     return max(whole_versions(spark, folder), default=0) + 1
 
 
-def write_version(rows: DataFrame, folder: str, version: int) -> str:
+def new_attempt(folder: str, version: int) -> str:
+    """An unused path for a version, to be written with the options ``MARKED_ON_SUCCESS``."""
+    return f"{folder}/{VERSION}={version}/{ATTEMPT}={uuid.uuid4().hex}"
+
+
+def write_version(rows: DataFrame, folder: str, version: int, partition_by: str | None = None) -> str:
     """Write one version and return its path. A folder must have only one writer at a time."""
-    path = f"{folder}/{VERSION}={version}/{ATTEMPT}={uuid.uuid4().hex}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    path = new_attempt(folder, version)
+    rows.write.options(**MARKED_ON_SUCCESS).parquet(path, partitionBy=partition_by)
     return path
 
 

@@ -5,9 +5,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone.concurrency import concurrently
 from tickertone.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -56,6 +58,14 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, f"{folder}/rows")
 
 
+@contextmanager
+def staged_together(*tables: DataFrame) -> Iterator[list[DataFrame]]:
+    """Several tables that do not depend on each other, ``staged`` side by side."""
+    spark = tables[0].sparkSession
+    with scratch_folder(spark) as folder:
+        yield concurrently(spark, *[partial(_written, rows, f"{folder}/{no}") for no, rows in enumerate(tables)])
+
+
 class Relay(ExitStack):
     """Stages a series of tables, each made from the one before, and keeps only the latest until the block ends."""
 
