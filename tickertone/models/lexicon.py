@@ -1,6 +1,7 @@
 """A linear sentiment model: every occurrence of a listed token adds its three weights to the logits."""
 
 import string
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -62,9 +63,7 @@ class LexiconScorer:
 
         A function cannot join, so the vocabulary must travel: raise ``shipped_tokens`` for a larger one.
         """
-        vocabulary, max_tokens = self._vocabulary, self.max_tokens
-        if vocabulary is None:
-            raise TooManyRowsError("tokens in a SQL function", self._shipped_tokens)
+        vocabulary, max_tokens = self._travelling_vocabulary("a SQL function"), self.max_tokens
 
         @F.arrow_udf(ddl(doubles(TONES)))
         def sentiment(texts: pa.Array) -> pa.Array:
@@ -72,6 +71,17 @@ class LexiconScorer:
 
         self._weights.sparkSession.udf.register(name, sentiment)
 
+    def classifier(self, output_order: Sequence[str] = TONES) -> Callable[[list[str]], np.ndarray]:
+        """This model as a function from texts to rows of logits, to stand wherever a pretrained one can."""
+        vocabulary, max_tokens = self._travelling_vocabulary("a classifier"), self.max_tokens
+        outputs = [TONES.index(tone) for tone in output_order]
+        return lambda texts: _score_batch(pa.array(texts, pa.string()), vocabulary, max_tokens)[0][outputs].T
+
+    def _travelling_vocabulary(self, within: str) -> pa.Table:
+        if self._vocabulary is None:
+            raise TooManyRowsError(f"tokens in {within}", self._shipped_tokens)
+        return self._vocabulary
+
     def _shipped(self, rows: DataFrame, text: str) -> DataFrame:
         vocabulary, max_tokens = self._vocabulary, self.max_tokens
 

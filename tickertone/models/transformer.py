@@ -1,9 +1,12 @@
 """Sentiment from a pretrained language model that the user supplies."""
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.ml.model_cache import ModelCache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +19,29 @@ MAX_TOKENS = 512
 LARGEST_MODEL_BYTES = 1000 << 20
 
 Classifier = Callable[[list[str]], np.ndarray]
-"""Maps texts to one row of positive, negative and neutral logits each."""
+"""Maps texts to one row of three logits each."""
+
+# ONNX Runtime's names for the two usual devices.
+_PROVIDERS = {"cpu": "CPUExecutionProvider", "cuda": "CUDAExecutionProvider"}
 
 
 class BatchScorer:
-    """Runs a classifier on the executors. ``load`` is called once per task, so it may be slow.
+    """Runs a classifier, whose outputs ``output_order`` names, on the executors.
 
-    Within an Arrow batch each distinct text is scored once, and texts of similar length go to the model
-    together, which keeps padding short.
+    A Python worker calls ``load`` when it first has a text to score, and keeps the result for all its later tasks and
+    jobs with this scorer. Within an Arrow batch each distinct text is scored once, and texts of similar length go to
+    the model together, which keeps padding short.
     """
 
-    def __init__(self, load: Callable[[], Classifier], batch_size: int = BATCH_SIZE):
+    def __init__(
+        self, load: Callable[[], Classifier], batch_size: int = BATCH_SIZE, output_order: Sequence[str] = TONES
+    ):
+        if sorted(output_order) != sorted(TONES) or batch_size < 1:
+            raise ValueError(f"the outputs must be {', '.join(TONES)} in some order, and the batch size positive")
         self._load = load
         self._batch_size = batch_size
+        self._columns = [list(output_order).index(tone) for tone in TONES]
+        self._cache_key = uuid.uuid4()
 
     def with_logits(self, rows: DataFrame, text: str) -> DataFrame:
         @model_udf(ddl(doubles(LOGITS)))
@@ -50,18 +63,26 @@ class BatchScorer:
 
     def _logits(self, batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
         """Per Arrow batch, the logits with one row per tone."""
-        classify = None
         for texts in batches:
-            classify = classify or self._load()
             encoded = texts.fill_null("").dictionary_encode()
             distinct = encoded.dictionary.to_pylist()
             by_length = np.argsort([len(each) for each in distinct], kind="stable")
             logits = np.empty((len(distinct), len(LOGITS)))
             for start in range(0, len(distinct), self._batch_size):
                 chosen = by_length[start : start + self._batch_size]
-                logits[chosen] = classify([distinct[index] for index in chosen])
+                logits[chosen] = self._classify([distinct[index] for index in chosen])
             yield logits[encoded.indices.to_numpy()].T
 
+    def _classify(self, texts: list[str]) -> np.ndarray:
+        # This package arrives anew with every task, so only a cache in Spark's own package outlives one.
+        classifier = ModelCache.get(self._cache_key)
+        if classifier is None:
+            ModelCache.add(self._cache_key, classifier := self._load())
+        logits = np.asarray(classifier(texts), np.float64)
+        if logits.shape != (len(texts), len(TONES)) or not np.isfinite(logits).all():
+            raise ValueError(f"the model must give three finite logits for each of {len(texts)} texts, not {logits!r}")
+        return logits[:, self._columns]
+
 
 def onnx_scorer(
     spark: SparkSession,
@@ -69,30 +90,29 @@ def onnx_scorer(
     output_order: Sequence[str] = TONES,
     batch_size: int = BATCH_SIZE,
     max_tokens: int = MAX_TOKENS,
+    device: str | None = None,
 ) -> BatchScorer:
     """A scorer for a folder with ``model.onnx`` and ``tokenizer.json``, as sequence classifiers are exported.
 
-    ``output_order`` names the model's outputs. Executors need the ``onnxruntime`` and ``tokenizers`` packages.
-    The files are broadcast after a check of their size; for a larger model, install it on the executors and
-    give ``BatchScorer`` a function that loads it from there.
+    ``output_order`` names the model's outputs, and ``execution_providers`` says what ``device`` can be. Executors need
+    the ``onnxruntime`` and ``tokenizers`` packages. The files are broadcast after a check of their size; for a larger
+    model, install it on the executors and give ``BatchScorer`` a function that loads it from there.
     """
-    if sorted(output_order) != sorted(TONES) or batch_size < 1:
-        raise ValueError(f"the outputs must be {', '.join(TONES)} in some order, and the batch size positive")
     contents = [_read(spark, f"{model_dir}/{name}") for name in ("model.onnx", "tokenizer.json")]
     files = spark.sparkContext.broadcast(contents)
-    threads = int(spark.sparkContext.getConf().get("spark.task.cpus", "1"))
-    columns = [list(output_order).index(tone) for tone in TONES]
 
     def load() -> Classifier:
         import onnxruntime
         import tokenizers
 
         model_bytes, tokenizer_bytes = files.value
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = threads
-        installed = onnxruntime.get_available_providers()
-        providers = [name for name in ("CUDAExecutionProvider", "CPUExecutionProvider") if name in installed]
+        task, options = TaskContext.get(), onnxruntime.SessionOptions()
+        options.intra_op_num_threads = task.cpus()
+        gpus = task.resources()["gpu"].addresses if "gpu" in task.resources() else []
+        providers = execution_providers(device, onnxruntime.get_available_providers(), gpus)
         session = onnxruntime.InferenceSession(model_bytes, options, providers=providers)
+        if device and providers[0][0] not in session.get_providers():
+            raise ValueError(f"the device {device} could not be started on this executor")
         tokenizer = tokenizers.Tokenizer.from_buffer(tokenizer_bytes)
         tokenizer.enable_truncation(max_tokens)
         tokenizer.enable_padding(**{**(tokenizer.padding or {}), "length": None})
@@ -102,11 +122,26 @@ def onnx_scorer(
         def classify(texts: list[str]) -> np.ndarray:
             encodings = tokenizer.encode_batch_fast(texts)
             inputs = {name: np.array([getattr(each, fields[name]) for each in encodings], np.int64) for name in wanted}
-            return session.run(None, inputs)[0][:, columns]
+            return session.run(None, inputs)[0]
 
         return classify
 
-    return BatchScorer(load, batch_size)
+    return BatchScorer(load, batch_size, output_order)
+
+
+def execution_providers(device: str | None, installed: Sequence[str], gpus: Sequence[str]) -> list[tuple[str, dict]]:
+    """What to ask ONNX Runtime for on ``cpu``, ``cuda``, ``cuda:N``, or a device that goes by its provider's name.
+
+    The default is a GPU if the runtime supports one, and else the CPU. Without a number, the GPU is the first of
+    the ``gpus`` that Spark gave the task. A device that was asked for and is not there is an error.
+    """
+    kind, _, number = (device or ("cuda" if _PROVIDERS["cuda"] in installed else "cpu")).partition(":")
+    provider = _PROVIDERS.get(kind, kind)
+    if provider not in installed:
+        raise ValueError(f"the device {device} is not among this executor's: {', '.join(installed)}")
+    options = {"device_id": int(number or next(iter(gpus), 0))} if provider == _PROVIDERS["cuda"] else {}
+    # The CPU takes whatever operations the device lacks.
+    return list({provider: options, _PROVIDERS["cpu"]: {}}.items())
 
 
 def _read(spark: SparkSession, path: str) -> bytes:
