@@ -4,6 +4,7 @@ import itertools
 import math
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,13 +18,14 @@ from tickertone.models.fitting import Fit, fit_classifier, fit_models, fitted_tr
 from tickertone.models.per_symbol import fit_per_symbol, with_own_predictions
 from tickertone.models.shapley import with_contributions
 from tickertone.models.small_fits import fit_arrays
-from tickertone.models.store import load_model, save_model
+from tickertone.models.store import load_model, read_nodes, save_model
 from tickertone.models.trees import LEAF, ROOT, Node, TreeModel, with_predictions
 from tickertone.models.validation import head_to_head, with_shuffled_features
 from tickertone.operators.folds import labelled, plan_folds
 from tickertone.plans.inputs import saved_model
 from tickertone.schemas import FEATURES, SYMBOL_DAY, doubles
-from tickertone.sources.tables import small_table
+from tickertone.sources.tables import read_table, small_table
+from tickertone.sources.workspace import shared_folder
 
 FEW_TREES = BoostingSettings(trees=6, depth=3)
 DEEP_TREES = BoostingSettings(trees=5, depth=4)
@@ -106,7 +108,7 @@ def test_deep_trees_equal_a_search_of_every_split_one_tree_at_a_time(noisy):
 
 def test_exported_trees_score_as_spark_ml_does(spark, noisy, unseen):
     ((binning, row_count),) = plan_bins(noisy, [Fit(DEEP_TREES)])
-    classifier = fit_classifier(noisy, row_count, binning, DEEP_TREES)
+    classifier = fit_classifier(noisy, row_count, binning, Fit(DEEP_TREES))
     binned = unseen.withColumn("bins", array_to_vector(binning.as_column()))
     expected = classifier.transform(binned).select("row_id", vector_to_array("probability")[1].alias("pred_prob"))
     exported = to_model(fitted_trees(spark, classifier), binning, DEEP_TREES)
@@ -184,10 +186,7 @@ def test_a_symbol_too_large_for_a_task_gets_the_same_model(spark, rows, tmp_path
     fit_per_symbol(rows, in_tasks, FEW_TREES)
     fit_per_symbol(rows, spread, FEW_TREES, task_rows=400)
     own = load_model(spark, spread, "A")
-    # A split between missing and known values has a mirror image that is just as good, so sides are not compared.
-    for one, other in zip(own.trees.values(), load_model(spark, in_tasks, "A").trees.values(), strict=True):
-        nodes = [sorted((node.cover, node.feature, node.leaf_value) for node in tree.values()) for tree in (one, other)]
-        assert nodes[0] == [pytest.approx(node, abs=1e-12) for node in nodes[1]]
+    assert own.node_rows() == [pytest.approx(node, abs=1e-12) for node in load_model(spark, in_tasks, "A").node_rows()]
     assert own.trees[1][ROOT].cover == 600
 
     with_unknown = rows.replace("B", "unknown", "symbol")
@@ -206,6 +205,22 @@ def test_both_routes_per_symbol_give_one_model_on_continuous_values(spark, noisy
     assert_same_rows(*[with_predictions(unseen, each) for each in models], tolerance=1e-12)
 
 
+def test_both_routes_give_the_same_fifty_trees_on_few_rows_full_of_ties(spark, sample_dir, tmp_path):
+    rows = labelled(read_table(spark, sample_dir, "feature_rows"))
+    largest = [row.symbol for row in rows.groupBy("symbol").count().orderBy(F.desc("count"), "symbol").take(3)]
+    for task_rows in (10_000, 10):
+        fit_per_symbol(rows.where(F.col("symbol").isin(largest)), f"{tmp_path}/{task_rows}", task_rows=task_rows)
+    nodes = [read_nodes(spark, f"{tmp_path}/{task_rows}") for task_rows in (10_000, 10)]
+    assert nodes[0].select("symbol", "tree_no").distinct().count() == 150
+    assert_same_rows(*nodes)
+
+
+def test_a_fit_leaves_nothing_in_the_shared_folder(spark, rows):
+    before = set(Path(shared_folder(spark)).rglob("part-*"))
+    fit_models(rows, [Fit(BoostingSettings(trees=1))])
+    assert set(Path(shared_folder(spark)).rglob("part-*")) <= before
+
+
 def test_per_symbol_models_do_not_depend_on_arrow_string_width(noisy, setting, tmp_path):
     scored = []
     for large_types in ("false", "true"):

@@ -15,13 +15,15 @@ from tickertone.plans.evaluation_sql import LABELLED
 from tickertone.plans.features_sql import FEATURE_TABLE, FINITE_FEATURE_ROWS
 from tickertone.plans.scoring_sql import SCORED_ROWS
 from tickertone.plans.sentiment_sql import OUTSIDE_SCORES
-from tickertone.plans.training_sql import FOLD_ROLES
+from tickertone.plans.training_sql import FOLD_ROLES, PURGED_ROLES
 from tickertone.schemas import FEATURES, TONES
 from tickertone.sources.tables import read_table
 
 BOOSTING_QUERIES = [
     training.build_features_and_train,
     training.train_direction_model,
+    training.train_with_early_stopping,
+    training.purged_cross_validation,
     training.retrain_and_rescore,
     training.walk_forward_predictions,
     training.walk_forward_backtest,
@@ -69,6 +71,22 @@ def test_main_run(trained, sample_dir):
     assert np.average(found.accuracy, weights=found.test_rows) >= 0.56
 
 
+def test_early_stopping(trained, sample_dir):
+    curve = trained(training.train_with_early_stopping).toPandas().sort_values("tree_count")
+    _, _, _, stopping, testing = run_sql(f"{FOLD_FACTS} ORDER BY fold", sample_dir).to_pylist()
+    assert list(curve.tree_count) == list(range(1, len(curve) + 1)) and curve.valid_loss.is_monotonic_decreasing
+    counts = set(zip(curve.train_rows, curve.valid_rows, curve.test_rows))
+    assert counts == {(stopping["train_rows"], stopping["test_rows"], testing["test_rows"])}
+    assert curve.valid_loss.iloc[-1] < 0.63 and curve.test_accuracy.iloc[-1] >= 0.62
+
+
+def test_purged_cross_validation(trained, sample_dir):
+    roles = trained(training.purged_cross_validation)
+    assert_same_rows(roles.drop("pred_prob"), run_sql(PURGED_ROLES, sample_dir))
+    tested = roles.where("fold_role = 'test'").selectExpr("*", "int(pred_prob >= 0.5) AS pred_label").toPandas()
+    assert accuracy(tested) >= 0.62 and roles.where("pred_prob IS NOT NULL").count() == len(tested)
+
+
 def test_training_job(trained, sample_dir):
     report = trained(training.train_direction_model)
     weighted = report.where("class_name = 'weighted'").withColumnRenamed("support", "test_rows")

@@ -1,6 +1,7 @@
 """Jobs that train direction models and save them. Rows without a label of 0 or 1 take no part."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +17,28 @@ from tickertone.models.mllib_baseline import fit_pipeline, with_pipeline_predict
 from tickertone.models.per_symbol import fit_per_symbol, with_holdout, with_own_predictions
 from tickertone.models.store import load_model, save_model
 from tickertone.models.trees import with_predictions
-from tickertone.models.validation import choose_model, fold_fits, head_to_head, out_of_fold_predictions
+from tickertone.models.validation import (
+    choose_model,
+    early_stopping_curve,
+    fold_fits,
+    head_to_head,
+    out_of_fold_predictions,
+    purged_predictions,
+)
 from tickertone.operators.folds import labelled, plan_folds, with_fold_facts
 from tickertone.operators.metrics import class_report, is_right
+from tickertone.operators.purged_folds import EMBARGO_DATES, TEST, plan_purged_folds, with_label_ends
+from tickertone.operators.series import DAILY, Series
 from tickertone.schemas import FEATURES, doubles
 from tickertone.sources.csv_files import write_csv
+from tickertone.sources.outputs import require_apart
+from tickertone.sources.releases import Release, ReleaseStore
 from tickertone.sources.tables import small_table, write_table
 from tickertone.sources.workspace import cached, materialize, staged
 
 TRAINING_COLUMNS = ("trade_date", "label", *FEATURES)
 REPORT_FOLDER = "validation_report"
+CURVE_FOLDER = "stopping_curve"
 
 
 def validate_and_train(
@@ -52,6 +65,47 @@ def train_from_file(spark: SparkSession, feature_path: str, model_path: str) ->
     return validate_and_train(read_features(spark, feature_path, TRAINING_COLUMNS), model_path)
 
 
+def train_until_no_gain(
+    spark: SparkSession, feature_path: str, model_path: str, settings: BoostingSettings = FINAL_SETTINGS
+) -> DataFrame:
+    """Find the number of trees by early stopping, save a model of that size fitted on all rows, and return the curve.
+
+    The last block of dates tests, the one before it decides when to stop, and all earlier dates train. The settings
+    give the most trees. The curve is also written as CSV beside the model.
+    """
+    features = read_features(spark, feature_path, TRAINING_COLUMNS)
+    with cached(labelled(features).select(*TRAINING_COLUMNS)) as rows:
+        *_, stopping, testing = plan_folds(rows)
+        with staged(early_stopping_curve(rows, stopping, testing, settings)) as curve:
+            refit(rows, model_path, replace(settings, trees=curve.count()))
+            return write_csv(curve.orderBy("tree_count"), f"{model_path}/{CURVE_FOLDER}")
+
+
+def cross_validate_file(
+    spark: SparkSession,
+    feature_path: str,
+    output_path: str,
+    horizon: int = 1,
+    embargo: int = EMBARGO_DATES,
+    settings: BoostingSettings = VALIDATION_SETTINGS,
+) -> Release:
+    """Purged cross-validation, for labels that look ``horizon`` dates ahead, published as a release of two tables.
+
+    ``roles`` has each labelled row's role in each fold, with the probability of Up where it is tested. ``report`` has
+    accuracy per fold, and precision, recall and F1 per fold and class.
+    """
+    require_apart(spark, output_path, feature_path)
+    features = read_features(spark, feature_path, TRAINING_COLUMNS)
+    names = [name for name in ("row_id", "symbol") if name in features.columns]
+    series = DAILY if "symbol" in names else Series((), DAILY.time)
+    store = ReleaseStore(spark, output_path)
+    with staged(labelled(with_label_ends(features.select(*names, *TRAINING_COLUMNS), series, horizon))) as rows:
+        roles, draft = purged_predictions(rows, plan_purged_folds(rows, embargo=embargo), settings), store.draft()
+        roles = draft.write("roles", roles.drop(*FEATURES))
+    draft.write("report", class_report(roles.where(F.col("fold_role") == TEST), ["fold"]), as_csv=True)
+    return store.read(draft.publish())
+
+
 def refit(features: DataFrame, model_path: str, settings: BoostingSettings = FINAL_SETTINGS) -> None:
     """Replace the saved model by one fitted on all rows, without validation."""
     (model,) = fit_models(labelled(features), [Fit(settings)])

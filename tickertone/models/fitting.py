@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -19,8 +20,10 @@ from tickertone.concurrency import concurrently
 from tickertone.functions.numeric import finite
 from tickertone.models.binning import Binning, exact_edges
 from tickertone.models.boosting import SMALLEST_GAIN, BoostingSettings, FittedNode, to_model
+from tickertone.models.ties import restated, table_extents
 from tickertone.models.trees import ROOT, TreeModel
 from tickertone.schemas import FEATURES, require_columns
+from tickertone.sources.splits import WHOLE_FILES, in_fixed_splits
 from tickertone.sources.workspace import scratch_folder
 
 # Spark ML looks for thresholds in a sample of maxBins squared rows. The largest value whose square is an int makes it
@@ -29,17 +32,37 @@ _MAX_BINS_FOR_NO_SAMPLING = 46_340
 _TASK_ROWS_AT_SCALE = 4_000_000
 
 
+class EarlyStop(NamedTuple):
+    """Stop at the first tree that lowers the loss on the rows ``where`` by less than the share ``least_gain``.
+
+    That tree is not kept. The rows are not learned from, not even for the bins.
+    """
+
+    where: Column
+    least_gain: float = 1e-5
+
+
 @dataclass(frozen=True)
 class Fit:
-    """One model to learn: from ``features``, on the rows for which ``where`` holds, or on all."""
+    """One model to learn: from ``features``, on the rows for which ``where`` holds, or on all.
+
+    With a ``tie_weight``, equally good splits are decided as ``models.ties`` says.
+    """
 
     settings: BoostingSettings
     features: Sequence[str] = FEATURES
     where: Column | None = None
+    early_stop: EarlyStop | None = None
+    tie_weight: Column | None = None
 
     @property
     def membership(self) -> Column:
-        return F.lit(True) if self.where is None else self.where
+        chosen = F.lit(True) if self.where is None else self.where
+        return chosen & ~self.validates
+
+    @property
+    def validates(self) -> Column:
+        return self.early_stop.where.eqNullSafe(True) if self.early_stop else F.lit(False)
 
 
 def fit_models(labelled: DataFrame, fits: Sequence[Fit]) -> list[TreeModel]:
@@ -47,8 +70,10 @@ def fit_models(labelled: DataFrame, fits: Sequence[Fit]) -> list[TreeModel]:
     spark = labelled.sparkSession
 
     def fit_one(fit: Fit, binning: Binning, row_count: int) -> TreeModel:
-        classifier = fit_classifier(labelled.where(fit.membership), row_count, binning, fit.settings)
-        return to_model(fitted_trees(spark, classifier), binning, fit.settings)
+        trees = fitted_trees(spark, fit_classifier(labelled, row_count, binning, fit))
+        if fit.tie_weight is not None:
+            trees = restated(trees, table_extents(trees, labelled.where(fit.membership), binning))
+        return to_model(trees, binning, fit.settings)
 
     return concurrently(spark, *[partial(fit_one, fit, *plan) for fit, plan in zip(fits, plan_bins(labelled, fits))])
 
@@ -70,18 +95,13 @@ def plan_bins(labelled: DataFrame, fits: Sequence[Fit]) -> list[tuple[Binning, i
     return plans
 
 
-def fit_classifier(
-    rows: DataFrame, row_count: int, binning: Binning, settings: BoostingSettings
-) -> GBTClassificationModel:
+def fit_classifier(labelled: DataFrame, row_count: int, binning: Binning, fit: Fit) -> GBTClassificationModel:
     """Spark ML's model over a vector column ``bins``.
 
     Rows are dealt out and ordered by their values, into a number of tasks that only their count decides, so
     neither the input's partitions nor the number of cores changes even the rounding of a task's sums.
     """
-    tasks = math.ceil(max(math.sqrt(row_count) / 128, row_count / _TASK_ROWS_AT_SCALE))
-    binned = rows.select("label", binning.as_column().alias("bins"), F.hash(*binning.features).alias("share"))
-    # Without the checkpoint, each of the hundreds of jobs of a fit would ship the whole plan behind the rows.
-    dealt = binned.repartition(tasks, "share").sortWithinPartitions("share", "bins", "label").checkpoint()
+    spark, settings = labelled.sparkSession, fit.settings
     classifier = GBTClassifier(
         featuresCol="bins",
         maxIter=settings.trees,
@@ -92,7 +112,22 @@ def fit_classifier(
         minInfoGain=SMALLEST_GAIN,
         seed=settings.seed,
     )
-    return classifier.fit(dealt.select("label", array_to_vector(F.col("bins")).alias("bins")))
+    columns = {"share": F.hash(*binning.features), "bins": binning.as_column(), "label": F.col("label")}
+    if fit.early_stop:
+        columns["validates"] = fit.validates
+        classifier.setParams(validationIndicatorCol="validates", validationTol=fit.early_stop.least_gain)
+    if fit.tie_weight is not None:
+        columns["weight"] = fit.tie_weight
+        classifier.setWeightCol("weight")
+
+    tasks = math.ceil(max(math.sqrt(row_count) / 128, row_count / _TASK_ROWS_AT_SCALE))
+    binned = labelled.where(fit.membership | fit.validates).select([each.alias(name) for name, each in columns.items()])
+    dealt = binned.repartition(tasks, "share").sortWithinPartitions(*columns).drop("share")
+    # Unless the rows are written down, each of the hundreds of jobs of a fit ships the whole plan behind them.
+    with scratch_folder(spark) as folder:
+        dealt.write.parquet(f"{folder}/rows")
+        rows = in_fixed_splits(spark, WHOLE_FILES, lambda own: own.read.schema(dealt.schema).parquet(f"{folder}/rows"))
+        return classifier.fit(rows.withColumn("bins", array_to_vector(F.col("bins"))))
 
 
 def fitted_trees(spark: SparkSession, classifier: GBTClassificationModel) -> list[dict[int, FittedNode]]:

@@ -16,6 +16,7 @@ from tickertone.models.boosting import VALIDATION_SETTINGS, BoostingSettings
 from tickertone.models.fitting import Fit, fit_models
 from tickertone.models.small_fits import fit_arrays
 from tickertone.models.store import description, read_nodes, save_nodes
+from tickertone.models.ties import tie_breaking_weight
 from tickertone.models.trees import TreeModel, feature_arrays, feature_columns, with_calls
 from tickertone.operators.series import DAILY
 from tickertone.operators.skew import SALT, Salting, join_per_key
@@ -61,17 +62,19 @@ def fit_per_symbol(
     """Fit a model on each instrument's own rows and save them all, for ``load_model(spark, path, symbol)``.
 
     Instruments are fitted side by side, each within a task. One with more than ``task_rows`` rows is spread
-    over the cluster instead, where Spark ML takes the same steps on the same bins.
+    over the cluster instead, where Spark ML takes the same steps on the same bins. Both decide between equally good
+    splits by one rule, so ``task_rows`` changes no model.
     """
     require_columns(labelled, ["symbol", "label", *features], "training rows")
     spark = labelled.sparkSession
     rows = labelled.select(*feature_columns(features), "symbol", "label")
+    rows = rows.withColumn("_weight", tie_breaking_weight(features, settings.seed))
     large = sorted(symbol for (symbol,) in Salting(rows, ["symbol"], task_rows).hot_keys)
     node_schema = to_arrow_schema(StructType.fromDDL(ddl(_SYMBOL_NODES)))
 
     def fit_one(group: pa.Table) -> pa.Table:
-        model = fit_arrays(feature_arrays(features, group.columns), group["label"].to_numpy(), settings)
-        nodes = model.node_rows()
+        labels, weights = group["label"].to_numpy(), group["_weight"].to_numpy()
+        nodes = fit_arrays(feature_arrays(features, group.columns), labels, settings, weights).node_rows()
         return pa.table([pa.repeat(group["symbol"][0], len(nodes)), *zip(*nodes)], schema=node_schema)
 
     small = rows.where(~F.col("symbol").isin(large)) if large else rows
@@ -81,8 +84,9 @@ def fit_per_symbol(
     with ExitStack() as written:
         for start in range(0, len(large), _FITS_AT_ONCE):
             symbols = large[start : start + _FITS_AT_ONCE]
+            fits = [Fit(settings, features, F.col("symbol") == each, tie_weight=F.col("_weight")) for each in symbols]
             with staged(rows.where(F.col("symbol").isin(symbols))) as own_rows:
-                models = fit_models(own_rows, [Fit(settings, features, F.col("symbol") == each) for each in symbols])
+                models = fit_models(own_rows, fits)
             nodes = [(symbol, *node) for symbol, model in zip(symbols, models) for node in model.node_rows()]
             tables.append(written.enter_context(staged(small_table(spark, nodes, _SYMBOL_NODES))))
         save_nodes(reduce(DataFrame.unionByName, tables), features, asdict(settings), path)

@@ -1,22 +1,25 @@
 """Boosting for one instrument's rows within a task.
 
-Spark ML cannot fit a model per group. This takes the same steps as its ``GBTClassifier`` on the same bins, so an
-instrument gets the same trees whichever of the two fits it, unless rounding decides between equally good splits.
+Spark ML cannot fit a model per group. This takes the same steps as its ``GBTClassifier`` on the same bins, so with
+the rule of ``models.ties`` an instrument gets the same trees whichever of the two fits it.
 """
 
 import numpy as np
 
 from tickertone.models.binning import Binning
 from tickertone.models.boosting import SMALLEST_GAIN, BoostingSettings, FittedNode, to_model
+from tickertone.models.ties import node_extents, restated
 from tickertone.models.trees import ROOT, FeatureValues, TreeModel, logistic
 
 
-def fit_arrays(values: FeatureValues, labels: np.ndarray, settings: BoostingSettings) -> TreeModel:
+def fit_arrays(
+    values: FeatureValues, labels: np.ndarray, settings: BoostingSettings, tie_weights: np.ndarray | None = None
+) -> TreeModel:
     """Each tree is finished before the next one's targets, the negative gradients of the loss, are taken."""
     binning = Binning.of_arrays(values, settings.bins)
-    bins = binning.apply(values)
-    order = np.lexsort([labels, *bins.T])
-    grower, labels = _TreeGrower(bins[order], settings), labels[order]
+    bins, weights = binning.apply(values), np.ones(len(labels)) if tie_weights is None else tie_weights
+    order = np.lexsort([weights, labels, *bins.T])
+    grower, labels = _TreeGrower(bins[order], weights[order], settings), labels[order]
 
     trees, half_margins, targets = [], 0.0, 2.0 * labels - 1
     for tree_no in range(1, settings.trees + 1):
@@ -24,24 +27,25 @@ def fit_arrays(values: FeatureValues, labels: np.ndarray, settings: BoostingSett
         trees.append(tree)
         half_margins += settings.step_size(tree_no) * outputs
         targets = 4 * (labels - logistic(2 * half_margins))
-    return to_model(trees, binning, settings)
+    return to_model(trees if tie_weights is None else restated(trees, node_extents(trees, bins)), binning, settings)
 
 
 class _TreeGrower:
     """Least-squares regression trees whose thresholds lie half way between the bins that occur."""
 
-    def __init__(self, bins: np.ndarray, settings: BoostingSettings):
+    def __init__(self, bins: np.ndarray, weights: np.ndarray, settings: BoostingSettings):
         self._levels, places = zip(*(np.unique(column, return_inverse=True) for column in bins.T))
         self._shape = len(self._levels), max(map(len, self._levels))
         self._cells = np.stack(places, axis=1) + np.arange(self._shape[0]) * self._shape[1]
-        self._settings = settings
+        self._weights, self._settings = weights, settings
 
     def grow(self, targets: np.ndarray) -> tuple[dict[int, FittedNode], np.ndarray]:
         tree, outputs, pending = {}, np.empty(len(targets)), [(ROOT, np.arange(len(targets)))]
         while pending:
             number, rows = pending.pop()
-            tree[number] = node = FittedNode(len(rows), float(targets[rows].mean()))
-            cell = self._best_cell(self._cells[rows], targets[rows]) if number < 2**self._settings.depth else None
+            weights, may_split = self._weights[rows], number < 2**self._settings.depth
+            tree[number] = node = FittedNode(len(rows), float(weights @ targets[rows] / weights.sum()))
+            cell = self._best_cell(self._cells[rows], weights, targets[rows] - node.mean) if may_split else None
             if cell is None:
                 outputs[rows] = node.mean
                 continue
@@ -51,12 +55,13 @@ class _TreeGrower:
             pending += (2 * number, rows[goes_left]), (2 * number + 1, rows[~goes_left])
         return tree, outputs
 
-    def _best_cell(self, cells: np.ndarray, targets: np.ndarray) -> int | None:
+    def _best_cell(self, cells: np.ndarray, weights: np.ndarray, deviations: np.ndarray) -> int | None:
         """The last cell on the left of the first split that lowers the variance most, if any does."""
-        size, (count, columns) = np.prod(self._shape), cells.shape
-        left_rows = np.bincount(cells.ravel(), minlength=size).reshape(self._shape).cumsum(axis=1)
-        left_sums = np.bincount(cells.ravel(), targets.repeat(columns), size).reshape(self._shape).cumsum(axis=1)
+        (count, columns), total = cells.shape, weights.sum()
+        left_rows, left_weights, left_sums = (
+            np.bincount(cells.ravel(), amounts, self._shape[0] * self._shape[1]).reshape(self._shape).cumsum(axis=1)
+            for amounts in (None, weights.repeat(columns), (weights * deviations).repeat(columns))
+        )
         allowed = np.minimum(left_rows, count - left_rows) >= self._settings.min_leaf_rows
-        imbalance = left_sums * count - left_rows * targets.sum()
-        gains = allowed * imbalance**2 / np.maximum(left_rows * (count - left_rows), 1) / count**2
+        gains = np.divide(left_sums**2, left_weights * (total - left_weights), out=np.zeros(self._shape), where=allowed)
         return int(gains.argmax()) if gains.max() >= SMALLEST_GAIN else None

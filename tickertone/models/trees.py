@@ -20,6 +20,9 @@ from tickertone.schemas import require_columns
 ROOT = 1
 LEAF = "leaf"
 
+SCORING_DECIMALS = 8
+"""Rounding fresh features to this keeps the order of their sums from deciding on which side of a split they fall."""
+
 
 class Node(NamedTuple):
     """A leaf, or a split that sends values below ``split_value`` to the left."""
@@ -101,14 +104,15 @@ def feature_arrays(features: Iterable[str], arrays: Iterable[pa.Array]) -> dict[
     return {name: np.where(np.isfinite(values), values, np.nan) for name, values in zip(features, numbers)}
 
 
-def up_probability(model: TreeModel) -> Column:
-    """The model's probability of Up, from the columns named by its features."""
+def up_probability(model: TreeModel, decimals: int | None = None) -> Column:
+    """The model's probability of Up, from the columns named by its features, rounded to ``decimals`` if given."""
 
     @model_udf("double")
     def tree_margin(*arrays: pa.Array) -> pa.Array:
         return pa.array(model.margins(feature_arrays(model.features, arrays)))
 
-    return sigmoid(tree_margin(*feature_columns(model.features)))
+    values = feature_columns(model.features)
+    return sigmoid(tree_margin(*(values if decimals is None else [F.round(value, decimals) for value in values])))
 
 
 def up_probability_by(key: str, models: Mapping[int, TreeModel]) -> Column:
@@ -132,10 +136,10 @@ def with_calls(rows: DataFrame, probability: Column) -> DataFrame:
     return rows.withColumn("pred_prob", probability).withColumn("pred_label", up_label("pred_prob"))
 
 
-def with_predictions(rows: DataFrame, model: TreeModel) -> DataFrame:
+def with_predictions(rows: DataFrame, model: TreeModel, decimals: int | None = None) -> DataFrame:
     """Add ``pred_prob`` and ``pred_label`` to every row. Features bind by name and no label is needed."""
     require_columns(rows, model.features, "feature table")
-    return with_calls(rows, up_probability(model))
+    return with_calls(rows, up_probability(model, decimals))
 
 
 def staged_scores(labelled: DataFrame, model: TreeModel) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tickertone.functions.aggregates import share
 from tickertone.functions.numeric import log_loss, up_label
 from tickertone.models.boosting import FINAL_SETTINGS, VALIDATION_SETTINGS, BoostingSettings
-from tickertone.models.fitting import Fit, fit_models
-from tickertone.models.trees import TreeModel, up_probability, up_probability_by, with_calls
+from tickertone.models.fitting import EarlyStop, Fit, fit_models
+from tickertone.models.trees import TreeModel, staged_scores, up_probability, up_probability_by, with_calls
 from tickertone.operators.folds import Fold, tested_rows
 from tickertone.operators.grids import one_row_per
 from tickertone.operators.metrics import is_up
+from tickertone.operators.purged_folds import TEST, PurgedFold, with_purged_roles
 from tickertone.operators.running_totals import with_running_totals
 from tickertone.schemas import FEATURES
 from tickertone.sources.tables import small_table
@@ -41,6 +42,34 @@ def out_of_fold_predictions(rows: DataFrame, folds: Sequence[Fold], models: Sequ
     return with_calls(tested_rows(rows, folds), _out_of_fold_probability(folds, models))
 
 
+def purged_predictions(rows: DataFrame, folds: Sequence[PurgedFold], settings: BoostingSettings) -> DataFrame:
+    """One row per row and fold with its ``fold_role``; test rows have the calls of a model of the training rows."""
+    models = fit_models(rows, [Fit(settings, where=fold.trains) for fold in folds])
+    blocks = [fold.block for fold in folds]
+    # A row is tested by one fold at most, so it is scored before it is repeated for all of them.
+    testing_fold = F.coalesce(*[F.when(block.tests, block.number) for block in blocks])
+    scored = rows.withColumn("fold", testing_fold).withColumn("pred_prob", _out_of_fold_probability(blocks, models))
+    roles = with_purged_roles(scored.drop("fold"), folds)
+    return with_calls(roles, F.when(F.col("fold_role") == TEST, F.col("pred_prob")))
+
+
+def early_stopping_curve(rows: DataFrame, stopping: Fold, testing: Fold, settings: BoostingSettings) -> DataFrame:
+    """Grow trees on the training rows of one fold for as long as they lower the loss on its test rows.
+
+    A row per kept tree gives that loss so far, and the accuracy on the test rows of a later fold, which guide nothing.
+    """
+    (model,) = fit_models(rows, [Fit(settings, where=stopping.trains, early_stop=EarlyStop(stopping.tests))])
+    validated, tested = (staged_scores(rows.where(fold.tests), model) for fold in (stopping, testing))
+    return validated.alias("valid").join(tested.alias("test"), "tree_count").selectExpr(
+        "tree_count",
+        f"{stopping.train_rows}L AS train_rows",
+        "valid.row_count AS valid_rows",
+        "test.row_count AS test_rows",
+        "valid.log_loss AS valid_loss",
+        "test.accuracy AS test_accuracy",
+    )
+
+
 def choose_model(
     rows: DataFrame, folds: Sequence[Fold], depths: Sequence[int], tree_counts: Sequence[int]
 ) -> tuple[DataFrame, TreeModel]:

@@ -1,6 +1,6 @@
 """Walk-forward folds: each tests a block of dates and trains on all earlier ones."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -40,7 +40,11 @@ def plan_folds(rows: DataFrame, fold_count: int = FOLD_COUNT) -> list[Fold]:
 
     Counting dates rather than rows keeps a date from lying on both sides when there are many instruments.
     """
-    per_date = rows_per_date(rows)
+    return cut_folds(rows_per_date(rows), fold_count)
+
+
+def cut_folds(per_date: Mapping[date, int], fold_count: int) -> list[Fold]:
+    """The folds of a table with so many rows on each date, in date order."""
     dates, counts = list(per_date), list(per_date.values())
     size = len(dates) // (fold_count + 1)
     if size == 0:

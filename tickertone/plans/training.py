@@ -36,6 +36,11 @@ def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
         return training.train_from_file(spark, feature_path, new_folder(spark, "model"))
 
 
+def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow trees only while they help on later dates, test on still later ones, and save a model of that size."""
+    return training.train_until_no_gain(spark, table_path(data_dir, "feature_rows"), new_folder(spark, "model"))
+
+
 def retrain_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the final model, then load it in a scoring run of its own and predict every feature row."""
     folder = new_folder(spark, "retrained")
@@ -61,6 +66,12 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.select(*DAILY.columns, "fold", "label", "pred_label", "return_next", "strat_cum", "bh_cum")
 
 
+def purged_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's role in five folds that train on both sides of the test dates, apart from a purge and an embargo."""
+    tables = training.cross_validate_file(spark, table_path(data_dir, "feature_rows"), new_folder(spark, "folds"))
+    return tables["roles"].select("fold", "row_id", *DAILY.columns, "label", "label_end", "fold_role", "pred_prob")
+
+
 def tune_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose between depths 2 and 4 and 50 or 100 trees by walk-forward validation, and save the best."""
     return training.tune(_feature_rows(spark, data_dir), new_folder(spark, "tuned-model"))

@@ -14,3 +14,25 @@ FOLD_ROLES = """
         )
     )
     WHERE day_no < first_test + days // 6"""
+
+PURGED_ROLES = f"""
+    WITH used AS MATERIALIZED (
+        SELECT row_id, symbol, trade_date, label, coalesce(
+            (SELECT min(trade_date) FROM feature_rows WHERE symbol = own.symbol AND trade_date > own.trade_date),
+            trade_date) AS label_end
+        FROM feature_rows AS own WHERE label IN (0, 1)
+    ),
+    spans AS (
+        SELECT fold, min(used.trade_date) AS span_start, max(used.trade_date) AS test_end, max(label_end) AS span_end
+        FROM ({FOLD_ROLES}) JOIN used USING (row_id) WHERE fold_role = 'test' GROUP BY fold
+    ),
+    folds AS (
+        SELECT *, (SELECT list_sort(list(DISTINCT trade_date))[:5] FROM used WHERE trade_date > span_end) AS embargo
+        FROM spans
+    )
+    SELECT fold, row_id, symbol, trade_date, label, label_end, CASE
+        WHEN trade_date BETWEEN span_start AND test_end THEN 'test'
+        WHEN greatest(trade_date, span_start) <= least(label_end, span_end) THEN 'purged'
+        WHEN list_contains(embargo, trade_date) THEN 'embargoed'
+        ELSE 'train' END AS fold_role
+    FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS fold FROM used) JOIN folds USING (fold)"""
