@@ -1,7 +1,8 @@
 """The input files of jobs: Parquet if they end in ``.parquet``, else CSV with a header.
 
-Files of a single instrument need no ``symbol`` column if the symbol is passed in. Where load numbers are
-absent, rows count as loaded in the order of their files' paths, and then in their order within the file.
+Files of a single instrument need no ``symbol`` column; a symbol that is passed in is added to them, and selected from
+other files. Where load numbers are absent, rows count as loaded in the order of their files' paths, and then in their
+order within the file.
 """
 
 from collections.abc import Sequence
@@ -9,26 +10,59 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.jobs.price_archive import PriceArchive
 from tickertone.models.lexicon import MAX_TOKENS, LexiconScorer
-from tickertone.schemas import FEATURE_ROWS, NEWS_DAYS, OHLCV, PREDICTION_ROWS, PRICE_BARS, SLOTS, TOKEN_WEIGHTS, Schema
+from tickertone.operators.vendor_json import parse_responses
+from tickertone.schemas import (
+    FEATURE_ROWS,
+    NEWS_DAYS,
+    NEWS_FILES,
+    OHLCV,
+    PREDICTION_ROWS,
+    PRICE_BARS,
+    PRICE_DOWNLOADS,
+    SLOTS,
+    TOKEN_WEIGHTS,
+)
 from tickertone.sources.tables import read_files
 
+NEWS_COLUMNS = ("news_date", "label", *SLOTS)
+
 
 def read_news(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
-    return _numbered(_of_instruments(spark, path, NEWS_DAYS, ["news_date", "label", *SLOTS], symbol), "row_id")
+    return _of_symbol(read_files(spark, path, NEWS_DAYS, NEWS_COLUMNS, "row_id"), symbol)
+
+
+def read_bars(spark: SparkSession, path: str, symbol: str | None = None, news: DataFrame | None = None) -> DataFrame:
+    """Daily bars from files or from a price archive. Given the ``news``, an archive skips the months outside it."""
+    if (archive := PriceArchive(spark, path)).exists():
+        return _of_symbol(archive.read() if news is None else archive.around_news(news), symbol)
+    return _of_symbol(read_files(spark, path, PRICE_BARS, ["trade_date", *OHLCV], "bar_id"), symbol)
+
+
+def read_news_files(spark: SparkSession, path: str) -> DataFrame:
+    return read_files(spark, path, NEWS_FILES, ["file_id", "symbol", "csv_text"])
 
 
-def read_bars(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
-    return _numbered(_of_instruments(spark, path, PRICE_BARS, ["trade_date", *OHLCV], symbol), "bar_id")
+def read_downloads(spark: SparkSession, path: str) -> DataFrame:
+    """Vendor responses, which hold either ``headings`` and ``bars`` or the vendor's JSON as ``body``."""
+    rows = read_files(spark, path, PRICE_DOWNLOADS, ["download_id", "symbol", "start_date", "end_date", "received_at"])
+    return parse_responses(rows) if "body" in rows.columns else rows
 
 
 def read_features(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
     return read_files(spark, path, FEATURE_ROWS, required)
 
 
+def read_features_in_order(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
+    """Features sorted by ``symbol`` and ``trade_date``, as far as they have them, and then in load order."""
+    rows = read_files(spark, path, FEATURE_ROWS, required, "row_id")
+    ordered = rows.orderBy([name for name in ("symbol", "trade_date", "row_id") if name in rows.columns])
+    return ordered if dict(rows.dtypes)["row_id"] == FEATURE_ROWS["row_id"] else ordered.drop("row_id")
+
+
 def read_predictions(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
-    rows = read_files(spark, path, PREDICTION_ROWS, [*keys, "trade_date", "day_return", "pred_label"])
-    return _numbered(rows, "row_id")
+    return read_files(spark, path, PREDICTION_ROWS, [*keys, "trade_date", "day_return", "pred_label"], "row_id")
 
 
 def read_lexicon(spark: SparkSession, path: str) -> LexiconScorer:
@@ -37,17 +71,9 @@ def read_lexicon(spark: SparkSession, path: str) -> LexiconScorer:
     return LexiconScorer(weights, weights.schema["token"].metadata.get("max_tokens", MAX_TOKENS))
 
 
-def _of_instruments(
-    spark: SparkSession, path: str, schema: Schema, required: Sequence[str], symbol: str | None
-) -> DataFrame:
+def _of_symbol(rows: DataFrame, symbol: str | None) -> DataFrame:
     if symbol is None:
-        return read_files(spark, path, schema, ["symbol", *required])
-    rows = read_files(spark, path, schema, required)
+        return rows
     if "symbol" in rows.columns:
         return rows.where(F.col("symbol") == symbol)
     return rows.withColumn("symbol", F.lit(symbol))
-
-
-def _numbered(rows: DataFrame, load_number: str) -> DataFrame:
-    position = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
-    return rows if load_number in rows.columns else rows.withColumn(load_number, position)

@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.operators.indicators import closes_higher_next, complete_indicators
 from tickertone.operators.prices import current_bars, within_news_span
 from tickertone.operators.sentiment import Scorer, sentiment_by_day
 from tickertone.operators.series import DAILY
-from tickertone.schemas import FEATURE_TABLE, SENTIMENT_FEATURES
+from tickertone.schemas import FEATURE_TABLE, INDICATORS, OHLCV, SENTIMENT_FEATURES
+
+COUNTED_FEATURES = (*DAILY.columns, "label", "headline_count", *SENTIMENT_FEATURES, *OHLCV, *INDICATORS)
+"""The columns of the feature table, and the number of headlines behind each day's means."""
 
 
 def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,10 +30,40 @@ def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
         F.count("_right").alias("_right"),
         *[F.first(name, ignorenulls=True).alias(name) for name in values],
     )
+    return paired.where(_is_matched_once(keys)).select(*keys, *values)
+
+
+def join_co_partitioned(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``join_one_to_one`` for tables that are stored in the same buckets, whose partitioning a union would lose.
+
+    Each side counts its keys in the order that the join needs anyway, so nothing is shuffled.
+    """
+    count = F.count("*").over(Window.partitionBy(*keys))
+    left, right = (side.dropna(subset=list(keys)) for side in (left, right))
+    paired = left.withColumn("_left", count).join(right.withColumn("_right", count), list(keys), "full")
+    return paired.where(_is_matched_once(keys)).drop("_left", "_right")
+
+
+def _is_matched_once(keys: Sequence[str]) -> Column:
     side = F.when(F.col("_left") > 1, "left").otherwise("right")
     complaint = F.concat_ws(" ", F.lit("join is not one to one: the"), side, F.lit("side repeats the key"), *keys)
-    matched = F.when(F.greatest("_left", "_right") > 1, F.raise_error(complaint)).otherwise(F.least("_left", "_right"))
-    return paired.where(matched == 1).select(*keys, *values)
+    on_both_sides = F.col("_left") + F.col("_right") == 2
+    return F.when(F.greatest("_left", "_right") > 1, F.raise_error(complaint)).otherwise(on_both_sides)
+
+
+def sentiment_side(daily: DataFrame) -> DataFrame:
+    """Daily sentiment under the keys of the feature join."""
+    return daily.selectExpr("symbol", "news_date AS trade_date", "label", "headline_count", *SENTIMENT_FEATURES)
+
+
+def price_side(bars: DataFrame, news: DataFrame) -> DataFrame:
+    """Of current bars, those within their instrument's news span that have all indicators, computed on that span."""
+    return complete_indicators(within_news_span(bars, news).select(*DAILY.columns, *OHLCV))
+
+
+def features_by_day(daily: DataFrame, bars: DataFrame, news: DataFrame) -> DataFrame:
+    """The ``COUNTED_FEATURES`` of daily sentiment and current bars. ``news`` gives each instrument's span of dates."""
+    return join_one_to_one(sentiment_side(daily), price_side(bars, news), DAILY.columns).select(*COUNTED_FEATURES)
 
 
 def feature_table(news: DataFrame, deliveries: DataFrame, scorer: Scorer) -> DataFrame:
@@ -39,10 +72,7 @@ def feature_table(news: DataFrame, deliveries: DataFrame, scorer: Scorer) -> Dat
     Prices start on an instrument's first news date, so its first 19 bars are lost to the warm-up. News on a
     day without a complete bar is dropped, not moved.
     """
-    daily, bars = sentiment_by_day(news, scorer), current_bars(deliveries)
-    technicals = complete_indicators(within_news_span(bars, news).select(*bars.columns))
-    sentiment = daily.select("symbol", F.col("news_date").alias("trade_date"), "label", *SENTIMENT_FEATURES)
-    return join_one_to_one(sentiment, technicals, DAILY.columns).select(*FEATURE_TABLE)
+    return features_by_day(sentiment_by_day(news, scorer), current_bars(deliveries), news).select(*FEATURE_TABLE)
 
 
 def market_feature_table(news: DataFrame, deliveries: DataFrame, scorer: Scorer, market_symbol: str) -> DataFrame:

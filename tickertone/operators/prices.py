@@ -26,7 +26,7 @@ def with_finite_prices(bars: DataFrame) -> DataFrame:
 
 def current_bars(deliveries: DataFrame, series: Series = DAILY, keep: Sequence[str] = ()) -> DataFrame:
     """One bar per time: the highest ``bar_id`` wins whole, and non-finite prices become null."""
-    require_columns(deliveries, ["bar_id", *series.columns, *OHLCV], "price bars")
+    require_columns(deliveries, ["bar_id", *series.columns, *OHLCV, *keep], "price bars")
     return latest_rows(with_finite_prices(deliveries), series.columns, "bar_id").select(*series.columns, *OHLCV, *keep)
 
 
@@ -83,6 +83,12 @@ def download_bars(downloads: DataFrame) -> DataFrame:
     return latest_rows(flat, keys, "listed_at").drop("listed_at")
 
 
+def newest_bars(stored: DataFrame, downloaded: DataFrame) -> DataFrame:
+    """Per instrument and day, the bar received last. A stored bar wins a tie, and then the highest ``download_id``."""
+    both = stored.unionByName(downloaded, allowMissingColumns=True).withColumn("is_stored", F.isnull("download_id"))
+    return latest_rows(both, DAILY.columns, "received_at", "is_stored", "download_id").drop("is_stored")
+
+
 def rejected_downloads(downloads: DataFrame) -> DataFrame:
     """The vendor responses that lack a required field, with the ``missing_fields``."""
     checked = downloads.select("download_id", "symbol", _missing_fields().alias("missing_fields"))

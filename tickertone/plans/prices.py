@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.functions.dates import utc_midnight
 from tickertone.jobs.ingest import flatten_downloads, split_price_bars
+from tickertone.jobs.price_archive import PriceArchive
 from tickertone.jobs.price_store import PriceStore
 from tickertone.operators import prices
 from tickertone.plans.inputs import daily_bars
@@ -25,6 +27,17 @@ def prices_for_news_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return spanned.select("symbol", "trade_date", "news_start", "news_end", *OHLCV)
 
 
+def archived_prices_for_news_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``prices_for_news_span`` from a monthly archive that takes in the bars received before and from December 2023."""
+    bars, news = read_table(spark, data_dir, "price_bars"), read_table(spark, data_dir, "news_days")
+    is_early = F.col("received_at") < utc_midnight(date(2023, 12, 1))
+    archive = PriceArchive(spark, new_folder(spark, "price-archive"))
+    archive.add(bars.where(is_early))
+    archive.add(bars.where(~is_early))
+    spanned = prices.within_news_span(archive.around_news(news), news)
+    return spanned.select("symbol", "trade_date", "news_start", "news_end", *OHLCV)
+
+
 def price_download_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date range to fetch for each instrument so that prices cover all its news, end excluded."""
     return prices.download_requests(read_table(spark, data_dir, "news_days"))
