@@ -17,6 +17,7 @@ from tickertone.schemas import FEATURES, OHLCV, SLOTS, TABLES, TONES
 
 HOT_SYMBOL = "^QZMX"
 SYMBOLS = ["AAA", "aaa", " AAA ", "", "NA", 'a,"b"\\', "two\nlines", "cr\r\nlf", "#é", "\U0001f4c8", "\uff21"]
+OUTLETS = [None, "", "Wire", "wire"]
 WORDS = ["gain", "loss", "flat", "oil", "q3", "b", "k", "na"]
 ODD_TEXTS = [
     *(None, "", " ", "NA", " NA ", "nan", "#N/A N/A"),
@@ -43,7 +44,7 @@ _ARROW_TYPES = {
 
 def write_odd_tables(folder: Path, seed: int = 7) -> None:
     maker = _Maker(seed)
-    for name, schema in TABLES.items():
+    for name, schema in {**TABLES, "headline_feed": {**TABLES["headline_feed"], "outlet": "string"}}.items():
         rows = getattr(maker, name)()
         maker.shuffle(rows)
         columns = [pa.array([row[column] for row in rows], _ARROW_TYPES.get(kind)) for column, kind in schema.items()]
@@ -132,7 +133,7 @@ class _Maker(random.Random):
                     received_at=published + delay,
                 )
             )
-        rows = self.numbered("headline_id", rows)
+        rows = [row | {"outlet": OUTLETS[row["headline_id"] % 4]} for row in self.numbered("headline_id", rows)]
         return rows + self.sample(rows, 100) + rows[:1] * 700
 
     def headline_logits(self):

@@ -18,6 +18,8 @@ from tickertone.plans import (
     news_sql,
     prices,
     prices_sql,
+    releases,
+    releases_sql,
     scoring,
     scoring_sql,
     sentiment,
@@ -37,6 +39,7 @@ QUERIES_WITH_SQL = [
     (news.feed_to_wide_news, news_sql.WIDE_NEWS),
     (prices.price_range_scan, prices_sql.BARS_IN_RANGE),
     (prices.prices_for_news_span, prices_sql.BARS_IN_NEWS_SPAN),
+    (prices.archived_prices_for_news_span, prices_sql.BARS_IN_NEWS_SPAN),
     (prices.price_download_requests, prices_sql.DOWNLOAD_REQUESTS),
     (prices.normalize_price_downloads, prices_sql.DOWNLOADED_BARS),
     (prices.upsert_price_downloads, prices_sql.MERGED_BARS),
@@ -52,6 +55,7 @@ QUERIES_WITH_SQL = [
     (indicators.atr_by_period, indicators_sql.ATR_BY_PERIOD),
     (sentiment.score_headlines, sentiment_sql.SCORED_HEADLINES),
     (sentiment.score_text_column, sentiment_sql.SCORED_DOCUMENTS),
+    (sentiment.outlet_sentiment_in_sql, sentiment_sql.OUTLET_SENTIMENT),
     (sentiment.daily_sentiment, sentiment_sql.DAILY_SENTIMENT),
     (sentiment.daily_sentiment_filled_slots, sentiment_sql.FILLED_SLOT_SENTIMENT),
     (sentiment.rolling_sentiment, sentiment_sql.ROLLING_SENTIMENT),
@@ -62,6 +66,8 @@ QUERIES_WITH_SQL = [
     (sentiment.daily_sentiment_from_logits, sentiment_sql.OUTSIDE_DAILY_SENTIMENT),
     (sentiment.scorer_agreement, sentiment_sql.SCORER_AGREEMENT),
     (features.build_feature_table, features_sql.FEATURE_TABLE),
+    (features.point_in_time_features, features_sql.FEATURES_AS_KNOWN),
+    (features.bucketed_feature_variants, features_sql.FEATURE_VARIANTS),
     (features.market_news_features, features_sql.MARKET_FEATURES),
     (features.refresh_features_incrementally, features_sql.REFRESHED_FEATURES),
     (features.feature_csv_roundtrip, features_sql.FINITE_FEATURE_ROWS),
@@ -72,6 +78,8 @@ QUERIES_WITH_SQL = [
     (scoring.score_feature_file, scoring_sql.SCORED_ROWS),
     (scoring.evaluate_saved_model, scoring_sql.SAVED_MODEL_REPORT),
     (scoring.loss_by_tree_count, scoring_sql.STAGED_SCORES),
+    (releases.apply_deliveries_and_rescore, releases_sql.SIGNAL_CHANGES),
+    (releases.publish_prediction_releases, releases_sql.RELEASE_REPORT),
     (evaluation.prediction_class_report, evaluation_sql.CLASS_REPORT),
     (evaluation.prediction_confusion_counts, evaluation_sql.CONFUSION_COUNTS),
     (evaluation.threshold_sweep, evaluation_sql.ERRORS_BY_THRESHOLD),
@@ -93,6 +101,7 @@ QUERIES_WITH_SQL = [
     (studies.sentiment_return_lead_lag, studies_sql.LEAD_LAG_CORRELATIONS),
     (studies.sentiment_quintile_returns, studies_sql.QUINTILE_RETURNS),
     (studies.headline_price_reaction, studies_sql.PRICE_REACTIONS),
+    (studies.news_event_study, studies_sql.ABNORMAL_RETURNS),
     (streams.stream_daily_sentiment, sentiment_sql.DAILY_SENTIMENT),
     (streams.stream_headline_scoring, streams_sql.STORED_HEADLINES),
     (streams.stream_sliding_sentiment, streams_sql.SLIDING_SENTIMENT),

@@ -1,5 +1,8 @@
 """The ONNX route with the real onnxruntime and tokenizers. The model and the texts are made up for the test."""
 
+import os
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +10,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.onnx_fixture import expected_logits, export_model
 from tickertone.cli import main
+from tickertone.jobs.sentiment_in_sql import tone_by_outlet
 from tickertone.models import transformer
 from tickertone.operators.features import feature_table
 from tickertone.operators.sentiment import with_sentiment
@@ -68,3 +72,50 @@ def test_an_oversized_model_is_not_broadcast(spark, model_dir, monkeypatch):
     monkeypatch.setattr(transformer, "LARGEST_MODEL_BYTES", 10)
     with pytest.raises(ValueError, match="too many to broadcast"):
         transformer.onnx_scorer(spark, model_dir)
+
+
+def test_a_model_is_loaded_once_per_worker_over_many_tasks_and_jobs(spark):
+    def load():
+        this_load = random.SystemRandom().random()
+        return lambda batch: [[os.getpid(), this_load, 0]] * len(batch)
+
+    scorer, tasks = transformer.BatchScorer(load), 8 * spark.sparkContext.defaultParallelism
+    rows = spark.range(tasks, numPartitions=tasks).selectExpr("string(id) AS headline")
+    loads = [load for _ in range(3) for load in scorer.with_logits(rows, "headline").select(*LOGITS[:2]).collect()]
+    assert len(loads) == 3 * tasks > 2 * len(set(loads)) and len(set(loads)) == len({worker for worker, _ in loads})
+
+
+@pytest.mark.parametrize("logits", [[0.0, 1.0, 2.0], [[0.0, 1.0]], [[0.0, 1.0, np.nan]]])
+def test_a_model_that_gives_anything_but_three_finite_logits_fails(texts, logits):
+    with pytest.raises(Exception, match="three finite logits"):
+        transformer.BatchScorer(lambda: lambda batch: logits, batch_size=1).with_logits(texts, "headline").collect()
+
+
+def test_the_device_is_a_gpu_by_default_and_otherwise_the_one_asked_for(spark, model_dir, texts):
+    cpu, cuda = "CPUExecutionProvider", "CUDAExecutionProvider"
+    chosen = transformer.execution_providers
+    assert chosen(None, [cpu], []) == chosen("cpu", [cuda, cpu], ["1"]) == [(cpu, {})]
+    third_gpu = [(cuda, {"device_id": 2}), (cpu, {})]
+    assert chosen(None, [cuda, cpu], ["2"]) == chosen("cuda:2", [cuda, cpu], ["0"]) == third_gpu
+    assert chosen("OtherProvider", ["OtherProvider", cpu], []) == [("OtherProvider", {}), (cpu, {})]
+
+    assert with_sentiment(texts, transformer.onnx_scorer(spark, model_dir, device="cpu")).where("pos > 0").count() > 0
+    with pytest.raises(Exception, match="the device abacus is not among"):
+        with_sentiment(texts, transformer.onnx_scorer(spark, model_dir, device="abacus")).collect()
+
+
+def test_class_order_and_batch_size_change_no_tone_and_the_model_runs_once(spark, odd_dir, scorer):
+    feed, order = spark.read.parquet(f"{odd_dir}/headline_feed.parquet"), ("neg", "neu", "pos")
+    classifier = scorer.classifier(order)
+    tones = tone_by_outlet(feed, transformer.BatchScorer(lambda: classifier, 3, order))
+    assert tones._jdf.queryExecution().optimizedPlan().toString().count("sentiment(") == 1
+    assert_same_rows(tones, tone_by_outlet(feed, scorer))
+
+
+def test_the_command_line_offers_the_model_to_sql(spark, model_dir, tmp_path):
+    (tmp_path / "notes.csv").write_text("note\na loss and a GAIN\n")
+    query = "SELECT log(tone.neu / tone.pos) AS margin FROM (SELECT sentiment(note) AS tone FROM notes)"
+    options = [f"--onnx-model={model_dir}", "--device=cpu", "--label-order", "neu", "pos", "neg", "--batch-size=2"]
+    main(["sql", query, "--table", "notes", f"{tmp_path}/notes.csv", f"--output={tmp_path}/out", *options])
+    first, second, _ = expected_logits("a loss and a GAIN")
+    assert list(pd.read_csv(next(tmp_path.glob("out/*.csv"))).margin) == pytest.approx([first - second], abs=1e-5)

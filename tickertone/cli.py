@@ -1,78 +1,194 @@
 """The command line for the file-to-file jobs. Paths ending in .parquet are read as Parquet, others as CSV."""
 
-import argparse
-from collections.abc import Sequence
+import pkgutil
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.jobs import backtesting, features, scoring, training
+from tickertone.jobs import backtesting, features, publishing, scoring, training, update_run
 from tickertone.jobs.inputs import read_lexicon
-from tickertone.models.transformer import BATCH_SIZE, onnx_scorer
-from tickertone.operators.sentiment import Scorer
-from tickertone.schemas import TONES
+from tickertone.jobs.news_archive import score_news_file
+from tickertone.jobs.price_archive import PriceArchive
+from tickertone.jobs.sentiment_in_sql import query_files
+from tickertone.models.lexicon import LexiconScorer
+from tickertone.models.transformer import BATCH_SIZE, BatchScorer, onnx_scorer
+from tickertone.operators.purged_folds import EMBARGO_DATES
+from tickertone.schemas import PRICE_BARS, TONES
 from tickertone.session import session_builder
 from tickertone.sources.csv_files import write_csv
+from tickertone.sources.releases import ReleaseStore
+from tickertone.sources.tables import read_files, small_table
 
 _SHOWN_ROWS = 20
 
+Job = Callable[[SparkSession, Namespace], DataFrame]
+"""Runs a job and returns what is worth showing of it. Its docstring is the command's help."""
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or session_builder(f"tickertone {args.job}").getOrCreate()
-    _run(spark, args).show(_SHOWN_ROWS, truncate=False)
-
-
-def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run the job and return what is worth showing of it."""
-    if args.job in ("features", "run"):
-        build = (spark, args.news, args.prices, _scorer(spark, args), args.features)
-        if args.job == "features":
-            return features.build_features(*build, args.symbol, args.in_order)
-        return features.build_and_train(*build, args.model, args.symbol, args.in_order).orderBy("fold")
-    if args.job == "train":
-        return training.train_from_file(spark, args.features, args.model).orderBy("fold", "class_name")
-    if args.job == "score":
-        return scoring.score_file(spark, args.model, args.features, args.output)
-    if args.job == "evaluate":
-        return scoring.evaluate_file(spark, args.model, args.features)
+    spark = SparkSession.getActiveSession() or session_builder(f"tickertone {args.command}").getOrCreate()
+    args.job(spark, args).show(_SHOWN_ROWS, truncate=False)
+
+
+def _run(spark: SparkSession, args: Namespace) -> DataFrame:
+    """build the feature table, then validate and train on it"""
+    paths = args.news, args.prices, _scorer(spark, args), args.features, args.model
+    return features.build_and_train(spark, *paths, args.symbol, args.in_order).orderBy("fold")
+
+
+def _features(spark: SparkSession, args: Namespace) -> DataFrame:
+    """build the feature table from raw news and prices"""
+    build = features.build_features_as_known if args.point_in_time else features.build_features
+    return build(spark, args.news, args.prices, _scorer(spark, args), args.features, args.symbol, args.in_order)
+
+
+def _train(spark: SparkSession, args: Namespace) -> DataFrame:
+    """validate walk-forward, refit and save"""
+    if args.early_stopping:
+        return training.train_until_no_gain(spark, args.features, args.model).orderBy("tree_count", ascending=False)
+    return training.train_from_file(spark, args.features, args.model).orderBy("fold", "class_name")
+
+
+def _cross_validate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """validate with folds that train on both sides, apart from a purge and an embargo"""
+    tables = training.cross_validate_file(spark, args.features, args.output, args.horizon, args.embargo)
+    return tables["report"].orderBy("fold", "class_name")
+
+
+def _score(spark: SparkSession, args: Namespace) -> DataFrame:
+    """predict every row"""
+    return scoring.score_file(spark, args.model, args.features, args.output, args.in_order, args.decimals)
+
+
+def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """classification report and confusion matrix"""
+    return scoring.evaluate_file(spark, args.model, args.features)
+
+
+def _backtest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """final capital of long-or-flat and of buy-and-hold"""
     if args.curves:
         write_csv(backtesting.backtest_file(spark, args.predictions, args.keys), args.curves)
     return backtesting.backtest_file_totals(spark, args.predictions, args.keys)
 
 
-def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
+def _score_news(spark: SparkSession, args: Namespace) -> DataFrame:
+    """score every headline of one large news file, numbered by its record"""
+    return score_news_file(spark, args.news, _scorer(spark, args), args.output)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """run Spark SQL in which sentiment(text) gives pos, neg and neu"""
+    result = query_files(spark, args.query, dict(args.table), _scorer(spark, args))
+    return write_csv(result, args.output) if args.output else result
+
+
+def _export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """write features as CSV files that are ordered across files"""
+    return features.export_in_order(spark, args.features, args.output).groupBy("file_no").count().orderBy("file_no")
+
+
+def _update(spark: SparkSession, args: Namespace) -> DataFrame:
+    """take in delivered news files and vendor responses, publish new predictions and count the changed signals"""
+    paths = update_run.UpdatePaths(args.news, args.prices, args.news_files, args.downloads, args.model)
+    release = update_run.apply_deliveries(spark, paths, _scorer(spark, args), args.output)
+    return release[update_run.SIGNAL_CHANGES].groupBy("signal_change").count()
+
+
+def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """add daily bars to a monthly archive, which other jobs take as their prices"""
+    archive = PriceArchive(spark, args.archive)
+    archive.add(read_files(spark, args.prices, PRICE_BARS, list(PRICE_BARS)))
+    return archive.read().selectExpr("count(*) AS bars", "min(trade_month) AS earliest", "max(trade_month) AS latest")
+
+
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """publish predictions and their backtest as the next release"""
+    number = publishing.publish_file(spark, args.predictions, args.store)
+    return ReleaseStore(spark, args.store).read(number)[publishing.BACKTEST].selectExpr(f"{number} AS release_no", "*")
+
+
+def _releases(spark: SparkSession, args: Namespace) -> DataFrame:
+    """list the releases of a store, after creating it or rolling it back if asked to"""
+    store = ReleaseStore(spark, args.store)
+    if args.create:
+        store.create()
+    if args.roll_back is not None:
+        store.roll_back(args.roll_back)
+    numbers = store.numbers()[::-1]
+    current = store.read().number if numbers else None
+    rows = [(number, ", ".join(store.read(number)), number == current) for number in numbers]
+    return small_table(spark, rows, {"release_no": "int", "tables": "string", "is_current": "boolean"})
+
+
+def _scorer(spark: SparkSession, args: Namespace) -> BatchScorer | LexiconScorer:
     if args.onnx_model:
-        return onnx_scorer(spark, args.onnx_model, args.label_order, args.batch_size)
+        return onnx_scorer(spark, args.onnx_model, args.label_order, args.batch_size, device=args.device)
+    if args.model_loader:
+        return BatchScorer(pkgutil.resolve_name(args.model_loader), args.batch_size, args.label_order)
     return read_lexicon(spark, args.token_weights)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tickertone", description=__doc__)
-    jobs = parser.add_subparsers(dest="job", required=True)
+def _add_scorer_options(command: ArgumentParser) -> None:
+    scorers = command.add_mutually_exclusive_group(required=True)
+    scorers.add_argument("--token-weights", metavar="PATH", help="table of token weights that scores the texts")
+    scorers.add_argument("--onnx-model", metavar="PATH", help="folder with model.onnx and tokenizer.json instead")
+    scorers.add_argument("--model-loader", metavar="MODULE:FUNCTION", help="function that gives any batch model")
+    command.add_argument("--label-order", nargs=3, choices=TONES, default=TONES, help="the model's outputs")
+    command.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="texts per call of the model")
+    command.add_argument("--device", help="cpu, cuda or cuda:N for the ONNX model (default: a GPU if there is one)")
+
 
-    def job(name: str, purpose: str, **paths: str) -> argparse.ArgumentParser:
-        command = jobs.add_parser(name, help=purpose, description=purpose)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tickertone", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def add(name: str, job: Job, **paths: str) -> ArgumentParser:
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
         for option, meaning in paths.items():
-            command.add_argument(f"--{option}", required=True, metavar="PATH", help=meaning)
+            command.add_argument(f"--{option.replace('_', '-')}", required=True, metavar="PATH", help=meaning)
         return command
 
-    raw = {"news": "wide daily news", "prices": "daily bars", "features": "feature folder to write"}
-    for command in (
-        job("run", "build the feature table, then validate and train on it", **raw, model="model folder to write"),
-        job("features", "build the feature table from raw news and prices", **raw),
-    ):
-        scorers = command.add_mutually_exclusive_group(required=True)
-        scorers.add_argument("--token-weights", metavar="PATH", help="table of token weights that scores the headlines")
-        scorers.add_argument("--onnx-model", metavar="PATH", help="folder with model.onnx and tokenizer.json instead")
-        command.add_argument("--label-order", nargs=3, choices=TONES, default=TONES, help="the ONNX model's outputs")
-        command.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="texts per call of the ONNX model")
-        command.add_argument("--in-order", action="store_true", help="order the rows across the feature files too")
-        command.add_argument("--symbol", help="the instrument, if the files have no symbol column")
-
-    job("train", "validate walk-forward, refit and save", features="labelled features", model="model folder to write")
-    job("score", "predict every row", model="saved model", features="features", output="prediction folder to write")
-    job("evaluate", "classification report and confusion matrix", model="saved model", features="labelled features")
-    backtest = job("backtest", "final capital of long-or-flat and of buy-and-hold", predictions="predictions")
+    raw = {"news": "wide daily news", "prices": "daily bars"}
+    run = add("run", _run, **raw, features="feature folder to write", model="model folder to write")
+    build = add("features", _features, **raw, features="feature folder to write")
+    build.add_argument("--point-in-time", action="store_true", help="use only what had been received by each day")
+    for command in (run, build):
+        command.add_argument("--symbol", help="the instrument to select, or to name files without a symbol column")
+
+    train = add("train", _train, features="labelled features", model="model folder to write")
+    train.add_argument("--early-stopping", action="store_true", help="grow trees only while they help on later dates")
+    folds = add("cross-validate", _cross_validate, features="labelled features", output="release store to publish to")
+    folds.add_argument("--horizon", type=int, default=1, help="dates that a label looks ahead")
+    folds.add_argument("--embargo", type=int, default=EMBARGO_DATES, help="dates left out after each test block")
+
+    score = add("score", _score, model="saved model", features="features", output="prediction folder to write")
+    score.add_argument("--decimals", type=int, help="round the features to this many decimals for the model")
+    add("evaluate", _evaluate, model="saved model", features="labelled features")
+    backtest = add("backtest", _backtest, predictions="predictions")
     backtest.add_argument("--keys", nargs="*", help="columns that name a series (default: symbol, if there is one)")
     backtest.add_argument("--curves", metavar="PATH", help="also write the daily equity curves here")
+
+    score_news = add("score-news", _score_news, news="wide daily news as CSV", output="Parquet folder to write")
+    sql = add("sql", _sql)
+    sql.add_argument("query")
+    sql.add_argument("--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="a table to read")
+    sql.add_argument("--output", metavar="PATH", help="also write the result here")
+    add("export", _export, features="features", output="folder to write")
+
+    deliveries = {"news_files": "table of delivered CSV files", "downloads": "table of vendor responses"}
+    update = add("update", _update, **raw, **deliveries, model="saved model", output="release store to publish to")
+    add("archive", _archive, prices="delivered daily bars", archive="archive folder")
+    add("publish", _publish, predictions="predictions", store="release store")
+    releases = add("releases", _releases, store="release store")
+    releases.add_argument("--create", action="store_true", help="let jobs publish their output at this path")
+    releases.add_argument("--roll-back", type=int, metavar="NUMBER", help="make this release current again")
+
+    for command in (run, build, score):
+        command.add_argument("--in-order", action="store_true", help="order the rows across the written files too")
+    for command in (run, build, score_news, sql, update):
+        _add_scorer_options(command)
     return parser

@@ -10,9 +10,11 @@ from tickertone.operators.latest import latest_rows
 from tickertone.operators.series import Series
 
 
-def backtest_file(spark: SparkSession, prediction_path: str, keys: Sequence[str] | None = None) -> DataFrame:
-    """Daily equity curves of the long-or-flat strategy and of buy-and-hold."""
-    return equity_curves(*_signals(spark, prediction_path, keys)).drop("row_id", "day_return")
+def backtest_file(
+    spark: SparkSession, prediction_path: str, keys: Sequence[str] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Daily equity curves of the long-or-flat strategy and of buy-and-hold, with the file's columns to ``keep``."""
+    return equity_curves(*_signals(spark, prediction_path, keys, keep)).drop("row_id", "day_return")
 
 
 def backtest_file_totals(spark: SparkSession, prediction_path: str, keys: Sequence[str] | None = None) -> DataFrame:
@@ -20,10 +22,12 @@ def backtest_file_totals(spark: SparkSession, prediction_path: str, keys: Sequen
     return final_values(*_signals(spark, prediction_path, keys))
 
 
-def _signals(spark: SparkSession, path: str, keys: Sequence[str] | None) -> tuple[DataFrame, Series]:
-    rows = read_predictions(spark, path, keys or ())
+def _signals(
+    spark: SparkSession, path: str, keys: Sequence[str] | None, keep: Sequence[str] = ()
+) -> tuple[DataFrame, Series]:
+    rows = read_predictions(spark, path, [*(keys or ()), *keep])
     if keys is None:
         keys = ["symbol"] if "symbol" in rows.columns else []
     series = Series(tuple(keys), "trade_date")
-    rows = rows.select("row_id", *series.columns, "day_return", "pred_label")
+    rows = rows.select("row_id", *series.columns, "day_return", "pred_label", *keep)
     return latest_rows(rows, series.columns, "row_id"), series

@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.jobs.inputs import read_bars, read_news
+from tickertone.jobs.inputs import read_bars, read_features_in_order, read_news
+from tickertone.jobs.price_archive import PriceArchive
 from tickertone.jobs.training import validate_and_train
 from tickertone.operators.features import feature_table
+from tickertone.operators.point_in_time import bar_versions, features_as_known
 from tickertone.operators.sentiment import Scorer
 from tickertone.operators.series import DAILY
-from tickertone.sources.csv_files import write_csv
+from tickertone.schemas import FEATURE_ROWS
+from tickertone.sources.csv_files import SINGLE_INSTRUMENT_HEADINGS, headings_of, read_numbered_csv, write_csv
+from tickertone.sources.outputs import require_apart
 from tickertone.sources.tables import spread
+from tickertone.sources.workspace import staged
 
 
 def build_features(
@@ -24,10 +29,49 @@ def build_features(
     """Write the feature table as CSV, replacing earlier output, and return it as written.
 
     Each file is ordered by symbol and date. With ``in_order``, which costs a shuffle, so are the files by name.
+    If neither input has a ``symbol`` column and none is given, they are one instrument's history; its features have
+    no symbol either, get the ``SINGLE_INSTRUMENT_HEADINGS`` and are always in order.
     """
-    news, bars = spread(read_news(spark, news_path, symbol), "row_id"), read_bars(spark, price_path, symbol)
-    features = feature_table(news, bars, scorer)
-    return write_csv((features.orderBy if in_order else features.sortWithinPartitions)(*DAILY.columns), feature_path)
+    require_apart(spark, feature_path, news_path, price_path)
+    news = spread(read_news(spark, news_path, symbol), "row_id")
+    bars = read_bars(spark, price_path, symbol, news)
+    if "symbol" in (*news.columns, *bars.columns):
+        return _write_features(feature_table(news, bars, scorer), feature_path, in_order)
+    features = feature_table(_as_one_instrument(news, "news_date"), _as_one_instrument(bars, "trade_date"), scorer)
+    return write_csv(features.drop("symbol").orderBy("trade_date"), feature_path, SINGLE_INSTRUMENT_HEADINGS)
+
+
+def build_features_as_known(
+    spark: SparkSession,
+    news_path: str,
+    price_path: str,
+    scorer: Scorer,
+    feature_path: str,
+    symbol: str | None = None,
+    in_order: bool = False,
+) -> DataFrame:
+    """Like ``build_features``, but each row from only what had been received by its day, and from all earlier bars.
+
+    Both inputs need ``received_at``, and the prices must hold every delivery, since superseded bars count too.
+    """
+    require_apart(spark, feature_path, news_path, price_path)
+    if PriceArchive(spark, price_path).exists():
+        raise ValueError(f"{price_path} is an archive, which keeps no superseded bars")
+    news = spread(read_news(spark, news_path, symbol), "row_id")
+    with staged(bar_versions(read_bars(spark, price_path, symbol))) as versions:
+        return _write_features(features_as_known(news, versions, scorer), feature_path, in_order)
+
+
+def export_in_order(spark: SparkSession, feature_path: str, output_path: str) -> DataFrame:
+    """Write all features as CSV files that, read by name, list them by symbol, date and load order.
+
+    Returns the records as the written files hold them, each with its ``record_no`` and ``file_no`` there. Ranges of
+    the sort keys divide the work, so a hot symbol spans several files.
+    """
+    require_apart(spark, output_path, feature_path)
+    features = read_features_in_order(spark, feature_path, ["trade_date"])
+    write_csv(features, output_path, headings_of(features))
+    return read_numbered_csv(spark, output_path, FEATURE_ROWS, ["trade_date"])
 
 
 def build_and_train(
@@ -50,3 +94,12 @@ def build_and_train(
         .withColumns({"feature_count": F.lit(features.count()).cast("bigint"), "test_up": F.col("support")})
         .select("fold", "feature_count", "test_start", "test_end", "train_rows", "test_rows", "test_up", "accuracy")
     )
+
+
+def _write_features(features: DataFrame, path: str, in_order: bool) -> DataFrame:
+    return write_csv((features.orderBy if in_order else features.sortWithinPartitions)(*DAILY.columns), path)
+
+
+def _as_one_instrument(rows: DataFrame, day: str) -> DataFrame:
+    """Gives all dated rows the empty symbol. Catalyst would fold a literal away and leave the joins without a key."""
+    return rows.withColumn("symbol", F.substring(F.col(day).cast("string"), 1, 0))

@@ -2,18 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.jobs.inputs import read_features
+from tickertone.jobs.inputs import read_features, read_features_in_order
 from tickertone.models.store import load_model
 from tickertone.models.trees import with_predictions
 from tickertone.operators.folds import labelled
 from tickertone.operators.metrics import class_report
-from tickertone.sources.csv_files import write_csv
+from tickertone.sources.csv_files import headings_of, write_csv
+from tickertone.sources.outputs import require_apart
 
 
-def score_file(spark: SparkSession, model_path: str, feature_path: str, output_path: str) -> DataFrame:
-    """Write every row with ``pred_prob`` and ``pred_label`` as CSV, replacing earlier output. Needs no label."""
+def score_file(
+    spark: SparkSession,
+    model_path: str,
+    feature_path: str,
+    output_path: str,
+    in_order: bool = False,
+    decimals: int | None = None,
+) -> DataFrame:
+    """Write every row with ``pred_prob`` and ``pred_label`` as CSV, replacing earlier output. Needs no label.
+
+    Columns keep their headings. With ``in_order``, and always for a single instrument without a ``symbol`` column, the
+    files list the rows by symbol, date and load order. ``decimals`` rounds the features for the model only.
+    """
+    require_apart(spark, output_path, feature_path)
     model = load_model(spark, model_path)
-    return write_csv(with_predictions(read_features(spark, feature_path, model.features), model), output_path)
+    rows = read_features(spark, feature_path, model.features)
+    if in_order or "symbol" not in rows.columns:
+        rows = read_features_in_order(spark, feature_path, model.features)
+    return write_csv(with_predictions(rows, model, decimals), output_path, headings_of(rows))
 
 
 def evaluate_file(spark: SparkSession, model_path: str, feature_path: str) -> DataFrame:

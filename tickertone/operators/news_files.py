@@ -55,6 +55,13 @@ def parsed_headlines(parsed: DataFrame) -> DataFrame:
     )
 
 
+def parsed_wide_news(parsed: DataFrame) -> DataFrame:
+    """The accepted records as wide news, with a ``row_id`` that orders them by file and then by record."""
+    slots = [unquote(F.col("slots")[index]).alias(slot) for index, slot in enumerate(SLOTS)]
+    accepted = parsed.where(F.isnotnull("slots"))
+    return accepted.select(F.struct("file_id", "record_no").alias("row_id"), "symbol", "news_date", "label", *slots)
+
+
 def file_report(files: DataFrame) -> DataFrame:
     """Per file: whether it can be loaded, the columns it lacks, and its records by verdict if it can."""
     verdicts = [

@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.concurrency import concurrently
 from tickertone.functions.dates import utc_midnight
 from tickertone.jobs.feature_refresh import FeatureRefresh
-from tickertone.jobs.features import build_features
+from tickertone.jobs.feature_sides import FeatureSides
+from tickertone.jobs.features import build_features, build_features_as_known, export_in_order
 from tickertone.jobs.inputs import read_features
 from tickertone.operators import audits
 from tickertone.operators.features import market_feature_table
-from tickertone.plans.inputs import export_csv, lexicon
+from tickertone.plans.inputs import export_csv, lexicon, wide_news
 from tickertone.schemas import FEATURE_ROWS
 from tickertone.sources.tables import read_table, table_path, write_table
 from tickertone.sources.workspace import new_folder
@@ -25,6 +27,26 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(spark, news_path, price_path, lexicon(spark, data_dir), new_folder(spark, "features"))
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a training table without hindsight: each day's features as they could be computed that evening."""
+    paths = table_path(data_dir, "news_days"), table_path(data_dir, "price_bars")
+    return build_features_as_known(spark, *paths, lexicon(spark, data_dir), new_folder(spark, "features-as-known"))
+
+
+def bucketed_feature_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with and without empty slots, each joined to the same stored prices without a shuffle."""
+    (news, bars), scorer = _raw_inputs(spark, data_dir), lexicon(spark, data_dir)
+    sides = FeatureSides(spark, new_folder(spark, "feature-sides"))
+    concurrently(
+        spark,
+        lambda: sides.store_prices(bars, news),
+        lambda: sides.store_sentiment("all_slots", wide_news(spark, data_dir), scorer),
+        lambda: sides.store_sentiment("filled_slots", wide_news(spark, data_dir), scorer, drop_empty=True),
+    )
+    variants = [sides.features(name).select(F.lit(name).alias("slots"), "*") for name in ("all_slots", "filled_slots")]
+    return variants[0].union(variants[1])
+
+
 def market_news_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write labelled features for every priced instrument from the news about the market index."""
     features = market_feature_table(*_raw_inputs(spark, data_dir), lexicon(spark, data_dir), MARKET_INDEX)
@@ -48,6 +70,12 @@ def feature_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_features(spark, path, list(FEATURE_ROWS))
 
 
+def export_features_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the feature rows as CSV files that are ordered across files, and list where each record stands."""
+    written = export_in_order(spark, table_path(data_dir, "feature_rows"), new_folder(spark, "ordered-features"))
+    return written.select("row_id", "symbol", "trade_date", "record_no", "file_no")
+
+
 def duplicate_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instrument days that would break a one-to-one join of raw news and prices, and whether their rows differ."""
     return audits.repeated_keys(*_raw_inputs(spark, data_dir))

@@ -1,8 +1,14 @@
 """The results of ``plans.features`` in DuckDB SQL."""
 
-from tickertone.plans.indicators_sql import ALL_SIX, DAILY_INDICATORS, ONE_STEP_CHANGES, with_indicators
+from tickertone.plans.indicators_sql import (
+    ALL_SIX,
+    DAILY_INDICATORS,
+    ONE_STEP_CHANGES,
+    last_indicators,
+    with_indicators,
+)
 from tickertone.plans.prices_sql import BARS_IN_NEWS_SPAN, DELIVERED_BARS, OHLCV, finite
-from tickertone.plans.sentiment_sql import DAILY_SENTIMENT
+from tickertone.plans.sentiment_sql import DAILY_SENTIMENT, FILLED_SLOT_SENTIMENT
 from tickertone.schemas import FEATURES, PRICES
 
 _VALUES = f"pos_avg, neu_avg, neg_avg, {OHLCV}, day_return, ema_10, sma_20, rsi_14, atr_14, volume_lag1"
@@ -70,3 +76,32 @@ LABEL_ALIGNMENT = f"""
     JOIN ({ONE_STEP_CHANGES}) USING (symbol, trade_date)
     WHERE label IN (0, 1) AND next_up IS NOT NULL AND close_change IS NOT NULL
     GROUP BY symbol"""
+
+RECORD_PLACES = """
+    SELECT row_id, symbol, trade_date, row_number() OVER (ORDER BY symbol, trade_date, row_id) AS record_no
+    FROM feature_rows"""
+
+FEATURE_VARIANTS = f"""
+    SELECT slots, symbol, trade_date, label, {_VALUES}
+    FROM (
+        SELECT 'all_slots' AS slots, * RENAME (news_date AS trade_date) FROM ({DAILY_SENTIMENT})
+        UNION ALL
+        SELECT 'filled_slots', * FROM ({FILLED_SLOT_SENTIMENT})
+    )
+    JOIN ({with_indicators(BARS_IN_NEWS_SPAN)}) USING (symbol, trade_date)
+    WHERE {ALL_SIX}"""
+
+# Every day's known history is a series of its own, named by a pair of symbol and day.
+_KNOWN_HISTORIES = f"""
+    SELECT {{'name': symbol, 'as_of': news_date}} AS symbol, trade_date, {OHLCV}
+    FROM ({DELIVERED_BARS}) AS bar JOIN known_days USING (symbol)
+    WHERE trade_date <= news_date AND timezone('UTC', received_at)::DATE <= news_date
+    QUALIFY bar_id = max(bar_id) OVER (PARTITION BY bar.symbol, news_date, trade_date)"""
+
+FEATURES_AS_KNOWN = f"""
+    WITH timely_news AS (SELECT * FROM news_days WHERE timezone('UTC', received_at)::DATE <= news_date),
+    known_days AS MATERIALIZED (WITH news_days AS (FROM timely_news) SELECT * FROM ({DAILY_SENTIMENT}))
+    SELECT known_days.symbol, trade_date, label, headline_count, {_VALUES}
+    FROM ({last_indicators(_KNOWN_HISTORIES)}) AS bar
+    JOIN known_days ON bar.symbol.name = known_days.symbol AND bar.symbol.as_of = news_date
+    WHERE trade_date = news_date AND {ALL_SIX}"""

@@ -23,26 +23,37 @@ def _mean(column: str, period: int) -> str:
     return f"CASE WHEN count({column}) OVER {frame} = {period} THEN avg({column}) OVER {frame} END"
 
 
-def _ema(span: int) -> str:
+def _ema(span: int, over: str = "OVER (PARTITION BY symbol ORDER BY bar_no)") -> str:
     """Folds all known closes so far, each as a pair of its bar number and its value."""
     alpha = f"(2 / {span + 1})"
     faded = f"pow(1 - {alpha}, bar[1] - state[1])"
-    closes = """nullif(list([bar_no::DOUBLE, close_price]) FILTER (close_price IS NOT NULL)
-        OVER (PARTITION BY symbol ORDER BY bar_no), [])"""
-    return f"""list_reduce({closes},
+    closes = f"nullif(list([bar_no::DOUBLE, close_price]) FILTER (close_price IS NOT NULL) {over}, [])"
+    return f"""list_reduce({closes if over else f"list_sort({closes})"},
         lambda state, bar: [bar[1], ({faded} * state[2] + {alpha} * bar[2]) / ({faded} + {alpha})])[2]"""
 
 
+_FRAMED = f"""{_mean("close_price", 20)} AS sma_20,
+    100 * {_mean("gain", 14)} / nullif({_mean("gain", 14)} + {_mean("loss", 14)}, 0) AS rsi_14,
+    {_mean("true_range", 14)} AS atr_14"""
+
+
 def with_indicators(bars: str, time: str = "trade_date") -> str:
     """A query's bars with the six indicators, null where undefined."""
     return f"""
-    SELECT * EXCLUDE (bar_no, previous, volume_lag1, gain, loss, true_range),
-        {_ema(10)} AS ema_10, {_mean("close_price", 20)} AS sma_20,
-        100 * {_mean("gain", 14)} / nullif({_mean("gain", 14)} + {_mean("loss", 14)}, 0) AS rsi_14,
-        {_mean("true_range", 14)} AS atr_14, volume_lag1
+    SELECT * EXCLUDE (bar_no, previous, volume_lag1, gain, loss, true_range), {_ema(10)} AS ema_10, {_FRAMED},
+        volume_lag1
     FROM ({_moves(bars, time)})"""
 
 
+def last_indicators(bars: str) -> str:
+    """The last daily bar of each series of a query, with the six indicators."""
+    return f"""
+    WITH moves AS MATERIALIZED ({_moves(bars, "trade_date")})
+    SELECT * FROM (SELECT *, {_FRAMED} FROM moves)
+    JOIN (SELECT symbol, max(bar_no) AS bar_no, {_ema(10, over="")} AS ema_10 FROM moves GROUP BY symbol)
+        USING (symbol, bar_no)"""
+
+
 DAILY_MOVES = _moves(DAILY_BARS, "trade_date")
 
 DAILY_INDICATORS = f"SELECT * FROM ({with_indicators(DAILY_BARS)}) WHERE {ALL_SIX}"

@@ -42,3 +42,12 @@ STAGED_SCORES = f"""{_walk(f"SELECT * FROM ({FINITE_FEATURE_ROWS}) WHERE label I
         FROM leaves JOIN inputs USING (row_id)
     )
     GROUP BY ALL"""
+
+
+def with_rounded_predictions(features: str) -> str:
+    """A query's features with the saved model's predictions for their values at eight decimals."""
+    rounded = ", ".join(f"CASE WHEN isfinite({name}) THEN round({name}, 8) END AS {name}" for name in FEATURES)
+    return f"""
+    WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM ({features}))
+    SELECT numbered.* EXCLUDE (row_no), pred_prob, pred_label
+    FROM numbered JOIN ({with_predictions(f"SELECT row_no, {rounded} FROM numbered", "row_no")}) USING (row_no)"""

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tickertone.functions.dates import utc_midnight
 from tickertone.jobs.ingest import convert_model_outputs
 from tickertone.jobs.score_store import ScoreStore, distill
-from tickertone.models.transformer import onnx_scorer
+from tickertone.jobs.sentiment_in_sql import OUTLET_HEADLINES, tone_by_outlet
+from tickertone.models.transformer import BatchScorer, onnx_scorer
 from tickertone.operators import outside_scores, sentiment
 from tickertone.plans.inputs import lexicon, wide_news
 from tickertone.plans.news import load_headlines
 from tickertone.schemas import TONES
-from tickertone.sources.tables import read_table, spread
+from tickertone.sources.tables import read_parquet, read_table, spread, table_path
 from tickertone.sources.workspace import new_folder
 
 LAST_QUARTER_START = date(2023, 10, 1)
@@ -35,6 +36,14 @@ def score_text_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumns(sentiment.probabilities()).select("doc_id", "tokens_used", "truncated", *TONES)
 
 
+def outlet_sentiment_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean tone of each publisher, from a batch model that SQL calls and whose first output is the neutral one."""
+    output_order = ("neu", "pos", "neg")
+    classifier = lexicon(spark, data_dir).classifier(output_order)
+    feed = read_parquet(spark, table_path(data_dir, "headline_feed"), OUTLET_HEADLINES, list(OUTLET_HEADLINES))
+    return tone_by_outlet(feed, BatchScorer(lambda: classifier, output_order=output_order))
+
+
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and mean sentiment per instrument and day, over all 25 slots of all its rows."""
     return sentiment.sentiment_by_day(wide_news(spark, data_dir), lexicon(spark, data_dir)).drop("row_id")

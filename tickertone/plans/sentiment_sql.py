@@ -26,16 +26,22 @@ def _with_logits(rows: str) -> str:
     FROM texts LEFT JOIN sums USING (headline)"""
 
 
-def _scored(rows: str) -> str:
+def scored(rows: str) -> str:
+    """Add the probabilities of the column ``headline``."""
     return f"SELECT * EXCLUDE (z, token_count), {_PROBABILITIES} FROM ({_with_logits(rows)})"
 
 
-SCORED_HEADLINES = _scored(HEADLINES)
+SCORED_HEADLINES = scored(HEADLINES)
 
-SCORED_FEED = _scored(FEED_HEADLINES)
+SCORED_FEED = scored(FEED_HEADLINES)
 
 ATTRIBUTED_FEED = f"SELECT * FROM ({SCORED_FEED}) WHERE symbol IS NOT NULL AND published_at IS NOT NULL"
 
+OUTLET_SENTIMENT = f"""
+    SELECT outlet, count(*) AS headline_count, {MEANS}
+    FROM ({scored("SELECT DISTINCT headline_id, outlet, coalesce(headline, '') AS headline FROM headline_feed")})
+    GROUP BY outlet"""
+
 SCORED_DOCUMENTS = f"""
     SELECT doc_id, least(token_count, 512)::INT AS tokens_used, token_count > 512 AS truncated, {_PROBABILITIES}
     FROM ({_with_logits("SELECT doc_id, coalesce(text, '') AS headline FROM documents")})"""

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import profiling, studies
+from tickertone.operators.event_study import abnormal_returns
 from tickertone.operators.latest import latest_rows
 from tickertone.operators.news import attributed, cleaned
 from tickertone.operators.sentiment import with_sentiment
 from tickertone.operators.series import DAILY
+from tickertone.plans.features import MARKET_INDEX
 from tickertone.plans.inputs import daily_bars, lexicon, second_bars
-from tickertone.plans.sentiment import daily_sentiment
+from tickertone.plans.sentiment import daily_sentiment, daily_sentiment_filled_slots
 from tickertone.schemas import FEATURES
 from tickertone.sources.tables import read_table, spread
 
@@ -51,3 +53,8 @@ def headline_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     # Scoring before repeats are dropped keeps the texts out of every shuffle that follows.
     scored = with_sentiment(cleaned(feed), lexicon(spark, data_dir)).select(*keys, "pos", "neg").dropDuplicates(keys)
     return studies.with_price_reaction(scored, second_bars(spark, data_dir))
+
+
+def news_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How instruments move around days of strongly positive or negative news, beyond what the index explains."""
+    return abnormal_returns(daily_sentiment_filled_slots(spark, data_dir), daily_bars(spark, data_dir), MARKET_INDEX)

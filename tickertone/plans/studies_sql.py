@@ -1,9 +1,9 @@
 """The results of ``plans.studies`` in DuckDB SQL."""
 
 from tickertone.plans.features_sql import FINITE_FEATURE_ROWS
-from tickertone.plans.indicators_sql import DAILY_MOVES
+from tickertone.plans.indicators_sql import DAILY_MOVES, ONE_STEP_CHANGES
 from tickertone.plans.prices_sql import SECOND_BARS
-from tickertone.plans.sentiment_sql import ATTRIBUTED_FEED, DAILY_SENTIMENT
+from tickertone.plans.sentiment_sql import ATTRIBUTED_FEED, DAILY_SENTIMENT, FILLED_SLOT_SENTIMENT
 from tickertone.schemas import FEATURES
 
 
@@ -92,3 +92,33 @@ PRICE_REACTIONS = f"""
     FROM ({ATTRIBUTED_FEED}) AS news
     ASOF LEFT JOIN bars AS earlier ON news.symbol = earlier.symbol AND published_at > earlier.bar_time
     ASOF LEFT JOIN bars AS later ON news.symbol = later.symbol AND published_at + INTERVAL 1 HOUR <= later.bar_time"""
+
+ABNORMAL_RETURNS = f"""
+    WITH returns AS MATERIALIZED (
+        SELECT symbol, trade_date, day_return FROM ({ONE_STEP_CHANGES}) WHERE day_return IS NOT NULL
+    ),
+    series AS MATERIALIZED (
+        SELECT own.symbol, trade_date, own.day_return, market.day_return AS market_return,
+            row_number() OVER (PARTITION BY own.symbol ORDER BY trade_date) AS row_no
+        FROM returns AS own JOIN returns AS market USING (trade_date)
+        WHERE own.symbol <> '^QZMX' AND market.symbol = '^QZMX'
+    ),
+    around AS MATERIALIZED (
+        SELECT symbol, news_date AS event_date, net_sentiment, row_no - event_no AS place, day_return, market_return
+        FROM (
+            SELECT symbol, news_date, round(pos_avg - neg_avg, 8) AS net_sentiment, row_no AS event_no
+            FROM ({FILLED_SLOT_SENTIMENT}) JOIN series USING (symbol)
+            WHERE news_date = trade_date AND abs(net_sentiment) >= 0.5
+        )
+        JOIN series USING (symbol) WHERE place BETWEEN -125 AND 5
+    ),
+    lines AS (
+        SELECT symbol, event_date, count(*) AS baseline_rows, regr_intercept(day_return, market_return) AS alpha,
+            regr_slope(day_return, market_return) AS beta
+        FROM around WHERE place <= -6 GROUP BY ALL HAVING count(*) >= 20 AND count(DISTINCT market_return) > 1
+    )
+    SELECT symbol, event_date, net_sentiment, baseline_rows, alpha, beta,
+        sum(abnormal) FILTER (place BETWEEN -5 AND -1) AS abnormal_before,
+        sum(abnormal) FILTER (place = 0) AS abnormal_day, sum(abnormal) FILTER (place > 0) AS abnormal_after
+    FROM (SELECT *, day_return - alpha - beta * market_return AS abnormal FROM around NATURAL JOIN lines)
+    GROUP BY ALL HAVING max(place) = 5"""
