@@ -6,46 +6,18 @@ from functools import cache
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import as_bag, prose, with_clashing_columns
+from tests.llm.plain_wrapper import plain_texts
+from tests.llm.sites import LAYOUTS, SITES, anchored, site_page
 from tickertone.llm import queries
-from tickertone.llm.html_extraction import main_texts
+from tickertone.llm.html_extraction import aligned_shapes, main_texts
 from tickertone.llm.page_tree import Node, parse_page
-from tickertone.llm.wrappers import Wrapper, simple_tree_matching
+from tickertone.llm.tree_matching import simple_tree_matching
+from tickertone.llm.wrappers import shape_of
 from tickertone.sources.tables import small_table
-
-LEGAL = "These terms apply to every reader of this site. " * 40
-# Sites made up for the test. All but the first use class names that give nothing away.
-LAYOUTS = {
-    "marked": """<header><h1>Site</h1></header><nav>{menu}</nav><div class="cookie-notice">{noise}</div><main><article>
-        <header><h1>{title}</h1></header>{body}<div class="ad">{noise}</div><form><p>{noise}</p></form>
-        <section id="comments">{comments}</section></article></main><aside>{noise}</aside><footer>{noise}</footer>""",
-    "unmarked": f"""<div class="a">{{menu}}</div><div class="b"><div class="c"><h1>{{title}}</h1>{{body}}<p>Thanks for
-        reading us.</p><ul>{{menu}}</ul></div><div class="d">{{noise}}</div><div class="e">{{comments}}</div></div>
-        <div class="f"><p>{LEGAL}</p></div>""",
-    "title apart": """<div>{menu}</div><div><div class="t"><h1>{title}</h1></div><div class="u">{body}</div>
-        <div class="v">{noise}</div></div><div>Imprint</div>""",
-    "table": f"""<table><tr><td>{{menu}}<td><h2>{{title}}</h2>{{body}}<td>{{noise}}<tr><td>{LEGAL}</table>""",
-    "wrapped in a form": """<form class="has-sidebar"><div>{menu}</div><div><h1>{title}</h1>{body}</div></form>""",
-}
-
-
-def site_page(layout, seed):
-    title, paragraphs = prose(seed, 5), [prose(100 * seed + no, 40) for no in range(2 + seed % 4)]
-    source = LAYOUTS[layout].format(
-        title=title,
-        body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
-        menu="".join(f'<li><a href="/{no}">{prose(seed + no, 2)}</a>' for no in range(3 + seed % 3)),
-        noise=prose(-seed, 12),
-        comments="".join(f"<div><p>{prose(7 * seed + no, 15)}</p></div>" for no in range(seed % 4)),
-    )
-    return source, "\n".join([title, *paragraphs])
-
-
-def extracted(sources):
-    parsed = list(map(parse_page, sources))
-    wrapper = Wrapper(parsed)
-    return ["\n".join(wrapper.article(page)) for page in parsed]
+from tickertone.sources.workspace import materialize
 
 
 def pages(spark, rows):
@@ -68,67 +40,52 @@ def test_tree_matching_equals_the_recursive_definition():
         return max(heads + best(ones[1:], others[1:]), best(ones[1:], others), best(ones, others[1:]))
 
     for one, other in ((tree(3), tree(3)) for _ in range(200)):
-        assert simple_tree_matching(one, other)[0] == best((one,), (other,))
-
-
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_wrapper_leaves_exactly_the_article(layout):
-    sources, articles = zip(*(site_page(layout, seed) for seed in range(1, 9)))
-    assert extracted(sources) == list(articles)
-
-
-@pytest.mark.parametrize("layout", ['<div class="a">{0}</div><div class="b">{1}</div>', "<div>{0}{1}</div>"])
-def test_unmarked_comments_go_even_if_longer_than_the_article_but_sections_stay(layout):
-    def items(form, seed, words):
-        texts = [(prose(seed + no, 2), prose(-seed - no, words)) for no in range(3)]
-        return "".join(form.format(*pair) for pair in texts), "\n".join(text for pair in texts for text in pair)
+        matching = simple_tree_matching(one, other)
+        assert len(matching) == best((one,), (other,))
+        for mine, theirs in matching.items():
+            places = [theirs.children.index(matching[child]) for child in mine.children if child in matching]
+            assert mine.tag == theirs.tag and places == sorted(set(places))
 
-    sections = [items('<div class="s"><h2>{}</h2><p>{}</p></div>', 10 * seed, 30) for seed in range(5)]
-    comments = [items('<div class="c"><span>{}</span><p>{}</p></div>', 100 + 10 * seed, 90) for seed in range(5)]
-    sources = [layout.format(section[0], comment[0]) for section, comment in zip(sections, comments)]
-    assert extracted(sources) == [article for _, article in sections]
 
+def test_thousands_of_like_siblings_are_matched_in_full():
+    rows = "<div><p>a</p></div><div><ul>b</ul></div>" * 1000
+    one, other = (parse_page(source).root for source in (f"<div>x</div>{rows}", f"{rows}<div><h2>y</h2></div>"))
+    assert len(simple_tree_matching(one, other)) == 4001
 
-@pytest.mark.parametrize("longest", ["intro", "usage", "faq"])
-@pytest.mark.parametrize(("outer", "inner"), [("main", "section"), ("main", "div"), ("div", "section")])
-def test_parts_with_different_names_all_stay_without_an_article_element(outer, inner, longest):
-    def page(seed):
-        names = ("intro", "usage", "faq")
-        texts = [prose(10 * seed + no, 90 if name == longest else 20) for no, name in enumerate(names)]
-        parts = [f'<{inner} id="{name}"><p>{text}</p></{inner}>' for name, text in zip(names, texts)]
-        replies = "".join(f"<div><b>{prose(seed + no, 2)}</b><p>{prose(-seed - no, 30)}</p></div>" for no in range(3))
-        source = f"""<{outer}><h1>{prose(seed, 5)}</h1>{parts[0]}<aside>{prose(-seed, 9)}</aside>{parts[1]}
-            <{inner} id="a"><a href="/">{prose(-seed, 4)}</a></{inner}><{inner} id="b"><p>{LEGAL}</p></{inner}>
-            {parts[2]}<{inner} id="c">{replies}</{inner}></{outer}><div class="d">{prose(-seed, 12)}</div>"""
-        return source, "\n".join([prose(seed, 5), *texts])
 
-    sources, articles = zip(*map(page, range(1, 7)))
-    assert extracted(sources) == list(articles)
+@pytest.fixture(scope="module")
+def extracted(spark):
+    """The texts of all made-up sites by their ids, from one run in which each site is a host."""
+    hosts = {name: f"http://{number}.example/" for number, name in enumerate(SITES)}
+    rows = [(no, hosts[name], source) for name, site in SITES.items() for no, (source, _) in enumerate(site)]
+    found = sorted(main_texts(pages(spark, rows)).collect())
+    return {name: [row.text for row in found if row.url == url] for name, url in hosts.items()}
 
 
-@pytest.mark.parametrize("bound", ["article", "main"])
-def test_an_article_or_main_element_keeps_out_the_sections_beside_it(bound):
-    layout = f'<section id="a"><{bound}><p>{{}}</p></{bound}></section><section id="b"><p>{{}}</p></section>'
-    sources = [layout.format(prose(seed), prose(100 + seed, 12)) for seed in range(5)]
-    assert extracted(sources) == [prose(seed) for seed in range(5)]
+@pytest.mark.parametrize("name", SITES)
+def test_exactly_the_article_is_left(extracted, name):
+    assert extracted[name] == [article for _, article in SITES[name]]
 
 
 def test_constant_text_is_known_only_from_the_other_pages():
-    assert "Thanks for reading us." in extracted([site_page("unmarked", 3)[0]])[0]
+    assert "Thanks for reading us." in plain_texts([site_page("unmarked", 3)[0]])[0]
 
 
-def test_copies_and_versions_of_one_article_keep_it():
-    source, article = site_page("marked", 1)
-    assert extracted([source] * 5) == [article] * 5
-    versions = [source.replace('<div class="ad">', f'<p>Update {no}</p><div class="ad">') for no in range(5)]
-    assert extracted(versions) == [f"{article}\nUpdate {no}" for no in range(5)]
+def test_a_host_of_all_distinct_shapes_is_aligned_by_many_tasks_with_few_slots(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    shapes = [(0, no, no, shape_of(parse_page(anchored(no)[0]).root)) for no in range(1, 801)]
+    layout = dict.fromkeys(("host", "shape_hash", "content_hash"), "bigint") | {"shape": "string"}
+    largest_tasks = []
 
+    def store(rows):
+        written = materialize(rows.withColumn("task", F.spark_partition_id()), "shapes")
+        largest_tasks.append(max(as_bag(written.select("task")).values()))
+        return written.drop("task")
 
-def test_references_white_space_and_broken_markup():
-    source = """<title>T</title><style>p{}</style><script>x="</p>"</script><article><h1> A &amp;\n B&#33; </h1>
-        <p><b>in<i>line</b> text<br>next<p>1 < 2 &eacute;<!-- gone --><span hidden>gone</span> on<![odd]>
-        <ul><li>one<li>two</ul>bare<p>same<p>same</div></article><p cut="""
-    assert extracted([source]) == ["A & B!\ninline text\nnext\n1 < 2 é on\none\ntwo\nbare\nsame\nsame"]
+    aligned = aligned_shapes(small_table(spark, shapes, layout), store).collect()
+    assert len(aligned) == len({shape for *_, shape in shapes}) == 800 and max(largest_tasks) < 200
+    assert len({slot for row in aligned for slot in row.slots}) < 40
 
 
 @settings(max_examples=300)
@@ -136,7 +93,7 @@ def test_references_white_space_and_broken_markup():
     "<p> </p> <div> </div> <li> <td> <h1> <article> <nav> <a,href=x> </a> <svg> <br/> <!-- --> <![ < > &#x; x y".split()
 )), max_size=4))
 def test_any_markup_gives_text(soups):
-    assert len(extracted("".join(parts).replace(",", " ") for parts in soups)) == len(soups)
+    assert len(plain_texts("".join(parts).replace(",", " ") for parts in soups)) == len(soups)
 
 
 @pytest.mark.parametrize("options", [{}, {"cohort_pages": 20}, {"cohort_chars": 100_000}])
@@ -167,7 +124,7 @@ def test_a_host_in_many_partitions_gives_the_texts_of_one_wrapper_over_all_its_p
     sources += [*map(discussed, range(0, 50, 10)), *[sources[12]] * 100]
     rows = [(no, f"http://mixed.example/{no}", source) for no, source in enumerate(sources)]
     found = main_texts(pages(spark, rows).repartition(7), cohort_pages=3).collect()
-    assert [row.text for row in sorted(found)] == extracted(sources)
+    assert [row.text for row in sorted(found)] == plain_texts(sources)
 
 
 def test_odd_rows(spark):

@@ -3,42 +3,43 @@
 import json
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickertone.llm import wrappers
 from tickertone.llm.batches import as_strings, blocks
-from tickertone.llm.page_tree import Block, Page, parse_page
+from tickertone.llm.page_tree import HINTED, Block, Page, parse_page
 from tickertone.llm.urls import host_of
+from tickertone.operators.skew import join_per_key
 from tickertone.schemas import require_columns
-from tickertone.sources.workspace import materialize, staged
+from tickertone.sources.workspace import Relay, materialize, staged
 
 _PARSED = """shape string, shape_hash bigint, content_hash bigint, text string, node_nos array<int>,
-    link_chars array<int>,
-    sightings array<struct<node_no: int, text_hash: bigint, fills: int, chars: int, link_chars: int>>"""
-_ALIGNED = "host bigint, shape_hash bigint, fields array<int>, headings array<int>, slots array<int>"
-_ALIGNED_PER_BATCH = 256
+    link_chars array<int>, sightings array<struct<
+        node_no: int, text_hash: bigint, pages: int, comment_pages: int, chars: int, link_chars: int>>"""
+_LANES = 4096
 
 
 def main_texts(pages: DataFrame, cohort_pages: int = 64, cohort_chars: int = 8 << 20) -> DataFrame:
     """Per row of pages (``page_id``, ``url``, ``html``): ``page_id``, ``url`` and the article as ``text``.
 
-    Every page is parsed once, where it is read, and kept in the shared folder. The distinct tree shapes of a host
-    are aligned to one template, and the texts of its slots are counted over all pages of the host. Constant text is
-    template. Of the varying slots, those that the markup calls furniture, lists of links or of comments, and those
-    outside the article's element are left out too, since menus and adverts also vary. Without an ``article``
-    element, the article takes in all of its ``main`` and its sibling sections. Blocks are joined by one line break.
-    A task works on a cohort of at most ``cohort_pages`` pages and ``cohort_chars`` of UTF-8 at a time, or on one
-    longer page; no result depends on either.
-
-    Null HTML, and a page without an article, give empty text. Pages without a host count as one host. A host with
-    fewer than three different pages has no constant text and relies on the other rules. Repeated rows each get
-    their row and are no evidence of a template.
+    Every page is parsed once, where it is read, and kept in the shared folder. ``aligned_shapes`` gives each node a
+    slot, and the texts of each slot are counted over all pages of the host. Constant text is template. Of the varying
+    slots, lists of links or of comments and those outside the article's element are left out too, since menus and
+    adverts also vary. So is what tags and roles call furniture, and what a whole class or id hints to be, unless the
+    slots show it to be the article or one of its sections. Without an ``article`` element, the article takes in all of
+    its ``main`` and its sibling sections; of other containers that tie, the first is taken. Blocks are joined by one
+    line break. A task works on a cohort of at most ``cohort_pages`` pages and ``cohort_chars`` of UTF-8 at a time, or
+    on one longer page; no result depends on either, nor on the partitioning.
+
+    Pages of any length, depth and width are read whole. Null HTML, and a page without an article, give empty text.
+    Pages without a host count as one host. A host with fewer than three different pages has no constant text and
+    relies on the other rules. Repeated rows each get their row and are no evidence of a template. Extra columns are
+    left out, and an empty table gives an empty one.
     """
     require_columns(pages, ["page_id", "url", "html"], "pages")
     pages = pages.selectExpr("page_id", "CAST(url AS string)", "CAST(html AS string)").select(
@@ -57,23 +58,36 @@ def main_texts(pages: DataFrame, cohort_pages: int = 64, cohort_chars: int = 8 <
         return rows.select(*kept, *read).mapInArrow(apply, schema)
 
     parsed = materialize(per_page(pages, ["page_id", "url", "host"], ["html"], _parse, _PARSED), "parsed-pages")
-    with staged(_aligned(parsed)) as aligned:
-        shapes = aligned.where("shape_hash IS NOT NULL").select("host", "shape_hash", "slots")
+    with Relay() as relay:
+        shapes = aligned_shapes(parsed, relay.pass_on)
         with staged(_slot_totals(parsed, shapes)) as totals:
-            comments = _comment_slots(aligned.where("shape_hash IS NULL"), totals)
-            facts = materialize(_facts_by_shape(shapes, totals, comments), "slot-facts")
+            facts = materialize(_facts_by_shape(shapes, totals), "slot-facts")
     informed = parsed.join(facts, ["host", "shape_hash"], "left").withColumn(
         "details", F.to_json(F.struct("node_nos", "link_chars", "facts"), {"ignoreNullFields": "true"})
     )
     return per_page(informed, ["page_id", "url"], ["text", "shape", "details"], _extract, "text string")
 
 
+def aligned_shapes(parsed: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``slots`` of every distinct shape of a host, from ``host``, ``shape``, ``shape_hash`` and ``content_hash``.
+
+    Every shape is matched against the most typical one of its host. Shapes that then differ from it in the same main
+    part share a layout, and are matched again, against the most typical one among them. So a task holds two trees at
+    a time, and a host's shapes spread over any number of tasks. ``store`` writes down each step's result.
+    """
+    shapes = store(_profiled(parsed)).selectExpr("*", "0L AS layout", "CAST(NULL AS array<bigint>) AS slots")
+    by_host = store(_matched_to_guides(shapes))
+    return store(_matched_to_guides(by_host).select("host", "shape_hash", "slots"))
+
+
 def _parse(html: str) -> tuple:
-    page = wrappers.without_furniture(parse_page(html))
+    page = wrappers.without_marked(parse_page(html))
     shape, text = wrappers.shape_of(page.root), "\n".join(block.text for block in page.blocks)
+    # Copies of a page may differ in their adverts.
+    content = "\n".join(block.text for block in wrappers.without_marked(page, HINTED).blocks)
     numbers = {node: node_no for node_no, node in enumerate(page.root.walk())}
     places = [numbers[block.node] for block in page.blocks], [block.link_chars for block in page.blocks]
-    return shape, wrappers.text_hash(shape), wrappers.text_hash(text), text, *places, wrappers.sightings(page)
+    return shape, wrappers.text_hash(shape), wrappers.text_hash(content), text, *places, wrappers.sightings(page)
 
 
 def _extract(text: str, shape: str, details: str) -> tuple[str]:
@@ -87,44 +101,61 @@ def _extract(text: str, shape: str, details: str) -> tuple[str]:
     return ("\n".join(wrappers.article_of(page, facts)),)
 
 
-def _aligned(parsed: DataFrame) -> DataFrame:
-    """Per shape of a host, the ``slots`` of its nodes; and, without a ``shape_hash``, the repeats of its template.
+def _profiled(parsed: DataFrame) -> DataFrame:
+    """Each distinct shape with its ``typicality``, and the names that no other page has, which are not compared.
 
-    Only distinct shapes, without text, go to the task of a host. The fullest come first and lay out the template.
+    A name counts for a shape as far as more than half of the host's pages have it, and against it as far as fewer do.
     """
-    schema = StructType.fromDDL(_ALIGNED)
-    layout = to_arrow_schema(schema)
+    shape = ["host", "shape_hash"]
+    counts = parsed.groupBy(*shape).agg(F.count_distinct("content_hash").alias("pages"))
+    shapes = parsed.select(*shape, "shape").distinct().join(counts, shape)
+    names = F.array_distinct(F.transform(F.from_json("shape", "array<array<string>>"), lambda node: node[1]))
+    uses = shapes.select(*shape, "pages", F.explode(names).alias("name"))
+    users = uses.groupBy("host", "name").agg(F.sum("pages").alias("users"))
+    # The root of every page has the empty name, so the most users are all the host's pages.
+    profiles = join_per_key(uses, users, ["host", "name"]).groupBy(*shape).agg(
+        (2 * F.sum("users") - F.count("*") * F.max("users")).alias("typicality"),
+        F.collect_list(F.when(F.col("users") == 1, F.col("name"))).alias("own_names"),
+    )
+    return shapes.join(profiles, shape)
+
 
-    def aligned_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        shapes = (row for batch in batches for row in batch.to_pylist())
-        for host, own in groupby(shapes, key=lambda row: row["host"]):
-            template = wrappers.Template()
-            for row in own:
-                yield host, row["shape_hash"], None, None, template.align(wrappers.tree_of(row["shape"]))
-            yield from ((host, None, *repeat) for repeat in template.repeats())
+def _matched_to_guides(shapes: DataFrame) -> DataFrame:
+    """The shapes with the ``slots`` and ``layout`` from matching each against the most typical one of its layout."""
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = aligned_rows(batches)
-        while part := list(islice(rows, _ALIGNED_PER_BATCH)):
-            yield _batch(zip(*part), layout)
+    @F.arrow_udf("slots array<bigint>, layout bigint")
+    def align(trees: pa.Array, guides: pa.Array) -> pa.Array:
+        results = []
+        for pair in zip(trees, guides):
+            own, guide = (each.as_py() for each in pair)
+            roots = [wrappers.tree_of(each["shape"], set(each["own_names"])) for each in (own, guide)]
+            results.append(wrappers.aligned(*roots, guide["slots"]))
+        return pa.array(results, pa.struct({"slots": pa.list_(pa.int64()), "layout": pa.int64()}))
 
-    distinct = parsed.select("host", "shape_hash", "shape").distinct().repartition("host")
-    return distinct.sortWithinPartitions("host", -F.length("shape"), "shape").mapInArrow(align, schema)
+    layout, tree = ["host", "layout"], F.struct("shape", "own_names", "slots")
+    guides = shapes.groupBy(*layout).agg(F.max_by(tree, F.struct("typicality", "pages", "shape_hash")).alias("guide"))
+    # A guide is copied to every lane that holds shapes of its layout, which spreads a large host over all of them.
+    dealt = shapes.withColumn("lane", F.pmod("shape_hash", _LANES))
+    copies = dealt.select(*layout, "lane").distinct().join(guides, layout)
+    matched = dealt.join(copies, [*layout, "lane"]).withColumn("alignment", align(tree, "guide"))
+    return matched.select(*shapes.drop("slots", "layout").columns, "alignment.*")
 
 
 def _slot_totals(parsed: DataFrame, shapes: DataFrame) -> DataFrame:
     """Per slot of a host that holds text, its sizes and constant texts. Copies of a page are one witness."""
+
+    def with_slot(sighting: Column) -> Column:
+        return sighting.withField("slot", F.get("slots", sighting["node_no"]))
+
     seen = (
         parsed.groupBy("host", "content_hash")
         .agg(F.min(F.struct("shape_hash", "sightings")).alias("witness"))
         .select("host", "witness.*")
         .join(shapes, ["host", "shape_hash"])
-        .select("host", "slots", F.inline("sightings"))
-        .withColumn("slot", F.get("slots", "node_no"))
-    )
-    sizes = seen.groupBy("host", "slot").agg(
-        F.sum("fills").alias("pages"), F.sum("chars").alias("chars"), F.sum("link_chars").alias("link_chars")
+        .select("host", F.inline(F.transform("sightings", with_slot)))
     )
+    amounts = [F.sum(name).alias(name) for name in ("pages", "comment_pages", "chars", "link_chars")]
+    sizes = seen.groupBy("host", "slot").agg(*amounts)
     constants = (
         seen.groupBy("host", "slot", "text_hash")
         .agg(F.count("*").alias("witnesses"), F.expr("sum(chars - link_chars)").alias("plain_chars"))
@@ -138,28 +169,10 @@ def _slot_totals(parsed: DataFrame, shapes: DataFrame) -> DataFrame:
     return sizes.join(constants, ["host", "slot"], "left").withColumn("varying_chars", varying_chars)
 
 
-def _comment_slots(repeats: DataFrame, totals: DataFrame) -> DataFrame:
-    """The slots of the repeats that have a short byline, more text, and no heading of an article."""
-    repeats = repeats.withColumn("item", F.col("fields")[0])
-    is_short = F.col("chars") <= wrappers.BYLINE_CHARS * F.col("pages")
-    comments = (
-        repeats.select("host", "item", "headings", F.posexplode("fields").alias("place", "slot"))
-        .withColumn("is_heading", F.array_contains("headings", F.col("slot")))
-        .join(totals, ["host", "slot"])
-        .groupBy("host", "item")
-        .agg(((F.count("*") > 1) & F.min_by(is_short, "place") & ~F.bool_or("is_heading")).alias("in_comments"))
-        .where("in_comments")
-    )
-    slots = repeats.join(comments, ["host", "item"]).select("host", F.explode("slots").alias("slot"), "in_comments")
-    return slots.distinct()
-
-
-def _facts_by_shape(shapes: DataFrame, totals: DataFrame, comments: DataFrame) -> DataFrame:
+def _facts_by_shape(shapes: DataFrame, totals: DataFrame) -> DataFrame:
+    nodes = shapes.select("host", "shape_hash", F.posexplode("slots").alias("node_no", "slot"))
     return (
-        shapes.select("host", "shape_hash", F.posexplode("slots").alias("node_no", "slot"))
-        .join(totals, ["host", "slot"], "left")
-        .join(comments, ["host", "slot"], "left")
-        .where("pages IS NOT NULL OR in_comments")
+        nodes.join(totals, ["host", "slot"])
         .groupBy("host", "shape_hash")
         .agg(F.collect_list(F.struct("node_no", *wrappers.SlotFacts._fields)).alias("facts"))
     )

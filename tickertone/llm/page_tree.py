@@ -1,7 +1,7 @@
 """The block structure of an HTML page, folded so that pages of one template look alike."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -29,42 +29,54 @@ _SIBLINGS_WITHIN = {
 }
 _ENDS_OPEN = {tag: (kind, enclosing) for kind, enclosing in _SIBLINGS_WITHIN.items() for tag in kind}
 
-# Elements, roles and words in classes and ids by which pages mark what surrounds their article.
+# What an element's markup says about it. Tags and roles state furniture, whereas classes and ids only hint at it.
+UNMARKED, HINTED, HINTED_COMMENTS, FURNITURE = range(4)
+
+# Elements, roles and words by which pages mark what surrounds their article.
 _FURNITURE_TAGS = frozenset("nav aside footer form menu dialog".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies dialog footer masthead menu nav navbar navigation newsletter notice pagination popup"
-    " promo related replies search share sidebar social sponsor sponsored subscribe widget".split()
+_FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
+_COMMENT_WORDS = frozenset("comment comments replies".split())
+_HINT_WORDS = _COMMENT_WORDS | frozenset(
+    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs consent cookie cookies dialog footer"
+    " masthead menu nav navbar navigation newsletter notice pagination popup promo related search share sidebar social"
+    " sponsor sponsored subscribe widget widgets".split()
+)
+# Words for places and containers. A class or id is a hint only if it is made of these and the words above.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons col column container content entry form global header"
+    " icons inline inner item items left link links list main mobile outer page panel post posts primary reader right"
+    " secondary section side signup site slot sticky stories top unit user wrap wrapper".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Beyond these sizes, elements share nodes. Their text is kept; only the alignment gets coarser.
-_DEEPEST, _WIDEST, _MOST_ALIKE = 64, 64, 8
-
 
 class Node:
     """A block element, or all the like siblings of a list. ``label`` is what alignment compares."""
 
-    def __init__(self, tag: str, name: str = "", furniture: bool = False, folds: bool = False):
-        self.tag, self.name, self.furniture, self.folds = tag, name, furniture, folds or tag in RUNNING_TEXT
-        self.label = tag, name, furniture
+    def __init__(self, tag: str, name: str = "", mark: int = UNMARKED, folds: bool = False):
+        self.tag, self.name, self.mark, self.folds = tag, name, mark, folds or tag in RUNNING_TEXT
+        self.label = tag, name, mark
         self.children: list[Node] = []
+        self._folded: dict[tuple, Node] = {}
 
     def walk(self) -> Iterator["Node"]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        """This node and all below it, in page order."""
+        pending = [self]
+        while pending:
+            yield (node := pending.pop())
+            pending += reversed(node.children)
 
-    def child(self, tag: str, name: str = "", furniture: bool = False) -> "Node":
+    def child(self, tag: str, name: str = "", mark: int = UNMARKED) -> "Node":
         """The node for one more child element. Paragraphs and other repeated siblings share one."""
-        if len(self.children) >= _WIDEST:
-            tag, name = ("p" if tag in RUNNING_TEXT else "div"), ""
-        alike = [child for child in self.children if child.label == (tag, name, furniture)]
-        if alike and (alike[-1].folds or len(alike) >= _MOST_ALIKE):
-            return alike[-1]
-        self.children.append(Node(tag, name, furniture, self.folds))
-        return self.children[-1]
+        node = self._folded.get((tag, name, mark))
+        if node is None:
+            self.children.append(node := Node(tag, name, mark, self.folds))
+            if node.folds:
+                self._folded[node.label] = node
+        return node
 
 
 class Block(NamedTuple):
@@ -96,7 +108,7 @@ class _TreeBuilder(HTMLParser):
         self.page = Page(Node("body"), [])
         # The open block elements. Those that show nothing have no node.
         self._open: list[tuple[str, Node | None]] = [("", self.page.root)]
-        self._open_counts = Counter()
+        self._open_depths: dict[str, list[int]] = defaultdict(list)
         self._pieces, self._link_chars, self._link_depth = [], 0, None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -114,16 +126,14 @@ class _TreeBuilder(HTMLParser):
         if unseen or parent is None:
             self._enter(tag, None)
         elif tag not in _INLINE:
-            name, furniture = self._describe(tag, attributes)
-            too_deep = len(self._open) > _DEEPEST and (parent.furniture or not furniture)
-            self._enter(tag, parent if too_deep else parent.child(tag, name, furniture))
-        elif tag == "a" and "href" in attributes:
+            self._enter(tag, parent.child(tag, *self._describe(tag, attributes)))
+        elif tag == "a" and "href" in attributes and not (parent.tag in HEADINGS and attributes["href"][:1] == "#"):
             self._link_depth = len(self._open)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = None
-        if self._open_counts[tag]:
+        if self._open_depths[tag]:
             while self._close_innermost() != tag:
                 pass
         elif tag == "p":
@@ -147,31 +157,37 @@ class _TreeBuilder(HTMLParser):
             self._pieces, self._link_chars = [], 0
 
     def _enter(self, tag: str, node: Node | None) -> None:
+        self._open_depths[tag].append(len(self._open))
         self._open.append((tag, node))
-        self._open_counts[tag] += 1
 
     def _close_implied(self, tag: str) -> None:
         if self._open[-1][0] == "p":
             self._close_innermost()
         if tag in _ENDS_OPEN:
             kind, enclosing = _ENDS_OPEN[tag]
-            nearest = next((name for name, _ in self._open[:-_DEEPEST:-1] if name in kind or name in enclosing), None)
+            depths = [depth for name in (*kind, *enclosing) for depth in self._open_depths[name][-1:]]
+            nearest, _ = self._open[max(depths, default=0)]
             if nearest in kind:
                 self.handle_endtag(nearest)
 
     def _close_innermost(self) -> str:
         self.end_block()
         tag, _ = self._open.pop()
-        self._open_counts[tag] -= 1
+        self._open_depths[tag].pop()
         if len(self._open) < (self._link_depth or 0):
             self._link_depth = None
         return tag
 
-    def _describe(self, tag: str, attributes: dict[str, str]) -> tuple[str, bool]:
-        """The element's first class or its id, without digits, and whether its markup calls it furniture."""
-        names = f"{attributes.get('class', '')} {attributes.get('id', '')} {attributes.get('role', '')}"
-        words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
-        in_article = self._open_counts["article"] or self._open_counts["main"] or words & _ARTICLE_WORDS
-        page_header = (tag == "header" or "header" in words) and not in_article
-        name = re.sub(r"\d", "", names.split()[0]) if words else ""
-        return name, bool(tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or page_header)
+    def _describe(self, tag: str, attributes: dict[str, str]) -> tuple[str, int]:
+        """The element's first class or its id, without digits, and its mark. A heading's id only repeats its text."""
+        names = attributes.get("class", "").split() + ([] if tag in HEADINGS else attributes.get("id", "").split())
+        name = re.sub(r"\d", "", names[0]) if names else ""
+        spelt = [{word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", each)} for each in names]
+        in_article = self._open_depths["article"] or self._open_depths["main"] or _ARTICLE_WORDS & set().union(*spelt)
+        is_page_header = tag == "header" and not in_article
+        if tag in _FURNITURE_TAGS or is_page_header or attributes.get("role", "").lower() in _FURNITURE_ROLES:
+            return name, FURNITURE
+        words = set().union(*(each for each in spelt if not each - _HINT_WORDS - _LAYOUT_WORDS))
+        if words & _COMMENT_WORDS:
+            return name, HINTED_COMMENTS
+        return name, HINTED if words & _HINT_WORDS or "header" in words and not in_article else UNMARKED

@@ -2,264 +2,212 @@
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from itertools import count
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from operator import attrgetter
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-from tickertone.llm.page_tree import HEADINGS, RUNNING_TEXT, Block, Node, Page
+from tickertone.llm.page_tree import FURNITURE, HEADINGS, HINTED, RUNNING_TEXT, Block, Node, Page
+from tickertone.llm.tree_matching import Kinds, simple_tree_matching
 
 LEAST_WITNESSES = 3
 CONSTANT_SHARE = 0.9
-BYLINE_CHARS = 60
+# A page with a single comment shows no repeat, so a slot holds comments if this share of its pages say so.
+_COMMENT_VOTES = 0.25
+_BYLINE_CHARS = 60
 _LINK_LIST_SHARE = 0.8
 _SIZEABLE_SHARE = 0.25
 
-Alignment = list[tuple[int, int, "Alignment"]]
-"""Matched children of two nodes, by their positions, each with the alignment of its own children."""
-
-
-def simple_tree_matching(one: Node, other: Node) -> tuple[int, Alignment]:
-    """The largest matching of two trees that keeps labels, parents and the order of siblings (Yang, 1991)."""
-    if one.label != other.label:
-        return 0, []
-    sizes, below = [[0] * (len(other.children) + 1)], {}
-    for row, mine in enumerate(one.children):
-        above, current = sizes[-1], [0]
-        for column, theirs in enumerate(other.children):
-            best = max(current[-1], above[column + 1])
-            if mine.label == theirs.label:
-                size, below[row, column] = simple_tree_matching(mine, theirs)
-                best = max(best, above[column] + size)
-            current.append(best)
-        sizes.append(current)
-
-    pairs, row, column = [], len(one.children), len(other.children)
-    while row and column:
-        if sizes[row][column] == sizes[row - 1][column]:
-            row -= 1
-        elif sizes[row][column] == sizes[row][column - 1]:
-            column -= 1
-        else:
-            row, column = row - 1, column - 1
-            pairs.append((row, column, below[row, column]))
-    return sizes[-1][-1] + 1, pairs[::-1]
-
 
 def shape_of(root: Node) -> str:
     """A tree without its text, in ASCII. Pages of one shape are aligned once, and all alike."""
     return json.dumps([(*node.label, len(node.children)) for node in root.walk()], separators=(",", ":"))
 
 
-def tree_of(shape: str) -> Node:
-    entries = iter(json.loads(shape))
-
-    def next_node() -> Node:
-        *label, children = next(entries)
-        node = Node(*label)
-        node.children = [next_node() for _ in range(children)]
-        return node
-
-    return next_node()
+def tree_of(shape: str, blanked: Collection[str] = ()) -> Node:
+    """The tree of a shape, without the ``blanked`` names."""
+    above = Node("")
+    unfinished = [(above, 1)]
+    for tag, name, mark, children in json.loads(shape):
+        while len(unfinished[-1][0].children) == unfinished[-1][1]:
+            unfinished.pop()
+        unfinished[-1][0].children.append(node := Node(tag, "" if name in blanked else name, mark))
+        unfinished.append((node, children))
+    return above.children[0]
 
 
 def text_hash(text: str) -> int:
     return xxh3_64_intdigest(text.encode()) - (1 << 63)
 
 
+class Alignment(NamedTuple):
+    """The *slot* of each node of a tree, in page order, and that of its largest part without a match, or 0."""
+
+    slots: list[int]
+    layout: int
+
+
+def aligned(tree: Node, guide: Node, guide_slots: Sequence[int] | None) -> Alignment:
+    """Nodes that match the guide's take their slots. A guide that has no slots yet gets those of its own structure."""
+    known = dict(zip(guide.walk(), guide_slots)) if guide_slots else _with_new_slots(guide, {})
+    matched = {node: known[partner] for node, partner in simple_tree_matching(tree, guide).items()}
+    slots, kinds = _with_new_slots(tree, matched), Kinds(tree)
+    unmatched = [(kinds.sizes[kinds.of[node]], slots[node]) for node in tree.walk() if node not in matched]
+    return Alignment([slots[node] for node in tree.walk()], max(unmatched, default=(0, 0))[1])
+
+
+def _with_new_slots(root: Node, matched: Mapping[Node, int]) -> dict[Node, int]:
+    """A new slot follows from the parent's, the label and the like sibling before, so other tasks find the same."""
+    slots = {root: 0, **matched}
+    for parent in root.walk():
+        taken, latest = {matched.get(child) for child in parent.children}, {}
+        for child in parent.children:
+            while child not in slots:
+                slot = text_hash(ascii((slots[parent], child.label, latest.get(child.label))))
+                if slot not in taken:
+                    slots[child] = slot
+                latest[child.label] = ~slot
+            latest[child.label] = slots[child]
+    return slots
+
+
 class Sighting(NamedTuple):
-    """One text at one node of a page, with its repeats added up. ``fills`` is 1 for the node's first text only."""
+    """One text at one node of a page, with its repeats added up. The two counts are 0 but for a node's first text."""
 
     node_no: int
     text_hash: int
-    fills: int
+    pages: int
+    comment_pages: int
     chars: int
     link_chars: int
 
 
 def sightings(page: Page) -> list[Sighting]:
-    by_node = defaultdict(dict)
+    by_node, comments = defaultdict(dict), _comment_nodes(page)
     for node, text, link_chars in page.blocks:
         chars, earlier_links = by_node[node].get(text, (0, 0))
         by_node[node][text] = chars + len(text), earlier_links + link_chars
     return [
-        Sighting(node_no, text_hash(text), int(place == 0), *sizes)
+        Sighting(node_no, text_hash(text), int(place == 0), int(place == 0 and node in comments), *sizes)
         for node_no, node in enumerate(page.root.walk())
         for place, (text, sizes) in enumerate(by_node[node].items())
     ]
 
 
+def _comment_nodes(page: Page) -> set[Node]:
+    """Siblings that repeat one structure of a short byline and more text, without a heading or running text after."""
+    chars, last_block = Counter(), {}
+    for place, block in enumerate(page.blocks):
+        chars[block.node] += len(block.text)
+        last_block[block.node] = place
+
+    def has_byline(fields: list[Node]) -> bool:
+        has_heading = any(field.tag in HEADINGS for field in fields)
+        return len(fields) > 1 and chars[fields[0]] <= _BYLINE_CHARS and not has_heading
+
+    found, kinds = set(), Kinds(page.root)
+    for parent in page.root.walk():
+        repeats = defaultdict(list)
+        for child in parent.children:
+            if child.tag in ("div", "article"):
+                repeats[kinds.of[child]].append(child)
+        prose_end = max((last_block.get(child, 0) for child in parent.children if child.tag == "p"), default=0)
+        for items in repeats.values():
+            fields = [[node for node in item.walk() if node in chars] for item in items if len(items) > 1]
+            if fields and all(map(has_byline, fields)) and prose_end < last_block[fields[-1][-1]]:
+                found.update(*fields)
+    return found
+
+
 class SlotFacts(NamedTuple):
     """What all the different pages of a site show in one slot. ``constant`` holds the hashes of its template texts."""
 
     pages: int = 0
+    comment_pages: int = 0
     chars: int = 0
     link_chars: int = 0
     varying_chars: int = 0
     constant: Collection[int] = ()
-    in_comments: bool = False
-
-
-class Repeat(NamedTuple):
-    """Siblings of one structure: the slots of the first in order, its article headings, and the slots of all."""
-
-    fields: list[int]
-    headings: list[int]
-    slots: list[int]
-
-
-class _Slot:
-    def __init__(self, label: tuple, number: int, rank: tuple[int, ...]):
-        self.label, self.number, self.rank = label, number, rank
-        self.by_label: dict[tuple, list[_Slot]] = {}
-
-
-class Template:
-    """The union of some trees. Its nodes are numbered *slots*, and every node of every tree is aligned to one."""
-
-    def __init__(self):
-        self._numbers = count()
-        self._root = _Slot(Node("body").label, next(self._numbers), ())
-
-    def align(self, root: Node) -> list[int]:
-        """Add a tree, and give the slots of its nodes in the order of ``walk``."""
-        slot_of = {}
-        known = self._tree(self._root, slot_of, [root])
-        self._absorb(self._root, known.children, root, simple_tree_matching(known, root)[1], slot_of)
-        return [slot_of[node].number for node in root.walk()]
-
-    def repeats(self) -> Iterator[Repeat]:
-        """The siblings that may be a list of comments, as far as structure tells."""
-        slot_of = {}
-        for parent in self._tree(self._root, slot_of).walk():
-            alike = defaultdict(list)
-            for child in parent.children:
-                if child.tag in ("div", "article"):
-                    alike[tuple(inner.label for inner in child.walk())].append(child)
-            for items in alike.values():
-                if len(items) > 1:
-                    yield Repeat(
-                        [slot_of[inner].number for inner in items[0].walk()],
-                        [slot_of[inner].number for inner in items[0].walk() if inner.tag in ("h1", "h2", "h3")],
-                        [slot_of[inner].number for item in items for inner in item.walk()],
-                    )
-
-    def _tree(self, slot: _Slot, slot_of: dict[Node, _Slot], partners: list[Node] | None = None) -> Node:
-        """A slot as a tree. Given partners, it omits the slots that nothing below them could match."""
-        below = defaultdict(list) if partners else dict.fromkeys(slot.by_label)
-        for child in (child for partner in partners or () for child in partner.children):
-            below[child.label].append(child)
-        slots = sorted((each for label in below for each in slot.by_label.get(label, ())), key=lambda each: each.rank)
-        node = Node(*slot.label)
-        node.children = [self._tree(each, slot_of, below[each.label]) for each in slots]
-        slot_of[node] = slot
-        return node
-
-    def _absorb(
-        self, slot: _Slot, known: list[Node], node: Node, alignment: Alignment, slot_of: dict[Node, _Slot]
-    ) -> None:
-        """Align a node's children to the slot's; each that has no match gets a new slot at its place."""
-        slot_of[node] = slot
-        matched = {theirs: (slot_of[known[mine]], known[mine].children, below) for mine, theirs, below in alignment}
-        rank = ()
-        for position, child in enumerate(node.children):
-            if position not in matched:
-                number = next(self._numbers)
-                # This rank sorts straight after that of the sibling before, so no other slot has to move.
-                matched[position] = _Slot(child.label, number, (*rank, -number)), [], []
-                slot.by_label.setdefault(child.label, []).append(matched[position][0])
-            child_slot, known_below, below = matched[position]
-            rank = child_slot.rank
-            self._absorb(child_slot, known_below, child, below, slot_of)
-
-
-class Wrapper:
-    """The template and slot facts of pages that fit in memory. ``main_texts`` finds the same for any number.
-
-    A text is constant if nine in ten of the pages that fill its slot have it there, and at least three different
-    pages do. Constant text is template. The other text varies, and marks the way to the article. Comments are
-    siblings that repeat one structure of a short byline and some text, without a heading of an article.
-    """
-
-    def __init__(self, pages: Sequence[Page]):
-        template = Template()
-        shapes = sorted({shape_of(page.root) for page in pages}, key=lambda shape: (-len(shape), shape))
-        self._slots = {shape: template.align(tree_of(shape)) for shape in shapes}
-
-        # Copies of a page are one witness, or they would make its article look constant.
-        copies, seen = defaultdict(list), defaultdict(list)
-        for page in map(without_furniture, pages):
-            copies[tuple(block.text for block in page.blocks)].append((shape_of(page.root), sightings(page)))
-        for alike in copies.values():
-            shape, found = min(alike, key=lambda copy: (text_hash(copy[0]), copy[1]))
-            for sighting in found:
-                seen[self._slots[shape][sighting.node_no]].append(sighting)
-
-        self._facts = defaultdict(SlotFacts, {slot: _added_up(found) for slot, found in seen.items()})
-        for repeat in template.repeats():
-            fields = [self._facts[slot] for slot in repeat.fields if slot in seen]
-            has_byline = len(fields) > 1 and fields[0].chars <= BYLINE_CHARS * fields[0].pages
-            if has_byline and not any(slot in seen for slot in repeat.headings):
-                self._facts.update({slot: self._facts[slot]._replace(in_comments=True) for slot in repeat.slots})
-
-    def article(self, page: Page) -> list[str]:
-        """The text blocks of the article of one of the pages, in page order."""
-        slots = zip(page.root.walk(), self._slots[shape_of(page.root)])
-        return article_of(without_furniture(page), {node: self._facts[slot] for node, slot in slots})
 
 
 def article_of(page: Page, facts: Mapping[Node, SlotFacts]) -> list[str]:
-    """The text blocks of the article of a page without furniture, given the facts of its nodes' slots."""
-    link_lists = {node for node, slot in facts.items() if slot.link_chars > _LINK_LIST_SHARE * slot.chars}
-    blocks = [block for block in page.blocks if block.node.tag == "h1" or block.node not in link_lists]
-    blocks = [block for block in blocks if not facts[block.node].in_comments] or blocks
-    weights = {node: facts[node].varying_chars / max(1, facts[node].pages) + 1 for node, _, _ in blocks}
-    outline = _Outline(page.root, weights)
+    """The text blocks of the article of a page, given the facts of its nodes' slots."""
+    varying = {node: facts[node].varying_chars / max(1, facts[node].pages) for node, _, _ in page.blocks}
+    link_lists = {node for node in varying if facts[node].link_chars > _LINK_LIST_SHARE * facts[node].chars}
+    comments = {node for node in varying if facts[node].comment_pages > _COMMENT_VOTES * facts[node].pages}
+    blocks = without_marked(page, HINTED, varying).blocks
+    blocks = [block for block in blocks if block.node.tag == "h1" or block.node not in link_lists]
+    blocks = [block for block in blocks if block.node not in comments] or blocks
+    outline = _Outline(page.root, {node: varying[node] + 1 for node, _, _ in blocks})
     parts = outline.article(page.root)
-    inside = {node for part in (*parts, *outline.further_parts(page.root, parts)) for node in part.walk()}
+    inside = _reached([*parts, *outline.further_parts(page.root, parts)])
     blocks = [block for block in blocks if block.node in inside]
     content = [block for block in blocks if text_hash(block.text) not in facts[block.node].constant]
     # Where most of the article is constant, the pages are versions of one article and not of one template.
     # That must hold for its core too, or a long notice beside a short article would pass for one.
     if 2 * _size(content, inside) < _size(blocks, inside):
-        core = {node for part in outline.article(page.root, with_lead=False) for node in part.walk()}
+        core = _reached(outline.article(page.root, with_lead=False))
         if 2 * _size(content, core) < _size(blocks, core):
             content = blocks
     return [block.text for block in content]
 
 
-def _added_up(found: Sequence[Sighting]) -> SlotFacts:
-    _, hashes, fills, chars, link_chars = zip(*found)
-    needed = max(LEAST_WITNESSES, CONSTANT_SHARE * sum(fills))
-    constant = {text for text, witnesses in Counter(hashes).items() if witnesses >= needed}
-    varying_chars = sum(each.chars - each.link_chars for each in found if each.text_hash not in constant)
-    return SlotFacts(sum(fills), sum(chars), sum(link_chars), varying_chars, constant)
-
-
 def _size(blocks: Sequence[Block], nodes: Collection[Node]) -> int:
     return sum(len(block.text) for block in blocks if block.node in nodes)
 
 
-def without_furniture(page: Page) -> Page:
-    """The page without the blocks in marked furniture. A mark is ignored on an element that wraps the article itself."""
-    own_chars = defaultdict(int)
-    for block in page.blocks:
-        own_chars[block.node] += len(block.text) - block.link_chars
-    outline, kept, pending = _Outline(page.root, own_chars), set(), [page.root]
-    while pending:
-        node = pending.pop()
-        tags, holds_most = outline.tags[node], 2 * outline.weight[node] > outline.weight[page.root]
-        if not node.furniture or "main" in tags or ("h1" in tags and ("article" in tags or holds_most and "p" in tags)):
-            kept.add(node)
-            pending += node.children
+def without_marked(page: Page, least_mark: int = FURNITURE, weights: Mapping[Node, float] | None = None) -> Page:
+    """The page without the blocks in elements of that mark or a stronger one, unless their text overrules it.
+
+    ``weights`` is the varying text per node, and by default all of this page's text outside links. Any mark yields
+    to the page's ``main`` or its headline and article. A hint, or a form, also yields if it holds the only article of
+    the page, and a hint if it stands on a section with a heading and running text of its own.
+    """
+    if weights is None:
+        weights = Counter()
+        for block in page.blocks:
+            weights[block.node] += len(block.text) - block.link_chars
+    outline = _Outline(page.root, weights)
+    unmarked = _reached([page.root], lambda parent: (child for child in parent.children if not child.mark))
+    other_tags = _Outline(page.root, {node: weights.get(node, 0) for node in unmarked}).tags[page.root]
+
+    def holds_article(node: Node) -> bool:
+        tags = outline.tags[node]
+        holds_most = "p" in tags and 2 * outline.weight[node] > outline.weight[page.root]
+        if "main" in tags or "h1" in tags and ("article" in tags or holds_most):
+            return True
+        has_rival = other_tags & {"article", "h1" if "article" in tags else "p"}
+        return (node.mark == HINTED or node.tag == "form") and holds_most and not has_rival
+
+    def reads_as_section(node: Node) -> bool:
+        own = [child.tag for child in node.children if child.tag in RUNNING_TEXT and outline.weight[child]]
+        return node.mark == HINTED and len(own) > 1 and own[0] in HEADINGS
+
+    def staying(parent: Node) -> Iterator[Node]:
+        usual = {(child.tag, child.name) for child in parent.children if not child.mark}
+        for child in parent.children:
+            is_section = child.tag == "section" or (child.tag, child.name) in usual
+            if child.mark < least_mark or holds_article(child) or is_section and reads_as_section(child):
+                yield child
+
+    kept = _reached([page.root], staying)
     return Page(page.root, [block for block in page.blocks if block.node in kept])
 
 
+def _reached(starts: Iterable[Node], followed: Callable[[Node], Iterable[Node]] = attrgetter("children")) -> set[Node]:
+    found, pending = set(), list(starts)
+    while pending:
+        if (node := pending.pop()) not in found:
+            found.add(node)
+            pending += followed(node)
+    return found
+
+
 class _Outline:
     """Per node of a page: the weight of the text below it, that without headings, and the tags that hold any."""
 
-    def __init__(self, root: Node, own_weights: dict[Node, float]):
+    def __init__(self, root: Node, own_weights: Mapping[Node, float]):
         self.weight, self.body_weight, self.tags = {}, {}, {}
         for node in reversed(list(root.walk())):
             own = own_weights.get(node, 0)
@@ -271,28 +219,36 @@ class _Outline:
 
     def article(self, node: Node, with_lead: bool = True) -> list[Node]:
         """Follow the varying text down from a node, until the next step would cut the article apart."""
+        leads = []
+        while best := self._next_step(node):
+            children = [child for child in node.children if self.weight[child]]
+            is_section = best.name or best.tag in ("section", "article")
+            sections = [child for child in children if child is best or is_section and child.label == best.label]
+            first, last = children.index(sections[0]), children.index(sections[-1])
+            headlines = [place for place in range(first) if "h1" in self.tags[children[place]]]
+            if with_lead and headlines and "h1" not in self.tags[best]:
+                leads += children[headlines[-1] : first]
+                leads += (child for child in children[last:] if child.tag in RUNNING_TEXT)
+            if first != last:
+                return children[first : last + 1] + leads
+            node = best
+        return [node, *leads]
+
+    def _next_step(self, node: Node) -> Node | None:
+        """The container in which the article goes on, the first of equals, unless the node itself is the article."""
         children = [child for child in node.children if self.weight[child]]
         sizeable = _SIZEABLE_SHARE * self.weight[node]
         running = sum(self.body_weight[child] for child in children if child.tag in RUNNING_TEXT)
         containers = [child for child in children if child.tag not in RUNNING_TEXT]
         if node.tag == "article" or not containers:
-            return [node]
+            return None
 
         def marks(child: Node) -> tuple[bool, bool, bool]:
             tags, has_body = self.tags[child], self.body_weight[child] >= sizeable
             return "main" in tags, "h1" in tags and (has_body or "article" in tags), "article" in tags and has_body
 
         best = max(containers, key=lambda child: (marks(child), self.weight[child]))
-        if running >= sizeable and not any(marks(best)):
-            return [node]
-        is_section = best.name or best.tag in ("section", "article")
-        sections = [child for child in containers if child is best or is_section and child.label == best.label]
-        first, last = children.index(sections[0]), children.index(sections[-1])
-        parts = self.article(best, with_lead) if first == last else children[first : last + 1]
-        headlines = [place for place in range(first) if "h1" in self.tags[children[place]]]
-        if with_lead and headlines and "h1" not in self.tags[best]:
-            parts += children[headlines[-1] : first] + [child for child in children[last:] if child.tag in RUNNING_TEXT]
-        return parts
+        return best if running < sizeable or any(marks(best)) else None
 
     def further_parts(self, root: Node, parts: list[Node]) -> Iterator[Node]:
         """Where no ``article`` element bounds the parts, the text goes on through their ``main`` and sections."""
