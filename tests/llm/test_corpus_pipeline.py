@@ -42,6 +42,16 @@ def test_masking_keeps_the_length_column_true(spark):
     assert sorted(found) == [(1, "ba [IP]", 7), (2, "de", 99), (3, None, 99)]
 
 
+def test_masking_reaches_every_repeat_of_a_secret_and_leaves_a_clashing_length_column_alone(spark):
+    # The password is made up for the test.
+    def text(secret, repeats):
+        return f" {prose(1, 9)} ".join([f'password = "{secret}"', *[secret] * repeats])
+
+    rows = [(repeats, text("9f2c41d07be35a68c0d19e44", repeats)) for repeats in (1, 3, 20, 200)]
+    found = corpus_pipeline.mask_personal_data(spark, documents(spark, rows), "").select("doc_id", "text", "n_chars")
+    assert sorted(found.collect()) == [(repeats, text("[SECRET]", repeats), "extra") for repeats, _ in rows]
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     return write_corpus(spark, tmp_path_factory.mktemp("empty"), [], ())

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, prose
 from tickertone.llm import queries
 from tickertone.llm.pii import fit_on_planted_examples, masked, pii_spans
+from tickertone.llm.pii_cues import LABELS
 from tickertone.llm.pii_patterns import pattern_spans
+from tickertone.llm.pii_tagger import Graph
 from tickertone.llm.skip_chain import Beliefs, Edges
 
 FRAGMENTS = [*"@.+- (_aé019", "b.c", "a@b.c", "1.2", "0255", "256", "4111 1111", "4111111111111111"]
@@ -74,7 +76,7 @@ def test_one_title_reaches_all_bare_mentions_in_its_document_only(tagger, mentio
     bare = " ".join(f"{prose(no, 30)} {surname}" for no in range(mentions)) + " " + prose(0, 5)
     introduced = f"{bare} Dr. {surname} {prose(1, 5)}"
     assert added(tagger, introduced) == [("name", surname)] * (mentions + 1)
-    assert [len(spans) for _, spans in tagger.find([bare, introduced, bare])] == [0, mentions + 1, 0]
+    assert [len(found.added) for found in tagger.find([bare, introduced, bare])] == [0, mentions + 1, 0]
 
 
 def test_similar_mentions_and_matched_spans_also_share_their_evidence(tagger):
@@ -98,11 +100,52 @@ def test_model_adds_secrets_and_local_numbers_and_spares_look_alikes(tagger):
     assert added(tagger, f"{prose(3, 9)} 2024-05-17 commit {code} on Monday 4111111111111112 " + "Again " * 500) == []
 
 
+@pytest.mark.parametrize("repeats", [1, 3, 20, 200])
+@pytest.mark.parametrize(
+    "kind, cue, value",
+    [("secret", 'password = "{}"', "9f2c41d07be35a68c0d19e44"), ("secret", "API_KEY={}", "sk-ab12cd34ef")]
+    + [("phone", "phone: {}", "030 12345678"), ("name", "Mr. {}", "Jory Ronan Tolbeck")],
+)
+def test_whatever_is_announced_is_found_whole_at_every_repeat(tagger, kind, cue, value, repeats):
+    gap = f" {prose(2, 12)} "
+    assert added(tagger, gap.join(["", *[value] * repeats, cue.format(value), ""])) == [(kind, value)] * (repeats + 1)
+
+
+def test_common_nouns_after_greetings_and_words_that_only_begin_like_a_name_are_spared(tagger):
+    gap = f" {prose(2, 12)} "
+    assert added(tagger, gap.join(["Dear Customer,", "Customer Service", "Customs", "call 3 times", ""])) == []
+    mentions = ["", "Dr. Martin", "Martini", "Martinique", "Mr. Jory Ronan Tolbeck", "Tolbeck", ""]
+    assert [text for _, text in added(tagger, gap.join(mentions))] == ["Martin", "Jory Ronan Tolbeck", "Tolbeck"]
+
+
+@pytest.mark.parametrize(
+    "text", ["Dr. Okon ba Okon de Okons", "Okon ba Okon de Okon", "token=a1b2c3d4 ba a1b2c3d4 Okon", "fax 030 1234567"]
+)
+def test_added_spans_equal_those_from_enumerating_all_labellings(tagger, text):
+    graph = Graph([text])
+    scores, places = tagger.word_scores(graph), range(len(graph.words))
+    labellings = np.array(list(product(range(len(LABELS)), repeat=len(places))))
+    logs = scores[labellings, places].sum(axis=1, dtype=float)
+    for table, (tails, heads) in zip(tagger.tables, graph.edges):
+        logs += table[labellings[:, tails], labellings[:, heads]].sum(axis=1)
+    chances = np.exp(logs - logs.max()) / np.exp(logs - logs.max()).sum()
+    marginals = [np.bincount(labellings[:, place], chances) for place in places]
+    labelled = zip(re.findall(r"\w+", text), marginals)
+    expected = [(LABELS[1 + each[1:].argmax()], word) for word, each in labelled if each[0] < 0.5]
+    assert [(kind, word) for kind, span in added(tagger, text) for word in span.split()] == expected
+
+
+def test_documents_whose_messages_have_not_settled_are_flagged(spark, tagger):
+    docs = documents(spark, [(1, "Dr. Okonwick " + "ba Okonwick " * 20), (2, "")])
+    assert [row.settled for row in sorted(pii_spans(docs, tagger, max_sweeps=1).collect())] == [False, True]
+    assert all(row.settled for row in pii_spans(docs, tagger).collect())
+
+
 def test_odd_rows_and_offsets_in_code_points(spark, tagger):
     long_text = prose(5, 150_000) + " " + "a" * 200_000 + " " + "7" * 200_000 + " 10.0.0.1 a@b.example"
     rows = [(1, None), (2, ""), (None, "\N{GRINNING FACE}é 10.0.0.1"), *[(3, "+4222222222222")] * 2, (4, long_text)]
     found = pii_spans(documents(spark, rows), tagger).collect()
-    matched = {doc_id: [span[:3] for span in spans if span.by_pattern] for doc_id, spans in found}
+    matched = {doc_id: [span[:3] for span in spans if span.by_pattern] for doc_id, spans, _ in found}
     end = len(long_text)
     assert len(found) == len(rows) and matched == {
         1: [],

@@ -9,40 +9,46 @@ from pyspark.sql import functions as F
 
 from tickertone.llm.batches import as_strings, map_blocks
 from tickertone.llm.learning import bounded_sample
+from tickertone.llm.pii_cues import LABELS, Cues
 from tickertone.llm.pii_examples import planted
 from tickertone.llm.pii_patterns import PATTERN_KINDS, Span
-from tickertone.llm.pii_tagger import LABELS, PiiTagger
+from tickertone.llm.pii_tagger import PiiTagger
+from tickertone.llm.skip_chain import MAX_SWEEPS
+from tickertone.llm.words import Words
 from tickertone.schemas import require_columns
 
 KINDS = tuple(dict.fromkeys((*PATTERN_KINDS, *LABELS[1:])))
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}))
-_PASSAGE_CHARS = 160
+_FINDINGS = pa.struct({"spans": _SPANS, "settled": pa.bool_()})
 
 
-def pii_spans(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
+def pii_spans(docs: DataFrame, tagger: PiiTagger, max_sweeps: int = MAX_SWEEPS) -> DataFrame:
     """Per row of documents (``doc_id``, ``text``): ``doc_id`` and ``spans``, in the order of ``KINDS``, then by start.
 
     A span has ``kind``, ``start``, ``end`` and ``by_pattern``. Patterns find email addresses, IP addresses, card
     numbers and international phone numbers; spans of different kinds may overlap. The tagger sees those as evidence
     and adds names, other phone numbers and secrets, but never removes one. A document is tagged as a whole, with
-    memory in proportion to its length, and there is no shuffle.
+    memory in proportion to its length, and there is no shuffle. The third column, ``settled``, is false where the
+    messages between a document's words still moved after ``max_sweeps``; its spans are those of the last sweep.
 
-    Null and empty texts have no spans. Repeated rows are tagged alike, and null ids are carried along.
+    Null and empty texts have no spans, and a word that is as likely personal as not is left alone. Repeated rows are
+    tagged alike, null ids are carried along, extra columns are left out, and an empty table gives an empty one.
     """
     require_columns(docs, ["doc_id", "text"], "documents")
 
     def find(texts: pa.Array) -> pa.Array:
-        found = (
-            [(*span, True) for span in matched] + [(*span, False) for span in added]
-            for matched, added in tagger.find(as_strings(texts))
-        )
-        return pa.array([sorted(spans, key=lambda span: (KINDS.index(span[0]), span)) for spans in found], _SPANS)
+        found = []
+        for matched, added, settled in tagger.find(as_strings(texts), max_sweeps):
+            spans = [(*span, True) for span in matched] + [(*span, False) for span in added]
+            found.append((sorted(spans, key=lambda span: (KINDS.index(span[0]), span)), settled))
+        return pa.array(found, _FINDINGS)
 
-    return docs.select("doc_id", map_blocks(F.col("text").cast("string"), find, _SPANS, "find_pii").alias("spans"))
+    findings = map_blocks(F.col("text").cast("string"), find, _FINDINGS, "find_pii")
+    return docs.select("doc_id", findings.alias("findings")).select("doc_id", "findings.*")
 
 
-def masked(text: Column, tagger: PiiTagger) -> Column:
+def masked(text: Column, tagger: PiiTagger, max_sweeps: int = MAX_SWEEPS) -> Column:
     """The text with each of its ``pii_spans`` replaced by its kind, as in ``[EMAIL]``. Null stays null.
 
     Overlapping spans become one mask, named for the one that starts first.
@@ -50,28 +56,36 @@ def masked(text: Column, tagger: PiiTagger) -> Column:
 
     def mask(texts: pa.Array) -> pa.Array:
         strings = as_strings(texts)
-        results = [_replaced(text, matched + added) for text, (matched, added) in zip(strings, tagger.find(strings))]
+        findings = tagger.find(strings, max_sweeps)
+        results = [_replaced(text, found.matched + found.added) for text, found in zip(strings, findings)]
         return pa.array(results, pa.string(), mask=texts.is_null().to_numpy(zero_copy_only=False))
 
     return map_blocks(text.cast("string"), mask, pa.string(), "mask_pii")
 
 
-def fit_on_planted_examples(docs: DataFrame, max_examples: int = 2_000) -> PiiTagger:
-    """A tagger for a corpus (``text``) without annotations, fitted on ``max_examples`` short passages of it.
+def fit_on_planted_examples(docs: DataFrame, max_examples: int = 2_000, passage_chars: int = 160) -> PiiTagger:
+    """A tagger for a corpus (``text``) without annotations, fitted on ``max_examples`` passages of it.
 
-    Passages are chosen by hash and get made-up entities from ``pii_examples``. A small or empty corpus is used
-    repeatedly. Where annotations exist, pass a bounded sample of them to ``PiiTagger.fit`` instead.
+    Passages of ``passage_chars`` are chosen by hash and get made-up entities from ``pii_examples``. A small or empty
+    corpus is used repeatedly. Where annotations exist, pass a bounded sample of them to ``PiiTagger.fit`` instead.
     """
     require_columns(docs, ["text"], "documents")
     texts = docs.selectExpr("CAST(text AS string)").where("text != ''").withColumn("draw", F.xxhash64("text"))
-    start = F.pmod("draw", F.greatest(F.length("text") - _PASSAGE_CHARS + 1, F.lit(1))) + 1
-    passages = texts.select("draw", F.substring("text", start.cast("int"), _PASSAGE_CHARS).alias("passage"))
+    start = F.pmod("draw", F.greatest(F.length("text") - passage_chars + 1, F.lit(1))) + 1
+    passages = texts.select("draw", F.substring("text", start.cast("int"), passage_chars).alias("passage"))
     fetched = as_strings(bounded_sample(passages, F.col("draw"), docs.count(), max_examples).toArrow()["passage"])
-    carriers = islice(cycle(dict.fromkeys(fetched) or [""]), max_examples)
+    carriers = islice(cycle(_unannounced([*dict.fromkeys(fetched)]) or [""]), max_examples)
     texts, spans = zip(*(planted(passage, seed) for seed, passage in enumerate(carriers)))
     return PiiTagger.fit(list(texts), spans)
 
 
+def _unannounced(passages: list[str]) -> list[str]:
+    """A passage's own words count as not personal, so one that announces any would teach the tagger to miss them."""
+    words = Words(passages)
+    announcing = set(words.text_no[Cues(words).announced > 0])
+    return [passage for number, passage in enumerate(passages) if number not in announcing]
+
+
 def _replaced(text: str, spans: Iterable[Span]) -> str:
     parts, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: span.start):

@@ -9,13 +9,14 @@ import re
 import string
 from collections.abc import Callable
 
+from tickertone.llm.pii_cues import ADDRESSEES, INTRODUCTIONS, LABELS, PHONE_CUES, SECRET_CUES, TITLES
 from tickertone.llm.pii_patterns import Span
-from tickertone.llm.pii_tagger import INTRODUCTIONS, LABELS, TITLES
 
 # In these templates, {name}, {phone} and {secret} are annotated. In the layouts, # stands for a digit.
-_PHONE_CUES = ("call {phone}", "phone: {phone}", "Tel. {phone}", "fax {phone}", "mobile {phone}")
 _PHONE_LAYOUTS = ("(###) ###-####", "###-###-####", "###.###.####")
-_SECRET_NAMES = ("token", "password", "secret", "api_key", "access_key")
+# These could as well be other numbers, so they are only planted after a cue.
+_CUED_PHONE_LAYOUTS = ("0## ########", "0### ### ####", "0# ## ## ## ##", "### ### ###", "0###/######", "##########")
+_REPEATS = (0, 0, 1, 1, 2, 3, 4, 10)
 _ASSIGNMENTS = (' = "{secret}"', "={secret}", ": {secret}", " = '{secret}'", '": "{secret}"')
 _OTHER_NUMBERS = ("####-##-##", "##.##.####", "###,###", "####-####", "#.#", "#.#.##", "##:##", "###.###.###.###")
 _OTHER_PHRASES = ("on Monday", "in New York", "the United Nations", "Version", "Chapter", "a token of", "the key to")
@@ -27,10 +28,12 @@ Part = tuple[str, str]
 def planted(passage: str, seed: int) -> tuple[str, list[Span]]:
     """The passage with one made-up entity and one look-alike put between its words, and the entity's spans."""
     draw = random.Random(seed)
+    # Passages begin anywhere, whereas documents mostly begin with a capital.
+    passage = draw.choice((passage, passage[:1].upper() + passage[1:]))
     parts: list[Part] = [("{other}", word) for word in passage.split(" ")]
     makers: list[Callable[[random.Random], list[Part]]] = [
-        draw.choice((_announced_person, _announced_person, _mailed_person, _phone, _secret)),
-        draw.choice((_other_names, _other_numbers, _other_code)),
+        draw.choice((_announced_person, _announced_person, _mailed_person, _phone, _cued_phone, _secret)),
+        draw.choice((_other_names, _other_addressee, _other_numbers, _other_code)),
     ]
     for part in (part for make in makers for part in make(draw)):
         parts.insert(draw.randint(0, len(parts)), (part[0] + draw.choice(("", "", "", ",", ".", ".\n")), part[1]))
@@ -38,6 +41,8 @@ def planted(passage: str, seed: int) -> tuple[str, list[Span]]:
     text, spans = "", []
     for template, value in parts:
         before, kind, after = re.split(r"[{}]", template)
+        # Straight after an entity, a capital or a number would rightly be read as more of it.
+        text += "," * (bool(spans) and spans[-1].end == len(text) and not (before + value)[:1].islower())
         text += (" " if text[-1:].strip() else "") + before
         if kind in LABELS[1:]:
             spans.append(Span(kind, len(text), len(text) + len(value)))
@@ -61,29 +66,41 @@ def _code(draw: random.Random) -> str:
 
 
 def _bare_mentions(draw: random.Random, names: list[str]) -> list[Part]:
-    return [("{name}", draw.choice([*names, " ".join(names)])) for _ in range(draw.randint(0, 4))]
+    return [("{name}", draw.choice([*names, " ".join(names)])) for _ in range(draw.choice(_REPEATS))]
 
 
 def _announced_person(draw: random.Random) -> list[Part]:
-    names, cue = [_proper_noun(draw) for _ in range(draw.randint(1, 2))], draw.choice(TITLES + INTRODUCTIONS)
+    names, cue = [_proper_noun(draw) for _ in range(draw.randint(1, 3))], draw.choice(TITLES + INTRODUCTIONS)
     return [(cue + draw.choice((" {name}", ". {name}")), " ".join(names)), *_bare_mentions(draw, names)]
 
 
 def _mailed_person(draw: random.Random) -> list[Part]:
     names = [_proper_noun(draw), _proper_noun(draw)]
     address = f"{{name}}@{_proper_noun(draw).lower()}.{draw.choice(('com', 'org', 'net', 'example'))}"
-    return [(address, draw.choice("._").join(names).lower()), *_bare_mentions(draw, names)]
+    return [(address, draw.choice("._").join(names).lower()), *_bare_mentions(draw, names)[:4]]
 
 
 def _phone(draw: random.Random) -> list[Part]:
     number = _number(draw, draw.choice(_PHONE_LAYOUTS))
-    first = draw.choice([(draw.choice(_PHONE_CUES), number), ("{phone}", f"+1 {number}"), ("{phone}", number)])
+    first = "{phone}", draw.choice((f"+1 {number}", number))
     return [first, *[("{phone}", draw.choice((number, number[-8:])))] * draw.randint(0, 2)]
 
 
+def _cued_phone(draw: random.Random) -> list[Part]:
+    number = _number(draw, draw.choice(_PHONE_LAYOUTS + _CUED_PHONE_LAYOUTS))
+    cue = draw.choice(PHONE_CUES) + draw.choice((" {phone}", ": {phone}", ". {phone}"))
+    return [(cue, number), *[("{phone}", number)] * draw.choice(_REPEATS)]
+
+
 def _secret(draw: random.Random) -> list[Part]:
-    code = _code(draw)
-    return [(draw.choice(_SECRET_NAMES) + draw.choice(_ASSIGNMENTS), code), *[("{secret}", code)] * draw.randint(0, 1)]
+    code = draw.choice(("", "", "", "sk-", "key_")) + _code(draw)
+    assignment = draw.choice(("", "", "api_", "access_")) + draw.choice(SECRET_CUES) + draw.choice(_ASSIGNMENTS)
+    return [(assignment, code), *[("{secret}", code)] * draw.choice(_REPEATS)]
+
+
+def _other_addressee(draw: random.Random) -> list[Part]:
+    addressee = draw.choice(ADDRESSEES)
+    return [(draw.choice(TITLES) + " {other}", addressee), *[("{other}", addressee)] * draw.randint(0, 2)]
 
 
 def _other_names(draw: random.Random) -> list[Part]:

@@ -1,38 +1,43 @@
 """A skip-chain conditional random field for personal data (Sutton and McCallum, 2004).
 
 Beside the edges between neighbours, skip edges join the mentions of one word within a document. Through them a
-name that is introduced once, or a number that is given once in full, is also recognised where it stands bare.
+name or secret that is announced once, or a number that is given once in full, is also recognised where it
+stands bare.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from tickertone.llm.learning import FeatureSpace, minimise
+from tickertone.llm.pii_cues import DIGIT, LABELS, UPPER, Cues
 from tickertone.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from tickertone.llm.skip_chain import Beliefs, Edges
+from tickertone.llm.skip_chain import MAX_SWEEPS, Beliefs, Edges
 from tickertone.llm.words import Words, combine
 
-LABELS = ("other", "name", "phone", "secret")
-
-# Titles, greetings and two-word phrases that announce a name, in English, German, French and Spanish.
-TITLES = (
-    *("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Dear"),
-    *("Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sra"),
-)
-INTRODUCTIONS = ("name is", "ich heiße", "m'appelle", "me llamo")
-
-_LOWER, _UPPER, _DIGIT = 1, 2, 4
-_SIMILAR_LETTERS = 6
-_EDGE_KINDS = _NEIGHBOURS, _PLAIN_MENTIONS, _ANNOUNCED_MENTIONS, _MATCHED_MENTIONS = range(4)
+# After these three comes one kind of edge for the mentions of what was announced as each label but the first.
+_NEIGHBOURS, _PLAIN_MENTIONS, _MATCHED_MENTIONS = range(3)
+_EDGE_KINDS = range(_MATCHED_MENTIONS + len(LABELS))
 _TABLES_SHAPE = len(_EDGE_KINDS), len(LABELS), len(LABELS)
+# Before learning, a word is most likely nothing, unless it is announced or is another mention of such a word. Both
+# start strong enough to stand alone, or a longer chain of bare mentions than training shows would outvote them.
+_PRIOR_FOR_OTHER, _PRIOR_FOR_ANNOUNCED = 5.0, 30.0
 # Rarer features would be fitted to the chance company of a few entities.
 _LEAST_EXAMPLES = 8
 _PENALTY = 0.1
 _STEPS, _RATE = 50, 0.4
 
 
-class _Graph:
+class Findings(NamedTuple):
+    """The spans that patterns match in a text, those that the model adds outside them, and if its messages settled."""
+
+    matched: list[Span]
+    added: list[Span]
+    settled: bool
+
+
+class Graph:
     """The words of some texts with their features and edges."""
 
     def __init__(self, texts: list[str]):
@@ -40,28 +45,24 @@ class _Graph:
         self.pattern_spans = pattern_spans(texts)
         self.matched = _marked(words, self.pattern_spans, ("", *PATTERN_KINDS))
 
-        classes = words.per_char(_character_class, np.uint8)
-        lengths, initial = words.ends - words.starts, classes[words.starts]
-        mixture = np.bitwise_or.reduceat(classes, words.starts)
-        size = np.where(mixture & _DIGIT, np.minimum(lengths, 20), np.digitize(lengths, (2, 32)))
-        shapes = size << 6 | np.where(mixture & _DIGIT, _DIGIT | (mixture > _DIGIT), initial << 3 | mixture)
-
-        phrases = combine(*Words(INTRODUCTIONS).hashes.reshape(-1, 2).T)
-        is_cue = np.isin(words.hashes, Words(TITLES).hashes)
-        is_cue |= np.isin(combine(words.previous(words.hashes), words.hashes), phrases)
-        announced = words.previous(is_cue) & (initial == _UPPER)
-        self.features = self._features(shapes, is_cue, announced)
-        announced |= words.previous(announced) & (initial == _UPPER) & (words.starts - words.previous(words.ends) == 1)
+        cues, lengths = Cues(words), words.ends - words.starts
+        initial, mixture = cues.initial, cues.mixture
+        self.announced = announced = cues.announced * (self.matched == 0)
+        size = np.where(mixture & DIGIT, np.minimum(lengths, 20), np.digitize(lengths, (2, 32)))
+        shapes = size << 6 | np.where(mixture & DIGIT, DIGIT | (mixture > DIGIT), initial << 3 | mixture)
+        # An announced word has shapes of its own, so that look-alikes without a cue do not count against it.
+        self.features = self._features(shapes * len(LABELS) + announced, cues.is_title, announced)
 
         heads = np.flatnonzero(~words.opens_text)
-        notable = ((initial == _UPPER) | (mixture >= _DIGIT) | (self.matched > 0)) & ~is_cue
-        # Short words recur by chance, so they are joined only if their text somewhere announces or matches them.
+        notable = ((initial == UPPER) | (mixture >= DIGIT) | (self.matched > 0)) & ~cues.is_title
+        # Short words recur by chance, so only those of letters that their text announces or matches are joined.
         short = np.flatnonzero(notable & (lengths < 3))
         in_text = combine(words.text_no[short], words.hashes[short])
-        notable[short] = np.isin(in_text, in_text[announced[short] | (self.matched[short] > 0)])
+        vouched = ((announced[short] > 0) | (self.matched[short] > 0)) & (mixture[short] < DIGIT)
+        notable[short] = np.isin(in_text, in_text[vouched])
         self.edges = [Edges(heads - 1, heads), *self._skip_edges(np.flatnonzero(notable), mixture, announced)]
 
-    def _features(self, shapes: np.ndarray, is_cue: np.ndarray, announced: np.ndarray) -> list[np.ndarray]:
+    def _features(self, shapes: np.ndarray, is_title: np.ndarray, announced: np.ndarray) -> list[np.ndarray]:
         words = self.words
         gap_start = np.maximum(words.previous(words.ends), words.text_starts[words.text_no])
         next_start = np.append(words.starts, words.text_starts[-1])[1:]
@@ -71,25 +72,27 @@ class _Graph:
         observations = (
             (words.hashes,),
             (shapes, self.matched),
-            (shapes, words.previous(words.hashes * ~is_cue)),
-            (entered, words.previous(is_cue + 2 * announced)),
+            (shapes, words.previous(words.hashes * ~is_title)),
+            (entered,),
             (entered, words.previous(shapes)),
             (left, words.following(shapes), self.matched),
+            (announced,),
         )
         return [combine(kind, *parts) for kind, parts in enumerate(observations)]
 
     def _skip_edges(self, notable: np.ndarray, mixture: np.ndarray, announced: np.ndarray) -> list[Edges]:
         """Each mention is joined to the next only, which keeps the number of edges below the number of words.
 
-        Words are similar if their first six letters agree in any case; those with digits must agree in full. All
+        Words are similar if they agree but for case and a final s, as genitives and plurals have it. All
         mentions of a word share the table of potentials that the best evidence at any of them selects.
         """
         words, starts, ends = self.words, self.words.starts[notable], self.words.ends[notable]
-        ends = np.where(mixture[notable] & _DIGIT, ends, np.minimum(ends, starts + _SIMILAR_LETTERS))
+        ends_in_s = words.hash_between(ends - 1, ends) == Words(["s"]).hashes
+        ends = ends - (ends_in_s & (ends - starts > 3) & (mixture[notable] < DIGIT))
         _, groups = np.unique(combine(words.text_no[notable], words.hash_between(starts, ends)), return_inverse=True)
         kinds = np.full(len(notable), _PLAIN_MENTIONS)
         kinds[groups[self.matched[notable] > 0]] = _MATCHED_MENTIONS
-        kinds[groups[announced[notable]]] = _ANNOUNCED_MENTIONS
+        np.maximum.at(kinds, groups, (_MATCHED_MENTIONS + announced[notable]) * (announced[notable] > 0))
 
         order = np.argsort(groups, kind="stable")
         mentions, groups = notable[order], groups[order]
@@ -102,13 +105,13 @@ class PiiTagger:
 
     def __init__(self, space: FeatureSpace, parameters: np.ndarray):
         tables, weights = np.split(parameters.astype(np.float32), [np.prod(_TABLES_SHAPE)])
-        self._space, self._tables = space, tables.reshape(_TABLES_SHAPE)
+        self._space, self.tables = space, tables.reshape(_TABLES_SHAPE)
         self._bias, self._weights = weights[: len(LABELS)], weights[len(LABELS) :].reshape(-1, len(LABELS))
 
-    def find(self, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
-        """Per text, the spans that patterns match and those that the model adds outside them."""
-        graph = _Graph(texts)
-        marginals = self._infer(self._space.numbers(graph.features), graph).marginals()
+    def find(self, texts: list[str], max_sweeps: int = MAX_SWEEPS) -> list[Findings]:
+        graph = Graph(texts)
+        beliefs = Beliefs(self.word_scores(graph), graph.edges, self.tables, max_sweeps=max_sweeps)
+        marginals, settled = beliefs.marginals(), ~np.isin(range(len(texts)), graph.words.text_no[beliefs.unsettled])
         labels = np.zeros(len(graph.words), np.int8)
         likely = np.flatnonzero((marginals[0] < 0.5) & (graph.matched == 0))
         labels[likely] = 1 + marginals[1:, likely].argmax(axis=0)
@@ -117,16 +120,19 @@ class PiiTagger:
         first, last = graph.words.runs(labels)
         for word, start, end in zip(first, *graph.words.offsets(first, last)):
             added[graph.words.text_no[word]].append(Span(LABELS[labels[word]], int(start), int(end)))
-        return list(zip(graph.pattern_spans, added))
+        return list(map(Findings, graph.pattern_spans, added, settled.tolist()))
+
+    def word_scores(self, graph: Graph) -> np.ndarray:
+        """What each word's own features say, as log potentials with a row per label."""
+        return self._scores(self._space.numbers(graph.features))
 
-    def _infer(self, numbers: list[np.ndarray], graph: _Graph) -> Beliefs:
-        scores = sum(self._weights.take(each, axis=0) for each in numbers).T + self._bias[:, None]
-        return Beliefs(scores, graph.edges, self._tables)
+    def _scores(self, numbers: list[np.ndarray]) -> np.ndarray:
+        return sum(self._weights.take(each, axis=0) for each in numbers).T + self._bias[:, None]
 
     @classmethod
     def fit(cls, texts: list[str], spans: Sequence[Sequence[Span]]) -> "PiiTagger":
         """Maximise the likelihood of annotated texts, with expectations from loopy belief propagation."""
-        graph = _Graph(texts)
+        graph = Graph(texts)
         labels = _marked(graph.words, spans, LABELS)
         truth = np.eye(len(LABELS))[labels].T
         space = FeatureSpace(graph.features, graph.words.text_no, _LEAST_EXAMPLES)
@@ -138,7 +144,8 @@ class PiiTagger:
         learnable[_PLAIN_MENTIONS] -= np.eye(len(LABELS))
 
         def gradient(parameters: np.ndarray) -> np.ndarray:
-            beliefs = cls(space, parameters)._infer(numbers, graph)
+            model = cls(space, parameters)
+            beliefs = Beliefs(model._scores(numbers), graph.edges, model.tables)
             excess = beliefs.marginals() - truth
             pairs = (np.array([beliefs.pair_totals(kind) for kind in _EDGE_KINDS]) - seen_pairs) * learnable
             pairs[1:] = pairs[1:] + pairs[1:].transpose(0, 2, 1)
@@ -147,15 +154,15 @@ class PiiTagger:
             slopes = np.concatenate([pairs.ravel(), excess.sum(axis=1), per_feature.ravel()])
             return slopes + _PENALTY * (parameters - prior)
 
-        prior = np.zeros(learnable.size + (1 + len(space)) * len(LABELS))
-        prior[learnable.size] = 5.0
+        prior, entities = np.zeros(learnable.size + (1 + len(space)) * len(LABELS)), np.arange(1, len(LABELS))
+        agreeing = np.ravel_multi_index((_MATCHED_MENTIONS + entities, entities, entities), _TABLES_SHAPE)
+        prior[learnable.size], prior[agreeing] = _PRIOR_FOR_OTHER, _PRIOR_FOR_ANNOUNCED
+        per_feature = prior[learnable.size + len(LABELS) :].reshape(len(space), len(LABELS))
+        cued = (graph.announced > 0) & (numbers[-1] > 0)
+        per_feature[numbers[-1][cued], graph.announced[cued]] = _PRIOR_FOR_ANNOUNCED
         return cls(space, minimise(gradient, prior, _STEPS, _RATE))
 
 
-def _character_class(char: str) -> int:
-    return _DIGIT if char.isdigit() else _UPPER if char.isupper() else _LOWER if char.isalpha() else 0
-
-
 def _marked(words: Words, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
     """Per word, the place in ``kinds`` of the span that touches it, or 0."""
     marks = np.zeros(len(words), np.int8)

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_MOST_SWEEPS = 30
+MAX_SWEEPS = 100
 _SETTLED = 0.02
 
 
@@ -21,10 +21,18 @@ class Beliefs:
 
     After the first sweep only words whose belief has moved send again, so the cost beyond it follows the number of
     entities. Messages start as if every sender had label 0, which nearly all have. On a graph without loops the
-    marginals are exact up to ``tolerance``.
+    marginals are exact up to ``tolerance``. With loops, messages may never settle; ``unsettled`` lists the words whose
+    beliefs still moved in the last of ``max_sweeps``.
     """
 
-    def __init__(self, scores: np.ndarray, edges: Sequence[Edges], tables: np.ndarray, tolerance: float = _SETTLED):
+    def __init__(
+        self,
+        scores: np.ndarray,
+        edges: Sequence[Edges],
+        tables: np.ndarray,
+        tolerance: float = _SETTLED,
+        max_sweeps: int = MAX_SWEEPS,
+    ):
         tables = tables.astype(np.float32)
         # Lanes come in pairs: 2n carries the nth kind of edges forwards and 2n + 1 backwards.
         self._lanes = [
@@ -39,11 +47,12 @@ class Beliefs:
             _add_columns(self._beliefs, receivers, self._messages[-1])
 
         stale = np.ones((len(self._lanes), scores.shape[1]), bool)
-        for _ in range(_MOST_SWEEPS):
+        for _ in range(max_sweeps):
             for lane in range(len(self._lanes)):
                 self._send(lane, stale, tolerance)
             if not stale.any():
                 break
+        self.unsettled = np.flatnonzero(stale.any(axis=0))
 
     def marginals(self) -> np.ndarray:
         return _normalised(self._beliefs)
