@@ -1,14 +1,17 @@
 import random
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import as_bag, documents, prose, with_clashing_columns
 from tickertone.llm import decontamination, queries
 from tickertone.llm.decontamination import PieceIndex, benchmark_matches, myers_distances, without_contaminated
 from tickertone.sources.tables import small_table
+from tickertone.sources.workspace import shared_folder
 
 
 def benchmark(spark, rows):
@@ -50,7 +53,8 @@ def test_matches_equal_brute_force(spark, error_rate, index_bytes):
         least = [min(table_distances(item, texts[doc_id].split())) for item in items]
         expected = [(no, least[no]) for no, item in enumerate(items) if least[no] <= error_rate * len(item) + 1e-9]
         assert [match[:2] for match in matches] == expected
-        for item_id, distance, start, end in matches:
+        for item_id, distance, start, end, item_words in matches:
+            assert item_words == len(items[item_id])
             assert table_distances(items[item_id], texts[doc_id][start:end].split(), anchored=True)[-1] == distance
 
 
@@ -91,12 +95,31 @@ def test_odd_rows_and_formatting(spark):
     rows += [(6, "what is the capital " * 50_000 + item)] * 2
     docs = documents(spark, rows).coalesce(1)
     found = [(doc_id, list(map(tuple, matches))) for doc_id, matches in benchmark_matches(docs, items).collect()]
-    far = (6, [(1, 0, 1_000_000, 1_000_041)])
-    assert found == [(1, [(1, 1, 3, 45)]), (2, []), (3, []), (None, [(None, 0, 2, 10)]), (4, []), (5, []), far, far]
+    unnamed, far = (None, [(None, 0, 2, 10, 8)]), (6, [(1, 0, 1_000_000, 1_000_041, 8)])
+    assert found == [(1, [(1, 1, 3, 45, 8)]), (2, []), (3, []), unnamed, (4, []), (5, []), far, far]
     kept = without_contaminated(docs, items)
     assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [2, 3, 4, 5]
 
 
+def test_a_benchmark_in_several_parts_writes_matches_but_no_text(spark):
+    items = [prose(no, 30) for no in range(1, 11)]
+    rows = [(no, f"{prose(100 + no)} {item}") for no, item in enumerate(items)] * 2
+    rows += [(None, prose(50)), (99, None)] * 2
+    docs, before = documents(spark, rows), set(Path(shared_folder(spark)).rglob("*.parquet"))
+    kept = without_contaminated(docs, benchmark(spark, enumerate(items)), index_bytes=len("".join(items)) // 5 + 1)
+    assert as_bag(kept) == as_bag(documents(spark, rows[-4:]))
+    written = set(Path(shared_folder(spark)).rglob("*.parquet")) - before
+    assert written and all(pq.read_schema(file).names == ["digest", "matches"] for file in written)
+
+
+def test_a_trivial_item_is_reported_but_drops_nothing_silently(spark):
+    docs, items = documents(spark, [(1, "the end"), (2, "an end")]), benchmark(spark, [(7, "The"), (8, "?")])
+    assert sorted(benchmark_matches(docs, items).collect()) == [(1, [(7, 0, 0, 3, 1)]), (2, [])]
+    with pytest.raises(ValueError, match=r"such as \[7\] have fewer than 5 words"):
+        without_contaminated(docs, items)
+    assert [row.doc_id for row in without_contaminated(docs, items, min_item_words=1).collect()] == [2]
+
+
 def test_empty_tables(spark):
     assert benchmark_matches(documents(spark, []), benchmark(spark, [(1, "a b")])).count() == 0
     assert benchmark_matches(documents(spark, [(1, "a b")]), benchmark(spark, [])).collect() == [(1, [])]

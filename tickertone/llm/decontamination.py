@@ -8,6 +8,8 @@ thousands of items and occur all over a corpus, so hits are first screened by a
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
+from contextlib import ExitStack
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -19,9 +21,10 @@ from pyspark.sql import functions as F
 from tickertone.llm.batches import as_strings, blocks, map_blocks, offsets_of, unrolled
 from tickertone.llm.words import RangeHashes, Words, combine
 from tickertone.schemas import require_columns
-from tickertone.sources.workspace import materialize
+from tickertone.sources.workspace import materialize, staged
 
-_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "start": pa.int64(), "end": pa.int64()}))
+_MATCH = {"item_id": pa.int64(), "distance": pa.int32(), **dict.fromkeys(("start", "end", "item_words"), pa.int64())}
+_MATCHES = pa.list_(pa.struct(_MATCH))
 
 
 def benchmark_matches(
@@ -32,41 +35,63 @@ def benchmark_matches(
     Texts are compared as words, without case and punctuation. An item of m words matches a passage that at most
     ``error_rate * m`` insertions, deletions and substitutions turn into it; no such passage is missed. Returns
     ``doc_id`` and ``matches``, sorted by item: ``item_id``, ``distance``, ``start`` and ``end`` of the closest
-    passage, the first to end among equals.
+    passage, the first to end among equals, and the item's length as ``item_words``.
 
-    The benchmark travels to the tasks in parts of about ``index_bytes``, each with one pass over the documents
-    and no shuffle. Null and wordless texts match nothing on either side. Repeated items count once, repeated
-    documents each get their row, and null ids are carried along.
+    The benchmark travels to the tasks in parts of about ``index_bytes``, each with one pass over the documents. A
+    single part needs no shuffle. Of several, each writes only its matches, under a digest of the text, to be joined.
+
+    Texts and items of any length are read whole; null and wordless ones match nothing. Repeated items count once,
+    repeated documents each get their row, null ids are carried along, and extra columns are left out. No documents
+    give no rows, and no items give no matches.
     """
     require_columns(docs, ["doc_id", "text"], "documents")
-    searched = _with_matches(docs.select("doc_id", "text"), benchmark, error_rate, index_bytes)
+    searched = _with_matches(docs, F.struct("doc_id"), benchmark, error_rate, index_bytes, min_item_words=1)
     return searched.select("record.doc_id", F.sort_array("matches").alias("matches"))
 
 
 def without_contaminated(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, index_bytes: int = 16 << 20
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, index_bytes: int = 16 << 20, min_item_words: int = 5
 ) -> DataFrame:
-    """The rows, with all their columns, in which ``benchmark_matches`` finds nothing."""
+    """The rows, with all their columns, in which ``benchmark_matches`` finds nothing.
+
+    An item of a word or two stands in ordinary text and would drop much of a corpus. So one with fewer than
+    ``min_item_words`` words is an error, unless it has none.
+    """
     require_columns(docs, ["text"], "documents")
-    return _with_matches(docs, benchmark, error_rate, index_bytes).where(F.size("matches") == 0).select("record.*")
+    searched = _with_matches(docs, F.struct("*"), benchmark, error_rate, index_bytes, min_item_words)
+    return searched.where(F.size("matches") == 0).select("record.*")
 
 
-def _with_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float, index_bytes: int) -> DataFrame:
+def _with_matches(
+    docs: DataFrame, record: Column, benchmark: DataFrame, error_rate: float, index_bytes: int, min_item_words: int
+) -> DataFrame:
     require_columns(benchmark, ["item_id", "text"], "benchmark")
     if not 0 <= error_rate < 1:
         raise ValueError("the error rate must be at least 0 and below 1")
     items = benchmark.selectExpr("CAST(item_id AS bigint)", "CAST(text AS string)").where("text != ''").distinct()
     parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / index_bytes)
+    text = F.col("text").cast("string")
 
     def search(part: int) -> Column:
         fetched = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow()
         index = PieceIndex(fetched["item_id"].to_pylist(), fetched["text"].combine_chunks(), error_rate)
-        return map_blocks(F.col("record.text").cast("string"), index.search, _MATCHES, "find_benchmark_items")
+        if short := index.items_shorter_than(min_item_words):
+            raise ValueError(
+                f"benchmark items such as {short[:10]} have fewer than {min_item_words} words and would drop"
+                " ordinary documents; remove them from the benchmark or lower min_item_words"
+            )
+        return map_blocks(text, index.search, _MATCHES, "find_benchmark_items")
 
-    rows = docs.select(F.struct("*").alias("record")).withColumn("matches", search(0))
-    for part in range(1, parts):
-        rows = materialize(rows, "searched-documents").withColumn("matches", F.concat("matches", search(part)))
-    return rows
+    if parts == 1:
+        return docs.select(record.alias("record"), search(0).alias("matches"))
+    digest = F.unhex(F.sha2(text, 256)).alias("digest")
+    with ExitStack() as written:
+        passes = (docs.select(digest, F.explode(search(part)).alias("match")).distinct() for part in range(parts))
+        found = reduce(DataFrame.union, (written.enter_context(staged(rows)) for rows in passes))
+        # Once written, the matches have a known size, and Spark shuffles the documents only if they are too many.
+        by_text = materialize(found.groupBy("digest").agg(F.collect_list("match").alias("matches")), "matches")
+    joined = docs.select(record.alias("record"), digest).join(by_text, "digest", "left")
+    return joined.select("record", F.coalesce("matches", F.array()).alias("matches"))
 
 
 class PieceIndex:
@@ -97,6 +122,9 @@ class PieceIndex:
         self._pieces = np.stack([items, starts], axis=1)[np.argsort(keys)]
         self._piece_lengths = np.unique(ends - starts).tolist()
 
+    def items_shorter_than(self, words: int) -> list[int | None]:
+        return [item_id for item_id, count in zip(self._item_ids, np.diff(self._bounds)) if 0 < count < words]
+
     def search(self, texts: pa.Array) -> pa.Array:
         words = Words(as_strings(texts))
         stream = combine(words.hashes)
@@ -113,7 +141,8 @@ class PieceIndex:
             if distance <= budget:
                 backwards = myers_distances(pattern[::-1], stream[low:end][::-1].tolist(), anchored=True)
                 length = next(length for length, found in enumerate(backwards, 1) if found == distance)
-                matches[text_no].append((self._item_ids[item], distance, *words.offsets(end - length, end - 1)))
+                place = words.offsets(end - length, end - 1)
+                matches[text_no].append((self._item_ids[item], distance, *place, len(pattern)))
         return pa.array(matches, _MATCHES)
 
     def _alignments(self, words: Words, stream: np.ndarray) -> dict[tuple[int, int], set[int]]:
