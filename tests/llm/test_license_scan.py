@@ -1,4 +1,7 @@
+import random
 import re
+from functools import cache
+from os.path import commonprefix
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,6 +56,43 @@ def test_matches_are_chained_over_edits_but_not_out_of_order_or_far_apart(spark)
     assert found == [[("mit", 0.9)], [], [], [("mit", 1.0)] * 2]
 
 
+def most_chained_words(template, text, min_match, max_gap):
+    """The best of all sequences of maximal matches, in order, that advance on both sides and leave no wider gap."""
+    matches = [
+        (start, place, size)
+        for start in range(len(text))
+        for place in range(len(template))
+        if (size := len(commonprefix([text[start:], template[place:]]))) >= min_match
+        and not (start and place and text[start - 1] == template[place - 1])
+    ]
+
+    @cache
+    def best_after(start, place, size):
+        best, end, template_end = 0, start + size, place + size
+        for next_start, next_place, next_size in matches:
+            gaps = next_start - end, next_place - template_end
+            if next_start >= start and max(gaps) <= max_gap and (gain := next_size + min(0, *gaps)) > 0:
+                best = max(best, gain + best_after(next_start, next_place, next_size))
+        return best
+
+    return max((match[2] + best_after(*match) for match in matches), default=0)
+
+
+def test_the_best_chain_equals_a_search_over_all_sequences_of_matches(spark):
+    draw = random.Random(9)
+    template, texts = draw.choices("abcde", k=40), []
+    for _ in range(200):
+        words = list(template)
+        for _ in range(draw.randrange(14)):
+            place = draw.randrange(len(words))
+            words[place : place + draw.randrange(4)] = draw.choices("abcdex", k=draw.randrange(6))
+        texts.append(words)
+    options = {"templates": [("t", " ".join(template))], "min_match": 3, "max_gap": 4, "min_coverage": 0}
+    rows = scanned(spark, map(" ".join, texts), **options)
+    found = [max((span.coverage for span in row.spans), default=0) for row in rows]
+    assert found == [most_chained_words(template, text, 3, 4) / len(template) for text in texts]
+
+
 def test_mentions_equal_brute_force_on_odd_texts(spark):
     texts = [None, "", "MIT", "License", "mit_LICENSE mit-license", "mit licenses", "mit\N{NO-BREAK SPACE}license"]
     texts += ["general general public license apache\0license", "émit license", "M\u0130T license", "public license"]

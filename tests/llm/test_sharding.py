@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -35,6 +36,33 @@ def test_order_is_random_and_follows_the_seed_alone(spark):
         assert abs(np.corrcoef(one, other)[0, 1]) < 0.07
 
 
+def fisher_yates(rows, seed):
+    """The inside-out form, drawing from a Mersenne Twister as Spark's shuffle() does."""
+    twister, shuffled = np.random.RandomState([0, seed]), []
+    for count, row in enumerate(rows, 1):
+        bits = int(twister.randint(2**32, dtype=np.uint32)) >> 1
+        place = count * bits >> 31 if count.bit_count() == 1 else bits % count
+        shuffled.append(row)
+        shuffled[-1], shuffled[place] = shuffled[place], row
+    return shuffled
+
+
+def test_buckets_shards_and_slots_equal_a_plain_two_pass_shuffle(spark):
+    seed, count, buckets, shards = 5, 1000, 4, 7
+    hash_seed = xxhash.xxh64_intdigest(seed.to_bytes(4, "little"), 42)
+    digests = [xxhash.xxh64_digest(doc_id.to_bytes(8, "little"), hash_seed) for doc_id in range(count)]
+    hashed = sorted((int.from_bytes(digest, "big", signed=True), doc_id) for doc_id, digest in enumerate(digests))
+    scattered = [[doc_id for value, doc_id in hashed if value % buckets == bucket] for bucket in range(buckets)]
+    permuted = [doc_id for bucket, rows in enumerate(scattered) for doc_id in fisher_yates(rows, seed + bucket)]
+    shard_of = [position * shards // count for position in range(count)]
+    expected = [(permuted[place], shard, place - shard_of.index(shard)) for place, shard in enumerate(shard_of)]
+
+    docs = spark.range(count).toDF("doc_id")
+    assert sorted(shuffled_shards(docs, shards, seed, bucket_bytes=40_000).collect()) == sorted(expected)
+    with pytest.raises(ValueError, match="raise bucket_bytes"):
+        shuffled_shards(docs.withColumn("text", F.repeat(F.lit("x"), 20_000)), shards, bucket_bytes=1)
+
+
 def test_a_bucket_is_permuted_and_not_merely_sorted_by_hash(spark):
     placed = shuffled_shards(spark.range(2000).toDF("doc_id"), 1, seed=5)
     assert abs(placed.agg(F.corr("slot", F.xxhash64(F.lit(5), "doc_id"))).first()[0]) < 0.08

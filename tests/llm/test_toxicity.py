@@ -1,6 +1,7 @@
 import random
+import re
 import zlib
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
 import pytest
@@ -74,6 +75,27 @@ def test_unseen_documents_are_told_apart_and_offsets_name_the_insults(spark, mod
         assert offending == [word for word in texts[row.doc_id].lower().split() if word in INSULTS]
 
 
+def test_scores_and_offsets_equal_those_from_enumerating_all_taggings(spark, model):
+    texts = ["é zorkface, QUXBRAIN ba de vyxhead", prose(1, 11), "zorkfaces", f"{prose(2, 7)} jerkwomp quxbr"]
+    for doc_id, score, toxic_words, spans in toxicity_scores(documents(spark, enumerate(texts)), model).collect():
+        words = list(re.finditer(r"\w+", texts[doc_id]))
+        tags = np.array([(0, *each) for each in product((0, 1), repeat=len(words))])
+        on_edges = model.tagger.transitions[tags[:, :-1], tags[:, 1:]].sum(axis=1)
+        weights = np.exp(tags[:, 1:] @ model.tagger.word_scores(Words([texts[doc_id]])) + on_edges)
+        marginals = weights @ tags[:, 1:] / weights.sum()
+        total = marginals[marginals >= 0.02].sum()
+        log_odds = np.dot(model.weights, [1, marginals.max(), np.log1p(total), np.log1p(100 * total / len(words))])
+        assert (score, toxic_words) == pytest.approx((1 / (1 + np.exp(-log_odds)), total))
+        runs = [list(run) for toxic, run in groupby(words, lambda word: marginals[words.index(word)] > 0.5) if toxic]
+        assert spans == [(run[0].start(), run[-1].end()) for run in runs]
+
+
+def test_labelled_words_are_learned_however_far_apart_they_stand(spark):
+    rows = [(f"zorkface n{no} {'.' * 3000} {prose(no, 10)}", [{"start": 0, "end": 8}]) for no in range(30)]
+    tagger = LinearChain.fit(spark.createDataFrame(rows, "text string, spans array<struct<start: int, end: int>>"))
+    assert (tagger.marginals(Words(["zorkface ba"])) > 0.5).tolist() == [True, False]
+
+
 def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, model):
     assert toxicity_scores(documents(spark, [(1, prose(0) + " harmless bystander")]), model).first().score < 0.1
 

@@ -1,6 +1,6 @@
 import random
 import re
-from urllib.parse import urljoin
+from urllib.parse import urljoin, urlsplit
 
 import pytest
 
@@ -69,6 +69,8 @@ def test_allow_wins_a_tie_and_odd_rules_are_defined(spark):
     assert [(row.rule, row.verdict) for row in found] == [("a.org", "allow"), ("b.org", "block"), (None, "allow")]
     with pytest.raises(Exception, match="unknown action"):
         judged(spark, ["http://a.org/"], rules=[("deny", "a.org", "/")])
+    with pytest.raises(Exception, match="over 127 labels"):
+        judged(spark, ["http://a.org/"], rules=[("block", "a." * 127 + "org", "/")])
 
 
 def test_empty_tables(spark):
@@ -91,9 +93,42 @@ def test_declared_links_are_resolved_like_the_standard_library(spark):
     assert sorted(found) == sorted((base, urljoin(base, link)) for link in links for _ in forms)
 
 
+def canonical_form(url):
+    parts = urlsplit(url)
+    labels = parts.hostname.removesuffix(".").split(".")
+    host = ".".join(labels[1:] if labels[0] in ("www", "m") and len(labels) > 2 else labels)
+    query = "&".join(each for each in parts.query.split("&") if each and not each.startswith("utm_"))
+    return f"https://{host}{parts.path.removesuffix('index.html').removesuffix('/')}?{query}".removesuffix("?")
+
+
+def plain_verdicts(urls, links):
+    """Rows of host, path, rule and verdict, by a search from each URL over the links and the canonical forms."""
+    members = [*dict.fromkeys([*urls, *map(canonical_form, urls), *(end for link in links for end in link)])]
+    edges = [*links, *((url, canonical_form(url)) for url in urls)]
+    groups = dict(zip(members, smallest_reachable(len(members), [map(members.index, edge) for edge in edges])))
+    blocked = {group for member, group in groups.items() if by_the_rules(member)[3] == "block"}
+    spread = ["block" if groups[url] in blocked else "allow" for url in urls]
+    return [(*by_the_rules(url)[:3], by_the_rules(url)[3] or verdict) for url, verdict in zip(urls, spread)]
+
+
+def test_the_query_follows_declared_conventional_and_logged_links_like_brute_force(spark, tmp_path):
+    draw = random.Random(6)
+    hosts = ["a.net", "www.a.net", "a.net:443", "m.a.net.", "a.org", "www.a.org", "m.org", "www.example.com"]
+    endings = ["", "/", "/index.html", "?utm_source=feed", "?page=2&utm_medium=mail", "?page=2"]
+    urls = [*{f"https://{draw.choice(hosts)}/es/{draw.randrange(25)}{draw.choice(endings)}": 0 for _ in range(260)}]
+    canonical, logged = dict(draw.sample(urls, 2) for _ in range(12)), [tuple(draw.sample(urls, 2)) for _ in range(12)]
+    rows = [(no, url, f"<link rel=canonical href='{canonical.get(url, '')}'>") for no, url in enumerate(urls)]
+    pages = small_table(spark, rows, {"page_id": "bigint", "url": "string", "html": "string"})
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    small_table(spark, logged, {"source": "string", "target": "string"}).write.parquet(f"{tmp_path}/redirects.parquet")
+
+    found = sorted(queries.url_verdicts(spark, str(tmp_path)).collect())
+    assert [row[1:5] for row in found] == plain_verdicts(urls, [*canonical.items(), *logged])
+    assert sum(row.inherited_rule is not None for row in found) > 30
+
+
 def test_query_judges_every_sample_page_without_python(spark, sample_dir):
     result = queries.url_verdicts(spark, sample_dir)
-    rows = result.collect()
-    assert len(rows) == spark.read.parquet(f"{sample_dir}/pages.parquet").count()
-    assert all((row.host, row.path, row.rule) == by_the_rules(row.url)[:3] for row in rows)
+    urls = [url for _, url in sorted(spark.read.parquet(f"{sample_dir}/pages.parquet").drop("html").collect())]
+    assert [row[1:5] for row in sorted(result.collect())] == plain_verdicts(urls, [])
     assert not re.search("Python|Arrow", result._jdf.queryExecution().executedPlan().toString())

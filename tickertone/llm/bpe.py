@@ -29,6 +29,8 @@ class BytePairCodec:
     words, and ``MergeTable`` turns words into tokens. No special tokens are added, those in the text are
     recognised, and nothing is truncated or padded. A null text or list is treated as an empty one. A task's memory
     is bounded by a fixed amount plus a multiple of its longest text. A file that needs more is refused.
+    Of equal merges in a word, the leftmost comes first. These are functions of one column, so repeated rows are
+    encoded alike, other columns are not touched, and an empty table stays empty.
     """
 
     def __init__(self, tokenizer_path: str):

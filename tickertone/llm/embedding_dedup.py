@@ -79,6 +79,8 @@ def embedding_groups(
 
     A null label, and a vector that is null, empty, zero or holds a null or non-finite number, link with nothing;
     nor do vectors of different lengths. Repeated rows link with each other. A null id is never the smallest.
+    A cosine of exactly the threshold links, and vectors of any length are compared whole. Extra columns are left out,
+    and an empty table gives an empty one.
     """
     require_columns(vectors, ["vec_id", "embedding", "label"], "embeddings")
     if threshold > 1 or min(tile_rows, tile_values) < 1:

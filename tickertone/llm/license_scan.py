@@ -44,8 +44,9 @@ def scan_licenses(
     ``min_coverage``), ``start`` and ``end`` in the text, and the first and last template word it reaches. Of spans
     over the same passage, that with the most matched words stays; then the best covered; then the first listed.
 
-    Null and empty texts have no words. Repeated rows are scanned alike, and null ids are carried along. The
-    catalogue travels with the tasks, so there is no shuffle; the time is linear in the text.
+    Null and empty texts have no words. Repeated rows are scanned alike, null ids are carried along, extra columns
+    are left out, and an empty table gives an empty one. The catalogue travels with the tasks, so there is no shuffle;
+    a text of any length is scanned whole, in linear time.
     """
     require_columns(docs, ["doc_id", "text"], "documents")
     scanner = _Scanner(templates, phrases, min_match, max_gap, min_coverage)

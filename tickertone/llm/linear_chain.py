@@ -36,15 +36,18 @@ class LinearChain:
 
     def __init__(self, space: FeatureSpace, parameters: np.ndarray):
         self._space = space
-        self._transitions, self._bias, self._weights = parameters[:4].reshape(2, 2), parameters[4], parameters[5:]
+        self.transitions, self._bias, self._weights = parameters[:4].reshape(2, 2), parameters[4], parameters[5:]
 
     def marginals(self, words: Words) -> np.ndarray:
         """For each word, the probability that it is inside a span, given its whole text."""
-        return self._infer(self._space.numbers(_features(words)), words)[:, 1].sum(axis=0)
+        return pair_marginals(self.word_scores(words), self.transitions, words.opens_text)[:, 1].sum(axis=0)
 
-    def _infer(self, numbers: list[np.ndarray], words: Words) -> np.ndarray:
-        scores = self._bias + sum(self._weights.take(each) for each in numbers)
-        return pair_marginals(scores, self._transitions, words.opens_text)
+    def word_scores(self, words: Words) -> np.ndarray:
+        """What each word's own features say for the tag *inside*, as a log potential."""
+        return self._scores(self._space.numbers(_features(words)))
+
+    def _scores(self, numbers: list[np.ndarray]) -> np.ndarray:
+        return self._bias + sum(self._weights.take(each) for each in numbers)
 
     @classmethod
     def fit(cls, examples: DataFrame, max_passages: int = 8_000) -> "LinearChain":
@@ -72,7 +75,8 @@ class LinearChain:
         seen_pairs = np.bincount(2 * words.previous(tags) + tags, minlength=4)
 
         def gradient(parameters: np.ndarray) -> np.ndarray:
-            pairs = cls(space, parameters)._infer(numbers, words)
+            model = cls(space, parameters)
+            pairs = pair_marginals(model._scores(numbers), model.transitions, words.opens_text)
             excess = pairs[:, 1].sum(axis=0) - tags
             slopes = pairs.sum(axis=2).ravel() - seen_pairs, [excess.sum()], space.totals(numbers, excess)
             return np.concatenate(slopes) + _PENALTY * (parameters - prior)
@@ -119,7 +123,7 @@ def _messages(steps: np.ndarray) -> np.ndarray:
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Passages of a bounded size with a tag per word. Those longer than prose can be are not learned from."""
+    """All words in passages, with a tag each. A passage that is longer than prose can be is cut again."""
     layout = pa.schema({"text": pa.string(), "tags": pa.list_(pa.bool_())})
     for batch in batches:
         span_lists = iter(batch["spans"].to_pylist())
@@ -129,9 +133,10 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text_no in range(len(texts)):
                 for span in next(span_lists) or []:
                     tags[words.touching(text_no, span["start"], span["end"])] = True
-            first = np.flatnonzero((np.arange(len(words)) - words.bounds[words.text_no]) % _PASSAGE_WORDS == 0)
+            places = (np.arange(len(words)) - words.bounds[words.text_no]) % _PASSAGE_WORDS
+            stretches = (words.ends - 1 - words.starts[np.arange(len(words)) - places]) // _PASSAGE_CHARS
+            first = np.flatnonzero((places == 0) | (stretches != words.previous(stretches)))
             bounds = np.append(first, len(words))
             starts, ends = words.offsets(first, bounds[1:] - 1)
             cut = [texts[no][start:end] for no, start, end in zip(words.text_no[first], starts, ends)]
-            passages = pa.record_batch([cut, pa.ListArray.from_arrays(bounds, tags)], schema=layout)
-            yield passages.filter(ends - starts <= _PASSAGE_CHARS)
+            yield pa.record_batch([cut, pa.ListArray.from_arrays(bounds, tags)], schema=layout)

@@ -25,7 +25,9 @@ from tickertone.llm.simhash import simhash_groups
 from tickertone.llm.tables import read_corpus_table
 from tickertone.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_scores
 from tickertone.llm.url_filter import ALLOW, BLOCK, RULES, judge_urls
-from tickertone.llm.urls import declared_links
+from tickertone.llm.urls import conventional_links, declared_links
+from tickertone.sources.files import exists
+from tickertone.sources.tables import table_path
 from tickertone.sources.workspace import new_folder
 
 URL_RULES = (
@@ -45,12 +47,12 @@ QUERY_EVERY, NEIGHBOURS = 20, 20
 CLUSTERS, DIMENSION = 40, 64
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, redirects: DataFrame | None = None) -> DataFrame:
-    """Allow or block every page, following the links that pages declare and a crawler's ``redirects``, if given."""
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, following declared and conventional links, and ``redirects`` if the folder has any."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    links = declared_links(pages)
-    if redirects is not None:
-        links = links.unionByName(redirects.select("source", "target"))
+    links = declared_links(pages).union(conventional_links(pages))
+    if exists(spark, table_path(data_dir, "redirects")):
+        links = links.union(read_corpus_table(spark, data_dir, "redirects").select("source", "target"))
     rules = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
     return judge_urls(pages, spark.range(1).select(F.inline(rules)).toDF(*RULES), links)
 
@@ -86,13 +88,13 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it holds benchmark items, and each as ``item:distance:start:end``."""
+    """For every document, whether it holds benchmark items, and each as ``item:distance:start:end:item_words``."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return benchmark_matches(docs, benchmark, BENCHMARK_ERROR_RATE).select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
         F.size("matches").cast("long").alias("n_matches"),
-        _listed(F.col("matches"), "item_id", "distance", "start", "end").alias("matches"),
+        _listed(F.col("matches"), "item_id", "distance", "start", "end", "item_words").alias("matches"),
     )
 
 
@@ -124,6 +126,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(count, PATTERN_KINDS),
         F.sha2(_listed(matched, "kind", "start", "end"), 256).alias("base_sha256"),
         _listed(F.col("spans"), "kind", "start", "end").alias("spans"),
+        "settled",
     )
 
 

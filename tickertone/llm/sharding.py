@@ -38,14 +38,17 @@ def shuffled_shards(
     ``bucket_bytes`` of memory. The order follows from the rows and the arguments, not from the partitioning.
 
     Nulls in any column and repeated ids or rows are kept, and spread like all other rows. With fewer rows than
-    shards, some shards stay empty. Input columns named ``shard`` or ``slot`` are replaced.
+    shards, some shards stay empty, and an empty table gives an empty one. A text longer than ``bucket_bytes`` stays
+    whole and makes its bucket larger. Input columns named ``shard`` or ``slot`` are replaced.
     """
     require_columns(docs, [id_column], "documents")
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("shards and bucket_bytes must be positive")
     docs = docs.drop("shard", "slot")
     total_rows, total_bytes = docs.agg(F.count("*"), F.sum(_size_in_memory(docs))).first()
-    buckets = min(max(1, math.ceil((total_bytes or 0) / bucket_bytes)), _MOST_SHUFFLE_PARTITIONS)
+    buckets = max(1, math.ceil((total_bytes or 0) / bucket_bytes))
+    if buckets > _MOST_SHUFFLE_PARTITIONS:
+        raise ValueError(f"{buckets:,} buckets are more than Spark can shuffle into; raise bucket_bytes")
     scattered = hashed_records(docs, [id_column], seed).withColumn("bucket", F.pmod("row_hash", buckets).cast("int"))
 
     # One row per bucket, so Spark's own limit on partitions bounds both this window and the broadcast.

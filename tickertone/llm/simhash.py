@@ -52,6 +52,8 @@ def simhash_groups(
 
     Null and wordless texts have fingerprint zero and link like any other. Rows that repeat an id are separate
     documents. A null id is never the smallest, so ``component_id`` is null only where all ids of a group are.
+    Texts of any length are read whole, and a bit on which the shingles tie is 0. Extra columns are left out, and an
+    empty table gives an empty one.
     """
     rows, groups = _fingerprint_groups(docs, shingle_words, max_distance, bucket_limit)
     return join_per_key(rows, groups, ["fingerprint"]).select("doc_id", "fingerprint", "leader.component_id")

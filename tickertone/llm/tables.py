@@ -9,6 +9,7 @@ TABLES = {
     "labels": {"doc_id": "bigint", "toxic": "int"},
     "benchmark": {"item_id": "bigint", "text": "string"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+    "redirects": {"source": "string", "target": "string"},
     "embeddings": {"vec_id": "bigint"},
 }
 """The columns that must be there, with their types. Other columns are kept as they are."""

@@ -48,7 +48,8 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row of documents (``doc_id``, ``text``): ``doc_id``, ``score`` from 0 to 1, ``toxic_words`` and ``spans``.
 
     Only the text is an input, and all of it is read. A span is a run of words that are each more likely toxic than
-    not. Null and wordless texts score 0. Repeated rows score alike, and null ids are carried along. No shuffle.
+    not. Null and wordless texts score 0. Repeated rows score alike, null ids are carried along, extra columns are left
+    out, and an empty table gives an empty one. No shuffle.
     """
     require_columns(docs, ["doc_id", "text"], "documents")
     tagged = docs.select("doc_id", model.evidence(F.col("text")).alias("found"))
@@ -62,11 +63,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> Da
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_per_class: int = 10_000,
-    tagger: LinearChain | None = None,
-    max_forms: int = 100_000,
+    docs: DataFrame, labels: DataFrame, max_per_class: int = 10_000, tagger: LinearChain | None = None
 ) -> ToxicityModel:
     """Learn from documents (``doc_id``, ``text``) and their labels (``doc_id``, ``toxic``: 0 or 1).
 
@@ -74,8 +71,8 @@ def fit_toxicity(
     family of copies among them. Where annotated spans exist, fit a ``LinearChain`` on them and pass it as
     ``tagger``. Otherwise words are labelled from the documents' labels: a word is toxic if it or its stem is
     significantly, and at least ten times, more common in toxic documents. A second pass looks again at the toxic
-    documents that no such word explains, where the insults of a rare language stand out. Each pass fetches its
-    ``max_forms`` strongest words and stems.
+    documents that no such word explains, where the insults of a rare language stand out. All such words and stems are
+    fetched; the sample bounds their number.
 
     Null ids and labels, and labels without a document, are ignored. An id with both labels is toxic, and of
     several texts under one id the first in sort order is used. With no toxic example, every score is near 0.
@@ -98,7 +95,7 @@ def fit_toxicity(
         with staged(texts.withColumn("families", _family_hashes(F.col("text")))) as sample:
             with staged(_family_leaders(sample)) as leaders:
                 sample = sample.join(F.broadcast(leaders), "doc_id", "left_semi")
-                tagger = tagger or _fit_on_derived_spans(sample, max_forms)
+                tagger = tagger or _fit_on_derived_spans(sample)
                 tagged = sample.select("doc_id", "toxic", _evidence(tagger, F.col("text")).alias("found"))
                 rows = sorted(tagged.select("doc_id", "toxic", F.array(*_signals(F.col("found")))).collect())
     stands_for = {mark: max(1.0, size / max_per_class) for mark, size in sizes.items()}
@@ -165,9 +162,9 @@ def _family_leaders(sample: DataFrame) -> DataFrame:
     return firsts.groupBy("doc_id").count().where(F.col("count") == _FAMILY_HASHES).select("doc_id")
 
 
-def _fit_on_derived_spans(sample: DataFrame, max_forms: int) -> LinearChain:
+def _fit_on_derived_spans(sample: DataFrame) -> LinearChain:
     """Label the words that have a form which tells toxic documents from clean ones, and learn from those."""
-    telling = _telling_forms(sample, max_forms)
+    telling = _telling_forms(sample)
 
     def label(texts: pa.Array) -> pa.Array:
         words = Words(as_strings(texts))
@@ -182,7 +179,7 @@ def _has_any(forms: list[np.ndarray], wanted: pd.Index) -> np.ndarray:
     return np.any([wanted.get_indexer(form) >= 0 for form in forms], axis=0)
 
 
-def _telling_forms(sample: DataFrame, max_forms: int) -> pd.Index:
+def _telling_forms(sample: DataFrame) -> pd.Index:
     """Each pass compares the clean documents with the toxic ones that hold no form of an earlier pass."""
     clean, toxic = sample.where("NOT toxic"), sample.where("toxic")
     clean_count, telling = clean.count(), pd.Index([], dtype=np.uint64)
@@ -190,8 +187,8 @@ def _telling_forms(sample: DataFrame, max_forms: int) -> pd.Index:
     with staged(in_clean.withColumnRenamed("count", "in_clean")) as background:
         for _ in range(_LABELLING_PASSES):
             with staged(toxic.select("doc_id", _sightings(telling).alias("forms"))) as sighted:
-                strongest = _strongest_first(sighted.where("size(forms) > 0"), background, clean_count).limit(max_forms)
-                telling = telling.union(pd.Index(strongest.toArrow()["form"].to_numpy().view(np.uint64)))
+                found = _significant(sighted.where("size(forms) > 0"), background, clean_count)
+                telling = telling.union(pd.Index(found.toArrow()["form"].to_numpy().view(np.uint64)))
     return telling
 
 
@@ -213,7 +210,7 @@ def _sightings(explained_by: pd.Index) -> Column:
     return map_blocks("text", forms_of, pa.list_(pa.int64()), "word_forms")
 
 
-def _strongest_first(toxic: DataFrame, background: DataFrame, clean_count: int) -> DataFrame:
+def _significant(toxic: DataFrame, background: DataFrame, clean_count: int) -> DataFrame:
     """The forms that several of the toxic documents share, and far more often than the clean ones have them."""
     toxic_count = toxic.count()
     toxic_share = (toxic_count + 0.5) / (toxic_count + clean_count + 1)
@@ -231,4 +228,4 @@ def _strongest_first(toxic: DataFrame, background: DataFrame, clean_count: int)
     )
     lifted = in_toxic / toxic_share >= _LEAST_LIFT * in_clean / (1 - toxic_share)
     telling = counts.where(lifted & (in_toxic > in_clean) & (log_likelihood_ratio >= _LEAST_LOG_LIKELIHOOD_RATIO))
-    return telling.orderBy(log_likelihood_ratio.desc(), "form").select("form")
+    return telling.select("form")

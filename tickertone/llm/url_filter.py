@@ -29,7 +29,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, allow_cover
     Returns one row per input row: ``page_id``, ``host``, ``path``, ``rule`` (host and path, or null), ``verdict``,
     ``url``, ``alias_class`` (its smallest address) and ``inherited_rule``, the rule that blocked it through an
     alias. A null or hostless URL has no rule and no aliases and is allowed. Repeated rows are judged alike. A rule
-    without a host or an action fits nothing, one without a path fits every path, and an unknown action is an error.
+    without a host or an action fits nothing, and one without a path fits every path. An unknown action is an error,
+    as is a rule's host with more labels than DNS allows. URLs of any length are judged whole, extra columns are left
+    out, no pages give no rows, and without rules every page is allowed.
     """
     require_columns(pages, ["page_id", "url"], "pages")
     require_columns(rules, RULES, "rules")
@@ -65,12 +67,14 @@ def _with_longest_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """``url``, ``rule`` and ``allowed`` per distinct URL. Rules are joined on host suffixes, so any number will do."""
     action = F.lower("action")
     unknown = F.raise_error(F.concat(F.lit("unknown action in a URL rule: "), action))
+    too_deep = F.raise_error(F.concat(F.lit(f"a URL rule's host has over {_MOST_DNS_LABELS} labels: "), "host"))
+    label_count = F.size(F.split("host", r"\."))
     rules = rules.where(action.isNotNull() & (F.col("host") != "")).select(
-        ascii_lower("host").alias("domain"),
+        F.when(label_count > _MOST_DNS_LABELS, too_deep).otherwise(ascii_lower("host")).alias("domain"),
         F.coalesce("path", F.lit("")).alias("prefix"),
         F.when(action.isin(ALLOW, BLOCK), action == ALLOW).otherwise(unknown).alias("allowed"),
     )
-    label_counts = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(_MOST_DNS_LABELS)))
+    label_counts = F.sequence(F.lit(1), F.least(label_count, F.lit(_MOST_DNS_LABELS)))
     suffixes = (
         urls.distinct()
         .select("url", host_of("url").alias("host"), path_of("url").alias("path"))

@@ -15,6 +15,11 @@ _REFRESH = r"""(?is)^meta.*\shttp-equiv\s*=\s*["']?refresh\b"""
 _HREF = r"""(?i)\shref\s*=\s*["']?\s*([^"'\s]*)"""
 _REFRESH_TARGET = r"""(?i)[;,]\s*url\s*=\s*["']?([^"'\s]*)"""
 
+# What sites conventionally redirect away or name as not canonical: host prefixes, index files and tracking parameters.
+_HOST_EXTRAS = r"^(?:.*@)?(?:(?:www|m)\.(?=[^.]+\.[^.]))?|\.?(?::80|:443)?$"
+_PATH_EXTRAS = r"/(?:index\.(?:html?|php))?\z"
+_TRACKING = r"^(?:utm_\w+|fbclid|gclid)=|^$"
+
 
 def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
@@ -51,6 +56,21 @@ def declared_links(pages: DataFrame) -> DataFrame:
     )
 
 
+def conventional_links(pages: DataFrame) -> DataFrame:
+    """``source`` and ``target`` from each page's ``url`` to the form that its own site conventionally holds canonical.
+
+    That form has no ``www.`` or ``m.``, user, default port or final dot in its host, no final slash or index file in
+    its path, and no tracking parameters. No link leads to another site.
+    """
+    require_columns(pages, ["url"], "pages")
+    parameters = F.filter(F.split(F.substr(_part("url", 3), F.lit(2)), "&"), lambda each: ~each.rlike(_TRACKING))
+    query = F.when(F.size(parameters) > 0, F.concat(F.lit("?"), F.array_join(parameters, "&"))).otherwise("")
+    host, path = F.regexp_replace(host_of("url"), _HOST_EXTRAS, ""), F.regexp_replace(path_of("url"), _PATH_EXTRAS, "")
+    is_plain = (host == host_of("url")) & (path == path_of("url")) & (query == _part("url", 3))
+    target = F.concat(F.lit("https://"), host, path, query)
+    return pages.where((host != "") & ~is_plain).select(F.col("url").alias("source"), target.alias("target"))
+
+
 def _part(url: Column | str, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, group), F.lit(""))
 
