@@ -35,15 +35,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts stay, and repeated rows share one fate."""
+    """Drop the documents that hold a benchmark item. Null and empty texts stay, and repeated rows share one fate.
+
+    A benchmark with an item of one to four words is refused, since ordinary documents hold such items too.
+    """
     return without_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), queries.BENCHMARK_ERROR_RATE)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and keep every row. ``n_chars`` follows a text that changes; null stays."""
+    """Replace personal data by its kind and keep every row; a null text stays null.
+
+    An integer column ``n_chars`` follows a text that changes. One of another type is left alone.
+    """
     text = masked(F.col("text"), fit_on_planted_examples(docs))
     changes = {"text": text}
-    if "n_chars" in docs.columns:
+    if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
         changes["n_chars"] = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("n_chars"))
     return docs.withColumns(changes)
 
