@@ -23,6 +23,8 @@ AWKWARD_LAYOUTS = {
     "after many empty siblings": "<div></div>" * 300 + COLUMNS,
     "deeply nested": "<div>" * 3000 + COLUMNS,
     "in a form without a headline": f"<form>{COLUMNS}</form>",
+    "with a header in a post": """<header><h1>{noise}</h1></header><div class="blog-post"><div><header><h1>{title}</h1>
+        </header>{body}</div></div>""",
     "in a social category": """<main><article class="post category-social"><h2>{title}</h2>{body}</article></main>""",
     "hinted throughout": """<div class="widget"><article class="post social"><h2>{title}</h2>{body}
         <div class="share-buttons"><p>{noise}</p></div></article></div><div class="widget"><p>{noise}</p></div>""",
@@ -105,6 +107,7 @@ TOPICS = ["related-work", "binary-search", "market-share", "social-impact", "sea
 SEEDS = range(1, 9)
 ARTICLES = {
     "sections named like furniture": ('<section id="{name}"><h2 id="{name}">{}</h2><p>{}</p></section>', TOPICS),
+    "parts named like furniture": ('<div id="{name}"><h3>{}</h3><div><p>{}</p></div></div>', TOPICS),
     "steps with small headings": ('<div class="step"><h4>{}</h4><p>{}</p></div>', range(4)),
     "many named paragraphs": ('<p class="{name}">{}</p><p>{}</p>', [*map(invented_word, range(200))]),
 }

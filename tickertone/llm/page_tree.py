@@ -49,7 +49,9 @@ _LAYOUT_WORDS = frozenset(
     " icons inline inner item items left link links list main mobile outer page panel post posts primary reader right"
     " secondary section side signup site slot sticky stories top unit user wrap wrapper".split()
 )
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# A header belongs to the article if it has one of these words, or an element around it has one of the first.
+_STORY_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = _STORY_WORDS | {"content", "main"}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -109,6 +111,7 @@ class _TreeBuilder(HTMLParser):
         # The open block elements. Those that show nothing have no node.
         self._open: list[tuple[str, Node | None]] = [("", self.page.root)]
         self._open_depths: dict[str, list[int]] = defaultdict(list)
+        self._within_story: set[Node] = set()
         self._pieces, self._link_chars, self._link_depth = [], 0, None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -126,7 +129,7 @@ class _TreeBuilder(HTMLParser):
         if unseen or parent is None:
             self._enter(tag, None)
         elif tag not in _INLINE:
-            self._enter(tag, parent.child(tag, *self._describe(tag, attributes)))
+            self._enter(tag, self._node_for(parent, tag, attributes))
         elif tag == "a" and "href" in attributes and not (parent.tag in HEADINGS and attributes["href"][:1] == "#"):
             self._link_depth = len(self._open)
 
@@ -178,16 +181,23 @@ class _TreeBuilder(HTMLParser):
             self._link_depth = None
         return tag
 
-    def _describe(self, tag: str, attributes: dict[str, str]) -> tuple[str, int]:
-        """The element's first class or its id, without digits, and its mark. A heading's id only repeats its text."""
+    def _node_for(self, parent: Node, tag: str, attributes: dict[str, str]) -> Node:
+        """Its name is the element's first class or its id, without digits. A heading's id only repeats its text."""
         names = attributes.get("class", "").split() + ([] if tag in HEADINGS else attributes.get("id", "").split())
-        name = re.sub(r"\d", "", names[0]) if names else ""
         spelt = [{word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", each)} for each in names]
-        in_article = self._open_depths["article"] or self._open_depths["main"] or _ARTICLE_WORDS & set().union(*spelt)
-        is_page_header = tag == "header" and not in_article
-        if tag in _FURNITURE_TAGS or is_page_header or attributes.get("role", "").lower() in _FURNITURE_ROLES:
-            return name, FURNITURE
-        words = set().union(*(each for each in spelt if not each - _HINT_WORDS - _LAYOUT_WORDS))
-        if words & _COMMENT_WORDS:
-            return name, HINTED_COMMENTS
-        return name, HINTED if words & _HINT_WORDS or "header" in words and not in_article else UNMARKED
+        words = set().union(*spelt)
+        in_story = parent in self._within_story or tag in ("article", "main") or words & _STORY_WORDS
+        mark = _mark(tag, attributes.get("role", "").lower(), spelt, bool(in_story or words & _ARTICLE_WORDS))
+        node = parent.child(tag, re.sub(r"\d", "", names[0]) if names else "", mark)
+        if in_story:
+            self._within_story.add(node)
+        return node
+
+
+def _mark(tag: str, role: str, spelt_names: list[set[str]], in_article: bool) -> int:
+    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or tag == "header" and not in_article:
+        return FURNITURE
+    words = set().union(*(name for name in spelt_names if not name - _HINT_WORDS - _LAYOUT_WORDS))
+    if words & _COMMENT_WORDS:
+        return HINTED_COMMENTS
+    return HINTED if words & _HINT_WORDS or "header" in words and not in_article else UNMARKED

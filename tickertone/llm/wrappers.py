@@ -162,7 +162,8 @@ def without_marked(page: Page, least_mark: int = FURNITURE, weights: Mapping[Nod
 
     ``weights`` is the varying text per node, and by default all of this page's text outside links. Any mark yields
     to the page's ``main`` or its headline and article. A hint, or a form, also yields if it holds the only article of
-    the page, and a hint if it stands on a section with a heading and running text of its own.
+    the page, and a hint if it stands on a section, or an element built like its unmarked siblings, whose heading and
+    text vary.
     """
     if weights is None:
         weights = Counter()
@@ -181,13 +182,16 @@ def without_marked(page: Page, least_mark: int = FURNITURE, weights: Mapping[Nod
         return (node.mark == HINTED or node.tag == "form") and holds_most and not has_rival
 
     def reads_as_section(node: Node) -> bool:
-        own = [child.tag for child in node.children if child.tag in RUNNING_TEXT and outline.weight[child]]
-        return node.mark == HINTED and len(own) > 1 and own[0] in HEADINGS
+        has_own_heading = any(first.tag in HEADINGS and outline.weight[first] for first in node.children[:1])
+        return node.mark == HINTED and has_own_heading and outline.body_weight[node] > 0
 
     def staying(parent: Node) -> Iterator[Node]:
-        usual = {(child.tag, child.name) for child in parent.children if not child.mark}
+        def build(node: Node) -> tuple:
+            return node.tag, node.children[0].tag if parent.tag == "article" and node.children else node.name
+
+        usual = {build(child) for child in parent.children if not child.mark}
         for child in parent.children:
-            is_section = child.tag == "section" or (child.tag, child.name) in usual
+            is_section = child.tag == "section" or build(child) in usual
             if child.mark < least_mark or holds_article(child) or is_section and reads_as_section(child):
                 yield child
 
