@@ -103,8 +103,13 @@ def test_model_adds_secrets_and_local_numbers_and_spares_look_alikes(tagger):
 @pytest.mark.parametrize("repeats", [1, 3, 20, 200])
 @pytest.mark.parametrize(
     "kind, cue, value",
-    [("secret", 'password = "{}"', "9f2c41d07be35a68c0d19e44"), ("secret", "API_KEY={}", "sk-ab12cd34ef")]
-    + [("phone", "phone: {}", "030 12345678"), ("name", "Mr. {}", "Jory Ronan Tolbeck")],
+    [
+        ("secret", 'password = "{}"', "9f2c41d07be35a68c0d19e44"),
+        ("secret", "API_KEY={}", "sk-ab12cd34ef"),
+        ("secret", "secret: {}", "Qm7xT2/pLw9+Zr4Kd"),
+        ("phone", "phone: {}", "030 12345678"),
+        ("name", "Mr. {}", "Jory Ronan Tolbeck"),
+    ],
 )
 def test_whatever_is_announced_is_found_whole_at_every_repeat(tagger, kind, cue, value, repeats):
     gap = f" {prose(2, 12)} "

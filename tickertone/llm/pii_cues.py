@@ -27,7 +27,7 @@ SECRET_CUES = ("apikey", "key", "passphrase", "passwd", "password", "pwd", "secr
 # What a word is made of, and what stands between it and the word before.
 LOWER, UPPER, DIGIT = 1, 2, 4
 _SPACE, _JOINER, _ASSIGNMENT, _NUMBER_MARK, _OTHER_GAP = 8, 16, 32, 64, 128
-_GAP_CLASSES = {" ": _SPACE, "-_": _JOINER, "=:": _ASSIGNMENT, "()./": _NUMBER_MARK}
+_GAP_CLASSES = {" ": _SPACE, "-_": _JOINER, "=:": _ASSIGNMENT, "()./+": _NUMBER_MARK}
 _LEAST_PHONE_DIGITS, _LEAST_SECRET_CHARS = 7, 6
 
 
@@ -57,7 +57,7 @@ class Cues:
         phones = _runs(words.previous(is_among(PHONE_CUES)) & digits, next_group)
 
         assigned = words.previous(is_among(SECRET_CUES)) & (gap & _ASSIGNMENT != 0)
-        secrets = _runs(assigned, (gap_length == 1) & (gap == _JOINER))
+        secrets = _runs(assigned, (gap_length == 1) & ((gap == _JOINER) | (gap == _NUMBER_MARK)))
 
         self.announced = np.zeros(len(words), np.int8)
         self.announced[names > 0] = LABELS.index("name")
