@@ -82,7 +82,7 @@ def write_csv(rows: DataFrame, path: str, headings: Mapping[str, str] | None = N
 def write_csv_parts(rows: DataFrame, folder: str) -> None:
     """Write the files of ``write_csv`` into a new folder."""
     numbers = {name: finite(name) for name, data_type in rows.dtypes if data_type in ("double", "float")}
-    rows.withColumns(numbers).write.options(**_TIME_FORMATS, **_DIALECT).csv(folder, header=True)
+    rows.withColumns(numbers).write.options(**_TIME_FORMATS, **_DIALECT).csv(folder, header=True, lineSep="\n")
     widen_part_numbers(rows.sparkSession, folder)
 
 
