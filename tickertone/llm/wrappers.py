@@ -18,6 +18,8 @@ _COMMENT_VOTES = 0.25
 _BYLINE_CHARS = 60
 _LINK_LIST_SHARE = 0.8
 _SIZEABLE_SHARE = 0.25
+# No mark yields unless the element holds one of these.
+_ARTICLE_SIGNS = HEADINGS | {"main", "p"}
 
 
 def shape_of(root: Node) -> str:
@@ -165,6 +167,9 @@ def without_marked(page: Page, least_mark: int = FURNITURE, weights: Mapping[Nod
     the page, and a hint if it stands on a section, or an element built like its unmarked siblings, whose heading and
     text vary.
     """
+    marked = _reached(node for node in page.root.walk() if node.mark >= least_mark)
+    if _ARTICLE_SIGNS.isdisjoint(node.tag for node in marked):
+        return Page(page.root, [block for block in page.blocks if block.node not in marked])
     if weights is None:
         weights = Counter()
         for block in page.blocks:
