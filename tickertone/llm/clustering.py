@@ -31,14 +31,14 @@ class Clustering(NamedTuple):
 
 
 def cluster_vectors(
-    vectors: DataFrame, clusters: int, dimension: int, steps: int = 5, scale: int = 256, seed: int = 2, pivots: int = 24
+    vectors: DataFrame, clusters: int, dimension: int, steps: int = 5, scale: int = 256, seed: int = 2, pivots: int = 48
 ) -> Clustering:
     """Cluster vectors (``vec_id``, ``embedding``), each number x taken as the integer ``floor(scale * x)``.
 
     Centroids start as the vectors with the smallest SHA-256 of ``<seed>:<vec_id>``, numbered in that order. Each of
     ``steps`` gives every vector its nearest centroid, the lowest-numbered in a tie, and moves every centroid that has
     vectors to the floor of their mean. Then vectors are assigned once more. Integers make the result the same however
-    the work is split, and ``pivots`` only changes how many distances are computed; more of them rule out more.
+    the work is split. The origin and the seeds give at most ``pivots`` pivots; more of them spare more distances.
 
     The integers and their apexes are written to the shared folder once. A step reads them without a shuffle, and
     each task passes on one sum per cluster, so a crowded cluster costs no more than any other.
@@ -57,7 +57,8 @@ def cluster_vectors(
         nothing = points.limit(0).selectExpr("vec_id", "0 AS cluster", "0L AS distance", "0L AS compared")
         return _described(nothing, small_table(spark, [], CENTROIDS))
 
-    simplex = Simplex(centroids, pivots)
+    # Bounds are tight for centroids near the base, and a mean tends to lie between its seed and the origin.
+    simplex = Simplex(np.vstack([np.zeros(dimension, np.int64), centroids]), pivots)
 
     def apexes(block: pa.Array) -> pa.Array:
         return as_lists(simplex.apexes(as_matrix(block, np.int64)))
