@@ -6,6 +6,7 @@ order within the file.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,13 @@ from tickertone.schemas import (
     SLOTS,
     TOKEN_WEIGHTS,
 )
+from tickertone.sources.splits import SMALLEST_CHEAP_SHARE_BYTES
 from tickertone.sources.tables import read_files
 
 NEWS_COLUMNS = ("news_date", "label", *SLOTS)
 
+_read_numbers = partial(read_files, smallest_share=SMALLEST_CHEAP_SHARE_BYTES)
+
 
 def read_news(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
     return _of_symbol(read_files(spark, path, NEWS_DAYS, NEWS_COLUMNS, "row_id"), symbol)
@@ -37,7 +41,7 @@ def read_bars(spark: SparkSession, path: str, symbol: str | None = None, news: D
     """Daily bars from files or from a price archive. Given the ``news``, an archive skips the months outside it."""
     if (archive := PriceArchive(spark, path)).exists():
         return _of_symbol(archive.read() if news is None else archive.around_news(news), symbol)
-    return _of_symbol(read_files(spark, path, PRICE_BARS, ["trade_date", *OHLCV], "bar_id"), symbol)
+    return _of_symbol(_read_numbers(spark, path, PRICE_BARS, ["trade_date", *OHLCV], "bar_id"), symbol)
 
 
 def read_news_files(spark: SparkSession, path: str) -> DataFrame:
@@ -51,23 +55,23 @@ def read_downloads(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_features(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
-    return read_files(spark, path, FEATURE_ROWS, required)
+    return _read_numbers(spark, path, FEATURE_ROWS, required)
 
 
 def read_features_in_order(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
     """Features sorted by ``symbol`` and ``trade_date``, as far as they have them, and then in load order."""
-    rows = read_files(spark, path, FEATURE_ROWS, required, "row_id")
+    rows = _read_numbers(spark, path, FEATURE_ROWS, required, "row_id")
     ordered = rows.orderBy([name for name in ("symbol", "trade_date", "row_id") if name in rows.columns])
     return ordered if dict(rows.dtypes)["row_id"] == FEATURE_ROWS["row_id"] else ordered.drop("row_id")
 
 
 def read_predictions(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
-    return read_files(spark, path, PREDICTION_ROWS, [*keys, "trade_date", "day_return", "pred_label"], "row_id")
+    return _read_numbers(spark, path, PREDICTION_ROWS, [*keys, "trade_date", "day_return", "pred_label"], "row_id")
 
 
 def read_lexicon(spark: SparkSession, path: str) -> LexiconScorer:
     """The scorer of a table of token weights, with the input length that was saved with it, if any."""
-    weights = read_files(spark, path, TOKEN_WEIGHTS, list(TOKEN_WEIGHTS))
+    weights = _read_numbers(spark, path, TOKEN_WEIGHTS, list(TOKEN_WEIGHTS))
     return LexiconScorer(weights, weights.schema["token"].metadata.get("max_tokens", MAX_TOKENS))
 
 

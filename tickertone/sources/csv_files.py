@@ -20,7 +20,7 @@ from tickertone.schemas import FEATURE_TABLE, SLOTS, MissingColumnsError, Schema
 from tickertone.sources.csv_ranges import find_records
 from tickertone.sources.files import count_matches, escape_glob, find, first_record, is_compressed, move, size_in_bytes
 from tickertone.sources.outputs import current_output, replacing
-from tickertone.sources.splits import share_bytes
+from tickertone.sources.splits import SMALLEST_SHARE_BYTES, share_bytes
 
 MULTI_LINE_SETTING = "spark.tickertone.csv.multiLine"
 """Set this to false if no cell holds a line break. Sharing a large file between tasks then takes one pass less."""
@@ -100,7 +100,12 @@ def read_csv_parts(spark: SparkSession, folder: str, schema: StructType) -> Data
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: Schema, required: Sequence[str], load_number: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    required: Sequence[str],
+    load_number: str | None = None,
+    smallest_share: int = SMALLEST_SHARE_BYTES,
 ) -> DataFrame:
     """Read a CSV file or folder, binding columns by the header of each file.
 
@@ -114,7 +119,8 @@ def read_csv(
     path = current_output(spark, path)
     layouts = _layouts(spark, path, schema, required)
     multi_line = spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false"
-    large, range_bytes = large_files(spark, [file for layout in layouts for file in layout.files if multi_line])
+    unsplit = [file for layout in layouts for file in layout.files] if multi_line else []
+    large, range_bytes = large_files(spark, unsplit, smallest_share)
     is_numbered = load_number is None or any(load_number in layout.headings for layout in layouts)
 
     def typed(cells: DataFrame, layout: _Layout, split: Column, number: Column) -> DataFrame:
@@ -166,7 +172,9 @@ def headings_of(rows: DataFrame) -> dict[str, str]:
     return {each.name: each.metadata["heading"] for each in rows.schema if "heading" in each.metadata}
 
 
-def large_files(spark: SparkSession, files: Sequence[str]) -> tuple[dict[str, int], int]:
+def large_files(
+    spark: SparkSession, files: Sequence[str], smallest_share: int = SMALLEST_SHARE_BYTES
+) -> tuple[dict[str, int], int]:
     """The sizes of the files that would keep one task busy for over twice its share, and that share in bytes.
 
     Compressed files cannot be shared. Nor are those of a Spark write with a file for every core, or even measured.
@@ -175,7 +183,7 @@ def large_files(spark: SparkSession, files: Sequence[str]) -> tuple[dict[str, in
     measured = [file for together in _written_together(files) if len(together) < max(2, cores) for file in together]
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         sizes = dict(zip(measured, pool.map(lambda file: size_in_bytes(spark, file), measured)))
-    share = share_bytes(spark, sum(sizes.values()) if len(measured) == len(files) else None)
+    share = share_bytes(spark, sum(sizes.values()) if len(measured) == len(files) else None, smallest_share)
     return {file: size for file, size in sizes.items() if size > 2 * share and not is_compressed(spark, file)}, share
 
 

@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SMALLEST_SHARE_BYTES = 256 << 10
-"""Less input than this is not worth a task of its own."""
+"""Less text to score than this is not worth a task of its own."""
+
+SMALLEST_CHEAP_SHARE_BYTES = 16 << 20
+"""The same for rows that only need parsing."""
 
 WHOLE_FILES = 1 << 40
 """A split size that gives every file one task."""
 
 
-def share_bytes(spark: SparkSession, total_bytes: int | None) -> int:
+def share_bytes(spark: SparkSession, total_bytes: int | None, smallest: int) -> int:
     """The bytes per task that give every core a share of a total, if known, within the session's limit."""
     most = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     if total_bytes is None:
         return most
-    return min(most, max(SMALLEST_SHARE_BYTES, -(-total_bytes // spark.sparkContext.defaultParallelism)))
+    return min(most, max(smallest, -(-total_bytes // spark.sparkContext.defaultParallelism)))
 
 
 def in_fixed_splits(spark: SparkSession, split_bytes: int, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:

@@ -39,7 +39,12 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema, required: Seque
 
 
 def read_files(
-    spark: SparkSession, path: str, schema: Schema, required: Sequence[str], load_number: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    required: Sequence[str],
+    load_number: str | None = None,
+    smallest_share: int = SMALLEST_SHARE_BYTES,
 ) -> DataFrame:
     """Read a path as Parquet if it or the files in it end in ``.parquet``, and else as CSV.
 
@@ -47,7 +52,7 @@ def read_files(
     """
     path = current_output(spark, path)
     if not path.rstrip("/").endswith(".parquet") and not count_matches(spark, path, "*.parquet"):
-        return read_csv(spark, path, schema, required, load_number)
+        return read_csv(spark, path, schema, required, load_number, smallest_share)
     rows = read_parquet(spark, path, schema, required)
     place = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
     return rows if load_number in (None, *rows.columns) else rows.withColumn(load_number, place)
