@@ -83,6 +83,15 @@ def test_measured_recall_rises_with_the_confidence(spark):
     assert 0 < index.recall(rows, 10, confidence=0.1) < 0.9 < index.recall(rows, 10)
 
 
+@pytest.mark.parametrize("scale", [1e-150, 1.0, 1e150])
+def test_double_precision_ranks_vectors_that_single_precision_cannot_tell_apart(spark, scale):
+    draw = np.random.default_rng(5)
+    vectors = scale * (draw.normal(size=32) + 1e-9 * draw.normal(size=(200, 32)))
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    found = NeighbourIndex(rows).search(rows.where("vec_id % 20 = 0"), 5, confidence=1)
+    assert sorted(found.collect()) == plain_neighbours(vectors, 5)
+
+
 def test_odd_rows(spark):
     left_out = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 0.0]), (3, [0.0, 1e-200]), (3, [3.0, 0.0]), (None, [9.0, 9.0])]

@@ -12,54 +12,88 @@ import numpy as np
 from tickertone.llm.batches import offsets_of, unrolled
 
 # Substrings are this much shorter than would give each code a bucket of its own, since a probe costs more than a hit.
-_BITS_SAVED = 3
+_BITS_SAVED = 5
+_PAGE_CODES = 16
+_PAGES_AT_ONCE = 1 << 12
+_STEPS_AT_ONCE = 6
 
 
 class MultiIndex:
-    """The substring tables of some codes, which are rows of 64-bit words."""
+    """The substring tables of some codes, which are rows of 64-bit words.
+
+    A bucket is a run of equally long pages, so that a probe reads whole rows instead of single members. Unused places
+    in a page name one code past the last.
+    """
 
     def __init__(self, codes: np.ndarray):
         bits = 64 * codes.shape[1]
         self._words = np.ascontiguousarray(codes.T)
         self._parts = np.array_split(np.arange(bits), -(-bits // max(4, len(codes).bit_length() - _BITS_SAVED)))
         self._flip_counts = np.bitwise_count(np.arange(1 << len(self._parts[0])))
-        self._tables = [
-            (offsets_of(np.bincount(keys, minlength=1 << len(part))), np.argsort(keys, kind="stable"))
-            for keys, part in zip(self._substrings(codes), self._parts)
-        ]
+        self._tables = [_paged(keys, 1 << len(part)) for keys, part in zip(self._substrings(codes), self._parts)]
 
     def __len__(self) -> int:
         return self._words.shape[1]
 
     def within(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Step by step, the pairs of a query and a code within its radius, each pair once, as two arrays of places.
+        """The pairs of a query and a code within its radius, each pair once, as two arrays of places ordered by query.
 
-        The caller may lower ``radii`` in place between steps. This takes one byte of memory per query and code.
+        They come a few steps at a time, and the caller may lower ``radii`` in place in between. This takes one byte of
+        memory per query and code.
         """
-        substrings, words = self._substrings(queries), np.ascontiguousarray(queries.T)
-        seen = np.zeros(len(queries) * len(self), bool)
-        step = 0
-        while len(searching := np.flatnonzero(radii >= step)):
-            flips, table = divmod(step, len(self._tables))
-            bounds, members = self._tables[table]
-            masks = np.flatnonzero(self._flip_counts[: len(bounds) - 1] == flips)
-            buckets, askers = (substrings[table][searching, None] ^ masks).ravel(), searching.repeat(len(masks))
+        substrings = self._substrings(queries)
+        # A pair is one number: the code's place, counted from the first number of its query.
+        firsts = np.arange(len(queries) + 1) * (len(self) + 1)
+        unseen = np.ones(firsts[-1], bool)
+        unseen[firsts[1:] - 1] = False
+        steps = range(1)
+        while radii.max(initial=-1) >= steps.start:
             found = []
-            for probe, place in unrolled(bounds[buckets], bounds[buckets + 1]):
-                query, code = askers[probe], members[place]
-                pairs = query * len(self) + code
-                new = np.flatnonzero(~seen[pairs])
-                seen[pairs[new]] = True
-                query, code = query[new], code[new]
-                slack = radii[query]
-                for asked, held in zip(words, self._words):
-                    slack -= np.bitwise_count(asked[query] ^ held[code])
-                near = np.flatnonzero(slack >= 0)
-                found.append((query[near], code[near]))
+            for step in steps:
+                searching = np.flatnonzero(radii >= step)
+                for pairs in self._hits(step, substrings[step % len(self._tables)][searching], firsts[searching]):
+                    pairs = pairs.compress(unseen.take(pairs))
+                    unseen[pairs] = False
+                    found.append(self._near(pairs, firsts, queries, radii))
             if found:
-                yield tuple(map(np.concatenate, zip(*found)))
-            step += 1
+                counts, codes = _split(np.sort(np.concatenate(found)), firsts)
+                yield np.arange(len(queries)).repeat(counts), codes
+            steps = range(steps.stop, steps.stop + min(steps.stop, _STEPS_AT_ONCE))
+
+    def _hits(self, step: int, substrings: np.ndarray, firsts: np.ndarray) -> Iterator[np.ndarray]:
+        """In portions, the pairs in the buckets that one step probes."""
+        flips, table = divmod(step, len(self._tables))
+        bounds, pages = self._tables[table]
+        masks = np.flatnonzero(self._flip_counts[: len(bounds) - 1] == flips)
+        buckets, firsts = (substrings[:, None] ^ masks).ravel(), firsts.repeat(len(masks))
+        for probe, page in unrolled(bounds[buckets], bounds[buckets + 1], _PAGES_AT_ONCE):
+            pairs = firsts[probe].repeat(_PAGE_CODES)
+            pairs += pages.take(page, axis=0).ravel()
+            yield pairs
+
+    def _near(self, pairs: np.ndarray, firsts: np.ndarray, queries: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        counts, codes = _split(pairs, firsts)
+        slack = radii.astype(np.int32).repeat(counts)
+        for asked, held in zip(queries.T, self._words):
+            slack -= np.bitwise_count(asked.repeat(counts) ^ held.take(codes))
+        return pairs.compress(slack >= 0)
 
     def _substrings(self, codes: np.ndarray) -> list[np.ndarray]:
         bits = np.unpackbits(np.ascontiguousarray(codes).view(np.uint8), axis=1, bitorder="little")
         return [bits[:, part] @ (1 << np.arange(len(part))) for part in self._parts]
+
+
+def _paged(keys: np.ndarray, bucket_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the pages of each bucket start, and the pages with the places of the keys."""
+    sizes = np.bincount(keys, minlength=bucket_count)
+    bounds = offsets_of(-(-sizes // _PAGE_CODES))
+    padding_before = (bounds * _PAGE_CODES - offsets_of(sizes))[:-1].repeat(sizes)
+    members = np.full(bounds[-1] * _PAGE_CODES, len(keys), np.min_scalar_type(len(keys)))
+    members[np.arange(len(keys)) + padding_before] = np.argsort(keys, kind="stable")
+    return bounds, members.reshape(-1, _PAGE_CODES)
+
+
+def _split(pairs: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For pairs that are ordered by query, how many each query has, and their codes."""
+    counts = np.diff(np.searchsorted(pairs, firsts))
+    return counts, pairs - firsts[:-1].repeat(counts)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickertone.limits import collect_bounded
 from tickertone.llm.batches import as_lists, as_matrix
-from tickertone.llm.binary_codes import Coder
+from tickertone.llm.binary_codes import Coder, directions
 from tickertone.llm.learning import bounded_sample
 from tickertone.llm.multi_index import MultiIndex
 from tickertone.operators.running_totals import with_running_totals
@@ -141,6 +141,8 @@ class _Shard:
     def __init__(self, rows: pa.RecordBatch, coder: Coder):
         self._ids, self._vectors, codes = _unpacked(rows)
         self._coder, self._tables = coder, MultiIndex(codes)
+        units, self._lengths = directions(self._vectors)
+        self._units = units.astype(np.float32)
         extents = coder.extents(self._vectors)
         self._ranges = np.column_stack([extents.min(axis=1), extents.max(axis=1)])
 
@@ -155,14 +157,29 @@ class _Shard:
         radii = self._coder.radii(extents, floors, self._ranges, confidence)
         best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         for query, row in self._tables.within(codes, radii):
+            may_enter = np.flatnonzero(~(self._ceilings(vectors, query, row) < floors[query]))
+            query, row = query[may_enter], row[may_enter]
             scores = self._products(vectors, query, row)
             enters = (scores >= floors[query]) & (self._ids[row] != ids[query])
+            if not enters.any():
+                continue
             newcomers = query[enters], self._ids[row[enters]], scores[enters]
             *best, ranks = _leading(*map(np.concatenate, zip(best, newcomers)), count)
             floors[best[0][ranks == count]] = best[2][ranks == count]
             np.minimum(radii, self._coder.radii(extents, floors, self._ranges, confidence), out=radii)
         return pa.record_batch({"query_id": ids[best[0]], "vec_id": best[1], "score": best[2]})
 
+    def _ceilings(self, vectors: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """For pairs ordered by query, what their scores cannot exceed, from cosines in single precision."""
+        units, lengths = directions(vectors)
+        units, cosines = units.astype(np.float32), np.empty(len(row), np.float32)
+        for no, (start, end) in enumerate(pairwise(np.searchsorted(query, np.arange(len(units) + 1)).tolist())):
+            if start < end:
+                np.dot(self._units.take(row[start:end], 0), units[no], out=cosines[start:end])
+        rounding = 2 * (units.shape[1] + 2) * np.finfo(np.float32).eps
+        with np.errstate(all="ignore"):
+            return (cosines + rounding) * (lengths[query] * self._lengths[row]) + np.finfo(np.float64).tiny
+
     def _products(self, vectors: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
         scores, size = np.empty(len(query)), max(1, _VALUES_AT_ONCE // vectors.shape[1])
         for start in range(0, len(query), size):
