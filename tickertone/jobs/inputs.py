@@ -54,8 +54,8 @@ def read_downloads(spark: SparkSession, path: str) -> DataFrame:
     return parse_responses(rows) if "body" in rows.columns else rows
 
 
-def read_features(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
-    return _read_numbers(spark, path, FEATURE_ROWS, required)
+def read_features(spark: SparkSession, path: str, required: Sequence[str], load_number: str | None = None) -> DataFrame:
+    return _read_numbers(spark, path, FEATURE_ROWS, required, load_number)
 
 
 def read_features_in_order(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:

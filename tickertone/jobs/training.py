@@ -23,13 +23,17 @@ from tickertone.models.validation import (
     fold_fits,
     head_to_head,
     out_of_fold_predictions,
+    path_predictions,
     purged_predictions,
 )
+from tickertone.operators.backtest import final_values
+from tickertone.operators.combined_folds import BLOCKS_TOGETHER, combine_folds
 from tickertone.operators.folds import labelled, plan_folds, with_fold_facts
+from tickertone.operators.latest import latest_rows
 from tickertone.operators.metrics import class_report, is_right
 from tickertone.operators.purged_folds import EMBARGO_DATES, TEST, plan_purged_folds, with_label_ends
 from tickertone.operators.series import DAILY, Series
-from tickertone.schemas import FEATURES, doubles
+from tickertone.schemas import FEATURES, PREDICTION, doubles
 from tickertone.sources.csv_files import write_csv
 from tickertone.sources.outputs import require_apart
 from tickertone.sources.releases import Release, ReleaseStore
@@ -106,6 +110,35 @@ def cross_validate_file(
     return store.read(draft.publish())
 
 
+def backtest_paths(
+    spark: SparkSession,
+    feature_path: str,
+    output_path: str,
+    horizon: int = 1,
+    embargo: int = EMBARGO_DATES,
+    together: int = BLOCKS_TOGETHER,
+    settings: BoostingSettings = VALIDATION_SETTINGS,
+) -> Release:
+    """Backtest along every path of the combinatorial purged folds, published as a release of three tables.
+
+    ``predictions`` has each tested row once per ``path_no``, ``report`` the class report of each path, and ``backtest``
+    the final capital per path and instrument. Of a day's repeated rows, the one loaded last is traded. Models also
+    learn from dates after those that they trade, so this measures stability, not what could have been earned.
+    """
+    require_apart(spark, output_path, feature_path)
+    features = read_features(spark, feature_path, TRAINING_COLUMNS, load_number="row_id")
+    series = DAILY if "symbol" in features.columns else Series((), DAILY.time)
+    dated = with_label_ends(features.select("row_id", *series.keys, *TRAINING_COLUMNS), series, horizon)
+    store, by_path = ReleaseStore(spark, output_path), series.split_by("path_no")
+    with staged(labelled(dated)) as rows:
+        folds, draft = combine_folds(plan_purged_folds(rows, embargo=embargo), together), store.draft()
+        columns = ["row_id", *by_path.columns, "fold", "label", "day_return", *PREDICTION]
+        predictions = draft.write("predictions", path_predictions(rows, folds, settings).select(columns))
+    draft.write("report", class_report(predictions, ["path_no"]), as_csv=True)
+    draft.write("backtest", final_values(latest_rows(predictions, by_path.columns, "row_id"), by_path))
+    return store.read(draft.publish())
+
+
 def refit(features: DataFrame, model_path: str, settings: BoostingSettings = FINAL_SETTINGS) -> None:
     """Replace the saved model by one fitted on all rows, without validation."""
     (model,) = fit_models(labelled(features), [Fit(settings)])

@@ -11,6 +11,7 @@ from tickertone.functions.numeric import log_loss, up_label
 from tickertone.models.boosting import FINAL_SETTINGS, VALIDATION_SETTINGS, BoostingSettings
 from tickertone.models.fitting import EarlyStop, Fit, fit_models
 from tickertone.models.trees import TreeModel, staged_scores, up_probability, up_probability_by, with_calls
+from tickertone.operators.combined_folds import CombinedFold, along_paths
 from tickertone.operators.folds import Fold, tested_rows
 from tickertone.operators.grids import one_row_per
 from tickertone.operators.metrics import is_up
@@ -53,6 +54,13 @@ def purged_predictions(rows: DataFrame, folds: Sequence[PurgedFold], settings: B
     return with_calls(roles, F.when(F.col("fold_role") == TEST, F.col("pred_prob")))
 
 
+def path_predictions(rows: DataFrame, folds: Sequence[CombinedFold], settings: BoostingSettings) -> DataFrame:
+    """Each tested row once per path, with the calls of a model that learned from its fold's training rows alone."""
+    models = fit_models(rows, [Fit(settings, where=fold.trains) for fold in folds])
+    by_fold = {fold.number: model for fold, model in zip(folds, models)}
+    return with_calls(along_paths(rows, folds), up_probability_by("fold", by_fold))
+
+
 def early_stopping_curve(rows: DataFrame, stopping: Fold, testing: Fold, settings: BoostingSettings) -> DataFrame:
     """Grow trees on the training rows of one fold for as long as they lower the loss on its test rows.
 

@@ -72,6 +72,11 @@ def purged_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables["roles"].select("fold", "row_id", *DAILY.columns, "label", "label_end", "fold_role", "pred_prob")
 
 
+def combinatorial_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instrument's final capital along four out-of-sample histories, from ten purged folds of two test blocks."""
+    return training.backtest_paths(spark, table_path(data_dir, "feature_rows"), new_folder(spark, "paths"))["backtest"]
+
+
 def tune_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose between depths 2 and 4 and 50 or 100 trees by walk-forward validation, and save the best."""
     return training.tune(_feature_rows(spark, data_dir), new_folder(spark, "tuned-model"))

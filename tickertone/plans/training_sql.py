@@ -36,3 +36,12 @@ PURGED_ROLES = f"""
         WHEN list_contains(embargo, trade_date) THEN 'embargoed'
         ELSE 'train' END AS fold_role
     FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS fold FROM used) JOIN folds USING (fold)"""
+
+COMBINED_ROLES = f"""
+    WITH roles AS MATERIALIZED ({PURGED_ROLES})
+    SELECT (dense_rank() OVER (ORDER BY one.fold, other.fold))::INTEGER AS fold, row_id, CASE
+        WHEN 'test' IN (one.fold_role, other.fold_role) THEN 'test'
+        WHEN 'purged' IN (one.fold_role, other.fold_role) THEN 'purged'
+        WHEN 'embargoed' IN (one.fold_role, other.fold_role) THEN 'embargoed'
+        ELSE 'train' END AS fold_role
+    FROM roles AS one JOIN roles AS other USING (row_id) WHERE one.fold < other.fold"""
