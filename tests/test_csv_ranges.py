@@ -1,5 +1,6 @@
 """Sharing one CSV file between tasks. The file contents are made up for these tests."""
 
+import bz2
 import codecs
 import csv
 import gzip
@@ -9,10 +10,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_rows
+from tickertone.cli import main
 from tickertone.jobs.inputs import read_news
+from tickertone.jobs.news_archive import score_news_file, score_sound_records
 from tickertone.schemas import SLOTS
 from tickertone.sources import csv_ranges
 from tickertone.sources.csv_files import read_csv, read_numbered_csv
+from tickertone.sources.releases import ReleaseStore
 from tickertone.sources.tables import spread
 
 RANGE_SETTING = "spark.sql.files.maxPartitionBytes"
@@ -110,3 +115,45 @@ def test_one_news_file_reaches_all_cores_and_is_shuffled_only_if_compressed(spar
     news = read_news(spark, str(tmp_path / name))
     dealt = spread(news, "row_id")
     assert (dealt is not news) == shuffled and task_count(dealt) == cores
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_bzip2_file_is_shared_between_tasks_by_its_blocks(spark, setting, tmp_path, line_end):
+    draw = random.Random(2)
+    records = [[a, b, f"{draw.randbytes(40).hex()}\n{c}"] for a, b, c in awkward_records(3, 6000)]
+    (tmp_path / "a.csv.bz2").write_bytes(bz2.compress(as_csv(records, line_end), compresslevel=1))
+    setting(RANGE_SETTING, "30000")
+    shared = read_csv(spark, str(tmp_path), {}, NAMES, "loaded")
+    assert in_load_order(shared) == records and task_count(shared) > 5
+
+
+def test_faulty_records_can_be_kept_with_their_place_reason_and_text(spark, setting, tmp_path):
+    (tmp_path / "bad.csv").write_text('a,b,fault\n1,x,y\n0.7,"two\nlines",y\nNA,x\nz,x,y,\n5,x,y')
+    setting(RANGE_SETTING, "9")
+    rows = read_numbered_csv(spark, str(tmp_path), {"a": "int"}, ["a"], keep_faulty=True)
+    assert sorted(rows.select("record_no", "a", "fault.reason", "fault.record").collect()) == [
+        (1, 1, None, None),
+        (2, None, "a must be int, not 0.7", '0.7,"two\nlines",y'),
+        (3, None, None, None),
+        (4, None, "a record has more cells than the header", "z,x,y,"),
+        (5, 5, None, None),
+    ]
+
+
+def test_sound_records_are_scored_beside_a_few_rejects_and_many_publish_nothing(spark, odd_dir, scorer, tmp_path):
+    header = ["Date", "Label", *map(str.capitalize, SLOTS)]
+    records = [[f"2023-01-{day:02}", day % 2, *(f"gain\n{slot}" for slot in SLOTS)] for day in range(1, 21)]
+    (tmp_path / "sound.csv").write_bytes(as_csv(records, header=header))
+    records[4][0], records[11][1] = "yesterday", "up"
+    (tmp_path / "faulty.csv").write_bytes(as_csv(records, header=header))
+    paths = [f"--news={tmp_path}/faulty.csv", f"--token-weights={odd_dir}/token_weights.parquet"]
+    main(["score-news", *paths, f"--output={tmp_path}/store", "--tolerate=0.1"])
+
+    store = ReleaseStore(spark, f"{tmp_path}/store")
+    whole = score_news_file(spark, f"{tmp_path}/sound.csv", scorer, f"{tmp_path}/whole")
+    assert_same_rows(store.read()["headlines"], whole.where("record_no NOT IN (5, 12)"))
+    reasons = sorted(store.read()["rejects"].select("record_no", "reason").collect())
+    assert reasons == [(5, "news_date must be date, not yesterday"), (12, "label must be int, not up")]
+    with pytest.raises(ValueError, match="2 of 20 records are faulty, first number 5"):
+        score_sound_records(spark, f"{tmp_path}/faulty.csv", scorer, f"{tmp_path}/store", 0.05)
+    assert store.numbers() == [1]

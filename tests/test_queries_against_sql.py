@@ -40,6 +40,7 @@ QUERIES_WITH_SQL = [
     (prices.price_range_scan, prices_sql.BARS_IN_RANGE),
     (prices.prices_for_news_span, prices_sql.BARS_IN_NEWS_SPAN),
     (prices.archived_prices_for_news_span, prices_sql.BARS_IN_NEWS_SPAN),
+    (prices.archived_price_revisions, prices_sql.BAR_REVISIONS),
     (prices.price_download_requests, prices_sql.DOWNLOAD_REQUESTS),
     (prices.normalize_price_downloads, prices_sql.DOWNLOADED_BARS),
     (prices.upsert_price_downloads, prices_sql.MERGED_BARS),

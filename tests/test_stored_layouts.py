@@ -60,6 +60,36 @@ def test_months_outside_a_range_the_news_or_an_update_are_never_opened(spark, od
         build_features_as_known(spark, *paths)
 
 
+def test_a_version_stays_readable_and_its_changes_need_only_the_rewritten_months(spark, odd, tmp_path):
+    archive, bars = PriceArchive(spark, str(tmp_path)), odd("price_bars")
+    assert archive.add(bars) == 1
+    first = PriceArchive(spark, str(tmp_path), version=1)
+    again = first.read().where("month(trade_date) = 10").withColumn("bar_id", F.col("bar_id") + (1 << 40))
+    is_corrected = F.expr("day(trade_date) = 18 AND close_price IS NOT NULL")
+    assert archive.add(again.withColumn("close_price", F.when(~is_corrected, F.col("close_price")))) == 2
+    assert_same_rows(first.changes_since(0).where("bar_change = 'added'").select(BAR), current_bars(bars))
+
+    expected = again.where(is_corrected).selectExpr(*DAILY.columns, "'revised'", "NULL", "close_price").collect()
+    spoil_months(tmp_path, 8, 9, 11, 12)
+    changes = archive.changes_since(1).select(*DAILY.columns, "bar_change", "close_price", "old_close_price").collect()
+    assert expected and sorted(changes) == sorted(expected) and archive.changes_since(2).isEmpty()
+    with pytest.raises(ValueError, match="cannot be added to"):
+        first.add(bars)
+    with pytest.raises(ValueError, match="is later than"):
+        first.changes_since(2)
+    with pytest.raises(LookupError, match="no version 3"):
+        archive.changes_since(3)
+
+
+def test_the_command_line_writes_what_a_load_changed_but_not_into_the_archive(spark, odd, odd_dir, tmp_path):
+    command = ["archive", f"--prices={odd_dir}/price_bars.parquet", f"--archive={tmp_path}/archive"]
+    with pytest.raises(FileExistsError, match="overlaps"):
+        main([*command, f"--changes={tmp_path}/archive"])
+    for expected in (current_bars(odd("price_bars")).count(), 0):
+        main([*command, f"--changes={tmp_path}/changes"])
+        assert spark.read.csv(f"{tmp_path}/changes", header=True, multiLine=True, escape='"').count() == expected
+
+
 def test_a_repeated_feature_join_has_no_exchange_even_in_another_session(spark, odd, scorer, tmp_path):
     news, bars, folder = odd("news_days"), odd("price_bars"), f"{tmp_path}/it's a folder"
     sides = FeatureSides(spark, folder, buckets=5)

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.jobs import backtesting, features, publishing, scoring, training, update_run
 from tickertone.jobs.inputs import read_lexicon
-from tickertone.jobs.news_archive import score_news_file
+from tickertone.jobs.news_archive import REJECTS, score_news_file, score_sound_records
 from tickertone.jobs.price_archive import PriceArchive
 from tickertone.jobs.sentiment_in_sql import query_files
 from tickertone.models.lexicon import LexiconScorer
 from tickertone.models.transformer import BATCH_SIZE, BatchScorer, onnx_scorer
+from tickertone.operators.combined_folds import BLOCKS_TOGETHER
 from tickertone.operators.purged_folds import EMBARGO_DATES
 from tickertone.schemas import PRICE_BARS, TONES
 from tickertone.session import session_builder
 from tickertone.sources.csv_files import write_csv
+from tickertone.sources.outputs import require_apart
 from tickertone.sources.releases import ReleaseStore
 from tickertone.sources.tables import read_files, small_table
 
@@ -57,6 +59,12 @@ def _cross_validate(spark: SparkSession, args: Namespace) -> DataFrame:
     return tables["report"].orderBy("fold", "class_name")
 
 
+def _backtest_paths(spark: SparkSession, args: Namespace) -> DataFrame:
+    """backtest along many out-of-sample histories, from purged folds that test several blocks together"""
+    tables = training.backtest_paths(spark, args.features, args.output, args.horizon, args.embargo, args.together)
+    return tables["report"].orderBy("path_no", "class_name")
+
+
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """predict every row"""
     return scoring.score_file(spark, args.model, args.features, args.output, args.in_order, args.decimals)
@@ -76,6 +84,9 @@ def _backtest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _score_news(spark: SparkSession, args: Namespace) -> DataFrame:
     """score every headline of one large news file, numbered by its record"""
+    if args.tolerate is not None:
+        tables = score_sound_records(spark, args.news, _scorer(spark, args), args.output, args.tolerate)
+        return tables[REJECTS].drop("record").orderBy("record_no")
     return score_news_file(spark, args.news, _scorer(spark, args), args.output)
 
 
@@ -99,9 +110,14 @@ def _update(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
     """add daily bars to a monthly archive, which other jobs take as their prices"""
+    if args.changes:
+        require_apart(spark, args.changes, args.prices, args.archive)
     archive = PriceArchive(spark, args.archive)
-    archive.add(read_files(spark, args.prices, PRICE_BARS, list(PRICE_BARS)))
-    return archive.read().selectExpr("count(*) AS bars", "min(trade_month) AS earliest", "max(trade_month) AS latest")
+    version = archive.add(read_files(spark, args.prices, PRICE_BARS, list(PRICE_BARS)))
+    if args.changes:
+        write_csv(archive.changes_since(version - 1), args.changes)
+    months = "min(trade_month) AS earliest", "max(trade_month) AS latest"
+    return archive.read().selectExpr(f"{version} AS version", "count(*) AS bars", *months)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -161,9 +177,12 @@ def _parser() -> ArgumentParser:
 
     train = add("train", _train, features="labelled features", model="model folder to write")
     train.add_argument("--early-stopping", action="store_true", help="grow trees only while they help on later dates")
-    folds = add("cross-validate", _cross_validate, features="labelled features", output="release store to publish to")
-    folds.add_argument("--horizon", type=int, default=1, help="dates that a label looks ahead")
-    folds.add_argument("--embargo", type=int, default=EMBARGO_DATES, help="dates left out after each test block")
+    experiment = {"features": "labelled features", "output": "release store to publish to"}
+    combined = add("backtest-paths", _backtest_paths, **experiment)
+    combined.add_argument("--together", type=int, default=BLOCKS_TOGETHER, help="blocks that one model tests")
+    for command in (add("cross-validate", _cross_validate, **experiment), combined):
+        command.add_argument("--horizon", type=int, default=1, help="dates that a label looks ahead")
+        command.add_argument("--embargo", type=int, default=EMBARGO_DATES, help="dates left out after each test block")
 
     score = add("score", _score, model="saved model", features="features", output="prediction folder to write")
     score.add_argument("--decimals", type=int, help="round the features to this many decimals for the model")
@@ -173,6 +192,8 @@ def _parser() -> ArgumentParser:
     backtest.add_argument("--curves", metavar="PATH", help="also write the daily equity curves here")
 
     score_news = add("score-news", _score_news, news="wide daily news as CSV", output="Parquet folder to write")
+    tolerate = "set faulty records aside, up to this share of all, and publish them with the scores as a release"
+    score_news.add_argument("--tolerate", type=float, metavar="SHARE", help=tolerate)
     sql = add("sql", _sql)
     sql.add_argument("query")
     sql.add_argument("--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="a table to read")
@@ -181,7 +202,8 @@ def _parser() -> ArgumentParser:
 
     deliveries = {"news_files": "table of delivered CSV files", "downloads": "table of vendor responses"}
     update = add("update", _update, **raw, **deliveries, model="saved model", output="release store to publish to")
-    add("archive", _archive, prices="delivered daily bars", archive="archive folder")
+    archive = add("archive", _archive, prices="delivered daily bars", archive="archive folder")
+    archive.add_argument("--changes", metavar="PATH", help="also write the bars that this added or revised here")
     add("publish", _publish, predictions="predictions", store="release store")
     releases = add("releases", _releases, store="release store")
     releases.add_argument("--create", action="store_true", help="let jobs publish their output at this path")

@@ -8,7 +8,11 @@ from tickertone.operators.sentiment import Scorer, with_sentiment
 from tickertone.schemas import NEWS_DAYS, SLOTS
 from tickertone.sources.csv_files import read_numbered_csv
 from tickertone.sources.outputs import require_apart
+from tickertone.sources.releases import Release, ReleaseStore
 from tickertone.sources.tables import spread, write_table
+from tickertone.sources.workspace import staged
+
+HEADLINES, REJECTS = "headlines", "rejects"
 
 
 def score_news_file(spark: SparkSession, news_path: str, scorer: Scorer, output_path: str) -> DataFrame:
@@ -18,7 +22,36 @@ def score_news_file(spark: SparkSession, news_path: str, scorer: Scorer, output_
     column. Each task reads, scores and writes one byte range of the file, so the text is not shuffled.
     """
     require_apart(spark, output_path, news_path)
-    news = read_numbered_csv(spark, news_path, NEWS_DAYS, NEWS_COLUMNS)
+    return write_table(_scored(read_numbered_csv(spark, news_path, NEWS_DAYS, NEWS_COLUMNS), scorer), output_path)
+
+
+def score_sound_records(
+    spark: SparkSession, news_path: str, scorer: Scorer, output_path: str, tolerated_share: float
+) -> Release:
+    """Like ``score_news_file``, for a history that a few faulty records should not hold up.
+
+    The scored ``headlines`` and the ``rejects`` are published together as one release, and every record is in one of
+    the two. A reject has its ``record_no``, ``file``, ``reason`` and the ``record`` as delivered, ready to be mended.
+    More rejects than the ``tolerated_share`` of all records point to a wrong file, so the job then fails before it
+    scores or publishes anything.
+    """
+    if not 0 <= tolerated_share <= 1:
+        raise ValueError("the tolerated share of faulty records must lie between 0 and 1")
+    require_apart(spark, output_path, news_path)
+    store = ReleaseStore(spark, output_path)
+    with staged(read_numbered_csv(spark, news_path, NEWS_DAYS, NEWS_COLUMNS, keep_faulty=True)) as news:
+        rejects = news.where("fault IS NOT NULL").select("record_no", "fault.*")
+        faulty, records = rejects.count(), news.count()
+        if faulty > tolerated_share * records:
+            number, file, reason = rejects.drop("record").orderBy("record_no").first()
+            raise ValueError(f"{faulty} of {records} records are faulty, first number {number} in {file}: {reason}")
+        draft = store.draft()
+        draft.write(REJECTS, rejects)
+        draft.write(HEADLINES, _scored(news.where("fault IS NULL"), scorer))
+    return store.read(draft.publish())
+
+
+def _scored(news: DataFrame, scorer: Scorer) -> DataFrame:
     kept = [name for name in ("symbol", "news_date", "label") if name in news.columns]
     headlines = to_headlines(spread(news.select("record_no", *kept, *SLOTS), "record_no"))
-    return write_table(with_sentiment(headlines.select("record_no", "slot", *kept, "headline"), scorer), output_path)
+    return with_sentiment(headlines.select("record_no", "slot", *kept, "headline"), scorer)

@@ -1,5 +1,6 @@
 """An archive of daily bars in monthly partitions, of which a job reads only those that its dates or its news need."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.dates import month_start
 from tickertone.operators.prices import current_bars, news_spans
 from tickertone.operators.series import DAILY
-from tickertone.schemas import PRICE_BARS, conform, ddl, require_columns
+from tickertone.schemas import OHLCV, PRICE_BARS, conform, ddl, require_columns
 from tickertone.sources.files import escape_glob, find
 from tickertone.sources.tables import small_table
 from tickertone.sources.versions import ATTEMPT, VERSION, next_version, whole_versions, write_version
@@ -22,31 +23,35 @@ class PriceArchive:
 
     Those months form a new version, which readers see whole or not at all; each month is read from the newest version
     that has it. There must be one writer at a time.
+
+    Given a ``version``, the archive is read as it was then, whatever is added later, so that a run can be repeated.
+    Version 0 is the empty archive.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
+        if version and version not in whole_versions(spark, folder):
+            raise LookupError(f"{folder} holds no version {version}")
+        self._spark, self._folder, self._version = spark, folder, version
 
     def exists(self) -> bool:
         return bool(self._month_folders())
 
-    def add(self, deliveries: DataFrame) -> None:
-        """Take in delivered bars. The highest ``bar_id`` of a day wins, so neither order nor repeats matter."""
+    def add(self, deliveries: DataFrame) -> int:
+        """Take in bars and return the new version. A day's highest ``bar_id`` wins, whatever the order or repeats."""
+        if self._version is not None:
+            raise ValueError("a fixed version of an archive cannot be added to")
         require_columns(deliveries, PRICE_BARS, "price bars")
         arrived = conform(deliveries, PRICE_BARS).withColumn(MONTH, month_start("trade_date")).dropna(subset=MONTH)
         stored = _in_months(self.read(), arrived)
         merged = current_bars(stored.unionByName(arrived), keep=["bar_id", "received_at", MONTH])
         # Ranges let many tasks share a large month, and give each file a narrow band of symbols to skip by.
-        ordered = merged.orderBy(MONTH, *DAILY.columns)
-        write_version(ordered, self._folder, next_version(self._spark, self._folder), partition_by=MONTH)
+        ordered, version = merged.orderBy(MONTH, *DAILY.columns), next_version(self._spark, self._folder)
+        write_version(ordered, self._folder, version, partition_by=MONTH)
+        return version
 
     def read(self) -> DataFrame:
         """All bars, with their ``trade_month``."""
-        folders = list(map(escape_glob, self._month_folders()))
-        if not folders:
-            return small_table(self._spark, [], ARCHIVED_BARS)
-        reader = self._spark.read.schema(ddl({**ARCHIVED_BARS, VERSION: "bigint", ATTEMPT: "string"}))
-        return reader.option("basePath", self._folder).parquet(*folders).select(*ARCHIVED_BARS)
+        return self._scan(self._month_folders())
 
     def between(self, start: date, end: date) -> DataFrame:
         """The bars from ``start`` up to but not including ``end``. Other months are not opened."""
@@ -58,8 +63,31 @@ class PriceArchive:
         spanned = F.sequence(month_start("news_start"), month_start("news_end"), F.expr("INTERVAL 1 MONTH"))
         return _in_months(self.read(), news_spans(news).select(F.explode(spanned).alias(MONTH)))
 
+    def changes_since(self, version: int) -> DataFrame:
+        """The bars whose ``bar_change`` after a version is ``added`` or ``revised``, with their ``old_`` values too.
+
+        A bar that came again with the same values is no change. Only the months rewritten since then are opened.
+        """
+        if self._version is not None and version > self._version:
+            raise ValueError(f"version {version} is later than version {self._version}")
+        now, then = set(self._month_folders()), set(PriceArchive(self._spark, self._folder, version)._month_folders())
+        old_names = [f"old_{name}" for name in OHLCV]
+        old = self._scan(then - now).select(*DAILY.columns, *OHLCV).toDF(*DAILY.columns, *old_names)
+        both = self._scan(now - then).join(old.withColumn("was_known", F.lit(True)), DAILY.columns, "left")
+        differs = F.expr(" OR ".join(f"{name} IS DISTINCT FROM old_{name}" for name in OHLCV))
+        change = F.when(F.isnull("was_known"), "added").when(differs, "revised")
+        return both.select(*DAILY.columns, change.alias("bar_change"), *OHLCV, *old_names).dropna(subset="bar_change")
+
+    def _scan(self, month_folders: Iterable[str]) -> DataFrame:
+        folders = sorted(map(escape_glob, month_folders))
+        if not folders:
+            return small_table(self._spark, [], ARCHIVED_BARS)
+        reader = self._spark.read.schema(ddl({**ARCHIVED_BARS, VERSION: "bigint", ATTEMPT: "string"}))
+        return reader.option("basePath", self._folder).parquet(*folders).select(*ARCHIVED_BARS)
+
     def _month_folders(self) -> list[str]:
-        versions = {path: number for number, path in whole_versions(self._spark, self._folder).items()}
+        whole = whole_versions(self._spark, self._folder).items()
+        versions = {path: number for number, path in whole if self._version is None or number <= self._version}
         found = [path.rpartition("/") for path in find(self._spark, self._folder, f"{VERSION}=*/{ATTEMPT}=*/{MONTH}=*")]
         oldest_first = sorted((versions[parent], parent, month) for parent, _, month in found if parent in versions)
         return list({month: f"{parent}/{month}" for _, parent, month in oldest_first}.values())

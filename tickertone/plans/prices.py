@@ -29,15 +29,16 @@ def prices_for_news_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_prices_for_news_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """``prices_for_news_span`` from a monthly archive that takes in the bars received before and from December 2023."""
-    bars, news = read_table(spark, data_dir, "price_bars"), read_table(spark, data_dir, "news_days")
-    is_early = F.col("received_at") < utc_midnight(date(2023, 12, 1))
-    archive = PriceArchive(spark, new_folder(spark, "price-archive"))
-    archive.add(bars.where(is_early))
-    archive.add(bars.where(~is_early))
+    archive, news = _archive_in_two_loads(spark, data_dir), read_table(spark, data_dir, "news_days")
     spanned = prices.within_news_span(archive.around_news(news), news)
     return spanned.select("symbol", "trade_date", "news_start", "news_end", *OHLCV)
 
 
+def archived_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that deliveries from December 2023 on added to the monthly archive or revised, with their old values."""
+    return _archive_in_two_loads(spark, data_dir).changes_since(1)
+
+
 def price_download_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date range to fetch for each instrument so that prices cover all its news, end excluded."""
     return prices.download_requests(read_table(spark, data_dir, "news_days"))
@@ -71,3 +72,11 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median and tails of all instruments' daily returns, month by month."""
     return prices.monthly_return_quantiles(daily_bars(spark, data_dir), percents=(1, 5, 50, 95, 99))
+
+
+def _archive_in_two_loads(spark: SparkSession, data_dir: str) -> PriceArchive:
+    bars, is_early = read_table(spark, data_dir, "price_bars"), F.col("received_at") < utc_midnight(date(2023, 12, 1))
+    archive = PriceArchive(spark, new_folder(spark, "price-archive"))
+    archive.add(bars.where(is_early))
+    archive.add(bars.where(~is_early))
+    return archive

@@ -31,6 +31,17 @@ BARS_IN_NEWS_SPAN = f"""
         USING (symbol)
     WHERE trade_date BETWEEN news_start AND news_end"""
 
+BAR_REVISIONS = f"""
+    WITH earlier AS (
+        SELECT symbol, trade_date, {OHLCV} FROM ({DELIVERED_BARS}) WHERE received_at < '2023-12-01 00:00:00+00'
+        QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY bar_id DESC) = 1
+    )
+    SELECT changed.symbol, changed.trade_date, IF(earlier.symbol IS NULL, 'added', 'revised') AS bar_change,
+        changed.* EXCLUDE (symbol, trade_date),
+        earlier.open_price AS old_open_price, earlier.high_price AS old_high_price, earlier.low_price AS old_low_price,
+        earlier.close_price AS old_close_price, earlier.volume AS old_volume
+    FROM ({DAILY_BARS} EXCEPT SELECT * FROM earlier) AS changed LEFT JOIN earlier USING (symbol, trade_date)"""
+
 DOWNLOAD_REQUESTS = """
     SELECT symbol, min(news_date)::VARCHAR AS start_date, (max(news_date) + 1)::VARCHAR AS end_date
     FROM news_days WHERE news_date IS NOT NULL GROUP BY ALL"""

@@ -18,7 +18,7 @@ from tickertone.functions.numeric import finite
 from tickertone.functions.text import is_missing
 from tickertone.schemas import FEATURE_TABLE, SLOTS, MissingColumnsError, Schema, conform, ddl, quoted, require_columns
 from tickertone.sources.csv_ranges import find_records
-from tickertone.sources.files import count_matches, escape_glob, find, first_record, is_compressed, move, size_in_bytes
+from tickertone.sources.files import count_matches, escape_glob, find, first_record, is_splittable, move, size_in_bytes
 from tickertone.sources.outputs import current_output, replacing
 from tickertone.sources.splits import SMALLEST_SHARE_BYTES, share_bytes
 
@@ -51,7 +51,7 @@ SINGLE_INSTRUMENT_HEADINGS = {
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _TIME_FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-_FILE, _NUMBER, _UNEVEN_RECORD = "_file", "_number", "_uneven_record"
+_FILE, _NUMBER, _RECORD, _FAULT, _UNEVEN_RECORD = "_file", "_number", "_record", "_fault", "_uneven_record"
 # With a null mark that no file holds, an empty cell is read as null and a quoted one as the empty string.
 _PARSING = {**_DIALECT, "nullValue": "\x00null\x00", "columnNameOfCorruptRecord": _UNEVEN_RECORD}
 # The numbers that differ between the files of one Spark write, all of which have the same header.
@@ -141,17 +141,22 @@ def read_csv(
     return _declared_first(parts, schema)
 
 
-def read_numbered_csv(spark: SparkSession, path: str, schema: Schema, required: Sequence[str]) -> DataFrame:
+def read_numbered_csv(
+    spark: SparkSession, path: str, schema: Schema, required: Sequence[str], keep_faulty: bool = False
+) -> DataFrame:
     """Like ``read_csv``, with each record's place when the files are read by name and from top to bottom.
 
     ``record_no`` counts from 1 without gaps, and ``file_no`` counts the files that hold records. Headers and empty
     lines do not count. Columns of the files that have those two names are replaced.
+
+    With ``keep_faulty``, a record that would fail the job stays, with null for its unreadable cells. A column ``fault``
+    then holds its ``file``, the first ``reason`` and the text of the ``record``, and is null for sound records.
     """
     layouts = _layouts(spark, current_output(spark, path), schema, required)
     range_bytes = large_files(spark, [file for layout in layouts for file in layout.files])[1]
     found = [find_records(spark, layout.files, layout.line_end, range_bytes) for layout in layouts]
     parts = [
-        _typed(_parse_cells(records, layout), layout.headings, schema, [F.col(_FILE), F.col(_NUMBER)])
+        _typed(_parse_cells(records, layout), layout.headings, schema, [F.col(_FILE), F.col(_NUMBER)], keep_faulty)
         for layout, (records, _) in zip(layouts, found)
     ]
     # One short row per file, which is less than Spark itself holds to plan the scan.
@@ -164,7 +169,8 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: Schema, required:
     )
     rows = _declared_first(parts, schema).join(F.broadcast(files), _FILE)
     places = {"record_no": F.col("_before") + F.col(_NUMBER), "file_no": F.col("_file_no")}
-    return rows.withColumns(places).drop(*files.columns, _NUMBER)
+    rows = rows.withColumns(places).drop(*files.columns, _NUMBER)
+    return rows.withColumn("fault", F.col(_FAULT)).drop(_FAULT) if keep_faulty else rows
 
 
 def headings_of(rows: DataFrame) -> dict[str, str]:
@@ -177,14 +183,14 @@ def large_files(
 ) -> tuple[dict[str, int], int]:
     """The sizes of the files that would keep one task busy for over twice its share, and that share in bytes.
 
-    Compressed files cannot be shared. Nor are those of a Spark write with a file for every core, or even measured.
+    Of compressed files, only bzip2 can be shared. Those of a Spark write with a file for every core are not measured.
     """
     cores = spark.sparkContext.defaultParallelism
     measured = [file for together in _written_together(files) if len(together) < max(2, cores) for file in together]
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         sizes = dict(zip(measured, pool.map(lambda file: size_in_bytes(spark, file), measured)))
     share = share_bytes(spark, sum(sizes.values()) if len(measured) == len(files) else None, smallest_share)
-    return {file: size for file, size in sizes.items() if size > 2 * share and not is_compressed(spark, file)}, share
+    return {file: size for file, size in sizes.items() if size > 2 * share and is_splittable(spark, file)}, share
 
 
 def _written_together(files: Sequence[str]) -> list[list[str]]:
@@ -228,11 +234,12 @@ def _parse_cells(records: DataFrame, layout: _Layout) -> DataFrame:
     escaped = "IF(_escaped, replace(replace(record, '\ufffe', '\ufffe0'), '\uffff', '\ufffe1'), record)"
     restored = "IF(_escaped, replace(replace({0}, '\ufffe1', '\uffff'), '\ufffe0', '\ufffe'), {0}) AS {0}"
     cells = F.from_csv(F.expr(escaped), ddl(dict.fromkeys(names, "string")), _PARSING)
+    place = [F.col("file").alias(_FILE), F.col("record_no").alias(_NUMBER), F.col("record").alias(_RECORD)]
     return (
         records.withColumn("_escaped", F.col("record").contains("\uffff"))
         # A one-element generator keeps Catalyst from copying the parser into every later filter.
-        .select(F.col("file").alias(_FILE), F.col("record_no").alias(_NUMBER), "_escaped", F.inline(F.array(cells)))
-        .selectExpr(_FILE, _NUMBER, *[restored.format(quoted(name)) for name in names])
+        .select(*place, "_escaped", F.inline(F.array(cells)))
+        .selectExpr(_FILE, _NUMBER, _RECORD, *[restored.format(quoted(name)) for name in names])
     )
 
 
@@ -242,22 +249,31 @@ def _declared_first(parts: Sequence[DataFrame], schema: Schema) -> DataFrame:
     return rows.selectExpr(*map(quoted, names))
 
 
-def _typed(cells: DataFrame, headings: Mapping[str, str], schema: Schema, added: Sequence[Column]) -> DataFrame:
-    def complaint(fault: str, evidence: str) -> Column:
-        return F.raise_error(F.concat(_FILE, F.lit(f": {fault}"), evidence))
+def _typed(
+    cells: DataFrame, headings: Mapping[str, str], schema: Schema, added: Sequence[Column], keep_faulty: bool = False
+) -> DataFrame:
+    def complaint(*reason: Column | str) -> Column:
+        return F.raise_error(F.concat_ws(": ", _FILE, *reason))
 
-    columns, names = [], list(headings)
+    columns, misfits, names = [], [], list(headings)
     for name, heading in headings.items():
         cell, data_type = quoted(name), schema.get(name, "string")
         # Data frame libraries write whole numbers as 1.0 once their column has a gap.
         whole = f"IF(contains({cell}, '.'), regexp_replace({cell}, '[.]0* *$', ''), {cell})"
         value = f"try_cast({whole if data_type in ('int', 'bigint') else cell} AS {data_type})"
-        checked = F.coalesce(F.expr(value), complaint(f"{name} must be {data_type}, not ", cell))
+        misfit = F.concat(F.lit(f"{name} must be {data_type}, not "), cell)
+        checked = F.expr(value) if keep_faulty else F.coalesce(F.expr(value), complaint(misfit))
         column = F.col(cell) if data_type == "string" else F.when(~is_missing(name), checked)
+        if keep_faulty and data_type != "string":
+            misfits.append(F.when(~is_missing(name) & checked.isNull(), misfit))
         is_renamed = name in schema and name != heading
         columns.append(column.alias(name, metadata={"heading": heading} if is_renamed else None))
 
     fills_every_column = F.isnotnull(quoted(names[-1])) | (F.size(csv_cells(F.col(_UNEVEN_RECORD))) > len(names))
-    too_long = complaint("a record has more cells than the header: ", _UNEVEN_RECORD)
-    is_sound = F.when(F.isnotnull(_UNEVEN_RECORD) & fills_every_column, too_long).otherwise(True)
+    is_long, too_long = F.isnotnull(_UNEVEN_RECORD) & fills_every_column, "a record has more cells than the header"
+    if keep_faulty:
+        reason = F.coalesce(F.when(is_long, too_long), *misfits)
+        fault = F.struct(F.col(_FILE).alias("file"), reason.alias("reason"), F.col(_RECORD).alias("record"))
+        return cells.select(*columns, *added, F.when(reason.isNotNull(), fault).alias(_FAULT))
+    is_sound = F.when(is_long, complaint(F.lit(too_long), _UNEVEN_RECORD)).otherwise(True)
     return cells.where(is_sound).select(*columns, *added)

@@ -5,6 +5,7 @@ import re
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 _FIRST_READ_BYTES = 4096
@@ -64,8 +65,10 @@ def row_group_count(spark: SparkSession, path: str) -> int:
     return reader.readFooter(spark._jsc.hadoopConfiguration(), hadoop_path).getBlocks().size()
 
 
-def is_compressed(spark: SparkSession, path: str) -> bool:
-    return _codec(spark, path) is not None
+def is_splittable(spark: SparkSession, path: str) -> bool:
+    """Whether a task can start in the middle of a file: it is uncompressed, or compressed in blocks as by bzip2."""
+    codec, in_blocks = _codec(spark, path), "org.apache.hadoop.io.compress.SplittableCompressionCodec"
+    return codec is None or is_instance_of(spark.sparkContext._gateway, codec, in_blocks)
 
 
 def first_record(spark: SparkSession, path: str) -> tuple[str, str]:
