@@ -70,6 +70,16 @@ def test_odd_vectors_link_with_nothing_and_repeats_with_each_other(spark):
     assert as_bag(embedding_groups(vectors(spark, rows))) == expected
 
 
+def test_results_return_to_their_rows_without_shuffling_vectors(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, -0.0], 1), (3, [1.0, -0.0], 2), (4, [0.0, 1.0], 1)]
+    found = embedding_groups(vectors(spark, rows))
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    moving = [line for line in plan if "Exchange" in line or "Join" in line]
+    assert moving and not any("embedding" in line for line in moving)
+    assert sorted(found.collect()) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)]
+
+
 def test_empty_table(spark):
     assert embedding_groups(vectors(spark, [])).count() == 0
 

@@ -75,7 +75,7 @@ def embedding_groups(
     Equal vectors are merged first and count by weight. A label is cut into tiles as ``tile_count`` says, and each
     pair of tiles is compared on its own and returns one row per vector, so neither a large label nor a large group
     of copies gathers anywhere. A task needs about 80 bytes for each of ``tile_values``. The arithmetic grows with
-    the square of a label's distinct vectors.
+    the square of a label's distinct vectors. Results return to the rows by a 128-bit digest, without the vectors.
 
     A null label, and a vector that is null, empty, zero or holds a null or non-finite number, link with nothing;
     nor do vectors of different lengths. Repeated rows link with each other. A null id is never the smallest.
@@ -91,16 +91,18 @@ def embedding_groups(
     usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
     usable = usable.eqNullSafe(True)
 
-    distinct = rows.where(usable).groupBy("label", "embedding")
+    digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), "label", "embedding") for seed in (1, 2)}
+    members = rows.where(usable).withColumns(digest)
+    distinct = members.groupBy(*digest, "label", "embedding")
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     found = materialize(_tile_links(nodes, threshold, tile_rows, tile_values), "vector-links")
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     edges = found.selectExpr("node AS source", "root AS target")
-    groups = with_component_ids(nodes, edges).join(degrees, "node", "left")
+    groups = with_component_ids(nodes.drop("label", "embedding"), edges).join(degrees, "node", "left")
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    compared = join_per_key(rows.where(usable), groups, ["label", "embedding"])
+    compared = join_per_key(members.select("vec_id", *digest), groups, list(digest))
     alone = rows.where(~usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     result = compared.select("vec_id", n_links.alias("n_links"), "component_id").unionByName(alone)
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
