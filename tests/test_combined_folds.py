@@ -16,7 +16,9 @@ from tickertone.operators.combined_folds import combine_folds
 from tickertone.operators.folds import labelled
 from tickertone.operators.grids import one_row_per
 from tickertone.operators.purged_folds import plan_purged_folds, with_label_ends
-from tickertone.plans.training_sql import COMBINED_ROLES
+from tickertone.plans.training import combinatorial_backtest
+from tickertone.plans.training_sql import COMBINED_ROLES, PATH_BUY_AND_HOLD
+from tickertone.sources.csv_files import write_csv
 from tickertone.sources.workspace import materialize
 
 ONE_STUMP = replace(FEW_TREES, trees=1, depth=1)
@@ -73,3 +75,16 @@ def test_each_path_trades_the_last_loaded_prediction_of_every_tested_day(spark,
             expected[series] = (1 + days.pred_label * earned)[np.isfinite(earned)].prod()
     found = {(row.symbol, row.path_no): row.strat_final for row in tables["backtest"].collect()}
     assert expected and found == pytest.approx(expected)
+
+
+def test_a_file_of_one_instrument_needs_neither_symbol_nor_load_numbers(spark, odd, tmp_path):
+    write_csv(odd("feature_rows").drop("symbol", "row_id"), f"{tmp_path}/features")
+    tables = backtest_paths(spark, f"{tmp_path}/features", f"{tmp_path}/paths", together=5, settings=ONE_STUMP)
+    assert [row.path_no for row in tables["backtest"].collect()] == [1] and "symbol" not in tables["backtest"].columns
+
+
+def test_on_the_sample_all_paths_trade_the_same_days_and_beat_buy_and_hold(spark, sample_dir):
+    found, expected = combinatorial_backtest(spark, sample_dir), run_sql(PATH_BUY_AND_HOLD, sample_dir)
+    assert_same_rows(found.select(expected.column_names), expected)
+    leads = found.groupBy("path_no").agg(F.expr("median(strat_final - bh_final) AS lead")).collect()
+    assert len({row.lead for row in leads}) == 4 and min(row.lead for row in leads) > 0

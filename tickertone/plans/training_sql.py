@@ -45,3 +45,14 @@ COMBINED_ROLES = f"""
         WHEN 'embargoed' IN (one.fold_role, other.fold_role) THEN 'embargoed'
         ELSE 'train' END AS fold_role
     FROM roles AS one JOIN roles AS other USING (row_id) WHERE one.fold < other.fold"""
+
+PATH_BUY_AND_HOLD = f"""
+    WITH traded AS (
+        SELECT symbol, trade_date, day_return FROM feature_rows
+        WHERE row_id IN (SELECT row_id FROM ({FOLD_ROLES}) WHERE fold_role = 'test')
+        QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY row_id DESC) = 1
+    )
+    SELECT symbol, unnest([1, 2, 3, 4]) AS path_no, min(trade_date) AS first_date, max(trade_date) AS last_date,
+        product(1 + return_next) AS bh_final
+    FROM (SELECT *, lead(day_return) OVER (PARTITION BY symbol ORDER BY trade_date) AS return_next FROM traded)
+    WHERE isfinite(return_next) GROUP BY symbol"""
