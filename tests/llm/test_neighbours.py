@@ -1,15 +1,17 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.vectors import around_centres, embeddings
 from tickertone.llm import queries
+from tickertone.llm.batches import as_lists
 from tickertone.llm.binary_codes import Coder, directions
 from tickertone.llm.multi_index import MultiIndex
-from tickertone.llm.neighbours import NeighbourIndex
+from tickertone.llm.neighbours import NeighbourIndex, _without_outranked_copies
 
 DRAW = np.random.default_rng(11)
 COLLECTIONS = {
@@ -77,6 +79,13 @@ def test_copies_are_split_and_tie_by_id_whatever_the_partitioning(spark):
     assert sorted(index.search(asking, 5, 0.5).collect()) == sorted(other.search(asking, 5, 0.5).collect())
 
 
+def test_only_copies_that_no_list_can_hold_are_passed_over():
+    ids = np.random.default_rng(3).permutation(300)
+    vectors = np.column_stack([np.ones(300), np.where(ids < 290, ids % 2, ids) * 1e-300])
+    rows = pa.record_batch({"vec_id": ids, "embedding": as_lists(vectors), "code": as_lists(np.zeros((300, 2), int))})
+    assert sorted(_without_outranked_copies(rows, 5)["vec_id"].to_pylist()) == [*range(12), *range(290, 300)]
+
+
 def test_measured_recall_rises_with_the_confidence(spark):
     rows = embeddings(spark, enumerate(COLLECTIONS["without structure"][:600].tolist()))
     index = NeighbourIndex(rows)

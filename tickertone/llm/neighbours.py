@@ -124,8 +124,8 @@ class NeighbourIndex:
                     if rows["floor"].null_count:
                         held.append(rows)
                     elif held:
-                        shard = shard or _Shard(pa.concat_batches(held), coders.of(dimension))
-                        yield from shard.search(rows, count, confidence)
+                        shard = shard or _Shard(pa.concat_batches(held), coders.of(dimension), count)
+                        yield from shard.search(rows, confidence)
 
         return (
             copies.unionByName(dealt, allowMissingColumns=True)
@@ -136,20 +136,20 @@ class NeighbourIndex:
 
 
 class _Shard:
-    """The vectors of one shard in memory, with the substring tables of their codes."""
+    """The vectors of one shard in memory, with the substring tables of their codes, for lists of ``count``."""
 
-    def __init__(self, rows: pa.RecordBatch, coder: Coder):
-        self._ids, self._vectors, codes = _unpacked(rows)
-        self._coder, self._tables = coder, MultiIndex(codes)
+    def __init__(self, rows: pa.RecordBatch, coder: Coder, count: int):
+        self._ids, self._vectors, codes = _unpacked(_without_outranked_copies(rows, count))
+        self._coder, self._tables, self._count = coder, MultiIndex(codes), count
         units, self._lengths = directions(self._vectors)
         self._units = units.astype(np.float32)
         extents = coder.extents(self._vectors)
         self._ranges = np.column_stack([extents.min(axis=1), extents.max(axis=1)])
 
-    def search(self, queries: pa.RecordBatch, count: int, confidence: float) -> Iterator[pa.RecordBatch]:
+    def search(self, queries: pa.RecordBatch, confidence: float) -> Iterator[pa.RecordBatch]:
         size = max(1, _PAIRS_AT_ONCE // len(self._ids))
         for start in range(0, len(queries), size):
-            yield self._best_for(queries.slice(start, size), count, confidence)
+            yield self._best_for(queries.slice(start, size), self._count, confidence)
 
     def _best_for(self, queries: pa.RecordBatch, count: int, confidence: float) -> pa.RecordBatch:
         ids, vectors, codes = _unpacked(queries)
@@ -188,6 +188,20 @@ class _Shard:
         return scores
 
 
+def _without_outranked_copies(rows: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    """Equal vectors tie for every query, so only their ``count`` smallest ids besides the query's own can be listed."""
+    _, code_no, sizes = np.unique(as_matrix(rows["code"], np.int64)[:, 0], return_inverse=True, return_counts=True)
+    is_crowded = sizes[code_no] > count + 1
+    if not is_crowded.any():
+        return rows
+    crowd = rows.filter(is_crowded)
+    vectors = as_matrix(crowd["embedding"], np.float64)
+    vector_no = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1]
+    order = np.lexsort([crowd["vec_id"].to_numpy(), vector_no])
+    smaller_ids = np.arange(len(order)) - np.searchsorted(vector_no[order], vector_no[order])
+    return pa.concat_batches([rows.filter(~is_crowded), crowd.take(order[smaller_ids <= count])])
+
+
 def _leading(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int) -> list[np.ndarray]:
     """The same three arrays for each query's best ``count`` ids, and their ranks from 1."""
     by_id = np.lexsort([-scores, ids, query])
