@@ -157,3 +157,28 @@ def test_sound_records_are_scored_beside_a_few_rejects_and_many_publish_nothing(
     with pytest.raises(ValueError, match="2 of 20 records are faulty, first number 5"):
         score_sound_records(spark, f"{tmp_path}/faulty.csv", scorer, f"{tmp_path}/store", 0.05)
     assert store.numbers() == [1]
+
+
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_mixed_line_ends_give_the_same_rows_at_every_size(spark, setting, tmp_path, header_end):
+    records = [*awkward_records(4, 40), *[[str(number), "x", "y"] for number in range(20)]]
+    draw, content = random.Random(4), (",".join(NAMES) + header_end).encode()
+    for record in records:
+        content += as_csv([], header=record) + draw.choice([b"\n", b"\r\n", b"\n\r\n"])
+    (tmp_path / "a.csv").write_bytes(content)
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(content))
+    assert in_load_order(read_csv(spark, str(tmp_path), {}, NAMES, "loaded")) == 2 * records
+    setting(RANGE_SETTING, "211")
+    assert in_load_order(read_csv(spark, str(tmp_path), {}, NAMES, "loaded")) == 2 * records
+
+
+def test_small_files_share_a_task_and_an_open_quote_ends_with_its_file(spark, setting, tmp_path):
+    files = [tmp_path / f"{number}.csv" for number in range(6)]
+    for number, file in enumerate(files):
+        file.write_text(f'a\n{number}\n"cut\noff')
+    setting("spark.sql.files.openCostInBytes", "1")
+    records = csv_ranges.whole_file_records(spark, list(map(str, files)), "\n", largest_bytes=1000)
+    expected = [record for number in range(6) for record in ((1, str(number)), (2, '"cut\noff'))]
+    assert [row[1:] for row in sorted(records.collect())] == expected and task_count(records) == 1
+    with pytest.raises(Exception, match="has grown"):
+        csv_ranges.whole_file_records(spark, [str(files[0])], "\n", largest_bytes=6).collect()

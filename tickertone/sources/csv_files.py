@@ -17,7 +17,7 @@ from tickertone.functions.csv_text import csv_cells
 from tickertone.functions.numeric import finite
 from tickertone.functions.text import is_missing
 from tickertone.schemas import FEATURE_TABLE, SLOTS, MissingColumnsError, Schema, conform, ddl, quoted, require_columns
-from tickertone.sources.csv_ranges import find_records
+from tickertone.sources.csv_ranges import find_records, whole_file_records
 from tickertone.sources.files import count_matches, escape_glob, find, first_record, is_splittable, move, size_in_bytes
 from tickertone.sources.outputs import current_output, replacing
 from tickertone.sources.splits import SMALLEST_SHARE_BYTES, share_bytes
@@ -112,7 +112,8 @@ def read_csv(
     Spark's own reader applies one header to all files by position, which would swap columns silently.
     Declared columns come first, with their declared types; any others follow as text. Absent trailing cells are
     null. A record with too many cells, or a cell that its type cannot hold exactly, fails the job with the file's
-    name. The ``large_files`` are shared between tasks, which changes no row.
+    name. Records may end in LF and CRLF within one file. The ``large_files`` are shared between tasks, which changes
+    no row.
 
     If no file has the column ``load_number``, it is added as a value that orders the rows by file and then by record.
     """
@@ -129,12 +130,17 @@ def read_csv(
 
     parts = []
     for layout in layouts:
-        if whole := [escape_glob(file) for file in layout.files if file not in large]:
+        whole = [file for file in layout.files if file not in large]
+        # Where cells may hold line breaks, Spark's reader knows one line end a file, as only its own files promise.
+        if even := [escape_glob(file) for file in whole if not multi_line or _PART_NAME.search(file)]:
             lines = {"multiLine": True, "lineSep": layout.line_end} if multi_line else {}
-            paths = path if len(layouts) == 1 and not large else whole
+            paths = path if len(layouts) == 1 and len(even) == len(layout.files) else even
             cells = _read_cells(spark, paths, [*layout.headings, _UNEVEN_RECORD], **lines)
             cells = cells.withColumn(_FILE, F.col("_metadata.file_path"))
             parts.append(typed(cells, layout, F.col("_metadata.file_block_start"), F.monotonically_increasing_id()))
+        if delivered := [file for file in whole if multi_line and not _PART_NAME.search(file)]:
+            cells = _parse_cells(whole_file_records(spark, delivered, layout.line_end, 2 * range_bytes), layout)
+            parts.append(typed(cells, layout, F.lit(0), F.col(_NUMBER)))
         if shared := [file for file in layout.files if file in large]:
             cells = _parse_cells(find_records(spark, shared, layout.line_end, range_bytes).records, layout)
             parts.append(typed(cells, layout, F.lit(0), F.col(_NUMBER)))

@@ -8,6 +8,7 @@ only those that cross a border between ranges are put together from the summarie
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -50,12 +51,7 @@ class FileRecords(NamedTuple):
 def find_records(spark: SparkSession, files: Sequence[str], line_end: str, range_bytes: int) -> FileRecords:
     """The records of some files, each of which is shared between tasks in ranges of ``range_bytes``."""
     separator = line_end[-1]
-
-    def scan(session: SparkSession) -> DataFrame:
-        text = session.read.text(list(map(escape_glob, files)), lineSep=separator)
-        return text.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS start", "binary(value)")
-
-    lines = in_fixed_splits(spark, range_bytes, scan)
+    lines = in_fixed_splits(spark, range_bytes, partial(_scan_lines, files, separator))
     summaries = _summaries(lines.withColumn("starts_open", F.lit(None).cast("boolean")), separator, GUESSED_PIECE_BYTES)
     ranges = materialize(_prefix_scan(summaries), "csv-ranges")
 
@@ -70,11 +66,40 @@ def find_records(spark: SparkSession, files: Sequence[str], line_end: str, range
         pieces = pieces.unionByName(unsure.drop("pieces").join(reread, _RANGE))
 
     records = _within_ranges(lines_of(ranges), separator).unionByName(_across_borders(pieces, separator))
+    return FileRecords(_below_header(records), ranges.groupBy("file").agg((F.sum("records") - 1).alias("records")))
+
+
+def whole_file_records(spark: SparkSession, files: Sequence[str], line_end: str, largest_bytes: int) -> DataFrame:
+    """The same ``records`` in a single pass, for files that have at most ``largest_bytes`` or cannot be split."""
+    separator = line_end[-1]
+    lines = in_fixed_splits(spark, largest_bytes, partial(_scan_lines, files, separator), packed=True)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for known, stretches in _ranges(batches):
+            if known["start"]:
+                raise OSError(f"{known['file']} has grown since it was measured")
+            reading = _Reading(False, separator, math.inf)
+            for records in map(reading.feed, stretches):
+                yield _numbered(known["file"], records, reading.records)
+            for _, never_closed in reading.finish()[2]:
+                yield _numbered(known["file"], pa.array([never_closed], pa.binary()), reading.records)
+
+    return _below_header(lines.mapInArrow(gather, from_arrow_schema(_RECORDS)))
+
+
+def _scan_lines(files: Sequence[str], separator: str, spark: SparkSession) -> DataFrame:
+    text = spark.read.text(list(map(escape_glob, files)), lineSep=separator)
+    return text.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS start", "binary(value)")
+
+
+def _below_header(records: DataFrame) -> DataFrame:
     text = "IF(endswith(record, X'0D'), substring(record, 1, length(record) - 1), record)"
-    return FileRecords(
-        records.where("record_no > 0").selectExpr("file", "record_no", f"string({text}) AS record"),
-        ranges.groupBy("file").agg((F.sum("records") - 1).alias("records")),
-    )
+    return records.where("record_no > 0").selectExpr("file", "record_no", f"string({text}) AS record")
+
+
+def _numbered(file: str, records: pa.BinaryArray, next_number: int) -> pa.RecordBatch:
+    numbers = np.arange(next_number - len(records), next_number)
+    return pa.record_batch([pa.repeat(file, len(records)), numbers, records], schema=_RECORDS)
 
 
 def _prefix_scan(summaries: DataFrame) -> DataFrame:
@@ -114,8 +139,7 @@ def _within_ranges(lines: DataFrame, separator: str) -> DataFrame:
         for known, stretches in _ranges(batches):
             reading = _Reading(known["starts_open"], separator, math.inf)
             for records in map(reading.feed, stretches):
-                numbers = known["records_before"] + np.arange(reading.records - len(records), reading.records)
-                yield pa.record_batch([pa.repeat(known["file"], len(records)), numbers, records], schema=_RECORDS)
+                yield _numbered(known["file"], records, known["records_before"] + reading.records)
 
     return lines.mapInArrow(gather, from_arrow_schema(_RECORDS))
 

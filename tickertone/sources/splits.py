@@ -23,18 +23,23 @@ def share_bytes(spark: SparkSession, total_bytes: int | None, smallest: int) ->
     return min(most, max(smallest, -(-total_bytes // spark.sparkContext.defaultParallelism)))
 
 
-def in_fixed_splits(spark: SparkSession, split_bytes: int, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
+def in_fixed_splits(
+    spark: SparkSession, split_bytes: int, scan: Callable[[SparkSession], DataFrame], packed: bool = False
+) -> DataFrame:
     """The rows of a file scan, with one task for every ``split_bytes`` of a file, whenever and wherever it runs.
 
     Spark sizes splits anew for each job, by the cores that are there at the time. A scan keeps the settings of the
-    session that made it, so this one gets a session of its own.
+    session that made it, so this one gets a session of its own. If ``packed``, smaller files may share a task.
     """
     own = spark.newSession()
     for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
         if spark.conf.isModifiable(name) or not name.startswith("spark."):
             own.conf.set(name, value)
     own.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-    own.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    if packed:
+        own.conf.set("spark.sql.files.minPartitionNum", 1)
+    else:
+        own.conf.set("spark.sql.files.openCostInBytes", split_bytes)
     rows = scan(own)
     # A union belongs to the session of its first table, and the optimiser removes that one as it is empty.
     nothing = spark.range(1).limit(0).select([F.lit(None).cast(each.dataType).alias(each.name) for each in rows.schema])
