@@ -1,5 +1,6 @@
 """The ONNX route with the real onnxruntime and tokenizers. The model and the texts are made up for the test."""
 
+import json
 import os
 import random
 
@@ -119,3 +120,43 @@ def test_the_command_line_offers_the_model_to_sql(spark, model_dir, tmp_path):
     main(["sql", query, "--table", "notes", f"{tmp_path}/notes.csv", f"--output={tmp_path}/out", *options])
     first, second, _ = expected_logits("a loss and a GAIN")
     assert list(pd.read_csv(next(tmp_path.glob("out/*.csv"))).margin) == pytest.approx([first - second], abs=1e-5)
+
+
+@pytest.mark.parametrize("installed", [False, True])
+def test_outputs_follow_the_declared_labels_unless_an_order_is_given(spark, tmp_path, monkeypatch, texts, installed):
+    (tmp_path / "config.json").write_text(json.dumps({"id2label": {"2": "Negative", "0": "Neutral", "1": "Positive"}}))
+    if installed:
+        monkeypatch.setattr(transformer, "LARGEST_MODEL_BYTES", 0)
+    for order, places in ((None, [1, 2, 0]), (("neg", "pos", "neu"), [1, 0, 2])):
+        scorer = transformer.onnx_scorer(spark, export_model(tmp_path), order, installed=installed)
+        for text, *logits in scorer.with_logits(texts, "headline").collect():
+            assert logits == pytest.approx(expected_logits(text)[places])
+
+
+def test_labels_that_are_no_tones_are_not_guessed_at():
+    def config(*names):
+        return json.dumps({"id2label": dict(enumerate(names))}).encode()
+
+    for unnamed in (None, b"{}", config("LABEL_0", "LABEL_1", "LABEL_2")):
+        assert transformer.declared_order(unnamed) == ("pos", "neg", "neu")
+    for names in (("bearish", "bullish", "neutral"), ("negative", "positive")):
+        with pytest.raises(ValueError, match="not the three tones"):
+            transformer.declared_order(config(*names))
+
+
+def test_batches_shrink_until_they_fit_in_memory(texts):
+    def scored(room, error):
+        def classify(batch):
+            if len(batch) * max(map(len, batch)) > room:
+                raise error
+            return [[len(text), len(batch), 0] for text in batch]
+
+        return transformer.BatchScorer(lambda: classify).with_logits(texts, "headline").collect()
+
+    for error in (MemoryError(), RuntimeError("CUDA out of memory")):
+        rows = scored(5000, error)
+        assert [row[1] for row in rows] == [len(text or "") for text in TEXTS]
+        assert {1, 32} <= {row[2] for row in rows}
+    for room, error in ((100, MemoryError("one text is too much")), (5000, RuntimeError("another fault"))):
+        with pytest.raises(Exception, match=str(error)):
+            scored(room, error)

@@ -141,9 +141,10 @@ def _releases(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _scorer(spark: SparkSession, args: Namespace) -> BatchScorer | LexiconScorer:
     if args.onnx_model:
-        return onnx_scorer(spark, args.onnx_model, args.label_order, args.batch_size, device=args.device)
+        place = {"device": args.device, "installed": args.model_installed}
+        return onnx_scorer(spark, args.onnx_model, args.label_order, args.batch_size, **place)
     if args.model_loader:
-        return BatchScorer(pkgutil.resolve_name(args.model_loader), args.batch_size, args.label_order)
+        return BatchScorer(pkgutil.resolve_name(args.model_loader), args.batch_size, args.label_order or TONES)
     return read_lexicon(spark, args.token_weights)
 
 
@@ -152,7 +153,8 @@ def _add_scorer_options(command: ArgumentParser) -> None:
     scorers.add_argument("--token-weights", metavar="PATH", help="table of token weights that scores the texts")
     scorers.add_argument("--onnx-model", metavar="PATH", help="folder with model.onnx and tokenizer.json instead")
     scorers.add_argument("--model-loader", metavar="MODULE:FUNCTION", help="function that gives any batch model")
-    command.add_argument("--label-order", nargs=3, choices=TONES, default=TONES, help="the model's outputs")
+    command.add_argument("--label-order", nargs=3, choices=TONES, help="the model's outputs (default: as it declares)")
+    command.add_argument("--model-installed", action="store_true", help="every executor has the ONNX folder itself")
     command.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="texts per call of the model")
     command.add_argument("--device", help="cpu, cuda or cuda:N for the ONNX model (default: a GPU if there is one)")
 

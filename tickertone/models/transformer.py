@@ -1,7 +1,10 @@
 """Sentiment from a pretrained language model that the user supplies."""
 
+import json
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickertone.models.inference import model_udf, tone_probabilities
 from tickertone.schemas import LOGITS, TONES, ddl, doubles
-from tickertone.sources.files import size_in_bytes
+from tickertone.sources.files import exists, size_in_bytes
 
 BATCH_SIZE = 32
 MAX_TOKENS = 512
@@ -23,6 +26,9 @@ Classifier = Callable[[list[str]], np.ndarray]
 
 # ONNX Runtime's names for the two usual devices.
 _PROVIDERS = {"cpu": "CPUExecutionProvider", "cuda": "CUDAExecutionProvider"}
+# How model runtimes word a lack of memory; they have no exception class in common.
+_OUT_OF_MEMORY = re.compile("out of memory|failed to allocate|bad.alloc", re.IGNORECASE)
+_MODEL, _TOKENIZER, _CONFIG = "model.onnx", "tokenizer.json", "config.json"
 
 
 class BatchScorer:
@@ -30,7 +36,8 @@ class BatchScorer:
 
     A Python worker calls ``load`` when it first has a text to score, and keeps the result for all its later tasks and
     jobs with this scorer. Within an Arrow batch each distinct text is scored once, and texts of similar length go to
-    the model together, which keeps padding short.
+    the model together, which keeps padding short. If the model runs out of memory, the batch is halved for these and
+    all longer texts; only a single text that does not fit fails the task.
     """
 
     def __init__(
@@ -68,16 +75,26 @@ class BatchScorer:
             distinct = encoded.dictionary.to_pylist()
             by_length = np.argsort([len(each) for each in distinct], kind="stable")
             logits = np.empty((len(distinct), len(LOGITS)))
-            for start in range(0, len(distinct), self._batch_size):
-                chosen = by_length[start : start + self._batch_size]
-                logits[chosen] = self._classify([distinct[index] for index in chosen])
+            start, size = 0, self._batch_size
+            while start < len(distinct):
+                chosen, classifier = by_length[start : start + size], self._classifier()
+                try:
+                    logits[chosen] = self._classify(classifier, [distinct[index] for index in chosen])
+                    start += size
+                except Exception as error:
+                    if len(chosen) == 1 or not (isinstance(error, MemoryError) or _OUT_OF_MEMORY.search(str(error))):
+                        raise
+                    size = len(chosen) // 2
             yield logits[encoded.indices.to_numpy()].T
 
-    def _classify(self, texts: list[str]) -> np.ndarray:
+    def _classifier(self) -> Classifier:
         # This package arrives anew with every task, so only a cache in Spark's own package outlives one.
         classifier = ModelCache.get(self._cache_key)
         if classifier is None:
             ModelCache.add(self._cache_key, classifier := self._load())
+        return classifier
+
+    def _classify(self, classifier: Classifier, texts: list[str]) -> np.ndarray:
         logits = np.asarray(classifier(texts), np.float64)
         if logits.shape != (len(texts), len(TONES)) or not np.isfinite(logits).all():
             raise ValueError(f"the model must give three finite logits for each of {len(texts)} texts, not {logits!r}")
@@ -87,33 +104,41 @@ class BatchScorer:
 def onnx_scorer(
     spark: SparkSession,
     model_dir: str,
-    output_order: Sequence[str] = TONES,
+    output_order: Sequence[str] | None = None,
     batch_size: int = BATCH_SIZE,
     max_tokens: int = MAX_TOKENS,
     device: str | None = None,
+    installed: bool = False,
 ) -> BatchScorer:
     """A scorer for a folder with ``model.onnx`` and ``tokenizer.json``, as sequence classifiers are exported.
 
-    ``output_order`` names the model's outputs, and ``execution_providers`` says what ``device`` can be. Executors need
-    the ``onnxruntime`` and ``tokenizers`` packages. The files are broadcast after a check of their size; for a larger
-    model, install it on the executors and give ``BatchScorer`` a function that loads it from there.
+    ``output_order`` names the model's outputs, and defaults to the ``declared_order`` of the folder's ``config.json``.
+    ``execution_providers`` says what ``device`` can be. Executors need the ``onnxruntime`` and ``tokenizers`` packages.
+
+    The files are broadcast after a check of their size. If the folder is ``installed`` at this path on every executor,
+    they open it there instead, so the model may have any size and keep its weights in files beside it.
     """
-    contents = [_read(spark, f"{model_dir}/{name}") for name in ("model.onnx", "tokenizer.json")]
-    files = spark.sparkContext.broadcast(contents)
+    if installed:
+        files = None
+    else:
+        names = [_MODEL, _TOKENIZER, *[_CONFIG] * exists(spark, f"{model_dir}/{_CONFIG}")]
+        files = spark.sparkContext.broadcast({name: _read(spark, f"{model_dir}/{name}") for name in names})
 
     def load() -> Classifier:
         import onnxruntime
         import tokenizers
 
-        model_bytes, tokenizer_bytes = files.value
+        found = _installed_files(Path(model_dir)) if installed else files.value
+        order = TONES if output_order else declared_order(found.get(_CONFIG))
+        columns = [order.index(tone) for tone in TONES]
         task, options = TaskContext.get(), onnxruntime.SessionOptions()
         options.intra_op_num_threads = task.cpus()
         gpus = task.resources()["gpu"].addresses if "gpu" in task.resources() else []
         providers = execution_providers(device, onnxruntime.get_available_providers(), gpus)
-        session = onnxruntime.InferenceSession(model_bytes, options, providers=providers)
+        session = onnxruntime.InferenceSession(found[_MODEL], options, providers=providers)
         if device and providers[0][0] not in session.get_providers():
             raise ValueError(f"the device {device} could not be started on this executor")
-        tokenizer = tokenizers.Tokenizer.from_buffer(tokenizer_bytes)
+        tokenizer = tokenizers.Tokenizer.from_buffer(found[_TOKENIZER])
         tokenizer.enable_truncation(max_tokens)
         tokenizer.enable_padding(**{**(tokenizer.padding or {}), "length": None})
         fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
@@ -122,11 +147,27 @@ def onnx_scorer(
         def classify(texts: list[str]) -> np.ndarray:
             encodings = tokenizer.encode_batch_fast(texts)
             inputs = {name: np.array([getattr(each, fields[name]) for each in encodings], np.int64) for name in wanted}
-            return session.run(None, inputs)[0]
+            logits = session.run(None, inputs)[0]
+            return logits[:, columns] if logits.shape[1:] == (len(TONES),) else logits
 
         return classify
 
-    return BatchScorer(load, batch_size, output_order)
+    return BatchScorer(load, batch_size, output_order or TONES)
+
+
+def declared_order(config: bytes | None) -> tuple[str, ...]:
+    """The tones in the order of a configuration's ``id2label``, since published models differ in it.
+
+    Without labels, or with the placeholders ``LABEL_0`` and so on, the order is positive, negative, neutral.
+    """
+    labels = json.loads(config or "{}").get("id2label") or {}
+    names = [str(labels[number]).lower() for number in sorted(labels, key=int)]
+    if all(name.startswith("label_") for name in names):
+        return tuple(TONES)
+    order = tuple(name[:3] for name in names)
+    if sorted(order) != sorted(TONES):
+        raise ValueError(f"the model's labels {', '.join(names)} are not the three tones; name the order of its outputs")
+    return order
 
 
 def execution_providers(device: str | None, installed: Sequence[str], gpus: Sequence[str]) -> list[tuple[str, dict]]:
@@ -144,6 +185,12 @@ def execution_providers(device: str | None, installed: Sequence[str], gpus: Sequ
     return list({provider: options, _PROVIDERS["cpu"]: {}}.items())
 
 
+def _installed_files(folder: Path) -> dict[str, bytes | str]:
+    """The model goes by its path, from which the runtime also finds weights in other files."""
+    names = [_TOKENIZER, *[_CONFIG] * (folder / _CONFIG).exists()]
+    return {_MODEL: str(folder / _MODEL), **{name: (folder / name).read_bytes() for name in names}}
+
+
 def _read(spark: SparkSession, path: str) -> bytes:
     size = size_in_bytes(spark, path)
     if size > LARGEST_MODEL_BYTES:
