@@ -118,3 +118,29 @@ def test_the_query_reaches_its_recall_on_the_sample(spark, sample_dir):
     rows = sorted(spark.read.parquet(f"{sample_dir}/embeddings.parquet").select("vec_id", "embedding").collect())
     assert [vec_id for vec_id, _ in rows] == list(range(len(rows)))
     assert_good_lists(queries.nearest_vectors(spark, sample_dir).collect(), np.array([row[1] for row in rows]), 20)
+
+
+def test_a_saved_index_takes_updates_and_splits_a_shard_that_copies_crowd(spark, tmp_path):
+    vectors, path = around_centres(5, 900, 16, centres=12, noise=0.5), f"{tmp_path}/index"
+    vectors[400:] = vectors[20]
+    stale = [(no, (-vectors[no] if no < 50 else vectors[no]).tolist()) for no in range(400)]
+    built = NeighbourIndex(embeddings(spark, [*stale, (5000, (9 * vectors[0]).tolist())]), shard_values=3000)
+    assert built.save(path) == 1
+
+    changes = [*[(no, vectors[no].tolist()) for no in (*range(50), *range(400, 900))], (5000, None), (None, [1.0])]
+    loaded = NeighbourIndex.load(spark, path)
+    index = loaded.updated(embeddings(spark, changes))
+    before, after = ({row.vec_id: row for row in each.entries.collect()} for each in (loaded, index))
+    assert sorted(after) == list(range(900)) and 5000 in before
+    assert all(after[no].code == before[no].code for no in range(50, 400))
+    assert index.shard_count > loaded.shard_count == built.shard_count > 1
+    assert 16 * np.bincount([row.shard for row in after.values()]).max() <= 2 * 3000
+    asking = embeddings(spark, [(no, vectors[no].tolist()) for no in range(0, 900, 20)])
+    assert_good_lists(index.search(asking, 10).collect(), vectors, 10)
+
+
+def test_an_empty_index_can_be_saved_and_filled_later(spark, tmp_path):
+    NeighbourIndex(embeddings(spark, [])).save(f"{tmp_path}/index")
+    vectors = embeddings(spark, [(1, [1.0, 2.0]), (2, [3.0, 1.0])])
+    index = NeighbourIndex.load(spark, f"{tmp_path}/index").updated(vectors)
+    assert sorted(index.search(vectors, 5).collect()) == [(1, 1, 2, 5.0), (2, 1, 1, 5.0)]

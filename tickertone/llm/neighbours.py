@@ -3,13 +3,14 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from copy import copy
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertone.limits import collect_bounded
@@ -19,6 +20,8 @@ from tickertone.llm.learning import bounded_sample
 from tickertone.llm.multi_index import MultiIndex
 from tickertone.operators.running_totals import with_running_totals
 from tickertone.schemas import require_columns
+from tickertone.sources.releases import ReleaseStore
+from tickertone.sources.tables import small_table
 from tickertone.sources.workspace import Relay, materialize, staged
 
 MOST_SHARDS = 1_000_000
@@ -30,6 +33,9 @@ _PAIRS_AT_ONCE = 1 << 21
 _VALUES_AT_ONCE = 1 << 15
 _LEAST_QUERIES_PER_TASK, _MOST_QUERIES_PER_TASK = 64, 100_000
 _TASK_KEYS = ("dimension", "shard", "lane")
+_MOST_SHARD_GROWTH = 2
+_CODERS = {"dimension": "int", "centre": "array<double>", "rotation": "array<array<double>>"}
+_LAYOUT = {"bits": "int", "seed": "bigint", "shard_values": "bigint", "borders": "array<bigint>"}
 
 
 class Coders(NamedTuple):
@@ -63,7 +69,7 @@ class NeighbourIndex:
             raise ValueError("the bits must be a multiple of 64, and all sizes positive")
         rows = _usable(vectors)
         row_count, values = rows.agg(F.count("*"), F.sum(F.size("embedding"))).first()
-        self._coders = _fit_coders(rows, row_count, fit_rows, bits, seed)
+        self._coders, self._shard_values = _fit_coders(rows, row_count, fit_rows, bits, seed), shard_values
         self._borders = _shard_borders(rows, self._coders, shard_values) if (values or 0) > shard_values else []
         self.entries = materialize(self._encoded(rows), "neighbour-index")
 
@@ -71,6 +77,44 @@ class NeighbourIndex:
     def shard_count(self) -> int:
         return len(self._borders) + 1
 
+    def save(self, path: str) -> int:
+        """Publish the entries, rotations and shard borders together as the next release at a path; return its number."""
+        spark, (fitted, bits, seed) = self.entries.sparkSession, self._coders
+        coders = [(dimension, coder.centre.tolist(), coder.rotation.tolist()) for dimension, coder in fitted.items()]
+        draft = ReleaseStore(spark, path).draft()
+        draft.write("entries", self.entries)
+        draft.write("coders", small_table(spark, coders, _CODERS))
+        draft.write("layout", small_table(spark, [(bits, seed, self._shard_values, np.int64(self._borders))], _LAYOUT))
+        return draft.publish()
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, number: int | None = None) -> "NeighbourIndex":
+        """The current saved index, or a numbered one. It is searched where it lies, without fitting or encoding."""
+        release, index = ReleaseStore(spark, path).read(number), cls.__new__(cls)
+        bits, seed, index._shard_values, index._borders = release["layout"].first()
+        # One row per length of vectors that the bounded fitting sample held.
+        fitted = {dimension: Coder(*map(np.array, parts)) for dimension, *parts in release["coders"].collect()}
+        index._coders, index.entries = Coders(fitted, bits, seed), release["entries"]
+        return index
+
+    def updated(self, vectors: DataFrame) -> "NeighbourIndex":
+        """A new index in which these rows replace all of their ids. An id without a usable vector is thereby removed.
+
+        The rotations stay, so only these rows are encoded. If a shard would come to over twice its size, as when many
+        copies arrive, all shards are cut anew. This index is left as it is.
+        """
+        arrived, index = _usable(vectors), copy(self)
+        kept = self.entries.join(vectors.selectExpr("CAST(vec_id AS bigint)").distinct(), "vec_id", "left_anti")
+        with staged(self._encoded(arrived)) as encoded:
+            entries = kept.unionByName(encoded)
+            loads = entries.groupBy("shard").agg(F.sum("dimension").alias("load"))
+            if not loads.where(F.col("load") > _MOST_SHARD_GROWTH * self._shard_values).isEmpty():
+                rows = entries.select(*arrived.columns)
+                index._borders = _shard_borders(rows, self._coders, self._shard_values)
+                entries = index._encoded(rows)
+            index.entries = materialize(entries, "neighbour-index")
+        return index
+
     def search(self, queries: DataFrame, count: int, confidence: float = 0.95) -> DataFrame:
         """For queries (``vec_id``, ``embedding``), the ``count`` vectors of other ids with the largest inner products.
 
