@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from tests.llm.corpus import as_bag
 from tests.llm.vectors import around_centres, embeddings
 from tickertone.llm import queries
-from tickertone.llm.clustering import cluster_vectors
+from tickertone.llm.clustering import CENTROIDS, cluster_from, cluster_vectors
 from tickertone.llm.simplex import Simplex
+from tickertone.sources.tables import small_table
 
 
 def sha256(text):
@@ -95,3 +96,29 @@ def test_the_query_equals_plain_k_means_on_the_sample(spark, sample_dir):
     digests = [sha256(",".join(map(str, centroid))) for centroid in centroids]
     expected = [(*row, inertias[row[1]], sum(inertias), digests[row[1]]) for row in assigned]
     assert sorted(queries.vector_clusters(spark, sample_dir).drop("compared").collect()) == sorted(expected)
+
+
+def test_a_resumed_run_ends_like_an_unbroken_one_and_its_clusters_take_new_vectors(spark):
+    vectors = around_centres(7, 400, 8, centres=6, noise=0.8)
+    rows, later = list(enumerate(vectors[:300].tolist())), list(enumerate(vectors[300:].tolist()))
+    begun = small_table(spark, enumerate(plain_k_means(rows, 9, steps=3)[1]), CENTROIDS)
+    resumed = cluster_from(embeddings(spark, rows), begun, steps=2)
+    assert_plain_result(resumed, rows, 9)
+
+    distances = all_distances(np.floor(256 * vectors[300:]), np.array(plain_k_means(rows, 9)[1]))
+    sorted_in = cluster_from(embeddings(spark, [*later, (900, None), (901, [1.0])]), resumed.clusters).assignments
+    assert sorted(sorted_in.drop("compared").collect()) == list(zip(range(100), distances.argmin(1), distances.min(1)))
+
+
+def test_settled_centroids_end_the_steps(spark):
+    start = small_table(spark, [(0, [0]), (1, [900])], CENTROIDS)
+    clusters = cluster_from(embeddings(spark, [(1, [1.0]), (2, [4.0])]), start, steps=10**9).clusters
+    assert sorted(clusters.collect()) == [(0, [256], 1, 0), (1, [1024], 1, 0)]
+
+
+@pytest.mark.parametrize(
+    "centroids", [[], [(0, [1]), (1, None)], [(0, [1, 2]), (1, [3])], [(0, [1]), (2, [3])], [(0, [2**40])]]
+)
+def test_unusable_centroids_are_refused(spark, centroids):
+    with pytest.raises(ValueError, match="centroids must"):
+        cluster_from(embeddings(spark, []), small_table(spark, centroids, CENTROIDS))

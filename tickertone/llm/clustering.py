@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tickertone.llm.batches import as_lists, as_matrix, map_blocks
 from tickertone.llm.simplex import Simplex, squared_distances
-from tickertone.schemas import require_columns
+from tickertone.schemas import conform, require_columns
 from tickertone.sources.tables import small_table
 from tickertone.sources.workspace import materialize, staged
 
 MOST_CENTROID_VALUES = 1 << 22
 """All centroids travel to every task. This many numbers take 32 MB."""
 
+SCALE, PIVOTS = 256, 48
 CENTROIDS = {"cluster": "int", "centroid": "array<bigint>"}
 _VALUES_AT_ONCE = 1 << 18
 
@@ -31,7 +32,13 @@ class Clustering(NamedTuple):
 
 
 def cluster_vectors(
-    vectors: DataFrame, clusters: int, dimension: int, steps: int = 5, scale: int = 256, seed: int = 2, pivots: int = 48
+    vectors: DataFrame,
+    clusters: int,
+    dimension: int,
+    steps: int = 5,
+    scale: int = SCALE,
+    seed: int = 2,
+    pivots: int = PIVOTS,
 ) -> Clustering:
     """Cluster vectors (``vec_id``, ``embedding``), each number x taken as the integer ``floor(scale * x)``.
 
@@ -41,7 +48,8 @@ def cluster_vectors(
     the work is split. The origin and the seeds give at most ``pivots`` pivots; more of them spare more distances.
 
     The integers and their apexes are written to the shared folder once. A step reads them without a shuffle, and
-    each task passes on one sum per cluster, so a crowded cluster costs no more than any other.
+    each task passes on one sum per cluster, so a crowded cluster costs no more than any other. Once a step moves no
+    centroid, the remaining ones would not either and are saved.
 
     Vectors that are null, have another length than ``dimension`` however long, or hold a null or non-finite number
     take no part. With fewer vectors than clusters each is a centroid, and an empty table gives empty results.
@@ -56,18 +64,39 @@ def cluster_vectors(
     if not len(centroids):
         nothing = points.limit(0).selectExpr("vec_id", "0 AS cluster", "0L AS distance", "0L AS compared")
         return _described(nothing, small_table(spark, [], CENTROIDS))
+    return _refined(points, centroids, steps, pivots)
 
+
+def cluster_from(
+    vectors: DataFrame, centroids: DataFrame, steps: int = 0, scale: int = SCALE, pivots: int = PIVOTS
+) -> Clustering:
+    """Like ``cluster_vectors``, but from the ``clusters`` of an earlier run with the same ``scale``.
+
+    Without ``steps``, this sorts new vectors into the existing clusters. With them the centroids move on and keep their
+    numbers, so a run that is resumed ends exactly as one that never stopped. Centroids must be numbered from 0 without
+    gaps, be equally long and hold no null; anything else, such as an empty table of them, is an error.
+    """
+    require_columns(vectors, ["vec_id", "embedding"], "embeddings")
+    if min(pivots, steps + 1) < 1:
+        raise ValueError("there must be a pivot, and steps cannot be negative")
+    start = _read_centroids(centroids)
+    return _refined(_integer_points(vectors, start.shape[1], scale), start, steps, pivots)
+
+
+def _refined(points: DataFrame, centroids: np.ndarray, steps: int, pivots: int) -> Clustering:
     # Bounds are tight for centroids near the base, and a mean tends to lie between its seed and the origin.
-    simplex = Simplex(np.vstack([np.zeros(dimension, np.int64), centroids]), pivots)
+    simplex = Simplex(np.vstack([np.zeros_like(centroids[0]), centroids]), pivots)
 
     def apexes(block: pa.Array) -> pa.Array:
         return as_lists(simplex.apexes(as_matrix(block, np.int64)))
 
     with staged(points.withColumn("apex", map_blocks("point", apexes, pa.list_(pa.float32()), "project"))) as projected:
         for _ in range(steps):
-            centroids = _moved(projected, simplex, centroids)
+            centroids, earlier = _moved(projected, simplex, centroids), centroids
+            if np.array_equal(centroids, earlier):
+                break
         assignments = materialize(_assigned(projected, simplex, centroids), "cluster-assignments")
-    return _described(assignments, small_table(spark, enumerate(centroids.tolist()), CENTROIDS))
+    return _described(assignments, small_table(points.sparkSession, enumerate(centroids.tolist()), CENTROIDS))
 
 
 def nearest_centroids(
@@ -89,8 +118,27 @@ def nearest_centroids(
     return nearest, distances, compared
 
 
+def _read_centroids(centroids: DataFrame) -> np.ndarray:
+    require_columns(centroids, CENTROIDS, "centroids")
+    numbers = conform(centroids, CENTROIDS).select("cluster", F.posexplode_outer("centroid").alias("place", "value"))
+    found = numbers.limit(MOST_CENTROID_VALUES + 1).toArrow().sort_by([("cluster", "ascending"), ("place", "ascending")])
+    if not 0 < len(found) <= MOST_CENTROID_VALUES or any(column.null_count for column in found.columns):
+        raise ValueError(f"centroids must hold from 1 to {MOST_CENTROID_VALUES:,} numbers in all, and no null")
+    cluster, place, values = (column.to_numpy().astype(np.int64) for column in found.columns)
+    dimension = int(place.max()) + 1
+    if len(found) % dimension or not np.array_equal(cluster * dimension + place, np.arange(len(found))):
+        raise ValueError("centroids must be equally long and numbered from 0 without gaps or repeats")
+    if np.abs(values.astype(np.float64)).max() > _largest_component(dimension):
+        raise ValueError(f"centroids must lie within {_largest_component(dimension):,} of zero")
+    return values.reshape(-1, dimension)
+
+
+def _largest_component(dimension: int) -> int:
+    return math.isqrt(2**60 // dimension)
+
+
 def _integer_points(vectors: DataFrame, dimension: int, scale: int) -> DataFrame:
-    largest = math.isqrt(2**60 // dimension)
+    largest = _largest_component(dimension)
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>"))
     usable = (F.size("embedding") == dimension) & F.forall("embedding", lambda value: F.abs(value) < math.inf)
     fits = F.greatest(F.array_max("embedding"), -F.array_min("embedding")) * scale < largest
