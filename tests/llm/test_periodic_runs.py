@@ -16,7 +16,7 @@ from tests.llm.corpus import documents, prose
 from tickertone.llm import queries
 from tickertone.llm.batches import unrolled
 from tickertone.llm.difference_cover import COVER, MODULUS, CommonExtensions
-from tickertone.llm.periodic_runs import periodic_runs
+from tickertone.llm.periodic_runs import periodic_runs, without_repetitions
 
 
 def words_of(text):
@@ -120,3 +120,22 @@ def test_the_query_reads_each_text_once_without_a_shuffle(spark, sample_dir):
     found = {row.doc_id: row for row in result.collect()}
     assert len(found) == len(texts)
     assert all(found[doc_id] == plain_digests(doc_id, words_of(text)) for doc_id, text in texts if len(text) < 1500)
+
+
+def test_cutting_repetitions_keeps_the_layout_and_all_other_columns(spark):
+    def plainly_cut(text):
+        runs = plain_runs(words_of(text))[0]
+        dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+        pieces = re.findall(r"\s*\S+|\s+", text, re.ASCII)
+        return "".join(piece for place, piece in enumerate(pieces) if place not in dropped)
+
+    draw, gaps = random.Random(3), [" ", "\n\n", "\t ", "\r\n"]
+    texts = ["".join(f"{draw.choice(gaps)}é\u00a0{word}" for word in nested_loops(draw, 3)) for _ in range(40)]
+    texts += [None, "", " \n", prose(1), *2 * ["  Title\n\n" + "buy it now\n" * 30 + "\n\tThe end\n"]]
+    docs = documents(spark, enumerate(texts))
+    rows = sorted(without_repetitions(docs).collect())
+    assert [row.text for row in rows] == [text and plainly_cut(text) for text in texts]
+    assert rows[-1].text == "  Title\n\nbuy it now\n\n\tThe end\n"
+    assert list(rows[0].asDict()) == docs.columns and set(rows[0][2:]) == {"extra"}
+    assert without_repetitions(documents(spark, [(None, "one two")])).first()[:2] == (None, "one two")
+    assert without_repetitions(documents(spark, [])).isEmpty()

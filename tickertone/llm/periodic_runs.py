@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.batches import map_blocks, offsets_of, unrolled
+from tickertone.llm.batches import as_bytes, map_blocks, offsets_of, unrolled
 from tickertone.llm.difference_cover import CommonExtensions
 from tickertone.schemas import require_columns
 
@@ -18,6 +18,7 @@ _RUN = pa.struct(dict.fromkeys(("start", "length", "period"), pa.int64()))
 _FINDINGS = pa.struct(
     {"n_words": pa.int64(), "n_dropped": pa.int64(), "runs": pa.list_(_RUN), "collapsed": pa.string()}
 )
+_IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
 def periodic_runs(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) -> DataFrame:
@@ -33,9 +34,7 @@ def periodic_runs(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) ->
     wordless texts have no runs and collapse to the empty text. Repeated rows each get their row, null ids are carried
     along, extra columns are left out, and an empty table gives an empty one.
     """
-    require_columns(docs, ["doc_id", "text"], "documents")
-    if min_repeats < 2:
-        raise ValueError("a run must hold its period at least twice")
+    _check(docs, min_repeats)
 
     def find(texts: pa.Array) -> pa.Array:
         return _findings(texts, min_words, min_repeats)
@@ -44,6 +43,23 @@ def periodic_runs(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) ->
     return docs.select("doc_id", findings.alias("findings")).select("doc_id", "findings.*")
 
 
+def without_repetitions(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) -> DataFrame:
+    """The documents with every run of ``periodic_runs`` cut down to its first period, and their layout kept.
+
+    A word goes together with the white space before it, so lines and indentation elsewhere stay, and a text without
+    runs keeps every byte. Null texts stay null. All rows and all other columns are returned as they are.
+    """
+    _check(docs, min_repeats)
+
+    def cut(texts: pa.Array) -> pa.Array:
+        runs = _findings(texts, min_words, min_repeats).field("runs")
+        repeats = pc.greater(runs.value_lengths(), 0)
+        shortened = map(_cut, as_bytes(texts.filter(repeats)), runs.filter(repeats).to_pylist())
+        return pc.replace_with_mask(texts.cast(pa.binary()), repeats, pa.array(shortened, pa.binary())).view(pa.string())
+
+    return docs.withColumn("text", map_blocks(F.col("text").cast("string"), cut, pa.string(), "cut_periodic_runs"))
+
+
 def strongest_run(runs: Column) -> Column:
     """The run that repeats its period most often, compared exactly; the first of equals, and null without runs."""
 
@@ -53,6 +69,21 @@ def strongest_run(runs: Column) -> Column:
     return F.aggregate(runs, F.get(runs, 0), stronger)
 
 
+def _check(docs: DataFrame, min_repeats: int) -> None:
+    require_columns(docs, ["doc_id", "text"], "documents")
+    if min_repeats < 2:
+        raise ValueError("a run must hold its period at least twice")
+
+
+def _cut(text: bytes, runs: list[dict[str, int]]) -> bytes:
+    content = np.frombuffer(text, np.uint8)
+    blank, kept = _IS_BLANK[content], np.ones(len(content), bool)
+    word_ends = np.flatnonzero(~blank & np.append(blank[1:], True)) + 1
+    for run in runs:
+        kept[word_ends[run["start"] + run["period"] - 1] : word_ends[run["start"] + run["length"] - 1]] = False
+    return content[kept].tobytes()
+
+
 def _findings(texts: pa.Array, min_words: int, min_repeats: int) -> pa.StructArray:
     pieces = pc.ascii_split_whitespace(texts.fill_null(""))
     is_word = pc.greater(pc.binary_length(pieces.flatten()), 0)
