@@ -29,6 +29,7 @@ from tickertone.models.validation import (
 from tickertone.operators.backtest import final_values
 from tickertone.operators.combined_folds import BLOCKS_TOGETHER, combine_folds
 from tickertone.operators.folds import labelled, plan_folds, with_fold_facts
+from tickertone.operators.label_weights import with_uniqueness
 from tickertone.operators.latest import latest_rows
 from tickertone.operators.metrics import class_report, is_right
 from tickertone.operators.purged_folds import EMBARGO_DATES, TEST, plan_purged_folds, with_label_ends
@@ -92,19 +93,25 @@ def cross_validate_file(
     horizon: int = 1,
     embargo: int = EMBARGO_DATES,
     settings: BoostingSettings = VALIDATION_SETTINGS,
+    weigh_overlap: bool = False,
 ) -> Release:
     """Purged cross-validation, for labels that look ``horizon`` dates ahead, published as a release of two tables.
 
     ``roles`` has each labelled row's role in each fold, with the probability of Up where it is tested. ``report`` has
-    accuracy per fold, and precision, recall and F1 per fold and class.
+    accuracy per fold, and precision, recall and F1 per fold and class. With ``weigh_overlap``, a row counts in training
+    by the ``uniqueness`` of its label, which ``roles`` then shows too; the report still counts every row once.
     """
     require_apart(spark, output_path, feature_path)
     features = read_features(spark, feature_path, TRAINING_COLUMNS)
     names = [name for name in ("row_id", "symbol") if name in features.columns]
     series = DAILY if "symbol" in names else Series((), DAILY.time)
     store = ReleaseStore(spark, output_path)
-    with staged(labelled(with_label_ends(features.select(*names, *TRAINING_COLUMNS), series, horizon))) as rows:
-        roles, draft = purged_predictions(rows, plan_purged_folds(rows, embargo=embargo), settings), store.draft()
+    dated, weight = with_label_ends(features.select(*names, *TRAINING_COLUMNS), series, horizon), None
+    if weigh_overlap:
+        dated, weight = with_uniqueness(dated, series, horizon), F.col("uniqueness")
+    with staged(labelled(dated)) as rows:
+        folds = plan_purged_folds(rows, embargo=embargo)
+        roles, draft = purged_predictions(rows, folds, settings, weight), store.draft()
         roles = draft.write("roles", roles.drop(*FEATURES))
     draft.write("report", class_report(roles.where(F.col("fold_role") == TEST), ["fold"]), as_csv=True)
     return store.read(draft.publish())

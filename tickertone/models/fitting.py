@@ -5,10 +5,11 @@ and checkpoints into the shared folder. Its trees are then read into the node ta
 """
 
 import math
+import operator
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -46,7 +47,8 @@ class EarlyStop(NamedTuple):
 class Fit:
     """One model to learn: from ``features``, on the rows for which ``where`` holds, or on all.
 
-    With a ``tie_weight``, equally good splits are decided as ``models.ties`` says.
+    With a ``tie_weight``, equally good splits are decided as ``models.ties`` says. A positive ``weight`` says how much
+    each row counts in splits and leaves; bins and the least size of a leaf still count rows.
     """
 
     settings: BoostingSettings
@@ -54,6 +56,7 @@ class Fit:
     where: Column | None = None
     early_stop: EarlyStop | None = None
     tie_weight: Column | None = None
+    weight: Column | None = None
 
     @property
     def membership(self) -> Column:
@@ -116,8 +119,8 @@ def fit_classifier(labelled: DataFrame, row_count: int, binning: Binning, fit: F
     if fit.early_stop:
         columns["validates"] = fit.validates
         classifier.setParams(validationIndicatorCol="validates", validationTol=fit.early_stop.least_gain)
-    if fit.tie_weight is not None:
-        columns["weight"] = fit.tie_weight
+    if weights := [weight for weight in (fit.weight, fit.tie_weight) if weight is not None]:
+        columns["weight"] = reduce(operator.mul, weights)
         classifier.setWeightCol("weight")
 
     tasks = math.ceil(max(math.sqrt(row_count) / 128, row_count / _TASK_ROWS_AT_SCALE))

@@ -43,9 +43,11 @@ def out_of_fold_predictions(rows: DataFrame, folds: Sequence[Fold], models: Sequ
     return with_calls(tested_rows(rows, folds), _out_of_fold_probability(folds, models))
 
 
-def purged_predictions(rows: DataFrame, folds: Sequence[PurgedFold], settings: BoostingSettings) -> DataFrame:
+def purged_predictions(
+    rows: DataFrame, folds: Sequence[PurgedFold], settings: BoostingSettings, weight: Column | None = None
+) -> DataFrame:
     """One row per row and fold with its ``fold_role``; test rows have the calls of a model of the training rows."""
-    models = fit_models(rows, [Fit(settings, where=fold.trains) for fold in folds])
+    models = fit_models(rows, [Fit(settings, where=fold.trains, weight=weight) for fold in folds])
     blocks = [fold.block for fold in folds]
     # A row is tested by one fold at most, so it is scored before it is repeated for all of them.
     testing_fold = F.coalesce(*[F.when(block.tests, block.number) for block in blocks])

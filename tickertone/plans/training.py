@@ -12,6 +12,7 @@ from tickertone.models.store import save_model
 from tickertone.models.validation import compare_feature_sets, shuffle_importance
 from tickertone.operators.backtest import equity_curves
 from tickertone.operators.folds import labelled, plan_folds, with_fold_roles
+from tickertone.operators.label_weights import with_uniqueness
 from tickertone.operators.latest import latest_rows
 from tickertone.operators.series import DAILY
 from tickertone.plans.inputs import export_csv, lexicon, saved_model
@@ -72,6 +73,12 @@ def purged_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables["roles"].select("fold", "row_id", *DAILY.columns, "label", "label_end", "fold_role", "pred_prob")
 
 
+def label_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled row's training weight if labels look five dates ahead: its mean share of the moves it spans."""
+    weighted = with_uniqueness(_feature_rows(spark, data_dir), horizon=5)
+    return weighted.select("row_id", *DAILY.columns, "open_labels", "uniqueness")
+
+
 def combinatorial_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's final capital along four out-of-sample histories, from ten purged folds of two test blocks."""
     return training.backtest_paths(spark, table_path(data_dir, "feature_rows"), new_folder(spark, "paths"))["backtest"]

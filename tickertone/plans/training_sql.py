@@ -56,3 +56,13 @@ PATH_BUY_AND_HOLD = f"""
         product(1 + return_next) AS bh_final
     FROM (SELECT *, lead(day_return) OVER (PARTITION BY symbol ORDER BY trade_date) AS return_next FROM traded)
     WHERE isfinite(return_next) GROUP BY symbol"""
+
+LABEL_UNIQUENESS = """
+    WITH numbered AS (
+        SELECT row_id, symbol, trade_date, label, dense_rank() OVER (PARTITION BY symbol ORDER BY trade_date) AS day_no,
+            count(DISTINCT trade_date) OVER (PARTITION BY symbol) AS days
+        FROM feature_rows
+    ),
+    moves AS (SELECT *, unnest(range(day_no, least(day_no + 4, days) + 1)) AS move FROM numbered WHERE label IN (0, 1))
+    SELECT row_id, symbol, trade_date, arg_min(sharers, move) AS open_labels, avg(1 / sharers) AS uniqueness
+    FROM (SELECT *, count(*) OVER (PARTITION BY symbol, move) AS sharers FROM moves) GROUP BY ALL"""
