@@ -88,6 +88,8 @@ QUERIES_WITH_SQL = [
     (evaluation.calibration_table, evaluation_sql.CALIBRATION_BINS),
     (evaluation.accuracy_rollup, evaluation_sql.ACCURACY_SUBTOTALS),
     (evaluation.paired_model_comparison, evaluation_sql.PAIRED_OUTCOMES),
+    (releases.audit_prediction_release, releases_sql.RELEASE_AUDIT),
+    (training.label_uniqueness, training_sql.LABEL_UNIQUENESS),
     (backtests.backtest_equity_curves, backtests_sql.EQUITY_CURVES),
     (backtests.backtest_final_values, backtests_sql.FINAL_VALUES),
     (backtests.score_and_backtest, backtests_sql.SAVED_MODEL_FINAL_VALUES),

@@ -3,6 +3,7 @@
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from tickertone.jobs import backtesting, features, publishing, scoring, training
 from tickertone.jobs.inputs import read_lexicon
 from tickertone.jobs.news_archive import REJECTS, score_news_file, score_sound_records
 from tickertone.jobs.price_archive import PriceArchive
+from tickertone.jobs.release_audit import ReleaseLimits, publish_file_audited
 from tickertone.jobs.sentiment_in_sql import query_files
 from tickertone.models.lexicon import LexiconScorer
 from tickertone.models.transformer import BATCH_SIZE, BatchScorer, onnx_scorer
@@ -55,7 +57,8 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _cross_validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """validate with folds that train on both sides, apart from a purge and an embargo"""
-    tables = training.cross_validate_file(spark, args.features, args.output, args.horizon, args.embargo)
+    labels = {"horizon": args.horizon, "embargo": args.embargo, "weigh_overlap": args.weigh_overlap}
+    tables = training.cross_validate_file(spark, args.features, args.output, **labels)
     return tables["report"].orderBy("fold", "class_name")
 
 
@@ -122,7 +125,11 @@ def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """publish predictions and their backtest as the next release"""
-    number = publishing.publish_file(spark, args.predictions, args.store)
+    limits = {name: limit for name in asdict(ReleaseLimits()) if (limit := getattr(args, f"most_{name}")) is not None}
+    if args.audit or limits:
+        number = publish_file_audited(spark, args.predictions, args.store, ReleaseLimits(**limits))
+    else:
+        number = publishing.publish_file(spark, args.predictions, args.store)
     return ReleaseStore(spark, args.store).read(number)[publishing.BACKTEST].selectExpr(f"{number} AS release_no", "*")
 
 
@@ -182,7 +189,9 @@ def _parser() -> ArgumentParser:
     experiment = {"features": "labelled features", "output": "release store to publish to"}
     combined = add("backtest-paths", _backtest_paths, **experiment)
     combined.add_argument("--together", type=int, default=BLOCKS_TOGETHER, help="blocks that one model tests")
-    for command in (add("cross-validate", _cross_validate, **experiment), combined):
+    purged = add("cross-validate", _cross_validate, **experiment)
+    purged.add_argument("--weigh-overlap", action="store_true", help="let labels share the moves that they all span")
+    for command in (purged, combined):
         command.add_argument("--horizon", type=int, default=1, help="dates that a label looks ahead")
         command.add_argument("--embargo", type=int, default=EMBARGO_DATES, help="dates left out after each test block")
 
@@ -206,7 +215,10 @@ def _parser() -> ArgumentParser:
     update = add("update", _update, **raw, **deliveries, model="saved model", output="release store to publish to")
     archive = add("archive", _archive, prices="delivered daily bars", archive="archive folder")
     archive.add_argument("--changes", metavar="PATH", help="also write the bars that this added or revised here")
-    add("publish", _publish, predictions="predictions", store="release store")
+    publish = add("publish", _publish, predictions="predictions", store="release store")
+    publish.add_argument("--audit", action="store_true", help="refuse predictions that change the current ones too much")
+    for name, limit in asdict(ReleaseLimits()).items():
+        publish.add_argument(f"--most-{name}", type=float, metavar="SHARE", help=f"audit with this limit, not {limit}")
     releases = add("releases", _releases, store="release store")
     releases.add_argument("--create", action="store_true", help="let jobs publish their output at this path")
     releases.add_argument("--roll-back", type=int, metavar="NUMBER", help="make this release current again")

@@ -22,9 +22,7 @@ def publish_predictions(predictions: DataFrame, store: ReleaseStore) -> int:
     A series is named by ``model_name`` and ``symbol``, as far as the rows have them. The backtest reads the stored
     predictions, so it matches them even if the input changes meanwhile.
     """
-    require_columns(predictions, ["row_id", "trade_date", "day_return", "pred_label"], "predictions")
-    series = Series(tuple(_series_keys(predictions)), "trade_date")
-    draft = store.draft()
+    series, draft = prediction_series(predictions), store.draft()
     stored = draft.write(PREDICTIONS, latest_rows(predictions, series.columns, "row_id"))
     draft.write(BACKTEST, final_values(stored, series))
     return draft.publish()
@@ -54,5 +52,11 @@ def release_report(store: ReleaseStore) -> DataFrame:
     return reduce(DataFrame.unionByName, map(report, store.numbers()))
 
 
+def prediction_series(predictions: DataFrame) -> Series:
+    """The series of predictions that have all that publishing them needs."""
+    require_columns(predictions, ["row_id", "trade_date", "day_return", "pred_label"], "predictions")
+    return Series(tuple(_series_keys(predictions)), "trade_date")
+
+
 def _series_keys(rows: DataFrame) -> list[str]:
     return [key for key in DAILY_BY_MODEL.keys if key in rows.columns]

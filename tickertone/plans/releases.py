@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.dates import utc_midnight
 from tickertone.jobs.publishing import PREDICTIONS, publish_predictions, release_report
+from tickertone.jobs.release_audit import publish_audited
 from tickertone.jobs.update_run import SIGNAL_CHANGES, UpdatePaths, apply_deliveries
 from tickertone.plans.inputs import current_predictions, lexicon
 from tickertone.sources.releases import ReleaseStore
@@ -33,3 +34,11 @@ def publish_prediction_releases(spark: SparkSession, data_dir: str) -> DataFrame
     publish_predictions(predictions, store)
     store.roll_back(2)
     return release_report(store)
+
+
+def audit_prediction_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, how the latest predictions differ from the December release, and whether they replaced it."""
+    predictions, store = read_table(spark, data_dir, "prediction_rows"), ReleaseStore(spark, new_folder(spark, "store"))
+    publish_predictions(predictions.where(F.col("received_at") < utc_midnight(date(2023, 12, 1))), store)
+    audit = publish_audited(predictions, store)
+    return audit.changes.withColumn("is_published", F.lit(audit.number is not None))

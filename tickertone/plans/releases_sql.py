@@ -54,3 +54,22 @@ def _release(number: int, received_before: str) -> str:
 RELEASE_REPORT = " UNION ALL ".join(
     _release(*each) for each in enumerate(("2023-10-01 00:00:00+00", "2023-12-01 00:00:00+00", "infinity"), 1)
 )
+
+RELEASE_AUDIT = f"""
+    WITH earlier AS (
+        SELECT * FROM prediction_rows WHERE received_at < TIMESTAMPTZ '2023-12-01 00:00:00+00'
+        QUALIFY row_id = max(row_id) OVER (PARTITION BY model_name, symbol, trade_date)
+    ),
+    days AS (
+        SELECT model_name, symbol, trade_date, earlier.row_id IS NULL AS is_added, later.row_id IS NULL AS is_withdrawn,
+            earlier.pred_label <> later.pred_label AS is_flipped, earlier.pred_prob <> later.pred_prob AS has_moved,
+            later.pred_label NOT IN (0, 1) OR later.pred_prob NOT BETWEEN 0 AND 1 AS is_faulty
+        FROM earlier FULL JOIN ({CURRENT_PREDICTIONS}) AS later USING (model_name, symbol, trade_date)
+    )
+    SELECT model_name, symbol, count(*) FILTER (is_added) AS added, count(*) FILTER (is_withdrawn) AS withdrawn,
+        count(*) FILTER (is_flipped) AS flipped, count(*) FILTER (has_moved AND NOT is_flipped) AS rescored,
+        count(*) FILTER (NOT has_moved AND NOT is_flipped) AS unchanged, count(*) FILTER (is_faulty) AS faulty,
+        min(trade_date) FILTER (is_withdrawn OR is_flipped OR has_moved) AS first_restated,
+        (SELECT count(*) FILTER (is_withdrawn OR is_faulty) = 0
+            AND 20 * count(*) FILTER (is_flipped) <= count(*) FILTER (NOT is_added) FROM days) AS is_published
+    FROM days GROUP BY model_name, symbol"""

@@ -14,6 +14,7 @@ import re
 import uuid
 from collections.abc import Mapping
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,17 @@ from tickertone.sources.files import content_summary, count_matches, create_once
 _LOG, _TABLES = "_releases", "_tables"
 
 
+class StoreState(NamedTuple):
+    """The ``newest`` release and the ``current`` one, which differ after a rollback. Both are 0 in an empty store."""
+
+    newest: int
+    current: int
+
+
+class ReleaseConflictError(RuntimeError):
+    """A store was published to or rolled back after a draft was derived from it."""
+
+
 class ReleaseLog:
     """Numbers releases and knows which is current. Publishers may overlap where ``files.create_once`` allows it."""
 
@@ -43,13 +55,20 @@ class ReleaseLog:
         """An unused folder to write the tables of a release to."""
         return f"{self._path}/{_TABLES}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
-    def commit(self, draft: str, tables: Mapping[str, Mapping[str, object]]) -> int:
-        """Publish the named tables of a draft, each with what its readers must know, and return the new number."""
+    def commit(self, draft: str, tables: Mapping[str, Mapping[str, object]], basis: StoreState | None = None) -> int:
+        """Publish the named tables of a draft, each with what its readers must know, and return the new number.
+
+        Given a ``basis``, the store must still be in that state, and of all drafts with that basis only one succeeds.
+        """
         contents = {name: content_summary(self._spark, f"{draft}/{name}") for name in tables}
         described = {name: {**tables[name], "content": content} for name, content in contents.items()}
         manifest = json.dumps({"draft": draft.rpartition("/")[2], "tables": described})
+        if basis is not None:
+            if self.state() != basis or not self._claim(basis.newest + 1, manifest):
+                raise ReleaseConflictError(f"{self._path} has changed since release {basis.current} was read")
+            return basis.newest + 1
         number = max(self.numbers(), default=0) + 1
-        while not create_once(self._spark, f"{self._log}/{number:06}.json", manifest):
+        while not self._claim(number, manifest):
             number += 1
         return number
 
@@ -64,13 +83,16 @@ class ReleaseLog:
     def numbers(self) -> list[int]:
         return self._listed(r"(\d+)\.json")
 
+    def state(self) -> StoreState:
+        current = newest = max(self.numbers(), default=0)
+        if steps := self._rollbacks(newest):
+            current = json.loads(read_text(self._spark, f"{self._log}/{newest:06}.rollback-{steps[-1]}.json"))
+        return StoreState(newest, current)
+
     def current(self) -> int:
-        numbers = self.numbers()
-        if not numbers:
+        if not (number := self.state().current):
             raise LookupError(f"{self._path} holds no release")
-        if steps := self._rollbacks(numbers[-1]):
-            return json.loads(read_text(self._spark, f"{self._log}/{numbers[-1]:06}.rollback-{steps[-1]}.json"))
-        return numbers[-1]
+        return number
 
     def manifest(self, number: int) -> dict:
         if not count_matches(self._spark, self._log, f"{number:06}.json"):
@@ -88,6 +110,9 @@ class ReleaseLog:
             raise OSError(f"{folder} no longer holds the files that were published")
         return folder
 
+    def _claim(self, number: int, manifest: str) -> bool:
+        return create_once(self._spark, f"{self._log}/{number:06}.json", manifest)
+
     def _rollbacks(self, newest: int) -> list[int]:
         return self._listed(rf"{newest:06}\.rollback-(\d+)\.json")
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tickertone.sources.csv_files import read_csv_parts, write_csv_parts
 from tickertone.sources.files import escape_glob
-from tickertone.sources.manifests import ReleaseLog
+from tickertone.sources.manifests import ReleaseLog, StoreState
 
 
 class Release(Mapping[str, DataFrame]):
@@ -52,9 +52,12 @@ class Draft:
         self._tables[name] = {"csv": as_csv, "schema": rows.schema.jsonValue()}
         return _read(rows.sparkSession, folder, self._tables[name])
 
-    def publish(self) -> int:
-        """Make the written tables the current release, all at once, and return its number."""
-        return self._log.commit(self._folder, self._tables)
+    def publish(self, basis: StoreState | None = None) -> int:
+        """Make the written tables the current release, all at once, and return its number.
+
+        Given the ``basis`` that they were derived from, this raises ``ReleaseConflictError`` if the store has moved on.
+        """
+        return self._log.commit(self._folder, self._tables, basis)
 
 
 class ReleaseStore:
@@ -75,6 +78,9 @@ class ReleaseStore:
         """All published releases, which count from 1 without gaps."""
         return self._log.numbers()
 
+    def state(self) -> StoreState:
+        return self._log.state()
+
     def read(self, number: int | None = None) -> Release:
         """A numbered release, or the current one."""
         return Release(self._spark, self._log, self._log.current() if number is None else number)
