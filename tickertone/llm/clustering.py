@@ -121,7 +121,8 @@ def nearest_centroids(
 def _read_centroids(centroids: DataFrame) -> np.ndarray:
     require_columns(centroids, CENTROIDS, "centroids")
     numbers = conform(centroids, CENTROIDS).select("cluster", F.posexplode_outer("centroid").alias("place", "value"))
-    found = numbers.limit(MOST_CENTROID_VALUES + 1).toArrow().sort_by([("cluster", "ascending"), ("place", "ascending")])
+    in_order = [("cluster", "ascending"), ("place", "ascending")]
+    found = numbers.limit(MOST_CENTROID_VALUES + 1).toArrow().sort_by(in_order)
     if not 0 < len(found) <= MOST_CENTROID_VALUES or any(column.null_count for column in found.columns):
         raise ValueError(f"centroids must hold from 1 to {MOST_CENTROID_VALUES:,} numbers in all, and no null")
     cluster, place, values = (column.to_numpy().astype(np.int64) for column in found.columns)

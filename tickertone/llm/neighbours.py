@@ -78,7 +78,7 @@ class NeighbourIndex:
         return len(self._borders) + 1
 
     def save(self, path: str) -> int:
-        """Publish the entries, rotations and shard borders together as the next release at a path; return its number."""
+        """Publish entries, rotations and shard borders together as the next release at a path; return its number."""
         spark, (fitted, bits, seed) = self.entries.sparkSession, self._coders
         coders = [(dimension, coder.centre.tolist(), coder.rotation.tolist()) for dimension, coder in fitted.items()]
         draft = ReleaseStore(spark, path).draft()

@@ -54,8 +54,8 @@ def without_repetitions(docs: DataFrame, min_words: int = 24, min_repeats: int =
     def cut(texts: pa.Array) -> pa.Array:
         runs = _findings(texts, min_words, min_repeats).field("runs")
         repeats = pc.greater(runs.value_lengths(), 0)
-        shortened = map(_cut, as_bytes(texts.filter(repeats)), runs.filter(repeats).to_pylist())
-        return pc.replace_with_mask(texts.cast(pa.binary()), repeats, pa.array(shortened, pa.binary())).view(pa.string())
+        shortened = pa.array(map(_cut, as_bytes(texts.filter(repeats)), runs.filter(repeats).to_pylist()), pa.binary())
+        return pc.replace_with_mask(texts.cast(pa.binary()), repeats, shortened).view(pa.string())
 
     return docs.withColumn("text", map_blocks(F.col("text").cast("string"), cut, pa.string(), "cut_periodic_runs"))
 
