@@ -14,7 +14,9 @@ from tickertone.operators.features import feature_table, join_co_partitioned
 from tickertone.operators.prices import bars_between, current_bars
 from tickertone.operators.series import DAILY
 from tickertone.schemas import OHLCV
+from tickertone.sources import versions
 from tickertone.sources.buckets import read_bucketed, write_bucketed
+from tickertone.sources.files import create_once
 from tickertone.sources.tables import small_table, write_table
 
 BAR = [*DAILY.columns, *OHLCV]
@@ -39,6 +41,26 @@ def test_an_archive_does_not_depend_on_the_order_or_repeats_of_deliveries(spark,
     assert_same_rows(archive.read().select(BAR), current_bars(bars.where("bar_id % 2 = 0 OR month(trade_date) = 9")))
 
 
+def test_no_load_is_lost_if_another_overtakes_it_and_stops_after_its_claim(spark, odd, tmp_path, monkeypatch):
+    archive, bars = PriceArchive(spark, str(tmp_path)), odd("price_bars")
+
+    def claim_and_stop(*claim):
+        create_once(*claim)
+        raise InterruptedError
+
+    def claim_too_late(*claim):
+        monkeypatch.setattr(versions, "create_once", claim_and_stop)
+        with pytest.raises(InterruptedError):
+            archive.add(bars.where("bar_id % 2 = 0"))
+        assert not archive.exists()
+        monkeypatch.undo()
+        return create_once(*claim)
+
+    monkeypatch.setattr(versions, "create_once", claim_too_late)
+    assert archive.add(bars.where("bar_id % 2 != 0")) == 2
+    assert_same_rows(archive.read().select(BAR), current_bars(bars))
+
+
 def test_months_outside_a_range_the_news_or_an_update_are_never_opened(spark, odd, odd_dir, scorer, setting, tmp_path):
     main(["archive", f"--prices={odd_dir}/price_bars.parquet", f"--archive={tmp_path}/archive"])
     archive, bars = PriceArchive(spark, f"{tmp_path}/archive"), odd("price_bars")

@@ -12,7 +12,7 @@ from tickertone.operators.series import DAILY
 from tickertone.schemas import OHLCV, PRICE_BARS, conform, ddl, require_columns
 from tickertone.sources.files import escape_glob, find
 from tickertone.sources.tables import small_table
-from tickertone.sources.versions import ATTEMPT, VERSION, next_version, whole_versions, write_version
+from tickertone.sources.versions import ATTEMPT, VERSION, claim_version, next_version, whole_versions
 
 MONTH = "trade_month"
 ARCHIVED_BARS = {**PRICE_BARS, MONTH: "date"}
@@ -22,7 +22,7 @@ class PriceArchive:
     """The current bar of every instrument and day. An update rewrites only the months that it touches.
 
     Those months form a new version, which readers see whole or not at all; each month is read from the newest version
-    that has it. There must be one writer at a time.
+    that has it. A load that another one overtakes merges its bars again, on top of that one, so neither is lost.
 
     Given a ``version``, the archive is read as it was then, whatever is added later, so that a run can be repeated.
     Version 0 is the empty archive.
@@ -42,12 +42,13 @@ class PriceArchive:
             raise ValueError("a fixed version of an archive cannot be added to")
         require_columns(deliveries, PRICE_BARS, "price bars")
         arrived = conform(deliveries, PRICE_BARS).withColumn(MONTH, month_start("trade_date")).dropna(subset=MONTH)
-        stored = _in_months(self.read(), arrived)
-        merged = current_bars(stored.unionByName(arrived), keep=["bar_id", "received_at", MONTH])
-        # Ranges let many tasks share a large month, and give each file a narrow band of symbols to skip by.
-        ordered, version = merged.orderBy(MONTH, *DAILY.columns), next_version(self._spark, self._folder)
-        write_version(ordered, self._folder, version, partition_by=MONTH)
-        return version
+        while True:
+            version = next_version(self._spark, self._folder)
+            stored = _in_months(PriceArchive(self._spark, self._folder, version - 1).read(), arrived)
+            merged = current_bars(stored.unionByName(arrived), keep=["bar_id", "received_at", MONTH])
+            # Ranges let many tasks share a large month, and give each file a narrow band of symbols to skip by.
+            if claim_version(merged.orderBy(MONTH, *DAILY.columns), self._folder, version, partition_by=MONTH):
+                return version
 
     def read(self) -> DataFrame:
         """All bars, with their ``trade_month``."""

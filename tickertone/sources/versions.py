@@ -9,13 +9,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.sources.files import find, move
+from tickertone.sources.files import create_once, find, move, read_text
 
 VERSION = "version"
 ATTEMPT = "attempt"
 RETIRED = "_retired"
 MARKED_ON_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_MARKER = "/_SUCCESS"
+_MARKER, _CLAIM = "/_SUCCESS", "/_CLAIM"
 
 
 def whole_versions(spark: SparkSession, folder: str) -> dict[int, str]:
@@ -40,6 +40,20 @@ def write_version(rows: DataFrame, folder: str, version: int, partition_by: str
     return path
 
 
+def claim_version(rows: DataFrame, folder: str, version: int, partition_by: str | None = None) -> bool:
+    """Like ``write_version``, for writers that may overlap where ``files.create_once`` allows it.
+
+    Only the first to finish gets the version, and this tells whether that was the caller. The others mark its attempt
+    as whole in its place, so a writer that stops right after its claim holds nobody up.
+    """
+    spark, path = rows.sparkSession, new_attempt(folder, version)
+    rows.write.options(**dict.fromkeys(MARKED_ON_SUCCESS, "false")).parquet(path, partitionBy=partition_by)
+    parent, _, attempt = path.rpartition("/")
+    is_first = create_once(spark, parent + _CLAIM, attempt)
+    create_once(spark, f"{parent}/{read_text(spark, parent + _CLAIM)}{_MARKER}", "")
+    return is_first
+
+
 def retire_versions(spark: SparkSession, folder: str, before: int) -> None:
     """Move the earlier versions to ``RETIRED``, where nothing lists or reads them; expire them there as you like."""
     for path in find(spark, folder, f"{VERSION}=*"):
