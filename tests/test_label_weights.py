@@ -9,11 +9,14 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_rows, run_sql
+from tickertone.jobs.training import cross_validate_file
 from tickertone.models.boosting import BoostingSettings
 from tickertone.models.fitting import Fit, fit_models
 from tickertone.models.trees import up_probability
 from tickertone.operators.label_weights import with_uniqueness
 from tickertone.operators.series import Series
+from tickertone.plans.training_sql import LABEL_UNIQUENESS
 from tickertone.sources.tables import small_table
 
 COLUMNS = {"row_id": "bigint", "symbol": "string", "trade_date": "date", "label": "int"}
@@ -45,3 +48,11 @@ def test_a_day_that_was_loaded_many_times_no_longer_outvotes_the_others(spark):
     models = fit_models(rows, [plain, replace(plain, weight=F.col("uniqueness"))])
     unweighted, weighted = rows.select([up_probability(model) for model in models]).first()
     assert unweighted > 0.7 and weighted < 0.2
+
+
+def test_weighted_cross_validation_publishes_its_weights_and_predicts_every_test_row(spark, odd_dir, tmp_path):
+    paths, stump = (f"{odd_dir}/feature_rows.parquet", f"{tmp_path}/folds"), BoostingSettings(trees=1, depth=1)
+    roles = cross_validate_file(spark, *paths, horizon=5, settings=stump, weigh_overlap=True)["roles"]
+    expected = run_sql(LABEL_UNIQUENESS, odd_dir)
+    assert_same_rows(roles.where("fold = 1").select(expected.column_names), expected)
+    assert roles.where("(fold_role = 'test') = (pred_prob IS NULL)").isEmpty()

@@ -216,7 +216,7 @@ def _parser() -> ArgumentParser:
     archive = add("archive", _archive, prices="delivered daily bars", archive="archive folder")
     archive.add_argument("--changes", metavar="PATH", help="also write the bars that this added or revised here")
     publish = add("publish", _publish, predictions="predictions", store="release store")
-    publish.add_argument("--audit", action="store_true", help="refuse predictions that change the current ones too much")
+    publish.add_argument("--audit", action="store_true", help="refuse predictions that restate too much")
     for name, limit in asdict(ReleaseLimits()).items():
         publish.add_argument(f"--most-{name}", type=float, metavar="SHARE", help=f"audit with this limit, not {limit}")
     releases = add("releases", _releases, store="release store")

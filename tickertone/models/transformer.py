@@ -166,7 +166,7 @@ def declared_order(config: bytes | None) -> tuple[str, ...]:
         return tuple(TONES)
     order = tuple(name[:3] for name in names)
     if sorted(order) != sorted(TONES):
-        raise ValueError(f"the model's labels {', '.join(names)} are not the three tones; name the order of its outputs")
+        raise ValueError(f"the model's labels {', '.join(names)} are not the three tones; name its output order")
     return order
 
 
