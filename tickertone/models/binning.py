@@ -4,7 +4,8 @@ Of a feature's n known values, those of rank ``ceil(k * n / bins)`` each start a
 """
 
 import sys
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 
 from tickertone.limits import collect_bounded
 from tickertone.models.trees import FeatureValues, Node, feature_arrays, feature_columns
-from tickertone.operators.profiling import feature_values
 from tickertone.operators.running_totals import with_running_totals
+from tickertone.schemas import ddl, require_columns
 from tickertone.sources.workspace import Relay
 
+_GATHERED_ROWS = 250_000
+
 
 class Binning:
     """Turns features into the columns that trees split on, and splits of those back into splits of features.
@@ -29,6 +32,7 @@ class Binning:
         self.features = tuple(edges)
         self._edges = {name: np.unique(np.array(values, np.float64)) for name, values in edges.items()}
         self._columns = [(name, False) for name in edges] + [(name, True) for name in edges if name in has_missing]
+        self.width = max(map(len, self._edges.values()), default=0) + 2
 
     @classmethod
     def of_arrays(cls, values: FeatureValues, bins: int) -> "Binning":
@@ -47,6 +51,14 @@ class Binning:
             columns.append(np.where(np.isnan(values[name]), missing, edges.searchsorted(values[name], "right") + 1))
         return np.stack(columns, axis=1)
 
+    def compact(self, values: FeatureValues) -> np.ndarray:
+        """Unsigned bin numbers below ``width``, with a line per feature. Known values count from 1; missing is 0."""
+        bins = [(edges.searchsorted(values[n], "right") + 1) * ~np.isnan(values[n]) for n, edges in self._edges.items()]
+        return np.array(bins, np.min_scalar_type(self.width))
+
+    def column(self, feature: str, missing_left: bool) -> int:
+        return self._columns.index((feature, missing_left))
+
     def as_column(self) -> Column:
         """The array of each row's bin numbers."""
 
@@ -74,8 +86,11 @@ def exact_edges(
     All subsets share one distributed sort of the distinct values; only the edges are fetched.
     """
     names = [f"subset_{number}" for number in range(len(subsets))]
-    values = feature_values(rows, features, *[condition.alias(name) for name, (condition, _) in zip(names, subsets)])
-    counts = values.dropna(subset="value").groupBy("feature", "value").agg(*[F.count_if(n).alias(n) for n in names])
+    require_columns(rows, features, "feature table")
+    flags = [condition.eqNullSafe(True).alias(name) for name, (condition, _) in zip(names, subsets)]
+    layout = ddl({"feature": "bigint", "value": "double", **dict.fromkeys(names, "bigint")})
+    parts = rows.select(*feature_columns(features), *flags).mapInArrow(partial(_value_counts, features, names), layout)
+    counts = parts.groupBy("feature", "value").agg(*[F.sum(name).alias(name) for name in names])
     holds_edge = [
         F.expr(
             f"IF({name} = 0, false, ({name}_so_far - {name}) * {bins} DIV {name}_total"
@@ -91,5 +106,31 @@ def exact_edges(
 
     edges = [{name: [] for name in features} for _ in subsets]
     for feature, value, subset in found:
-        edges[subset][feature].append(value)
+        edges[subset][features[feature]].append(value)
     return edges
+
+
+def _value_counts(
+    features: Sequence[str], subsets: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Partial counts per subset of the known values of each feature, which is given by its number."""
+    for table in gathered(batches):
+        members = {name: np.flatnonzero(table[name].to_numpy()) for name in subsets}
+        for number, column in enumerate(feature_arrays(features, table.columns).values()):
+            values, places = np.unique(column, return_inverse=True)
+            counts = {name: np.bincount(places[own], minlength=len(values)) for name, own in members.items()}
+            counted = pa.record_batch({"feature": np.full(len(values), number), "value": values, **counts})
+            yield counted.filter(~np.isnan(values))
+
+
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's batches, joined into tables of a bounded size at which array work pays."""
+    held, row_count = [], 0
+    for batch in batches:
+        held.append(batch)
+        row_count += batch.num_rows
+        if row_count >= _GATHERED_ROWS:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held, row_count = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()

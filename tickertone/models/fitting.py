@@ -1,7 +1,8 @@
-"""Fit boosted trees on a DataFrame of any size, with Spark ML.
+"""Fit boosted trees on a DataFrame of any size.
 
-Each fit bins its own rows at exact ranks and hands them to ``GBTClassifier``, which keeps them on the executors
-and checkpoints into the shared folder. Its trees are then read into the node table that all scoring uses.
+Each fit bins its own rows at exact ranks. One of few rows hands them to Spark ML's ``GBTClassifier``; all others take
+the same steps together in ``large_fits``. Either way the rows stay on the executors, and the trees are then read into
+the node table that all scoring uses.
 """
 
 import math
@@ -21,7 +22,9 @@ from tickertone.concurrency import concurrently
 from tickertone.functions.numeric import finite
 from tickertone.models.binning import Binning, exact_edges
 from tickertone.models.boosting import SMALLEST_GAIN, BoostingSettings, FittedNode, to_model
-from tickertone.models.ties import restated, table_extents
+from tickertone.models.large_fits import LargeFit, fit_together
+from tickertone.models.row_blocks import RowSet
+from tickertone.models.ties import FittedTree, restated, table_extents
 from tickertone.models.trees import ROOT, TreeModel
 from tickertone.schemas import FEATURES, require_columns
 from tickertone.sources.splits import WHOLE_FILES, in_fixed_splits
@@ -32,6 +35,9 @@ from tickertone.sources.workspace import scratch_folder
 _MAX_BINS_FOR_NO_SAMPLING = 46_340
 _TASK_ROWS_AT_SCALE = 4_000_000
 
+SPARK_ML_ROWS = 65_536
+"""The most rows of a fit that Spark ML takes on. Its jobs start sooner, but cost far more for every row."""
+
 
 class EarlyStop(NamedTuple):
     """Stop at the first tree that lowers the loss on the rows ``where`` by less than the share ``least_gain``.
@@ -67,27 +73,51 @@ class Fit:
     def validates(self) -> Column:
         return self.early_stop.where.eqNullSafe(True) if self.early_stop else F.lit(False)
 
+    @property
+    def row_weight(self) -> Column | None:
+        weights = [weight for weight in (self.weight, self.tie_weight) if weight is not None]
+        return reduce(operator.mul, weights) if weights else None
+
 
-def fit_models(labelled: DataFrame, fits: Sequence[Fit]) -> list[TreeModel]:
-    """Fit one model per entry of ``fits`` on rows labelled 0 or 1. Each sees its own rows alone, also for its bins."""
-    spark = labelled.sparkSession
+def fit_models(labelled: DataFrame, fits: Sequence[Fit], spark_ml_rows: int = SPARK_ML_ROWS) -> list[TreeModel]:
+    """Fit one model per entry of ``fits`` on rows labelled 0 or 1. Each sees its own rows alone, also for its bins.
+
+    Beyond rounding, ``spark_ml_rows`` only changes which of equally good splits a fit without ``tie_weight`` takes.
+    """
+    spark, (binnings, row_counts) = labelled.sparkSession, zip(*plan_bins(labelled, fits))
 
-    def fit_one(fit: Fit, binning: Binning, row_count: int) -> TreeModel:
-        trees = fitted_trees(spark, fit_classifier(labelled, row_count, binning, fit))
+    def fit_small(no: int) -> dict[int, list[FittedTree]]:
+        return {no: fitted_trees(spark, fit_classifier(labelled, row_counts[no], binnings[no], fits[no]))}
+
+    def fit_large(numbers: Sequence[int]) -> dict[int, list[FittedTree]]:
+        chosen = [_as_large(fits[no], binnings[no], row_counts[no]) for no in numbers]
+        return dict(zip(numbers, fit_together(labelled, chosen))) if chosen else {}
+
+    def finish(fit: Fit, binning: Binning, trees: list[FittedTree]) -> TreeModel:
         if fit.tie_weight is not None:
             trees = restated(trees, table_extents(trees, labelled.where(fit.membership), binning))
         return to_model(trees, binning, fit.settings)
 
-    return concurrently(spark, *[partial(fit_one, fit, *plan) for fit, plan in zip(fits, plan_bins(labelled, fits))])
+    small = [partial(fit_small, no) for no, count in enumerate(row_counts) if count <= spark_ml_rows]
+    large = partial(fit_large, [no for no, count in enumerate(row_counts) if count > spark_ml_rows])
+    fitted = reduce(operator.or_, concurrently(spark, large, *small))
+    return concurrently(spark, *[partial(finish, fit, binnings[no], fitted[no]) for no, fit in enumerate(fits)])
+
+
+def _as_large(fit: Fit, binning: Binning, row_count: int) -> LargeFit:
+    rows = RowSet(binning, row_count, fit.membership, fit.validates, fit.row_weight)
+    return LargeFit(rows, fit.settings, fit.early_stop.least_gain if fit.early_stop else None)
 
 
 def plan_bins(labelled: DataFrame, fits: Sequence[Fit]) -> list[tuple[Binning, int]]:
     """The binning and the number of rows of each fit."""
     features = sorted({name for fit in fits for name in fit.features})
     require_columns(labelled, ["label", *features], "training rows")
-    members = labelled.select(*features, F.posexplode(F.array(*[fit.membership for fit in fits])).alias("_fit", "_in"))
+    flags = {f"_in_{number}": fit.membership for number, fit in enumerate(fits)}
     known = [F.count(finite(name)).alias(name) for name in features]
-    counts = sorted(members.where("_in").groupBy("_fit").agg(F.count("*").alias("_rows"), *known).collect())
+    groups = labelled.withColumns(flags).groupBy(*flags).agg(F.count("*").alias("_rows"), *known)
+    members = groups.select("*", F.posexplode(F.array(*flags)).alias("_fit", "_in")).where("_in")
+    counts = sorted(members.groupBy("_fit").agg(*[F.sum(name).alias(name) for name in ("_rows", *features)]).collect())
     if len(counts) < len(fits):
         raise ValueError("there are no labelled rows to learn from")
 
@@ -119,8 +149,8 @@ def fit_classifier(labelled: DataFrame, row_count: int, binning: Binning, fit: F
     if fit.early_stop:
         columns["validates"] = fit.validates
         classifier.setParams(validationIndicatorCol="validates", validationTol=fit.early_stop.least_gain)
-    if weights := [weight for weight in (fit.weight, fit.tie_weight) if weight is not None]:
-        columns["weight"] = reduce(operator.mul, weights)
+    if fit.row_weight is not None:
+        columns["weight"] = fit.row_weight
         classifier.setWeightCol("weight")
 
     tasks = math.ceil(max(math.sqrt(row_count) / 128, row_count / _TASK_ROWS_AT_SCALE))
