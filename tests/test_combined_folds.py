@@ -12,10 +12,13 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.test_boosting import FEW_TREES
 from tickertone.jobs.training import backtest_paths
 from tickertone.models.validation import path_predictions
-from tickertone.operators.combined_folds import combine_folds
+from tickertone.operators.backtest import final_values
+from tickertone.operators.combined_folds import along_paths, combine_folds, traded_signals
 from tickertone.operators.folds import labelled
 from tickertone.operators.grids import one_row_per
+from tickertone.operators.latest import latest_rows
 from tickertone.operators.purged_folds import plan_purged_folds, with_label_ends
+from tickertone.operators.series import DAILY
 from tickertone.plans.training import combinatorial_backtest
 from tickertone.plans.training_sql import COMBINED_ROLES, PATH_BUY_AND_HOLD
 from tickertone.sources.csv_files import write_csv
@@ -54,6 +57,15 @@ def test_roles_equal_their_sql(rows, blocks, odd_dir):
     assert_same_rows(found, run_sql(COMBINED_ROLES, odd_dir))
 
 
+def test_training_rows_are_found_without_building_roles(rows, blocks, capsys):
+    folds, no_date = combine_folds(blocks), F.lit(None).cast("date")
+    holed = rows.union(rows.withColumn("label_end", no_date)).union(rows.withColumn("trade_date", no_date))
+    agreements = one_row_per({"agrees": fold.trains.eqNullSafe(fold.role == "train")} for fold in folds)
+    assert holed.select(agreements).where("NOT agrees").count() == 0
+    rows.select(folds[0].trains).explain()
+    assert "array" not in capsys.readouterr().out
+
+
 def test_a_fold_learns_from_its_training_rows_alone(rows, blocks):
     fold = combine_folds(blocks)[5]
     spoilt = rows.withColumn("label", F.when(fold.trains, F.col("label")).otherwise(1 - F.col("label")))
@@ -77,6 +89,17 @@ def test_each_path_trades_the_last_loaded_prediction_of_every_tested_day(spark,
     assert expected and found == pytest.approx(expected)
 
 
+def test_days_are_shuffled_once_for_all_paths(rows, blocks, capsys):
+    folds, by_path = combine_folds(blocks), DAILY.split_by("path_no")
+    reloaded = rows.withColumns({"row_id": F.col("row_id") + 10**6, "day_return": F.lit(0.01)}).where("row_id % 3 = 0")
+    tested = along_paths(rows.union(rows).union(reloaded), folds)
+    predictions = materialize(tested.withColumn("pred_label", F.pmod(F.hash("row_id", "path_no"), 2)), "calls")
+    found = final_values(traded_signals(predictions, folds, DAILY), by_path)
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out.split("Generate")[0]
+    assert_same_rows(found, final_values(latest_rows(predictions, by_path.columns, "row_id"), by_path), tolerance=0)
+
+
 def test_a_file_of_one_instrument_needs_neither_symbol_nor_load_numbers(spark, odd, tmp_path):
     write_csv(odd("feature_rows").drop("symbol", "row_id"), f"{tmp_path}/features")
     tables = backtest_paths(spark, f"{tmp_path}/features", f"{tmp_path}/paths", together=5, settings=ONE_STUMP)

@@ -27,10 +27,9 @@ from tickertone.models.validation import (
     purged_predictions,
 )
 from tickertone.operators.backtest import final_values
-from tickertone.operators.combined_folds import BLOCKS_TOGETHER, combine_folds
+from tickertone.operators.combined_folds import BLOCKS_TOGETHER, combine_folds, traded_signals
 from tickertone.operators.folds import labelled, plan_folds, with_fold_facts
 from tickertone.operators.label_weights import with_uniqueness
-from tickertone.operators.latest import latest_rows
 from tickertone.operators.metrics import class_report, is_right
 from tickertone.operators.purged_folds import EMBARGO_DATES, TEST, plan_purged_folds, with_label_ends
 from tickertone.operators.series import DAILY, Series
@@ -142,7 +141,7 @@ def backtest_paths(
         columns = ["row_id", *by_path.columns, "fold", "label", "day_return", *PREDICTION]
         predictions = draft.write("predictions", path_predictions(rows, folds, settings).select(columns))
     draft.write("report", class_report(predictions, ["path_no"]), as_csv=True)
-    draft.write("backtest", final_values(latest_rows(predictions, by_path.columns, "row_id"), by_path))
+    draft.write("backtest", final_values(traded_signals(predictions, folds, series), by_path))
     return store.read(draft.publish())
 
 

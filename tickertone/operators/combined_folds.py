@@ -8,12 +8,16 @@ spread between paths shows how much of a backtest's result is owed to the choice
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.operators.grids import one_row_per
 from tickertone.operators.purged_folds import EMBARGOED, PURGED, TEST, TRAIN, PurgedFold
+from tickertone.operators.series import Series
 
 BLOCKS_TOGETHER = 2
 
@@ -35,7 +39,8 @@ class CombinedFold:
 
     @property
     def trains(self) -> Column:
-        return self.role == TRAIN
+        """Whether the ``role`` is to train, by comparing dates alone: every fit asks this of every row."""
+        return reduce(and_, [part.trains for part in self.parts])
 
 
 def combine_folds(folds: Sequence[PurgedFold], together: int = BLOCKS_TOGETHER) -> list[CombinedFold]:
@@ -57,3 +62,15 @@ def along_paths(rows: DataFrame, folds: Sequence[CombinedFold]) -> DataFrame:
             tests.setdefault(part, []).append(F.struct(F.lit(path).alias("path_no"), F.lit(fold.number).alias("fold")))
     own_tests = F.coalesce(*[F.when(part.block.tests, F.array(*each)) for part, each in tests.items()])
     return rows.drop("path_no", "fold").select("*", F.inline(own_tests))
+
+
+def traded_signals(predictions: DataFrame, folds: Sequence[CombinedFold], series: Series) -> DataFrame:
+    """Per series, time and ``path_no``, the ``day_return`` and ``pred_label`` of the row with the highest ``row_id``.
+
+    Every path covers the same rows, so a day is shuffled once with the calls of all paths, not once for each.
+    """
+    paths = sorted({path for fold in folds for path in fold.paths})
+    calls = [F.max_by("pred_label", F.when(F.col("path_no") == no, F.col("row_id"))).alias(f"_{no}") for no in paths]
+    days = predictions.groupBy(*series.columns).agg(F.max_by("day_return", "row_id").alias("day_return"), *calls)
+    per_path = one_row_per({"path_no": no, "pred_label": F.col(f"_{no}")} for no in paths)
+    return (days.repartition(*series.keys) if series.keys else days).select(*series.columns, "day_return", per_path)

@@ -34,17 +34,20 @@ class PurgedFold:
     @property
     def role(self) -> Column:
         """A fold excludes a single interval, so the anti-join of horizons against it is a filter without a shuffle."""
-        day = F.col("trade_date")
-        return (
-            F.when(self.block.tests, TEST)
-            .when((day <= self.span_end) & (F.col("label_end") >= self.block.test_start), PURGED)
-            .when((day > self.span_end) & (day <= self.embargo_end), EMBARGOED)
-            .otherwise(TRAIN)
-        )
+        barred = F.when(self.block.tests, TEST).when(self._purges, PURGED).when(self._embargoes, EMBARGOED)
+        return barred.otherwise(TRAIN)
 
     @property
     def trains(self) -> Column:
-        return self.role == TRAIN
+        return ~(self.block.tests | self._purges | self._embargoes).eqNullSafe(True)
+
+    @property
+    def _purges(self) -> Column:
+        return (F.col("trade_date") <= self.span_end) & (F.col("label_end") >= self.block.test_start)
+
+    @property
+    def _embargoes(self) -> Column:
+        return (F.col("trade_date") > self.span_end) & (F.col("trade_date") <= self.embargo_end)
 
 
 def with_label_ends(rows: DataFrame, series: Series = DAILY, horizon: int = 1) -> DataFrame:
