@@ -20,6 +20,7 @@ from tickertone.plans.inputs import saved_model
 from tickertone.sources import stored_tables
 from tickertone.sources.stored_tables import COMPACTION_SETTING
 from tickertone.sources.versions import write_version
+from tickertone.streaming.features import FeatureChanges
 from tickertone.streaming.job import landing_stream
 from tickertone.streaming.prices import DailyBars, LiveIndicators
 from tickertone.streaming.sentiment import DailySentiment, HeadlineScoring, NewsBursts, SlidingSentiment
@@ -151,6 +152,12 @@ def test_late_news_lets_earlier_bars_in_and_a_new_day_rewrites_nothing_else(spar
     assert_same_rows(refresh.features.read().drop("first_load"), feature_table(news, bars, scorer))
 
 
+def test_the_rows_that_a_batch_wrote_are_paired_without_being_settled_again(spark, odd, scorer, tmp_path, capsys):
+    FeatureChanges(spark, str(tmp_path), scorer).apply(odd("news_days"), odd("price_bars"), 1).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan and plan.count("Join") == 1 and plan.count("FileScan") == 2
+
+
 def test_merging_downloads_again_changes_nothing(spark, odd, odd_dir, stops, tmp_path):
     store = PriceStore(spark, str(tmp_path))
     store.initialize(odd("price_bars"))

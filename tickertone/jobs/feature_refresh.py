@@ -1,5 +1,7 @@
 """The stored feature table, kept current as loads of new, late and corrected rows arrive."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +39,12 @@ class FeatureRefresh:
 
         Loads come in rising order; repeating one, also after a stop, changes nothing more.
         """
-        with staged(self._admitted_bars(news, bars, load)) as admitted:
+        # The first load, usually by far the largest, has nothing to look up and so reads each step's rows only once.
+        held = nullcontext if self.features.is_new(load) else staged
+        with held(self._admitted_bars(news, bars, load)) as admitted:
             changed = self._changes.apply(news, admitted, load)
         # A deleted key keeps its first load, in case it comes back.
-        with staged(changed) as rows:
+        with held(changed) as rows:
             earlier = self.features.lookup(rows.select(*DAILY.columns), load).select(*DAILY.columns, "first_load")
             first_load = F.coalesce("first_load", F.when(F.col(VISIBLE), load))
             dated = rows.join(earlier, DAILY.columns, "left").withColumn("first_load", first_load)

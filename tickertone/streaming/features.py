@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.concurrency import concurrently
-from tickertone.operators.latest import latest_rows
 from tickertone.operators.sentiment import Scorer
 from tickertone.operators.series import DAILY, NEWS
 from tickertone.sources.stored_tables import VISIBLE
@@ -30,9 +29,13 @@ class FeatureChanges:
             lambda: self._indicators.apply(bars, version),
         )
         news_keys, bar_keys = changed_days.select(*NEWS.columns), changed_bars.select(*DAILY.columns)
-        days = self._sentiment.days.lookup(news_keys.union(bar_keys), before=version + 1)
-        # The changed bars are at hand, so only the days with changed news need their bar looked up.
-        earlier_bars = self._indicators.bars.lookup(news_keys.toDF(*DAILY.columns), before=version)
-        versions = changed_bars.withColumn("new", F.lit(True)).unionByName(earlier_bars.withColumn("new", F.lit(False)))
-        sentiment = days.drop(VISIBLE).withColumnRenamed("news_date", "trade_date")
-        return latest_rows(versions, DAILY.columns, "new").drop("new").join(sentiment, DAILY.columns)
+        # What the batch changed is at hand, so a side is looked up only for the days that changed on the other alone.
+        only_news = news_keys.toDF(*DAILY.columns).join(bar_keys, DAILY.columns, "anti")
+        only_bars = bar_keys.toDF(*NEWS.columns).join(news_keys, NEWS.columns, "anti")
+        earlier_days, earlier_bars = concurrently(
+            self._sentiment.spark,
+            lambda: self._sentiment.days.lookup(only_bars, before=version),
+            lambda: self._indicators.bars.lookup(only_news, before=version),
+        )
+        days = changed_days.unionByName(earlier_days).drop(VISIBLE).withColumnRenamed("news_date", "trade_date")
+        return changed_bars.unionByName(earlier_bars).join(days, DAILY.columns)
