Fit baselines only for events in news_event_study

Symptom: news_event_study spent most of its CPU on regressions for days that were then dropped for having no strong news.
Evidence: on 0.04 GB, one window stage took 28 of 38 JVM seconds; it aggregated a 120-row frame for each of 797,161 rows to report 51,493 events.
Fix: add the events to each series before the windows and order them after its last row, so only their frames hold rows; the aggregates and their order of summing are unchanged, and the final join is gone.
Effect: at 1 GB of input CPU 752 -> 350 s, shuffle 0.99 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 195 -> 201 MB; at 6 GB of input CPU 3131 -> 1263 s, shuffle 5.97 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 227 -> 29 s, peak JVM execution memory of a task 369 -> 671 MB; with hot keys, at 1 GB of input CPU 641 -> 396 s, shuffle 0.98 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 35 -> 12 s, peak JVM execution memory of a task 190 -> 201 MB.

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickertone.operators.indicators import simple_return
@@ -10,6 +10,8 @@ from tickertone.operators.series import DAILY
 
 # Rounding first keeps the order of a sum from deciding whether a day just reaches the threshold.
 _SENTIMENT_DECIMALS = 8
+# Far more rows than there are dates, so an event is placed beyond the end of any series.
+_EVENT_SHIFT = 2**40
 
 
 @dataclass(frozen=True)
@@ -38,13 +40,20 @@ def abnormal_returns(
     """
     returns = bars.select(*DAILY.columns, simple_return(DAILY).alias("own")).where(F.isnotnull("own"))
     market = returns.where(F.col("symbol") == market_symbol).select("trade_date", F.col("own").alias("market"))
-    # One row per date: the calendar bounds this broadcast, and the series stay sorted for the windows that follow.
+    # One row per date: the calendar bounds this broadcast.
     paired = returns.where(F.col("symbol") != market_symbol).join(F.broadcast(market), "trade_date")
 
-    baseline = DAILY.window.rowsBetween(-rules.reach - rules.baseline, -rules.reach - 1)
-    before, after = DAILY.window.rowsBetween(-rules.reach, -1), DAILY.window.rowsBetween(1, rules.reach)
-    framed = paired.select(
-        "*",
+    net = F.round(F.col("pos_avg") - F.col("neg_avg"), _SENTIMENT_DECIMALS).alias("net_sentiment")
+    days = daily.select("symbol", F.col("news_date").alias("trade_date"), net)
+    events = days.where(F.abs("net_sentiment") >= rules.least_sentiment)
+
+    baseline = _offsets(-rules.reach - rules.baseline, -rules.reach - 1)
+    before, same_day, after = _offsets(-rules.reach, -1), _offsets(0, 0), _offsets(1, rules.reach)
+    framed = _with_events_last(paired, events).select(
+        *DAILY.columns,
+        "net_sentiment",
+        (F.first("trade_date").over(same_day) == F.col("trade_date")).alias("in_series"),
+        *[F.first(name).over(same_day).alias(name) for name in ("own", "market")],
         F.count("*").over(baseline).alias("baseline_rows"),
         (F.min("market").over(baseline) < F.max("market").over(baseline)).alias("market_varies"),
         F.regr_slope("own", "market").over(baseline).alias("beta"),
@@ -57,12 +66,9 @@ def abnormal_returns(
     def unexplained(suffix: str) -> Column:
         return F.col(f"own{suffix}") - F.col("beta") * F.col(f"market{suffix}")
 
-    net = F.round(F.col("pos_avg") - F.col("neg_avg"), _SENTIMENT_DECIMALS).alias("net_sentiment")
-    days = daily.select("symbol", F.col("news_date").alias("trade_date"), net)
     is_whole = (F.col("baseline_rows") >= rules.least_baseline) & (F.col("later_rows") == rules.reach)
     return (
-        framed.where(is_whole & F.col("market_varies"))
-        .join(days.where(F.abs("net_sentiment") >= rules.least_sentiment), DAILY.columns)
+        framed.where(F.col("in_series") & is_whole & F.col("market_varies"))
         .withColumn("alpha", unexplained("_mean"))
         .select(
             *["symbol", F.col("trade_date").alias("event_date"), "net_sentiment", "baseline_rows", "alpha", "beta"],
@@ -71,3 +77,18 @@ def abnormal_returns(
             (unexplained("_after") - rules.reach * F.col("alpha")).alias("abnormal_after"),
         )
     )
+
+
+def _with_events_last(series: DataFrame, events: DataFrame) -> DataFrame:
+    """Number each series' rows in ``place``, and put each event ``_EVENT_SHIFT`` after the last row up to its date.
+
+    Spark aggregates a sliding frame anew for every row. Placed like this, only events have anything in their frames.
+    """
+    row_no = F.count("own").over(DAILY.window.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    shift = F.when(F.isnotnull("net_sentiment"), _EVENT_SHIFT).otherwise(0)
+    return series.unionByName(events, allowMissingColumns=True).withColumn("place", row_no + shift)
+
+
+def _offsets(first: int, last: int) -> WindowSpec:
+    """For an event, the rows of its series from offset ``first`` to ``last``; for a row of the series, none."""
+    return Window.partitionBy(*DAILY.keys).orderBy("place").rangeBetween(first - _EVENT_SHIFT, last - _EVENT_SHIFT)
