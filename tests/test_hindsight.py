@@ -50,6 +50,26 @@ def test_a_day_gets_the_indicators_of_just_the_bars_that_had_arrived(spark, odd)
         assert_same_rows(as_known.where(F.col("trade_date") == day), expected, tolerance=0)
 
 
+def test_only_days_with_timely_news_get_indicators_and_all_bars_stay_history(odd):
+    def spoilt(rows, number, *names):
+        nulls = {name: F.when(F.col(number) % 41 != place, F.col(name)) for place, name in enumerate(names)}
+        return rows.union(rows.where(F.col(number) % 3 == 0)).withColumns(nulls)
+
+    bars = spoilt(odd("price_bars"), "bar_id", "symbol", "trade_date", "received_at", "close_price")
+    news = spoilt(odd("news_days"), "row_id", "symbol", "news_date", "received_at")
+    all_days = materialize(indicators_as_known(materialize(bar_versions(bars), "versions")), "as-known")
+    timely = news.where(utc_date("received_at") <= F.col("news_date")).withColumnRenamed("news_date", "trade_date")
+    expected = all_days.join(timely, ["symbol", "trade_date"], "semi").toArrow()
+    assert 0 < expected.num_rows < all_days.count()
+    assert_same_rows(indicators_as_known(materialize(bar_versions(bars, news), "versions")), expected, tolerance=0)
+    assert indicators_as_known(bar_versions(bars, news.limit(0))).isEmpty()
+
+
+def test_views_meet_their_bars_in_one_join(odd, capsys):
+    indicators_as_known(materialize(bar_versions(odd("price_bars")), "versions")).explain()
+    assert capsys.readouterr().out.count("Join") == 1
+
+
 def test_features_as_known_can_be_scored_and_need_arrival_times(spark, odd, odd_dir, scorer, tmp_path):
     news_path, price_path = f"{odd_dir}/news_days.parquet", f"{odd_dir}/price_bars.parquet"
     features = build_features_as_known(spark, news_path, price_path, scorer, f"{tmp_path}/features")

Shuffle only the bars that point_in_time_features needs

Symptom: point_in_time_features shuffled about eight times the size of its input.
Evidence: on 0.04 GB it wrote 364 MB of shuffle; the price history went through two joins, and 970,515 rows (84 MB) were shuffled to pair 164,577 days with their news.
Fix: mark the days that have timely news while the bars are numbered, restate indicators only for those days, and fetch lead-in and unsettled bars in one join; every bar still counts as history, and no broadcast is added.
Effect: at 1 GB of input CPU 1029 -> 838 s, shuffle 3.75 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.08 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 772 -> 336 MB; at 6 GB of input CPU 3825 -> 2674 s, shuffle 22.65 -> 14.41 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 6.43 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 818 -> 875 MB; with hot keys, at 1 GB of input CPU 1046 -> 731 s, shuffle 3.73 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.02 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 772 -> 268 MB.

@@ -58,7 +58,7 @@ def build_features_as_known(
     if PriceArchive(spark, price_path).exists():
         raise ValueError(f"{price_path} is an archive, which keeps no superseded bars")
     news = spread(read_news(spark, news_path, symbol), "row_id")
-    with staged(bar_versions(read_bars(spark, price_path, symbol))) as versions:
+    with staged(bar_versions(read_bars(spark, price_path, symbol), news)) as versions:
         return _write_features(features_as_known(news, versions, scorer), feature_path, in_order)
 
 

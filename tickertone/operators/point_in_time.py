@@ -24,47 +24,70 @@ _BLOCK_BARS = 32
 
 def features_as_known(news: DataFrame, versions: DataFrame, scorer: Scorer) -> DataFrame:
     """One row per instrument and day whose news, bar and all indicators were known that day. See ``bar_versions``."""
-    require_columns(news, ["news_date", "received_at"], "wide news")
-    daily = sentiment_by_day(news.where(utc_date("received_at") <= F.col("news_date")), scorer)
+    daily = sentiment_by_day(_timely(news), scorer)
     prices = indicators_as_known(versions).where(STANDARD.complete)
     return join_one_to_one(sentiment_side(daily), prices, DAILY.columns).select(*COUNTED_FEATURES)
 
 
-def bar_versions(deliveries: DataFrame) -> DataFrame:
+def bar_versions(deliveries: DataFrame, news: DataFrame | None = None) -> DataFrame:
     """Every bar that was current at the end of some day: from ``known_from`` to before ``known_until``, if that is set.
 
     The highest known ``bar_id`` is current. A bar that arrives early counts as known from its own date. ``bar_no`` is
     the place of its date in the instrument's final history. The result is read several times, so store it first.
+
+    ``is_wanted`` marks the bars to compute indicators for: those that arrived by their own date and, if wide ``news``
+    is given, whose day had news by then. The others still count as history.
     """
     require_columns(deliveries, ["trade_date", "received_at"], "price bars")
     dated = deliveries.dropna(subset=["trade_date", "received_at"])
     dated = dated.withColumn("known_from", F.greatest(utc_date("received_at"), "trade_date"))
+    known_until = _VERSIONS.next("known_from").alias("known_until")
     return (
-        current_bars(dated, _VERSIONS, keep=["bar_id"])
+        _with_wanted(current_bars(dated, _VERSIONS, keep=["bar_id"]), news)
         .withColumn("bar_no", F.dense_rank().over(DAILY.window))
         .withColumn("leading_id", F.max("bar_id").over(_VERSIONS.so_far))
         .where(F.col("bar_id") == F.col("leading_id"))
-        .select(*DAILY.columns, "bar_no", "known_from", _VERSIONS.next("known_from").alias("known_until"), *OHLCV)
+        .select(*DAILY.columns, "bar_no", "known_from", known_until, "is_wanted", *OHLCV)
     )
 
 
 def indicators_as_known(versions: DataFrame, periods: Periods = STANDARD) -> DataFrame:
-    """Every bar that arrived by its own date, with the indicators of the whole history that was known on that date.
+    """Every wanted bar of ``bar_versions``, with the indicators of the whole history that was known on its date.
 
     The work grows with the bars plus, for each late arrival, the length of history that was then unsettled.
     """
     views, ema = _views(versions), periods.columns[1]
     settled = with_ema(versions.where(F.isnull("known_until")), DAILY, {ema: periods.ema})
-    lead_in = _bars_of(views, settled, F.col("unsettled_no") - periods.look_back, F.col("unsettled_no") - 1)
-    is_current = F.expr("known_from <= as_of AND (known_until IS NULL OR as_of < known_until)")
-    unsettled = _bars_of(views, versions, F.col("unsettled_no"), F.col("last_no")).where(is_current)
+    history = settled.unionByName(versions.where(F.isnotnull("known_until")), allowMissingColumns=True)
+    in_reach = _bars_of(views, history, F.col("unsettled_no") - periods.look_back, F.col("last_no"))
+    current = in_reach.where("known_from <= as_of AND (known_until IS NULL OR as_of < known_until)")
 
     per_view = DAILY.split_by("as_of")
-    bars = unsettled.select(*per_view.columns, *OHLCV, (F.col("bar_no") >= F.col("first_no")).alias("is_served"))
-    computed = with_indicators(bars, per_view, periods, lead_in.select(*per_view.columns, *OHLCV, ema, IDLE_BARS))
+    is_served = F.col("is_wanted") & (F.col("bar_no") >= F.col("first_no"))
+    state = [F.when(F.col("bar_no") < F.col("unsettled_no"), F.col(name)).alias(name) for name in (ema, IDLE_BARS)]
+    bars = current.select(*per_view.columns, *OHLCV, *state, is_served.alias("is_served"))
+    # The lead-in stays among the bars, as those that keep their state. Passing it apart would take a second join.
+    computed = with_indicators(bars, per_view, periods, lead_in=bars.limit(0))
     return computed.where("is_served").select(*DAILY.columns, *OHLCV, *periods.columns)
 
 
+def _timely(news: DataFrame) -> DataFrame:
+    """The wide news that arrived by its own date."""
+    require_columns(news, ["symbol", "news_date", "received_at"], "wide news")
+    return news.where(utc_date("received_at") <= F.col("news_date"))
+
+
+def _with_wanted(bars: DataFrame, news: DataFrame | None) -> DataFrame:
+    """The days with news share the shuffle and sort that number the bars, where a join would need its own."""
+    is_timely, is_news = F.col("known_from") == F.col("trade_date"), F.isnull("known_from")
+    if news is None:
+        return bars.withColumn("is_wanted", is_timely)
+    days = _timely(news).selectExpr("symbol", "news_date AS trade_date").distinct()
+    has_news = F.bool_or(is_news).over(DAILY.window.rangeBetween(Window.currentRow, Window.currentRow))
+    both = bars.unionByName(days, allowMissingColumns=True)
+    return both.withColumn("is_wanted", is_timely & has_news).where(~is_news)
+
+
 def _views(versions: DataFrame) -> DataFrame:
     """Per view: the last day that it serves, ``as_of``; the ``first_no`` and ``last_no`` of the bars that it serves;
     and ``unsettled_no``, before which all bars had their final values by then."""
@@ -74,7 +97,7 @@ def _views(versions: DataFrame) -> DataFrame:
         versions.groupBy(*_ARRIVALS.columns)
         .agg(
             F.bool_or(is_late).alias("restates"),
-            F.max(F.when(~is_late, F.col("bar_no"))).alias("own_no"),
+            F.max(F.when(F.col("is_wanted"), F.col("bar_no"))).alias("own_no"),
             F.min(F.when(F.isnull("known_until"), F.col("bar_no"))).alias("settles_no"),
         )
         .withColumn("view_no", F.count_if("restates").over(_ARRIVALS.so_far))
