@@ -158,6 +158,28 @@ def test_the_rows_that_a_batch_wrote_are_paired_without_being_settled_again(spar
     assert "Aggregate" not in plan and plan.count("Join") == 1 and plan.count("FileScan") == 2
 
 
+def test_live_signals_read_a_batch_three_times_and_keep_odd_rows(spark, odd, odd_dir, scorer, tmp_path):
+    rows = odd("news_days").unionByName(odd("price_bars"), allowMissingColumns=True)
+    number, spoilt = F.coalesce("row_id", "bar_id"), ["symbol", "news_date", "label"]
+    nulls = {name: F.when(number % 41 != place, F.col(name)) for place, name in enumerate(spoilt)}
+    rows = rows.union(rows.where(number % 5 == 0)).withColumns(nulls).coalesce(1)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        reads.add(1)
+        return True
+
+    whole, parts = (LiveSignals(spark, f"{tmp_path}/{name}", scorer, saved_model(spark, odd_dir)) for name in "ab")
+    is_later = F.hash("row_id", "bar_id") % 3 == 0
+    whole.apply(rows, 0)
+    parts.apply(rows.where(~is_later), 0)
+    parts.apply(rows.where(is_later).where(counted.asNondeterministic()()), 1)
+    assert not whole.result().isEmpty()
+    assert_same_rows(parts.result(), whole.result())
+    assert 0 < reads.value <= 3 * rows.where(is_later).count()
+
+
 def test_merging_downloads_again_changes_nothing(spark, odd, odd_dir, stops, tmp_path):
     store = PriceStore(spark, str(tmp_path))
     store.initialize(odd("price_bars"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickertone.concurrency import concurrently
 from tickertone.operators.sentiment import Scorer
 from tickertone.operators.series import DAILY, NEWS
-from tickertone.sources.stored_tables import VISIBLE
+from tickertone.sources.stored_tables import VISIBLE, KeyedTable
 from tickertone.streaming.prices import LiveIndicators
 from tickertone.streaming.sentiment import DailySentiment
 
@@ -30,12 +30,18 @@ class FeatureChanges:
         )
         news_keys, bar_keys = changed_days.select(*NEWS.columns), changed_bars.select(*DAILY.columns)
         # What the batch changed is at hand, so a side is looked up only for the days that changed on the other alone.
-        only_news = news_keys.toDF(*DAILY.columns).join(bar_keys, DAILY.columns, "anti")
-        only_bars = bar_keys.toDF(*NEWS.columns).join(news_keys, NEWS.columns, "anti")
         earlier_days, earlier_bars = concurrently(
             self._sentiment.spark,
-            lambda: self._sentiment.days.lookup(only_bars, before=version),
-            lambda: self._indicators.bars.lookup(only_news, before=version),
+            lambda: _unchanged(self._sentiment.days, bar_keys, news_keys, version),
+            lambda: _unchanged(self._indicators.bars, news_keys, bar_keys, version),
         )
         days = changed_days.unionByName(earlier_days).drop(VISIBLE).withColumnRenamed("news_date", "trade_date")
         return changed_bars.unionByName(earlier_bars).join(days, DAILY.columns)
+
+
+def _unchanged(table: KeyedTable, wanted: DataFrame, changed: DataFrame, version: int) -> DataFrame:
+    """The rows stored before ``version`` for the keys that are ``wanted`` and not ``changed``."""
+    wanted = wanted.toDF(*table.keys)
+    # The days to read come from all wanted keys; taking them from the anti join would run it twice.
+    history = table.overlapping(wanted, version)
+    return table.resolve(history.join(wanted.join(changed, table.keys, "anti"), table.keys, "semi"))

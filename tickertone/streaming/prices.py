@@ -88,7 +88,7 @@ class LiveIndicators(StreamJob):
             return
         starts = batch.groupBy("symbol").agg(F.min("trade_date").alias("restate_from"))
         is_late = F.col("restate_from") <= F.col("tail")[0]["trade_date"]
-        with staged(starts.join(self._tails.lookup(starts.select("symbol"), version), "symbol")) as known:
+        with staged(self._tails.resolve(self._tails.history(version).join(starts, "symbol"))) as known:
             continued = known.where(~is_late).select("symbol", F.inline("tail"), F.lit(True).alias("stands"))
             with staged(self._bars_in_reach(known.where(is_late).select("symbol", "restate_from"), version)) as reread:
                 yield reread.unionByName(continued, allowMissingColumns=True)

@@ -1,5 +1,6 @@
 """Sentiment from streams of wide news and of single headlines."""
 
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from tickertone.operators.sentiment import (
 from tickertone.operators.series import NEWS, Series
 from tickertone.schemas import SENTIMENT_FEATURES, TONES, doubles
 from tickertone.sources.stored_tables import DAY_NO, VISIBLE, AppendTable, KeyedTable, days_covered
+from tickertone.sources.workspace import staged
 from tickertone.streaming.job import StreamJob
 
 LATE_AFTER = timedelta(hours=2)
@@ -47,8 +49,13 @@ class DailySentiment(StreamJob):
         self._scorer = scorer
 
     def apply(self, batch: DataFrame, version: int) -> DataFrame:
-        earlier = self.days.lookup(batch.select(*NEWS.columns), version).drop(VISIBLE)
-        return self.days.write(pool_days(sentiment_by_day(batch, self._scorer).unionByName(earlier)), version)
+        # Every use of a micro-batch reads all its columns again, texts included, so the lookup uses its stored days.
+        # A first batch looks nothing up, and one that was stored before need not be scored.
+        merges = not self.days.is_new(version) and version >= self.days.next_version()
+        held = staged if merges else nullcontext
+        with held(sentiment_by_day(batch, self._scorer)) as added:
+            earlier = self.days.lookup(added.select(*NEWS.columns), version).drop(VISIBLE)
+            return self.days.write(pool_days(added.unionByName(earlier)), version)
 
     def result(self) -> DataFrame:
         return self.days.read().drop("row_id")
